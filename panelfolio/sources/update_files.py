@@ -1,0 +1,117 @@
+"""The vendor's update files, in which every file has a header of its own.
+
+They are handled as a table of lines: ``file_id``, ``line_no`` (from 1) and ``line_text``. Each
+header is joined to its file's lines, so one huge file is spread over the cluster like many small.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelfolio.functions.parsing import coerce_number, month_end, parse_digits
+from panelfolio.operators.joins import join_lookup
+
+# Header names that are not ratios.
+NOT_RATIOS = ("", "permno", "adate", "qdate", "public_date")
+
+
+def parse_price_lines(lines: DataFrame) -> DataFrame:
+    """Each data line with its ``status``, and with ``permno, date, ret, sic2`` if that is ok."""
+    checked = _check_lines(lines, _headers(lines), "date", required=["ret"], optional=["sic2"])
+    ok = F.col("status") == "ok"
+    return checked.select(
+        "file_id",
+        "line_no",
+        "line_text",
+        "status",
+        F.when(ok, F.col("permno")).alias("permno"),
+        F.when(ok, F.col("date")).alias("date"),
+        F.when(ok, coerce_number(_field("ret_at"))).alias("ret"),
+        F.when(ok, parse_digits(_field("sic2_at"), 9)).cast("int").alias("sic2"),
+    )
+
+
+def parse_ratio_lines(lines: DataFrame) -> DataFrame:
+    """Each data line with its ``status``, and with ``permno, date, ratios`` if that is ok.
+
+    ``ratios`` maps each ratio in the file's header to its value, which may be null.
+    """
+    names = F.array_except("names", F.lit(list(NOT_RATIOS)))
+    places = F.map_from_arrays(names, F.transform(names, _place))
+    checked = _check_lines(lines, _headers(lines).withColumn("ratios_at", places), "public_date")
+    values = F.transform_values("ratios_at", lambda _, place: coerce_number(_field(place)))
+    ok = F.col("status") == "ok"
+    return checked.select(
+        "file_id",
+        "line_no",
+        "line_text",
+        "status",
+        F.when(ok, F.col("permno")).alias("permno"),
+        F.when(ok, F.col("date")).alias("date"),
+        F.when(ok, values).alias("ratios"),
+    )
+
+
+def rejected_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The files whose first line is absent or doesn't name all required columns."""
+    lacking = F.array_except(F.lit(list(required)), "names")
+    return (
+        lines.groupBy("file_id")
+        .agg(F.count("*").alias("n_lines"))
+        .join(_headers(lines), "file_id", "left")
+        .withColumn("missing_columns", F.coalesce(lacking, F.lit(list(required))))
+        .where("size(missing_columns) > 0")
+        .select("file_id", "n_lines", F.lit("bad_header").alias("status"), "missing_columns")
+    )
+
+
+def _fields() -> Column:
+    return F.split(F.regexp_replace("line_text", r"\r\z", ""), "\t")
+
+
+def _field(place: Column | str) -> Column:
+    return F.trim(F.get("fields", place))
+
+
+def _place(name: Column | str) -> Column:
+    """Where a header first has this name, counted from 0; -1 if it hasn't."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    names = F.transform(_fields(), lambda name: F.trim(name))
+    return lines.where("line_no = 1").select("file_id", names.alias("names"))
+
+
+def _check_lines(
+    lines: DataFrame,
+    headers: DataFrame,
+    date_name: str,
+    required: Sequence[str] = (),
+    optional: Sequence[str] = (),
+) -> DataFrame:
+    """Give each data line its ``fields``, key and ``status``, and ``<name>_at`` for each name."""
+    required = ["permno", date_name, *required]
+    layouts = (
+        headers.withColumns({f"{name}_at": _place(name) for name in [*required, *optional]})
+        .where(" AND ".join(f"{name}_at >= 0" for name in required))
+        .withColumn("n_names", F.size("names"))
+        .drop("names")
+    )
+    n_names = layouts.agg(F.sum("n_names")).first()[0] or 0
+    data = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
+    status = F.expr(
+        """CASE WHEN n_names IS NULL THEN 'bad_header'
+                WHEN size(fields) > n_names THEN 'too_many_fields'
+                WHEN permno IS NULL THEN 'bad_permno'
+                WHEN date IS NULL THEN 'bad_date'
+                ELSE 'ok' END"""
+    )
+    return (
+        join_lookup(data, layouts, ["file_id"], size=n_names, spread_by="line_no", how="left")
+        .withColumn("fields", _fields())
+        .withColumn("permno", parse_digits(_field("permno_at"), 18))
+        .withColumn("date", month_end(_field(f"{date_name}_at")))
+        .withColumn("status", status)
+    )
