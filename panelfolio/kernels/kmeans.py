@@ -17,6 +17,10 @@ MAX_PASSES = 300
 WARM_START_POINTS = 3000
 BLOCK_POINTS = 2048
 
+# With only a few more points than clusters, one unlucky seed is most of the error, so try several.
+FEW_POINTS = 10
+FEW_POINTS_STARTS = 10
+
 
 class ClusterModel(NamedTuple):
     """Centres in the space of a projection's scores, and the cluster number of each."""
@@ -128,7 +132,9 @@ def fit(points: np.ndarray, n_clusters: int, seed: int) -> tuple[np.ndarray, np.
         centres, _ = fit(np.ascontiguousarray(points[::stride]), n_clusters, seed)
         if len(centres) == n_clusters:
             return _settle(points, centres)
-    return _settle(points, _spread_seeds(points, n_clusters, seed))
+    starts = FEW_POINTS_STARTS if 0 < len(points) - n_clusters <= FEW_POINTS else 1
+    runs = [_settle(points, _spread_seeds(points, n_clusters, seed + run)) for run in range(starts)]
+    return min(runs, key=lambda run: squared_lengths(points - run[0][run[1]]).sum())
 
 
 def _spread_seeds(points: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:

@@ -6,10 +6,12 @@ aggregates and skew-aware joins. The one window runs over a portfolio's distinct
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import finite
 from panelfolio.operators.baskets import basket_sharpe
 from panelfolio.operators.calendar import Calendar
@@ -41,6 +43,11 @@ class Book:
         periods = materialize(_periods(allocations), "periods")
         return cls(periods, materialize(positions(allocations).join(periods, REBALANCE), "holdings"))
 
+    def during(self, first: date, last: date) -> "Book":
+        """The periods that earn any date from ``first`` to ``last``."""
+        overlaps = (F.col("sell_date") >= first) & (F.col("buy_date") < last)
+        return Book(self.periods.where(overlaps), self.holdings.where(overlaps))
+
     def returns(self, prices: DataFrame, price_dates: Calendar) -> DataFrame:
         """Every portfolio's monthly returns."""
         return portfolio_returns(self.periods, self.holdings, prices, price_dates, PORTFOLIO)
@@ -134,7 +141,7 @@ def distinct_holdings(allocations: DataFrame) -> DataFrame:
         )
     )
     return (
-        yearly.withColumn("span", F.expr("explode(array(format_string('%04d', year), 'all'))"))
+        yearly.withColumn("span", F.explode(year_and_all("year")))
         .groupBy("portfolio_id", "span")
         .agg(
             F.min("first_buy_date").alias("first_buy_date"),

@@ -1,27 +1,30 @@
 """Reports on what cleaning and the completeness rules do to the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.gaps import GapMask
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import legacy_number
 from panelfolio.operators.calendar import Schedule, holding_periods, schedule_table
 from panelfolio.operators.cleaning import (
+    HAS_KEY,
     PANEL_KEY,
+    MarkedRatios,
     Panels,
     accepted,
     dense_columns,
     latest_prices,
-    n_missing,
     rejection_reason,
     time_cutoff,
 )
 from panelfolio.operators.snapshots import BY_SECURITY, with_history
 from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import materialize, materialize_and_measure
+from panelfolio.sources.tables import small_table
 
 
 def repeated_keys(records: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -51,20 +54,19 @@ def cleaning_outcomes(
     max_missing: int,
 ) -> DataFrame:
     """Count both feeds' rows, and their securities, by the first cleaning step that stops them."""
-    flags = [F.when(F.isnotnull(quoted(name)), True).alias(name) for name in ratio_names]
-    missing = [F.count_if(rejection_reason().isNull() & F.isnull(quoted(n))) for n in ratio_names]
-    ratio_keys = _key_tallies(ratio_records.select("record_id", *PANEL_KEY, *flags), ratio_names)
-    prices, (ratios, (_, *counts)) = side_by_side(
+    mask = GapMask(ratio_names)
+    ratio_keys = _key_tallies(ratio_records.select("*", *mask.marks()), list(mask.columns))
+    prices, (ratios, (counts,)) = side_by_side(
         price_records.sparkSession,
         lambda: materialize(_key_tallies(price_records, ["ret"]), "price_keys"),
-        lambda: materialize_and_measure(ratio_keys, "ratio_keys", F.count("*"), *missing),
+        lambda: materialize_and_measure(ratio_keys, "ratio_keys", mask.missing_counts(HAS_KEY)),
     )
     kept = dense_columns(dict(zip(ratio_names, counts, strict=True)), max_missing)
     priced = accepted(prices).selectExpr("permno", "true AS has_prices").distinct()
     late = F.col("date") > cutoff
     price_fate = F.when(late, "after_cutoff").when(F.isnull("ret"), "kept_null_ret")
     ratio_fate = (
-        F.when(n_missing(kept) > 0, "incomplete")
+        F.when(~mask.has_all(kept), "incomplete")
         .when(F.isnull("has_prices"), "no_prices")
         .when(late, "after_cutoff")
     )
@@ -94,23 +96,20 @@ def sector_changes(prices: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(ratios: DataFrame, missing: Mapping[str, int], max_missing: int) -> DataFrame:
+def null_profile(ratios: MarkedRatios, max_missing: int) -> DataFrame:
     """Per ratio, its missing values, and what would be left were that count the limit."""
-
-    def profile(name: str, count: int) -> Column:
-        survivors = dense_columns(missing, count)
-        return F.struct(
-            F.lit(name).alias("ratio"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{count}L AS n_missing"),
-            F.expr(f"{count} <= {max_missing} AS kept"),
-            F.expr(f"{count}L * 10 <= count(*) AS kept_at_tenth"),
-            F.expr(f"{len(survivors)}L AS columns_at_limit"),
-            F.count_if(n_missing(survivors) == 0).alias("rows_at_limit"),
-        )
-
-    profiles = F.array(*[profile(name, count) for name, count in missing.items()])
-    return ratios.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    kept_at = [dense_columns(ratios.missing, limit) for limit in ratios.missing.values()]
+    complete = [F.count_if(ratios.mask.has_all(kept)) for kept in kept_at]
+    n_rows, *n_complete = ratios.rows.agg(F.count("*"), *complete).first()
+    profiles = [
+        (name, n_rows, count, count <= max_missing, 10 * count <= n_rows, len(kept), n_left)
+        for (name, count), kept, n_left in zip(ratios.missing.items(), kept_at, n_complete, strict=True)
+    ]
+    schema = (
+        "ratio string, n_rows bigint, n_missing bigint, kept boolean, kept_at_tenth boolean, "
+        "columns_at_limit bigint, rows_at_limit bigint"
+    )
+    return small_table(ratios.rows.sparkSession, profiles, schema)
 
 
 def legacy_decimal_errors(raw_prices: DataFrame, cutoff: date) -> DataFrame:
@@ -133,6 +132,18 @@ def leak_effects(leak_free: DataFrame, ordinary: DataFrame) -> DataFrame:
     return compared.drop("in_ordinary", "ordinary_sic2")
 
 
+def calendar_coverage(panels: Panels) -> DataFrame:
+    """Per month of either panel: its row counts, and its ``calendar_no`` if it is on the calendar."""
+    rows = panels.prices.selectExpr("date", "true AS is_price").union(
+        panels.ratios.selectExpr("date", "false")
+    )
+    counts = rows.groupBy("date").agg(
+        F.expr("count_if(is_price) AS n_price_rows"), F.expr("count_if(NOT is_price) AS n_ratio_rows")
+    )
+    number = F.when(F.col("n_ratio_rows") > 0, panels.calendar.count_before("date"))
+    return counts.select("date", number.alias("calendar_no"), "n_price_rows", "n_ratio_rows")
+
+
 def universe_attrition(panels: Panels, n_prices: int) -> DataFrame:
     """For monthly rebalances: why candidates aren't eligible, and how the eligible ones turn over.
 

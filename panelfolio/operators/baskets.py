@@ -81,20 +81,28 @@ def covariance_matrix(members: DataFrame, keys: Sequence[str], months: int) -> D
     )
     left = members.selectExpr(*keys, "permno AS permno_a", "returns AS a")
     right = members.selectExpr(*keys, "permno AS permno_b", "returns AS b")
-    shared = "filter(arrays_zip(a, b), m -> m.a IS NOT NULL AND m.b IS NOT NULL)"
-    mean = "try_divide(aggregate(shared, 0D, (total, m) -> total + m.{}), size(shared))"
-    products = "aggregate(shared, 0D, (total, m) -> total + (m.a - mean_a) * (m.b - mean_b))"
+    both = list(zip(entries("a", months), entries("b", months), strict=True))
+
+    def over_shared(term: str) -> str:
+        """The sum of a term that is null in any month that either side lacks."""
+        return " + ".join(f"coalesce({term.format(a=a, b=b)}, 0D)" for a, b in both)
+
     return (
         join_lookup(left, right, keys, size * months, spread_by="permno_a")
         .where("permno_a <= permno_b")
-        .withColumn("shared", F.expr(shared))
-        .withColumns({f"mean_{side}": F.expr(mean.format(side)) for side in "ab"})
+        .selectExpr("*", f"bigint({over_shared('int({a} + {b} IS NOT NULL)')}) AS n_shared")
+        .selectExpr(
+            "*",
+            f"try_divide({over_shared('nvl2({b}, {a}, NULL)')}, n_shared) AS mean_a",
+            f"try_divide({over_shared('nvl2({a}, {b}, NULL)')}, n_shared) AS mean_b",
+        )
+        .withColumn("products", F.expr(over_shared("({a} - mean_a) * ({b} - mean_b)")))
         .selectExpr(
             *keys,
             "permno_a",
             "permno_b",
-            "bigint(size(shared)) AS n_shared",
-            f"IF(size(shared) < 2, NULL, {products} / (size(shared) - 1)) AS covariance",
+            "n_shared",
+            "IF(n_shared < 2, NULL, products / (n_shared - 1)) AS covariance",
         )
     )
 

@@ -14,14 +14,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.sources.tables import settings_table
+from panelfolio.sources.tables import small_table
 
 
 class Calendar:
     """The distinct month ends of a panel, ascending and numbered from 0.
 
     Years have four digits, so there are under 120,000 of them however large the panel. They enter
-    plans as constant arrays, which turns as-of joins and range joins on dates into lookups.
+    plans as constant arrays, which turns as-of joins and range joins on dates into lookups. The
+    methods that build those take column names or SQL expressions.
     """
 
     def __init__(self, month_ends: Iterable[date]):
@@ -39,46 +40,44 @@ class Calendar:
         """The dates on or before the cutoff; all of them if it is ``None``."""
         return Calendar(day for day in self.dates if cutoff is None or day <= cutoff)
 
-    def date_at(self, number: Column | str) -> Column:
+    def date_at(self, number: str) -> Column:
         """The date with this number; null if there is none."""
-        return F.get(self._date_array, number)
+        return F.expr(f"get({self._dates}, {number})")
 
-    def count_before(self, day: Column | str) -> Column:
+    def count_before(self, day: str) -> Column:
         """How many dates lie strictly before any day. For a calendar date that is its number."""
-        if not self.dates:
-            return F.lit(0)
-        first, last = _month_number(self.dates[0]), _month_number(self.dates[-1])
-        offset = F.year(day) * 12 + F.month(day) - first
-        return F.get(self._counts, F.least(F.greatest(offset, F.lit(0)), F.lit(last + 1 - first)))
+        return F.expr(self._count_before(day))
+
+    def step(self, day: str, steps: int) -> Column:
+        """The date ``steps`` places from the first one on or after ``day``; null if there is none."""
+        return self.date_at(f"{self._count_before(day)} + {steps}")
 
-    def between(self, after: Column | str, through: Column | str) -> Column:
+    def between(self, after: str, through: str) -> Column:
         """The array of dates with ``after < date <= through``."""
-        start = self.count_before(F.date_add(after, 1))
-        end = self.count_before(F.date_add(through, 1))
-        return F.slice(self._date_array, start + 1, end - start)
+        start, end = (self._count_before(f"date_add({day}, 1)") for day in (after, through))
+        return F.expr(f"slice({self._dates}, {start} + 1, {end} - {start})")
 
     def lookback(self, number: str, count: str) -> Column:
         """The array of the ``count`` dates just before the one with this number."""
-        return F.slice(self._date_array, F.col(number) - F.col(count) + 1, F.col(count))
+        return F.expr(f"slice({self._dates}, ({number}) - ({count}) + 1, {count})")
 
     @cached_property
-    def _date_array(self) -> Column:
+    def _dates(self) -> str:
         return _constant_array([day.isoformat() for day in self.dates], "date")
 
-    @cached_property
-    def _counts(self) -> Column:
-        months = [_month_number(day) for day in self.dates]
-        span = range(months[0], months[-1] + 2)
-        return _constant_array([bisect_left(months, month) for month in span], "int")
-
-
-def _month_number(day: date) -> int:
-    return day.year * 12 + day.month
+    def _count_before(self, day: str) -> str:
+        """A month end is before a day only if its month is, so there is one count per month."""
+        if not self.dates:
+            return "0"
+        months = [month_end.year * 12 + month_end.month for month_end in self.dates]
+        counts = [bisect_left(months, month) for month in range(months[0], months[-1] + 2)]
+        offset = f"year({day}) * 12 + month({day}) - {months[0]}"
+        return f"get({_constant_array(counts, 'int')}, least(greatest({offset}, 0), {len(counts) - 1}))"
 
 
-def _constant_array(values: list, kind: str) -> Column:
-    """One literal that the optimiser folds, where ``lit`` would build an expression per value."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+def _constant_array(values: list, kind: str) -> str:
+    """One literal that the optimiser folds, where ``array`` would take an expression per value."""
+    return f"from_json('{json.dumps(values)}', 'array<{kind}>')"
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ class Schedule:
 def schedule_table(spark: SparkSession, schedules: Iterable[Schedule]) -> DataFrame:
     """Schedules as rows, in the form that :func:`holding_periods` takes."""
     schema = "n_prices int, n_ratios int, frequency int, phase int"
-    return settings_table(spark, map(astuple, schedules), schema)
+    return small_table(spark, map(astuple, schedules), schema)
 
 
 def holding_periods(schedules: DataFrame, calendar: Calendar) -> DataFrame:
@@ -117,14 +116,12 @@ def holding_periods(schedules: DataFrame, calendar: Calendar) -> DataFrame:
 
     Periods come from the schedule and never from holdings, so an empty one still exists.
     """
-    first = F.expr("bigint(greatest(n_prices, n_ratios)) + phase")
-    step = F.col("frequency").cast("long")
-    last = len(calendar) - 1 - step
-    numbers = F.when(first <= last, F.sequence(first, last, step)).cast("array<int>")
-    return schedules.withColumn("calendar_no", F.explode(numbers)).withColumns(
+    first, last = "bigint(greatest(n_prices, n_ratios)) + phase", f"{len(calendar) - 1}L - frequency"
+    numbers = f"IF({first} <= {last}, sequence(int({first}), int({last}), frequency), NULL)"
+    return schedules.withColumn("calendar_no", F.expr(f"explode({numbers})")).withColumns(
         {
             "buy_date": calendar.date_at("calendar_no"),
-            "sell_date": calendar.date_at(F.expr("calendar_no + frequency")),
+            "sell_date": calendar.date_at("calendar_no + frequency"),
         }
     )
 

@@ -4,7 +4,7 @@ A raw row is one delivered record. A panel has one row per security (``permno``)
 (``date``), taken from the record with the greatest ``record_id``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.gaps import GapMask
 from panelfolio.functions.numeric import finite, quoted
 from panelfolio.functions.parsing import coerce_number, legacy_number, month_end
 from panelfolio.operators.calendar import Calendar
@@ -21,6 +22,7 @@ from panelfolio.sources.tables import ratio_columns, require_columns
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
 
 PANEL_KEY = ["permno", "date"]
+HAS_KEY = "permno IS NOT NULL AND date IS NOT NULL"
 
 
 def price_records(raw_prices: DataFrame, legacy_decimal: bool = False) -> DataFrame:
@@ -51,17 +53,19 @@ def rejected_rows(raw: DataFrame, date_column: str) -> DataFrame:
 
 def accepted(records: DataFrame) -> DataFrame:
     """The records that have a security and a month."""
-    return records.where("permno IS NOT NULL AND date IS NOT NULL")
+    return records.where(HAS_KEY)
 
 
 def latest_records(records: DataFrame) -> DataFrame:
     """The winning record of each security and month, even where its values are null.
 
-    As an aggregate, this collapses repeats and restatements before the shuffle.
+    As an aggregate, this collapses repeats and restatements before the shuffle. Records without a
+    key are removed after it, because a filter before it would parse every date a second time.
     """
     values = [quoted(name) for name in records.columns if name not in ["record_id", *PANEL_KEY]]
+    winner_id = F.expr(f"max(IF({HAS_KEY}, record_id, NULL)) AS record_id")
     winners = [F.expr(f"max_by({name}, record_id) AS {name}") for name in values]
-    return accepted(records).groupBy(PANEL_KEY).agg(F.max("record_id").alias("record_id"), *winners)
+    return records.groupBy(PANEL_KEY).agg(winner_id, *winners).where("record_id IS NOT NULL")
 
 
 def latest_prices(raw_prices: DataFrame, legacy_decimal: bool = False) -> DataFrame:
@@ -80,11 +84,6 @@ def time_cutoff(panel: DataFrame, cutoff: date | None) -> DataFrame:
     return panel if cutoff is None else panel.where(F.col("date") <= cutoff)
 
 
-def segment(day: str, cutoff: date) -> Column:
-    """``train`` up to the cutoff and ``test`` after it."""
-    return F.when(F.col(day) <= cutoff, "train").otherwise("test")
-
-
 def price_panel(prices: DataFrame, cutoff: date | None = FULL_CUTOFF) -> DataFrame:
     """The panel of :func:`latest_prices`. Rows with a null return stay."""
     return time_cutoff(prices.drop("sic2"), cutoff)
@@ -96,32 +95,11 @@ def first_sector(prices: DataFrame) -> DataFrame:
     return prices.groupBy("permno").agg(earliest)
 
 
-def missing_counts(names: Sequence[str]) -> list[Column]:
-    """One aggregate per named column that counts its nulls."""
-    return [F.expr(f"count_if({quoted(name)} IS NULL)") for name in names]
-
-
-def n_missing(names: Sequence[str]) -> Column:
-    """How many of the named columns are null in a row."""
-    return F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NULL)" for name in names)]))
-
-
 def dense_columns(missing: Mapping[str, int], max_missing: int = MAX_MISSING) -> list[str]:
     """The ratios that at most ``max_missing`` rows lack."""
     return [name for name, count in missing.items() if count <= max_missing]
 
 
-def ratio_panel(
-    ratios: DataFrame, kept: Sequence[str], sectors: DataFrame, cutoff: date | None = FULL_CUTOFF
-) -> DataFrame:
-    """The rows of :func:`latest_ratios` that have all kept ratios and a security with prices.
-
-    Each gets its security's ``sic2``, which may be null.
-    """
-    complete = ratios.select(*PANEL_KEY, *map(quoted, kept)).where(n_missing(kept) == 0)
-    return time_cutoff(complete, cutoff).join(sectors, "permno")
-
-
 @dataclass(frozen=True)
 class Panels:
     """The two cleaned panels that every backtest reads."""
@@ -142,6 +120,42 @@ def ratio_names(ratios: DataFrame) -> list[str]:
     return [name for name in ratios.columns if name not in [*PANEL_KEY, "sic2"]]
 
 
+@dataclass(frozen=True)
+class MarkedRatios:
+    """Winning ratio records with their ``mask`` of gaps, and how many are ``missing`` each ratio."""
+
+    rows: DataFrame
+    mask: GapMask
+    missing: Mapping[str, int]
+
+    @classmethod
+    def of(cls, raw_ratios: DataFrame, values: Collection[str] | None = None) -> "MarkedRatios":
+        """Store the winners, counting their gaps on the way.
+
+        All ratios decide which rows are complete, but only those in ``values``, if it is given, are
+        carried along.
+        """
+        mask = GapMask(ratio_columns(raw_ratios))
+        carried = [quoted(name) for name in mask.names if values is None or name in values]
+        records = ratio_records(raw_ratios).select("record_id", *PANEL_KEY, *mask.marks(), *carried)
+        rows, (counts,) = materialize_and_measure(
+            latest_records(records).drop("record_id"), "ratios", mask.missing_counts()
+        )
+        return cls(rows, mask, dict(zip(mask.names, counts, strict=True)))
+
+    def up_to(self, cutoff: date) -> "MarkedRatios":
+        """The months up to the cutoff, with gaps counted in them alone."""
+        rows = time_cutoff(self.rows, cutoff)
+        (counts,) = rows.agg(self.mask.missing_counts()).first()
+        return MarkedRatios(rows, self.mask, dict(zip(self.mask.names, counts, strict=True)))
+
+    def complete_rows(self, max_missing: int = MAX_MISSING) -> DataFrame:
+        """Drop the sparse columns, and then the rows that still lack a ratio."""
+        kept, carried = dense_columns(self.missing, max_missing), set(self.rows.columns)
+        values = [quoted(name) for name in kept if name in carried]
+        return self.rows.where(self.mask.has_all(kept)).selectExpr(*PANEL_KEY, *values)
+
+
 @dataclass(frozen=True)
 class Winners:
     """Both feeds reduced to their winning records, from which panels are cut at any date.
@@ -152,15 +166,13 @@ class Winners:
     prices: DataFrame
     price_dates: Calendar
     sectors: DataFrame
-    ratios: DataFrame
-    missing: Mapping[str, int]
+    ratios: MarkedRatios
 
     def ratio_panel(
         self, cutoff: date | None = FULL_CUTOFF, max_missing: int = MAX_MISSING
     ) -> DataFrame:
-        """The ratio panel alone."""
-        kept = dense_columns(self.missing, max_missing)
-        return ratio_panel(self.ratios, kept, self.sectors, cutoff)
+        """The complete ratio rows of the securities that have prices, with their ``sic2`` or null."""
+        return time_cutoff(self.ratios.complete_rows(max_missing), cutoff).join(self.sectors, "permno")
 
     def panels(self, cutoff: date | None = FULL_CUTOFF, max_missing: int = MAX_MISSING) -> Panels:
         """Both panels with their dates."""
@@ -170,10 +182,8 @@ class Winners:
 
     def known_by(self, cutoff: date) -> "Winners":
         """The winners as if no later month existed, so that none can decide columns or sectors."""
-        prices, ratios = time_cutoff(self.prices, cutoff), time_cutoff(self.ratios, cutoff)
-        _, *counts = ratios.agg(F.count("*"), *missing_counts(list(self.missing))).first()
-        missing = dict(zip(self.missing, counts, strict=True))
-        return Winners(prices, self.price_dates.up_to(cutoff), first_sector(prices), ratios, missing)
+        prices, price_dates = time_cutoff(self.prices, cutoff), self.price_dates.up_to(cutoff)
+        return Winners(prices, price_dates, first_sector(prices), self.ratios.up_to(cutoff))
 
 
 def settle_prices(prices: DataFrame) -> tuple[DataFrame, Calendar]:
@@ -182,29 +192,26 @@ def settle_prices(prices: DataFrame) -> tuple[DataFrame, Calendar]:
     return stored, Calendar(dates)
 
 
-def settle_ratios(ratios: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Compute cleaned ratios once for several readers, counting each ratio's nulls on the way."""
-    names = ratio_names(ratios)
-    figures = [F.count("*"), *missing_counts(names)]
-    stored, (_, *counts) = materialize_and_measure(ratios, "ratios", *figures)
-    return stored, dict(zip(names, counts, strict=True))
-
-
 def find_winners(
-    raw_prices: DataFrame, raw_ratios: DataFrame, legacy_decimal: bool = False
+    raw_prices: DataFrame,
+    raw_ratios: DataFrame,
+    legacy_decimal: bool = False,
+    ratio_values: Collection[str] | None = None,
 ) -> Winners:
-    """Parse and shuffle each raw feed once. All that follows reads the stored outcome."""
+    """Parse and shuffle each raw feed once. All that follows reads the stored outcome.
+
+    A job that reads few ratios, or none, saves most of that work by naming them in ``ratio_values``.
+    """
     require_columns(raw_prices, ["sic2"], "the raw prices")
 
     def price_side() -> tuple[DataFrame, Calendar, DataFrame]:
         prices, calendar = settle_prices(latest_prices(raw_prices, legacy_decimal))
         return prices, calendar, materialize(first_sector(prices), "sectors")
 
-    def ratio_side() -> tuple[DataFrame, dict[str, int]]:
-        return settle_ratios(latest_ratios(raw_ratios))
-
-    prices, ratios = side_by_side(raw_prices.sparkSession, price_side, ratio_side)
-    return Winners(*prices, *ratios)
+    prices, ratios = side_by_side(
+        raw_prices.sparkSession, price_side, lambda: MarkedRatios.of(raw_ratios, ratio_values)
+    )
+    return Winners(*prices, ratios)
 
 
 def clean_panels(

@@ -60,12 +60,11 @@ def cluster_stability(clusters: DataFrame, dates: Calendar) -> DataFrame:
     ``clusters`` has ``date``, ``permno`` and ``cluster`` on the given dates. The pairs are counted
     from the table of moves between clusters, and never formed.
     """
-    number = dates.count_before("date")
     before = clusters.select(
-        dates.date_at(number + 1).alias("date"), "permno", F.col("cluster").alias("before")
+        dates.step("date", 1).alias("date"), "permno", F.col("cluster").alias("before")
     )
     moves = (
-        clusters.where(number > 0)
+        clusters.where(dates.count_before("date") > 0)
         .join(before, ["date", "permno"], "left")
         .groupBy("date", "before", "cluster")
         .agg(F.count("before").alias("n"))
@@ -80,7 +79,7 @@ def cluster_stability(clusters: DataFrame, dates: Calendar) -> DataFrame:
     return (
         moves.groupBy("date")
         .agg(
-            dates.date_at(number - 1).alias("previous_date"),
+            dates.step("date", -1).alias("previous_date"),
             F.expr("sum(n) AS n_common"),
             F.expr("sum(n * (n_before - 1)) DIV 2 AS pairs_before"),
             F.expr("sum(n * (n_now - 1)) DIV 2 AS pairs_now"),

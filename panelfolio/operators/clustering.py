@@ -26,7 +26,7 @@ from panelfolio.kernels.components import Projection, Spread
 from panelfolio.kernels.kmeans import MAX_PASSES, UNSETTLED_SHARE, ClusterModel, fit, tally
 from panelfolio.operators.features import check_variance, measure_spreads
 from panelfolio.operators.joins import join_lookup
-from panelfolio.sources.tables import settings_table
+from panelfolio.sources.tables import small_table
 
 TASK_POINTS = 100_000
 SEED = 0
@@ -153,7 +153,7 @@ def _plan(
 
 
 def _points_by_task(points: DataFrame, tasks: Mapping[int, _Task]) -> DataFrame:
-    listing = settings_table(
+    listing = small_table(
         points.sparkSession,
         [(number, task.group, task.min_history, task.share) for number, task in tasks.items()],
         "task int, group int, min_history int, share double",

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.calendar import Calendar, Schedule
@@ -15,35 +16,29 @@ from panelfolio.operators.features import covariance_rows, measure_spreads
 from panelfolio.operators.ranking import count_ahead
 from panelfolio.operators.snapshots import rebalance_snapshots
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
+# The size of a KLL sketch. At this one, 99 in 100 estimates are within 0.04% of their true rank.
+SKETCH_SIZE = 8192
 
 
 def return_quantiles(prices: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Each date's returns at the given percentiles, from mergeable sketches."""
-    return (
-        prices.where("ret IS NOT NULL")
-        .groupBy("date")
-        .agg(F.expr(f"{_sketch('ret', percents)} AS sketch"))
-        .selectExpr("date", "sketch.n AS n_returns", "explode(sketch.estimates) AS (pct, estimate)")
-        .select("date", "pct", "n_returns", "estimate")
-    )
+    """Each date's returns at the given percentiles, from sketches that are merged across tasks."""
+    sketches = prices.groupBy("date").agg(F.kll_sketch_agg_double("ret", SKETCH_SIZE).alias("sketch"))
+    return _read_sketches(sketches, ["date"], percents, "n_returns")
 
 
 def ratio_quantiles(ratios: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Each ratio at the given percentiles, per year and (``span`` all) overall, in one pass."""
-    sketches = F.expr(f"array({', '.join(_sketch(quoted(name), percents) for name in names)})")
-    return (
-        ratios.withColumn("_year", F.year("date"))
-        .rollup("_year")
-        .agg(F.map_from_arrays(F.lit(list(names)), sketches).alias("sketches"))
-        .selectExpr(
-            "IF(_year IS NULL, 'all', format_string('%04d', _year)) AS span",
-            "explode(sketches) AS (ratio, sketch)",
-        )
-        .selectExpr("*", "sketch.n AS n_values", "explode(sketch.estimates) AS (pct, estimate)")
-        .select("ratio", "span", "pct", "n_values", "estimate")
+    """Each ratio at the given percentiles, per year and (``span`` all) from the merged years."""
+    sketches = ", ".join(f"kll_sketch_agg_double({quoted(name)}, {SKETCH_SIZE})" for name in names)
+    by_ratio = F.map_from_arrays(F.lit(list(names)), F.expr(f"array({sketches})"))
+    spans = (
+        ratios.groupBy(F.year("date").alias("year"))
+        .agg(by_ratio.alias("sketches"))
+        .withColumn("span", F.explode(year_and_all("year")))
+        .selectExpr("span", "explode(sketches) AS (ratio, sketch)")
+        .groupBy("ratio", "span")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     )
+    return _read_sketches(spans, ["ratio", "span"], percents, "n_values")
 
 
 def returns_matrix(prices: DataFrame, dates: Calendar) -> DataFrame:
@@ -96,7 +91,7 @@ def forecast_examples(panels: Panels) -> DataFrame:
     """
     known = rebalance_snapshots(panels, [Schedule()]).securities.select(
         "buy_date",
-        panels.calendar.date_at(F.col("calendar_no") + 1).alias("sell_date"),
+        panels.calendar.date_at("calendar_no + 1").alias("sell_date"),
         "permno",
         pack(panels.ratio_names).alias("ratios"),
     )
@@ -167,12 +162,18 @@ def fit_linear_model(examples: DataFrame, width: int) -> LinearModel | None:
     return LinearModel(float(spread.mean[-1] - weights @ spread.mean[:-1]), weights.tolist())
 
 
-def _sketch(value: str, percents: Sequence[int]) -> str:
-    """SQL for the count ``n`` of a column and its ``estimates`` by percentile."""
+def _read_sketches(
+    sketches: DataFrame, keys: Sequence[str], percents: Sequence[int], count: str
+) -> DataFrame:
+    """One row per ``sketch`` that has values and percentile: ``pct``, the count and ``estimate``."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    estimates = f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY})"
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({shares}))"
     by_percent = f"map_from_arrays(array({', '.join(map(str, percents))}), {estimates})"
-    return f"named_struct('n', count({value}), 'estimates', {by_percent})"
+    return (
+        sketches.withColumn(count, F.kll_sketch_get_n_double("sketch"))
+        .selectExpr("*", f"explode(IF({count} > 0, {by_percent}, NULL)) AS (pct, estimate)")
+        .select(*keys, "pct", count, "estimate")
+    )
 
 
 def _centred_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Financial ratios as vectors: scaling them, measuring their spread, and reducing them."""
 
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from panelfolio.functions.vectors import entries
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
 from panelfolio.kernels.components import Projection, Spread
 from panelfolio.operators.joins import join_by_month
-from panelfolio.sources.tables import settings_table
+from panelfolio.sources.tables import small_table
 
 
 def feature_names(ratio_names: Sequence[str]) -> list[str]:
@@ -29,19 +31,14 @@ def feature_vectors(ratios: DataFrame, ratio_names: Sequence[str]) -> DataFrame:
 def with_features(ratios: DataFrame, ratio_names: Sequence[str]) -> DataFrame:
     """Add ``features`` of unit length and the ``norm`` they had; both null without a sector.
 
-    Each row is scaled by itself, and a zero vector stays zero. Dividing by the largest entry first
-    keeps the squares of extreme ratios from overflowing.
+    Each row is scaled by itself, and a zero vector stays zero. Unlike a sum of squares, ``hypot``
+    doesn't overflow on extreme ratios.
     """
-    values = [f"double({quoted(name)})" for name in feature_names(ratio_names)]
-    largest = f"greatest({', '.join(f'abs({value})' for value in values)}, 1e-300)"
-    squares = " + ".join(f"({value} / _largest) * ({value} / _largest)" for value in values)
-    scaled = ", ".join(f"IF(norm = 0, 0D, {value} / norm)" for value in values)
-    return (
-        ratios.withColumn("_largest", F.expr(largest))
-        .withColumn("norm", F.expr(f"_largest * sqrt({squares})"))
-        .withColumn("features", F.expr(f"IF(sic2 IS NULL, NULL, array({scaled}))"))
-        .drop("_largest")
-    )
+    values = [quoted(name) for name in feature_names(ratio_names)]
+    norm = reduce("hypot({}, {})".format, values, "0D")
+    scaled = ", ".join(f"{value} / greatest(norm, {sys.float_info.min})" for value in values)
+    features = f"IF(sic2 IS NULL, NULL, array({scaled}))"
+    return ratios.withColumn("norm", F.expr(norm)).withColumn("features", F.expr(features))
 
 
 def standardise(ratios: DataFrame, ratio_names: Sequence[str]) -> DataFrame:
@@ -71,8 +68,9 @@ def covariance_rows(vectors: DataFrame, keys: Sequence[str], width: int) -> Data
     It is one pass of partial aggregates, so a group of any size shuffles only these rows.
     """
     covariances = ", ".join(f"covar_pop(value, {other})" for other in entries("features", width))
+    # The plain posexplode would have Spark compute the vectors twice more, to filter empty ones.
     return (
-        vectors.selectExpr(*keys, "features", "posexplode(features) AS (position, value)")
+        vectors.selectExpr(*keys, "features", "posexplode_outer(features) AS (position, value)")
         .groupBy(*keys, "position")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -123,7 +121,7 @@ def reduce_features(vectors: DataFrame, width: int, variance: float) -> DataFram
     vectors = vectors.withColumn("_day", F.unix_date("date"))
     spreads = measure_spreads(vectors, "_day", width)
     projections = {day: spread.projection(variance) for day, spread in spreads.items()}
-    summary = settings_table(
+    summary = small_table(
         vectors.sparkSession,
         [(day, len(kept.axes), kept.explained) for day, kept in projections.items()],
         "_day int, n_components int, explained double",

@@ -18,8 +18,8 @@ from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 # Running sums over depth are cut into blocks of this many, so no task follows a whole group.
 DEPTH_BLOCK = 256
-FIRST_DEPTH = 32
-DEEPENING = 8
+FIRST_DEPTH = 16
+DEEPENING = 16
 
 
 def with_momentum(securities: DataFrame, months: int) -> DataFrame:

@@ -28,9 +28,8 @@ def with_history(panel: DataFrame, calendar: Calendar, months: int) -> DataFrame
     ``calendar_no`` is the number of the next date, the first that may see the row. ``history``
     counts the calendar dates in a row, up to ``months``, on which the security has been present.
     """
-    number = calendar.count_before("date")
-    on_calendar = panel.where(calendar.date_at(number) == F.col("date"))
-    numbered = on_calendar.withColumn("calendar_no", number + 1)
+    on_calendar = panel.where(calendar.step("date", 0) == F.col("date"))
+    numbered = on_calendar.withColumn("calendar_no", calendar.count_before("date") + 1)
     if months == 1:
         return numbered.withColumn("history", F.lit(1))
     follows = f"lag(calendar_no) {BY_SECURITY} = calendar_no - 1"

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.dates import segment
 from panelfolio.kernels.kmeans import ClusterModel
-from panelfolio.operators.cleaning import PANEL_KEY, Panels, ratio_names, segment, time_cutoff
+from panelfolio.operators.cleaning import PANEL_KEY, Panels, ratio_names, time_cutoff
 from panelfolio.operators.clustering import MODEL_SCHEMA, Fit, as_points, cluster_labels, fit_clusters
 from panelfolio.operators.exploration import fit_linear_model, forecast_examples
 from panelfolio.operators.features import feature_names, feature_vectors
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.storage import write_table, write_tables
-from panelfolio.sources.tables import require_columns, settings_table
+from panelfolio.sources.tables import require_columns, small_table
 
 POOL = 0
 
@@ -29,7 +30,7 @@ def fit_pooled_clusters(ratios: DataFrame, n_clusters: int, cutoff: date, path:
     record = fitted[POOL][0][1].to_record() if fitted else None
     schema = f"feature_names array<string>, cutoff date, model struct<{MODEL_SCHEMA}>"
     row = feature_names(names), cutoff, record
-    write_table(settings_table(ratios.sparkSession, [row], schema), path)
+    write_table(small_table(ratios.sparkSession, [row], schema), path)
 
 
 def label_with_pooled_clusters(ratios: DataFrame, path: str) -> DataFrame:
@@ -64,7 +65,7 @@ def forecast_returns(panels: Panels, cutoff: date, output_dir: str) -> DataFrame
         F.expr("avg(abs(predicted - actual)) AS mae"),
         F.expr("1 - try_divide(avg(pow(predicted - actual, 2)), var_pop(actual)) AS r_squared"),
     )
-    coefficients = settings_table(scored.sparkSession, terms, "ratio string, coefficient double")
+    coefficients = small_table(scored.sparkSession, terms, "ratio string, coefficient double")
     write_tables({"coefficients": coefficients.repartition(1), "errors": errors}, output_dir)
     return scored
 

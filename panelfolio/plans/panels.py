@@ -26,6 +26,11 @@ from panelfolio.sources.vendor_files import read_prices, read_ratios
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
 
 
+def panel_paths(folder: str) -> tuple[str, str]:
+    """Where the price panel and the ratio panel lie if they share a folder."""
+    return f"{folder}/prices", f"{folder}/ratios"
+
+
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Overwrite a panel. Its files are sorted by date, so a date filter skips most of each."""
     return write_table(panel.sortWithinPartitions("date", "permno"), path)
@@ -114,8 +119,8 @@ def rebuild_panels(
     cutoff: date | None = FULL_CUTOFF,
     check_keys: bool = False,
 ) -> Panels:
-    """Store both panels as ``prices`` and ``ratios`` in one folder, and load them."""
-    paths = f"{folder}/prices", f"{folder}/ratios"
+    """Store both panels in one folder, and load them."""
+    paths = panel_paths(folder)
     store_panels(raw_prices, raw_ratios, *paths, cutoff)
     return load_panels(raw_prices.sparkSession, *paths, check_keys)
 

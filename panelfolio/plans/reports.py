@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfolio.operators.cleaning import segment
+from panelfolio.functions.dates import segment
 from panelfolio.operators.curves import performance_curves
 from panelfolio.operators.metrics import metrics_table, stack_series
 from panelfolio.operators.portfolio import position_counts

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.portfolio import market_gap
 from panelfolio.plans.backtest import backtest, cluster_backtest
-from panelfolio.plans.panels import load_panels, store_panels
+from panelfolio.plans.panels import load_panels, panel_paths, store_panels
 from panelfolio.plans.reports import holdout_report, performance_report
 from panelfolio.plans.tuning import adaptive_search
 from panelfolio.session import side_by_side
 from panelfolio.sources.storage import Folder, write_table
 from panelfolio.strategies import entire_market
-from panelfolio.study import FULL_CUTOFF, INITIAL, SEARCH_TRIALS, TRAINING_CUTOFF, Parameters
+from panelfolio.study import (
+    FULL_CUTOFF,
+    INITIAL,
+    MAX_MISSING,
+    SEARCH_TRIALS,
+    TRAINING_CUTOFF,
+    Parameters,
+)
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +44,7 @@ class ResearchRun:
         training_cutoff: date = TRAINING_CUTOFF,
         full_cutoff: date = FULL_CUTOFF,
         n_trials: int = SEARCH_TRIALS,
+        max_missing: int = MAX_MISSING,
     ):
         self._spark = raw_prices.sparkSession
         self._raw = raw_prices, raw_ratios
@@ -44,6 +52,7 @@ class ResearchRun:
         self._training_cutoff = training_cutoff
         self._full_cutoff = full_cutoff
         self._n_trials = n_trials
+        self._max_missing = max_missing
 
     def run(self) -> DataFrame:
         """Run what is left, and return the ``summary``: every backtest's metrics and parameters."""
@@ -74,10 +83,10 @@ class ResearchRun:
         side_by_side(self._spark, *[partial(run_stage, name) for name in stages])
 
     def _clean(self, cutoff: date, folder: str) -> None:
-        store_panels(*self._raw, f"{folder}/prices", f"{folder}/ratios", cutoff)
+        store_panels(*self._raw, *panel_paths(folder), cutoff, self._max_missing)
 
     def _load(self, stage: str) -> Panels:
-        return load_panels(self._spark, f"{self._dir}/{stage}/prices", f"{self._dir}/{stage}/ratios")
+        return load_panels(self._spark, *panel_paths(f"{self._dir}/{stage}"))
 
     def _check_market(self, panels: Panels, folder: str) -> None:
         result = backtest(panels, entire_market, output_dir=folder)

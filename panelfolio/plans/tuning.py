@@ -23,7 +23,7 @@ from panelfolio.operators.snapshots import matched_histories
 from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.storage import write_table
-from panelfolio.sources.tables import require_columns, settings_table
+from panelfolio.sources.tables import require_columns, small_table
 from panelfolio.study import SEARCH_RANGES, SEARCH_TRIALS, Parameters
 
 TRIAL = ["run_id", *Parameters._fields]
@@ -65,7 +65,7 @@ class TrialStore:
     def results(self) -> DataFrame:
         """Each finished trial with its ``n_periods``, ``n_months``, ``sharpe`` and ``wave``."""
         if not self.n_waves:
-            return settings_table(self._spark, [], RESULT_SCHEMA)
+            return small_table(self._spark, [], RESULT_SCHEMA)
         return self._waves.read("results").withColumnRenamed("instalment", "wave")
 
     def run_wave(self, trials: Mapping[int, Parameters]) -> None:
@@ -73,7 +73,7 @@ class TrialStore:
         panels = self._panels
         periods, fits = self._lay_out(trials)
         n_periods = len(periods)
-        periods = settings_table(
+        periods = small_table(
             self._spark, periods, "run_id bigint, buy_date date, sell_date date, group int, slot int"
         )
         held = join_lookup(self._baskets(fits), periods, ["group", "slot"], n_periods, "permno")
@@ -90,7 +90,7 @@ class TrialStore:
             (run_id, *trial, len(Schedule(trial.n, 1, trial.f).buy_numbers(panels.calendar)))
             for run_id, trial in trials.items()
         ]
-        listed = settings_table(self._spark, rows, f"{TRIAL_SCHEMA}, n_periods bigint")
+        listed = small_table(self._spark, rows, f"{TRIAL_SCHEMA}, n_periods bigint")
         results = listed.join(figures, "run_id", "left").fillna(0, ["n_months"])
         self._waves.write("results", results.repartition(1))
         self._waves.finish()
@@ -138,12 +138,12 @@ class TrialStore:
         members = materialize(labelled, "labels").selectExpr(
             "group", "permno", "returns", "posexplode(labels) AS (slot, cluster)"
         )
-        listing = settings_table(self._spark, lookbacks, "group int, slot int, n int")
+        listing = small_table(self._spark, lookbacks, "group int, slot int, n int")
         members = join_lookup(
             members.where("cluster >= 0"), listing, ["group", "slot"], len(lookbacks), "permno"
         )
         scored = with_momentum(members.withColumn("returns", F.expr("slice(returns, 1, n)")), months)
-        return select_by_sharpe(scored, ["group", "slot"], "cluster", months, first_depth=8)
+        return select_by_sharpe(scored, ["group", "slot"], "cluster", months)
 
 
 def parameter_sweep(

@@ -10,12 +10,12 @@ from panelfolio.functions.vectors import pack
 from panelfolio.operators import audits
 from panelfolio.operators.cleaning import (
     PANEL_KEY,
+    MarkedRatios,
     latest_prices,
     latest_ratios,
     price_records,
     ratio_names,
     ratio_records,
-    settle_ratios,
 )
 from panelfolio.operators.snapshots import combined_rows
 from panelfolio.plans import panels, updates
@@ -52,9 +52,8 @@ def build_training_set(spark: SparkSession, data_dir: str, output_dir: str | Non
     files = f"{folder}/prices.tsv", f"{folder}/ratios.tsv"
     feeds = inputs.raw_feeds(spark, data_dir)
     side_by_side(spark, *[partial(write_delivery, *pair) for pair in zip(feeds, files, strict=True)])
-    stored = panels.store_panels_from_files(
-        spark, *files, f"{folder}/prices", f"{folder}/ratios", TRAINING_CUTOFF
-    )
+    paths = panels.panel_paths(folder)
+    stored = panels.store_panels_from_files(spark, *files, *paths, TRAINING_CUTOFF)
     rows = combined_rows(stored.prices, stored.ratios, stored.ratio_names)
     return rows.withColumnsRenamed({"in_prices": "has_price", "in_ratios": "has_ratios"})
 
@@ -123,8 +122,8 @@ def security_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ratio's missing values, and show what each limit on them would keep."""
-    ratios, missing = settle_ratios(latest_ratios(read_table(spark, data_dir, "raw_ratios")))
-    return audits.null_profile(ratios, missing, MAX_MISSING)
+    ratios = MarkedRatios.of(read_table(spark, data_dir, "raw_ratios"), values=[])
+    return audits.null_profile(ratios, MAX_MISSING)
 
 
 def legacy_decimal_audit(spark: SparkSession, data_dir: str) -> DataFrame:

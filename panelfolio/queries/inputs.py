@@ -1,5 +1,6 @@
 """How the ready-made jobs find their inputs and a place for their outputs."""
 
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -23,10 +24,16 @@ def returns_and_sectors(raw_prices: DataFrame, *further: str) -> DataFrame:
     return raw_prices.select("record_id", "permno", "date", "ret", "sic2", *further)
 
 
-def winners(spark: SparkSession, data_dir: str, *price_columns: str) -> Winners:
-    """Both feeds' winning records, with only the named further price columns."""
+def winners(
+    spark: SparkSession,
+    data_dir: str,
+    price_columns: Sequence[str] = (),
+    ratio_values: Collection[str] | None = None,
+) -> Winners:
+    """Both feeds' winning records, with the named further price columns and ratio values."""
     raw_prices, raw_ratios = raw_feeds(spark, data_dir)
-    return find_winners(returns_and_sectors(raw_prices, *price_columns), raw_ratios)
+    raw_prices = returns_and_sectors(raw_prices, *price_columns)
+    return find_winners(raw_prices, raw_ratios, ratio_values=ratio_values)
 
 
 def panels(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> Panels:
@@ -34,6 +41,11 @@ def panels(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> Pa
     return winners(spark, data_dir).panels(cutoff)
 
 
+def lean_panels(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> Panels:
+    """The same rows without the ratios' values, for jobs that need only eligibility and sectors."""
+    return winners(spark, data_dir, ratio_values=[]).panels(cutoff)
+
+
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned returns, as a plan that has not run yet."""
     panel = price_panel(latest_prices(read_table(spark, data_dir, "raw_prices")))

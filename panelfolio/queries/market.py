@@ -1,5 +1,7 @@
 """Jobs on the market as a whole: the benchmark, snapshots, and backtests that hold everything."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from panelfolio import strategies
 from panelfolio.functions.vectors import pack
 from panelfolio.operators import audits, exploration, portfolio
 from panelfolio.operators.calendar import Schedule, holding_periods
-from panelfolio.operators.cleaning import settle_prices
+from panelfolio.operators.cleaning import find_winners, latest_prices, price_panel, settle_prices
 from panelfolio.operators.curves import cumulative_returns
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metrics_table
@@ -19,6 +21,7 @@ from panelfolio.plans.backtest import (
     backtest_from_raw,
     choose_holdings,
 )
+from panelfolio.plans.reports import performance_report
 from panelfolio.queries import inputs
 from panelfolio.session import side_by_side
 from panelfolio.sources.storage import write_table
@@ -50,9 +53,14 @@ def returns_matrix_export(
     return matrix.withColumn("monthly_returns", pack(months)).drop(*months)
 
 
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of either panel with its row counts, to show which ones the calendar skips."""
+    return audits.calendar_coverage(inputs.lean_panels(spark, data_dir))
+
+
 def rebalance_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial's holding periods and lookback spans on the trading calendar."""
-    panels = inputs.panels(spark, data_dir)
+    panels = inputs.lean_panels(spark, data_dir)
     schedules = (
         read_table(spark, data_dir, "trials")
         .where("n >= 1 AND f >= 1")
@@ -63,8 +71,8 @@ def rebalance_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
         "buy_date",
         "calendar_no",
         "sell_date",
-        panels.calendar.date_at(F.expr("calendar_no - n_prices")).alias("lookback_start"),
-        panels.calendar.date_at(F.expr("calendar_no - 1")).alias("lookback_end"),
+        panels.calendar.date_at("calendar_no - n_prices").alias("lookback_start"),
+        panels.calendar.date_at("calendar_no - 1").alias("lookback_end"),
         F.size(panels.price_dates.between("buy_date", "sell_date")).cast("long").alias("n_months"),
     )
 
@@ -83,14 +91,14 @@ def point_in_time_snapshots(
 
 def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many securities the completeness rules exclude at each rebalance, and the turnover."""
-    return audits.universe_attrition(inputs.panels(spark, data_dir), TUNED.n)
+    return audits.universe_attrition(inputs.lean_panels(spark, data_dir), TUNED.n)
 
 
 def whole_market_holdings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Buy an equal share of every eligible security at each rebalance of the tuned schedule."""
-    holdings = choose_holdings(inputs.panels(spark, data_dir), strategies.entire_market, TUNED_SCHEDULE)
+    holdings = choose_holdings(inputs.lean_panels(spark, data_dir), strategies.entire_market, TUNED_SCHEDULE)
     return write_table(holdings, f"{inputs.output_folder(spark, output_dir)}/holdings")
 
 
@@ -113,20 +121,50 @@ def whole_market_metrics(
 ) -> DataFrame:
     """The sanity backtest's table of metrics, for strategy and market."""
     folder = inputs.output_folder(spark, output_dir)
-    panels = inputs.panels(spark, data_dir, TRAINING_CUTOFF)
+    panels = inputs.lean_panels(spark, data_dir, TRAINING_CUTOFF)
     result = backtest(panels, strategies.entire_market, output_dir=folder)
     return write_table(metrics_table(result.returns, result.market), f"{folder}/metrics")
 
 
+def whole_market_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sanity backtest's curves beside the market's: growth, drawdown, rolling Sharpe ratio."""
+    folder = inputs.output_folder(spark, output_dir)
+    panels = inputs.lean_panels(spark, data_dir, TRAINING_CUTOFF)
+    report = performance_report(backtest(panels, strategies.entire_market, output_dir=folder), folder)
+    return report.curves.select(
+        "series", "date", "n_positions", "ret", "growth", "drawdown", "rolling_sharpe"
+    )
+
+
+def legacy_decimal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sanity backtest's metrics with the old decimal repair and without, to size its error."""
+    raw_prices, raw_ratios = inputs.raw_feeds(spark, data_dir)
+    raw_prices = inputs.returns_and_sectors(raw_prices)
+    panels, (legacy_prices, _) = side_by_side(
+        spark,
+        lambda: find_winners(raw_prices, raw_ratios, ratio_values=[]).panels(TRAINING_CUTOFF),
+        lambda: settle_prices(price_panel(latest_prices(raw_prices, True), TRAINING_CUTOFF)),
+    )
+
+    def metrics(reading: str, prices: DataFrame) -> DataFrame:
+        result = backtest(replace(panels, prices=prices), strategies.entire_market)
+        return metrics_table(result.returns, result.market).select(F.lit(reading).alias("reading"), "*")
+
+    exact, legacy = side_by_side(
+        spark, lambda: metrics("exact", panels.prices), lambda: metrics("legacy", legacy_prices)
+    )
+    return exact.union(legacy)
+
+
 def market_gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain month by month why the sanity backtest differs from the market."""
-    result = backtest(inputs.panels(spark, data_dir, TRAINING_CUTOFF), strategies.entire_market)
+    result = backtest(inputs.lean_panels(spark, data_dir, TRAINING_CUTOFF), strategies.entire_market)
     return portfolio.market_gap(result.returns, result.market)
 
 
 def cap_weighted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the market weighted by company size, beside what equal weights earn."""
-    panels = inputs.winners(spark, data_dir, "prc", "shrout").panels()
+    panels = inputs.winners(spark, data_dir, ["prc", "shrout"], ratio_values=[]).panels()
     by_size, equal = side_by_side(
         spark,
         lambda: backtest(panels, strategies.cap_weighted),
@@ -143,7 +181,7 @@ def custom_strategy_backtest(
     strategy: strategies.Strategy = strategies.profit_tilt,
 ) -> DataFrame:
     """Backtest a strategy of your own quarterly, on six months of returns and three of ratios."""
-    panels = inputs.winners(spark, data_dir, "comnam", "prc", "shrout").panels()
+    panels = inputs.winners(spark, data_dir, ["comnam", "prc", "shrout"]).panels()
     result = backtest(panels, strategy, Schedule(n_prices=6, n_ratios=3, frequency=3), output_dir)
     columns = ["date", "buy_date", "n_positions", "max_weight", "ret", "market_ret"]
     return _with_max_weight(result).select(columns)
@@ -152,7 +190,7 @@ def custom_strategy_backtest(
 def extend_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a backtest of the training years, then bring it up to date with the later months."""
     folder = inputs.output_folder(spark, output_dir)
-    winners = inputs.winners(spark, data_dir)
+    winners = inputs.winners(spark, data_dir, ratio_values=[])
     stored = StoredBacktest(spark, folder, strategies.entire_market, TUNED_SCHEDULE)
     for cutoff in (TRAINING_CUTOFF, FULL_CUTOFF):
         stored.extend(winners.panels(cutoff))

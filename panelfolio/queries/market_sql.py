@@ -5,6 +5,7 @@ from panelfolio.queries.shared_sql import (
     METRICS,
     RETURNS,
     TRAINING,
+    curves,
     panels,
     periods,
     prices,
@@ -172,3 +173,27 @@ SELECT date, buy_date, sell_date, n_positions, ret, product(1 + ret) OVER (ORDER
        IF(sell_date <= {TRAINING}, 1, 2) AS run_no
 FROM returns""",
 )
+
+TRADING_CALENDAR = statement(
+    panels(),
+    """
+SELECT date, date_no::INT AS calendar_no, coalesce(n_securities, 0) AS n_price_rows,
+       (SELECT count(*) FROM ratios WHERE ratios.date = calendar.date) AS n_ratio_rows
+FROM market FULL JOIN calendar USING (date)""",
+)
+
+WHOLE_MARKET_REPORT = statement(
+    *_SANITY_RUN,
+    """
+stacked AS (
+    SELECT 'strategy' AS series, date, n_positions, ret FROM returns
+    UNION ALL SELECT 'market', date, NULL, market_ret FROM market)""",
+    curves("curve", "stacked", "series"),
+    "SELECT series, date, n_positions, ret, growth, drawdown, rolling_sharpe FROM curve",
+)
+
+LEGACY_DECIMAL_BACKTEST = f"""
+SELECT 'exact' AS reading, * FROM ({WHOLE_MARKET_METRICS})
+UNION ALL (
+    WITH raw_prices AS (SELECT * REPLACE (replace(ret, '.', '0.') AS ret) FROM main.raw_prices)
+    SELECT 'legacy', * FROM ({WHOLE_MARKET_METRICS}))"""

@@ -60,7 +60,7 @@ def sector_momentum_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The main strategy's baseline, with sectors in place of learned clusters."""
-    panels = inputs.panels(spark, data_dir)
+    panels = inputs.lean_panels(spark, data_dir)
     result = backtest(panels, strategies.sector_momentum, TUNED_SCHEDULE, output_dir)
     depths = result.holdings.groupBy("buy_date").agg(F.max("depth").alias("depth"))
     return drawdown(join_by_month(result.returns, depths, "buy_date", "left")).select(
@@ -70,7 +70,7 @@ def sector_momentum_backtest(
 
 def lookback_frequency_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sector strategy's Sharpe ratio over every lookback and frequency of the search."""
-    panels = inputs.panels(spark, data_dir, TRAINING_CUTOFF)
+    panels = inputs.lean_panels(spark, data_dir, TRAINING_CUTOFF)
     lookbacks, frequencies = (range(low, high + 1) for low, high in map(SEARCH_RANGES.get, "nf"))
     schedules = [Schedule(n, frequency=f) for n, f in product(lookbacks, frequencies)]
     place = "row_number() OVER (ORDER BY sharpe DESC NULLS LAST, n_prices, frequency)"
@@ -84,7 +84,7 @@ def lookback_frequency_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_phase_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the seven-month schedule in each possible month, to see how much is luck of timing."""
-    panels = inputs.panels(spark, data_dir)
+    panels = inputs.lean_panels(spark, data_dir)
     schedules = [Schedule(TUNED.n, frequency=TUNED.f, phase=phase) for phase in range(TUNED.f)]
     returns = backtest_schedules(panels, strategies.sector_momentum, schedules)
     keys = ["phase", "first_buy_date", "n_periods"]
@@ -95,7 +95,7 @@ def rebalance_phase_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower the market exposure by buying each sector's leaders and shorting its laggards."""
-    panels = inputs.panels(spark, data_dir)
+    panels = inputs.lean_panels(spark, data_dir)
     holdings = choose_holdings(panels, strategies.long_short_momentum, INITIAL_SCHEDULE)
     sides = sleeve_returns(panels, materialize(holdings, "holdings"), INITIAL_SCHEDULE, "side")
     returns = sides.groupBy("date", "buy_date").agg(
@@ -109,9 +109,9 @@ def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFram
 
 def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the market into ten portfolios by momentum each month, and follow their returns."""
-    panels = inputs.panels(spark, data_dir)
+    panels = inputs.lean_panels(spark, data_dir)
     scored = strategies.momentum_scores(rebalance_snapshots(panels, [Schedule(TUNED.n)]))
-    sell_date = panels.calendar.date_at(F.col("calendar_no") + 1).alias("sell_date")
+    sell_date = panels.calendar.date_at("calendar_no + 1").alias("sell_date")
     scored = scored.select("buy_date", sell_date, "permno", "momentum")
     members = selection.momentum_deciles(scored, ["buy_date"])
     return (
@@ -126,4 +126,4 @@ def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str, schedule: Schedule) -> Snapshots:
-    return rebalance_snapshots(inputs.panels(spark, data_dir), [schedule])
+    return rebalance_snapshots(inputs.lean_panels(spark, data_dir), [schedule])

@@ -70,7 +70,7 @@ def sector_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equal-weight mean, volatility and Sharpe ratio of every basket before it was bought."""
     handed_in = read_table(spark, data_dir, "allocations")
-    return allocations.historical_sharpe(handed_in, inputs.panels(spark, data_dir), TUNED.n)
+    return allocations.historical_sharpe(handed_in, inputs.lean_panels(spark, data_dir), TUNED.n)
 
 
 def approx_distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

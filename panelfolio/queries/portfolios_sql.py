@@ -120,7 +120,7 @@ FROM periods LEFT JOIN means USING (portfolio_id, buy_date)
 LEFT JOIN variances USING (portfolio_id, buy_date)""",
 )
 
-CROWDED_SECURITIES = statement(
+APPROX_CROWDED_SECURITIES = statement(
     BOOK,
     "counts AS (SELECT year(buy_date)::INT AS year, permno, count(*) AS n FROM positions GROUP BY ALL)",
     """

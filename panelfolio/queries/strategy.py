@@ -5,7 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.operators.cleaning import Panels, segment
+from panelfolio.functions.dates import segment
+from panelfolio.functions.numeric import round_metric
+from panelfolio.functions.statistics import annual_sharpe
+from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metrics_table
 from panelfolio.operators.portfolio import align_benchmark, holding_returns
@@ -72,20 +75,18 @@ def holdout_validation(
     folder = inputs.output_folder(spark, output_dir)
     panels = _stored_panels(spark, data_dir, folder, FULL_CUTOFF)
     result, _ = cluster_backtest(panels, parameters, folder)
-    metrics = holdout_report(result, TRAINING_CUTOFF, folder)
-    ratios = (
-        metrics.groupBy("segment")
-        .agg(
-            F.expr("max(IF(series = 'strategy', sharpe, NULL)) AS segment_sharpe"),
-            F.expr("max(IF(series = 'market', sharpe, NULL)) AS segment_market_sharpe"),
-        )
-        .selectExpr("*", "max(IF(segment = 'all', segment_sharpe, NULL)) OVER () AS overall_sharpe")
+    holdout_report(result, TRAINING_CUTOFF, folder)
+
+    months = result.returns.withColumn("segment", segment("date", TRAINING_CUTOFF))
+    sides = months.groupBy("segment").agg(
+        round_metric(annual_sharpe("ret")).alias("segment_sharpe"),
+        round_metric(annual_sharpe("market_ret")).alias("segment_market_sharpe"),
     )
-    months = _with_held(result.returns, result.holdings)
+    overall = months.agg(round_metric(annual_sharpe("ret"))).scalar().alias("overall_sharpe")
     return (
-        months.withColumn("segment", segment("date", TRAINING_CUTOFF))
-        .join(ratios, "segment")
-        .select("date", "buy_date", "segment", "held", "ret", "market_ret", *ratios.columns[1:])
+        _with_held(months, result.holdings)
+        .join(sides, "segment")
+        .select("date", "buy_date", "segment", "held", "ret", "market_ret", *sides.columns[1:], overall)
     )
 
 
@@ -120,5 +121,5 @@ def _stored_panels(spark: SparkSession, data_dir: str, folder: str, cutoff: date
 def _with_held(months: DataFrame, holdings: DataFrame) -> DataFrame:
     """Add the period's basket as a list. It holds a few leaders per cluster, not the universe."""
     baskets = holdings.groupBy("buy_date").agg(F.sort_array(F.collect_list("permno")).alias("held"))
-    listed = join_by_month(months, baskets, "buy_date", "left")
+    listed = months.join(baskets, "buy_date", "left")
     return listed.withColumn("held", F.coalesce("held", F.array()))

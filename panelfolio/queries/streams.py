@@ -62,11 +62,11 @@ def stream_ratio_cleaning(
     columns = {**RATIO_FEED, **dict.fromkeys(ratio_columns(raw_ratios), "double")}
     winners, feed = side_by_side(
         spark,
-        lambda: inputs.winners(spark, data_dir),
+        lambda: inputs.winners(spark, data_dir, ratio_values=[]),
         lambda: replay(raw_ratios, f"{folder}/ratio_inbox", columns, ARRIVAL),
     )
-    job = ratios.RatioCleaningJob(spark, folder, dense_columns(winners.missing), winners.sectors)
-    return job.catch_up(feed)
+    kept = dense_columns(winners.ratios.missing)
+    return ratios.RatioCleaningJob(spark, folder, kept, winners.sectors).catch_up(feed)
 
 
 def stream_panel_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

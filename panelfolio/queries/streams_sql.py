@@ -12,13 +12,13 @@ from panelfolio.queries.shared_sql import (
     statement,
 )
 
-PRICE_PANEL = statement(
+STREAM_PRICE_PANEL = statement(
     prices(),
     """
 SELECT permno, date, record_id, ret, (loaded_at::DATE - date)::INT AS delay_days FROM price_winners""",
 )
 
-MARKET_RETURNS = statement(
+STREAM_MARKET_RETURNS = statement(
     prices(),
     """
 reports AS (
@@ -31,7 +31,7 @@ SELECT date, count(*) AS n_securities, count(*) FILTER (n_records > 1) AS n_rest
 FROM reports GROUP BY date""",
 )
 
-LATEST_MOMENTUM = statement(
+STREAM_LATEST_MOMENTUM = statement(
     prices(),
     "dated AS (SELECT *, max(date) OVER (PARTITION BY permno) AS last_date FROM price_winners)",
     """
@@ -40,11 +40,11 @@ SELECT permno, last_date, count(*) AS n_rows, count(ret) AS n_returns,
 FROM dated WHERE date_diff('month', date, last_date) < 9 GROUP BY ALL""",
 )
 
-PORTFOLIO_RETURNS = statement(
+STREAM_PORTFOLIO_RETURNS = statement(
     prices(NO_CUTOFF), BOOK, BOOK_RETURNS, "SELECT portfolio_id, date, n_priced, ret FROM returns"
 )
 
-RATIO_CLEANING = statement(
+STREAM_RATIO_CLEANING = statement(
     prices(),
     RATIO_WINNERS,
     """
@@ -61,7 +61,7 @@ SELECT counted.*,
 FROM counted LEFT JOIN sectors USING (permno)""",
 )
 
-PANEL_MATCH = statement(
+STREAM_PANEL_MATCH = statement(
     prices(),
     RATIO_WINNERS,
     "price_days AS (SELECT permno, date, min(loaded_at)::DATE AS day FROM price_records GROUP BY ALL)",
@@ -75,7 +75,7 @@ FROM price_days p FULL JOIN ratio_days r USING (permno, date)
 WHERE permno IS NOT NULL AND date IS NOT NULL""",
 )
 
-SERIES_RISK = statement(
+STREAM_SERIES_RISK = statement(
     SERIES,
     curves("curve", "(FROM series WHERE ret IS NOT NULL)", "series_id"),
     f"""

@@ -19,7 +19,10 @@ COMMON_SETTINGS = {
 # On one machine the fixed costs per task and per expression matter most.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn768m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseTransparentHugePages"
+    ),
     "spark.driver.memory": "8g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

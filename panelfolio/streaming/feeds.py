@@ -39,7 +39,7 @@ def replay(
     if not folder.has("_replayed"):
         casts = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
         typed = table.selectExpr(*casts)
-        n_files = n_batches * math.ceil(len(table.inputFiles()) / n_batches) or n_batches
+        n_files = n_batches * max(typed.rdd.getNumPartitions(), 1)
         typed.repartitionByRange(n_files, *arrival).write.mode("overwrite").parquet(inbox)
         folder.mark("_replayed")
     return read_feed(spark, inbox, columns, math.ceil(len(folder.names("*.parquet")) / n_batches))
@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job with the given trigger, such as ``processingTime="1 hour"``."""
-        writer = self.prepare(*feeds).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*feeds).writeStream.foreachBatch(self._apply_cached)
         writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -88,3 +88,11 @@ class StreamJob(ABC):
         """All that :meth:`append` has written to a table, with each row's ``batch_id``."""
         paths = [f"{self.output_dir}/{table}"] if Folder(self.spark, self.output_dir).has(table) else []
         return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(*paths)
+
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """A job reads its batch more than once, and should parse it only once."""
+        batch.persist()
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()

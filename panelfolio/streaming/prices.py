@@ -11,7 +11,7 @@ from panelfolio.operators.cleaning import (
     accepted,
     latest_records,
     price_records,
-    rejected_rows,
+    rejection_reason,
 )
 from panelfolio.session import side_by_side
 from panelfolio.sources.upserts import UpsertTable, by_hash, by_quarter
@@ -38,15 +38,22 @@ class PricePanelJob(StreamJob):
         self._panel = UpsertTable(spark, f"{output_dir}/panel", by_quarter(), schema)
 
     def prepare(self, raw_prices: DataFrame) -> DataFrame:
-        return raw_prices
+        """A rejected record keeps its ``raw`` row for the quarantine."""
+        records = price_records(raw_prices.withColumn("raw", F.struct("*")))
+        return records.withColumn("reason", rejection_reason()).selectExpr(
+            *RECORD,
+            "datediff(date(loaded_at), date) AS delay_days",
+            "reason",
+            "IF(reason IS NULL, NULL, raw) AS raw",
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delay = "datediff(date(loaded_at), date) AS delay_days"
-        records = accepted(price_records(batch)).selectExpr(*RECORD, delay)
+        records = batch.where("reason IS NULL").drop("reason", "raw")
+        rejected = batch.where("reason IS NOT NULL").select("raw.*", "reason")
         side_by_side(
             self.spark,
             lambda: self._panel.upsert(records, _latest_of),
-            lambda: self.append("rejected", rejected_rows(batch, "date"), batch_id),
+            lambda: self.append("rejected", rejected, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -154,8 +161,10 @@ class PortfolioReturnsJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         prices = self._panel.upsert(batch, _latest_of)
-        earned = self._book.returns(prices, Calendar.of(prices))
-        self._returns.replace_partitions(earned.select("portfolio_id", "date", "n_priced", "ret"))
+        months = Calendar.of(prices)
+        if months.dates:
+            earned = self._book.during(months.dates[0], months.dates[-1]).returns(prices, months)
+            self._returns.replace_partitions(earned.select("portfolio_id", "date", "n_priced", "ret"))
 
     def result(self) -> DataFrame:
         return self._returns.read()

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import month_end
-from panelfolio.operators.cleaning import (
-    PANEL_KEY,
-    accepted,
-    n_missing,
-    ratio_records,
-    rejection_reason,
-)
+from panelfolio.operators.cleaning import PANEL_KEY, accepted, ratio_records, rejection_reason
 from panelfolio.session import side_by_side
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.upserts import UpsertTable, by_quarter
@@ -34,11 +28,16 @@ class RatioCleaningJob(StreamJob):
         self._sectors = sectors.selectExpr("permno", "sic2", "true AS has_prices")
 
     def prepare(self, raw_ratios: DataFrame) -> DataFrame:
-        records = ratio_records(raw_ratios).select("record_id", *PANEL_KEY, *map(quoted, self._kept))
-        return records.withColumn("n_missing", n_missing(self._kept))
+        values = [quoted(name) for name in self._kept]
+        gaps = " + ".join(["0", *(f"int({value} IS NULL)" for value in values)])
+        records = ratio_records(raw_ratios)
+        return records.selectExpr("record_id", *PANEL_KEY, *values, f"{gaps} AS n_missing")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._verdicts().where(F.col("batch_id") < batch_id)
+        # Ids mostly rise with time, so the batch's range of ids skips most earlier files.
+        lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
+        earlier = self._verdicts().where(F.col("batch_id") < batch_id)
+        seen = earlier.where(F.col("record_id").between(lowest, highest))
         fresh = batch.dropDuplicates(["record_id"]).join(seen, "record_id", "anti")
         status = (
             rejection_reason()

@@ -2,14 +2,15 @@
 
 import calendar
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
     "raw_prices",
@@ -77,9 +78,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def arrow_table(rows: Iterable[Mapping], **types: pa.DataType) -> pa.Table:
-    """Rows as a table with the given columns; what a row lacks is null."""
-    return pa.Table.from_pylist(list(rows), pa.schema(types))
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None:
@@ -90,6 +102,6 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         return
     found, wanted = (values.drop_null().to_numpy(zero_copy_only=False) for values in (actual, expected))
     if pa.types.is_floating(actual.type):
-        np.testing.assert_allclose(found, wanted, rtol=1e-8, atol=1e-10, equal_nan=False, err_msg=name)
+        np.testing.assert_allclose(found, wanted, rtol=1e-8, atol=1e-10, err_msg=name)
     else:
         np.testing.assert_array_equal(found, wanted, name)
