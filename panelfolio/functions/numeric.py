@@ -36,3 +36,8 @@ def difference(left: str, right: str) -> Column:
     """``left - right``, and exactly 0 where only floating-point noise parts them."""
     gap = F.col(left) - F.col(right)
     return F.when(F.abs(gap) <= NEGLIGIBLE, 0.0).otherwise(gap)
+
+
+def hash_fraction(*values: object) -> str:
+    """SQL for a number spread evenly between 0 and 1. Unlike ``rand``, a retried task repeats it."""
+    return f"((shiftrightunsigned(xxhash64({', '.join(map(str, values))}), 12) + 0.5D) / pow(2, 52))"

@@ -1,16 +1,10 @@
 """The steps of k-means on the points that one task holds."""
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
 from panelfolio.kernels.arrays import to_lists
-from panelfolio.kernels.components import Projection
 
-# A clustering has settled when at most this share of points lies nearer to another cluster's mean.
-UNSETTLED_SHARE = 0.005
 MAX_PASSES = 300
 
 # Larger sets start from the clustering of about this many of their points.
@@ -22,47 +16,6 @@ FEW_POINTS = 10
 FEW_POINTS_STARTS = 10
 
 
-class ClusterModel(NamedTuple):
-    """Centres in the space of a projection's scores, and the cluster number of each."""
-
-    projection: Projection
-    centres: np.ndarray
-    numbers: np.ndarray
-
-    def label(self, features: np.ndarray) -> np.ndarray:
-        """The number of each row's nearest centre."""
-        return self.numbers[nearest(self.projection.scores(features), self.centres)]
-
-    @classmethod
-    def numbered_by(
-        cls, lowest_ids: np.ndarray, projection: Projection, centres: np.ndarray
-    ) -> "ClusterModel":
-        """Number the clusters in order of their lowest members."""
-        return cls(projection, centres, lowest_ids.argsort().argsort())
-
-    @staticmethod
-    def record_fields() -> list[tuple[str, pa.DataType]]:
-        """The columns of a model as a table row. Matrices are laid out row after row."""
-        doubles = pa.list_(pa.float64())
-        matrices = [("mean", doubles), ("axes", doubles), ("centres", doubles)]
-        return [*matrices, ("numbers", pa.list_(pa.int32())), ("explained", pa.float64())]
-
-    def to_record(self) -> dict:
-        """The model as a table row."""
-        mean, axes, explained = self.projection
-        arrays = {"mean": mean, "axes": axes, "centres": self.centres, "numbers": self.numbers}
-        lists = {name: values.ravel().tolist() for name, values in arrays.items()}
-        return {**lists, "explained": explained}
-
-    @classmethod
-    def from_record(cls, record: Mapping) -> "ClusterModel":
-        """The model that :meth:`to_record` stored."""
-        mean, numbers = np.array(record["mean"]), np.array(record["numbers"])
-        axes = np.reshape(record["axes"], (-1, len(mean)))
-        centres = np.reshape(record["centres"], (len(numbers), len(axes)))
-        return cls(Projection(mean, axes, record["explained"]), centres, numbers)
-
-
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre."""
     if points.shape[1] == 1:
@@ -94,16 +47,14 @@ def cluster_sums(points: np.ndarray, labels: np.ndarray, n_clusters: int) -> np.
     return sums
 
 
-def tally(
-    points: np.ndarray, ids: np.ndarray, centres: np.ndarray, before: np.ndarray | None
-) -> dict:
+def tally(points: np.ndarray, ids: np.ndarray, centres: np.ndarray, before: np.ndarray) -> dict:
     """One batch's part of a distributed Lloyd pass: columns with a row per centre that won points.
 
     ``n_moved`` counts the points that had another of the centres ``before``, and ``is_mixed`` says
     whether the centre's points differ.
     """
     labels = nearest(points, centres)
-    moved = labels != (labels if before is None else nearest(points, before))
+    moved = labels != nearest(points, before)
     gaps = squared_lengths(points - centres[labels])
     order = np.lexsort((ids, -gaps, labels))
     used, starts, sizes = np.unique(labels[order], return_index=True, return_counts=True)
@@ -122,18 +73,21 @@ def tally(
     }
 
 
-def fit(points: np.ndarray, n_clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and labels of a settled clustering without empty clusters.
+def cluster(
+    points: np.ndarray, n_clusters: int, seed: int, tolerance: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and labels that leave at most a share ``tolerance`` nearer to another cluster's mean.
 
-    There are fewer than ``n_clusters`` only if there are fewer distinct points.
+    No cluster is empty. There are fewer than ``n_clusters`` only if there are fewer distinct points.
     """
     stride = len(points) // WARM_START_POINTS
     if stride > 1:
-        centres, _ = fit(np.ascontiguousarray(points[::stride]), n_clusters, seed)
+        centres, _ = cluster(np.ascontiguousarray(points[::stride]), n_clusters, seed, tolerance)
         if len(centres) == n_clusters:
-            return _settle(points, centres)
+            return _settle(points, centres, tolerance)
     starts = FEW_POINTS_STARTS if 0 < len(points) - n_clusters <= FEW_POINTS else 1
-    runs = [_settle(points, _spread_seeds(points, n_clusters, seed + run)) for run in range(starts)]
+    seeds = [_spread_seeds(points, n_clusters, seed + start) for start in range(starts)]
+    runs = [_settle(points, centres, tolerance) for centres in seeds]
     return min(runs, key=lambda run: squared_lengths(points - run[0][run[1]]).sum())
 
 
@@ -155,7 +109,7 @@ def _spread_seeds(points: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
     return points[chosen]
 
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration. A cluster that runs empty restarts at the point that is served worst."""
     n_clusters = len(centres)
     labels = nearest(points, centres)
@@ -164,7 +118,7 @@ def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
         means = cluster_sums(points, labels, n_clusters) / np.maximum(sizes, 1)[:, None]
         relabelled = nearest(points, means)
         n_moved = np.count_nonzero(relabelled != labels)
-        if n_moved <= UNSETTLED_SHARE * len(points):
+        if n_moved <= tolerance * len(points):
             return (centres if n_moved else means), labels
         for _ in range(n_clusters):
             sizes = np.bincount(relabelled, minlength=n_clusters)

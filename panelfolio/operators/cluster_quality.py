@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.vectors import entries
+from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.calendar import Calendar
-from panelfolio.operators.clustering import Fit, cluster_labels, fit_clusters
+from panelfolio.operators.clustering import cluster_labels, fit_clusters
 from panelfolio.operators.features import component_scores
 
 
@@ -21,7 +22,7 @@ def cluster_count_curve(
     """
     fits = [Fit(k, variance) for k in dict.fromkeys([1, *counts])]
     models = fit_clusters(points, width, lambda _: fits)
-    projections = {group: fitted[0][1].projection for group, fitted in models.items()}
+    projections = {group: slots[0].projection for group, slots in models.items()}
     n_axes = max((len(projection.axes) for projection in projections.values()), default=0)
     spread = " + ".join(
         ["0D", *(f"IF(min({x}) < max({x}), var_pop({x}), 0D)" for x in entries("scores", n_axes))]

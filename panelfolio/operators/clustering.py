@@ -1,14 +1,14 @@
 """Thousands of k-means models at once, over groups of any size.
 
 A table of points has ``group`` (an int, such as a month's number), ``point_id`` (a long, unique in
-its group), ``history`` (an int) and ``features``. A :class:`Fit` clusters those points of a group
-that have enough history, so trials with different lookbacks share one copy of the points.
-
-Fits are counted first. Those of at most ``task_points`` points are finished inside one task each,
-all in one Spark job. A larger one gets only its starting centres there, from a sample. Its
-components come from an aggregate over all points, and Lloyd passes over all points then settle it,
-shuffling nothing but per-cluster sums. Only models leave the executors, and their size depends on
-the number of fits, not on the number of points.
+its group), ``history`` (an int) and ``features``. A ``Fit`` clusters those points of a group that
+have enough history, so trials with different lookbacks share one copy of the points.
+
+Each fit's points are counted first. Fits of at most ``task_points`` are finished inside one task
+each, all in one Spark job. A larger one gets only its starting centres there, from a sample: its
+components come from an aggregate over all its points, and Lloyd passes over all of them settle it.
+Only models leave the executors. They take a few kilobytes per month and fit, whatever the number of
+securities.
 """
 
 from collections import defaultdict
@@ -17,62 +17,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfolio.functions.vectors import entries
+from panelfolio.functions.numeric import hash_fraction
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
-from panelfolio.kernels.components import Projection, Spread
-from panelfolio.kernels.kmeans import MAX_PASSES, UNSETTLED_SHARE, ClusterModel, fit, tally
-from panelfolio.operators.features import check_variance, measure_spreads
+from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit
+from panelfolio.operators.features import measure_spreads
 from panelfolio.operators.joins import join_lookup
-from panelfolio.sources.tables import small_table
+from panelfolio.operators.lloyd import Settling, settle
+from panelfolio.sources.tables import arrow_schema, small_table
 
 TASK_POINTS = 100_000
-SEED = 0
+# About this many points are clustered per partition, counting a point once for each of its fits.
+PARTITION_WORK = 1_000_000
 
-MODEL_SCHEMA = (
-    "mean array<double>, axes array<double>, centres array<double>, "
-    "numbers array<int>, explained double"
-)
+# By group, and by slot: the fit's position in the group's list. A fit without points has no model.
+Models = dict[int, dict[int, ClusterModel]]
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One clustering of a group. With a ``variance`` it runs on the principal components."""
-
-    n_clusters: int
-    variance: float | None = None
-    min_history: int = 0
-
-    def __post_init__(self) -> None:
-        if self.n_clusters < 1:
-            raise ValueError(f"The number of clusters must be at least 1: {self.n_clusters}")
-        if self.variance is not None:
-            check_variance(self.variance)
-
-
-# Per group and in the order of its fits: the least history, and the model if there are points.
-Models = dict[int, list[tuple[int, ClusterModel | None]]]
-
-
-@dataclass(frozen=True)
-class _Task:
-    """The points that go to one task, and the fits (``slots`` in the group's list) made there."""
-
-    group: int
-    min_history: int
-    n_points: int
-    share: float
-    slots: list[int]
-
-
-def as_points(vectors: DataFrame, group: Column | str, point_id: Column | str = "permno") -> DataFrame:
+def as_points(vectors: DataFrame, group: Column, point_id: Column) -> DataFrame:
     """Feature vectors as a table of points, for fits that ask for no history."""
-    group, point_id = (F.col(name) if isinstance(name, str) else name for name in (group, point_id))
     return vectors.withColumns({"group": group, "point_id": point_id, "history": F.lit(0)})
 
 
+def points_by_date(vectors: DataFrame, date: str = "date") -> DataFrame:
+    """Feature vectors as a table of points with one group per date."""
+    return as_points(vectors, F.unix_date(date), F.col("permno"))
+
+
 def fit_clusters(
     points: DataFrame,
     width: int,
@@ -85,71 +58,83 @@ def fit_clusters(
     but its own points and settings, so reruns and runs with other fits beside it agree.
     """
     sizes = defaultdict(dict)
-    for group, history, count in points.groupBy("group", "history").count().collect():
+    for group, history, count in sorted(points.groupBy("group", "history").count().collect()):
         sizes[group][history] = count
-    fits = {group: list(fits_of(group)) for group in sorted(sizes)}
-    models: Models = {group: [(one.min_history, None) for one in fits[group]] for group in fits}
-    tasks = [task for group in fits for task in _plan(group, fits[group], sizes[group], task_points)]
-    tasks.sort(key=lambda task: -task.n_points * task.share * len(task.slots))
-
-    unsettled = []
-    for task, slot, model in _fit_in_tasks(points, width, fits, tasks):
-        wanted = fits[task.group][slot]
-        models[task.group][slot] = (wanted.min_history, model)
+    tasks = [task for at in sizes for task in _plan(at, fits_of(at), sizes[at], task_points)]
+    tasks.sort(key=lambda task: -task.work)
+
+    models, large = defaultdict(dict), {}
+    for task, slot, model in _fit_in_tasks(points, width, tasks):
+        models[task.group][slot] = model
         if task.share < 1:
-            unsettled.append(_Settling(task.group, slot, wanted, model.projection, model.centres))
-    _settle_over_all_points(points, width, unsettled)
-    for done in unsettled:
-        models[done.group][done.slot] = (done.fit.min_history, done.model)
-    return models
+            large[task.group, slot] = Settling(task.group, task.fits[slot], model)
+    settle(points, width, list(large.values()))
+    for (group, slot), settled in large.items():
+        models[group][slot] = settled.model
+    return dict(models)
 
 
 def cluster_labels(models: Models) -> Column:
-    """For a table of points: its cluster under each of its group's models, or -1 if it has none."""
+    """For a table of points: an array of its cluster in each slot, or -1 where it takes no part."""
 
     @F.arrow_udf("array<int>")
     def nearest_clusters(groups: pa.Array, histories: pa.Array, features: pa.Array) -> pa.Array:
         matrix, history = to_matrix(features), histories.to_numpy()
         pieces = []
         for group, rows in rows_by_key(groups.to_numpy()):
-            labels = np.full((len(rows), len(models.get(group, []))), -1, dtype=np.int32)
-            for slot, (min_history, model) in enumerate(models.get(group, [])):
-                if model is not None:
-                    members = history[rows] >= min_history
-                    labels[members, slot] = model.label(matrix[rows[members]])
+            slots = models.get(group, {})
+            labels = np.full((len(rows), max(slots, default=-1) + 1), -1, dtype=np.int32)
+            for slot, model in slots.items():
+                members = history[rows] >= model.min_history
+                labels[members, slot] = model.label(matrix[rows[members]])
             pieces.append((rows, labels))
         return scatter_rows(pieces)
 
     return nearest_clusters("group", "history", "features")
 
 
-def assign_clusters(points: DataFrame, width: int, n_clusters: int, variance: float) -> DataFrame:
-    """Cluster each group on its own principal components, and add each point's ``cluster``.
+def assign_clusters(points: DataFrame, width: int, fit: Fit) -> DataFrame:
+    """Make the same fit in every group, and add each point's ``cluster``.
 
     The column ``n_clusters`` is less than was asked for where a group has fewer distinct points.
     """
-    wanted = [Fit(n_clusters, variance)]
-    models = fit_clusters(points, width, lambda _: wanted)
-    formed = {group: len(fitted[0][1].centres) for group, fitted in models.items()}
-    fewer = ", ".join(f"{group}, {count}" for group, count in formed.items() if count < n_clusters)
-    count = f"coalesce(try_element_at(CAST(map({fewer}) AS map<int, int>), group), {n_clusters})"
-    labels = F.get(cluster_labels(models), 0)
-    return points.withColumns({"n_clusters": F.expr(count), "cluster": labels})
-
-
-def _plan(
-    group: int, fits: Sequence[Fit], sizes: Mapping[int, int], task_points: int
-) -> Iterator[_Task]:
-    """One task for all of a group's small fits, and one sample per history of its large ones."""
-    n_points = [sum(n for history, n in sizes.items() if history >= one.min_history) for one in fits]
-    slots_of = defaultdict(list)
-    for slot, count in enumerate(n_points):
-        if count:
-            slots_of[fits[slot].min_history if count > task_points else None].append(slot)
-    for slots in slots_of.values():
-        widest = max(slots, key=n_points.__getitem__)
-        share = min(1.0, task_points / n_points[widest])
-        yield _Task(group, fits[widest].min_history, n_points[widest], share, slots)
+    models = fit_clusters(points, width, lambda _: [fit])
+    formed = [(group, len(slots[0].centres)) for group, slots in models.items()]
+    counts = small_table(points.sparkSession, formed, "group int, n_clusters int")
+    counted = join_lookup(points, counts, ["group"], len(formed), spread_by="point_id")
+    return counted.withColumn("cluster", F.get(cluster_labels(models), 0))
+
+
+@dataclass(frozen=True)
+class _Task:
+    """The fits that one task makes, by slot. It gets a ``share`` of their ``n_points`` points."""
+
+    group: int
+    fits: dict[int, Fit]
+    n_points: int
+    share: float
+
+    @property
+    def min_history(self) -> int:
+        return min(fit.min_history for fit in self.fits.values())
+
+    @property
+    def work(self) -> float:
+        return self.n_points * self.share * len(self.fits)
+
+
+def _plan(group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit: int) -> Iterator[_Task]:
+    """One task for all of a group's small fits, and one sample for each set of points too large."""
+    by_size = defaultdict(dict)
+    for slot, fit in enumerate(fits):
+        by_size[sum(n for history, n in sizes.items() if history >= fit.min_history)][slot] = fit
+    small = [size for size in by_size if 0 < size <= limit]
+    if small:
+        together = {slot: fit for size in small for slot, fit in by_size[size].items()}
+        yield _Task(group, together, max(small), share=1.0)
+    for size, large in by_size.items():
+        if size > limit:
+            yield _Task(group, large, size, share=limit / size)
 
 
 def _points_by_task(points: DataFrame, tasks: Mapping[int, _Task]) -> DataFrame:
@@ -163,138 +148,41 @@ def _points_by_task(points: DataFrame, tasks: Mapping[int, _Task]) -> DataFrame:
 
 
 def _fit_in_tasks(
-    points: DataFrame, width: int, fits: Mapping[int, Sequence[Fit]], tasks: Sequence[_Task]
+    points: DataFrame, width: int, tasks: Sequence[_Task]
 ) -> list[tuple[_Task, int, ClusterModel]]:
     """Run every task's fits on its points, or on their sample, and collect the models."""
     if not tasks:
         return []
-    wanted = [{slot: fits[task.group][slot] for slot in task.slots} for task in tasks]
-    sampled_and_reduced = {
+    sampled = {
         number: task
         for number, task in enumerate(tasks)
-        if task.share < 1 and any(one.variance for one in wanted[number].values())
+        if task.share < 1 and any(fit.variance for fit in task.fits.values())
     }
-    whole_spreads = {}
-    if sampled_and_reduced:
-        whole_spreads = measure_spreads(_points_by_task(points, sampled_and_reduced), "task", width)
-    settings = [
-        [(slot, one.n_clusters, one.variance, one.min_history) for slot, one in of_task.items()]
-        for of_task in wanted
-    ]
+    spreads = measure_spreads(_points_by_task(points, sampled), "task", width) if sampled else {}
+    fits = [task.fits for task in tasks]
+    schema = f"task int, slot int, {MODEL_SCHEMA}"
+    fields = arrow_schema(schema)
 
     def fit_task(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number, table = key[0].as_py(), table.sort_by("point_id")
         matrix, history = to_matrix(table["features"]), table["history"].to_numpy()
         records = []
-        for slot, n_clusters, variance, min_history in settings[number]:
-            features = matrix[history >= min_history]
-            projection = (whole_spreads.get(number) or Spread.of(features)).projection(variance)
-            centres, labels = fit(projection.scores(features), n_clusters, SEED)
-            first_rows = np.full(len(centres), len(labels))
-            np.minimum.at(first_rows, labels, np.arange(len(labels)))
-            model = ClusterModel.numbered_by(first_rows, projection, centres)
+        for slot, fit in fits[number].items():
+            model = fit.run(matrix[history >= fit.min_history], spreads.get(number))
             records.append({"task": number, "slot": slot, **model.to_record()})
-        fields = [("task", pa.int32()), ("slot", pa.int32()), *ClusterModel.record_fields()]
-        return pa.Table.from_pylist(records, pa.schema(fields))
+        return pa.Table.from_pylist(records, fields)
 
-    work = sum(task.n_points * task.share * len(task.slots) for task in tasks)
     cores = points.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, int(sum(task.work for task in tasks) / PARTITION_WORK))
     fitted = (
         _points_by_task(points, dict(enumerate(tasks)))
-        .where("shiftrightunsigned(xxhash64(point_id), 11) < share * pow(2, 53)")
+        .where(f"{hash_fraction('point_id')} < share")
         .select("task", "point_id", "history", "features")
-        .repartitionById(min(len(tasks), max(cores, int(work / 1e6))), "task")
+        .repartitionById(min(partitions, len(tasks)), "task")
         .groupBy("task")
-        .applyInArrow(fit_task, f"task int, slot int, {MODEL_SCHEMA}")
+        .applyInArrow(fit_task, schema)
     )
     return [
         (tasks[record["task"]], record["slot"], ClusterModel.from_record(record))
         for record in fitted.toArrow().to_pylist()
     ]
-
-
-@dataclass
-class _Settling:
-    """A large fit between Lloyd passes: the ``centres`` to try next, and the last whole ``model``."""
-
-    group: int
-    slot: int
-    fit: Fit
-    projection: Projection
-    centres: np.ndarray
-    model: ClusterModel | None = None
-    tries_means: bool = False
-    settled: bool = False
-
-    def take(self, clusters: Sequence[Row]) -> None:
-        """Move on, given the tally of each centre that won any points."""
-        sizes = np.array([row.size for row in clusters])
-        n_moved = sum(row.n_moved for row in clusters)
-        if self.tries_means and n_moved <= UNSETTLED_SHARE * sizes.sum():
-            self.settled = True
-            return
-        n_axes = len(self.projection.axes)
-        used = self.centres[[row.centre for row in clusters]]
-        lowest_ids = np.array([row.lowest_id for row in clusters])
-        self.model = ClusterModel.numbered_by(lowest_ids, self.projection, used)
-        self.centres = np.array([row.total[:n_axes] for row in clusters]) / sizes[:, None]
-        # A cluster that ran empty, or that the sample had no point for, starts at a far point.
-        mixed = sorted((row for row in clusters if row.is_mixed), key=lambda row: -row.far_gap)
-        restarts = [row.far_point for row in mixed[: self.fit.n_clusters - len(clusters)]]
-        self.centres = np.vstack([self.centres, *restarts])
-        self.tries_means = not restarts
-
-
-def _settle_over_all_points(points: DataFrame, width: int, fits: Sequence[_Settling]) -> None:
-    """Lloyd's iteration with one Spark job per pass, shared by all fits that are still moving."""
-    for _ in range(MAX_PASSES):
-        moving = [one for one in fits if not one.settled]
-        if not moving:
-            return
-        tallies = defaultdict(list)
-        for row in sorted(_tally(points, width, moving).collect()):
-            tallies[row.fit].append(row)
-        for number, clusters in tallies.items():
-            moving[number].take(clusters)
-
-
-def _tally(points: DataFrame, width: int, moving: Sequence[_Settling]) -> DataFrame:
-    """Per fit and centre: the points that are nearest to it, added up."""
-    trials = defaultdict(list)
-    for number, one in enumerate(moving):
-        before = one.model.centres if one.tries_means else None
-        trials[one.group].append((number, one.fit.min_history, one.projection, one.centres, before))
-
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, history = batch["point_id"].to_numpy(), batch["history"].to_numpy()
-            matrix = to_matrix(batch["features"])
-            for group, rows in rows_by_key(batch["group"].to_numpy()):
-                for number, min_history, projection, centres, before in trials[group]:
-                    members = rows[history[rows] >= min_history]
-                    if len(members):
-                        scores = projection.scores(matrix[members])
-                        columns = tally(scores, ids[members], centres, before)
-                        numbers = np.full(len(columns["centre"]), number)
-                        yield pa.record_batch({"fit": numbers, **columns})
-
-    totals = ", ".join(f"sum({entry})" for entry in entries("total", width))
-    return (
-        points.where(f"group IN ({', '.join(map(str, trials))})")
-        .select("group", "point_id", "history", "features")
-        .mapInArrow(
-            tally_batches,
-            "fit long, centre long, size long, n_moved long, lowest_id long, is_mixed boolean, "
-            "far_gap double, far_point array<double>, total array<double>",
-        )
-        .groupBy("fit", "centre")
-        .agg(
-            F.expr("sum(size) AS size"),
-            F.expr("sum(n_moved) AS n_moved"),
-            F.expr("min(lowest_id) AS lowest_id"),
-            F.expr("any(is_mixed) OR min(far_point) != max(far_point) AS is_mixed"),
-            F.expr("max(far_gap) AS far_gap"),
-            F.expr("max(struct(far_gap, far_point)).far_point AS far_point"),
-            F.expr(f"array({totals}) AS total"),
-        )
-    )

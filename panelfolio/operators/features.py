@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import entries
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
-from panelfolio.kernels.components import Projection, Spread
+from panelfolio.kernels.components import Projection, Spread, check_variance
 from panelfolio.operators.joins import join_by_month
 from panelfolio.sources.tables import small_table
 
@@ -94,12 +94,6 @@ def measure_spreads(vectors: DataFrame, key: str, width: int) -> dict[int, Sprea
     return spreads
 
 
-def check_variance(variance: float) -> None:
-    """Refuse a share of variance that isn't strictly between 0 and 1."""
-    if not 0 < variance < 1:
-        raise ValueError(f"The share of variance must lie between 0 and 1: {variance}")
-
-
 def component_scores(projections: Mapping[int, Projection], key: str) -> Column:
     """The coordinates of ``features`` under the projection that the ``key`` column names."""
 

@@ -1,0 +1,109 @@
+"""Lloyd's iteration for k-means fits that are too large for one task.
+
+A pass is one Spark job, shared by all fits that are still moving. It reads their points where they
+lie and shuffles nothing but per-cluster sums.
+"""
+
+import logging
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from panelfolio.functions.vectors import entries
+from panelfolio.kernels.arrays import rows_by_key, to_matrix
+from panelfolio.kernels.cluster_model import ClusterModel, Fit
+from panelfolio.kernels.kmeans import MAX_PASSES, tally
+
+log = logging.getLogger(__name__)
+
+TALLY_SCHEMA = (
+    "fit long, centre long, size long, n_moved long, lowest_id long, is_mixed boolean, "
+    "far_gap double, far_point array<double>, total array<double>"
+)
+
+
+class Settling:
+    """A fit between passes: its latest ``model``, and the ``centres`` that the next pass tries."""
+
+    def __init__(self, group: int, fit: Fit, start: ClusterModel):
+        self.group = group
+        self.fit = fit
+        self.model = start
+        self.centres = start.centres
+        self.tries_means = False
+        self.is_settled = False
+
+    def advance(self, clusters: Sequence[Row]) -> None:
+        """Take a pass's tally of each centre that won any points.
+
+        The model has settled if hardly a point moved when its clusters' own means were tried.
+        """
+        sizes = np.array([row.size for row in clusters])
+        n_moved = sum(row.n_moved for row in clusters)
+        self.is_settled = self.tries_means and n_moved <= self.fit.tolerance * sizes.sum()
+        if self.is_settled:
+            return
+        used = self.centres[[row.centre for row in clusters]]
+        lowest_ids = np.array([row.lowest_id for row in clusters])
+        self.model = self.fit.model(self.model.projection, used, lowest_ids)
+        means = np.array([row.total[: used.shape[1]] for row in clusters]) / sizes[:, None]
+        # A cluster that ran empty, or that the sample had no point for, starts at a far point.
+        mixed = sorted((row for row in clusters if row.is_mixed), key=lambda row: -row.far_gap)
+        restarts = [row.far_point for row in mixed[: self.fit.n_clusters - len(clusters)]]
+        self.centres = np.vstack([means, *restarts])
+        self.tries_means = not restarts
+
+
+def settle(points: DataFrame, width: int, fits: Sequence[Settling]) -> None:
+    """Advance the fits until all have settled."""
+    for _ in range(MAX_PASSES):
+        moving = [fit for fit in fits if not fit.is_settled]
+        if not moving:
+            return
+        tallies = defaultdict(list)
+        for row in sorted(_tally(points, width, moving).collect()):
+            tallies[row.fit].append(row)
+        for number, clusters in tallies.items():
+            moving[number].advance(clusters)
+    log.warning("Some clusterings were still moving after %d passes", MAX_PASSES)
+
+
+def _tally(points: DataFrame, width: int, moving: Sequence[Settling]) -> DataFrame:
+    """Per fit and centre: the points that are nearest to it, added up."""
+    tries = defaultdict(list)
+    for number, fit in enumerate(moving):
+        tries[fit.group].append((number, fit.model, fit.centres))
+
+    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, history = batch["point_id"].to_numpy(), batch["history"].to_numpy()
+            matrix = to_matrix(batch["features"])
+            for group, rows in rows_by_key(batch["group"].to_numpy()):
+                for number, model, centres in tries[group]:
+                    members = rows[history[rows] >= model.min_history]
+                    if len(members):
+                        scores = model.projection.scores(matrix[members])
+                        columns = tally(scores, ids[members], centres, before=model.centres)
+                        numbers = np.full(len(columns["centre"]), number)
+                        yield pa.record_batch({"fit": numbers, **columns})
+
+    totals = ", ".join(f"sum({entry})" for entry in entries("total", width))
+    return (
+        points.where(f"group IN ({', '.join(map(str, tries))})")
+        .selectExpr("group", "bigint(point_id) AS point_id", "history", "features")
+        .mapInArrow(tally_batches, TALLY_SCHEMA)
+        .groupBy("fit", "centre")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(n_moved) AS n_moved"),
+            F.expr("min(lowest_id) AS lowest_id"),
+            F.expr("any(is_mixed) OR min(far_point) != max(far_point) AS is_mixed"),
+            F.expr("max(far_gap) AS far_gap"),
+            F.expr("max(struct(far_gap, far_point)).far_point AS far_point"),
+            F.expr(f"array({totals}) AS total"),
+        )
+    )

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import hash_fraction
 from panelfolio.kernels.neighbours import Points, Tree, search
 from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.ranking import top_rows
@@ -33,7 +34,7 @@ def nearest_peers(
         "date",
         "permno",
         "features",
-        "shiftrightunsigned(xxhash64(permno), 11) / pow(2, 53) * 1e-9 AS jitter",
+        f"{hash_fraction('permno')} * 1e-9 AS jitter",
         "0L AS cell",
     )
     points, levels = _cut_into_cells(materialize(points, "points"), cell_points)
@@ -89,7 +90,7 @@ def _cut_into_cells(
             return points, levels
         trees = (
             join_lookup(points, crowded, CELL, n_crowded, spread_by="permno")
-            .where(f"pmod(xxhash64(permno, cell), size) < {TREE_SAMPLE}")
+            .where(f"{hash_fraction('permno', 'cell')} * size < {TREE_SAMPLE}")
             .groupBy(CELL)
             .applyInArrow(grow_tree, "date date, cell bigint, axes array<int>, cuts array<double>")
         )

@@ -132,12 +132,13 @@ def sharpe_by_depth(
     steps = basket_totals(ranked, [*keys, "place"], months)
     steps = steps.withColumn("block", F.expr(f"(place - 1) DIV {DEPTH_BLOCK}"))
     if max_place is None or max_place > DEPTH_BLOCK:
-        steps = steps.unionByName(_opening_totals(steps, keys, months))
+        steps = steps.unionByName(_opening_totals(steps, keys, months)).repartition(*keys, "block")
+    else:
+        steps = steps.repartition(*keys)
     block = ", ".join([*keys, "block"])
     by_place = f"PARTITION BY {block}, gaps ORDER BY place"
     running = (
-        steps.repartition(*keys, "block")
-        .selectExpr(
+        steps.selectExpr(
             *keys,
             "block",
             "place",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.dates import segment
-from panelfolio.kernels.kmeans import ClusterModel
+from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit
 from panelfolio.operators.cleaning import PANEL_KEY, Panels, ratio_names, time_cutoff
-from panelfolio.operators.clustering import MODEL_SCHEMA, Fit, as_points, cluster_labels, fit_clusters
+from panelfolio.operators.clustering import as_points, cluster_labels, fit_clusters
 from panelfolio.operators.exploration import fit_linear_model, forecast_examples
 from panelfolio.operators.features import feature_names, feature_vectors
 from panelfolio.sources.scratch import materialize
@@ -16,6 +16,8 @@ from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.tables import require_columns, small_table
 
 POOL = 0
+# The pooled centres also label months that they never saw, so they settle further than monthly ones.
+POOL_TOLERANCE = 0.001
 
 
 def fit_pooled_clusters(ratios: DataFrame, n_clusters: int, cutoff: date, path: str) -> None:
@@ -26,8 +28,9 @@ def fit_pooled_clusters(ratios: DataFrame, n_clusters: int, cutoff: date, path:
     names = ratio_names(ratios)
     vectors = feature_vectors(time_cutoff(ratios, cutoff), names).select(*PANEL_KEY, "features")
     points = _pooled(materialize(vectors, "points"))
-    fitted = fit_clusters(points, len(feature_names(names)), lambda _: [Fit(n_clusters)])
-    record = fitted[POOL][0][1].to_record() if fitted else None
+    fit = Fit(n_clusters, tolerance=POOL_TOLERANCE)
+    fitted = fit_clusters(points, len(feature_names(names)), lambda _: [fit])
+    record = fitted[POOL][0].to_record() if fitted else None
     schema = f"feature_names array<string>, cutoff date, model struct<{MODEL_SCHEMA}>"
     row = feature_names(names), cutoff, record
     write_table(small_table(ratios.sparkSession, [row], schema), path)
@@ -38,7 +41,7 @@ def label_with_pooled_clusters(ratios: DataFrame, path: str) -> DataFrame:
     stored = ratios.sparkSession.read.parquet(path).first()
     require_columns(ratios, stored.feature_names, "the ratio panel")
     points = _pooled(feature_vectors(ratios, stored.feature_names[:-1]))
-    models = {POOL: [(0, ClusterModel.from_record(stored.model))]} if stored.model else {}
+    models = {POOL: {0: ClusterModel.from_record(stored.model)}} if stored.model else {}
     return points.select(
         *PANEL_KEY,
         segment("date", stored.cutoff).alias("segment"),

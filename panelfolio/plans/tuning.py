@@ -11,9 +11,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import hash_fraction
+from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.calendar import Schedule
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.clustering import Fit, cluster_labels, fit_clusters
+from panelfolio.operators.clustering import cluster_labels, fit_clusters
 from panelfolio.operators.features import feature_names, feature_vectors
 from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.metrics import metric_columns
@@ -193,7 +195,7 @@ def propose_trials(ids: DataFrame, history: DataFrame, n_waves: int, seed: int)
     """
 
     def uniform(purpose: str) -> str:
-        return f"((shiftrightunsigned(xxhash64({seed}, run_id, '{purpose}'), 12) + 0.5D) / pow(2, 52))"
+        return hash_fraction(seed, "run_id", repr(purpose))
 
     def position(name: str, low: float, width: float) -> str:
         """A place between 0 and 1 in a parameter's range."""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators import cluster_quality, exploration, features
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import PANEL_KEY, latest_ratios, ratio_names
-from panelfolio.operators.clustering import as_points, assign_clusters
+from panelfolio.operators.clustering import assign_clusters, points_by_date
 from panelfolio.operators.peers import nearest_peers
 from panelfolio.plans import models
 from panelfolio.queries import inputs
@@ -63,7 +64,7 @@ def monthly_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def fundamental_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each month's securities into 15 clusters with similar fundamentals."""
     points, width = _monthly_points(inputs.ratios(spark, data_dir))
-    clustered = assign_clusters(points, width, INITIAL.k, INITIAL.v)
+    clustered = assign_clusters(points, width, Fit(INITIAL.k, INITIAL.v))
     return clustered.select("date", "permno", "n_clusters", "cluster")
 
 
@@ -104,4 +105,4 @@ def _vectors(ratios: DataFrame) -> tuple[DataFrame, int]:
 
 def _monthly_points(ratios: DataFrame) -> tuple[DataFrame, int]:
     vectors, width = _vectors(ratios)
-    return as_points(materialize(vectors.drop("norm"), "points"), F.unix_date("date")), width
+    return points_by_date(materialize(vectors.drop("norm"), "points")), width

@@ -20,8 +20,7 @@ COMMON_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
-        "-XX:+UseTransparentHugePages"
+        "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.driver.memory": "8g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -59,6 +59,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A schema string in Arrow's terms."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few settings or totals as a DataFrame. Going through Arrow spares it the Python workers."""
     struct = StructType.fromDDL(schema)

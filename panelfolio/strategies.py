@@ -6,7 +6,6 @@ with the holdings. Weights are taken unchecked, so short and leveraged positions
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelfolio.functions.numeric import finite
-from panelfolio.operators.clustering import Fit, as_points, assign_clusters
+from panelfolio.kernels.cluster_model import Fit
+from panelfolio.operators.clustering import cluster_labels, fit_clusters, points_by_date
 from panelfolio.operators.features import feature_names, with_features
 from panelfolio.operators.selection import (
     leaders,
@@ -106,7 +106,6 @@ def profit_tilt(snapshots: Snapshots) -> DataFrame:
     return scaled.drop("score")
 
 
-@dataclass(frozen=True)
 class ClusterMomentum:
     """Hold the momentum leaders of clusters of securities with similar fundamentals.
 
@@ -115,11 +114,8 @@ class ClusterMomentum:
     each for as long as that raises the basket's Sharpe ratio over the lookback.
     """
 
-    n_clusters: int
-    variance: float
-
-    def __post_init__(self) -> None:
-        Fit(self.n_clusters, self.variance)
+    def __init__(self, n_clusters: int, variance: float):
+        self._fit = Fit(n_clusters, variance)
 
     def __call__(self, snapshots: Snapshots) -> DataFrame:
         return self.select(snapshots, self.score(snapshots))
@@ -134,10 +130,11 @@ class ClusterMomentum:
         columns = ["buy_date", "permno", "momentum", "returns"]
         described = with_features(momentum_scores(snapshots), names)
         described = materialize(described.select(*columns, "features"), "points")
-        points = as_points(described.where("features IS NOT NULL"), F.unix_date("buy_date"))
-        clustered = assign_clusters(points, len(feature_names(names)), self.n_clusters, self.variance)
+        points = points_by_date(described.where("features IS NOT NULL"), "buy_date")
+        models = fit_clusters(points, len(feature_names(names)), lambda _: [self._fit])
+        clustered = points.select(*columns, F.get(cluster_labels(models), 0).alias("cluster"))
         without_sector = described.where("features IS NULL").select(columns)
-        return clustered.select(*columns, "cluster").unionByName(without_sector, True)
+        return clustered.unionByName(without_sector, allowMissingColumns=True)
 
     def select(self, snapshots: Snapshots, scored: DataFrame) -> DataFrame:
         """The holdings that follow from :meth:`score`."""

@@ -4,14 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelfolio.operators.clustering import TASK_POINTS, Fit, cluster_labels, fit_clusters
+from panelfolio.kernels.cluster_model import Fit
+from panelfolio.operators.clustering import TASK_POINTS, cluster_labels, fit_clusters
 from panelfolio.operators.features import feature_vectors, reduce_features
 from panelfolio.sources.tables import small_table
 from tests import brute_force
 from tests.support import month, records
 
 POINT_SCHEMA = "group int, point_id long, history int, features array<double>"
-FITS = [Fit(6, 0.9), Fit(4, 0.3, min_history=1), Fit(3), Fit(2, 0.5, min_history=99)]
+FITS = [Fit(6, 0.9), Fit(4, 0.3, min_history=1), Fit(2, 0.5, min_history=99), Fit(3)]
 BLOBS, HOT_VECTOR, RARE_POINTS, ALL_EQUAL, SINGLE = range(5)
 
 
@@ -68,7 +69,7 @@ def test_components_are_centred_per_date(spark):
 
 
 @pytest.mark.parametrize("group", [BLOBS, HOT_VECTOR, RARE_POINTS])
-@pytest.mark.parametrize("slot", [0, 1, 2])
+@pytest.mark.parametrize("slot", [0, 1, 3])
 def test_clusters_are_settled_good_and_numbered_by_their_lowest_member(clustered, group, slot):
     table, wanted = clustered[0], FITS[slot]
     members = table[(table.group == group) & (table.history >= wanted.min_history)]
@@ -86,9 +87,9 @@ def test_clusters_are_settled_good_and_numbered_by_their_lowest_member(clustered
 def test_equal_points_form_one_cluster_and_short_histories_none(clustered):
     table = clustered[0]
     labels = np.stack(table.labels)
-    assert (labels[table.group.isin([ALL_EQUAL, SINGLE])][:, [0, 2]] == 0).all()
+    assert (labels[table.group.isin([ALL_EQUAL, SINGLE])][:, [0, 3]] == 0).all()
     assert ((labels[:, 1] == -1) == (table.history < 1)).all()
-    assert (labels[:, 3] == -1).all()
+    assert (labels[:, 2] == -1).all()
 
 
 def test_row_order_and_other_fits_change_nothing(points, clustered):

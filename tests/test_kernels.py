@@ -29,7 +29,7 @@ def test_summed_covariance_is_the_sum_of_the_pairwise_matrix(basket):
 @repeatable
 @given(lattices, st.integers(1, 12))
 def test_kmeans_settles_without_empty_clusters(points, n_clusters):
-    centres, labels = kmeans.fit(points, n_clusters, seed=0)
+    centres, labels = kmeans.cluster(points, n_clusters, seed=0)
     assert len(centres) == len(set(labels)) == min(n_clusters, len(np.unique(points, axis=0)))
     assert (kmeans.nearest(points, centres) == labels).all()
     assert brute_force.clustering_error(points, labels)[1] == 0
@@ -38,19 +38,19 @@ def test_kmeans_settles_without_empty_clusters(points, n_clusters):
 @repeatable
 @given(lattices, st.integers(1, 12))
 def test_a_point_gets_the_same_cluster_in_any_batch(points, n_clusters):
-    centres, labels = kmeans.fit(points, n_clusters, seed=0)
+    centres, labels = kmeans.cluster(points, n_clusters, seed=0)
     assert [kmeans.nearest(point[None], centres)[0] for point in points] == labels.tolist()
 
 
 def test_kmeans_tells_nearly_equal_points_apart():
     points = np.array([[0.5, 0.5], [0.5, 0.5 + 1e-12], [-0.3, 0.1]])
-    assert len(set(kmeans.fit(points, 3, seed=0)[1])) == 3
+    assert len(set(kmeans.cluster(points, 3, seed=0)[1])) == 3
 
 
 def test_kmeans_finds_rare_points_that_its_warm_start_misses():
     points = np.zeros((3 * kmeans.WARM_START_POINTS, 2))
     points[1], points[2] = (1, 0), (0, 1)
-    assert len(set(kmeans.fit(points, 3, seed=0)[1])) == 3
+    assert len(set(kmeans.cluster(points, 3, seed=0)[1])) == 3
 
 
 def test_the_kept_share_must_strictly_exceed_the_wanted_one():
