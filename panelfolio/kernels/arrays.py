@@ -14,7 +14,7 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut a flat array into lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)

@@ -70,7 +70,8 @@ class Fit:
     def run(self, features: np.ndarray, spread: Spread | None = None) -> ClusterModel:
         """Cluster vectors that are sorted by id. A sample comes with the ``spread`` of the whole."""
         projection = (spread or Spread.of(features)).projection(self.variance)
-        centres, labels = cluster(projection.scores(features), self.n_clusters, self.seed, self.tolerance)
+        scores = projection.scores(features)
+        centres, labels = cluster(scores, self.n_clusters, self.seed, self.tolerance)
         first_rows = np.full(len(centres), len(labels))
         np.minimum.at(first_rows, labels, np.arange(len(labels)))
         return self.model(projection, centres, first_rows)

@@ -1,7 +1,6 @@
 """The steps of k-means on the points that one task holds."""
 
 import numpy as np
-import pyarrow as pa
 
 from panelfolio.kernels.arrays import to_lists
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from panelfolio.kernels.arrays import rows_by_key, to_matrix
+from panelfolio.kernels.arrays import rows_by_key, to_lists, to_matrix
 
 LEAF_POINTS = 192
 
@@ -55,8 +55,8 @@ class Tree(NamedTuple):
         return rows, nodes
 
 
-def search(seekers: Points, members: Points, count: int, reach: float) -> dict[str, np.ndarray]:
-    """Columns ``permno, place, peer_permno, distance`` for each seeker's nearest other members.
+def search(seekers: Points, members: Points, count: int, reach: float) -> pa.ListArray:
+    """For each seeker, the ``distance`` and ``peer_permno`` of its nearest other members, in order.
 
     After its own leaf, a seeker tries the leaves within ``reach`` times the distance of its worst
     peer so far. With a reach of 1 the result is exact.
@@ -89,13 +89,9 @@ def search(seekers: Points, members: Points, count: int, reach: float) -> dict[s
     distances[np.isinf(gaps)] = np.inf
     order = np.lexsort((members.ids[peers], distances))
     peers, distances = (np.take_along_axis(values, order, axis=1) for values in (peers, distances))
-    rows, places = np.nonzero(np.isfinite(distances))
-    return {
-        "permno": seekers.ids[rows],
-        "place": places.astype(np.int32) + 1,
-        "peer_permno": members.ids[peers[rows, places]],
-        "distance": distances[rows, places],
-    }
+    found = np.isfinite(distances)
+    columns = {"distance": distances[found], "peer_permno": members.ids[peers[found]]}
+    return to_lists(pa.record_batch(columns).to_struct_array(), found.sum(axis=1))
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -38,17 +38,21 @@ def cumulative_returns(returns: DataFrame, keys: Sequence[str] = (), ret: str =
     return returns.withColumn("growth", F.when(F.isnotnull(ret), growth))
 
 
-def drawdown(returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def drawdown(
+    returns: DataFrame, keys: Sequence[str] = (), start: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Add ``growth``, its running ``peak``, and ``drawdown`` as a share of that peak.
 
-    The starting value 1 is no peak, so a loss in the first month shows no drawdown.
+    The starting value 1 is no peak, so a loss in the first month shows no drawdown. To continue
+    earlier curves, give their last growth and peak as ``start``; they are null for a new series.
     """
-    peak = F.when(F.isnotnull("growth"), F.max("growth").over(_so_far(keys)))
-    return (
-        cumulative_returns(returns, keys)
-        .withColumn("peak", peak)
-        .withColumn("drawdown", F.expr("try_divide(growth - peak, peak)"))
-    )
+    curves = cumulative_returns(returns, keys)
+    peak = F.max("growth").over(_so_far(keys))
+    if start:
+        curves = curves.withColumn("growth", F.coalesce(start[0], F.lit(1.0)) * F.col("growth"))
+        peak = F.greatest(peak, start[1])
+    peaked = curves.withColumn("peak", F.when(F.isnotnull("growth"), peak))
+    return peaked.withColumn("drawdown", F.expr("try_divide(growth - peak, peak)"))
 
 
 def rolling_sharpe(

@@ -5,21 +5,35 @@ cell fits. Each cell is searched on its own. A security then visits only those o
 closer than the worst peer it has found.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import hash_fraction
 from panelfolio.kernels.neighbours import Points, Tree, search
+from panelfolio.operators.cleaning import PANEL_KEY
 from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.ranking import top_rows
 from panelfolio.sources.scratch import materialize, materialize_and_measure
+from panelfolio.sources.tables import arrow_schema
 
 CELL_POINTS = 50_000
 TREE_DEPTH = 6
 TREE_SAMPLE = 16_384
 CELL = ["date", "cell"]
-PEER_SCHEMA = "date date, permno bigint, place int, peer_permno bigint, distance double"
+FOUND_SCHEMA = (
+    "date date, permno bigint, features array<double>, jitter double, cell bigint, "
+    "peers array<struct<distance: double, peer_permno: bigint>>"
+)
+
+
+class _Level(NamedTuple):
+    """One tree for each cell that was too large at this level."""
+
+    trees: DataFrame
+    n_trees: int
 
 
 def nearest_peers(
@@ -30,50 +44,38 @@ def nearest_peers(
     Distances are true ones. ``reach`` trades recall for work: a cut is crossed if it is nearer than
     that share of the worst distance so far, so 1 gives the exact neighbours.
     """
-    points = vectors.selectExpr(
-        "date",
-        "permno",
-        "features",
-        f"{hash_fraction('permno')} * 1e-9 AS jitter",
-        "0L AS cell",
-    )
+    fields = arrow_schema(FOUND_SCHEMA)
+
+    def with_peers(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        found = search(Points.of(seekers), Points.of(members.sort_by("permno")), count, reach)
+        return seekers.append_column("peers", found).select(fields.names).cast(fields)
+
+    jitter = f"{hash_fraction('permno')} * 1e-9 AS jitter"
+    points = vectors.selectExpr("date", "permno", "features", jitter, "0L AS cell")
     points, levels = _cut_into_cells(materialize(points, "points"), cell_points)
+    found = points.groupBy(CELL).applyInArrow(lambda cell: with_peers(cell, cell), FOUND_SCHEMA)
+
+    if levels:
+        at_home = materialize(found, "peers")
+        visits = materialize(_visits(at_home, levels, count, reach), "visits")
+        visitors, hosts = _in_parties(visits, at_home.drop("peers"), cell_points)
+        offers = (
+            visitors.cogroup(hosts)
+            .applyInArrow(with_peers, FOUND_SCHEMA)
+            .select(*PANEL_KEY, F.explode("peers").alias("peer"))
+        )
+        best_offers = top_rows(offers, PANEL_KEY, ["peer"], count)
+        away = best_offers.groupBy(PANEL_KEY).agg(F.collect_list("peer").alias("away"))
+        merged = F.expr(f"IF(away IS NULL, peers, slice(sort_array(concat(peers, away)), 1, {count}))")
+        found = at_home.join(away, PANEL_KEY, "left").withColumn("peers", merged)
 
-    def search_cell(key: tuple[pa.Scalar, ...], seekers: pa.Table, members: pa.Table) -> pa.Table:
-        seekers, members = (Points.of(table.sort_by("permno")) for table in (seekers, members))
-        found = search(seekers, members, count, reach)
-        return pa.table({"date": pa.repeat(key[0], len(found["permno"])), **found})
-
-    def search_own_cell(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return search_cell(key, members, members)
-
-    at_home = points.groupBy(CELL).applyInArrow(search_own_cell, PEER_SCHEMA)
-    if not levels:
-        return at_home
-
-    at_home = materialize(at_home, "peers")
-    worst = at_home.where(F.col("place") == count).select("date", "permno", "distance")
-    visits = points.join(worst, ["date", "permno"], "left").selectExpr(
-        "* EXCEPT (cell, distance)",
-        "cell AS home",
-        "0L AS cell",
-        f"coalesce(distance * {reach}D, double('inf')) AS radius",
+    return found.selectExpr("date", "permno", "posexplode(peers) AS (position, peer)").selectExpr(
+        "date", "permno", "position + 1 AS place", "peer.peer_permno", "peer.distance"
     )
-    for trees, n_trees in levels:
-        visits = _descend(visits, trees, n_trees)
-    visits = materialize(visits.where("cell != home").drop("home", "radius"), "visits")
-    visitors, hosts = _in_parties(visits, points, cell_points)
-    party = [*CELL, "party"]
-    away = visitors.groupBy(party).cogroup(hosts.groupBy(party)).applyInArrow(search_cell, PEER_SCHEMA)
-    offers = at_home.unionByName(away).drop("place")
-    best = top_rows(offers, ["date", "permno"], ["distance", "peer_permno"], count)
-    return best.select(*at_home.columns)
-
-
-def _cut_into_cells(
-    points: DataFrame, cell_points: int
-) -> tuple[DataFrame, list[tuple[DataFrame, int]]]:
-    """The points with their final ``cell``, and each level's trees with their number."""
+
+
+def _cut_into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[_Level]]:
+    """The points with their final ``cell``, and the levels of trees that lead there."""
 
     def grow_tree(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         parts = int(1.25 * sample["size"][0].as_py() / cell_points)
@@ -94,15 +96,14 @@ def _cut_into_cells(
             .groupBy(CELL)
             .applyInArrow(grow_tree, "date date, cell bigint, axes array<int>, cuts array<double>")
         )
-        levels.append((materialize(trees, "trees"), n_crowded))
-        moved = _descend(points.withColumn("radius", F.lit(0.0)), *levels[-1])
-        points = materialize(moved.drop("radius"), "points")
+        levels.append(_Level(materialize(trees, "trees"), n_crowded))
+        points = _descend(points.withColumn("radius", F.lit(0.0)), levels[-1]).drop("radius")
 
 
-def _descend(points: DataFrame, trees: DataFrame, n_trees: int) -> DataFrame:
+def _descend(points: DataFrame, level: _Level) -> DataFrame:
     """Move each point one level down, to both sides of any cut that is within its ``radius``."""
-    size = n_trees * 2**TREE_DEPTH
-    walking = join_lookup(points, trees, CELL, size, spread_by="permno", how="left")
+    size = level.n_trees * 2**TREE_DEPTH
+    walking = join_lookup(points, level.trees, CELL, size, spread_by="permno", how="left")
     walking = walking.withColumn("node", F.lit(1))
     gap = F.expr("get(features, get(axes, node)) + jitter - get(cuts, node)")
     children = F.expr(
@@ -116,7 +117,16 @@ def _descend(points: DataFrame, trees: DataFrame, n_trees: int) -> DataFrame:
     return walking.withColumn("cell", cell).select(*points.columns)
 
 
-def _in_parties(visits: DataFrame, points: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def _visits(at_home: DataFrame, levels: list[_Level], count: int, reach: float) -> DataFrame:
+    """Each point once for every other cell that may hold a nearer peer than its worst."""
+    radius = F.expr(f"coalesce(get(peers, {count - 1}).distance * {reach}D, double('inf'))")
+    visits = at_home.withColumns({"home": F.col("cell"), "cell": F.expr("0L"), "radius": radius})
+    for level in levels:
+        visits = _descend(visits, level)
+    return visits.where("cell != home").drop("home", "radius", "peers")
+
+
+def _in_parties(visits: DataFrame, points: DataFrame, size: int) -> tuple[GroupedData, GroupedData]:
     """Split each cell's visitors into parties of about ``size``, each with a copy of the cell."""
     parties = (
         visits.groupBy(CELL)
@@ -124,9 +134,10 @@ def _in_parties(visits: DataFrame, points: DataFrame, size: int) -> tuple[DataFr
         .join(points.select(CELL).distinct(), CELL)
     )
     parties, (n_cells,) = materialize_and_measure(parties, "parties", F.count("*"))
-    visitors, hosts = (
-        join_lookup(rows, parties, CELL, n_cells, spread_by="permno") for rows in (visits, points)
-    )
-    visitors = visitors.withColumn("party", F.expr("pmod(xxhash64(permno), n_parties)"))
-    hosts = hosts.withColumn("party", F.expr("explode(sequence(0L, n_parties - 1))"))
-    return visitors.drop("n_parties"), hosts.drop("n_parties")
+
+    def grouped(rows: DataFrame, party: str) -> GroupedData:
+        counted = join_lookup(rows, parties, CELL, n_cells, spread_by="permno")
+        return counted.withColumn("party", F.expr(party)).drop("n_parties").groupBy(*CELL, "party")
+
+    visitors = grouped(visits, "pmod(xxhash64(permno), n_parties)")
+    return visitors, grouped(points, "explode(sequence(0L, n_parties - 1))")

@@ -39,7 +39,8 @@ judged AS (
 _PRICE_UPDATES = f"""{_judged_lines("price_lines", "date", ["permno", "date", "ret"])},
 updates AS (
     SELECT file_id, line_no, status, permno, date, {number(_field("'ret'"))} AS ret,
-           IF(regexp_full_match({_field("'sic2'")}, '[0-9]{{1,9}}'), {_field("'sic2'")}, NULL)::INT AS sic2
+           IF(regexp_full_match({_field("'sic2'")}, '[0-9]{{1,9}}'), {_field("'sic2'")}, NULL)::INT
+               AS sic2
     FROM judged WHERE status = 'ok')"""
 
 _RATIO_UPDATES = f"""{_judged_lines("ratio_lines", "public_date", ["permno", "public_date"])},

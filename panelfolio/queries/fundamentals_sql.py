@@ -51,6 +51,7 @@ examples AS (
     WHERE ret IS NOT NULL)""",
     f"ranks AS (SELECT *, {_mean_rank('x')} AS x_rank, {_mean_rank('ret')} AS ret_rank FROM examples)",
     f"""
-SELECT buy_date, ratio, count(*) AS n_securities, {_correlation("x_rank", "ret_rank")} AS rank_correlation
+SELECT buy_date, ratio, count(*) AS n_securities,
+       {_correlation("x_rank", "ret_rank")} AS rank_correlation
 FROM ranks GROUP BY ALL""",
 )

@@ -98,7 +98,8 @@ def whole_market_holdings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Buy an equal share of every eligible security at each rebalance of the tuned schedule."""
-    holdings = choose_holdings(inputs.lean_panels(spark, data_dir), strategies.entire_market, TUNED_SCHEDULE)
+    panels = inputs.lean_panels(spark, data_dir)
+    holdings = choose_holdings(panels, strategies.entire_market, TUNED_SCHEDULE)
     return write_table(holdings, f"{inputs.output_folder(spark, output_dir)}/holdings")
 
 

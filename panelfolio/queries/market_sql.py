@@ -140,7 +140,9 @@ equal AS (
     SELECT date, avg(coalesce(ret, 0)) AS equal_ret
     FROM months LEFT JOIN eligible USING (buy_date) LEFT JOIN prices USING (permno, date)
     GROUP BY date)""",
-    "SELECT date, buy_date, n_positions, max_weight, ret, equal_ret FROM returns JOIN equal USING (date)",
+    """
+SELECT date, buy_date, n_positions, max_weight, ret, equal_ret
+FROM returns JOIN equal USING (date)""",
 )
 
 CUSTOM_STRATEGY_BACKTEST = statement(

@@ -140,7 +140,9 @@ legs AS (
            coalesce(avg(coalesce(ret, 0)) FILTER (bought), 0) AS long_ret,
            coalesce(avg(coalesce(ret, 0)) FILTER (shorted), 0) AS short_ret
     FROM months LEFT JOIN sides USING (buy_date) LEFT JOIN prices USING (permno, date) GROUP BY ALL)""",
-    "SELECT date, buy_date, n_long, long_ret, short_ret, long_ret - short_ret AS ret, market_ret FROM legs",
+    """
+SELECT date, buy_date, n_long, long_ret, short_ret, long_ret - short_ret AS ret, market_ret
+FROM legs""",
 )
 
 MOMENTUM_DECILE_RETURNS = statement(
@@ -148,8 +150,8 @@ MOMENTUM_DECILE_RETURNS = statement(
     snapshots(schedule(9, 1, 1)),
     """
 deciles AS (
-    SELECT *, 1 + 10 * (row_number() OVER (PARTITION BY buy_date ORDER BY round(momentum, 12), permno) - 1)
-                  // count(*) OVER (PARTITION BY buy_date) AS decile
+    SELECT *, row_number() OVER (PARTITION BY buy_date ORDER BY round(momentum, 12), permno) - 1 AS i,
+           1 + 10 * i // count(*) OVER (PARTITION BY buy_date) AS decile
     FROM eligible)""",
     """
 SELECT date, decile::INT AS decile, buy_date, count(*) AS n_positions, avg(momentum) AS mean_momentum,

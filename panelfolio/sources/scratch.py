@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelfolio.sources.storage import Folder, write_table
 
+# Scratch tables are mostly distinct doubles, on which building a dictionary is wasted time.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": False}
+
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _run_folders_lock = threading.Lock()
 
@@ -47,7 +50,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows that several steps read, and cut their lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    return write_table(rows, scratch_path(rows.sparkSession, label), **SCRATCH_OPTIONS)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, list]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelfolio.session import side_by_side
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Overwrite the table at ``path`` and return a scan of it, so the rows are computed once."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfolio.functions.numeric import quoted
-from panelfolio.sources.storage import Folder
+from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import schema_text
 
 REPLAY_BATCHES = 3
@@ -80,6 +80,10 @@ class StreamJob(ABC):
         self.start(*feeds, availableNow=True).awaitTermination()
         return self.result()
 
+    def for_this_batch(self, rows: DataFrame) -> DataFrame:
+        """Store rows that several steps read. The next batch takes their place, so none pile up."""
+        return write_table(rows, f"{self.output_dir}/current_batch")
+
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to a table as a partition of their own, which a replay overwrites."""
         rows.write.mode("overwrite").parquet(f"{self.output_dir}/{table}/batch_id={batch_id}")

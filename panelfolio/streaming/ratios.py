@@ -9,11 +9,11 @@ from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import month_end
 from panelfolio.operators.cleaning import PANEL_KEY, accepted, ratio_records, rejection_reason
 from panelfolio.session import side_by_side
-from panelfolio.sources.storage import write_table
 from panelfolio.sources.upserts import UpsertTable, by_quarter
 from panelfolio.streaming.feeds import StreamJob
 
 VERDICT_SCHEMA = "record_id bigint, permno bigint, date date, n_missing int, status string, sic2 int"
+MATCH_SCHEMA = "permno bigint, date date, price_day date, ratio_day date, ready_day date, status string"
 
 
 class RatioCleaningJob(StreamJob):
@@ -51,7 +51,7 @@ class RatioCleaningJob(StreamJob):
             .withColumn("sic2", F.expr("IF(status = 'ok', sic2, NULL)"))
             .drop("has_prices")
         )
-        judged = write_table(judged, f"{self.output_dir}/current_batch")
+        judged = self.for_this_batch(judged)
         side_by_side(
             self.spark,
             lambda: self.append("accepted", judged.where("status = 'ok'"), batch_id),
@@ -75,8 +75,7 @@ class PanelMatchJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = "permno bigint, date date, price_day date, ratio_day date, ready_day date, status string"
-        self._matches = UpsertTable(spark, f"{output_dir}/matches", by_quarter(), schema)
+        self._matches = UpsertTable(spark, f"{output_dir}/matches", by_quarter(), MATCH_SCHEMA)
 
     def prepare(self, raw_prices: DataFrame, raw_ratios: DataFrame) -> DataFrame:
         def arrivals(feed: DataFrame, date_column: str, day: str) -> DataFrame:

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.functions.statistics import annual_sharpe
+from panelfolio.functions.statistics import MONTHS_PER_YEAR
 from panelfolio.operators.curves import clean_series, drawdown, latest
 from panelfolio.sources.tables import SERIES_FEED, schema_text
 from panelfolio.sources.upserts import UpsertTable, by_hash, by_quarter
 from panelfolio.streaming.feeds import StreamJob
 
+MEASURES = ["n_months", "last_date", "growth", "peak", "drawdown", "max_drawdown", "sharpe"]
+
+# The last four columns let later months be added without reading the earlier ones.
 RISK_SCHEMA = (
-    "series_id bigint, n_months bigint, last_date date, growth double, peak double, "
-    "drawdown double, max_drawdown double, sharpe double"
+    "series_id bigint, n_months bigint, last_date date, growth double, peak double, drawdown double, "
+    "max_drawdown double, sharpe double, mean double, squares double, lowest double, highest double"
 )
 
 
 class SeriesRiskJob(StreamJob):
     """Keeps each series' growth, drawdown and Sharpe ratio in ``risk``.
 
-    A late month can move an earlier peak, so the ``history`` is kept too. The series that a batch
-    names are measured again from it, and the others keep their row.
+    Months that follow a series' latest one are folded into its stored row. A late month can move an
+    earlier peak, so its series alone is measured again from the ``history``. The months of a batch
+    that is delivered twice count as late, which is why that changes nothing.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -32,19 +36,56 @@ class SeriesRiskJob(StreamJob):
         return series.select(*SERIES_FEED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.upsert(batch, lambda stored, new: clean_series(stored.unionByName(new)))
-        self._risk.upsert(batch.select("series_id").distinct(), self._measure_again)
+        self._history.upsert(batch, lambda stored, arrived: clean_series(stored.unionByName(arrived)))
+        self._risk.upsert(batch, self._updated_risks)
 
     def result(self) -> DataFrame:
-        return self._risk.read()
-
-    def _measure_again(self, stored: DataFrame, named: DataFrame) -> DataFrame:
-        curves = drawdown(self._history.read().join(named, "series_id", "semi"), ["series_id"])
-        measured = curves.groupBy("series_id").agg(
-            F.count("ret").alias("n_months"),
-            latest("date").alias("last_date"),
-            *[latest(name).alias(name) for name in ("growth", "peak", "drawdown")],
-            F.min("drawdown").alias("max_drawdown"),
-            annual_sharpe().alias("sharpe"),
+        return self._risk.read().select("series_id", *MEASURES)
+
+    def _updated_risks(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        earliest = arrived.groupBy("series_id").agg(F.min("date").alias("earliest"))
+        before = stored.selectExpr("series_id", "struct(*) AS before")
+        named = self.for_this_batch(
+            earliest.join(before, "series_id", "left").selectExpr(
+                "series_id", "before", "(earliest <= before.last_date) IS TRUE AS is_late"
+            )
         )
+        in_order = clean_series(arrived).join(named.where("NOT is_late"), "series_id")
+        afresh = self._history.read().join(named.where("is_late"), "series_id", "semi")
+        measured = _fold(in_order.unionByName(afresh, allowMissingColumns=True))
         return stored.join(named, "series_id", "anti").unionByName(measured)
+
+
+def _fold(months: DataFrame) -> DataFrame:
+    """Each series' risk row from its new months and its row ``before`` them, which may be null."""
+    curves = drawdown(months, ["series_id"], start=(F.col("before.growth"), F.col("before.peak")))
+    added = curves.groupBy("series_id").agg(
+        F.expr("any_value(before) AS before"),
+        F.expr("coalesce(max(before.n_months), 0) AS n_before"),
+        F.expr("count(ret) AS n"),
+        *[latest(name).alias(name) for name in ("date", "growth", "peak")],
+        F.expr("min(drawdown) AS max_drawdown"),
+        F.expr("avg(ret) AS mean"),
+        F.expr("count(ret) * var_pop(ret) AS squares"),
+        F.expr("min(ret) AS lowest"),
+        F.expr("max(ret) AS highest"),
+    )
+    shift, new_share = "(mean - before.mean)", "try_divide(n, n_before + n)"
+    between = f"{shift} * {shift} * n_before * {new_share}"
+    deviation = "IF(lowest < highest, sqrt(squares / (n_months - 1)), NULL)"
+    return added.selectExpr(
+        "series_id",
+        "n_before + n AS n_months",
+        "coalesce(date, before.last_date) AS last_date",
+        "coalesce(growth, before.growth) AS growth",
+        "coalesce(peak, before.peak) AS peak",
+        "least(max_drawdown, before.max_drawdown) AS max_drawdown",
+        f"coalesce(before.mean + {shift} * {new_share}, mean, before.mean) AS mean",
+        f"coalesce(before.squares + squares + {between}, squares, before.squares) AS squares",
+        "least(lowest, before.lowest) AS lowest",
+        "greatest(highest, before.highest) AS highest",
+    ).selectExpr(
+        "*",
+        "try_divide(growth - peak, peak) AS drawdown",
+        f"try_divide(mean, {deviation}) * sqrt({MONTHS_PER_YEAR}) AS sharpe",
+    )

@@ -49,8 +49,8 @@ def outcomes(request, spark, awkward_dir) -> Iterator[dict[tuple[str, str], Futu
         job, statement = CASES[name]
         return job(spark, folders[tables]).toArrow(), run_sql(folders[tables], statement)
 
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    cases = [(params["name"], params["tables"]) for params in selected]
+    selected = [item.callspec for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(call.params["name"], call.params["tables"]) for call in selected]
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -99,7 +99,8 @@ def test_leaving_out_ratio_values_keeps_the_same_rows(feeds):
 
 def test_any_number_of_ratios_can_be_kept_or_dropped(spark, feeds):
     ratios = [f"IF(id = 1 OR id = 2 AND {at} > 62, NULL, 1D) AS r{at}" for at in range(70)]
-    raw = spark.range(1, 4).selectExpr("id AS record_id", "id AS permno", "'1jan2017' AS public_date", *ratios)
+    key = ["id AS record_id", "id AS permno", "'1jan2017' AS public_date"]
+    raw = spark.range(1, 4).selectExpr(*key, *ratios)
     winners = find_winners(feeds[0], raw)
     for max_missing, n_kept, securities in [(2, 70, [3]), (1, 63, [2, 3]), (0, 0, [1, 2, 3])]:
         panels = winners.panels(max_missing=max_missing)

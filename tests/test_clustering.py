@@ -62,7 +62,8 @@ def test_components_are_centred_per_date(spark):
     rows += [(number, month(2), [0.1, 0.7]) for number in range(4, 40)]
     vectors = small_table(spark, rows, "permno long, date date, features array<double>")
     one = records(reduce_features(vectors, 2, variance=0.5), "permno")
-    np.testing.assert_allclose([one[number].scores for number in range(4)], [[3], [-3], [0], [0]], atol=1e-12)
+    scores = [one[number].scores for number in range(4)]
+    np.testing.assert_allclose(scores, [[3], [-3], [0], [0]], atol=1e-12)
     assert one[0].explained == pytest.approx(0.9)
     assert (one[4].n_components, one[4].scores, one[4].explained) == (0, [], None)
     assert records(reduce_features(vectors, 2, variance=0.95), "permno")[0].n_components == 2

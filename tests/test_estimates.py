@@ -20,8 +20,8 @@ def assert_near_percentile(values: np.ndarray, percent: int, count: int, estimat
 
 
 def test_return_quantiles_cover_every_month_with_a_return(spark, awkward_dir):
-    known = run_sql(awkward_dir, shared_sql.statement(shared_sql.prices(), "SELECT date, ret FROM prices"))
-    by_date = known.to_pandas().dropna().groupby("date").ret
+    known = run_sql(awkward_dir, shared_sql.statement(shared_sql.prices(), "FROM prices"))
+    by_date = known.to_pandas().dropna(subset="ret").groupby("date").ret
     found = tuples(market.approx_return_quantiles(spark, awkward_dir))
     assert len(found) == 7 * by_date.ngroups
     for day, *estimate in found:
@@ -72,7 +72,9 @@ def test_distinct_holdings_are_close_to_the_exact_counts(spark):
 
 def test_distinct_holdings_of_a_very_wide_portfolio(spark):
     wide = spark.range(400_000).selectExpr(
-        "1 AS portfolio_id", "make_date(2010 + int(id / 200000), 6, 1) AS buy_date", "id % 300000 AS permno"
+        "1 AS portfolio_id",
+        "make_date(2010 + int(id / 200000), 6, 1) AS buy_date",
+        "id % 300000 AS permno",
     )
     found = tuples(distinct_holdings(wide), "span", "last_buy_date", "n_securities")
     assert found == [

@@ -31,8 +31,8 @@ def test_days_move_to_their_month_end(spark):
 
 
 def test_unreadable_days_are_null(spark):
-    texts = ["31feb2015", "00jan2014", "2016-03-31", "31mar16", "30june2020", "1jan0000", "1jan2020\n", ""]
-    assert set(evaluate(spark, month_end("x"), [*texts, None])) == {None}
+    texts = ["31feb2015", "00jan2014", "2016-03-31", "31mar16", "30june2020", "1jan0000", "1jan2020\n"]
+    assert set(evaluate(spark, month_end("x"), [*texts, "", None])) == {None}
 
 
 def test_numbers_need_no_leading_zero(spark):
@@ -71,7 +71,8 @@ def test_noise_in_the_last_digit_compares_equal(spark):
 
 def test_compounding_skips_nulls_and_takes_losses_as_they_are(spark):
     lookbacks = [[0.1, None, 0.5], [None, None, None], [-1.5, 1.0]]
-    assert evaluate(spark, compounded("x", 3), lookbacks, "array<double>") == pytest.approx([1.65, 1, -1])
+    growth = evaluate(spark, compounded("x", 3), lookbacks, "array<double>")
+    assert growth == pytest.approx([1.65, 1, -1])
 
 
 def test_moments_agree_with_pandas_also_on_short_and_constant_series(spark):

@@ -44,7 +44,8 @@ def results(spark, output_dir) -> dict[str, pd.DataFrame]:
     def run(job) -> pd.DataFrame:
         return by_key(brute_force.to_pandas(job(spark, sample_dir("sf0.01"))))
 
-    return dict(zip(jobs, side_by_side(spark, *[partial(run, job) for job in jobs.values()]), strict=True))
+    tables = side_by_side(spark, *[partial(run, job) for job in jobs.values()])
+    return dict(zip(jobs, tables, strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,8 @@ def test_monthly_components_match_a_singular_value_decomposition(results, compon
     for day, found in results["components"].groupby("date"):
         expected, explained = components[day]
         scores = np.stack(found.scores)
-        np.testing.assert_allclose(scores * np.sign((scores * expected).sum(axis=0)), expected, atol=1e-9)
+        signs = np.sign((scores * expected).sum(axis=0))
+        np.testing.assert_allclose(scores * signs, expected, atol=1e-9)
         np.testing.assert_allclose(found.score_norm, np.linalg.norm(expected, axis=1))
         np.testing.assert_allclose(found.explained, explained)
         assert set(found.n_components) == {expected.shape[1]}
@@ -172,7 +174,8 @@ def test_forecasts_are_those_of_least_squares_on_the_training_rows(spark, result
     stored = dict(tuples(spark.read.parquet(f"{output_dir}/coefficients")))
     assert [stored[name] for name in shared_sql.RATIOS] == pytest.approx(coefficients[1:])
     errors = dict(tuples(spark.read.parquet(f"{output_dir}/errors"), "segment", "rmse"))
-    assert errors["test"] == pytest.approx(((design @ coefficients - examples.ret)[~train] ** 2).mean() ** 0.5)
+    held_out = (design @ coefficients - examples.ret)[~train]
+    assert errors["test"] == pytest.approx(np.sqrt(np.mean(held_out**2)))
 
 
 def test_tied_linear_models_take_the_smallest_coefficients(spark):

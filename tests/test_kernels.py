@@ -67,8 +67,9 @@ def test_a_full_reach_finds_the_exact_neighbours(size, width, decimals):
     points = neighbours.Points(np.arange(size), vectors, random.random(size) * 1e-9)
     found = neighbours.search(points, points, count=5, reach=1.0)
     expected = np.sqrt(np.sort(brute_force.squared_distances(vectors, vectors))[:, 1:6])
-    np.testing.assert_allclose(found["distance"], expected.ravel(), atol=1e-8)
-    assert (found["permno"] != found["peer_permno"]).all()
+    distances, peers = found.flatten().flatten()
+    np.testing.assert_allclose(distances, expected.ravel(), atol=1e-8)
+    assert np.not_equal(found.value_parent_indices(), peers).all()
 
 
 @repeatable

@@ -49,7 +49,8 @@ def returns() -> pd.DataFrame:
 
 
 def test_each_period_clusters_its_own_securities_and_holds_their_leaders(runs, returns):
-    snapshots = shared_sql.panels(shared_sql.TRAINING), shared_sql.snapshots(shared_sql.schedule(3, 1, 1))
+    schedule = shared_sql.schedule(3, 1, 1)
+    snapshots = shared_sql.panels(shared_sql.TRAINING), shared_sql.snapshots(schedule)
     calendar = sample(*snapshots, "SELECT date FROM calendar ORDER BY date").date
     eligible = sample(
         *snapshots,
@@ -68,7 +69,8 @@ def test_each_period_clusters_its_own_securities_and_holds_their_leaders(runs, r
         assert pd.unique(clusters).tolist() == list(range(15))
         assert brute_force.clustering_error(scores, clusters.to_numpy())[1] <= 0.01
 
-        depth, members = brute_force.greedy_basket(returns.loc[calendar[calendar < bought][-3:]], clusters)
+        lookback = returns.loc[calendar[calendar < bought][-3:]]
+        depth, members = brute_force.greedy_basket(lookback, clusters)
         weights = period.index.isin(members) / len(members)
         held_months = returns[(returns.index > bought) & (returns.index <= sold)]
         assert set(period.depth) == {depth}
@@ -111,13 +113,14 @@ def test_data_from_the_buy_date_on_cannot_change_a_purchase(spark, training_pane
     bought = runs["tuned"].buy_date.unique()[2]
 
     def garbled(panel, column):
-        return panel.withColumn(column, F.when(F.col("date") >= bought, F.rand(1)).otherwise(F.col(column)))
+        noise = F.when(F.col("date") >= bought, F.rand(1))
+        return panel.withColumn(column, noise.otherwise(F.col(column)))
 
     panels = adopt_panels(garbled(training_panels.prices, "ret"), garbled(training_panels.ratios, "pe"))
     changed = backtest(panels, ClusterMomentum(TUNED.k, TUNED.v), Schedule(TUNED.n, 1, TUNED.f)).holdings
     original = spark.read.parquet(str(output_dir / "tuned" / "holdings"))
     assert_same_rows(*(rows.where(F.col("buy_date") <= bought) for rows in (changed, original)))
-    assert not changed.select("buy_date", "permno").subtract(original.select("buy_date", "permno")).isEmpty()
+    assert not changed.join(original, ["buy_date", "permno"], "anti").isEmpty()
 
 
 def test_a_longer_ratio_lookback_is_refused(training_panels):

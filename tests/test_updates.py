@@ -61,7 +61,7 @@ def test_price_files_merge_alike_in_any_order_and_touch_only_their_quarters(spar
     assert tuples(rejected) == [(1, 5, "x\t31jan2020\t.1", "bad_permno")]
 
 
-def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, prices, tmp_path, monkeypatch):
+def test_a_stop_while_replacing_a_partition_loses_nothing(spark, prices, tmp_path, monkeypatch):
     def stop_halfway(table, staged):
         table.replace_partitions(staged.where("permno = 1").drop("part"))
         raise InterruptedError
