@@ -117,7 +117,7 @@ def historical_sharpe(allocations: DataFrame, panels: Panels, months: int) -> Da
     """
     bought = positions(allocations).withColumn("calendar_no", panels.calendar.count_before("buy_date"))
     complete = (
-        price_histories(panels.prices, panels.calendar, months)
+        price_histories(panels.calendar_prices, panels.calendar, months)
         .where(f"history >= least({months}, calendar_no)")
         .select("permno", "calendar_no", "returns")
     )

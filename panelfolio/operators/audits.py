@@ -98,12 +98,13 @@ def sector_changes(prices: DataFrame) -> DataFrame:
 
 def null_profile(ratios: MarkedRatios, max_missing: int) -> DataFrame:
     """Per ratio, its missing values, and what would be left were that count the limit."""
-    kept_at = [dense_columns(ratios.missing, limit) for limit in ratios.missing.values()]
+    missing = ratios.missing
+    kept_at = [[name for name in missing if missing[name] <= limit] for limit in missing.values()]
     complete = [F.count_if(ratios.mask.has_all(kept)) for kept in kept_at]
     n_rows, *n_complete = ratios.rows.agg(F.count("*"), *complete).first()
     profiles = [
         (name, n_rows, count, count <= max_missing, 10 * count <= n_rows, len(kept), n_left)
-        for (name, count), kept, n_left in zip(ratios.missing.items(), kept_at, n_complete, strict=True)
+        for (name, count), kept, n_left in zip(missing.items(), kept_at, n_complete, strict=True)
     ]
     schema = (
         "ratio string, n_rows bigint, n_missing bigint, kept boolean, kept_at_tenth boolean, "
@@ -151,7 +152,7 @@ def universe_attrition(panels: Panels, n_prices: int) -> DataFrame:
     next row takes over. Rows are counted by that span first, and only the counts are spread over it.
     """
     calendar = panels.calendar
-    prices = with_history(panels.prices.select(PANEL_KEY), calendar, n_prices).selectExpr(
+    prices = with_history(panels.calendar_prices.select(PANEL_KEY), calendar, n_prices).selectExpr(
         "permno",
         "calendar_no",
         f"history >= {n_prices} AS is_complete",

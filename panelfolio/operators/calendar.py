@@ -40,6 +40,17 @@ class Calendar:
         """The dates on or before the cutoff; all of them if it is ``None``."""
         return Calendar(day for day in self.dates if cutoff is None or day <= cutoff)
 
+    def seen_from(self, numbers: Iterable[int], count: int) -> "Calendar":
+        """The dates that are among the last ``count`` before any of these numbers."""
+        return Calendar({day for end in numbers for day in self.dates[max(end - count, 0) : end]})
+
+    def holds(self, day: str) -> Column:
+        """Whether a day is one of the dates. Naming their range lets a scan skip what is outside."""
+        if not self.dates:
+            return F.lit(False)
+        in_range = F.expr(f"{day} >= DATE '{self.dates[0]}' AND {day} <= DATE '{self.dates[-1]}'")
+        return in_range & (self.step(day, 0) == F.expr(day))
+
     def date_at(self, number: str) -> Column:
         """The date with this number; null if there is none."""
         return F.expr(f"get({self._dates}, {number})")

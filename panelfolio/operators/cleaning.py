@@ -4,6 +4,7 @@ A raw row is one delivered record. A panel has one row per security (``permno``)
 (``date``), taken from the record with the greatest ``record_id``.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,8 @@ from panelfolio.sources.scratch import materialize, materialize_and_measure
 from panelfolio.sources.tables import ratio_columns, require_columns
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
 
+log = logging.getLogger(__name__)
+
 PANEL_KEY = ["permno", "date"]
 HAS_KEY = "permno IS NOT NULL AND date IS NOT NULL"
 
@@ -97,7 +100,10 @@ def first_sector(prices: DataFrame) -> DataFrame:
 
 def dense_columns(missing: Mapping[str, int], max_missing: int = MAX_MISSING) -> list[str]:
     """The ratios that at most ``max_missing`` rows lack."""
-    return [name for name, count in missing.items() if count <= max_missing]
+    sparse = {name: count for name, count in missing.items() if count > max_missing}
+    if sparse:
+        log.info("Dropping the ratios that over %d rows lack: %s", max_missing, sparse)
+    return [name for name in missing if name not in sparse]
 
 
 @dataclass(frozen=True)
@@ -114,6 +120,11 @@ class Panels:
         """The kept ratios, in table order."""
         return ratio_names(self.ratios)
 
+    @cached_property
+    def calendar_prices(self) -> DataFrame:
+        """The price rows that a lookback can see: those on calendar dates."""
+        return self.prices.where(self.calendar.holds("date"))
+
 
 def ratio_names(ratios: DataFrame) -> list[str]:
     """The ratios of a cleaned table, in table order."""

@@ -6,6 +6,7 @@ the lookback's ``returns``. The basket at depth d holds the first d places of ev
 
 from collections.abc import Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from panelfolio.operators.baskets import basket_statistics, basket_totals, total
 from panelfolio.operators.ranking import number_rows, top_rows
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 
-# Running sums over depth are cut into blocks of this many, so no task follows a whole group.
+# Running sums over depth are cut into blocks of at least this many, so no task follows a whole group.
 DEPTH_BLOCK = 256
 FIRST_DEPTH = 16
 DEEPENING = 16
@@ -108,7 +109,8 @@ def depth_curve(scored: DataFrame, keys: Sequence[str], group: str, months: int)
     keys = list(keys)
     members = scored.where(F.isnotnull(group)).select(*keys, group, "permno", "momentum", "returns")
     ranked = number_rows(members, [*keys, group], leaders_first())
-    curve = materialize(sharpe_by_depth(ranked, keys, months), "curve")
+    max_place = ranked.agg(F.max("group_size")).first()[0] or 1
+    curve = materialize(sharpe_by_depth(ranked, keys, months, max_place), "curve")
     merit = F.struct(comparable("sharpe"), -F.col("depth"))
     best = curve.where("sharpe IS NOT NULL").groupBy(keys).agg(F.max_by("depth", merit).alias("best"))
     chosen = first_local_maximum(curve, keys).selectExpr(*keys, "depth AS chosen")
@@ -122,17 +124,19 @@ def depth_curve(scored: DataFrame, keys: Sequence[str], group: str, months: int)
     )
 
 
-def sharpe_by_depth(
-    ranked: DataFrame, keys: Sequence[str], months: int, max_place: int | None = None
-) -> DataFrame:
+def sharpe_by_depth(ranked: DataFrame, keys: Sequence[str], months: int, max_place: int) -> DataFrame:
     """The basket statistics at each ``depth``, from running sums over ``place``.
 
-    ``max_place`` is a known bound on the places, if there is one.
+    ``max_place`` bounds the places. Blocks grow with its square root, and so does their number.
     """
+    block_size = max(DEPTH_BLOCK, isqrt(max_place))
     steps = basket_totals(ranked, [*keys, "place"], months)
-    steps = steps.withColumn("block", F.expr(f"(place - 1) DIV {DEPTH_BLOCK}"))
-    if max_place is None or max_place > DEPTH_BLOCK:
-        steps = steps.unionByName(_opening_totals(steps, keys, months)).repartition(*keys, "block")
+    steps = steps.withColumn("block", F.expr(f"(place - 1) DIV {block_size}"))
+    if max_place > block_size:
+        openings = _opening_totals(steps, keys, months, block_size)
+        # The few steps fan out into much work, so Spark must not merge their small partitions.
+        cores = ranked.sparkSession.sparkContext.defaultParallelism
+        steps = steps.unionByName(openings).repartition(cores, *keys, "block")
     else:
         steps = steps.repartition(*keys)
     block = ", ".join([*keys, "block"])
@@ -191,7 +195,7 @@ def _running_sums(months: int, window: str) -> list[str]:
     ]
 
 
-def _opening_totals(steps: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
+def _opening_totals(steps: DataFrame, keys: Sequence[str], months: int, block_size: int) -> DataFrame:
     """What all earlier blocks add up to, as one more step at each block's first place."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in total_names(months)]
     snapshot = ", ".join(keys)
@@ -209,6 +213,6 @@ def _opening_totals(steps: DataFrame, keys: Sequence[str], months: int) -> DataF
         )
         .where("block < last_block")
         .withColumn("block", F.expr("explode(sequence(block + 1, last_block))"))
-        .withColumn("place", F.expr(f"block * {DEPTH_BLOCK} + 1"))
+        .withColumn("place", F.expr(f"block * {block_size} + 1"))
         .drop("last_block")
     )

@@ -5,7 +5,7 @@ returns. Whether a security is eligible for a snapshot is then read from the sin
 lookback date, so the panels are not copied once per overlapping lookback.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,13 +23,12 @@ BY_SECURITY = "OVER (PARTITION BY permno ORDER BY calendar_no)"
 
 
 def with_history(panel: DataFrame, calendar: Calendar, months: int) -> DataFrame:
-    """A panel's rows on calendar dates, each as the end of a lookback.
+    """Each row as the end of a lookback. All rows must lie on the calendar.
 
     ``calendar_no`` is the number of the next date, the first that may see the row. ``history``
     counts the calendar dates in a row, up to ``months``, on which the security has been present.
     """
-    on_calendar = panel.where(calendar.step("date", 0) == F.col("date"))
-    numbered = on_calendar.withColumn("calendar_no", calendar.count_before("date") + 1)
+    numbered = panel.withColumn("calendar_no", calendar.count_before("date") + 1)
     if months == 1:
         return numbered.withColumn("history", F.lit(1))
     follows = f"lag(calendar_no) {BY_SECURITY} = calendar_no - 1"
@@ -48,29 +47,39 @@ def price_histories(prices: DataFrame, calendar: Calendar, months: int) -> DataF
     return with_history(prices, calendar, months).withColumn("returns", trailing)
 
 
-def matched_histories(panels: Panels, n_prices: int, n_ratios: int) -> DataFrame:
-    """Each security and month that both panels have, with ``history`` and ``ratio_history``."""
-    prices = price_histories(panels.prices, panels.calendar, n_prices)
-    ratios = with_history(panels.ratios, panels.calendar, n_ratios)
-    ratios = ratios.withColumnRenamed("history", "ratio_history").drop("date")
-    return prices.join(ratios, ["permno", "calendar_no"])
+def matched_histories(
+    panels: Panels, numbers: Collection[int], n_prices: int, n_ratios: int
+) -> DataFrame:
+    """The securities that both panels have just before each of these calendar numbers.
+
+    They come with ``history`` and ``ratio_history``. Months outside the lookbacks are not shuffled.
+    """
+
+    def recent(rows: DataFrame, months: int) -> DataFrame:
+        return rows.where(panels.calendar.seen_from(numbers, months).holds("date"))
+
+    prices = price_histories(recent(panels.prices, n_prices), panels.calendar, n_prices)
+    ratios = with_history(recent(panels.ratios, n_ratios), panels.calendar, n_ratios)
+    ratios = recent(ratios, 1).withColumnRenamed("history", "ratio_history").drop("calendar_no")
+    return recent(prices, 1).join(ratios, PANEL_KEY)
 
 
 @dataclass(frozen=True)
 class Snapshots:
     """Many snapshots at once, told apart by the ``keys`` columns. This is what a strategy gets.
 
-    ``windows`` has at most ``n_windows`` rows, one per snapshot: its keys, the ``calendar_no``
-    before which it ends, and its ``n_prices`` and ``n_ratios``. The fields of those names are the
-    longest lookbacks among them.
+    ``windows`` has one row per snapshot: its keys, the ``calendar_no`` before which it ends, and its
+    ``n_prices`` and ``n_ratios``. The fields after it describe that table: a bound on its rows, the
+    calendar numbers in it, and its longest lookbacks.
 
     A security is eligible if it has a row on every date of both lookbacks; a null return counts.
     """
 
     panels: Panels
+    keys: Sequence[str]
     windows: DataFrame
     n_windows: int
-    keys: Sequence[str]
+    numbers: Collection[int]
     n_prices: int
     n_ratios: int
 
@@ -81,7 +90,7 @@ class Snapshots:
         It has both panels' columns as of the last lookback date, and the price lookback as the
         array ``returns``, newest first.
         """
-        histories = matched_histories(self.panels, self.n_prices, self.n_ratios)
+        histories = matched_histories(self.panels, self.numbers, self.n_prices, self.n_ratios)
         return (
             self.join(histories, self.windows, ["calendar_no"])
             .where("history >= n_prices AND ratio_history >= n_ratios")
@@ -131,11 +140,13 @@ def rebalance_snapshots(
     spark = panels.prices.sparkSession
     periods = holding_periods(schedule_table(spark, schedules), panels.calendar)
     windows = periods.select("buy_date", "calendar_no", "n_prices", "n_ratios")
+    numbers = [number for schedule in schedules for number in schedule.buy_numbers(panels.calendar)]
     return Snapshots(
         panels,
+        keys,
         windows.distinct() if len(schedules) > 1 else windows,
-        n_windows=sum(len(schedule.buy_numbers(panels.calendar)) for schedule in schedules),
-        keys=keys,
+        n_windows=len(numbers),
+        numbers=set(numbers),
         n_prices=max(schedule.n_prices for schedule in schedules),
         n_ratios=max(schedule.n_ratios for schedule in schedules),
     )
@@ -165,10 +176,13 @@ def requested_snapshots(panels: Panels, requests: DataFrame) -> Snapshots:
             "least(n_ratios, calendar_no) AS n_ratios",
         )
     )
-    count, n_prices, n_ratios = windows.selectExpr(
-        "count(*)", "coalesce(max(n_prices), 1)", "coalesce(max(n_ratios), 1)"
-    ).first()
-    return Snapshots(panels, windows, count, ["request_id"], n_prices, n_ratios)
+    extent = windows.selectExpr(
+        "count(*) AS n_windows",
+        "collect_set(calendar_no) AS numbers",
+        "coalesce(max(n_prices), 1) AS n_prices",
+        "coalesce(max(n_ratios), 1) AS n_ratios",
+    )
+    return Snapshots(panels, ["request_id"], windows, **extent.first().asDict())
 
 
 def combined_rows(

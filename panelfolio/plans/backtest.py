@@ -150,13 +150,7 @@ class StoredBacktest:
     def extend(self, panels: Panels) -> None:
         """Add the periods that ``panels`` allow after the last stored one."""
         schedule = self._remaining_schedule(panels)
-        numbers = schedule.buy_numbers(panels.calendar)
-        if numbers:
-            lookback = max(schedule.n_prices, schedule.n_ratios)
-            needed = F.col("date") >= panels.calendar.dates[numbers[0] - lookback]
-            prices, ratios = panels.prices.where(needed), panels.ratios.where(needed)
-            panels = replace(panels, prices=prices, ratios=ratios)
-        elif self._store.n_finished:
+        if self._store.n_finished and not schedule.buy_numbers(panels.calendar):
             return
         periods = periods_of(panels, schedule)
         settings = {name: F.lit(value) for name, value in asdict(self._schedule).items()}

@@ -4,12 +4,14 @@ Trials run in waves. A wave is one set of Spark jobs, however many trials and re
 and one instalment of the store, so a stopped run goes on after its last finished wave.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelfolio.functions.numeric import hash_fraction
 from panelfolio.kernels.cluster_model import Fit
@@ -28,6 +30,8 @@ from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import require_columns, small_table
 from panelfolio.study import SEARCH_RANGES, SEARCH_TRIALS, Parameters
 
+log = logging.getLogger(__name__)
+
 TRIAL = ["run_id", *Parameters._fields]
 TRIAL_SCHEMA = "run_id bigint, n int, f int, v double, k int"
 RESULT_SCHEMA = f"{TRIAL_SCHEMA}, n_periods bigint, n_months bigint, sharpe double, wave int"
@@ -40,9 +44,9 @@ FIRST_STEP = 0.15
 
 
 def is_valid_trial() -> Column:
-    """Whether a trial's ``n, f, v, k`` lie in the search space. Null and NaN don't."""
+    """Whether a trial has an id, and its ``n, f, v, k`` lie in the search space. Null and NaN don't."""
     ranges = [f"{name} BETWEEN {low} AND {high}" for name, (low, high) in SEARCH_RANGES.items()]
-    return F.expr(f"({' AND '.join(ranges)} AND v > 0 AND v < 1) IS TRUE")
+    return F.expr(f"({' AND '.join(ranges)} AND v > 0 AND v < 1 AND run_id IS NOT NULL) IS TRUE")
 
 
 def best_first(results: DataFrame) -> DataFrame:
@@ -51,7 +55,10 @@ def best_first(results: DataFrame) -> DataFrame:
 
 
 class TrialStore:
-    """Runs trials on one pair of panels, and keeps ``holdings``, ``returns`` and ``results``."""
+    """Runs trials on one pair of panels, and keeps ``holdings``, ``returns`` and ``results``.
+
+    Stored trials count as finished, so other panels need another ``path``.
+    """
 
     def __init__(self, panels: Panels, path: str):
         self._spark = panels.prices.sparkSession
@@ -96,6 +103,7 @@ class TrialStore:
         results = listed.join(figures, "run_id", "left").fillna(0, ["n_months"])
         self._waves.write("results", results.repartition(1))
         self._waves.finish()
+        log.info("Finished wave %d: %d trials, %d rebalances", self.n_waves, len(trials), n_periods)
 
     def crown(self, results: DataFrame) -> DataFrame:
         """Write the best of these results as ``best_parameters``, and add ``is_best`` to them."""
@@ -106,7 +114,8 @@ class TrialStore:
     @cached_property
     def _points(self) -> DataFrame:
         """Every security before every date, once, with the longest lookback that a trial may ask."""
-        histories = matched_histories(self._panels, SEARCH_RANGES["n"][1], n_ratios=1)
+        numbers = range(len(self._panels.calendar))
+        histories = matched_histories(self._panels, numbers, SEARCH_RANGES["n"][1], n_ratios=1)
         points = feature_vectors(histories, self._panels.ratio_names).selectExpr(
             "calendar_no AS group", "permno AS point_id", "history", "returns", "features"
         )
@@ -156,7 +165,7 @@ def parameter_sweep(
     Returns every trial with ``is_valid``, ``n_periods``, ``n_months``, ``sharpe`` and ``is_best``.
     """
     require_columns(trials, TRIAL, "the trials")
-    trials = trials.select(*TRIAL, is_valid_trial().alias("is_valid"))
+    trials = trials.to(StructType.fromDDL(TRIAL_SCHEMA)).withColumn("is_valid", is_valid_trial())
     store = TrialStore(panels, output_dir)
     while True:
         waiting = trials.where("is_valid").join(store.results(), TRIAL, "anti")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.cleaning import PANEL_KEY, ratio_names
+from panelfolio.operators.update_files import parse_price_lines, parse_ratio_lines, rejected_files
 from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.storage import write_table, write_tables
-from panelfolio.sources.update_files import parse_price_lines, parse_ratio_lines, rejected_files
 from panelfolio.sources.upserts import PARTITION, UpsertTable, by_quarter
 
 LINE = ["file_id", "line_no"]

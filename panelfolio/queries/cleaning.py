@@ -1,5 +1,6 @@
 """Jobs that clean the vendor's feeds, take in its update files, and audit both."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +28,28 @@ from panelfolio.sources.vendor_files import write_delivery
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING, TRAINING_CUTOFF
 
 
-def clean_price_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_price_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FULL_CUTOFF
+) -> DataFrame:
     """Clean the raw monthly returns into the stored price panel."""
     path = f"{inputs.output_folder(spark, output_dir)}/prices"
-    return panels.store_price_panel(read_table(spark, data_dir, "raw_prices"), path)
+    return panels.store_price_panel(read_table(spark, data_dir, "raw_prices"), path, cutoff)
 
 
-def clean_ratio_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_ratio_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FULL_CUTOFF,
+    max_missing: int = MAX_MISSING,
+) -> DataFrame:
     """Clean the raw ratios into the stored ratio panel.
 
     Ratios that were dropped as too sparse come back as null, so the columns don't depend on the data.
     """
     raw_prices, raw_ratios = inputs.raw_feeds(spark, data_dir)
     path = f"{inputs.output_folder(spark, output_dir)}/ratios"
-    stored = panels.store_ratio_panel(raw_ratios, raw_prices, path)
+    stored = panels.store_ratio_panel(raw_ratios, raw_prices, path, cutoff, max_missing)
     names, kept = ratio_columns(raw_ratios), ratio_names(stored)
     dropped = {name: F.lit(None).cast("double") for name in names if name not in kept}
     return stored.withColumns(dropped).select(*PANEL_KEY, *map(quoted, names), "sic2")

@@ -95,11 +95,14 @@ def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_market_holdings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = TUNED_SCHEDULE,
 ) -> DataFrame:
-    """Buy an equal share of every eligible security at each rebalance of the tuned schedule."""
+    """Buy an equal share of every eligible security at each rebalance."""
     panels = inputs.lean_panels(spark, data_dir)
-    holdings = choose_holdings(panels, strategies.entire_market, TUNED_SCHEDULE)
+    holdings = choose_holdings(panels, strategies.entire_market, schedule)
     return write_table(holdings, f"{inputs.output_folder(spark, output_dir)}/holdings")
 
 
@@ -141,10 +144,11 @@ def legacy_decimal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sanity backtest's metrics with the old decimal repair and without, to size its error."""
     raw_prices, raw_ratios = inputs.raw_feeds(spark, data_dir)
     raw_prices = inputs.returns_and_sectors(raw_prices)
+    misread = latest_prices(raw_prices, legacy_decimal=True)
     panels, (legacy_prices, _) = side_by_side(
         spark,
         lambda: find_winners(raw_prices, raw_ratios, ratio_values=[]).panels(TRAINING_CUTOFF),
-        lambda: settle_prices(price_panel(latest_prices(raw_prices, True), TRAINING_CUTOFF)),
+        lambda: settle_prices(price_panel(misread, TRAINING_CUTOFF)),
     )
 
     def metrics(reading: str, prices: DataFrame) -> DataFrame:

@@ -3,24 +3,32 @@
 Called again with the same ``output_dir``, a job goes on from its checkpoint.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfolio.operators.allocations import Book
-from panelfolio.operators.cleaning import dense_columns
 from panelfolio.queries import inputs
 from panelfolio.session import side_by_side
-from panelfolio.sources.tables import PRICE_FEED, RATIO_FEED, SERIES_FEED, ratio_columns, read_table
+from panelfolio.sources.tables import (
+    PRICE_FEED,
+    RATIO_FEED,
+    SERIES_FEED,
+    ratio_columns,
+    read_table,
+    table_path,
+)
 from panelfolio.streaming import prices, ratios, series
 from panelfolio.streaming.feeds import replay
 
-ARRIVAL = ["loaded_at", "record_id"]
-RETURN_COLUMNS = ["record_id", "permno", "date", "ret", "loaded_at"]
+# The part of the price feed that most jobs read.
+RETURN_FEED = {name: PRICE_FEED[name] for name in ("record_id", "permno", "date", "ret", "loaded_at")}
 
 
 def stream_price_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the price panel current as records arrive late, twice or restated."""
     folder = inputs.output_folder(spark, output_dir)
-    feed = _price_feed(spark, data_dir, folder, list(PRICE_FEED))
+    feed = _feed(spark, data_dir, folder, "raw_prices", PRICE_FEED)
     return prices.PricePanelJob(spark, folder).catch_up(feed)
 
 
@@ -29,7 +37,7 @@ def stream_market_returns(
 ) -> DataFrame:
     """Keep the market benchmark current, and show how far restatements moved it."""
     folder = inputs.output_folder(spark, output_dir)
-    return prices.MarketReturnsJob(spark, folder).catch_up(_price_feed(spark, data_dir, folder))
+    return prices.MarketReturnsJob(spark, folder).catch_up(_return_feed(spark, data_dir, folder))
 
 
 def stream_latest_momentum(
@@ -37,7 +45,7 @@ def stream_latest_momentum(
 ) -> DataFrame:
     """Keep every security's nine-month momentum ready for the next rebalance."""
     folder = inputs.output_folder(spark, output_dir)
-    return prices.LatestMomentumJob(spark, folder).catch_up(_price_feed(spark, data_dir, folder))
+    return prices.LatestMomentumJob(spark, folder).catch_up(_return_feed(spark, data_dir, folder))
 
 
 def stream_portfolio_returns(
@@ -48,7 +56,7 @@ def stream_portfolio_returns(
     book, feed = side_by_side(
         spark,
         lambda: Book.of(read_table(spark, data_dir, "allocations")),
-        lambda: _price_feed(spark, data_dir, folder),
+        lambda: _return_feed(spark, data_dir, folder),
     )
     return prices.PortfolioReturnsJob(spark, folder, book).catch_up(feed)
 
@@ -58,25 +66,24 @@ def stream_ratio_cleaning(
 ) -> DataFrame:
     """Validate ratio records as they arrive, add the sector, and pass each on exactly once."""
     folder = inputs.output_folder(spark, output_dir)
-    raw_ratios = read_table(spark, data_dir, "raw_ratios")
+    raw_prices, raw_ratios = inputs.raw_feeds(spark, data_dir)
+    raw_prices = inputs.returns_and_sectors(raw_prices)
     columns = {**RATIO_FEED, **dict.fromkeys(ratio_columns(raw_ratios), "double")}
-    winners, feed = side_by_side(
+    feed, _ = side_by_side(
         spark,
-        lambda: inputs.winners(spark, data_dir, ratio_values=[]),
-        lambda: replay(raw_ratios, f"{folder}/ratio_inbox", columns, ARRIVAL),
+        lambda: _feed(spark, data_dir, folder, "raw_ratios", columns),
+        lambda: ratios.RatioCleaningJob.set_up(raw_prices, raw_ratios, folder),
     )
-    kept = dense_columns(winners.ratios.missing)
-    return ratios.RatioCleaningJob(spark, folder, kept, winners.sectors).catch_up(feed)
+    return ratios.RatioCleaningJob(spark, folder).catch_up(feed)
 
 
 def stream_panel_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match both feeds as they arrive, to tell when each security's month became usable."""
     folder = inputs.output_folder(spark, output_dir)
-    raw_ratios = read_table(spark, data_dir, "raw_ratios")
     feeds = side_by_side(
         spark,
-        lambda: _price_feed(spark, data_dir, folder),
-        lambda: replay(raw_ratios, f"{folder}/ratio_inbox", RATIO_FEED, ARRIVAL),
+        lambda: _return_feed(spark, data_dir, folder),
+        lambda: _feed(spark, data_dir, folder, "raw_ratios", RATIO_FEED),
     )
     return ratios.PanelMatchJob(spark, folder).catch_up(*feeds)
 
@@ -84,13 +91,15 @@ def stream_panel_match(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_series_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor every series' growth, drawdown and Sharpe ratio as its months arrive, in any order."""
     folder = inputs.output_folder(spark, output_dir)
-    table = read_table(spark, data_dir, "return_series")
-    feed = replay(table, f"{folder}/series_inbox", SERIES_FEED, ["date", "series_id"])
+    feed = _feed(spark, data_dir, folder, "return_series", SERIES_FEED)
     return series.SeriesRiskJob(spark, folder).catch_up(feed)
 
 
-def _price_feed(
-    spark: SparkSession, data_dir: str, folder: str, names: list[str] = RETURN_COLUMNS
+def _feed(
+    spark: SparkSession, data_dir: str, folder: str, name: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    columns = {name: PRICE_FEED[name] for name in names}
-    return replay(read_table(spark, data_dir, "raw_prices"), f"{folder}/price_inbox", columns, ARRIVAL)
+    return replay(spark, table_path(data_dir, name), columns, inbox=f"{folder}/inbox/{name}")
+
+
+def _return_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return _feed(spark, data_dir, folder, "raw_prices", RETURN_FEED)

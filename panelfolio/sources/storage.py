@@ -22,25 +22,38 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 class Folder:
-    """A folder whose empty marker files record how far a job has come."""
+    """A folder whose marker files record how far a job has come."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = hadoop_path(path)
+        self._child = partial(hadoop_path, self._path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         """Whether a marker, file or folder of this name is there."""
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern, sorted."""
-        found = self._files.globStatus(self._new_path(self._path, pattern)) or []
+        found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
     def mark(self, name: str) -> None:
         """Leave a marker. It has no content, so it cannot be half written."""
-        self._files.create(self._new_path(self._path, name), True).close()
+        self._files.create(self._child(name), True).close()
+
+    def is_raised(self, flag: str) -> bool:
+        """Whether :meth:`set_flag` last raised this flag."""
+        return self.has(flag) and self._files.getFileStatus(self._child(flag)).getLen() > 0
+
+    def set_flag(self, flag: str, raised: bool) -> None:
+        """A marker that can be taken back: a file of one byte while it is raised, and else empty."""
+        stream = self._files.create(self._child(flag), True)
+        try:
+            stream.write(b"1" if raised else b"")
+        finally:
+            stream.close()
 
     def create_temporary(self) -> None:
         """Make this new folder, and have it removed again when the application ends."""

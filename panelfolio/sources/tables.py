@@ -54,9 +54,14 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
         raise ValueError(f"Missing from {description}: {', '.join(missing)}")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The input table of this name."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -25,9 +25,9 @@ class UpsertTable:
     """A Parquet table, partitioned by an integer expression that takes few values.
 
     Spark replaces a partition by removing it and moving the new one in, and a stop in between would
-    lose its rows. So :meth:`upsert` first writes the new partitions to ``<path>_staged``. Whoever
-    opens the table next publishes a staged copy that is complete but not marked as published. Only
-    one job may use a table at a time.
+    lose its rows. So :meth:`upsert` first writes the new partitions under ``<path>_staging``, and flags
+    them as pending until they are in place. Whoever opens the table next publishes a pending copy.
+    Only one job may use a table at a time.
 
     With a ``schema`` the table may start out absent. Without one it must be created by
     :meth:`overwrite`, and an upsert may add columns, which are null in the other partitions.
@@ -39,8 +39,8 @@ class UpsertTable:
         self._partition = partition.alias(PARTITION)
         self._declared = schema
         self._folder = Folder(spark, self._path)
-        self._staged_path = f"{self._path}_staged"
-        self._staged = Folder(spark, self._staged_path)
+        self._staging = Folder(spark, f"{self._path}_staging")
+        self._staged_path = f"{self._path}_staging/rows"
         self._finish_stopped_upsert()
 
     def read(self) -> DataFrame:
@@ -74,7 +74,7 @@ class UpsertTable:
         existing = [name for name in names if self._folder.has(name)]
         stored = self._read_partitions(existing, self._declared or self.read().schema)
         staged = write_table(self._gathered(merge(stored, changes)), self._staged_path)
-        self._staged.mark("_complete")
+        self._staging.set_flag("pending", True)
         self._publish(staged)
         return staged.drop(PARTITION)
 
@@ -93,8 +93,8 @@ class UpsertTable:
 
     def _publish(self, staged: DataFrame) -> None:
         self._write(staged, "dynamic")
-        self._staged.mark("_published")
+        self._staging.set_flag("pending", False)
 
     def _finish_stopped_upsert(self) -> None:
-        if self._staged.has("_complete") and not self._staged.has("_published"):
+        if self._staging.is_raised("pending"):
             self._publish(self._spark.read.parquet(self._staged_path))

@@ -17,9 +17,9 @@ TEXT_FORMAT = {
 }
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Raw monthly returns. Dates, returns and columns that aren't declared stay text."""
-    return _read_delivery(spark, path, PRICE_FEED, other_type="string")
+def read_prices(spark: SparkSession, path: str, columns: Mapping[str, str] = PRICE_FEED) -> DataFrame:
+    """Raw monthly returns. Dates, returns and what ``columns`` gives no type stay text."""
+    return _read_delivery(spark, path, columns, other_type="string")
 
 
 def read_ratios(spark: SparkSession, path: str) -> DataFrame:

@@ -4,14 +4,15 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelfolio.functions.numeric import quoted
 from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import schema_text
 
 REPLAY_BATCHES = 3
+# A replayed batch gets one file per this many rows, until it has one for each core.
+FILE_ROWS = 25_000
 
 
 def read_feed(
@@ -23,25 +24,28 @@ def read_feed(
 
 
 def replay(
-    table: DataFrame,
-    inbox: str,
+    spark: SparkSession,
+    table_path: str,
     columns: Mapping[str, str],
-    arrival: list[Column | str],
+    inbox: str,
     n_batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A stored table as a stream of ``n_batches``, to backfill a streaming job.
+    """A stored table as a stream of about ``n_batches``, to backfill a streaming job.
 
-    The rows are laid down in ``inbox`` once, each file holding one stretch of the ``arrival`` order.
-    A later call finds them there, so a job that stopped goes on with the same files.
+    A table of many files is streamed where it lies. One with too few is first cut into smaller files
+    in ``inbox``. A later call finds them there, so a job that stopped goes on with the same files.
     """
-    spark = table.sparkSession
+    table = spark.read.schema(schema_text(columns)).parquet(table_path)
+    n_files = len(table.inputFiles())
+    if n_files >= n_batches:
+        return read_feed(spark, table_path, columns, math.ceil(n_files / n_batches))
+
     folder = Folder(spark, inbox)
-    if not folder.has("_replayed"):
-        casts = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
-        typed = table.selectExpr(*casts)
-        n_files = n_batches * max(typed.rdd.getNumPartitions(), 1)
-        typed.repartitionByRange(n_files, *arrival).write.mode("overwrite").parquet(inbox)
-        folder.mark("_replayed")
+    if not folder.has("_filled"):
+        batch_rows = table.count() / n_batches
+        files_per_batch = min(1 + batch_rows // FILE_ROWS, spark.sparkContext.defaultParallelism)
+        write_table(table, inbox, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
+        folder.mark("_filled")
     return read_feed(spark, inbox, columns, math.ceil(len(folder.names("*.parquet")) / n_batches))
 
 

@@ -1,16 +1,24 @@
 """Jobs on the stream of raw ratio records."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import month_end
-from panelfolio.operators.cleaning import PANEL_KEY, accepted, ratio_records, rejection_reason
+from panelfolio.operators.cleaning import (
+    PANEL_KEY,
+    accepted,
+    dense_columns,
+    find_winners,
+    ratio_records,
+    rejection_reason,
+)
 from panelfolio.session import side_by_side
+from panelfolio.sources.storage import Folder, write_tables
+from panelfolio.sources.tables import small_table
 from panelfolio.sources.upserts import UpsertTable, by_quarter
 from panelfolio.streaming.feeds import StreamJob
+from panelfolio.study import MAX_MISSING
 
 VERDICT_SCHEMA = "record_id bigint, permno bigint, date date, n_missing int, status string, sic2 int"
 MATCH_SCHEMA = "permno bigint, date date, price_day date, ratio_day date, ready_day date, status string"
@@ -19,13 +27,28 @@ MATCH_SCHEMA = "permno bigint, date date, price_day date, ratio_day date, ready_
 class RatioCleaningJob(StreamJob):
     """Appends each record once: to ``accepted`` with its sector, or to ``quarantine``.
 
-    The ``kept`` ratios and the ``sectors`` are settled beforehand.
+    It goes by the choice of ratios and the sectors that :meth:`set_up` stored, so that a restart
+    judges records as the run before it did.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, kept: Sequence[str], sectors: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._kept = kept
-        self._sectors = sectors.selectExpr("permno", "sic2", "true AS has_prices")
+        self._kept = spark.read.parquet(f"{output_dir}/kept_ratios").first().names
+        self._sectors = spark.read.parquet(f"{output_dir}/sectors").withColumn("has_prices", F.lit(True))
+
+    @staticmethod
+    def set_up(
+        raw_prices: DataFrame, raw_ratios: DataFrame, output_dir: str, max_missing: int = MAX_MISSING
+    ) -> None:
+        """Choose the ratios and find the sectors from the feeds so far, unless that has been done."""
+        spark = raw_prices.sparkSession
+        markers = Folder(spark, output_dir)
+        if not markers.has("_set_up"):
+            winners = find_winners(raw_prices, raw_ratios, ratio_values=[])
+            kept = dense_columns(winners.ratios.missing, max_missing)
+            choice = small_table(spark, [(kept,)], "names array<string>")
+            write_tables({"kept_ratios": choice, "sectors": winners.sectors}, output_dir)
+            markers.mark("_set_up")
 
     def prepare(self, raw_ratios: DataFrame) -> DataFrame:
         values = [quoted(name) for name in self._kept]

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelfolio.operators.allocations import Book
-from panelfolio.operators.cleaning import first_sector, latest_prices, rejected_rows
+from panelfolio.operators.cleaning import rejected_rows
 from panelfolio.queries import streams_sql
+from panelfolio.queries.inputs import raw_feeds
 from panelfolio.queries.shared_sql import RATIOS
 from panelfolio.sources.tables import read_table
 from panelfolio.streaming import prices, ratios, series
@@ -34,13 +35,14 @@ def output_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def restarted(spark, awkward_dir, output_dir) -> dict:
     """Per job: the batches it applied and its result, after a crash that makes Spark repeat one."""
-    known_beforehand = {
-        prices.PortfolioReturnsJob: [Book.of(read_table(spark, awkward_dir, "allocations"))],
-        ratios.RatioCleaningJob: [
-            RATIOS,
-            first_sector(latest_prices(read_table(spark, awkward_dir, "raw_prices"))),
-        ],
-    }
+    shuffled = {}
+    for name in ("raw_prices", "raw_ratios", "return_series"):
+        table = read_table(spark, awkward_dir, name)
+        table.repartition(4, F.rand(4)).write.parquet(str(output_dir / name))
+        shuffled[name] = str(output_dir / name), dict(table.dtypes)
+    book = Book.of(read_table(spark, awkward_dir, "allocations"))
+    known_beforehand = {prices.PortfolioReturnsJob: [book]}
+    ratios.RatioCleaningJob.set_up(*raw_feeds(spark, awkward_dir), str(output_dir / "RatioCleaningJob"))
 
     def run(job_class):
         folder, applied = str(output_dir / job_class.__name__), []
@@ -53,10 +55,7 @@ def restarted(spark, awkward_dir, output_dir) -> dict:
                     raise InterruptedError
 
         def attempt():
-            feeds = []
-            for name in JOBS[job_class][0]:
-                table = read_table(spark, awkward_dir, name)
-                feeds.append(replay(table, f"{folder}/{name}", dict(table.dtypes), [F.rand(4)], 4))
+            feeds = [replay(spark, *shuffled[name], f"{folder}/inbox", 4) for name in JOBS[job_class][0]]
             return CrashesOnce(spark, folder, *known_beforehand.get(job_class, [])).catch_up(*feeds)
 
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
