@@ -81,13 +81,16 @@ def store_panels(
     stop between the two writes leaves, until a rerun makes a matching pair.
     """
     spark = raw_prices.sparkSession
-    winners = find_winners(raw_prices, raw_ratios, legacy_decimal)
+    winners, *_ = side_by_side(
+        spark,
+        partial(find_winners, raw_prices, raw_ratios, legacy_decimal),
+        partial(_quarantine, raw_prices, "date", price_path),
+        partial(_quarantine, raw_ratios, "public_date", ratio_path),
+    )
     side_by_side(
         spark,
         partial(write_panel, price_panel(winners.prices, cutoff), price_path),
         partial(write_panel, winners.ratio_panel(cutoff, max_missing), ratio_path),
-        partial(_quarantine, raw_prices, "date", price_path),
-        partial(_quarantine, raw_ratios, "public_date", ratio_path),
     )
     build = f"_build_{uuid.uuid4().hex}"
     for path in (price_path, ratio_path):

@@ -21,7 +21,8 @@ COMMON_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -Xmn768m "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.driver.memory": "8g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

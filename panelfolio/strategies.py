@@ -132,7 +132,8 @@ class ClusterMomentum:
         described = materialize(described.select(*columns, "features"), "points")
         points = points_by_date(described.where("features IS NOT NULL"), "buy_date")
         models = fit_clusters(points, len(feature_names(names)), lambda _: [self._fit])
-        clustered = points.select(*columns, F.get(cluster_labels(models), 0).alias("cluster"))
+        # Exploding the one label, in place of indexing it, keeps a filter from computing it again.
+        clustered = points.select(*columns, F.explode(cluster_labels(models)).alias("cluster"))
         without_sector = described.where("features IS NULL").select(columns)
         return clustered.unionByName(without_sector, allowMissingColumns=True)
 
