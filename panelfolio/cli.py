@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelfolio import strategies, study
 from panelfolio.operators.audits import calendar_coverage
 from panelfolio.operators.calendar import Schedule
+from panelfolio.operators.trials import best_first
 from panelfolio.plans.backtest import backtest
 from panelfolio.plans.panels import load_panels, panel_paths, store_panels_from_files
 from panelfolio.plans.reports import performance_report
 from panelfolio.plans.research import ResearchRun
-from panelfolio.plans.tuning import adaptive_search, best_first
+from panelfolio.plans.tuning import adaptive_search
 from panelfolio.queries import (
     cleaning,
     fundamentals,

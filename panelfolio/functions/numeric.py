@@ -27,9 +27,9 @@ def round_metric(value: Column | str) -> Column:
     return F.bround(value, METRIC_DECIMALS)
 
 
-def comparable(name: str) -> Column:
+def comparable(value: Column | str) -> Column:
     """A sort key that ignores the last digits, which depend on the order of a sum or product."""
-    return F.expr(f"rint({quoted(name)} * 1e{COMPARED_DECIMALS}) + 0D")
+    return F.rint(F.try_multiply(value, F.lit(10.0**COMPARED_DECIMALS)))
 
 
 def difference(left: str, right: str) -> Column:

@@ -27,6 +27,14 @@ def rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]), strict=False)
 
 
+def places_by_key(keys: np.ndarray, merits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Each row's place among those with its key, from 1: highest merit first, then lowest id."""
+    order = np.lexsort((ids, -merits, keys))
+    places = np.empty(len(keys), dtype=np.int32)
+    places[order] = np.arange(1, len(keys) + 1) - keys[order].searchsorted(keys[order])
+    return places
+
+
 def scatter_rows(pieces: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
     """Put ``(positions, matrix)`` pieces back in order of position, as one list per row."""
     positions = np.concatenate([rows for rows, _ in pieces])

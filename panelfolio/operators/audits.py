@@ -1,4 +1,4 @@
-"""Reports on what cleaning and the completeness rules do to the data."""
+"""Reports on what cleaning does to the data."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelfolio.functions.gaps import GapMask
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import legacy_number
-from panelfolio.operators.calendar import Schedule, holding_periods, schedule_table
 from panelfolio.operators.cleaning import (
     HAS_KEY,
     PANEL_KEY,
@@ -21,7 +20,6 @@ from panelfolio.operators.cleaning import (
     rejection_reason,
     time_cutoff,
 )
-from panelfolio.operators.snapshots import BY_SECURITY, with_history
 from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 from panelfolio.sources.tables import small_table
@@ -145,71 +143,6 @@ def calendar_coverage(panels: Panels) -> DataFrame:
     return counts.select("date", number.alias("calendar_no"), "n_price_rows", "n_ratio_rows")
 
 
-def universe_attrition(panels: Panels, n_prices: int) -> DataFrame:
-    """For monthly rebalances: why candidates aren't eligible, and how the eligible ones turn over.
-
-    A price row makes its security a candidate for the next ``n_prices`` rebalances, or until its
-    next row takes over. Rows are counted by that span first, and only the counts are spread over it.
-    """
-    calendar = panels.calendar
-    prices = with_history(panels.calendar_prices.select(PANEL_KEY), calendar, n_prices).selectExpr(
-        "permno",
-        "calendar_no",
-        f"history >= {n_prices} AS is_complete",
-        f"""coalesce(calendar_no + 2 IN (lead(calendar_no, 1) {BY_SECURITY},
-                                         lead(calendar_no, 2) {BY_SECURITY}), false) AS is_sold""",
-        "calendar_no AS priced_no",
-    )
-    ratios = with_history(panels.ratios, calendar, 1).selectExpr(
-        "permno", "calendar_no", "true AS has_ratios"
-    )
-    months = (
-        prices.join(ratios, ["permno", "calendar_no"], "full")
-        .fillna(False)
-        .withColumn("is_eligible", F.expr("is_complete AND has_ratios"))
-        .selectExpr(
-            "*",
-            f"""least(greatest(max(priced_no) {BY_SECURITY} + {n_prices}, calendar_no + 1),
-                      lead(calendar_no) {BY_SECURITY}) AS candidate_until""",
-            f"""is_eligible AND lag(is_eligible) {BY_SECURITY}
-                AND lag(calendar_no) {BY_SECURITY} = calendar_no - 1 AS has_stayed""",
-        )
-    )
-    spans = months.groupBy("calendar_no", "candidate_until").agg(
-        F.expr("count(*) AS n_candidates"),
-        F.expr("count_if(is_complete) AS n_complete"),
-        F.expr("count_if(is_eligible) AS n_eligible"),
-        F.expr("count_if(has_stayed) AS n_stayed"),
-        F.expr("count_if(is_eligible AND NOT is_sold) AS n_vanished"),
-    )
-    own_counts = ["n_complete", "n_eligible", "n_stayed", "n_vanished"]
-    counts = (
-        spans.withColumnRenamed("calendar_no", "own_no")
-        .withColumn("calendar_no", F.expr("explode(sequence(own_no, candidate_until - 1))"))
-        .groupBy("calendar_no")
-        .agg(
-            F.expr("sum(n_candidates) AS n_candidates"),
-            *[F.expr(f"sum(IF(own_no = calendar_no, {n}, 0)) AS {n}") for n in own_counts],
-        )
-    )
-    schedules = schedule_table(panels.prices.sparkSession, [Schedule(n_prices)])
-    return (
-        holding_periods(schedules, calendar)
-        .join(counts, "calendar_no", "left")
-        .fillna(0)
-        .selectExpr(
-            "buy_date",
-            "n_candidates",
-            "n_candidates - n_complete AS n_short_history",
-            "n_complete - n_eligible AS n_no_ratios",
-            "n_eligible",
-            "n_eligible - n_stayed AS n_entered",
-            "lag(n_eligible, 1, 0) OVER (ORDER BY buy_date) - n_stayed AS n_left",
-            "n_vanished",
-        )
-    )
-
-
 def _distinct_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each record once, with its number of ``copies``."""
     values = [F.expr(f"any_value({name}) AS {name}") for name in names]

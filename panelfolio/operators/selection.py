@@ -20,7 +20,7 @@ from panelfolio.sources.scratch import materialize, materialize_and_measure
 # Running sums over depth are cut into blocks of at least this many, so no task follows a whole group.
 DEPTH_BLOCK = 256
 FIRST_DEPTH = 16
-DEEPENING = 16
+DEEPENING = 8
 
 
 def with_momentum(securities: DataFrame, months: int) -> DataFrame:
@@ -68,20 +68,27 @@ def momentum_deciles(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def select_by_sharpe(
-    scored: DataFrame, keys: Sequence[str], group: str, months: int, first_depth: int = FIRST_DEPTH
+    scored: DataFrame,
+    keys: Sequence[str],
+    group: str,
+    months: int,
+    first_depth: int = FIRST_DEPTH,
+    best_place: str = "1",
 ) -> DataFrame:
     """Each snapshot's basket at the first depth where one more no longer raises the Sharpe ratio.
 
     Returns the members with ``place``, and the basket's ``depth``, ``sharpe`` and equal ``weight``.
 
     Nearly every search stops early, so only the first places of each group are shuffled. Searches
-    that are still rising there are repeated with more places, until all have stopped.
+    that are still rising there are repeated with more places, until all have stopped. A caller who
+    knows the ``best_place`` that each security could have can name it, to spare sorting the rest.
     """
     keys = list(keys)
-    scored = scored.select(*keys, "permno", group, "momentum", "returns")
+    scored = scored.selectExpr(*keys, "permno", group, "momentum", "returns", f"{best_place} AS best")
     baskets, searching, limit = [], scored, first_depth
     while True:
-        ranked = materialize(leaders(searching, keys, group, limit).drop("momentum"), "leaders")
+        contenders = searching.where(F.col("best") <= limit).drop("best")
+        ranked = materialize(leaders(contenders, keys, group, limit).drop("momentum"), "leaders")
         undecided = F.col("depth") == limit
         stops, (n_undecided,) = materialize_and_measure(
             first_local_maximum(sharpe_by_depth(ranked, keys, months, limit), keys),

@@ -5,54 +5,33 @@ and one instalment of the store, so a stopped run goes on after its last finishe
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelfolio.functions.numeric import hash_fraction
-from panelfolio.kernels.cluster_model import Fit
-from panelfolio.operators.calendar import Schedule
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.clustering import cluster_labels, fit_clusters
-from panelfolio.operators.features import feature_names, feature_vectors
-from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.metrics import metric_columns
 from panelfolio.operators.portfolio import portfolio_returns
-from panelfolio.operators.selection import select_by_sharpe, with_momentum
-from panelfolio.operators.snapshots import matched_histories
+from panelfolio.operators.trials import (
+    TRIAL,
+    TRIAL_SCHEMA,
+    TrialRunner,
+    best_first,
+    is_valid_trial,
+    propose_trials,
+)
 from panelfolio.sources.instalments import Instalments
-from panelfolio.sources.scratch import materialize
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import require_columns, small_table
-from panelfolio.study import SEARCH_RANGES, SEARCH_TRIALS, Parameters
+from panelfolio.study import SEARCH_TRIALS, Parameters
 
 log = logging.getLogger(__name__)
 
-TRIAL = ["run_id", *Parameters._fields]
-TRIAL_SCHEMA = "run_id bigint, n int, f int, v double, k int"
 RESULT_SCHEMA = f"{TRIAL_SCHEMA}, n_periods bigint, n_months bigint, sharpe double, wave int"
 WAVE_TRIALS = 125
 
-# Each later wave of the search varies the best trials so far, and draws a share of its own afresh.
-N_PARENTS = 15
-FRESH_SHARE = 0.2
-FIRST_STEP = 0.15
-
-
-def is_valid_trial() -> Column:
-    """Whether a trial has an id, and its ``n, f, v, k`` lie in the search space. Null and NaN don't."""
-    ranges = [f"{name} BETWEEN {low} AND {high}" for name, (low, high) in SEARCH_RANGES.items()]
-    return F.expr(f"({' AND '.join(ranges)} AND v > 0 AND v < 1 AND run_id IS NOT NULL) IS TRUE")
-
-
-def best_first(results: DataFrame) -> DataFrame:
-    """The trials that have a Sharpe ratio, highest first, and the lowest ``run_id`` on ties."""
-    return results.where("sharpe IS NOT NULL").orderBy(F.desc("sharpe"), "run_id")
-
 
 class TrialStore:
     """Runs trials on one pair of panels, and keeps ``holdings``, ``returns`` and ``results``.
@@ -63,6 +42,7 @@ class TrialStore:
     def __init__(self, panels: Panels, path: str):
         self._spark = panels.prices.sparkSession
         self._panels = panels
+        self._runner = TrialRunner(panels)
         self._path = path
         self._waves = Instalments(self._spark, path)
 
@@ -77,84 +57,31 @@ class TrialStore:
             return small_table(self._spark, [], RESULT_SCHEMA)
         return self._waves.read("results").withColumnRenamed("instalment", "wave")
 
-    def run_wave(self, trials: Mapping[int, Parameters]) -> None:
-        """Backtest valid trials, given by ``run_id``, and store them together."""
+    def run_wave(self, trials: Sequence[Row]) -> None:
+        """Backtest some valid trials, and store them together."""
         panels = self._panels
-        periods, fits = self._lay_out(trials)
-        n_periods = len(periods)
-        periods = small_table(
-            self._spark, periods, "run_id bigint, buy_date date, sell_date date, group int, slot int"
-        )
-        held = join_lookup(self._baskets(fits), periods, ["group", "slot"], n_periods, "permno")
-        holdings = self._waves.write(
-            "holdings", held.select("run_id", "buy_date", "sell_date", "permno", "weight")
-        )
+        by_id = {run_id: Parameters(*settings) for run_id, *settings in trials}
+        periods, holdings = self._runner.periods_and_holdings(by_id)
+        holdings = self._waves.write("holdings", holdings)
         earned = portfolio_returns(periods, holdings, panels.prices, panels.price_dates, ["run_id"])
-        figures = (
-            self._waves.write("returns", earned)
-            .groupBy("run_id")
-            .agg(F.count("*").alias("n_months"), *metric_columns("sharpe"))
+        months = self._waves.write("returns", earned).groupBy("run_id")
+        figures = months.agg(F.count("*").alias("n_months"), *metric_columns("sharpe"))
+        results = (
+            small_table(self._spark, trials, TRIAL_SCHEMA)
+            .join(periods.groupBy("run_id").agg(F.count("*").alias("n_periods")), "run_id", "left")
+            .join(figures, "run_id", "left")
+            .fillna(0, ["n_periods", "n_months"])
         )
-        rows = [
-            (run_id, *trial, len(Schedule(trial.n, 1, trial.f).buy_numbers(panels.calendar)))
-            for run_id, trial in trials.items()
-        ]
-        listed = small_table(self._spark, rows, f"{TRIAL_SCHEMA}, n_periods bigint")
-        results = listed.join(figures, "run_id", "left").fillna(0, ["n_months"])
         self._waves.write("results", results.repartition(1))
         self._waves.finish()
-        log.info("Finished wave %d: %d trials, %d rebalances", self.n_waves, len(trials), n_periods)
+        log.info("Finished wave %d with %d trials", self.n_waves, len(trials))
 
-    def crown(self, results: DataFrame) -> DataFrame:
+    def mark_best(self, results: DataFrame) -> DataFrame:
         """Write the best of these results as ``best_parameters``, and add ``is_best`` to them."""
-        best = best_first(results).limit(1).select(*TRIAL, "sharpe")
-        best = write_table(best, f"{self._path}/best_parameters").first()
-        return results.withColumn("is_best", F.col("run_id").eqNullSafe(best and best.run_id))
-
-    @cached_property
-    def _points(self) -> DataFrame:
-        """Every security before every date, once, with the longest lookback that a trial may ask."""
-        numbers = range(len(self._panels.calendar))
-        histories = matched_histories(self._panels, numbers, SEARCH_RANGES["n"][1], n_ratios=1)
-        points = feature_vectors(histories, self._panels.ratio_names).selectExpr(
-            "calendar_no AS group", "permno AS point_id", "history", "returns", "features"
-        )
-        return materialize(points.hint("rebalance", "group").sortWithinPartitions("group"), "points")
-
-    def _lay_out(self, trials: Mapping[int, Parameters]) -> tuple[list[tuple], dict[int, list[Fit]]]:
-        """The trials' periods, and the distinct fits that each calendar number needs for them."""
-        dates = self._panels.calendar.dates
-        periods, slots = [], defaultdict(dict)
-        for run_id, (n, f, v, k) in trials.items():
-            wanted = Fit(k, v, min_history=n)
-            for number in Schedule(n, 1, f).buy_numbers(self._panels.calendar):
-                slot = slots[number].setdefault(wanted, len(slots[number]))
-                periods.append((run_id, dates[number], dates[number + f], number, slot))
-        return periods, {number: list(of_date) for number, of_date in slots.items()}
-
-    def _baskets(self, fits: Mapping[int, list[Fit]]) -> DataFrame:
-        """The strategy's weights for each fit, keyed by its ``group`` and ``slot``."""
-        width = len(feature_names(self._panels.ratio_names))
-        models = fit_clusters(self._points, width, lambda group: fits.get(group, []))
-        lookbacks = [
-            (group, slot, one.min_history) for group in fits for slot, one in enumerate(fits[group])
-        ]
-        months = max((n for _, _, n in lookbacks), default=1)
-        labelled = self._points.select(
-            "group",
-            F.col("point_id").alias("permno"),
-            "returns",
-            cluster_labels(models).alias("labels"),
-        )
-        members = materialize(labelled, "labels").selectExpr(
-            "group", "permno", "returns", "posexplode(labels) AS (slot, cluster)"
-        )
-        listing = small_table(self._spark, lookbacks, "group int, slot int, n int")
-        members = join_lookup(
-            members.where("cluster >= 0"), listing, ["group", "slot"], len(lookbacks), "permno"
-        )
-        scored = with_momentum(members.withColumn("returns", F.expr("slice(returns, 1, n)")), months)
-        return select_by_sharpe(scored, ["group", "slot"], "cluster", months)
+        winner = best_first(results).limit(1).select(*TRIAL, "sharpe")
+        best = write_table(winner, f"{self._path}/best_parameters").first()
+        is_best = F.col("run_id").eqNullSafe(best.run_id) if best else F.lit(False)
+        return results.withColumn("is_best", is_best)
 
 
 def parameter_sweep(
@@ -171,9 +98,9 @@ def parameter_sweep(
         waiting = trials.where("is_valid").join(store.results(), TRIAL, "anti")
         wave = waiting.orderBy("run_id").select(TRIAL).take(wave_trials)
         if wave:
-            store.run_wave({run_id: Parameters(*settings) for run_id, *settings in wave})
+            store.run_wave(wave)
         if len(wave) < wave_trials:
-            return store.crown(trials.join(store.results().drop("wave"), TRIAL, "left"))
+            return store.mark_best(trials.join(store.results().drop("wave"), TRIAL, "left"))
 
 
 def adaptive_search(
@@ -192,41 +119,5 @@ def adaptive_search(
     for first_id in range(store.results().count(), n_trials, wave_trials):
         ids = panels.prices.sparkSession.range(first_id, min(first_id + wave_trials, n_trials))
         wave = propose_trials(ids.toDF("run_id"), store.results(), store.n_waves, seed).collect()
-        store.run_wave({run_id: Parameters(*settings) for run_id, *settings in wave})
-    return store.crown(store.results())
-
-
-def propose_trials(ids: DataFrame, history: DataFrame, n_waves: int, seed: int) -> DataFrame:
-    """Parameters for each ``run_id``: a normal step away from one of the best trials so far.
-
-    Steps shrink from wave to wave, and are folded back at the ends of a range. Without a history,
-    and for a share of later trials, parameters are drawn evenly from the whole space.
-    """
-
-    def uniform(purpose: str) -> str:
-        return hash_fraction(seed, "run_id", repr(purpose))
-
-    def position(name: str, low: float, width: float) -> str:
-        """A place between 0 and 1 in a parameter's range."""
-        normal = f"sqrt(-2 * ln({uniform(name + ' size')})) * cos(2 * pi() * {uniform(name)})"
-        moved = f"(parent.{name} - {low}D) / {width} + {FIRST_STEP / max(n_waves, 1)}D * {normal}"
-        return f"least(greatest(coalesce(1 - abs(1 - abs({moved})), {uniform(name)}), 1e-9), 1 - 1e-9)"
-
-    parents = (
-        best_first(history)
-        .limit(N_PARENTS)
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("sharpe"), *TRIAL))))
-        .scalar()
-    )
-    # Squaring the draw gives the better parents more children.
-    pick = f"get(parents, int(pow({uniform('parent')}, 2) * size(parents)))"
-    whole_numbers = {
-        name: F.expr(f"{low} + int({high - low + 1} * {position(name, low - 0.5, high - low + 1)})")
-        for name, (low, high) in SEARCH_RANGES.items()
-    }
-    return (
-        ids.withColumn("parents", parents)
-        .withColumn("parent", F.expr(f"IF({uniform('fresh')} < {FRESH_SHARE}, NULL, {pick})"))
-        .withColumns({**whole_numbers, "v": F.expr(position("v", 0, 1))})
-        .select(TRIAL)
-    )
+        store.run_wave(wave)
+    return store.mark_best(store.results())

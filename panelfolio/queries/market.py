@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfolio import strategies
 from panelfolio.functions.vectors import pack
-from panelfolio.operators import audits, exploration, portfolio
+from panelfolio.operators import attrition, audits, exploration, portfolio
 from panelfolio.operators.calendar import Schedule, holding_periods
 from panelfolio.operators.cleaning import find_winners, latest_prices, price_panel, settle_prices
 from panelfolio.operators.curves import cumulative_returns
@@ -91,7 +91,7 @@ def point_in_time_snapshots(
 
 def universe_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many securities the completeness rules exclude at each rebalance, and the turnover."""
-    return audits.universe_attrition(inputs.lean_panels(spark, data_dir), TUNED.n)
+    return attrition.universe_attrition(inputs.lean_panels(spark, data_dir), TUNED.n)
 
 
 def whole_market_holdings(

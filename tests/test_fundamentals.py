@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelfolio.operators.exploration import fit_linear_model
-from panelfolio.operators.peers import nearest_peers
+from panelfolio.operators.peers import REACH, nearest_peers
 from panelfolio.queries import fundamentals, shared_sql
 from panelfolio.queries.fundamentals_sql import FEATURE_VECTORS
 from panelfolio.session import side_by_side
@@ -141,7 +141,7 @@ def test_most_peers_are_true_neighbours_in_every_month(results, vectors):
     assert recall_of(results["peers"], vectors) >= 0.9
 
 
-@pytest.mark.parametrize(("reach", "least_recall"), [(1.0, 1.0), (0.8, 0.95)])
+@pytest.mark.parametrize(("reach", "least_recall"), [(1.0, 1.0), (REACH, 0.95)])
 def test_peers_are_found_across_cells_and_among_equal_vectors(spark, reach, least_recall):
     cloud = np.random.default_rng(5).normal(size=(1500, 4))
     months = {1: cloud, 2: np.vstack([cloud[:200], np.ones((200, 4))]), 3: cloud[:3], 4: cloud[:1]}

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from panelfolio.kernels import kmeans, neighbours
-from panelfolio.kernels.arrays import scatter_rows, stacks_by_length, to_matrix
+from panelfolio.kernels.arrays import places_by_key, scatter_rows, stacks_by_length, to_matrix
 from panelfolio.kernels.components import Spread
 from panelfolio.kernels.returns import summed_covariance
 from tests import brute_force
@@ -80,6 +80,11 @@ def test_lists_survive_stacking_and_scattering_also_in_a_sliced_batch(rows):
     assert scatter_rows(pieces).to_pylist() == rows[1:]
 
 
+def test_places_go_by_merit_and_then_by_id_within_each_key():
+    keys, merits, ids = np.array([[1, 0, 1, 1, -1], [5, 9, 7, 5, 0], [8, 1, 9, 2, 3]])
+    assert places_by_key(keys, merits, ids).tolist() == [3, 1, 1, 2, 1]
+
+
 def test_null_entries_become_nan():
     matrix = to_matrix(pa.chunked_array([[[1.0, None]], [[3.0, 4.0]]]))
     np.testing.assert_array_equal(matrix, [[1, np.nan], [3, 4]])

@@ -82,10 +82,17 @@ def test_the_search_stops_at_the_first_local_maximum(spark):
     assert (ratios["best lies deeper"], ratios["a hedge is riskless"]) == pytest.approx((2.116951, None))
 
 
-def test_searches_that_outrun_the_first_places_are_carried_on(spark):
+@pytest.mark.parametrize(
+    "best_place",
+    ["1", "rank() OVER (PARTITION BY snapshot, cluster, permno % 2 ORDER BY momentum DESC)"],
+    ids=["unknown", "known from half of each cluster"],
+)
+def test_searches_that_outrun_the_first_places_are_carried_on(spark, best_place):
     cases = {str(seed): random_snapshot(seed, size=40, n_clusters=2) for seed in range(40)}
     table = scored(spark, {name: listed(*case) for name, case in cases.items()}, 6)
-    chosen = brute_force.to_pandas(select_by_sharpe(table, ["snapshot"], "cluster", 6, first_depth=2))
+    chosen = brute_force.to_pandas(
+        select_by_sharpe(table, ["snapshot"], "cluster", 6, first_depth=2, best_place=best_place)
+    )
     assert chosen.depth.max() > 2
     for name, case in cases.items():
         basket = chosen[chosen.snapshot == name]

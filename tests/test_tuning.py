@@ -12,8 +12,8 @@ from panelfolio import (
     parameter_sweep,
 )
 from panelfolio.operators.metrics import metric_columns
+from panelfolio.operators.trials import TRIAL, TRIAL_SCHEMA, is_valid_trial, propose_trials
 from panelfolio.plans import research
-from panelfolio.plans.tuning import TRIAL, TRIAL_SCHEMA, is_valid_trial, propose_trials
 from panelfolio.queries import inputs
 from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.tables import small_table
@@ -64,7 +64,7 @@ def test_bad_trials_are_reported_and_the_best_one_is_stored(spark, sweep):
     assert tuples(spark.read.parquet(str(folder / "best_parameters")), *TRIAL) == [VALID[best - 1]]
 
 
-@pytest.mark.parametrize("trial", [VALID[0], VALID[3]])
+@pytest.mark.parametrize("trial", [VALID[0], VALID[1], VALID[3]])
 def test_a_trial_in_a_sweep_equals_the_same_run_alone(spark, training_panels, sweep, trial):
     (results, folder, _), (run_id, n, f, v, k) = sweep, trial
     alone = backtest(training_panels, ClusterMomentum(k, v), Schedule(n, 1, f))
