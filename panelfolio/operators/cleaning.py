@@ -50,8 +50,8 @@ def rejection_reason(month: Column | str = "date") -> Column:
 
 def rejected_rows(raw: DataFrame, date_column: str) -> DataFrame:
     """The raw rows without a usable key, unchanged, with their ``reason``."""
-    judged = raw.withColumn("reason", rejection_reason(month_end(date_column)))
-    return judged.where("reason IS NOT NULL")
+    checked = raw.withColumn("reason", rejection_reason(month_end(date_column)))
+    return checked.where("reason IS NOT NULL")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def fit_linear_model(examples: DataFrame, width: int) -> LinearModel | None:
     if spread is None:
         return None
     covariance, with_target = spread.covariance[:-1, :-1], spread.covariance[:-1, -1]
-    # Collinearity is judged on correlations, so that no ratio is lost to another's units.
+    # Collinearity is measured on correlations, so that no ratio is lost to another's units.
     scale = np.sqrt(np.diag(covariance))
     scale[scale == 0] = 1
     strengths, directions = np.linalg.eigh(covariance / np.outer(scale, scale))

@@ -53,6 +53,7 @@ def matched_histories(
     """The securities that both panels have just before each of these calendar numbers.
 
     They come with ``history`` and ``ratio_history``. Months outside the lookbacks are not shuffled.
+    Where both panels have a column of one name, the ratio is kept.
     """
 
     def recent(rows: DataFrame, months: int) -> DataFrame:
@@ -61,7 +62,7 @@ def matched_histories(
     prices = price_histories(recent(panels.prices, n_prices), panels.calendar, n_prices)
     ratios = with_history(recent(panels.ratios, n_ratios), panels.calendar, n_ratios)
     ratios = recent(ratios, 1).withColumnRenamed("history", "ratio_history").drop("calendar_no")
-    return recent(prices, 1).join(ratios, PANEL_KEY)
+    return recent(prices, 1).drop(*panels.ratio_names).join(ratios, PANEL_KEY)
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class Snapshots:
     A security is eligible if it has a row on every date of both lookbacks; a null return counts.
     """
 
-    panels: Panels
+    _panels: Panels
     keys: Sequence[str]
     windows: DataFrame
     n_windows: int
@@ -83,6 +84,11 @@ class Snapshots:
     n_prices: int
     n_ratios: int
 
+    @property
+    def ratio_names(self) -> list[str]:
+        """The ratio columns, in table order."""
+        return self._panels.ratio_names
+
     @cached_property
     def securities(self) -> DataFrame:
         """One row per snapshot and eligible security.
@@ -90,7 +96,7 @@ class Snapshots:
         It has both panels' columns as of the last lookback date, and the price lookback as the
         array ``returns``, newest first.
         """
-        histories = matched_histories(self.panels, self.numbers, self.n_prices, self.n_ratios)
+        histories = matched_histories(self._panels, self.numbers, self.n_prices, self.n_ratios)
         return (
             self.join(histories, self.windows, ["calendar_no"])
             .where("history >= n_prices AND ratio_history >= n_ratios")
@@ -106,12 +112,12 @@ class Snapshots:
     @cached_property
     def prices(self) -> DataFrame:
         """The eligible securities' price rows on each date of the price lookback."""
-        return self._lookback_rows(self.panels.prices, "n_prices")
+        return self._lookback_rows(self._panels.prices, "n_prices")
 
     @cached_property
     def ratios(self) -> DataFrame:
         """The eligible securities' ratio rows on each date of the ratio lookback."""
-        return self._lookback_rows(self.panels.ratios, "n_ratios")
+        return self._lookback_rows(self._panels.ratios, "n_ratios")
 
     def join(
         self, rows: DataFrame, per_snapshot: DataFrame, on: Sequence[str] | None = None
@@ -125,7 +131,7 @@ class Snapshots:
         return materialize(self.securities.select(*columns), "eligible")
 
     def _lookback_rows(self, panel: DataFrame, count: str) -> DataFrame:
-        dates = F.explode(self.panels.calendar.lookback("calendar_no", count)).alias("date")
+        dates = F.explode(self._panels.calendar.lookback("calendar_no", count)).alias("date")
         return self._eligible.select(*self.keys, "permno", dates).join(panel, PANEL_KEY)
 
 
@@ -140,19 +146,20 @@ def rebalance_snapshots(
     spark = panels.prices.sparkSession
     periods = holding_periods(schedule_table(spark, schedules), panels.calendar)
     windows = periods.select("buy_date", "calendar_no", "n_prices", "n_ratios")
-    numbers = [number for schedule in schedules for number in schedule.buy_numbers(panels.calendar)]
+    trading = [schedule for schedule in schedules if schedule.buy_numbers(panels.calendar)]
+    numbers = [number for schedule in trading for number in schedule.buy_numbers(panels.calendar)]
     return Snapshots(
         panels,
         keys,
         windows.distinct() if len(schedules) > 1 else windows,
         n_windows=len(numbers),
         numbers=set(numbers),
-        n_prices=max(schedule.n_prices for schedule in schedules),
+        n_prices=max((schedule.n_prices for schedule in trading), default=1),
         n_ratios=max(schedule.n_ratios for schedule in schedules),
     )
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def with_refusals(requests: DataFrame) -> DataFrame:
     """Add the ``refusal`` of each snapshot request, which is null if it can be served."""
     refusal = """CASE WHEN asof_date IS NULL THEN 'no_asof_date'
                       WHEN n_prices IS NULL OR n_prices < 1 THEN 'bad_n_prices'
@@ -166,7 +173,7 @@ def requested_snapshots(panels: Panels, requests: DataFrame) -> Snapshots:
     A lookback that reaches past the start of the calendar is shortened.
     """
     windows = (
-        judge_requests(requests)
+        with_refusals(requests)
         .withColumn("calendar_no", panels.calendar.count_before("asof_date"))
         .where("refusal IS NULL AND calendar_no > 0")
         .selectExpr(

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +89,7 @@ class TrialRunner:
     def __init__(self, panels: Panels):
         self._spark = panels.prices.sparkSession
         self._panels = panels
+        self._points = materialize(_all_points(panels), "points")
 
     def periods_and_holdings(self, trials: Mapping[int, Parameters]) -> tuple[DataFrame, DataFrame]:
         """Both tables of some valid trials, keyed by ``run_id``. Equal fits are made only once."""
@@ -108,16 +108,6 @@ class TrialRunner:
         holdings = join_lookup(baskets, periods, FIT, len(rows), spread_by="permno")
         return periods.drop(*FIT), holdings.select("run_id", "buy_date", "sell_date", "permno", "weight")
 
-    @cached_property
-    def _points(self) -> DataFrame:
-        numbers = range(len(self._panels.calendar))
-        histories = matched_histories(self._panels, numbers, LONGEST_LOOKBACK, n_ratios=1)
-        points = feature_vectors(histories, self._panels.ratio_names).selectExpr(
-            "calendar_no AS group", "permno AS point_id", "history", "returns", "features"
-        )
-        # Labelling takes one step per date and fit in a batch, so batches should hold few dates.
-        return materialize(points.hint("rebalance", "group").sortWithinPartitions("group"), "points")
-
     def _scored(self, fits: Mapping[int, Sequence[Fit]]) -> DataFrame:
         """One row per fit and eligible security, with its cluster, returns and momentum."""
         width = len(feature_names(self._panels.ratio_names))
@@ -135,6 +125,15 @@ class TrialRunner:
         return with_momentum(eligible.withColumns(own), LONGEST_LOOKBACK)
 
 
+def _all_points(panels: Panels) -> DataFrame:
+    histories = matched_histories(panels, range(len(panels.calendar)), LONGEST_LOOKBACK, n_ratios=1)
+    points = feature_vectors(histories, panels.ratio_names).selectExpr(
+        "calendar_no AS group", "permno AS point_id", "history", "returns", "features"
+    )
+    # Labelling takes one step per date and fit in a batch, so batches should hold few dates.
+    return points.hint("rebalance", "group").sortWithinPartitions("group")
+
+
 def _batch_places(lookbacks: Mapping[int, Sequence[int]]) -> Column:
     """Per slot, a point's place by momentum among the members of its cluster in the same batch.
 

@@ -21,7 +21,7 @@ from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.panels import rebuild_panels
 from panelfolio.session import side_by_side
 from panelfolio.sources.instalments import Instalments
-from panelfolio.sources.scratch import materialize, scratch_path
+from panelfolio.sources.scratch import materialize, scratch_path, scratch_scope
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import require_columns
 from panelfolio.strategies import ClusterMomentum, Strategy
@@ -69,11 +69,13 @@ def backtest(
     """
     spark = panels.prices.sparkSession
     output_dir = output_dir or scratch_path(spark, "backtest")
-    holdings, market = side_by_side(
-        spark,
-        lambda: write_table(choose_holdings(panels, strategy, schedule), f"{output_dir}/holdings"),
-        partial(write_table, market_returns(panels.prices), f"{output_dir}/market"),
-    )
+
+    def store_holdings() -> DataFrame:
+        with scratch_scope(spark):
+            return write_table(choose_holdings(panels, strategy, schedule), f"{output_dir}/holdings")
+
+    store_market = partial(write_table, market_returns(panels.prices), f"{output_dir}/market")
+    holdings, market = side_by_side(spark, store_holdings, store_market)
     periods = periods_of(panels, schedule)
     earned = portfolio_returns(periods, holdings, panels.prices, panels.price_dates)
     returns = write_table(align_benchmark(earned, market), f"{output_dir}/returns")
@@ -99,8 +101,9 @@ def cluster_backtest(
     """Backtest :class:`ClusterMomentum`, and also write and return every security's ``clusters``."""
     main_strategy = ClusterMomentum(parameters.k, parameters.v)
     schedule = Schedule(parameters.n, n_ratios, parameters.f)
-    scored = main_strategy.score(rebalance_snapshots(panels, [schedule]))
-    scored = write_table(scored, f"{output_dir}/clusters")
+    with scratch_scope(panels.prices.sparkSession):
+        scored = main_strategy.score(rebalance_snapshots(panels, [schedule]))
+        scored = write_table(scored, f"{output_dir}/clusters")
     return backtest(panels, partial(main_strategy.select, scored=scored), schedule, output_dir), scored
 
 
@@ -154,7 +157,8 @@ class StoredBacktest:
             return
         periods = periods_of(panels, schedule)
         settings = {name: F.lit(value) for name, value in asdict(self._schedule).items()}
-        holdings = self._store.write("holdings", choose_holdings(panels, self._strategy, schedule))
+        with scratch_scope(periods.sparkSession):
+            holdings = self._store.write("holdings", choose_holdings(panels, self._strategy, schedule))
         earned = portfolio_returns(periods, holdings, panels.prices, panels.price_dates)
         side_by_side(
             periods.sparkSession,

@@ -11,7 +11,7 @@ from panelfolio.operators.cleaning import PANEL_KEY, Panels, ratio_names, time_c
 from panelfolio.operators.clustering import as_points, cluster_labels, fit_clusters
 from panelfolio.operators.exploration import fit_linear_model, forecast_examples
 from panelfolio.operators.features import feature_names, feature_vectors
-from panelfolio.sources.scratch import materialize
+from panelfolio.sources.scratch import materialize, scratch_scope
 from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.tables import require_columns, small_table
 
@@ -27,9 +27,10 @@ def fit_pooled_clusters(ratios: DataFrame, n_clusters: int, cutoff: date, path:
     """
     names = ratio_names(ratios)
     vectors = feature_vectors(time_cutoff(ratios, cutoff), names).select(*PANEL_KEY, "features")
-    points = _pooled(materialize(vectors, "points"))
     fit = Fit(n_clusters, tolerance=POOL_TOLERANCE)
-    fitted = fit_clusters(points, len(feature_names(names)), lambda _: [fit])
+    with scratch_scope(ratios.sparkSession):
+        points = _pooled(materialize(vectors, "points"))
+        fitted = fit_clusters(points, len(feature_names(names)), lambda _: [fit])
     record = fitted[POOL][0].to_record() if fitted else None
     schema = f"feature_names array<string>, cutoff date, model struct<{MODEL_SCHEMA}>"
     row = feature_names(names), cutoff, record

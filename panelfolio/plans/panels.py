@@ -20,6 +20,7 @@ from panelfolio.operators.cleaning import (
     rejected_rows,
 )
 from panelfolio.session import side_by_side
+from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import require_columns
 from panelfolio.sources.vendor_files import read_prices, read_ratios
@@ -58,12 +59,13 @@ def store_ratio_panel(
 ) -> DataFrame:
     """Clean the raw ratios into the panel at ``path``. The raw prices give the sectors."""
     sector_feed = raw_prices.selectExpr("record_id", *PANEL_KEY, "sic2", "string(NULL) AS ret")
-    winners, _ = side_by_side(
-        raw_ratios.sparkSession,
-        partial(find_winners, sector_feed, raw_ratios),
-        partial(_quarantine, raw_ratios, "public_date", path),
-    )
-    return write_panel(winners.ratio_panel(cutoff, max_missing), path)
+    with scratch_scope(raw_ratios.sparkSession):
+        winners, _ = side_by_side(
+            raw_ratios.sparkSession,
+            partial(find_winners, sector_feed, raw_ratios),
+            partial(_quarantine, raw_ratios, "public_date", path),
+        )
+        return write_panel(winners.ratio_panel(cutoff, max_missing), path)
 
 
 def store_panels(
@@ -81,17 +83,18 @@ def store_panels(
     stop between the two writes leaves, until a rerun makes a matching pair.
     """
     spark = raw_prices.sparkSession
-    winners, *_ = side_by_side(
-        spark,
-        partial(find_winners, raw_prices, raw_ratios, legacy_decimal),
-        partial(_quarantine, raw_prices, "date", price_path),
-        partial(_quarantine, raw_ratios, "public_date", ratio_path),
-    )
-    side_by_side(
-        spark,
-        partial(write_panel, price_panel(winners.prices, cutoff), price_path),
-        partial(write_panel, winners.ratio_panel(cutoff, max_missing), ratio_path),
-    )
+    with scratch_scope(spark):
+        winners, *_ = side_by_side(
+            spark,
+            partial(find_winners, raw_prices, raw_ratios, legacy_decimal),
+            partial(_quarantine, raw_prices, "date", price_path),
+            partial(_quarantine, raw_ratios, "public_date", ratio_path),
+        )
+        side_by_side(
+            spark,
+            partial(write_panel, price_panel(winners.prices, cutoff), price_path),
+            partial(write_panel, winners.ratio_panel(cutoff, max_missing), ratio_path),
+        )
     build = f"_build_{uuid.uuid4().hex}"
     for path in (price_path, ratio_path):
         Folder(spark, path).mark(build)

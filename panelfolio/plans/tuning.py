@@ -23,6 +23,7 @@ from panelfolio.operators.trials import (
     propose_trials,
 )
 from panelfolio.sources.instalments import Instalments
+from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import require_columns, small_table
 from panelfolio.study import SEARCH_TRIALS, Parameters
@@ -42,7 +43,7 @@ class TrialStore:
     def __init__(self, panels: Panels, path: str):
         self._spark = panels.prices.sparkSession
         self._panels = panels
-        self._runner = TrialRunner(panels)
+        self._runner: TrialRunner | None = None
         self._path = path
         self._waves = Instalments(self._spark, path)
 
@@ -61,8 +62,10 @@ class TrialStore:
         """Backtest some valid trials, and store them together."""
         panels = self._panels
         by_id = {run_id: Parameters(*settings) for run_id, *settings in trials}
-        periods, holdings = self._runner.periods_and_holdings(by_id)
-        holdings = self._waves.write("holdings", holdings)
+        self._runner = self._runner or TrialRunner(panels)
+        with scratch_scope(self._spark):
+            periods, holdings = self._runner.periods_and_holdings(by_id)
+            holdings = self._waves.write("holdings", holdings)
         earned = portfolio_returns(periods, holdings, panels.prices, panels.price_dates, ["run_id"])
         months = self._waves.write("returns", earned).groupBy("run_id")
         figures = months.agg(F.count("*").alias("n_months"), *metric_columns("sharpe"))

@@ -17,14 +17,14 @@ def _field(name: str) -> str:
     return f"fields[list_position(names, {name})]"
 
 
-def _judged_lines(table: str, date_name: str, required: list[str]) -> str:
+def _checked_lines(table: str, date_name: str, required: list[str]) -> str:
     permno = _field("'permno'")
     return rf"""
 split_lines AS (
     SELECT file_id, line_no, line_text,
            [trim(field, ' ') FOR field IN split(regexp_replace(line_text, '\r$', ''), chr(9))] AS fields
     FROM {table}),
-judged AS (
+checked AS (
     SELECT file_id, line_no, names, fields, try_cast({permno} AS BIGINT) AS permno,
            {month_end(_field(repr(date_name)))} AS date,
            CASE WHEN names IS NULL OR NOT list_has_all(names, {required}) THEN 'bad_header'
@@ -36,17 +36,17 @@ judged AS (
     WHERE line_no > 1 AND line_text NOT IN ('', chr(13)))"""
 
 
-_PRICE_UPDATES = f"""{_judged_lines("price_lines", "date", ["permno", "date", "ret"])},
+_PRICE_UPDATES = f"""{_checked_lines("price_lines", "date", ["permno", "date", "ret"])},
 updates AS (
     SELECT file_id, line_no, status, permno, date, {number(_field("'ret'"))} AS ret,
            IF(regexp_full_match({_field("'sic2'")}, '[0-9]{{1,9}}'), {_field("'sic2'")}, NULL)::INT
                AS sic2
-    FROM judged WHERE status = 'ok')"""
+    FROM checked WHERE status = 'ok')"""
 
-_RATIO_UPDATES = f"""{_judged_lines("ratio_lines", "public_date", ["permno", "public_date"])},
+_RATIO_UPDATES = f"""{_checked_lines("ratio_lines", "public_date", ["permno", "public_date"])},
 updates AS (
     SELECT file_id, line_no, ratio, permno, date, {number(_field("ratio"))} AS ratio_value
-    FROM (SELECT *, unnest(list_distinct(names)) AS ratio FROM judged WHERE status = 'ok')
+    FROM (SELECT *, unnest(list_distinct(names)) AS ratio FROM checked WHERE status = 'ok')
     WHERE ratio NOT IN ('', 'permno', 'adate', 'qdate', 'public_date'))"""
 
 CLEAN_PRICE_PANEL = statement(prices(), "SELECT permno, date, ret, comnam, prc, shrout FROM prices")
@@ -93,7 +93,7 @@ INGEST_PRICE_FILES = statement(
     _PRICE_UPDATES,
     """
 SELECT * FROM updates
-UNION ALL BY NAME SELECT file_id, line_no, status FROM judged WHERE status != 'ok'""",
+UNION ALL BY NAME SELECT file_id, line_no, status FROM checked WHERE status != 'ok'""",
 )
 
 INGEST_RATIO_FILES = statement(_RATIO_UPDATES, "SELECT * FROM updates")

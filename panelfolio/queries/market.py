@@ -13,7 +13,7 @@ from panelfolio.operators.cleaning import find_winners, latest_prices, price_pan
 from panelfolio.operators.curves import cumulative_returns
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metrics_table
-from panelfolio.operators.snapshots import combined_rows, judge_requests, requested_snapshots
+from panelfolio.operators.snapshots import combined_rows, with_refusals, requested_snapshots
 from panelfolio.plans.backtest import (
     Backtest,
     StoredBacktest,
@@ -82,7 +82,7 @@ def point_in_time_snapshots(
 ) -> DataFrame:
     """Serve the returns and ratios known before each requested day; report the refused requests."""
     requests = read_table(spark, data_dir, "snapshot_requests")
-    refused = judge_requests(requests).where("refusal IS NOT NULL")
+    refused = with_refusals(requests).where("refusal IS NOT NULL")
     write_table(refused, f"{inputs.output_folder(spark, output_dir)}/refused_requests")
     panels = inputs.panels(spark, data_dir)
     snapshots = requested_snapshots(panels, requests)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,9 +51,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that one's idle executors serve the others.
 
-    Returns their results in order. The jobs stay in the caller's job group.
+    Returns their results in order. The jobs stay in the caller's job group and scratch scope.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [job.result() for job in running]

@@ -6,20 +6,16 @@ A written table outlives any executor, and gives the optimiser true sizes and co
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from panelfolio.sources.storage import Folder, write_table
+from panelfolio.sources.storage import TemporaryFolder, write_table
 
-# Scratch tables are mostly distinct doubles, on which building a dictionary is wasted time.
-SCRATCH_OPTIONS = {"parquet.enable.dictionary": False}
-
-_run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
-_run_folders_lock = threading.Lock()
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,20 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which ends with it."""
-    with _run_folders_lock:
-        shared = shared_folder(spark)
-        known = _run_folders.setdefault(spark.sparkContext, {})
-        if shared not in known:
-            run_folder = f"{shared.rstrip('/')}/panelfolio-{uuid.uuid4().hex}"
-            Folder(spark, run_folder).create_temporary()
-            known[shared] = run_folder
-        return f"{known[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. It lasts for the enclosing scope, or else the application."""
+    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. It must store its results elsewhere."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows that several steps read, and cut their lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession, label), **SCRATCH_OPTIONS)
+    return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_and_measure(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, list]:

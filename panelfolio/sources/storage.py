@@ -1,5 +1,6 @@
 """Parquet tables and marker files, on any file system that Hadoop can reach."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -55,9 +56,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_temporary(self) -> None:
-        """Make this new folder, and have it removed again when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Folder):
+    """A folder newly made under ``parent``, which ends with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/panelfolio-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

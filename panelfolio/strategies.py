@@ -88,7 +88,7 @@ def profit_tilt(snapshots: Snapshots) -> DataFrame:
     It is written against the lookback rows alone, as a model for strategies of your own.
     """
     security = [*snapshots.keys, "permno"]
-    roa = "roa" if "roa" in snapshots.ratios.columns else "0D AS roa"
+    roa = "roa" if "roa" in snapshots.ratio_names else "0D AS roa"
     scores = (
         snapshots.prices.select(*security, "ret")
         .unionByName(snapshots.ratios.selectExpr(*security, roa), allowMissingColumns=True)
@@ -126,7 +126,7 @@ class ClusterMomentum:
             raise ValueError("Clustering takes one row of ratios per security, so n_ratios must be 1")
         if list(snapshots.keys) != ["buy_date"]:
             raise ValueError("Clustering takes the snapshots of one schedule; a sweep runs several")
-        names = snapshots.panels.ratio_names
+        names = snapshots.ratio_names
         columns = ["buy_date", "permno", "momentum", "returns"]
         described = with_features(momentum_scores(snapshots), names)
         described = materialize(described.select(*columns, "features"), "points")

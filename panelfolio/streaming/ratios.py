@@ -14,6 +14,7 @@ from panelfolio.operators.cleaning import (
     rejection_reason,
 )
 from panelfolio.session import side_by_side
+from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.storage import Folder, write_tables
 from panelfolio.sources.tables import small_table
 from panelfolio.sources.upserts import UpsertTable, by_quarter
@@ -28,7 +29,7 @@ class RatioCleaningJob(StreamJob):
     """Appends each record once: to ``accepted`` with its sector, or to ``quarantine``.
 
     It goes by the choice of ratios and the sectors that :meth:`set_up` stored, so that a restart
-    judges records as the run before it did.
+    treats records as the run before it did.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -43,12 +44,14 @@ class RatioCleaningJob(StreamJob):
         """Choose the ratios and find the sectors from the feeds so far, unless that has been done."""
         spark = raw_prices.sparkSession
         markers = Folder(spark, output_dir)
-        if not markers.has("_set_up"):
+        if markers.has("_set_up"):
+            return
+        with scratch_scope(spark):
             winners = find_winners(raw_prices, raw_ratios, ratio_values=[])
             kept = dense_columns(winners.ratios.missing, max_missing)
             choice = small_table(spark, [(kept,)], "names array<string>")
             write_tables({"kept_ratios": choice, "sectors": winners.sectors}, output_dir)
-            markers.mark("_set_up")
+        markers.mark("_set_up")
 
     def prepare(self, raw_ratios: DataFrame) -> DataFrame:
         values = [quoted(name) for name in self._kept]
@@ -68,17 +71,17 @@ class RatioCleaningJob(StreamJob):
             .when(F.isnull("has_prices"), "no_prices")
             .otherwise("ok")
         )
-        judged = (
+        checked = (
             fresh.join(self._sectors, "permno", "left")
             .withColumn("status", status)
             .withColumn("sic2", F.expr("IF(status = 'ok', sic2, NULL)"))
             .drop("has_prices")
         )
-        judged = self.for_this_batch(judged)
+        checked = self.for_this_batch(checked)
         side_by_side(
             self.spark,
-            lambda: self.append("accepted", judged.where("status = 'ok'"), batch_id),
-            lambda: self.append("quarantine", judged.where("status != 'ok'"), batch_id),
+            lambda: self.append("accepted", checked.where("status = 'ok'"), batch_id),
+            lambda: self.append("quarantine", checked.where("status != 'ok'"), batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -13,7 +13,9 @@ from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.joins import BROADCAST_ROWS, join_lookup
 from panelfolio.operators.ranking import WINDOW_LIMIT, count_ahead, number_rows, top_rows
 from panelfolio.operators.snapshots import rebalance_snapshots
+from panelfolio.plans.backtest import backtest_from_raw
 from panelfolio.queries import market
+from panelfolio.queries.inputs import raw_feeds
 from panelfolio.sources.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, month, plan_of, sample_dir, settings, tuples
 
@@ -114,12 +116,26 @@ def test_more_rebalances_take_no_more_spark_jobs(spark, training_panels):
     assert 0 < jobs_at(1) <= jobs_at(20)
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
+@pytest.fixture
+def shared(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            stored = materialize(spark.range(3), "numbers")
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            yield tmp_path / "shared"
+
+
+def test_intermediate_tables_go_to_the_shared_folder(spark, shared):
+    stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3
-    assert all(str(tmp_path) in name for name in stored.inputFiles())
+    assert all(str(shared) in name for name in stored.inputFiles())
+
+
+def test_a_finished_job_frees_its_intermediate_tables_and_no_others(spark, shared, tmp_path):
+    materialize(spark.range(3), "numbers")
+    before = set(shared.rglob("*"))
+    feeds = raw_feeds(spark, sample_dir("sf0.001"))
+    result = backtest_from_raw(*feeds, entire_market, Schedule(), str(tmp_path / "run"))
+    assert set(shared.rglob("*")) == before
+    assert not result.returns.isEmpty()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

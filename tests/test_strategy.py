@@ -10,7 +10,7 @@ from panelfolio.queries import shared_sql, strategy
 from panelfolio.session import side_by_side
 from panelfolio.study import TRAINING_CUTOFF, TUNED
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import assert_same_rows, run_sql, sample_dir, tuples
 
 
 def sample(*parts: str) -> pd.DataFrame:
@@ -123,6 +123,23 @@ def test_data_from_the_buy_date_on_cannot_change_a_purchase(spark, training_pane
     assert not changed.join(original, ["buy_date", "permno"], "anti").isEmpty()
 
 
+def test_five_years_of_returns_and_seventy_ratios(spark):
+    rows = spark.range(12 * 63).selectExpr(
+        "id % 12 AS permno", "last_day(add_months(DATE '2000-01-01', int(id / 12))) AS date"
+    )
+    noise = "hash(permno, date, {}) / 1e10"
+    prices = rows.selectExpr("*", f"IF(permno = month(date), NULL, {noise.format(0)}) AS ret", "0 AS r1")
+    ratios = rows.selectExpr("*", *[f"{noise.format(at)} AS r{at}" for at in range(1, 71)], "1 AS sic2")
+    panels = adopt_panels(prices, ratios)
+    holdings = backtest(panels, ClusterMomentum(1, 0.9), Schedule(n_prices=60)).holdings
+
+    lookback = brute_force.to_pandas(prices).pivot(index="date", columns="permno", values="ret")[:60]
+    depth, members = brute_force.greedy_basket(lookback, pd.Series(0, lookback.columns))
+    first = holdings.where("buy_date = DATE '2005-01-31'")
+    assert tuples(first, "depth", "permno") == [(depth, permno) for permno in members]
+    assert backtest(panels, ClusterMomentum(1, 0.9), Schedule(n_prices=2400)).returns.isEmpty()
+
+
 def test_a_longer_ratio_lookback_is_refused(training_panels):
     with pytest.raises(ValueError, match="n_ratios must be 1"):
         backtest(training_panels, ClusterMomentum(3, 0.5), Schedule(n_prices=3, n_ratios=2))
