@@ -31,6 +31,11 @@ class Folder:
         self._child = partial(hadoop_path, self._path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> str:
+        """Make the folder if it isn't there, and return its full URI."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a marker, file or folder of this name is there."""
         return self._files.exists(self._child(name))
@@ -63,7 +68,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/panelfolio-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
