@@ -47,13 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text. Null and empty texts have none."""
-    tokenizer = ByteBpe.load()
-    return docs.select("doc_id", "source", "text", tokenizer.encode("text").alias("token_ids")).select(
+    encoded = docs.select("doc_id", "source", "text", ByteBpe.load().round_trip("text").alias("trip"))
+    return encoded.selectExpr(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        "trip.ids AS token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.decoded = coalesce(text, '') AS round_trips",
     )
 
 

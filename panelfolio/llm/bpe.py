@@ -11,11 +11,10 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from panelfolio.llm.kernels import byte_codec
-from panelfolio.llm.kernels.batches import SLICE_BYTES, even_runs, text_runs
-from panelfolio.llm.kernels.byte_codec import decode, encode, pack
+from panelfolio.llm.batching import text_udf
+from panelfolio.llm.kernels.batches import SLICE_BYTES, even_runs
+from panelfolio.llm.kernels.byte_codec import byte_alphabet, decode, encode_batches, pack
 from panelfolio.llm.kernels.merges import Merges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -26,7 +25,7 @@ class ByteBpe:
 
     def __init__(self, description: Mapping):
         _require_plain_byte_level(description)
-        alphabet, model = byte_codec.byte_alphabet(), description["model"]
+        alphabet, model = byte_alphabet(), description["model"]
         ids = model["vocab"]
         added = {token["content"]: token["id"] for token in description.get("added_tokens", [])}
 
@@ -46,16 +45,17 @@ class ByteBpe:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(json.loads(file.read_text(encoding="utf-8")))
 
-    def encode(self, text: Column | str) -> Column:
+    def encode(self, text: Column | str, packed: bool = False) -> Column:
         """The ids of a whole text, of any length; none for a null or empty one.
 
-        No special tokens are added, but one that is spelled out in the text becomes its id.
+        No special tokens are added, but one that is spelled out in the text becomes its id. ``packed``
+        ids are little-endian unsigned 32-bit integers, as training jobs map them to memory.
         """
         merges, added = self.merges, self.added
 
-        @F.arrow_udf("array<int>")
+        @text_udf("binary" if packed else "array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (encode(texts[run], merges, added) for texts in batches for run in text_runs(texts))
+            return (pack(ids) if packed else ids for ids in encode_batches(batches, merges, added))
 
         return token_ids(text)
 
@@ -66,7 +66,7 @@ class ByteBpe:
         """
         spellings = self.spellings
 
-        @F.arrow_udf("string")
+        @text_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for run in even_runs(4 * lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
@@ -74,15 +74,17 @@ class ByteBpe:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and what is ``decoded`` from them, in one Python worker."""
+        merges, added, spellings = self.merges, self.added, self.spellings
 
-def packed_ids(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form that training jobs map to memory."""
+        @text_udf(f"struct<ids {'binary' if packed else 'array<int>'}, decoded string>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encode_batches(batches, merges, added):
+                fields = pack(ids) if packed else ids, decode(ids, spellings)
+                yield pa.StructArray.from_arrays(fields, ["ids", "decoded"])
 
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(pack, batches)
-
-    return packed(ids)
+        return there_and_back(text)
 
 
 def _require_plain_byte_level(description: Mapping) -> None:

@@ -1,13 +1,13 @@
 """Between batches of texts and their token ids, for a byte-level BPE vocabulary."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from panelfolio.llm.kernels.batches import cut_bytes, flat_bytes, utf8
+from panelfolio.llm.kernels.batches import cut_bytes, flat_bytes, text_runs, utf8
 from panelfolio.llm.kernels.merges import Merges
 from panelfolio.llm.kernels.pretokens import word_starts
 
@@ -21,6 +21,13 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+def encode_batches(
+    batches: Iterator[pa.Array], merges: Merges, added: Mapping[bytes, int]
+) -> Iterator[pa.ListArray]:
+    """:func:`encode` for batches of any size, a slice at a time."""
+    return (encode(texts[run], merges, added) for texts in batches for run in text_runs(texts))
+
+
 def encode(texts: pa.Array, merges: Merges, added: Mapping[bytes, int]) -> pa.ListArray:
     """The ids of each text. Each distinct word of the batch is encoded once."""
     data, offsets = flat_bytes(utf8(texts))

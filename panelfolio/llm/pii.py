@@ -15,8 +15,8 @@ functions work row by row on texts of any length, so they need no shuffle and to
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from panelfolio.llm.batching import text_udf
 from panelfolio.llm.kernels.identifiers import find_spans, redact
 from panelfolio.sources.tables import arrow_schema
 
@@ -31,7 +31,7 @@ def personal_data(text: Column | str) -> Column:
     """
     spans_type = pa.list_(pa.struct(arrow_schema(SPAN_FIELDS)))
 
-    @F.arrow_udf(f"array<struct<{SPAN_FIELDS}>>")
+    @text_udf(f"array<struct<{SPAN_FIELDS}>>")
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([find_spans(one.as_py() or "") for one in texts], spans_type)
 
@@ -44,7 +44,7 @@ def redacted(text: Column | str) -> Column:
     Overlapping spans become one, of the first one's kind. All else stays as it is, disguised or not.
     """
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def without_personal_data(texts: pa.Array) -> pa.Array:
         cleaned = (redact(one.as_py()) if one.is_valid else None for one in texts)
         return pa.array(cleaned, pa.string(), size=len(texts))

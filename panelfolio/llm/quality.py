@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.kernels.arrays import to_lists
+from panelfolio.llm.batching import limit_batch_bytes, text_udf
 from panelfolio.llm.kernels.batches import text_runs
 from panelfolio.llm.kernels.factorisation import FactorisationMachine
 from panelfolio.llm.kernels.text_features import SparseRows, feature_count, featurise
@@ -44,7 +45,7 @@ class QualityClassifier:
         """
         machine, word_buckets = self.machine, self.word_buckets
 
-        @F.arrow_udf("double")
+        @text_udf("double")
         def quality(texts: pa.Array, tags: pa.Array) -> pa.Array:
             pieces = (featurise(texts[run], tags[run], word_buckets) for run in text_runs(texts))
             return pa.array(np.concatenate([[], *map(machine.probabilities, pieces)]))
@@ -80,6 +81,7 @@ def fit_quality_classifier(
             lists = {name: to_lists(getattr(rows, name), rows.lengths) for name in ("features", "values")}
             yield pa.record_batch({"draw": piece["draw"], "label": piece["label"], **lists})
 
+    limit_batch_bytes(docs.sparkSession)
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
     drawn = (
         known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")

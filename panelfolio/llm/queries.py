@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.llm import recipe
-from panelfolio.llm.bpe import ByteBpe, packed_ids
+from panelfolio.llm.bpe import ByteBpe
 from panelfolio.llm.impact_index import build_impact_index
 from panelfolio.llm.kernels.identifiers import KINDS
 from panelfolio.llm.multi_index import build_multi_index
@@ -84,13 +84,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
-    tokenizer = ByteBpe.load(vocabulary)
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    trip = ByteBpe.load(vocabulary).round_trip("text", packed=True).alias("trip")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", trip)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 

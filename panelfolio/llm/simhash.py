@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import quoted
+from panelfolio.llm.batching import text_udf
 from panelfolio.llm.components import connected_components
 from panelfolio.llm.joins import join_hot, join_verdicts
 from panelfolio.llm.kernels.batches import utf8
@@ -40,7 +41,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
 
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array((fingerprint(one.as_py(), shingle_words) for one in utf8(texts)), pa.int64())
 

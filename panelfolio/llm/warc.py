@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfolio.llm.batching import limit_batch_bytes
 from panelfolio.llm.joins import join_hot, join_verdicts
 from panelfolio.llm.kernels.warc_files import read_archive, write_archive
 from panelfolio.sources.scratch import materialize, materialize_and_measure, scratch_scope
@@ -62,6 +63,7 @@ def write_warc(
         uri = f"{stem}-{TaskContext.get().partitionId():06d}{ending}"
         yield pa.record_batch({"records": [write_archive(batches, uri, date)]})
 
+    limit_batch_bytes(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     with scratch_scope(pages.sparkSession):
