@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from panelfolio.kernels.components import Projection, Spread, check_variance
-from panelfolio.kernels.kmeans import cluster, nearest
+from panelfolio.kernels.kmeans import Passes, Points, answer_here, nearest, plan_passes
 
 # A model as a table row. Matrices are laid out row after row.
 MODEL_SCHEMA = (
@@ -67,14 +67,15 @@ class Fit:
         if self.variance is not None:
             check_variance(self.variance)
 
-    def run(self, features: np.ndarray, spread: Spread | None = None) -> ClusterModel:
-        """Cluster vectors that are sorted by id. A sample comes with the ``spread`` of the whole."""
-        projection = (spread or Spread.of(features)).projection(self.variance)
-        scores = projection.scores(features)
-        centres, labels = cluster(scores, self.n_clusters, self.seed, self.tolerance)
-        first_rows = np.full(len(centres), len(labels))
-        np.minimum.at(first_rows, labels, np.arange(len(labels)))
-        return self.model(projection, centres, first_rows)
+    def passes(self, projection: Projection) -> Passes:
+        """The passes over the points' scores that make this fit."""
+        return plan_passes(self.n_clusters, len(projection.axes), self.seed, self.tolerance)
+
+    def run(self, features: np.ndarray, ids: np.ndarray, spread: Spread) -> ClusterModel:
+        """Cluster vectors that are all at hand."""
+        projection = spread.projection(self.variance)
+        points = Points(projection.scores(features), ids)
+        return self.model(projection, *answer_here(self.passes(projection), points))
 
     def model(self, projection: Projection, centres: np.ndarray, lowest_ids: np.ndarray) -> ClusterModel:
         """The model of these centres, with clusters numbered in order of their lowest members."""

@@ -1,5 +1,7 @@
 """Principal components from a covariance matrix."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,8 @@ class Projection(NamedTuple):
         return np.ascontiguousarray(scores.T)
 
 
-class Spread(NamedTuple):
+@dataclass(frozen=True)
+class Spread:
     """The mean and the covariance matrix of a set of vectors."""
 
     mean: np.ndarray
@@ -54,10 +57,14 @@ class Spread(NamedTuple):
             return Projection(np.zeros(width), np.eye(width), 1.0)
         if np.trace(self.covariance) <= 0:
             return Projection(self.mean, np.empty((0, width)), None)
-        variances, vectors = np.linalg.eigh(self.covariance)
+        variances, vectors = self._decomposition
         totals = np.maximum(variances[::-1], 0).cumsum()
         shares = totals / totals[-1]
         kept = min(int(shares.searchsorted(variance, side="right")) + 1, width)
         axes = vectors.T[::-1][:kept]
         signs = np.sign(axes[np.arange(kept), np.abs(axes).argmax(axis=1)])
         return Projection(self.mean, axes * signs[:, None], float(shares[kept - 1]))
+
+    @cached_property
+    def _decomposition(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.linalg.eigh(self.covariance)

@@ -1,34 +1,177 @@
-"""The steps of k-means on the points that one task holds."""
+"""k-means as a series of passes over the points, whose answers add up across any split of them.
 
-import numpy as np
+Seeds are drawn from all points by their squared distance, several times as many as there are clusters
+(k-means||, Bahmani and others, 2012). The cells around them are merged down to the wanted number by
+Ward's criterion, and Lloyd's iteration settles the result. That is the one start of every fit.
+
+:func:`plan_passes` holds the whole method. It does not know whether one task answers its passes or a
+cluster does, so the size of the data decides only where they run.
+"""
 
-from panelfolio.kernels.arrays import to_lists
+from collections.abc import Generator, Sequence
+from itertools import count
+from typing import NamedTuple
 
-MAX_PASSES = 300
+import numpy as np
 
-# Larger sets start from the clustering of about this many of their points.
-WARM_START_POINTS = 3000
+SEED_ROUNDS = 4
+# A round draws this many seeds more than there are clusters.
+SPARE_SEEDS = 4
+MAX_PASSES = 1000
 BLOCK_POINTS = 2048
 
-# With only a few more points than clusters, one unlucky seed is most of the error, so try several.
-FEW_POINTS = 10
-FEW_POINTS_STARTS = 10
+Answer = tuple[np.ndarray, ...]
+
+
+class Points:
+    """Some of a fit's points. Their last labelling is kept, because the next pass asks for it again."""
+
+    def __init__(self, values: np.ndarray, ids: np.ndarray):
+        self.values = values
+        self.ids = ids
+        self._centres = self._labels = None
+
+    def labels(self, centres: np.ndarray) -> np.ndarray:
+        """The position of each point's nearest centre."""
+        if centres is not self._centres:
+            self._centres, self._labels = centres, nearest(self.values, centres)
+        return self._labels
+
+    def offsets(self, centres: np.ndarray) -> np.ndarray:
+        """Each point as seen from its nearest centre."""
+        return self.values - centres.take(self.labels(centres), axis=0)
+
+
+class Draw(NamedTuple):
+    """A pass that draws ``size`` points, with chances by their squared distance from the ``centres``.
+
+    Each point waits for an exponential time that its id decides, divided by that distance. The first to
+    come are drawn, and they are the first of some part however the points are split.
+    """
+
+    centres: np.ndarray
+    size: int
+    salt: int
+
+    def run(self, points: Points) -> Answer:
+        """The times and values of these points' first."""
+        ids = points.ids
+        gaps = squared_lengths(points.offsets(self.centres)) if len(self.centres) else np.ones(len(ids))
+        away = np.flatnonzero(gaps)
+        times = np.log(-np.log(_uniform(ids[away], self.salt))) - np.log(gaps[away])
+        first = times.argsort()[: self.size]
+        return times[first], points.values[away[first]]
+
+    def combine(self, answers: Sequence[Answer]) -> Answer:
+        """The answer for several parts together."""
+        times, values = map(np.concatenate, zip(*answers, strict=True))
+        first = times.argsort()[: self.size]
+        return times[first], values[first]
+
+
+class Tally(NamedTuple):
+    """A pass that adds up the points nearest to each of the ``centres``."""
+
+    centres: np.ndarray
+    before: np.ndarray
+
+    def run(self, points: Points) -> Answer:
+        """Per centre: its points, those that had another centre ``before``, offsets, and lowest id."""
+        earlier, labels, size = points.labels(self.before), points.labels(self.centres), len(self.centres)
+        offsets = np.empty_like(self.centres)
+        for axis, values in enumerate(points.offsets(self.centres).T):
+            offsets[:, axis] = np.bincount(labels, values, size)
+        lowest_ids = np.full(size, np.iinfo(np.int64).max)
+        np.minimum.at(lowest_ids, labels, points.ids)
+        moved = np.bincount(labels[labels != earlier], minlength=size)
+        return np.bincount(labels, minlength=size), moved, offsets, lowest_ids
+
+    def combine(self, answers: Sequence[Answer]) -> Answer:
+        """The answer for several parts together."""
+        *summed, lowest_ids = zip(*answers, strict=True)
+        return *(np.sum(parts, axis=0) for parts in summed), np.min(lowest_ids, axis=0)
+
+
+Passes = Generator[Draw | Tally, Answer, tuple[np.ndarray, np.ndarray]]
+
+
+def plan_passes(n_clusters: int, width: int, seed: int, tolerance: float) -> Passes:
+    """Ask for one pass after another, and return the centres with their lowest ids.
+
+    At most a share ``tolerance`` of the points ends nearer to another cluster's mean. No cluster is
+    empty, and there are fewer than ``n_clusters`` only if there are fewer distinct points.
+    """
+    salts, centres = count(seed << 32), np.empty((0, width))
+    for rounds in count(1):
+        _, drawn = yield Draw(centres, n_clusters + SPARE_SEEDS, next(salts))
+        centres = _with_distinct(centres, drawn)
+        if len(drawn) < n_clusters + SPARE_SEEDS or rounds >= SEED_ROUNDS and len(centres) >= n_clusters:
+            break
+    sizes, _, offsets, _ = yield Tally(centres, centres)
+    centres = merge_cheapest(centres + offsets / np.maximum(sizes, 1)[:, None], sizes, n_clusters)
+
+    before, lowest_before = centres, None
+    for _ in range(MAX_PASSES):
+        sizes, moved, offsets, lowest_ids = yield Tally(centres, before)
+        if before is not centres and moved.sum() <= tolerance * sizes.sum():
+            return before, lowest_before
+        before, lowest_before = centres, lowest_ids
+        centres = (centres + offsets / np.maximum(sizes, 1)[:, None])[sizes > 0]
+        for _ in range(len(sizes) - len(centres)):
+            _, drawn = yield Draw(centres, 1, next(salts))
+            before = centres = np.vstack([centres, drawn])
+    raise ArithmeticError(f"A clustering was still moving after {MAX_PASSES} passes")
+
+
+def answer_here(passes: Passes, points: Points) -> tuple[np.ndarray, np.ndarray]:
+    """Run all passes on points that are all at hand."""
+    answer = None
+    try:
+        while True:
+            answer = passes.send(answer).run(points)
+    except StopIteration as end:
+        return end.value
+
+
+def merge_cheapest(means: np.ndarray, sizes: np.ndarray, n_clusters: int) -> np.ndarray:
+    """Merge cells until ``n_clusters`` are left, always those that add least to the squared error.
+
+    Cells that are each other's cheapest partner stay so whatever else merges, so many merge per step.
+    """
+    means, sizes = means[sizes > 0], sizes[sizes > 0].astype(float)
+    while (excess := len(means) - n_clusters) > 0:
+        costs = _squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        partners = costs.argmin(axis=1)
+        kept = costs.min(axis=1).argsort(kind="stable")[:excess]
+        kept = kept[(partners[partners[kept]] == kept) & (kept < partners[kept])]
+        gone = partners[kept]
+        sizes[kept] += sizes[gone]
+        means[kept] += (means[gone] - means[kept]) * (sizes[gone] / sizes[kept])[:, None]
+        sizes[gone] = 0
+        means, sizes = means[sizes > 0], sizes[sizes > 0]
+    return means
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre."""
-    if points.shape[1] == 1:
-        order = centres[:, 0].argsort()
-        line = centres[order, 0]
+    line = centres.sum(axis=1)
+    order = line.argsort()
+    line = line[order]
+    # The quick forms cannot tell centres apart that are very close.
+    is_close = (line[1:] - line[:-1]).min(initial=1.0) < 1e-6
+    is_close = is_close and np.count_nonzero(_squared_distances(centres, centres) < 1e-12) > len(centres)
+    if points.shape[1] == 1 and not is_close:
         return order[((line[1:] + line[:-1]) / 2).searchsorted(points[:, 0])]
-    if np.diff(np.sort(centres.sum(axis=1))).min(initial=1.0) < 1e-6:
-        # The quick form below cannot tell centres apart that may be this close.
-        return np.argmin([squared_lengths(points - centre) for centre in centres], axis=0)
     weights, lengths = -2 * centres.T, squared_lengths(centres)
     labels = np.empty(len(points), dtype=np.intp)
     for start in range(0, len(points), BLOCK_POINTS):
-        gaps = points[start : start + BLOCK_POINTS] @ weights
-        gaps += lengths
+        block = points[start : start + BLOCK_POINTS]
+        if is_close:
+            gaps = _squared_distances(block, centres)
+        else:
+            gaps = block @ weights
+            gaps += lengths
         labels[start : start + BLOCK_POINTS] = gaps.argmin(axis=1)
     return labels
 
@@ -38,92 +181,20 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def cluster_sums(points: np.ndarray, labels: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The sum of each cluster's points."""
-    sums = np.empty((n_clusters, points.shape[1]))
-    for axis, values in enumerate(points.T):
-        sums[:, axis] = np.bincount(labels, values, n_clusters)
-    return sums
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(points), len(others)))
+    for here, there in zip(points.T, others.T, strict=True):
+        distances += np.subtract.outer(here, there) ** 2
+    return distances
 
 
-def tally(points: np.ndarray, ids: np.ndarray, centres: np.ndarray, before: np.ndarray) -> dict:
-    """One batch's part of a distributed Lloyd pass: columns with a row per centre that won points.
+def _with_distinct(centres: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    return np.vstack([centres, list(dict.fromkeys(map(tuple, drawn.tolist()))) or centres[:0]])
 
-    ``n_moved`` counts the points that had another of the centres ``before``, and ``is_mixed`` says
-    whether the centre's points differ.
-    """
-    labels = nearest(points, centres)
-    moved = labels != nearest(points, before)
-    gaps = squared_lengths(points - centres[labels])
-    order = np.lexsort((ids, -gaps, labels))
-    used, starts, sizes = np.unique(labels[order], return_index=True, return_counts=True)
-    far = order[starts]
-    differs = (points[order] != np.repeat(points[far], sizes, axis=0)).any(axis=1)
-    widths = np.full(len(used), points.shape[1])
-    return {
-        "centre": used,
-        "size": sizes,
-        "n_moved": np.bincount(labels[moved], minlength=len(centres))[used],
-        "lowest_id": np.minimum.reduceat(ids[order], starts),
-        "is_mixed": np.logical_or.reduceat(differs, starts),
-        "far_gap": gaps[far],
-        "far_point": to_lists(points[far].ravel(), widths),
-        "total": to_lists(cluster_sums(points, labels, len(centres))[used].ravel(), widths),
-    }
-
-
-def cluster(
-    points: np.ndarray, n_clusters: int, seed: int, tolerance: float = 0.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and labels that leave at most a share ``tolerance`` nearer to another cluster's mean.
-
-    No cluster is empty. There are fewer than ``n_clusters`` only if there are fewer distinct points.
-    """
-    stride = len(points) // WARM_START_POINTS
-    if stride > 1:
-        centres, _ = cluster(np.ascontiguousarray(points[::stride]), n_clusters, seed, tolerance)
-        if len(centres) == n_clusters:
-            return _settle(points, centres, tolerance)
-    starts = FEW_POINTS_STARTS if 0 < len(points) - n_clusters <= FEW_POINTS else 1
-    seeds = [_spread_seeds(points, n_clusters, seed + start) for start in range(starts)]
-    runs = [_settle(points, centres, tolerance) for centres in seeds]
-    return min(runs, key=lambda run: squared_lengths(points - run[0][run[1]]).sum())
-
-
-def _spread_seeds(points: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
-    """Greedy k-means++: of a few points drawn by squared distance, keep the one that helps most."""
-    random = np.random.default_rng(seed)
-    columns, lengths = np.ascontiguousarray(points.T), squared_lengths(points)
-    chosen = [random.integers(len(points))]
-    gaps = np.full(len(points), np.inf)
-    for draws in random.random((n_clusters - 1, 3 + int(np.log(n_clusters)))):
-        gaps = np.minimum(gaps, ((columns - points[chosen[-1], :, None]) ** 2).sum(axis=0))
-        totals = gaps.cumsum()
-        if totals[-1] == 0:
-            break
-        drawn = totals.searchsorted(draws * totals[-1], side="right")
-        new_gaps = lengths - 2 * points[drawn] @ columns + lengths[drawn, None]
-        left = np.minimum(new_gaps, gaps).sum(axis=1)
-        chosen.append(drawn[np.argmax(left <= left.min() + 1e-9 * totals[-1])])
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration. A cluster that runs empty restarts at the point that is served worst."""
-    n_clusters = len(centres)
-    labels = nearest(points, centres)
-    sizes = np.bincount(labels, minlength=n_clusters)
-    for _ in range(MAX_PASSES):
-        means = cluster_sums(points, labels, n_clusters) / np.maximum(sizes, 1)[:, None]
-        relabelled = nearest(points, means)
-        n_moved = np.count_nonzero(relabelled != labels)
-        if n_moved <= tolerance * len(points):
-            return (centres if n_moved else means), labels
-        for _ in range(n_clusters):
-            sizes = np.bincount(relabelled, minlength=n_clusters)
-            if sizes.all():
-                break
-            means[sizes.argmin()] = points[squared_lengths(points - means[relabelled]).argmax()]
-            relabelled = nearest(points, means)
-        centres, labels = means, relabelled
-    return centres, labels
+
+def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
+    """A number between 0 and 1 for each id. The constants are those of the SplitMix64 generator."""
+    bits = ids.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return (((bits ^ bits >> 31) >> 12) + 0.5) / 2**52

@@ -4,11 +4,10 @@ A table of points has ``group`` (an int, such as a month's number), ``point_id``
 its group), ``history`` (an int) and ``features``. A ``Fit`` clusters those points of a group that
 have enough history, so trials with different lookbacks share one copy of the points.
 
-Each fit's points are counted first. Fits of at most ``task_points`` are finished inside one task
-each, all in one Spark job. A larger one gets only its starting centres there, from a sample: its
-components come from an aggregate over all its points, and Lloyd passes over all of them settle it.
-Only models leave the executors. They take a few kilobytes per month and fit, whatever the number of
-securities.
+A fit is a series of passes over all its points, the same at every size. The points are counted first.
+Fits of at most ``task_points`` make their passes inside a task, all in one Spark job. For larger ones
+each pass is a Spark job, which they share, and which reads the points where they lie. Only models leave
+the executors. They take a few kilobytes per month and fit, whatever the number of securities.
 """
 
 from collections import defaultdict
@@ -20,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfolio.functions.numeric import hash_fraction
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
 from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit
+from panelfolio.kernels.components import Projection, Spread
+from panelfolio.kernels.kmeans import Answer, Draw, Points, Tally
 from panelfolio.operators.features import measure_spreads
 from panelfolio.operators.joins import join_lookup
-from panelfolio.operators.lloyd import Settling, settle
+from panelfolio.operators.reduction import reduce_batches
 from panelfolio.sources.tables import arrow_schema, small_table
 
 TASK_POINTS = 100_000
-# About this many points are clustered per partition, counting a point once for each of its fits.
-PARTITION_WORK = 1_000_000
+# About this many points are clustered per task, counting a point once for each of its fits.
+TASK_WORK = 500_000
 
 # By group, and by slot: the fit's position in the group's list. A fit without points has no model.
 Models = dict[int, dict[int, ClusterModel]]
@@ -60,17 +60,14 @@ def fit_clusters(
     sizes = defaultdict(dict)
     for group, history, count in sorted(points.groupBy("group", "history").count().collect()):
         sizes[group][history] = count
-    tasks = [task for at in sizes for task in _plan(at, fits_of(at), sizes[at], task_points)]
+    tasks = [task for at in sizes for task in plan_fits(at, fits_of(at), sizes[at], task_points)]
     tasks.sort(key=lambda task: -task.work)
+    small = [task for task in tasks if task.n_points <= task_points]
+    large = [task for task in tasks if task.n_points > task_points]
 
-    models, large = defaultdict(dict), {}
-    for task, slot, model in _fit_in_tasks(points, width, tasks):
-        models[task.group][slot] = model
-        if task.share < 1:
-            large[task.group, slot] = Settling(task.group, task.fits[slot], model)
-    settle(points, width, list(large.values()))
-    for (group, slot), settled in large.items():
-        models[group][slot] = settled.model
+    models = defaultdict(dict)
+    for group, slot, model in [*_fit_in_tasks(points, small), *_fit_across_tasks(points, width, large)]:
+        models[group][slot] = model
     return dict(models)
 
 
@@ -106,83 +103,125 @@ def assign_clusters(points: DataFrame, width: int, fit: Fit) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Task:
-    """The fits that one task makes, by slot. It gets a ``share`` of their ``n_points`` points."""
+class FitTask:
+    """Some fits of one group, by slot, that are made from one copy of its ``n_points`` points."""
 
     group: int
     fits: dict[int, Fit]
     n_points: int
-    share: float
 
     @property
     def min_history(self) -> int:
+        """The history that a point needs to take part in any of the fits."""
         return min(fit.min_history for fit in self.fits.values())
 
     @property
-    def work(self) -> float:
-        return self.n_points * self.share * len(self.fits)
+    def work(self) -> int:
+        """The points, counted once per fit."""
+        return self.n_points * len(self.fits)
 
 
-def _plan(group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit: int) -> Iterator[_Task]:
-    """One task for all of a group's small fits, and one sample for each set of points too large."""
-    by_size = defaultdict(dict)
-    for slot, fit in enumerate(fits):
-        by_size[sum(n for history, n in sizes.items() if history >= fit.min_history)][slot] = fit
-    small = [size for size in by_size if 0 < size <= limit]
-    if small:
-        together = {slot: fit for size in small for slot, fit in by_size[size].items()}
-        yield _Task(group, together, max(small), share=1.0)
-    for size, large in by_size.items():
-        if size > limit:
-            yield _Task(group, large, size, share=limit / size)
+def plan_fits(group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit: int) -> list[FitTask]:
+    """Cut a group's fits, in order of lookback, into tasks of bounded work.
 
-
-def _points_by_task(points: DataFrame, tasks: Mapping[int, _Task]) -> DataFrame:
+    ``sizes`` counts the points by history. Fits over ``limit`` stay together if they share their points.
+    """
+    tasks = []
+    for slot, fit in sorted(enumerate(fits), key=lambda numbered: numbered[1].min_history):
+        size = sum(count for history, count in sizes.items() if history >= fit.min_history)
+        last = tasks[-1] if tasks else None
+        if not size:
+            break
+        if last and (size == last.n_points if last.n_points > limit else last.work < TASK_WORK):
+            last.fits[slot] = fit
+        else:
+            tasks.append(FitTask(group, {slot: fit}, size))
+    return tasks
+
+
+def _points_by_task(points: DataFrame, tasks: Sequence[FitTask]) -> DataFrame:
     listing = small_table(
         points.sparkSession,
-        [(number, task.group, task.min_history, task.share) for number, task in tasks.items()],
-        "task int, group int, min_history int, share double",
+        [(number, task.group, task.min_history) for number, task in enumerate(tasks)],
+        "task int, group int, min_history int",
     )
     joined = join_lookup(points, listing, ["group"], len(tasks), spread_by="point_id")
     return joined.where("history >= min_history")
 
 
-def _fit_in_tasks(
-    points: DataFrame, width: int, tasks: Sequence[_Task]
-) -> list[tuple[_Task, int, ClusterModel]]:
-    """Run every task's fits on its points, or on their sample, and collect the models."""
+def _fit_in_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple[int, int, ClusterModel]]:
+    """Bring each task its points. Fits with the same lookback share one decomposition."""
     if not tasks:
-        return []
-    sampled = {
-        number: task
-        for number, task in enumerate(tasks)
-        if task.share < 1 and any(fit.variance for fit in task.fits.values())
-    }
-    spreads = measure_spreads(_points_by_task(points, sampled), "task", width) if sampled else {}
+        return
     fits = [task.fits for task in tasks]
     schema = f"task int, slot int, {MODEL_SCHEMA}"
     fields = arrow_schema(schema)
 
     def fit_task(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number, table = key[0].as_py(), table.sort_by("point_id")
-        matrix, history = to_matrix(table["features"]), table["history"].to_numpy()
-        records = []
+        matrix, ids = to_matrix(table["features"]), table["point_id"].to_numpy()
+        records, lookback = [], None
         for slot, fit in fits[number].items():
-            model = fit.run(matrix[history >= fit.min_history], spreads.get(number))
-            records.append({"task": number, "slot": slot, **model.to_record()})
+            if fit.min_history != lookback:
+                lookback, members = fit.min_history, table["history"].to_numpy() >= fit.min_history
+                inputs = matrix[members], ids[members], Spread.of(matrix[members])
+            records.append({"task": number, "slot": slot, **fit.run(*inputs).to_record()})
         return pa.Table.from_pylist(records, fields)
 
     cores = points.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, int(sum(task.work for task in tasks) / PARTITION_WORK))
+    partitions = max(cores, sum(task.work for task in tasks) // TASK_WORK)
     fitted = (
-        _points_by_task(points, dict(enumerate(tasks)))
-        .where(f"{hash_fraction('point_id')} < share")
-        .select("task", "point_id", "history", "features")
+        _points_by_task(points, tasks)
+        .selectExpr("task", "bigint(point_id) AS point_id", "history", "features")
         .repartitionById(min(partitions, len(tasks)), "task")
         .groupBy("task")
         .applyInArrow(fit_task, schema)
     )
-    return [
-        (tasks[record["task"]], record["slot"], ClusterModel.from_record(record))
-        for record in fitted.toArrow().to_pylist()
+    for record in fitted.toArrow().to_pylist():
+        yield tasks[record["task"]].group, record["slot"], ClusterModel.from_record(record)
+
+
+def _fit_across_tasks(
+    points: DataFrame, width: int, tasks: Sequence[FitTask]
+) -> Iterator[tuple[int, int, ClusterModel]]:
+    """Answer the next pass of every unfinished fit with one Spark job, until none is left."""
+    if not tasks:
+        return
+    spreads = measure_spreads(_points_by_task(points, tasks), "task", width)
+    fits = [
+        (task.group, slot, fit, spreads[number].projection(fit.variance))
+        for number, task in enumerate(tasks)
+        for slot, fit in task.fits.items()
     ]
+    plans = [fit.passes(projection) for _, _, fit, projection in fits]
+    answers = dict.fromkeys(range(len(fits)))
+    while answers:
+        passes = {}
+        for number, answer in answers.items():
+            try:
+                passes[number] = plans[number].send(answer)
+            except StopIteration as end:
+                group, slot, fit, projection = fits[number]
+                yield group, slot, fit.model(projection, *end.value)
+        answers = _answer(points, fits, passes) if passes else {}
+
+
+def _answer(
+    points: DataFrame, fits: Sequence[tuple[int, int, Fit, Projection]], passes: Mapping[int, Draw | Tally]
+) -> dict[int, Answer]:
+    asking = defaultdict(list)
+    for number in passes:
+        group, _, fit, projection = fits[number]
+        asking[group].append((number, fit.min_history, projection))
+
+    def answer_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, Answer]]:
+        ids, history = batch["point_id"].to_numpy(), batch["history"].to_numpy()
+        matrix = to_matrix(batch["features"])
+        for group, rows in rows_by_key(batch["group"].to_numpy()):
+            for number, min_history, projection in asking[group]:
+                members = rows[history[rows] >= min_history]
+                yield number, passes[number].run(Points(projection.scores(matrix[members]), ids[members]))
+
+    wanted = points.where(F.col("group").isin(list(asking)))
+    wanted = wanted.selectExpr("group", "bigint(point_id) AS point_id", "history", "features")
+    return reduce_batches(wanted, answer_batch, lambda number, parts: passes[number].combine(parts))

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelfolio.kernels.arrays import to_matrix
 from panelfolio.kernels.cluster_model import Fit
-from panelfolio.operators.clustering import TASK_POINTS, cluster_labels, fit_clusters
+from panelfolio.operators.clustering import TASK_POINTS, cluster_labels, fit_clusters, plan_fits
 from panelfolio.operators.features import feature_vectors, reduce_features
+from panelfolio.sources.scratch import materialize
 from panelfolio.sources.tables import small_table
 from tests import brute_force
 from tests.support import month, records
@@ -100,6 +102,35 @@ def test_row_order_and_other_fits_change_nothing(points, clustered):
     assert np.stack(alone.labels)[:, 0].tolist() == np.stack(table.labels)[:, 0].tolist()
 
 
+def test_the_size_of_a_task_changes_no_label(points, clustered):
+    in_one_task = labelled(points, FITS, TASK_POINTS)
+    np.testing.assert_array_equal(np.stack(clustered[0].labels), np.stack(in_one_task.labels))
+
+
+@pytest.mark.parametrize("size", [12_500, 200_000])
+def test_a_few_extreme_securities_in_a_large_month_get_clusters_of_their_own(spark, size):
+    names = [f"r{at}" for at in range(8)]
+    ratios = [f"IF(id = {1001 * at + 7}, 1e6, 1 + randn({at}) / 10) AS r{at}" for at in range(8)]
+    keys = ["0 AS group", "id AS point_id", "0 AS history", "int(20 + id % 70) AS sic2"]
+    points = materialize(feature_vectors(spark.range(size).selectExpr(*keys, *ratios), names), "points")
+    models = fit_clusters(points, 9, lambda _: [Fit(15, 0.9)])
+    table = points.select("features", cluster_labels(models).alias("labels")).toArrow()
+    scores, labels = brute_force.principal_scores(to_matrix(table["features"]), 0.9)[0], table["labels"]
+    error, unsettled = brute_force.clustering_error(scores, to_matrix(labels)[:, 0])
+    assert unsettled <= 0.01
+    # The first 12,500 hold all the extreme ones, and the others add to the best error in proportion.
+    assert error <= 1.5 * brute_force.best_of_ten(scores[:12_500], 15) * size / 12_500
+
+
+def test_the_fits_of_a_large_month_are_spread_over_tasks_by_lookback():
+    fits = [Fit(1 + slot % 50, 0.5, min_history=2 + slot % 11) for slot in range(125)]
+    tasks = plan_fits(0, fits, {5: 10_000, 12: 90_000}, TASK_POINTS)
+    assert sorted(slot for task in tasks for slot in task.fits) == list(range(125))
+    assert max(len(task.fits) for task in tasks) <= 6
+    assert all(len({fit.min_history for fit in task.fits.values()}) <= 2 for task in tasks)
+    assert len(plan_fits(0, fits, {12: 1000}, TASK_POINTS)) == 1
+
+
 @pytest.mark.parametrize("settings", [(0, 0.5), (3, 0.0), (3, 1.0), (3, float("nan"))])
 def test_impossible_fits_are_refused(settings):
     with pytest.raises(ValueError):

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -19,6 +20,12 @@ shapes = st.tuples(st.integers(1, 60), st.integers(1, 4))
 lattices = arrays(float, shapes, elements=st.integers(-4, 4).map(lambda step: step / 7))
 
 
+def cluster(points: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    held = kmeans.Points(points, np.arange(len(points)))
+    centres, _ = kmeans.answer_here(kmeans.plan_passes(n_clusters, points.shape[1], 0, 0.0), held)
+    return centres, held.labels(centres)
+
+
 @repeatable
 @given(arrays(float, (5, 7), elements=st.floats(-1, 3) | st.just(np.nan), fill=st.nothing()))
 def test_summed_covariance_is_the_sum_of_the_pairwise_matrix(basket):
@@ -29,7 +36,7 @@ def test_summed_covariance_is_the_sum_of_the_pairwise_matrix(basket):
 @repeatable
 @given(lattices, st.integers(1, 12))
 def test_kmeans_settles_without_empty_clusters(points, n_clusters):
-    centres, labels = kmeans.cluster(points, n_clusters, seed=0)
+    centres, labels = cluster(points, n_clusters)
     assert len(centres) == len(set(labels)) == min(n_clusters, len(np.unique(points, axis=0)))
     assert (kmeans.nearest(points, centres) == labels).all()
     assert brute_force.clustering_error(points, labels)[1] == 0
@@ -38,19 +45,33 @@ def test_kmeans_settles_without_empty_clusters(points, n_clusters):
 @repeatable
 @given(lattices, st.integers(1, 12))
 def test_a_point_gets_the_same_cluster_in_any_batch(points, n_clusters):
-    centres, labels = kmeans.cluster(points, n_clusters, seed=0)
+    centres, labels = cluster(points, n_clusters)
     assert [kmeans.nearest(point[None], centres)[0] for point in points] == labels.tolist()
 
 
 def test_kmeans_tells_nearly_equal_points_apart():
     points = np.array([[0.5, 0.5], [0.5, 0.5 + 1e-12], [-0.3, 0.1]])
-    assert len(set(kmeans.cluster(points, 3, seed=0)[1])) == 3
+    assert len(set(cluster(points, 3)[1])) == 3
 
 
-def test_kmeans_finds_rare_points_that_its_warm_start_misses():
-    points = np.zeros((3 * kmeans.WARM_START_POINTS, 2))
+def test_kmeans_finds_two_rare_points_among_many_equal_ones():
+    points = np.zeros((9000, 2))
     points[1], points[2] = (1, 0), (0, 1)
-    assert len(set(kmeans.cluster(points, 3, seed=0)[1])) == 3
+    assert len(set(cluster(points, 3)[1])) == 3
+
+
+@pytest.mark.parametrize("size", [16, 18, 25, 60])
+def test_kmeans_is_near_the_best_of_ten_with_hardly_more_points_than_clusters(size):
+    for seed in range(5):
+        points = np.random.default_rng(seed).lognormal(size=(size, 3))
+        error, _ = brute_force.clustering_error(points, cluster(points, 15)[1])
+        assert error <= 1.15 * brute_force.best_of_ten(points, 15)
+
+
+def test_kmeans_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        cluster(np.random.default_rng(0).random((3000, 2)), 7)
 
 
 def test_the_kept_share_must_strictly_exceed_the_wanted_one():
