@@ -6,19 +6,18 @@ import numpy as np
 WORKING_SET = 1 << 20
 
 
-def summed_covariance(baskets: np.ndarray) -> np.ndarray:
-    """Per basket, the sum of all entries of its series' sample covariance matrix.
+def summed_covariance(baskets: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+    """Per basket, the sum of the sample covariances of its series with the ``others``, or themselves.
 
-    ``baskets`` is indexed by basket, series and month, with NaN for gaps. Each covariance uses the
-    months that its two series share. The sum is NaN if any two share fewer than two.
+    Both are indexed by basket, series and month, with NaN for gaps. Each covariance uses the months
+    that its two series share. The sum is NaN if any two share fewer than two.
     """
-    present = (~np.isnan(baskets)).astype(float)
-    values = np.where(present, baskets, 0.0)
-    n_baskets, n_series, _ = baskets.shape
-    step = max(1, WORKING_SET // (n_baskets * n_series))
-    total = np.zeros(n_baskets)
-    for start in range(0, n_series, step):
-        some, some_present = values[:, start : start + step], present[:, start : start + step]
+    own_present, own_values = _present_and_values(baskets)
+    present, values = (own_present, own_values) if others is None else _present_and_values(others)
+    step = max(1, WORKING_SET // (len(values) * values.shape[1]))
+    total = np.zeros(len(values))
+    for start in range(0, baskets.shape[1], step):
+        some, some_present = own_values[:, start : start + step], own_present[:, start : start + step]
         shared = some_present @ present.mT
         shared[shared < 2] = np.nan
         centred = some @ values.mT - (some @ present.mT) * (some_present @ values.mT) / shared
@@ -54,3 +53,8 @@ def row_quantiles(values: np.ndarray, levels: list[float]) -> np.ndarray:
     counts = (~np.isnan(values)).sum(axis=1, keepdims=True)
     places = np.maximum(np.ceil(counts * np.array(levels)).astype(int) - 1, 0)
     return np.take_along_axis(np.sort(values, axis=1), places, axis=1)
+
+
+def _present_and_values(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    present = ~np.isnan(series)
+    return present.astype(float), np.where(present, series, 0.0)

@@ -3,7 +3,8 @@
 A basket's variance is the sum of its members' pairwise covariances, each over the months that the
 pair shares. Covariance is linear in each member, so members with the same gaps can be added up
 first. That leaves one series per pattern of gaps: usually a handful, and at most ``2 ** months``
-however wide the basket is. No pair of members is ever formed.
+however wide the basket is. Where long lookbacks make that bound too loose for one task, the patterns
+are cut into blocks, and each pair of blocks is summed by a task of its own.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from panelfolio.functions.vectors import entries, pack
 from panelfolio.kernels.arrays import stacks_by_length, to_matrix
 from panelfolio.kernels.returns import summed_covariance
-from panelfolio.operators.joins import join_lookup
-from panelfolio.sources.scratch import materialize_and_measure
+from panelfolio.operators.joins import join_hot, join_lookup
+from panelfolio.sources.scratch import materialize, materialize_and_measure
+
+BLOCK_PATTERNS = 4096
 
 
 def total_names(months: int) -> list[str]:
@@ -47,23 +50,47 @@ def basket_totals(members: DataFrame, keys: Sequence[str], months: int) -> DataF
     return described.groupBy(*keys, "gaps").agg(*[F.expr(f"{sql} AS {name}") for sql, name in named])
 
 
-def basket_statistics(totals: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
+def basket_statistics(
+    totals: DataFrame, keys: Sequence[str], months: int, block_patterns: int = BLOCK_PATTERNS
+) -> DataFrame:
     """Per basket of :func:`basket_totals`: ``n_members, mean_ret, volatility, sharpe``.
 
     Volatility is null if two members share under two months or the covariances sum to less than 0.
     The Sharpe ratio is monthly, and null without volatility.
     """
+    figures = [
+        F.expr("sum(n_members) AS n_members"),
+        F.expr("try_divide(sum(sum_of_means), sum(n_means)) AS mean_ret"),
+    ]
+    series = F.collect_list(pack(_month_names(months))).alias("series")
+    if 2**months <= block_patterns:
+        baskets = totals.groupBy(*keys).agg(*figures, series)
+        baskets = baskets.withColumn("summed", _summed_within("series")).drop("series")
+    else:
+        totals = materialize(totals, "patterns")
+        parts = block_pairs(totals, keys, series, block_patterns)
+        parts = parts.select(*keys, _summed_between("series", "others").alias("part"))
+        rows = totals.unionByName(parts, allowMissingColumns=True)
+        baskets = rows.groupBy(*keys).agg(*figures, F.sum("part").alias("summed"))
     return (
-        totals.groupBy(*keys)
-        .agg(
-            F.expr("sum(n_members) AS n_members"),
-            F.expr("try_divide(sum(sum_of_means), sum(n_means)) AS mean_ret"),
-            F.collect_list(pack(_month_names(months))).alias("series"),
-        )
-        .withColumn("volatility", _pooled_deviation("series") / F.col("n_members"))
+        baskets.withColumn("volatility", F.expr("nanvl(sqrt(summed), NULL) / n_members"))
         .withColumn("sharpe", F.expr("try_divide(mean_ret, volatility)"))
-        .drop("series")
+        .drop("summed")
+    )
+
+
+def block_pairs(totals: DataFrame, keys: Sequence[str], series: Column, block_patterns: int) -> DataFrame:
+    """Each two blocks of a basket's patterns, both ways round, as ``series`` and ``others``."""
+    counts = totals.groupBy(*keys).agg(F.ceil(F.count("*") / block_patterns).alias("_blocks"))
+    blocks = (
+        join_hot(totals, counts, keys, spread_by="gaps")
+        .groupBy(*keys, "_blocks", F.expr("pmod(xxhash64(gaps), _blocks) AS _block"))
+        .agg(series)
     )
+    every = "explode(sequence(0, _blocks - 1))"
+    left = blocks.selectExpr(*keys, "_block AS _left", f"{every} AS _right", "series")
+    right = blocks.selectExpr(*keys, f"{every} AS _left", "_block AS _right", "series AS others")
+    return left.join(right.hint("merge"), [*keys, "_left", "_right"])
 
 
 def basket_sharpe(members: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
@@ -111,14 +138,25 @@ def _month_names(months: int) -> list[str]:
     return [f"month_{back}" for back in range(months)]
 
 
-def _pooled_deviation(series: str) -> Column:
-    """The square root of the summed covariances of a list of series; null if there is none."""
+def _summed_within(series: str) -> Column:
+    """The summed covariances within a list of series; NaN if one is undefined."""
 
     @F.arrow_udf("double")
-    def pooled_deviation(baskets: pa.Array) -> pa.Array:
-        variances = np.empty(len(baskets))
+    def summed_within(baskets: pa.Array) -> pa.Array:
+        sums = np.empty(len(baskets))
         for rows, stack in stacks_by_length(baskets, to_matrix(baskets.flatten())):
-            variances[rows] = summed_covariance(stack)
-        return pa.array(np.sqrt(np.abs(variances)), mask=~(variances >= 0))
+            sums[rows] = summed_covariance(stack)
+        return pa.array(sums)
+
+    return summed_within(series)
+
+
+def _summed_between(series: str, others: str) -> Column:
+    """The summed covariances between two lists of series; NaN if one is undefined."""
+
+    @F.arrow_udf("double")
+    def summed_between(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = ([to_matrix(one.values)[None] for one in pair] for pair in zip(lefts, rights, strict=True))
+        return pa.array([summed_covariance(*pair)[0] for pair in pairs], pa.float64())
 
-    return pooled_deviation(series)
+    return summed_between(series, others)

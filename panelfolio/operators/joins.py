@@ -1,4 +1,4 @@
-"""Joins of a large table to a lookup table whose keys are few, and so may be hot."""
+"""Joins of a large table to a lookup table, on keys that may be hot."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 SALTS = 64
+HOT_SPLITS = 256
 
 
 def join_by_month(
@@ -37,3 +38,16 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def join_hot(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup of any size, on keys of which one may hold most of ``rows``. These are read twice.
+
+    Each key is split by a hash of ``spread_by``. A lookup row is copied only to the splits that occur,
+    so keys with a single row cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(HOT_SPLITS)))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
