@@ -1,12 +1,17 @@
-"""How well clusters fit their month, and how long they last."""
+"""How well clusters fit their month, how far apart they lie, and how long they last."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import NEGLIGIBLE, finite
 from panelfolio.functions.vectors import entries
+from panelfolio.kernels.arrays import rows_by_key, to_matrix
 from panelfolio.kernels.cluster_model import Fit
+from panelfolio.kernels.kmeans import squared_lengths
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.clustering import cluster_labels, fit_clusters
 from panelfolio.operators.features import component_scores
@@ -55,6 +60,45 @@ def cluster_count_curve(
     )
 
 
+def with_silhouettes(clustered: DataFrame, width: int) -> DataFrame:
+    """Add each point's ``own_distance``, ``other_distance`` and the ``silhouette`` between them.
+
+    Those are its mean squared distances to the other members of its ``cluster``, and to the members of
+    the nearest other one in its ``group``; null where there are none. Such a mean is the distance to the
+    members' mean plus their variance, so no pairs are formed. ``clustered`` is read twice.
+    """
+    values = entries("features", width)
+    moments = clustered.groupBy("group", "cluster").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"array({', '.join(f'avg({value})' for value in values)}) AS mean"),
+        F.expr(f"{' + '.join(f'var_pop({value})' for value in values)} AS variance"),
+    )
+    moments = moments.toArrow().sort_by("cluster")
+    clusters_of, means = dict(rows_by_key(moments["group"].to_numpy())), to_matrix(moments["mean"])
+    sizes, variances = moments["size"].to_numpy(), moments["variance"].to_numpy()
+    without_itself = sizes / np.where(sizes > 1, sizes - 1, np.nan)
+
+    @F.arrow_udf("struct<own_distance double, other_distance double>")
+    def mean_distances(groups: pa.Array, labels: pa.Array, features: pa.Array) -> pa.Array:
+        matrix, found = to_matrix(features), np.empty((2, len(groups)))
+        for group, rows in rows_by_key(groups.to_numpy()):
+            points, clusters, own = matrix[rows], clusters_of[group], labels.to_numpy()[rows]
+            gaps = np.array([squared_lengths(points - means[at]) + variances[at] for at in clusters])
+            found[0, rows] = gaps[own, range(len(rows))] * without_itself[clusters[own]]
+            gaps[own, range(len(rows))] = np.inf
+            found[1, rows] = gaps.min(axis=0)
+        return pa.StructArray.from_arrays(list(found), ["own_distance", "other_distance"])
+
+    larger = "greatest(own_distance, other_distance)"
+    silhouette = f"IF({larger} < {NEGLIGIBLE}, 0D, (other_distance - own_distance) / {larger})"
+    return (
+        clustered.withColumn("distances", mean_distances("group", "cluster", "features"))
+        .select(*clustered.columns, "distances.*")
+        .withColumns({name: finite(name) for name in ("own_distance", "other_distance")})
+        .withColumn("silhouette", F.expr(f"coalesce({silhouette}, 0D)"))
+    )
+
+
 def cluster_stability(clusters: DataFrame, dates: Calendar) -> DataFrame:
     """Per date, the pairs of securities that share a cluster now, on the date before, and on both.
 

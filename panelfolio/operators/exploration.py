@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
+from panelfolio.kernels.arrays import to_matrix
+from panelfolio.kernels.least_squares import solve, triangle
 from panelfolio.operators.calendar import Calendar, Schedule
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.features import covariance_rows, measure_spreads
+from panelfolio.operators.features import covariance_rows
+from panelfolio.operators.joins import join_hot
 from panelfolio.operators.ranking import count_ahead
+from panelfolio.operators.reduction import reduce_batches
 from panelfolio.operators.snapshots import rebalance_snapshots
 
 # The size of a KLL sketch. At this one, 99 in 100 estimates are within 0.04% of their true rank.
@@ -107,7 +111,7 @@ def rank_correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     returns = examples.groupBy("buy_date", "actual").agg(F.count("*").alias("n"))
     return_ranks = _centred_ranks(returns, ["buy_date"], "actual").select("buy_date", "actual", "rank")
     values = (
-        examples.join(return_ranks, ["buy_date", "actual"])
+        join_hot(examples, return_ranks, ["buy_date", "actual"], spread_by="permno")
         .selectExpr("buy_date", "rank", "posexplode(ratios) AS (position, value)")
         .groupBy("buy_date", "position", "value")
         .agg(
@@ -141,25 +145,20 @@ class LinearModel(NamedTuple):
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
 
-def fit_linear_model(examples: DataFrame, width: int) -> LinearModel | None:
-    """Least squares from one aggregate over the examples; ``None`` if there are none.
+def fit_linear_model(examples: DataFrame) -> LinearModel | None:
+    """Least squares, from a small QR factor per batch, merged in a tree; ``None`` without examples.
 
     Where ratios are collinear, the coefficients with the least sum of squares are taken.
     """
-    vectors = examples.selectExpr("0 AS everything", "array_append(ratios, actual) AS features")
-    spread = measure_spreads(vectors, "everything", width + 1).get(0)
-    if spread is None:
+    factors = reduce_batches(
+        examples.selectExpr("concat(array(1D), ratios, array(actual)) AS terms"),
+        lambda batch: [(0, triangle(to_matrix(batch["terms"])))],
+        lambda _, parts: triangle(np.vstack(parts)),
+    )
+    if not factors:
         return None
-    covariance, with_target = spread.covariance[:-1, :-1], spread.covariance[:-1, -1]
-    # Collinearity is measured on correlations, so that no ratio is lost to another's units.
-    scale = np.sqrt(np.diag(covariance))
-    scale[scale == 0] = 1
-    strengths, directions = np.linalg.eigh(covariance / np.outer(scale, scale))
-    directions, real = directions / scale[:, None], strengths > 1e-12
-    weights = directions[:, real] @ (directions[:, real].T @ with_target / strengths[real])
-    idle, _ = np.linalg.qr(directions[:, ~real])
-    weights -= idle @ (idle.T @ weights)
-    return LinearModel(float(spread.mean[-1] - weights @ spread.mean[:-1]), weights.tolist())
+    intercept, weights = solve(factors[0])
+    return LinearModel(intercept, weights.tolist())
 
 
 def _read_sketches(

@@ -57,7 +57,7 @@ def forecast_returns(panels: Panels, cutoff: date, output_dir: str) -> DataFrame
     """
     examples = forecast_examples(panels).withColumn("segment", segment("sell_date", cutoff))
     examples = materialize(examples, "examples")
-    model = fit_linear_model(examples.where("segment = 'train'"), len(panels.ratio_names))
+    model = fit_linear_model(examples.where("segment = 'train'"))
     predicted, terms = F.lit(None).cast("double"), []
     if model:
         predicted = model.prediction()

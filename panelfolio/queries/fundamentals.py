@@ -13,7 +13,7 @@ from panelfolio.plans import models
 from panelfolio.queries import inputs
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 from panelfolio.sources.tables import read_table
-from panelfolio.study import INITIAL, TRAINING_CUTOFF
+from panelfolio.study import INITIAL, TRAINING_CUTOFF, TUNED
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,15 @@ def cluster_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_quality.cluster_count_curve(points, width, [1, 2, 5, 10, 15, 25, 50], INITIAL.v)
 
 
+def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tuned strategy's clusters, found on few components, differ in all their features."""
+    points, width = _monthly_points(inputs.ratios(spark, data_dir))
+    clustered = assign_clusters(points, width, Fit(TUNED.k, TUNED.v))
+    return cluster_quality.with_silhouettes(clustered, width).select(
+        "date", "permno", "n_clusters", "cluster", "own_distance", "other_distance", "silhouette"
+    )
+
+
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the monthly clusters persist from one month to the next."""
     clusters, (dates,) = materialize_and_measure(

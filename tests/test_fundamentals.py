@@ -1,6 +1,7 @@
 """The jobs on ratios whose results have no SQL form, against brute force on the sample tables."""
 
 from collections import Counter
+from fractions import Fraction
 from functools import partial
 from math import comb
 
@@ -36,6 +37,7 @@ def results(spark, output_dir) -> dict[str, pd.DataFrame]:
         "clusters": fundamentals.fundamental_clusters,
         "curve": fundamentals.cluster_count_curve,
         "stability": fundamentals.cluster_stability,
+        "separation": fundamentals.cluster_separation,
         "peers": fundamentals.approx_fundamental_peers,
         "pooled": partial(fundamentals.pooled_cluster_model, output_dir=output_dir),
         "forecasts": partial(fundamentals.ratio_return_model, output_dir=output_dir),
@@ -126,6 +128,18 @@ def test_stability_counts_the_pairs_of_those_same_clusters(results):
         assert row.agreement == pytest.approx(pairs[2] / (pairs[0] + pairs[1] - pairs[2]))
 
 
+def test_silhouettes_are_those_of_all_pairs(results, vectors):
+    for day, found in results["separation"].groupby("date"):
+        features, labels = np.stack(vectors.features[vectors.date == day]), found.cluster.to_numpy()
+        members = labels[:, None] == np.arange(25)
+        sums = brute_force.squared_distances(features, features) @ members
+        with np.errstate(invalid="ignore"):
+            own = sums[members] / (members.sum(axis=0)[labels] - 1)
+        other = np.where(members, np.inf, sums / members.sum(axis=0)).min(axis=1)
+        expected = np.column_stack([own, other, np.nan_to_num((other - own) / np.maximum(own, other))])
+        np.testing.assert_allclose(found[["own_distance", "other_distance", "silhouette"]], expected)
+
+
 def test_the_pooled_model_labels_later_months_by_the_training_means(spark, results, vectors, output_dir):
     found, features = results["pooled"], np.stack(vectors.features)
     train = found.segment == "train"
@@ -181,6 +195,27 @@ def test_forecasts_are_those_of_least_squares_on_the_training_rows(spark, result
 def test_tied_linear_models_take_the_smallest_coefficients(spark):
     rows = [([x, 2 * x, 0.1], 1 + 5 * x) for x in (0.3, 1.0, 2.5, 4.0)]
     examples = small_table(spark, rows, "ratios array<double>, actual double")
-    model = fit_linear_model(examples, 3)
+    model = fit_linear_model(examples)
     assert [model.intercept, *model.coefficients] == pytest.approx([1, 1, 2, 0])
-    assert fit_linear_model(examples.limit(0), 3) is None
+    assert fit_linear_model(examples.limit(0)) is None
+
+
+@pytest.mark.parametrize("extreme", [1e9, 1e12])
+def test_a_row_that_is_extreme_in_two_ratios_leaves_the_model_exact(spark, extreme):
+    random = np.random.default_rng(2)
+    design = np.column_stack([np.ones(400), random.normal(15, 5, (400, 3))])
+    actual = design @ [0.01, 0.002, -0.003, 0.001] + random.normal(0, 0.05, 400)
+    design[123, 1:3] = extreme
+    exact = np.vectorize(Fraction)(np.column_stack([design, actual]))
+    normal = exact[:, :-1].T @ exact
+    for pivot in range(4):
+        row = normal[pivot] / normal[pivot, pivot]
+        normal -= np.outer(normal[:, pivot], row)
+        normal[pivot] = row
+    rows = zip(range(400), design[:, 1:].tolist(), actual, strict=True)
+    examples = small_table(spark, rows, "id int, ratios array<double>, actual double")
+    predicted = tuples(examples.select("id", fit_linear_model(examples).prediction()))
+    expected = (exact[:, :-1] @ normal[:, -1]).astype(float)
+    # The extreme row's forecast is a difference of two huge terms, and can't be finer than their last bits.
+    last_bits = 4 * np.spacing(design @ np.abs(normal[:, -1]).astype(float))
+    assert (np.abs([value for _, value in predicted] - expected) <= np.maximum(1e-6, last_bits)).all()
