@@ -6,23 +6,25 @@ aggregates and skew-aware joins. The one window runs over a portfolio's distinct
 """
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import finite
+from panelfolio.functions.statistics import total_growth
 from panelfolio.operators.baskets import basket_sharpe
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.joins import join_by_month
+from panelfolio.operators.joins import join_by_month, join_hot
 from panelfolio.operators.portfolio import holding_returns, portfolio_returns
 from panelfolio.operators.snapshots import price_histories
 from panelfolio.sources.scratch import materialize
 
 PORTFOLIO = ["portfolio_id"]
 REBALANCE = ["portfolio_id", "buy_date"]
+# A portfolio worth less than this is ruined, and so little trading is rounding noise.
+DUST = 1e-9
 
 
 def positions(allocations: DataFrame) -> DataFrame:
@@ -43,8 +45,9 @@ class Book:
         periods = materialize(_periods(allocations), "periods")
         return cls(periods, materialize(positions(allocations).join(periods, REBALANCE), "holdings"))
 
-    def during(self, first: date, last: date) -> "Book":
-        """The periods that earn any date from ``first`` to ``last``."""
+    def during(self, months: Calendar) -> "Book":
+        """The periods that reach into the span of some months."""
+        first, last = min(months.dates, default=None), max(months.dates, default=None)
         overlaps = (F.col("sell_date") >= first) & (F.col("buy_date") < last)
         return Book(self.periods.where(overlaps), self.holdings.where(overlaps))
 
@@ -89,6 +92,47 @@ def turnover(book: Book) -> DataFrame:
     return book.periods.select(REBALANCE).join(trades, REBALANCE, "left").fillna(0)
 
 
+def drift_and_costs(book: Book, prices: DataFrame, price_dates: Calendar, cost: float) -> DataFrame:
+    """Per period, what positions earn if they are left alone, and what it costs to trade into them.
+
+    ``gross_factor`` is the portfolio's growth over the period. ``traded`` is how far its weights lie from
+    those that the period before had drifted to. ``net_factor`` pays ``cost`` for each unit of that, and
+    ``net_growth`` compounds it. The last period's positions are not sold.
+    """
+    period = [*REBALANCE, "sell_date"]
+    grown = (
+        holding_returns(book.holdings, prices, price_dates)
+        .unionByName(book.holdings, allowMissingColumns=True)
+        .groupBy(*period, "permno")
+        .agg(F.max("weight").alias("weight"), total_growth().alias("factor"))
+    )
+    grown = materialize(grown, "grown")
+    gross = (
+        grown.unionByName(book.periods, allowMissingColumns=True)
+        .groupBy(period)
+        .agg(F.expr("1 + coalesce(sum(weight * (factor - 1)), 0D) AS gross_factor"))
+    )
+    gross = materialize(gross, "gross")
+    closing = f"IF(gross_factor < {DUST}, 0D, weight * factor / gross_factor)"
+    trades = (
+        join_hot(grown, gross, period, spread_by="permno")
+        .selectExpr(
+            *PORTFOLIO, "permno", f"stack(2, buy_date, weight, sell_date, -{closing}) AS (buy_date, step)"
+        )
+        .groupBy(*REBALANCE, "permno")
+        .agg(F.expr("abs(sum(step)) AS trade"))
+        .groupBy(REBALANCE)
+        .agg(F.sum("trade").alias("traded"))
+    )
+    so_far = Window.partitionBy(PORTFOLIO).orderBy("buy_date")
+    return (
+        gross.join(trades, REBALANCE, "left")
+        .withColumn("traded", F.expr(f"IF(traded >= {DUST}, traded, 0D)"))
+        .withColumn("net_factor", F.col("gross_factor") - cost * F.col("traded"))
+        .withColumn("net_growth", F.product("net_factor").over(so_far))
+    )
+
+
 def sector_attribution(
     book: Book, prices: DataFrame, price_dates: Calendar, sectors: DataFrame
 ) -> DataFrame:
@@ -98,8 +142,9 @@ def sector_attribution(
         .groupBy("portfolio_id", F.year("date").alias("year"), "permno")
         .agg(F.expr("count(*) AS months"), F.expr("sum(weight * ret) AS earned"))
     )
+    # Spark splits a hot key only if both sides are shuffled for the join, as a stored table is.
     return (
-        by_security.join(sectors, "permno", "left")
+        by_security.join(materialize(sectors, "sectors"), "permno", "left")
         .groupBy("portfolio_id", "year", F.expr("coalesce(string(sic2), 'unknown')").alias("sector"))
         .agg(
             F.expr("sum(months) AS position_months"),

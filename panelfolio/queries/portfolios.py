@@ -14,7 +14,7 @@ from panelfolio.queries import inputs
 from panelfolio.session import side_by_side
 from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.tables import read_table
-from panelfolio.study import FULL_CUTOFF, TRAINING_CUTOFF, TUNED
+from panelfolio.study import FULL_CUTOFF, TRADING_COST, TRAINING_CUTOFF, TUNED
 
 CURVES = ["growth", "drawdown", "rolling_sharpe"]
 
@@ -60,6 +60,12 @@ def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.turnover(Book.of(read_table(spark, data_dir, "allocations")))
 
 
+def trading_cost_backtest(spark: SparkSession, data_dir: str, cost: float = TRADING_COST) -> DataFrame:
+    """What every portfolio earns once positions drift between rebalances and each trade costs money."""
+    book, prices, dates = _book_and_prices(spark, data_dir, inputs.prices(spark, data_dir))
+    return allocations.drift_and_costs(book, prices, dates, cost)
+
+
 def sector_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every portfolio's yearly return into the contributions of sectors."""
     raw_prices = inputs.returns_and_sectors(read_table(spark, data_dir, "raw_prices"))

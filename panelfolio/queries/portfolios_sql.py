@@ -127,3 +127,28 @@ APPROX_CROWDED_SECURITIES = statement(
 SELECT year, permno, (sum(n) OVER (PARTITION BY year))::BIGINT AS year_positions, n AS n_positions
 FROM counts QUALIFY n * 200 >= year_positions""",
 )
+
+TRADING_COST_BACKTEST = statement(
+    prices(),
+    BOOK,
+    """
+grown AS (
+    SELECT portfolio_id, buy_date, sell_date, held.permno, weight, coalesce(product(1 + ret), 1) AS factor
+    FROM periods JOIN positions held USING (portfolio_id, buy_date)
+    LEFT JOIN prices ON prices.permno = held.permno AND date > buy_date AND date <= sell_date
+    GROUP BY ALL),
+gross AS (
+    SELECT portfolio_id, buy_date, sell_date, 1 + coalesce(sum(weight * (factor - 1)), 0) AS gross_factor
+    FROM periods LEFT JOIN grown USING (portfolio_id, buy_date, sell_date) GROUP BY ALL),
+closed AS (
+    SELECT portfolio_id, sell_date AS buy_date, permno,
+           IF(gross_factor < 1e-9, 0, weight * factor / gross_factor) AS closing
+    FROM grown JOIN gross USING (portfolio_id, sell_date)),
+trades AS (
+    SELECT portfolio_id, buy_date, sum(abs(coalesce(weight, 0) - coalesce(closing, 0))) AS amount
+    FROM positions FULL JOIN closed USING (portfolio_id, buy_date, permno) GROUP BY ALL),
+net AS (
+    SELECT gross.*, IF(amount >= 1e-9, amount, 0) AS traded, gross_factor - 0.001 * traded AS net_factor
+    FROM gross LEFT JOIN trades USING (portfolio_id, buy_date))""",
+    "SELECT *, product(net_factor) OVER (PARTITION BY portfolio_id ORDER BY buy_date) AS net_growth FROM net",
+)

@@ -18,9 +18,9 @@ class Instalments:
         self._markers = Folder(spark, path)
         self.n_finished = len(self._markers.names("_finished_*"))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, **options: object) -> DataFrame:
         """Write one table's part of the next instalment and return a scan of that part."""
-        return write_table(rows, f"{self._path}/{name}/instalment={self.n_finished + 1}")
+        return write_table(rows, f"{self._path}/{name}/instalment={self.n_finished + 1}", **options)
 
     def finish(self) -> None:
         """Make the parts written since the last call visible together."""

@@ -45,6 +45,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def mark(self, name: str) -> None:
         """Leave a marker. It has no content, so it cannot be half written."""
         self._files.create(self._child(name), True).close()

@@ -7,20 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelfolio.sources.changelog import ChangeLog, Merge
+from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import schema_text
 
+BATCH_BYTES = 64 << 30
 REPLAY_BATCHES = 3
 # A replayed batch gets one file per this many rows, until it has one for each core.
 FILE_ROWS = 25_000
 
 
 def read_feed(
-    spark: SparkSession, inbox: str, columns: Mapping[str, str], files_per_batch: int
+    spark: SparkSession, inbox: str, columns: Mapping[str, str], batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The files that arrive in a folder, as a stream with a declared schema."""
+    """The files that arrive under a folder, as a stream with a declared schema and bounded batches."""
     reader = spark.readStream.schema(schema_text(columns))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(inbox)
 
 
 def replay(
@@ -29,32 +32,36 @@ def replay(
     columns: Mapping[str, str],
     inbox: str,
     n_batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A stored table as a stream of about ``n_batches``, to backfill a streaming job.
+    """A stored table as a stream, to backfill a streaming job and to follow the table as it grows.
 
-    A table of many files is streamed where it lies. One with too few is first cut into smaller files
-    in ``inbox``. A later call finds them there, so a job that stopped goes on with the same files.
+    The stream always reads ``inbox``, so a checkpoint stays valid whatever becomes of the table. Each call
+    first copies there the files that are new or have changed, cut into about ``n_batches``, or more if
+    those would exceed ``batch_bytes``.
     """
-    table = spark.read.schema(schema_text(columns)).parquet(table_path)
-    n_files = len(table.inputFiles())
-    if n_files >= n_batches:
-        return read_feed(spark, table_path, columns, math.ceil(n_files / n_batches))
-
-    folder = Folder(spark, inbox)
-    if not folder.has("_filled"):
-        batch_rows = table.count() / n_batches
+    staged = Instalments(spark, inbox)
+    listing = spark.read.format("binaryFile").load(table_path).select("path", "length", "modificationTime")
+    if staged.n_finished:
+        listing = listing.exceptAll(staged.read("files").drop("instalment"))
+    paths = [file.path for file in staged.write("files", listing).collect()]
+    if paths or not staged.n_finished:
+        rows = spark.read.schema(schema_text(columns)).parquet(*paths)
+        batch_rows = rows.count() / n_batches
         files_per_batch = min(1 + batch_rows // FILE_ROWS, spark.sparkContext.defaultParallelism)
-        write_table(table, inbox, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
-        folder.mark("_filled")
-    return read_feed(spark, inbox, columns, math.ceil(len(folder.names("*.parquet")) / n_batches))
+        staged.write("rows", rows, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
+        staged.finish()
+    # Files are not quite even, and a batch ends before the one that would take it over its limit.
+    share = 1.2 * Folder(spark, f"{inbox}/rows/instalment={staged.n_finished}").size() / n_batches
+    return read_feed(spark, f"{inbox}/rows", columns, min(math.ceil(share), batch_bytes))
 
 
 class StreamJob(ABC):
     """Folds each batch of a stream into stored tables under ``output_dir``.
 
     No record is ever too late, so no watermark could bound a state store. The stored tables are the
-    state instead. After a stop Spark delivers the last batch again, and applying a batch twice
-    changes nothing.
+    state instead, and a batch appends only the rows that it changes. After a stop Spark delivers the
+    last batch again, which then replaces what it had appended.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -84,6 +91,10 @@ class StreamJob(ABC):
         self.start(*feeds, availableNow=True).awaitTermination()
         return self.result()
 
+    def table(self, name: str, schema: str, merge: Merge, sorted_by: str) -> ChangeLog:
+        """One of the job's keyed tables."""
+        return ChangeLog(self.spark, f"{self.output_dir}/{name}", schema, merge, sorted_by)
+
     def for_this_batch(self, rows: DataFrame) -> DataFrame:
         """Store rows that several steps read. The next batch takes their place, so none pile up."""
         return write_table(rows, f"{self.output_dir}/current_batch")

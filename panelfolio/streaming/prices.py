@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelfolio.functions.statistics import total_growth
 from panelfolio.operators.allocations import Book
-from panelfolio.operators.calendar import Calendar
+from panelfolio.operators.calendar import Calendar, earning_dates
 from panelfolio.operators.cleaning import (
     PANEL_KEY,
     accepted,
@@ -14,7 +14,7 @@ from panelfolio.operators.cleaning import (
     rejection_reason,
 )
 from panelfolio.session import side_by_side
-from panelfolio.sources.upserts import UpsertTable, by_hash, by_quarter
+from panelfolio.sources.changelog import last_batch_wins
 from panelfolio.streaming.feeds import StreamJob
 
 RECORD = [*PANEL_KEY, "record_id", "ret"]
@@ -25,17 +25,12 @@ def _accepted_returns(raw_prices: DataFrame) -> DataFrame:
     return accepted(price_records(raw_prices)).select(RECORD)
 
 
-def _latest_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_records(stored.unionByName(arrived))
-
-
 class PricePanelJob(StreamJob):
     """Keeps ``panel``, the winning record of each security and month, and ``rejected`` rows."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = f"{RECORD_SCHEMA}, delay_days int"
-        self._panel = UpsertTable(spark, f"{output_dir}/panel", by_quarter(), schema)
+        self._panel = self.table("panel", f"{RECORD_SCHEMA}, delay_days int", latest_records, "date")
 
     def prepare(self, raw_prices: DataFrame) -> DataFrame:
         """A rejected record keeps its ``raw`` row for the quarantine."""
@@ -52,7 +47,7 @@ class PricePanelJob(StreamJob):
         rejected = batch.where("reason IS NOT NULL").select("raw.*", "reason")
         side_by_side(
             self.spark,
-            lambda: self._panel.upsert(records, _latest_of),
+            lambda: self._panel.append(records, batch_id),
             lambda: self.append("rejected", rejected, batch_id),
         )
 
@@ -61,110 +56,138 @@ class PricePanelJob(StreamJob):
 
 
 class MarketReturnsJob(StreamJob):
-    """Keeps the ``benchmark`` as it stands now and as it was first reported."""
+    """Keeps the ``benchmark`` as it stands now and as it was first reported.
+
+    Only the months that a batch names are averaged again.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         reports = f"{RECORD_SCHEMA}, first_id bigint, first_ret double"
         benchmark = (
             "date date, n_securities bigint, n_restated bigint, n_returns bigint, "
-            "market_ret double, first_ret double"
+            "market_ret double, first_ret double, batch_id int"
         )
-        self._reports = UpsertTable(spark, f"{output_dir}/reports", by_quarter(), reports)
-        self._benchmark = UpsertTable(spark, f"{output_dir}/benchmark", by_quarter(), benchmark)
+        self._reports = self.table("reports", reports, self._first_and_latest, "date")
+        self._benchmark = self.table("benchmark", benchmark, last_batch_wins(["date"]), "date")
 
     def prepare(self, raw_prices: DataFrame) -> DataFrame:
         return _accepted_returns(raw_prices).selectExpr("*", "record_id AS first_id", "ret AS first_ret")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._reports.upsert(batch, self._first_and_latest).groupBy("date")
-        self._benchmark.replace_partitions(
-            months.agg(
-                F.expr("count(*) AS n_securities"),
-                F.expr("count_if(first_id < record_id) AS n_restated"),
-                F.expr("count(ret) AS n_returns"),
-                F.expr("avg(ret) AS market_ret"),
-                F.expr("avg(first_ret) AS first_ret"),
-            )
+        self._reports.append(batch, batch_id)
+        reports = self._reports.changes(batch_id).where(Calendar.of(batch).holds("date"))
+        months = self._first_and_latest(reports).groupBy("date")
+        benchmark = months.agg(
+            F.expr("count(*) AS n_securities"),
+            F.expr("count_if(first_id < record_id) AS n_restated"),
+            F.expr("count(ret) AS n_returns"),
+            F.expr("avg(ret) AS market_ret"),
+            F.expr("avg(first_ret) AS first_ret"),
+            F.lit(batch_id).alias("batch_id"),
         )
+        self._benchmark.append(benchmark, batch_id, is_merged=True)
 
     def result(self) -> DataFrame:
-        return self._benchmark.read()
+        return self._benchmark.read().drop("batch_id")
 
     @staticmethod
-    def _first_and_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived)
-            .groupBy(PANEL_KEY)
-            .agg(
-                F.expr("max(record_id) AS record_id"),
-                F.expr("max_by(ret, record_id) AS ret"),
-                F.expr("min(first_id) AS first_id"),
-                F.expr("min_by(first_ret, first_id) AS first_ret"),
-            )
+    def _first_and_latest(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(PANEL_KEY).agg(
+            F.expr("max(record_id) AS record_id"),
+            F.expr("max_by(ret, record_id) AS ret"),
+            F.expr("min(first_id) AS first_id"),
+            F.expr("min_by(first_ret, first_id) AS first_ret"),
         )
 
 
 class LatestMomentumJob(StreamJob):
     """Keeps each security's momentum over its latest ``months`` elapsed months in ``scores``.
 
-    A security's latest month only moves forward, so older records can never count again. They are
-    dropped, and the state stays at ``months`` rows per security.
+    Only the securities that a batch names are scored again. A security's latest month only moves
+    forward, so older records can never count again, and compaction drops them.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, months: int = 9):
         super().__init__(spark, output_dir)
         scores = "permno bigint, last_date date, n_rows bigint, n_returns bigint, momentum double"
         self._months = months
-        self._frames = UpsertTable(spark, f"{output_dir}/frames", by_hash("permno"), RECORD_SCHEMA)
-        self._scores = UpsertTable(spark, f"{output_dir}/scores", by_hash("permno"), scores)
+        self._frames = self.table("frames", RECORD_SCHEMA, self._latest_frames, "permno")
+        self._scores = self.table("scores", f"{scores}, batch_id int", last_batch_wins(["permno"]), "permno")
 
     def prepare(self, raw_prices: DataFrame) -> DataFrame:
         return _accepted_returns(raw_prices)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        securities = self._frames.upsert(batch, self._latest_frames).groupBy("permno")
-        self._scores.replace_partitions(
-            securities.agg(
-                F.max("date").alias("last_date"),
-                F.count("*").alias("n_rows"),
-                F.count("ret").alias("n_returns"),
-                F.when(F.count("*") == self._months, total_growth()).alias("momentum"),
-            )
+        self._frames.append(batch, batch_id)
+        records = self._frames.changes(batch_id).join(batch.select("permno").distinct(), "permno", "semi")
+        securities = self._latest_frames(records).groupBy("permno")
+        scores = securities.agg(
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_rows"),
+            F.count("ret").alias("n_returns"),
+            F.when(F.count("*") == self._months, total_growth()).alias("momentum"),
+            F.lit(batch_id).alias("batch_id"),
         )
+        self._scores.append(scores, batch_id, is_merged=True)
 
     def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().drop("batch_id")
 
-    def _latest_frames(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _latest_frames(self, records: DataFrame) -> DataFrame:
         age = F.expr("months_between(max(date) OVER (PARTITION BY permno), date)")
-        aged = _latest_of(stored, arrived).withColumn("age", age)
+        aged = latest_records(records).withColumn("age", age)
         return aged.where(F.col("age") < self._months).drop("age")
 
 
 class PortfolioReturnsJob(StreamJob):
     """Keeps the monthly ``returns`` of portfolios whose holdings are known beforehand.
 
-    The months that a batch affects are computed afresh from the winning records, so a restatement
-    replaces the earlier contribution exactly.
+    The months that a batch names are computed afresh from the winning records, so a restatement
+    replaces the earlier contribution exactly. A month's first batch writes it for all portfolios, and
+    later ones only for those that hold one of their securities.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, book: Book):
         super().__init__(spark, output_dir)
-        returns = "portfolio_id bigint, date date, n_priced bigint, ret double"
+        returns = "portfolio_id bigint, date date, n_priced bigint, ret double, batch_id int"
         self._book = book
-        self._panel = UpsertTable(spark, f"{output_dir}/panel", by_quarter(), RECORD_SCHEMA)
-        self._returns = UpsertTable(spark, f"{output_dir}/returns", by_quarter(), returns)
+        self._panel = self.table("panel", RECORD_SCHEMA, latest_records, "date")
+        self._returns = self.table("returns", returns, last_batch_wins(["portfolio_id", "date"]), "date")
 
     def prepare(self, raw_prices: DataFrame) -> DataFrame:
         return _accepted_returns(raw_prices)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        prices = self._panel.upsert(batch, _latest_of)
-        months = Calendar.of(prices)
-        if months.dates:
-            earned = self._book.during(months.dates[0], months.dates[-1]).returns(prices, months)
-            self._returns.replace_partitions(earned.select("portfolio_id", "date", "n_priced", "ret"))
+        side_by_side(
+            self.spark,
+            lambda: self._panel.append(batch, batch_id),
+            lambda: self._returns.append(self._changed_returns(batch, batch_id), batch_id, is_merged=True),
+        )
 
     def result(self) -> DataFrame:
-        return self._returns.read()
+        return self._returns.read().drop("batch_id")
+
+    def _changed_returns(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        months = Calendar.of(batch)
+        earlier = self._panel.changes(batch_id - 1).where(months.holds("date"))
+        prices = (
+            earlier.unionByName(batch.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
+            .groupBy(PANEL_KEY)
+            .agg(F.expr("max_by(ret, record_id) AS ret"), F.expr("any(arrived) AS arrived"))
+        )
+        book = self._book.during(months)
+        return (
+            earning_dates(book.holdings, months)
+            .join(self.for_this_batch(prices), PANEL_KEY)
+            .unionByName(earning_dates(book.periods, months), allowMissingColumns=True)
+            .groupBy("portfolio_id", "date")
+            .agg(
+                F.expr("count(ret) AS n_priced"),
+                F.expr("coalesce(sum(weight * ret), 0D) AS ret"),
+                F.expr("any(arrived) AS arrived"),
+                F.lit(batch_id).alias("batch_id"),
+            )
+            .where(F.col("arrived") | ~Calendar.of(earlier).holds("date"))
+            .drop("arrived")
+        )

@@ -17,12 +17,11 @@ from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.storage import Folder, write_tables
 from panelfolio.sources.tables import small_table
-from panelfolio.sources.upserts import UpsertTable, by_quarter
 from panelfolio.streaming.feeds import StreamJob
 from panelfolio.study import MAX_MISSING
 
 VERDICT_SCHEMA = "record_id bigint, permno bigint, date date, n_missing int, status string, sic2 int"
-MATCH_SCHEMA = "permno bigint, date date, price_day date, ratio_day date, ready_day date, status string"
+MATCH_SCHEMA = "permno bigint, date date, price_day date, ratio_day date"
 
 
 class RatioCleaningJob(StreamJob):
@@ -101,7 +100,7 @@ class PanelMatchJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._matches = UpsertTable(spark, f"{output_dir}/matches", by_quarter(), MATCH_SCHEMA)
+        self._matches = self.table("matches", MATCH_SCHEMA, self._earliest_days, "date")
 
     def prepare(self, raw_prices: DataFrame, raw_ratios: DataFrame) -> DataFrame:
         def arrivals(feed: DataFrame, date_column: str, day: str) -> DataFrame:
@@ -113,24 +112,17 @@ class PanelMatchJob(StreamJob):
         return prices.unionByName(ratios, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._matches.upsert(batch, self._earliest_days)
+        self._matches.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._matches.read()
+        return self._matches.read().selectExpr(
+            "*",
+            "IF(price_day IS NULL OR ratio_day IS NULL, NULL, greatest(price_day, ratio_day)) AS ready_day",
+            """CASE WHEN ratio_day IS NULL THEN 'prices_only'
+                    WHEN price_day IS NULL THEN 'ratios_only'
+                    ELSE 'matched' END AS status""",
+        )
 
     @staticmethod
-    def _earliest_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.select(arrived.columns)
-            .union(arrived)
-            .groupBy(PANEL_KEY)
-            .agg(F.min("price_day").alias("price_day"), F.min("ratio_day").alias("ratio_day"))
-            .selectExpr(
-                "*",
-                """IF(price_day IS NULL OR ratio_day IS NULL, NULL, greatest(price_day, ratio_day))
-                   AS ready_day""",
-                """CASE WHEN ratio_day IS NULL THEN 'prices_only'
-                        WHEN price_day IS NULL THEN 'ratios_only'
-                        ELSE 'matched' END AS status""",
-            )
-        )
+    def _earliest_days(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(PANEL_KEY).agg(*(F.min(day).alias(day) for day in ("price_day", "ratio_day")))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelfolio.functions.statistics import MONTHS_PER_YEAR
 from panelfolio.operators.curves import clean_series, drawdown, latest
+from panelfolio.sources.changelog import last_batch_wins
 from panelfolio.sources.tables import SERIES_FEED, schema_text
-from panelfolio.sources.upserts import UpsertTable, by_hash, by_quarter
 from panelfolio.streaming.feeds import StreamJob
 
 MEASURES = ["n_months", "last_date", "growth", "peak", "drawdown", "max_drawdown", "sharpe"]
@@ -22,38 +22,36 @@ class SeriesRiskJob(StreamJob):
     """Keeps each series' growth, drawdown and Sharpe ratio in ``risk``.
 
     Months that follow a series' latest one are folded into its stored row. A late month can move an
-    earlier peak, so its series alone is measured again from the ``history``. The months of a batch
-    that is delivered twice count as late, which is why that changes nothing.
+    earlier peak, so its series alone is measured again from the ``history``.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        history = schema_text(SERIES_FEED)
-        self._history = UpsertTable(spark, f"{output_dir}/history", by_quarter(), history)
-        self._risk = UpsertTable(spark, f"{output_dir}/risk", by_hash("series_id"), RISK_SCHEMA)
+        self._latest = last_batch_wins(["series_id"])
+        self._history = self.table("history", schema_text(SERIES_FEED), clean_series, "series_id")
+        self._risk = self.table("risk", f"{RISK_SCHEMA}, batch_id int", self._latest, "series_id")
 
     def prepare(self, series: DataFrame) -> DataFrame:
         return series.select(*SERIES_FEED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.upsert(batch, lambda stored, arrived: clean_series(stored.unionByName(arrived)))
-        self._risk.upsert(batch, self._updated_risks)
-
-    def result(self) -> DataFrame:
-        return self._risk.read().select("series_id", *MEASURES)
-
-    def _updated_risks(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        earliest = arrived.groupBy("series_id").agg(F.min("date").alias("earliest"))
+        self._history.append(batch, batch_id)
+        earliest = batch.groupBy("series_id").agg(F.min("date").alias("earliest"))
+        stored = self._latest(self._risk.changes(batch_id - 1).join(earliest, "series_id", "semi"))
         before = stored.selectExpr("series_id", "struct(*) AS before")
         named = self.for_this_batch(
             earliest.join(before, "series_id", "left").selectExpr(
                 "series_id", "before", "(earliest <= before.last_date) IS TRUE AS is_late"
             )
         )
-        in_order = clean_series(arrived).join(named.where("NOT is_late"), "series_id")
-        afresh = self._history.read().join(named.where("is_late"), "series_id", "semi")
-        measured = _fold(in_order.unionByName(afresh, allowMissingColumns=True))
-        return stored.join(named, "series_id", "anti").unionByName(measured)
+        months = clean_series(batch).join(named.where("NOT is_late"), "series_id")
+        if not (late := named.where("is_late")).isEmpty():
+            afresh = clean_series(self._history.changes(batch_id).join(late, "series_id", "semi"))
+            months = months.unionByName(afresh, allowMissingColumns=True)
+        self._risk.append(_fold(months).withColumn("batch_id", F.lit(batch_id)), batch_id, is_merged=True)
+
+    def result(self) -> DataFrame:
+        return self._risk.read().select("series_id", *MEASURES)
 
 
 def _fold(months: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ FULL_CUTOFF = date(2023, 1, 1)
 # A ratio column is dropped if more rows than this lack a value in it.
 MAX_MISSING = 20_000
 
+# What a trade costs, as a share of the amount traded.
+TRADING_COST = 0.001
+
 
 class Parameters(NamedTuple):
     """One setting of the strategy, named as in the ``trials`` table.

@@ -1,20 +1,23 @@
-"""Each streaming job ends with the same table after a crash, and for another order of arrival."""
+"""Each streaming job ends with the same table after a crash, in any order of arrival, and as it grows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelfolio.operators.allocations import Book
-from panelfolio.operators.cleaning import rejected_rows
-from panelfolio.queries import streams_sql
+from panelfolio.operators.cleaning import latest_records, price_records, rejection_reason
+from panelfolio.queries import streams, streams_sql
 from panelfolio.queries.inputs import raw_feeds
 from panelfolio.queries.shared_sql import RATIOS
-from panelfolio.sources.tables import read_table
+from panelfolio.sources import changelog
+from panelfolio.sources.tables import read_table, small_table
 from panelfolio.streaming import prices, ratios, series
-from panelfolio.streaming.feeds import replay
-from tests.support import assert_same_rows, run_sql
+from panelfolio.streaming.feeds import read_feed
+from tests.support import assert_same_rows, month, run_sql, sample_dir, tuples
 
 JOBS = {
     prices.PricePanelJob: (["raw_prices"], streams_sql.STREAM_PRICE_PANEL),
@@ -55,7 +58,7 @@ def restarted(spark, awkward_dir, output_dir) -> dict:
                     raise InterruptedError
 
         def attempt():
-            feeds = [replay(spark, *shuffled[name], f"{folder}/inbox", 4) for name in JOBS[job_class][0]]
+            feeds = [read_feed(spark, *shuffled[name], batch_bytes=1) for name in JOBS[job_class][0]]
             return CrashesOnce(spark, folder, *known_beforehand.get(job_class, [])).catch_up(*feeds)
 
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -75,7 +78,8 @@ def test_a_repeated_batch_and_random_arrival_change_nothing(restarted, awkward_d
 
 def test_rejected_records_are_quarantined_once(spark, restarted, awkward_dir, output_dir):
     quarantine = spark.read.parquet(str(output_dir / "PricePanelJob" / "rejected"))
-    expected = rejected_rows(read_table(spark, awkward_dir, "raw_prices"), "date")
+    records = price_records(read_table(spark, awkward_dir, "raw_prices").withColumn("raw", F.struct("*")))
+    expected = records.select("raw.*", rejection_reason().alias("reason")).where("reason IS NOT NULL")
     assert_same_rows(quarantine.drop("batch_id"), expected)
 
 
@@ -85,5 +89,56 @@ def test_accepted_ratio_records_carry_their_values(spark, restarted, output_dir)
 
 
 def test_the_momentum_state_stays_at_nine_rows_per_security(spark, restarted, output_dir):
-    frames = spark.read.parquet(str(output_dir / "LatestMomentumJob" / "frames"))
+    frames = prices.LatestMomentumJob(spark, str(output_dir / "LatestMomentumJob"))._frames.read()
     assert frames.groupBy("permno").count().agg(F.max("count")).first()[0] == 9
+
+
+def test_every_backfill_follows_a_table_that_grows_file_by_file(spark, awkward_dir, tmp_path):
+    names = [name for name in vars(streams) if name.startswith("stream_")]
+    data, output = tmp_path / "data", tmp_path / "output"
+    data.mkdir()
+    pq.write_table(pq.read_table(f"{awkward_dir}/allocations.parquet"), data / "allocations.parquet")
+
+    def check(name: str) -> None:
+        found = getattr(streams, name)(spark, str(data), str(output / name)).toArrow()
+        expected = run_sql(str(data), getattr(streams_sql, name.upper()))
+        # That job goes by the sectors of its first run.
+        settled_earlier = ["status", "sic2"] if name == "stream_ratio_cleaning" else []
+        assert_same_rows(found.drop(settled_earlier), expected.drop(settled_earlier))
+
+    for part in range(3):
+        for name in ("raw_prices", "raw_ratios", "return_series"):
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            rows = pq.read_table(f"{awkward_dir}/{name}.parquet")[part::3]
+            pq.write_table(rows, data / f"{name}.parquet" / f"part {part}.parquet")
+        with ThreadPoolExecutor(len(names)) as pool:
+            assert len(list(pool.map(check, names))) == len(JOBS)
+
+
+def test_a_small_batch_writes_rows_in_proportion_to_itself(spark, tmp_path):
+    table = partial(read_table, spark, sample_dir("sf0.001"))
+    book = Book.of(table("allocations"))
+
+    def rows_written(job_class) -> list[int]:
+        folder, feeds = tmp_path / job_class.__name__, [table(name) for name in JOBS[job_class][0]]
+        job = job_class(spark, str(folder), *([book] if job_class is prices.PortfolioReturnsJob else []))
+        job.apply(job.prepare(*feeds), 0)
+        job.apply(job.prepare(*(feed.orderBy(F.xxhash64(*feed.columns)).limit(5) for feed in feeds)), 1)
+        files = [folder.glob(f"*/segment={batch}/*.parquet") for batch in (0, 1)]
+        return [sum(pq.read_metadata(file).num_rows for file in batch) for batch in files]
+
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        for backfill, update in pool.map(rows_written, JOBS.keys() - {ratios.RatioCleaningJob}):
+            assert 0 < update <= 50 and backfill > 10 * update
+
+
+def test_a_change_log_compacts_itself_and_hides_an_unfinished_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    log = changelog.ChangeLog(spark, str(tmp_path), prices.RECORD_SCHEMA, latest_records, "date")
+    assert log.read().isEmpty()
+    for batch in [0, 1, 2, 3, 3, 4, 5]:
+        rows = [(permno, month(1), batch, batch / 10) for permno in (batch, 9)]
+        log.append(small_table(spark, rows, prices.RECORD_SCHEMA), batch)
+    small_table(spark, [(9, month(1), 6, 0.6)], prices.RECORD_SCHEMA).write.parquet(f"{tmp_path}/segment=6")
+    assert tuples(log.read(), "permno", "ret") == [*((batch, batch / 10) for batch in range(6)), (9, 0.5)]
+    assert {file.split("/")[-2] for file in log.read().inputFiles()} == {"segment=3", "segment=5"}
