@@ -5,12 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfolio import strategies, study
 from panelfolio.operators.audits import calendar_coverage
 from panelfolio.operators.calendar import Schedule
+from panelfolio.operators.cleaning import Panels
+from panelfolio.operators.deliveries import FISCAL_DATES
 from panelfolio.operators.trials import best_first
 from panelfolio.plans.backtest import backtest
 from panelfolio.plans.panels import load_panels, panel_paths, store_panels_from_files
@@ -28,8 +31,8 @@ from panelfolio.queries import (
     streams,
 )
 from panelfolio.session import cluster_session, local_session
+from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.storage import write_table
-from panelfolio.sources.vendor_files import read_prices, read_ratios
 
 JOB_MODULES = [cleaning, market, momentum, fundamentals, strategy, portfolios, series, streams]
 
@@ -71,16 +74,13 @@ def cutoff_day(text: str) -> date:
     return date(int(text), 1, 1) if len(text) == 4 else date.fromisoformat(text)
 
 
+def _cleaner(spark: SparkSession, options: argparse.Namespace) -> Callable[..., Panels]:
+    reading = {name: getattr(options, name) for name in ("legacy_decimal", "discarded", "numbers", "plain")}
+    return partial(store_panels_from_files, spark, options.prices, options.ratios, **reading)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    panels = store_panels_from_files(
-        spark,
-        options.prices,
-        options.ratios,
-        *panel_paths(options.output),
-        options.cutoff,
-        options.max_missing,
-        options.legacy_decimal,
-    )
+    panels = _cleaner(spark, options)(*panel_paths(options.output), options.cutoff, options.max_missing)
     return calendar_coverage(panels).orderBy("date")
 
 
@@ -99,16 +99,16 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _research(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    feeds = read_prices(spark, options.prices), read_ratios(spark, options.ratios)
-    cutoffs = options.training_cutoff, options.cutoff
-    return ResearchRun(*feeds, options.output, *cutoffs, options.trials, options.max_missing).run()
+    settings = options.training_cutoff, options.cutoff, options.trials, options.max_missing
+    return ResearchRun(spark, _cleaner(spark, options), options.output, *settings).run()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = ready_made_jobs()[options.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.output) if stores_tables else job(spark, options.data)
-    return write_table(result, f"{options.output}/result")
+    with scratch_scope(spark):
+        result = job(spark, options.data, options.output) if stores_tables else job(spark, options.data)
+        return write_table(result, f"{options.output}/result")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,23 +123,26 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         return options
 
-    clean = command("clean", _clean, "clean two vendor files into the stored panels")
+    clean = command("clean", _clean, "clean vendor files into the stored panels")
     test = command("backtest", _backtest, "backtest a strategy and write its report")
     search = command("search", _search, "search the cluster momentum strategy's parameters")
-    research = command("research", _research, "run the whole study from two vendor files")
+    research = command("research", _research, "run the whole study from vendor files")
     run = command("run", _run, "run a ready-made job on a folder of Parquet tables")
 
     for options in (clean, research):
-        options.add_argument("--prices", required=True, help="tab-separated monthly returns")
-        options.add_argument("--ratios", required=True, help="tab-separated financial ratios")
+        options.add_argument("--prices", required=True, help="file or folder of monthly returns")
+        options.add_argument("--ratios", required=True, help="file or folder of financial ratios")
         options.add_argument("--cutoff", type=cutoff_day, default=study.FULL_CUTOFF)
         options.add_argument("--max-missing", type=int, default=study.MAX_MISSING)
+        options.add_argument("--discarded", nargs="*", default=FISCAL_DATES, help="ratio columns to drop")
+        options.add_argument("--numbers", nargs="*", default=(), help="ratio columns that are never text")
+        options.add_argument("--plain", action="store_true", help="no quoting and no record numbers")
+        options.add_argument("--legacy-decimal", action="store_true", help="put a 0 before every point")
     for options in (test, search):
         options.add_argument("--panels", required=True, help="the output folder of clean")
     for options in (search, research):
         options.add_argument("--trials", type=int, default=study.SEARCH_TRIALS)
 
-    clean.add_argument("--legacy-decimal", action="store_true", help="put a 0 before every point")
     test.add_argument("--strategy", choices=["cluster-momentum", *FIXED_STRATEGIES], required=True)
     test.add_argument("--n-prices", type=int, default=1, help="months of returns to look back on")
     test.add_argument("--n-ratios", type=int, default=1, help="months of ratios to look back on")

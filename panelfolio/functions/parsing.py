@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 DAY_FORMAT = "dMMMyyyy"
 DAY_PATTERN = r"^[0-9]{1,2}[A-Za-z]{3}(?!0000)[0-9]{4}\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# What the vendor writes for a missing value, in any case.
+MISSING_PATTERN = r"(?i)^(|\.|NA|N/A|NaN|NULL|inf|-inf)\z"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -27,6 +29,11 @@ def coerce_number(text: Column | str) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
+def is_missing(text: Column | str) -> Column:
+    """Whether a field is absent, blank or a mark for a missing value."""
+    return F.coalesce(F.trim(text).rlike(MISSING_PATTERN), F.lit(True))
+
+
 def legacy_number(text: Column | str) -> Column:
     """The number after the old repair for ``.05``, which put a zero before every point.
 

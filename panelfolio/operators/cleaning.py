@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from panelfolio.functions.gaps import GapMask
 from panelfolio.functions.numeric import finite, quoted
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 PANEL_KEY = ["permno", "date"]
 HAS_KEY = "permno IS NOT NULL AND date IS NOT NULL"
+# The types that a hash aggregate can hold as running values. Any other would make Spark sort the rows.
+FIXED_SIZE = BooleanType, DateType, NumericType
 
 
 def price_records(raw_prices: DataFrame, legacy_decimal: bool = False) -> DataFrame:
@@ -36,22 +39,16 @@ def price_records(raw_prices: DataFrame, legacy_decimal: bool = False) -> DataFr
     return typed.drop("year", "month")
 
 
-def ratio_records(raw_ratios: DataFrame) -> DataFrame:
+def ratio_records(raw_ratios: DataFrame, *further: Column) -> DataFrame:
     """Every raw ratio record, dated by the month of publication, when it could first be known."""
     require_columns(raw_ratios, ["record_id", "permno", "public_date"], "the raw ratios")
     values = [finite(name).alias(name) for name in ratio_columns(raw_ratios)]
-    return raw_ratios.select("record_id", "permno", month_end("public_date").alias("date"), *values)
+    return raw_ratios.select("record_id", "permno", month_end("public_date").alias("date"), *values, *further)
 
 
-def rejection_reason(month: Column | str = "date") -> Column:
+def rejection_reason() -> Column:
     """Why a record has no place in a panel: ``no_permno`` or ``bad_date``; null if it has one."""
-    return F.when(F.isnull("permno"), "no_permno").when(F.isnull(month), "bad_date")
-
-
-def rejected_rows(raw: DataFrame, date_column: str) -> DataFrame:
-    """The raw rows without a usable key, unchanged, with their ``reason``."""
-    checked = raw.withColumn("reason", rejection_reason(month_end(date_column)))
-    return checked.where("reason IS NOT NULL")
+    return F.when(F.isnull("permno"), "no_permno").when(F.isnull("date"), "bad_date")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -71,6 +68,68 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy(PANEL_KEY).agg(winner_id, *winners).where("record_id IS NOT NULL")
 
 
+def in_panel_order(rows: DataFrame, *then: Column) -> DataFrame:
+    """Deal rows to tasks by date and security, so each file covers few dates and a large month many files."""
+    return rows.repartitionByRange("date", "permno").sortWithinPartitions("date", "permno", *then)
+
+
+@dataclass(frozen=True)
+class ParsedFeed:
+    """What one pass over a raw feed leaves: the ``contenders`` for each key, and the ``rejected`` rows.
+
+    Repeats and restatements collapse before the shuffle, without a sort. Only records that differ in a
+    text column stay apart, so a feed without such columns has one contender per key. Each distinct
+    rejected row comes with its ``reason`` and its number of ``copies``.
+    """
+
+    contenders: DataFrame
+    rejected: DataFrame
+    figure: object
+
+    @classmethod
+    def of(cls, records: DataFrame, figure: Column) -> "ParsedFeed":
+        """Store records that carry their ``_raw`` row, and take one aggregate ``figure`` on the way."""
+        is_sound = f"{HAS_KEY} AND record_id IS NOT NULL"
+        records = records.withColumn("_raw", F.expr(f"IF({is_sound}, NULL, _raw)"))
+        values = {quoted(one.name): one.dataType for one in records.drop("record_id", *PANEL_KEY).schema}
+        fixed = [name for name, kind in values.items() if isinstance(kind, FIXED_SIZE)]
+        reduced = records.groupBy(*PANEL_KEY, *(name for name in values if name not in fixed)).agg(
+            F.expr("count(*) AS _copies"),
+            F.expr("max(record_id) AS record_id"),
+            *(F.expr(f"max_by({name}, record_id) AS {name}") for name in fixed),
+        )
+        stored, (measured,) = materialize_and_measure(reduced, "contenders", figure)
+        reason = rejection_reason().otherwise("no_record_id").alias("reason")
+        return cls(
+            stored.where(is_sound).select(*PANEL_KEY, "record_id", *values).drop("_raw"),
+            stored.where(f"NOT ({is_sound})").select("_raw.*", reason, F.col("_copies").alias("copies")),
+            measured,
+        )
+
+    @classmethod
+    def of_prices(cls, raw_prices: DataFrame, cutoff: date | None, legacy_decimal: bool) -> "ParsedFeed":
+        """Months after the cutoff only help to find sectors, so they shuffle nothing else."""
+        records = price_records(raw_prices.select("*", _raw_row()), legacy_decimal).drop("loaded_at")
+        others = records.drop("record_id", *PANEL_KEY, "sic2", "_raw").columns if cutoff else []
+        wanted = {name: F.when(F.col("date") <= cutoff, F.col(quoted(name))) for name in others}
+        return cls.of(records.withColumns(wanted), F.count("*"))
+
+    def price_panel(self, cutoff: date | None) -> DataFrame:
+        """The winners in panel order. The one sort for that also settles the contenders."""
+        contenders = price_panel(self.contenders, cutoff)
+        earlier = F.expr("lag(record_id) OVER (PARTITION BY date, permno ORDER BY record_id DESC)")
+        ordered = in_panel_order(contenders, F.desc("record_id")).withColumn("_beaten_by", earlier)
+        return ordered.where("_beaten_by IS NULL").drop("_beaten_by", "record_id")
+
+    def sectors(self) -> DataFrame:
+        """:func:`first_sector`, from four of the columns."""
+        return first_sector(latest_records(self.contenders.select("record_id", *PANEL_KEY, "sic2")))
+
+
+def _raw_row() -> Column:
+    return F.struct("*").alias("_raw")
+
+
 def latest_prices(raw_prices: DataFrame, legacy_decimal: bool = False) -> DataFrame:
     """The winning return records, still with their sector, and with any further columns."""
     records = price_records(raw_prices, legacy_decimal).drop("loaded_at")
@@ -120,15 +179,27 @@ class Panels:
         """The kept ratios, in table order."""
         return ratio_names(self.ratios)
 
+    @cached_property
+    def text_names(self) -> list[str]:
+        """The ratio panel's text columns, which strategies can read but which are no features."""
+        return [name for name, kind in self.ratios.dtypes if kind == "string"]
+
     @cached_property
     def calendar_prices(self) -> DataFrame:
         """The price rows that a lookback can see: those on calendar dates."""
         return self.prices.where(self.calendar.holds("date"))
 
+    def digest(self) -> str:
+        """A checksum of all returns, ratios and sectors, whatever their order and storage."""
+        prices = self.prices.select(F.xxhash64(*PANEL_KEY, "ret").alias("hash"))
+        ratios = self.ratios.select(F.xxhash64("sic2", *PANEL_KEY, *map(quoted, self.ratio_names)))
+        count, bits = prices.union(ratios).selectExpr("count(*)", "hex(bit_xor(hash))").first()
+        return f"{count}_{bits}"
+
 
 def ratio_names(ratios: DataFrame) -> list[str]:
     """The ratios of a cleaned table, in table order."""
-    return [name for name in ratios.columns if name not in [*PANEL_KEY, "sic2"]]
+    return [name for name, kind in ratios.dtypes if name not in [*PANEL_KEY, "sic2"] and kind != "string"]
 
 
 @dataclass(frozen=True)
@@ -138,9 +209,12 @@ class MarkedRatios:
     rows: DataFrame
     mask: GapMask
     missing: Mapping[str, int]
+    rejected: DataFrame | None = None
 
     @classmethod
-    def of(cls, raw_ratios: DataFrame, values: Collection[str] | None = None) -> "MarkedRatios":
+    def of(
+        cls, raw_ratios: DataFrame, values: Collection[str] | None = None, keep_rejected: bool = False
+    ) -> "MarkedRatios":
         """Store the winners, counting their gaps on the way.
 
         All ratios decide which rows are complete, but only those in ``values``, if it is given, are
@@ -148,11 +222,15 @@ class MarkedRatios:
         """
         mask = GapMask(ratio_columns(raw_ratios))
         carried = [quoted(name) for name in mask.names if values is None or name in values]
-        records = ratio_records(raw_ratios).select("record_id", *PANEL_KEY, *mask.marks(), *carried)
-        rows, (counts,) = materialize_and_measure(
-            latest_records(records).drop("record_id"), "ratios", mask.missing_counts()
-        )
-        return cls(rows, mask, dict(zip(mask.names, counts, strict=True)))
+        columns = ["record_id", *PANEL_KEY, *mask.marks(), *carried]
+        records = ratio_records(raw_ratios, _raw_row())
+        if keep_rejected:
+            feed = ParsedFeed.of(records.select(*columns, "_raw"), mask.missing_counts("_raw IS NULL"))
+            rows, counts, rejected = feed.contenders.drop("record_id"), feed.figure, feed.rejected
+        else:
+            winners, rejected = latest_records(records.select(columns)).drop("record_id"), None
+            rows, (counts,) = materialize_and_measure(winners, "ratios", mask.missing_counts())
+        return cls(rows, mask, dict(zip(mask.names, counts, strict=True)), rejected)
 
     def up_to(self, cutoff: date) -> "MarkedRatios":
         """The months up to the cutoff, with gaps counted in them alone."""

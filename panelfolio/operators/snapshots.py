@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.vectors import pack
@@ -62,7 +62,7 @@ def matched_histories(
     prices = price_histories(recent(panels.prices, n_prices), panels.calendar, n_prices)
     ratios = with_history(recent(panels.ratios, n_ratios), panels.calendar, n_ratios)
     ratios = recent(ratios, 1).withColumnRenamed("history", "ratio_history").drop("calendar_no")
-    return recent(prices, 1).drop(*panels.ratio_names).join(ratios, PANEL_KEY)
+    return recent(prices, 1).drop(*panels.ratio_names, *panels.text_names).join(ratios, PANEL_KEY)
 
 
 @dataclass(frozen=True)
@@ -193,14 +193,15 @@ def requested_snapshots(panels: Panels, requests: DataFrame) -> Snapshots:
 
 
 def combined_rows(
-    prices: DataFrame, ratios: DataFrame, names: Sequence[str], keys: Sequence[str] = ()
+    prices: DataFrame, ratios: DataFrame, names: Sequence[str], keys: Sequence[str] = (), **further: Column
 ) -> DataFrame:
     """One row per security and month in either table: ``ret``, ``sic2`` and the array ``ratios``.
 
-    ``in_prices`` and ``in_ratios`` say which table has the row.
+    ``in_prices`` and ``in_ratios`` say which table has the row. ``further`` columns come from ``ratios``.
     """
     on = [*keys, *PANEL_KEY]
+    values = [column.alias(name) for name, column in {"ratios": pack(names), **further}.items()]
     left = prices.select(*on, F.lit(True).alias("in_prices"), "ret")
-    right = ratios.select(*on, F.lit(True).alias("in_ratios"), "sic2", pack(names).alias("ratios"))
+    right = ratios.select(*on, F.lit(True).alias("in_ratios"), "sic2", *values)
     both = left.join(right, on, "full").fillna(False, ["in_prices", "in_ratios"])
-    return both.select(*on, "in_prices", "in_ratios", "ret", "sic2", "ratios")
+    return both.select(*on, "in_prices", "in_ratios", "ret", "sic2", "ratios", *further)

@@ -1,7 +1,10 @@
-"""The vendor's update files, in which every file has a header of its own.
+"""The vendor's tab-separated files, in which every file has a header of its own.
 
 They are handled as a table of lines: ``file_id``, ``line_no`` (from 1) and ``line_text``. Each
 header is joined to its file's lines, so one huge file is spread over the cluster like many small.
+
+A *plain* file is split at every tab. Other files are exports of a table: a field may stand in double
+quotes, ids may have a sign, and a column ``record_id`` numbers the records.
 """
 
 from collections.abc import Sequence
@@ -12,23 +15,24 @@ from pyspark.sql import functions as F
 from panelfolio.functions.parsing import coerce_number, month_end, parse_digits
 from panelfolio.operators.joins import join_lookup
 
+LINE = ["file_id", "line_no"]
 # Header names that are not ratios.
-NOT_RATIOS = ("", "permno", "adate", "qdate", "public_date")
+NOT_RATIOS = ("permno", "adate", "qdate", "public_date")
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its ``status``, and with ``permno, date, ret, sic2`` if that is ok."""
-    checked = _check_lines(lines, _headers(lines), "date", required=["ret"], optional=["sic2"])
+    layouts = headers(lines, ["permno", "date", "ret"])
+    layouts = layouts.withColumns({f"{name}_at": F.col("places")[name] for name in ("ret", "sic2")})
     ok = F.col("status") == "ok"
-    return checked.select(
-        "file_id",
-        "line_no",
+    return check_lines(lines, layouts, "date").select(
+        *LINE,
         "line_text",
         "status",
         F.when(ok, F.col("permno")).alias("permno"),
         F.when(ok, F.col("date")).alias("date"),
-        F.when(ok, coerce_number(_field("ret_at"))).alias("ret"),
-        F.when(ok, parse_digits(_field("sic2_at"), 9)).cast("int").alias("sic2"),
+        F.when(ok, coerce_number(field("ret_at"))).alias("ret"),
+        F.when(ok, parse_digits(field("sic2_at"), 9)).cast("int").alias("sic2"),
     )
 
 
@@ -37,14 +41,12 @@ def parse_ratio_lines(lines: DataFrame) -> DataFrame:
 
     ``ratios`` maps each ratio in the file's header to its value, which may be null.
     """
-    names = F.array_except("names", F.lit(list(NOT_RATIOS)))
-    places = F.map_from_arrays(names, F.transform(names, _place))
-    checked = _check_lines(lines, _headers(lines).withColumn("ratios_at", places), "public_date")
-    values = F.transform_values("ratios_at", lambda _, place: coerce_number(_field(place)))
+    places = F.map_filter("places", lambda name, _: ~name.isin(*NOT_RATIOS))
+    layouts = headers(lines, ["permno", "public_date"]).withColumn("ratios_at", places)
+    values = F.transform_values("ratios_at", lambda _, place: coerce_number(field(place)))
     ok = F.col("status") == "ok"
-    return checked.select(
-        "file_id",
-        "line_no",
+    return check_lines(lines, layouts, "public_date").select(
+        *LINE,
         "line_text",
         "status",
         F.when(ok, F.col("permno")).alias("permno"),
@@ -55,63 +57,73 @@ def parse_ratio_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """The files whose first line is absent or doesn't name all required columns."""
-    lacking = F.array_except(F.lit(list(required)), "names")
+    lacking = F.array_except(F.lit(list(required)), F.map_keys("places"))
     return (
         lines.groupBy("file_id")
         .agg(F.count("*").alias("n_lines"))
-        .join(_headers(lines), "file_id", "left")
+        .join(headers(lines, []), "file_id", "left")
         .withColumn("missing_columns", F.coalesce(lacking, F.lit(list(required))))
         .where("size(missing_columns) > 0")
         .select("file_id", "n_lines", F.lit("bad_header").alias("status"), "missing_columns")
     )
 
 
-def _fields() -> Column:
-    return F.split(F.regexp_replace("line_text", r"\r\z", ""), "\t")
-
-
-def _field(place: Column | str) -> Column:
-    return F.trim(F.get("fields", place))
-
-
-def _place(name: Column | str) -> Column:
-    """Where a header first has this name, counted from 0; -1 if it hasn't."""
-    return (F.array_position("names", name) - 1).cast("int")
+def headers(lines: DataFrame, required: Sequence[str], plain: bool = True) -> DataFrame:
+    """The headers with all required names: their ``n_names``, and the ``places`` where each first is."""
 
+    def first_of_each(ordered: Column) -> Column:
+        """Empty names sort first, and all go."""
+        return F.filter(ordered, lambda one, at: one.key != F.ifnull(F.get(ordered, at - 1).key, F.lit("")))
 
-def _headers(lines: DataFrame) -> DataFrame:
-    names = F.transform(_fields(), lambda name: F.trim(name))
-    return lines.where("line_no = 1").select("file_id", names.alias("names"))
+    names = F.transform(split_fields(plain), lambda name: F.trim(name))
+    numbered = F.transform("names", lambda name, at: F.struct(name.alias("key"), at.alias("value")))
+    return (
+        lines.where("line_no = 1")
+        .select("file_id", names.alias("names"))
+        .where(F.size(F.array_except(F.lit(list(required)), "names")) == 0)
+        .select("file_id", F.size("names").alias("n_names"), F.sort_array(numbered).alias("places"))
+        .withColumn("places", F.map_from_entries(first_of_each(F.col("places"))))
+    )
 
 
-def _check_lines(
-    lines: DataFrame,
-    headers: DataFrame,
-    date_name: str,
-    required: Sequence[str] = (),
-    optional: Sequence[str] = (),
-) -> DataFrame:
-    """Give each data line its ``fields``, key and ``status``, and ``<name>_at`` for each name."""
-    required = ["permno", date_name, *required]
-    layouts = (
-        headers.withColumns({f"{name}_at": _place(name) for name in [*required, *optional]})
-        .where(" AND ".join(f"{name}_at >= 0" for name in required))
-        .withColumn("n_names", F.size("names"))
-        .drop("names")
-    )
+def check_lines(lines: DataFrame, layouts: DataFrame, date_name: str, plain: bool = True) -> DataFrame:
+    """Give each data line its ``fields``, key, ``record_id`` and ``status``, and its header's columns."""
+    places = {"permno_at": "permno", "date_at": date_name, "id_at": None if plain else "record_id"}
+    layouts = layouts.withColumns({at: F.col("places")[F.lit(name)] for at, name in places.items()})
     n_names = layouts.agg(F.sum("n_names")).first()[0] or 0
     data = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
+    permno = parse_digits(field("permno_at"), 18) if plain else field("permno_at").try_cast("bigint")
     status = F.expr(
         """CASE WHEN n_names IS NULL THEN 'bad_header'
                 WHEN size(fields) > n_names THEN 'too_many_fields'
                 WHEN permno IS NULL THEN 'bad_permno'
                 WHEN date IS NULL THEN 'bad_date'
+                WHEN record_id IS NULL AND id_at IS NOT NULL THEN 'bad_record_id'
                 ELSE 'ok' END"""
     )
     return (
-        join_lookup(data, layouts, ["file_id"], size=n_names, spread_by="line_no", how="left")
-        .withColumn("fields", _fields())
-        .withColumn("permno", parse_digits(_field("permno_at"), 18))
-        .withColumn("date", month_end(_field(f"{date_name}_at")))
+        join_lookup(data, layouts.drop("places"), ["file_id"], n_names, spread_by="line_no", how="left")
+        .withColumn("fields", split_fields(plain))
+        .withColumns({"permno": permno, "date": month_end(field("date_at"))})
+        .withColumn("record_id", field("id_at").try_cast("bigint"))
         .withColumn("status", status)
     )
+
+
+def split_fields(plain: bool = True) -> Column:
+    """The fields of ``line_text``, not yet trimmed."""
+    line = F.regexp_replace("line_text", r"\r\z", "")
+    if plain:
+        return F.split(line, "\t")
+
+    def unquoted(text: Column) -> Column:
+        inside = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.like('"%"'), inside).otherwise(text)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(r'((?:"[^"]*+")++|[^\t]*)\t'))
+    return F.when(F.col("line_text").contains('"'), F.transform(fields, unquoted)).otherwise(split_fields())
+
+
+def field(place: Column | str) -> Column:
+    """One of the ``fields``, trimmed; null if the line is too short or the place is null."""
+    return F.trim(F.get("fields", place))

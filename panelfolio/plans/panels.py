@@ -1,9 +1,10 @@
 """Build the stored price and ratio panels, and load them for a backtest.
 
-Rows without a usable key are quarantined beside each panel, in ``<path>_rejected``.
+Rows and lines that can't be used are quarantined beside each panel, in ``<path>_rejected``.
 """
 
 import uuid
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -13,17 +14,21 @@ from pyspark.sql import functions as F
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import (
     PANEL_KEY,
+    MarkedRatios,
     Panels,
-    find_winners,
+    ParsedFeed,
+    first_sector,
+    in_panel_order,
     latest_prices,
     price_panel,
-    rejected_rows,
+    time_cutoff,
 )
+from panelfolio.operators.deliveries import FISCAL_DATES, Delivery
 from panelfolio.session import side_by_side
-from panelfolio.sources.scratch import scratch_scope
+from panelfolio.sources.scratch import materialize, scratch_scope
 from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import require_columns
-from panelfolio.sources.vendor_files import read_prices, read_ratios
+from panelfolio.sources.vendor_files import read_lines
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
 
 
@@ -33,21 +38,17 @@ def panel_paths(folder: str) -> tuple[str, str]:
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Overwrite a panel. Its files are sorted by date, so a date filter skips most of each."""
-    return write_table(panel.sortWithinPartitions("date", "permno"), path)
+    """Overwrite a panel. Each file holds its own range of dates, so a date filter skips the others."""
+    return write_table(in_panel_order(panel), path)
 
 
 def store_price_panel(
     raw_prices: DataFrame, path: str, cutoff: date | None = FULL_CUTOFF, legacy_decimal: bool = False
 ) -> DataFrame:
     """Clean the raw returns into the panel at ``path``, and return the stored table."""
-    panel = price_panel(latest_prices(raw_prices, legacy_decimal), cutoff)
-    stored, _ = side_by_side(
-        raw_prices.sparkSession,
-        partial(write_panel, panel, path),
-        partial(_quarantine, raw_prices, "date", path),
-    )
-    return stored
+    with scratch_scope(raw_prices.sparkSession):
+        prices = ParsedFeed.of_prices(raw_prices, cutoff, legacy_decimal)
+        return _publish(prices.price_panel(cutoff), prices.rejected, path)
 
 
 def store_ratio_panel(
@@ -60,12 +61,13 @@ def store_ratio_panel(
     """Clean the raw ratios into the panel at ``path``. The raw prices give the sectors."""
     sector_feed = raw_prices.selectExpr("record_id", *PANEL_KEY, "sic2", "string(NULL) AS ret")
     with scratch_scope(raw_ratios.sparkSession):
-        winners, _ = side_by_side(
+        sectors, ratios = side_by_side(
             raw_ratios.sparkSession,
-            partial(find_winners, sector_feed, raw_ratios),
-            partial(_quarantine, raw_ratios, "public_date", path),
+            partial(materialize, first_sector(latest_prices(sector_feed)), "sectors"),
+            partial(MarkedRatios.of, raw_ratios, keep_rejected=True),
         )
-        return write_panel(winners.ratio_panel(cutoff, max_missing), path)
+        panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
+        return _publish(panel, ratios.rejected, path)
 
 
 def store_panels(
@@ -77,44 +79,69 @@ def store_panels(
     max_missing: int = MAX_MISSING,
     legacy_decimal: bool = False,
 ) -> None:
-    """Clean both feeds and overwrite both panels.
+    """Clean both feeds and overwrite both panels. Each feed is parsed once, and its rows sorted once.
 
     Once both are written they get the same build marker. So :func:`load_panels` can refuse what a
     stop between the two writes leaves, until a rerun makes a matching pair.
     """
+    require_columns(raw_prices, ["sic2"], "the raw prices")
     spark = raw_prices.sparkSession
+
+    def price_side() -> tuple[ParsedFeed, DataFrame]:
+        feed = ParsedFeed.of_prices(raw_prices, cutoff, legacy_decimal)
+        return feed, materialize(feed.sectors(), "sectors")
+
     with scratch_scope(spark):
-        winners, *_ = side_by_side(
-            spark,
-            partial(find_winners, raw_prices, raw_ratios, legacy_decimal),
-            partial(_quarantine, raw_prices, "date", price_path),
-            partial(_quarantine, raw_ratios, "public_date", ratio_path),
+        (prices, sectors), ratios = side_by_side(
+            spark, price_side, partial(MarkedRatios.of, raw_ratios, keep_rejected=True)
         )
+        ratio_panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
         side_by_side(
             spark,
-            partial(write_panel, price_panel(winners.prices, cutoff), price_path),
-            partial(write_panel, winners.ratio_panel(cutoff, max_missing), ratio_path),
+            partial(_publish, prices.price_panel(cutoff), prices.rejected, price_path),
+            partial(_publish, ratio_panel, ratios.rejected, ratio_path),
         )
-    build = f"_build_{uuid.uuid4().hex}"
-    for path in (price_path, ratio_path):
-        Folder(spark, path).mark(build)
+    _mark_as_pair(spark, price_path, ratio_path)
 
 
 def store_panels_from_files(
     spark: SparkSession,
-    price_file: str,
-    ratio_file: str,
+    price_files: str,
+    ratio_files: str,
     price_path: str,
     ratio_path: str,
     cutoff: date | None = FULL_CUTOFF,
     max_missing: int = MAX_MISSING,
     legacy_decimal: bool = False,
+    discarded: Collection[str] = FISCAL_DATES,
+    numbers: Collection[str] = (),
+    plain: bool = False,
 ) -> Panels:
-    """The cleaning entry point: from two tab-separated vendor files to both panels, loaded back."""
-    raw_prices, raw_ratios = side_by_side(
-        spark, partial(read_prices, spark, price_file), partial(read_ratios, spark, ratio_file)
-    )
-    store_panels(raw_prices, raw_ratios, price_path, ratio_path, cutoff, max_missing, legacy_decimal)
+    """The cleaning entry point: from tab-separated vendor files to both panels, loaded back.
+
+    Each input is a file, or a folder of files whose headers may differ. A ratio column holds text if any
+    winning line has text in it, unless it is among the known ``numbers``. The ``discarded`` ones are left
+    out. In ``plain`` files, neither quotes nor a column ``record_id`` have a special meaning. Otherwise
+    this works like :func:`store_panels`.
+    """
+
+    def price_side() -> tuple[DataFrame, DataFrame, DataFrame]:
+        delivery = Delivery.of_prices(read_lines(spark, price_files), plain)
+        winners = delivery.prices(legacy_decimal)
+        return winners, materialize(first_sector(winners), "sectors"), delivery.rejected
+
+    def ratio_side() -> tuple[DataFrame, DataFrame]:
+        delivery = Delivery.of_ratios(read_lines(spark, ratio_files), plain)
+        return delivery.ratios(max_missing, discarded, numbers), delivery.rejected
+
+    with scratch_scope(spark):
+        (prices, sectors, bad_prices), (ratios, bad_ratios) = side_by_side(spark, price_side, ratio_side)
+        side_by_side(
+            spark,
+            partial(_publish, in_panel_order(price_panel(prices, cutoff)), bad_prices, price_path),
+            partial(_publish, _ratio_panel(ratios, sectors, cutoff), bad_ratios, ratio_path),
+        )
+    _mark_as_pair(spark, price_path, ratio_path)
     return load_panels(spark, price_path, ratio_path)
 
 
@@ -173,5 +200,16 @@ def checked_calendar(panel: DataFrame, description: str) -> Calendar:
     return Calendar(row.month for row in months)
 
 
-def _quarantine(raw: DataFrame, date_column: str, panel_path: str) -> None:
-    write_table(rejected_rows(raw, date_column), f"{panel_path.rstrip('/')}_rejected")
+def _ratio_panel(complete: DataFrame, sectors: DataFrame, cutoff: date | None) -> DataFrame:
+    return in_panel_order(time_cutoff(complete, cutoff).join(sectors, "permno"))
+
+
+def _publish(panel: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    quarantine = partial(write_table, rejected, f"{path.rstrip('/')}_rejected")
+    return side_by_side(panel.sparkSession, partial(write_table, panel, path), quarantine)[0]
+
+
+def _mark_as_pair(spark: SparkSession, *paths: str) -> None:
+    build = f"_build_{uuid.uuid4().hex}"
+    for path in paths:
+        Folder(spark, path).mark(build)

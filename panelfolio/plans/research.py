@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.operators.cleaning import Panels
@@ -34,26 +34,33 @@ class ResearchRun:
 
     Each stage writes to the folder of its name and is marked once it is finished. Running again on
     the same ``output_dir`` skips the finished stages, and the search also its finished waves.
+
+    ``clean`` stores both panels, given their two paths, a cutoff and the limit on missing values.
     """
 
     def __init__(
         self,
-        raw_prices: DataFrame,
-        raw_ratios: DataFrame,
+        spark: SparkSession,
+        clean: Callable[[str, str, date, int], object],
         output_dir: str,
         training_cutoff: date = TRAINING_CUTOFF,
         full_cutoff: date = FULL_CUTOFF,
         n_trials: int = SEARCH_TRIALS,
         max_missing: int = MAX_MISSING,
     ):
-        self._spark = raw_prices.sparkSession
-        self._raw = raw_prices, raw_ratios
+        self._spark = spark
+        self._store_panels = clean
         self._dir = output_dir
         self._training_cutoff = training_cutoff
         self._full_cutoff = full_cutoff
         self._n_trials = n_trials
         self._max_missing = max_missing
 
+    @classmethod
+    def of_feeds(cls, prices: DataFrame, ratios: DataFrame, output_dir: str, **settings) -> "ResearchRun":
+        """The study of two raw tables."""
+        return cls(prices.sparkSession, partial(store_panels, prices, ratios), output_dir, **settings)
+
     def run(self) -> DataFrame:
         """Run what is left, and return the ``summary``: every backtest's metrics and parameters."""
         self._stages(training_panels=partial(self._clean, self._training_cutoff))
@@ -83,7 +90,7 @@ class ResearchRun:
         side_by_side(self._spark, *[partial(run_stage, name) for name in stages])
 
     def _clean(self, cutoff: date, folder: str) -> None:
-        store_panels(*self._raw, *panel_paths(folder), cutoff, self._max_missing)
+        self._store_panels(*panel_paths(folder), cutoff, self._max_missing)
 
     def _load(self, stage: str) -> Panels:
         return load_panels(self._spark, *panel_paths(f"{self._dir}/{stage}"))

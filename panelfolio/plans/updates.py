@@ -4,28 +4,21 @@ A merged value remembers the file and line it came from, and only a later line r
 can be merged together, one by one, in any order or twice, with the same outcome.
 """
 
-import re
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.cleaning import PANEL_KEY, ratio_names
-from panelfolio.operators.update_files import parse_price_lines, parse_ratio_lines, rejected_files
+from panelfolio.operators.update_files import LINE, parse_price_lines, parse_ratio_lines, rejected_files
 from panelfolio.session import side_by_side
-from panelfolio.sources.scratch import materialize
+from panelfolio.sources.scratch import materialize, scratch_scope
 from panelfolio.sources.storage import write_table, write_tables
-from panelfolio.sources.upserts import PARTITION, UpsertTable, by_quarter
+from panelfolio.sources.upserts import UpsertTable, by_quarter
 
-LINE = ["file_id", "line_no"]
 SOURCE_TYPE = "struct<file_id: bigint, line_no: bigint>"
-
-# Columns of the stored ratio tables that are not ratios.
-BOOKKEEPING = {*LINE, *PANEL_KEY, PARTITION, "in_original", "sources", "offers", "news"}
-MAX_RATIO_COLUMNS = 10_000
+HISTORY_KEY = "permno bigint, date date, in_original boolean"
 
 
 def ingest_prices(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -38,13 +31,12 @@ def ingest_prices(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def ingest_ratios(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``accepted``, with a column for every ratio found, and the rejected files and lines.
+    """Write ``accepted``, with a typed map of each line's ratios, and the rejected files and lines.
 
     Returns one row per accepted line and ratio of its file.
     """
-    accepted, names = _accept_ratio_lines(lines, output_dir)
-    columns = [F.col("ratios")[name].alias(column_name(name)) for name in names]
-    write_table(accepted.select(*LINE, *PANEL_KEY, *columns), f"{output_dir}/accepted")
+    with scratch_scope(lines.sparkSession):
+        accepted = write_table(_accept_ratio_lines(lines, output_dir), f"{output_dir}/accepted")
     long = accepted.selectExpr("*", "explode(ratios) AS (ratio, ratio_value)")
     return long.select(*LINE, "ratio", *PANEL_KEY, "ratio_value")
 
@@ -53,7 +45,8 @@ class PriceHistory:
     """The stored returns, with what update files have done to each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, by_quarter())
+        schema = f"{HISTORY_KEY}, ret double, old_ret double, source {SOURCE_TYPE}"
+        self._table = UpsertTable(spark, path, by_quarter(), schema)
 
     def create(self, prices: DataFrame) -> None:
         """Start the history afresh from a price panel."""
@@ -103,96 +96,63 @@ class PriceHistory:
 
 
 class RatioHistory:
-    """The stored ratios, one column each. A ratio that first appears in an update gets a new one."""
+    """The stored ratios, as a map from name to value and source. So it takes any number of new ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, by_quarter())
+        schema = f"{HISTORY_KEY}, ratios map<string, struct<source: {SOURCE_TYPE}, value: double>>"
+        self._table = UpsertTable(spark, path, by_quarter(), schema)
 
     def create(self, ratios: DataFrame) -> None:
         """Start the history afresh from cleaned ratios."""
-        columns = [f"{quoted(name)} AS {quoted(column_name(name))}" for name in ratio_names(ratios)]
-        no_sources = f"CAST(map() AS map<string, {SOURCE_TYPE}>) AS sources"
-        self._table.overwrite(ratios.selectExpr(*PANEL_KEY, "true AS in_original", no_sources, *columns))
+        names, no_source = ratio_names(ratios), F.lit(None).cast(SOURCE_TYPE).alias("source")
+        values = F.transform(pack(names), lambda value: F.struct(no_source, value.alias("value")))
+        by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values).alias("ratios")
+        self._table.overwrite(ratios.select(*PANEL_KEY, F.lit(True).alias("in_original"), by_name))
 
     def merge(self, lines: DataFrame, quarantine_dir: str) -> None:
         """Upsert the accepted lines. Ratios that a line's file doesn't have keep their value."""
-        accepted, names = _accept_ratio_lines(lines, quarantine_dir)
-        updates = (
-            accepted.selectExpr(*PANEL_KEY, "struct(file_id, line_no) AS line", "explode(ratios)")
-            .groupBy(*PANEL_KEY, "key")
-            .agg(F.max(F.struct("line", "value")).alias("offer"))
-            .groupBy(PANEL_KEY)
-            .agg(F.expr("map_from_entries(collect_list(struct(key, offer))) AS offers"))
-        )
 
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            old = {ratio_name(column): F.col(quoted(column)) for column in _ratio_columns(stored)}
-            values = [
-                F.when(F.map_contains_key("news", name), F.col("news")[name]["value"])
-                .otherwise(old.get(name))
-                .alias(column_name(name))
-                for name in dict.fromkeys([*old, *names])
-            ]
-            is_later = "(name, offer) -> coalesce(offer.line > try_element_at(sources, name), true)"
-            sources = """map_zip_with(coalesce(sources, map()), coalesce(news, map()),
-                                      (name, old, new) -> coalesce(new.line, old)) AS sources"""
-            in_original = F.expr("coalesce(in_original, false) AS in_original")
-            return (
-                stored.join(changes, PANEL_KEY, "full")
-                .withColumn("news", F.expr(f"map_filter(offers, {is_later})"))
-                .select(*PANEL_KEY, in_original, F.expr(sources), *values)
+            later = "map_zip_with(ratios, offers, (name, old, new) -> greatest(old, new))"
+            return stored.join(changes, PANEL_KEY, "full").selectExpr(
+                *PANEL_KEY,
+                "coalesce(in_original, false) AS in_original",
+                f"coalesce({later}, ratios, offers) AS ratios",
             )
 
-        self._table.upsert(updates, apply)
+        with scratch_scope(lines.sparkSession):
+            updates = (
+                _accept_ratio_lines(lines, quarantine_dir)
+                .selectExpr(*PANEL_KEY, "struct(file_id, line_no) AS source", "explode(ratios)")
+                .groupBy(*PANEL_KEY, "key")
+                .agg(F.max(F.struct("source", "value")).alias("offer"))
+                .groupBy(PANEL_KEY)
+                .agg(F.expr("map_from_entries(collect_list(struct(key, offer))) AS offers"))
+            )
+            self._table.upsert(updates, apply)
 
     def read(self) -> DataFrame:
         """Each row's known ratios as two lists in order of name, and its ``action``."""
-        stored = self._table.read()
-        names = sorted(map(ratio_name, _ratio_columns(stored)))
-        labels = F.lit(names).cast("array<string>").alias("name")
-        entries = F.arrays_zip(labels, pack(map(column_name, names)).alias("value"))
+        known = "sort_array(map_entries(map_filter(ratios, (name, ratio) -> ratio.value IS NOT NULL)))"
         action = """CASE WHEN NOT in_original THEN 'inserted'
-                         WHEN size(sources) > 0 THEN 'updated'
+                         WHEN exists(map_values(ratios), ratio -> ratio.source IS NOT NULL) THEN 'updated'
                          ELSE 'untouched' END AS action"""
-        known = F.filter(entries, lambda entry: entry["value"].isNotNull())
-        return stored.select(*PANEL_KEY, known.alias("known"), F.expr(action)).selectExpr(
-            *PANEL_KEY, "known.name AS ratio_names", "known.value AS ratio_values", "action"
+        rows = self._table.read().selectExpr(*PANEL_KEY, f"{known} AS known", action)
+        return rows.selectExpr(
+            *PANEL_KEY, "known.key AS ratio_names", "known.value.value AS ratio_values", "action"
         )
 
 
-def column_name(ratio: str) -> str:
-    """A ratio's column. Headers can hold any text and Spark ignores case, so the rest is escaped."""
-    unsafe = "^." if ratio in BOOKKEEPING else "[^a-z0-9_]"
-    return re.sub(unsafe, lambda match: f"%{ord(match[0]):x}%", ratio)
-
-
-def ratio_name(column: str) -> str:
-    """The inverse of :func:`column_name`."""
-    return re.sub("%([0-9a-f]+)%", lambda match: chr(int(match[1], 16)), column)
-
-
-def _ratio_columns(stored: DataFrame) -> list[str]:
-    return [column for column in stored.columns if column not in BOOKKEEPING]
-
-
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").select(*LINE, "line_text", "status")
 
 
-def _accept_ratio_lines(lines: DataFrame, quarantine_dir: str) -> tuple[DataFrame, Sequence[str]]:
-    """Quarantine what is bad, and return the accepted lines with the ratio names found in them."""
+def _accept_ratio_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Quarantine what is bad, and return the accepted lines."""
     parsed = materialize(parse_ratio_lines(lines), "ratio_lines")
-    accepted = parsed.where("status = 'ok'").select(*LINE, *PANEL_KEY, "ratios")
-    found = accepted.select(F.explode(F.map_keys("ratios"))).distinct()
     rejects = {
         "rejected_lines": _rejected(parsed),
         "rejected_files": rejected_files(lines, ["permno", "public_date"]),
     }
-    names, _ = side_by_side(
-        lines.sparkSession,
-        partial(found.take, MAX_RATIO_COLUMNS + 1),
-        partial(write_tables, rejects, quarantine_dir),
-    )
-    if len(names) > MAX_RATIO_COLUMNS:
-        raise ValueError(f"The files name over {MAX_RATIO_COLUMNS} ratios, too many for one table")
-    return accepted, sorted(row[0] for row in names)
+    write_tables(rejects, quarantine_dir)
+    return parsed.where("status = 'ok'").select(*LINE, *PANEL_KEY, "ratios")

@@ -1,7 +1,6 @@
 """Jobs that clean the vendor's feeds, take in its update files, and audit both."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +17,11 @@ from panelfolio.operators.cleaning import (
     ratio_names,
     ratio_records,
 )
-from panelfolio.operators.snapshots import combined_rows
+from panelfolio.operators.deliveries import Delivery
 from panelfolio.plans import panels, updates
 from panelfolio.queries import inputs
-from panelfolio.session import side_by_side
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import ratio_columns, read_table
-from panelfolio.sources.vendor_files import write_delivery
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING, TRAINING_CUTOFF
 
 
@@ -55,18 +52,6 @@ def clean_ratio_panel(
     return stored.withColumns(dropped).select(*PANEL_KEY, *map(quoted, names), "sic2")
 
 
-def build_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export both feeds as vendor files, and clean those into the two training panels."""
-    folder = inputs.output_folder(spark, output_dir)
-    files = f"{folder}/prices.tsv", f"{folder}/ratios.tsv"
-    feeds = inputs.raw_feeds(spark, data_dir)
-    side_by_side(spark, *[partial(write_delivery, *pair) for pair in zip(feeds, files, strict=True)])
-    paths = panels.panel_paths(folder)
-    stored = panels.store_panels_from_files(spark, *files, *paths, TRAINING_CUTOFF)
-    rows = combined_rows(stored.prices, stored.ratios, stored.ratio_names)
-    return rows.withColumnsRenamed({"in_prices": "has_price", "in_ratios": "has_ratios"})
-
-
 def leak_free_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +75,12 @@ def ingest_ratio_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return updates.ingest_ratios(lines, inputs.output_folder(spark, output_dir))
 
 
+def infer_ratio_columns(spark: SparkSession, data_dir: str, max_missing: int = MAX_MISSING) -> DataFrame:
+    """Find which columns the ratio files have, which hold numbers or text, and which are too sparse."""
+    profile = Delivery.of_ratios(read_table(spark, data_dir, "ratio_lines"), plain=True).profile(max_missing)
+    return profile.select("column_name", "n_files", "n_missing", "n_numbers", "n_texts", "kind", "is_sparse")
+
+
 def merge_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned returns, and upsert the update files into them."""
     folder = inputs.output_folder(spark, output_dir)

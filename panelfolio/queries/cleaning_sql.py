@@ -36,7 +36,7 @@ checked AS (
     WHERE line_no > 1 AND line_text NOT IN ('', chr(13)))"""
 
 
-_PRICE_UPDATES = f"""{_checked_lines("price_lines", "date", ["permno", "date", "ret"])},
+PRICE_UPDATES = f"""{_checked_lines("price_lines", "date", ["permno", "date", "ret"])},
 updates AS (
     SELECT file_id, line_no, status, permno, date, {number(_field("'ret'"))} AS ret,
            IF(regexp_full_match({_field("'sic2'")}, '[0-9]{{1,9}}'), {_field("'sic2'")}, NULL)::INT
@@ -49,6 +49,27 @@ updates AS (
     FROM (SELECT *, unnest(list_distinct(names)) AS ratio FROM checked WHERE status = 'ok')
     WHERE ratio NOT IN ('', 'permno', 'adate', 'qdate', 'public_date'))"""
 
+DELIVERED_RATIOS = f"""{_checked_lines("ratio_lines", "public_date", ["permno", "public_date"])},
+winners AS (
+    FROM checked WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY permno, date ORDER BY file_id DESC, line_no DESC) = 1),
+named AS (
+    SELECT column_name, count(*) AS n_files
+    FROM (SELECT unnest(list_distinct(fields)) AS column_name FROM split_lines
+          WHERE line_no = 1 AND list_has_all(fields, ['permno', 'public_date']))
+    WHERE column_name NOT IN ('', 'permno', 'public_date') GROUP BY ALL),
+cells AS (
+    SELECT permno, date, column_name, {_field("column_name")} AS cell, {number("cell")} AS value,
+           lower(coalesce(cell, '')) IN ('', '.', 'na', 'n/a', 'nan', 'null', 'inf', '-inf') AS is_missing
+    FROM winners, named),
+profile AS (
+    SELECT column_name, n_files, count(*) FILTER (is_missing) AS n_missing, count(value) AS n_numbers,
+           count(permno) - n_missing - n_numbers AS n_texts, IF(n_texts > 0, 'text', 'number') AS kind,
+           n_missing > 20000 AS is_sparse
+    FROM named LEFT JOIN cells USING (column_name) GROUP BY column_name, n_files)"""
+
+INFER_RATIO_COLUMNS = statement(DELIVERED_RATIOS, "SELECT * FROM profile")
+
 CLEAN_PRICE_PANEL = statement(prices(), "SELECT permno, date, ret, comnam, prc, shrout FROM prices")
 
 _KEPT_COLUMNS = ", ".join(
@@ -59,14 +80,6 @@ CLEAN_RATIO_PANEL = statement(
     panels(), f"SELECT permno, date, {_KEPT_COLUMNS}, sic2 FROM ratios, kept_list"
 )
 
-BUILD_TRAINING_SET = statement(
-    panels(TRAINING),
-    """
-SELECT permno, date, p.date IS NOT NULL AS has_price, r.date IS NOT NULL AS has_ratios,
-       ret, sic2, r.ratios
-FROM prices p FULL JOIN ratios r USING (permno, date)""",
-)
-
 LEAK_FREE_TRAINING_SET = statement(
     panels(TRAINING),
     f"early AS (SELECT * FROM ratio_winners WHERE date <= {TRAINING})",
@@ -90,7 +103,7 @@ WHERE list_count(l.ratios) = len(l.ratios)""",
 )
 
 INGEST_PRICE_FILES = statement(
-    _PRICE_UPDATES,
+    PRICE_UPDATES,
     """
 SELECT * FROM updates
 UNION ALL BY NAME SELECT file_id, line_no, status FROM checked WHERE status != 'ok'""",
@@ -100,7 +113,7 @@ INGEST_RATIO_FILES = statement(_RATIO_UPDATES, "SELECT * FROM updates")
 
 MERGE_PRICE_FILES = statement(
     prices(),
-    _PRICE_UPDATES,
+    PRICE_UPDATES,
     """
 latest AS (
     SELECT * FROM updates

@@ -111,7 +111,7 @@ def adaptive_parameter_search(
 def full_research_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole study from raw feeds to validation, restartable; returns every backtest's metrics."""
     folder = inputs.output_folder(spark, output_dir)
-    return ResearchRun(*inputs.raw_feeds(spark, data_dir), folder).run()
+    return ResearchRun.of_feeds(*inputs.raw_feeds(spark, data_dir), folder).run()
 
 
 def _stored_panels(spark: SparkSession, data_dir: str, folder: str, cutoff: date) -> Panels:

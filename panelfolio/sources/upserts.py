@@ -16,11 +16,6 @@ def by_quarter(date: str = "date") -> Column:
     return F.expr(f"year({date}) * 10 + quarter({date})")
 
 
-def by_hash(key: str, buckets: int = 16) -> Column:
-    """Partitions that keep a key's rows together. A large partition is split into many files."""
-    return F.expr(f"int(pmod(xxhash64({key}), {buckets}))")
-
-
 class UpsertTable:
     """A Parquet table, partitioned by an integer expression that takes few values.
 
@@ -28,60 +23,41 @@ class UpsertTable:
     lose its rows. So :meth:`upsert` first writes the new partitions under ``<path>_staging``, and flags
     them as pending until they are in place. Whoever opens the table next publishes a pending copy.
     Only one job may use a table at a time.
-
-    With a ``schema`` the table may start out absent. Without one it must be created by
-    :meth:`overwrite`, and an upsert may add columns, which are null in the other partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Column, schema: str):
         self._spark = spark
         self._path = path.rstrip("/")
         self._partition = partition.alias(PARTITION)
-        self._declared = schema
+        self._schema = schema
         self._folder = Folder(spark, self._path)
         self._staging = Folder(spark, f"{self._path}_staging")
         self._staged_path = f"{self._path}_staging/rows"
         self._finish_stopped_upsert()
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._read_partitions(self._folder.names(f"{PARTITION}=*"), self._declared)
+        """All rows; none if the table is absent."""
+        return self._read_partitions(self._folder.names(f"{PARTITION}=*"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Without rows, one empty partition keeps the schema."""
-        self._write(self._gathered(rows), "static")
-        if not self._folder.names(f"{PARTITION}=*"):
-            write_table(rows.limit(0), f"{self._path}/{PARTITION}=0")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall in, without staging.
-
-        This is for rows that a rerun can derive again from other tables.
-        """
-        self._write(self._gathered(rows), "dynamic")
+        """Replace the whole table."""
+        self._write(self._gathered(rows.to(StructType.fromDDL(self._schema))), "static")
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in by ``merge(their rows, changes)``.
 
-        Merging the same changes again must alter nothing. Returns the rows of those partitions,
-        which can be read until the next upsert.
+        Merging the same changes again must alter nothing.
         """
         self._finish_stopped_upsert()
         touched = changes.select(self._partition).distinct().collect()
         names = [f"{PARTITION}={row[0]}" for row in touched]
-        existing = [name for name in names if self._folder.has(name)]
-        stored = self._read_partitions(existing, self._declared or self.read().schema)
+        stored = self._read_partitions([name for name in names if self._folder.has(name)])
         staged = write_table(self._gathered(merge(stored, changes)), self._staged_path)
         self._staging.set_flag("pending", True)
         self._publish(staged)
-        return staged.drop(PARTITION)
 
-    def _read_partitions(self, names: list[str], schema: StructType | str | None) -> DataFrame:
-        reader = self._spark.read
-        reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-        return reader.parquet(*[f"{self._path}/{name}" for name in names])
+    def _read_partitions(self, names: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in names])
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the large ones again."""

@@ -1,59 +1,36 @@
-"""The vendor's full deliveries: tab-separated text files that share one header."""
-
-from collections.abc import Mapping
+"""The vendor's text files as a table of numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.functions.numeric import quoted
-from panelfolio.sources.tables import PRICE_FEED, RATIO_FEED
-
-TEXT_FORMAT = {
-    "sep": "\t",
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def read_prices(spark: SparkSession, path: str, columns: Mapping[str, str] = PRICE_FEED) -> DataFrame:
-    """Raw monthly returns. Dates, returns and what ``columns`` gives no type stay text."""
-    return _read_delivery(spark, path, columns, other_type="string")
-
-
-def read_ratios(spark: SparkSession, path: str) -> DataFrame:
-    """Raw financial ratios. Dates stay text, and each column that isn't declared is a ratio."""
-    return _read_delivery(spark, path, RATIO_FEED, other_type="double")
+from panelfolio.operators.joins import join_lookup
+from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 
-def _read_delivery(
-    spark: SparkSession, path: str, declared: Mapping[str, str], other_type: str
-) -> DataFrame:
-    """Match columns by name and cast them, so ``NA`` and its like become null in just that field.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``file_id``, ``line_no`` and ``line_text`` of a file, or of all files under a folder.
 
-    A file without ``record_id`` is numbered as it is read: its later lines restate earlier ones.
+    Files are numbered from 1 in order of name, and lines from 1 in each. A large file is read by many
+    tasks, so a line's number is its place in its split plus the lines of the splits before it.
     """
-    text = spark.read.csv(path, enforceSchema=False, **TEXT_FORMAT)
-    typed = text.selectExpr(
-        *[
-            f"try_cast({quoted(name)} AS {declared.get(name, other_type)}) AS {quoted(name)}"
-            for name in text.columns
-        ]
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS read_as",
+        "value AS line_text",
     )
-    if "record_id" in typed.columns:
-        return typed
-    return typed.withColumn("record_id", F.monotonically_increasing_id())
-
-
-def write_delivery(raw: DataFrame, path: str) -> None:
-    """Export a raw table in the vendor's format.
-
-    A line break inside a field is written as ``\\n``, so that readers can split the files anywhere.
-    """
-    one_line = {
-        name: F.regexp_replace(quoted(name), r"[\r\n]", r"\\n")
-        for name, kind in raw.dtypes
-        if kind == "string"
-    }
-    raw.withColumns(one_line).write.csv(path, mode="overwrite", **TEXT_FORMAT)
+    # Another scan might split the files elsewhere.
+    text = materialize(text, "lines")
+    splits = (
+        text.groupBy("file", "split")
+        .agg(F.count("*").alias("n_lines"), F.min("read_as").alias("first"))
+        .selectExpr(
+            "file",
+            "split",
+            "bigint(dense_rank() OVER (ORDER BY file)) AS file_id",
+            "sum(n_lines) OVER (PARTITION BY file ORDER BY split) - n_lines - first + 1 AS shift",
+        )
+    )
+    splits, (n_splits,) = materialize_and_measure(splits, "splits", F.count("*"))
+    numbered = join_lookup(text, splits, ["file", "split"], n_splits, spread_by="read_as")
+    return numbered.selectExpr("file", "file_id", "read_as + shift AS line_no", "line_text")

@@ -3,12 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelfolio import adopt_panels, clean_panels, load_panels, store_panels_from_files
+from panelfolio import adopt_panels, clean_panels, load_panels, store_panels, store_panels_from_files
 from panelfolio.operators.cleaning import find_winners
 from panelfolio.plans import panels as panel_jobs
 from panelfolio.sources.tables import small_table
-from panelfolio.sources.vendor_files import read_prices, read_ratios
 from tests.support import assert_same_rows, month, tuples
 
 PRICE_FILE = """\
@@ -43,7 +43,8 @@ def paths(tmp_path) -> list[str]:
 
 @pytest.fixture
 def feeds(spark, paths):
-    return read_prices(spark, paths[0]), read_ratios(spark, paths[1])
+    tables = map(spark.read.options(sep="\t", header=True, inferSchema=True, nullValue="NA").csv, paths[:2])
+    return [table.selectExpr("*", "monotonically_increasing_id() AS record_id") for table in tables]
 
 
 def test_a_training_run_replaces_a_longer_one(spark, paths):
@@ -60,20 +61,36 @@ def test_a_training_run_replaces_a_longer_one(spark, paths):
     assert tuples(panels.ratios) == [(1, DECEMBER, 3, 4, 35), (3, DECEMBER, 1, 1, None)]
     assert panels.calendar.dates == panels.price_dates.dates == (DECEMBER,)
     rejected = spark.read.parquet(f"{paths[2]}_rejected")
-    assert tuples(rejected, "reason", "date") == [("bad_date", "31feb2016"), ("no_permno", "30dec2016")]
+    assert tuples(rejected, "reason", "line_no") == [("bad_date", 9), ("bad_permno", 10)]
+    assert rejected.where("line_no = 9").first().line_text.split("\t")[1] == "31feb2016"
+
+
+def test_raw_tables_are_stored_with_their_rejects_from_one_pass(spark, feeds, paths):
+    prices, ratios = feeds
+    renamed = prices.where("permno = 2").withColumn("ticker", F.format_string("B%d", "record_id"))
+    raw_prices = prices.where("permno IS DISTINCT FROM 2").union(renamed)
+    raw_ratios = ratios.withColumn("permno", F.nullif("permno", F.lit(9)))
+    store_panels(raw_prices.union(raw_prices), raw_ratios, *paths[2:], TRAINING, max_missing=1)
+    panels = load_panels(spark, *paths[2:], check_keys=True)
+    assert tuples(panels.prices, "ret", "ticker") == [(None, "B4"), (0.05, "AAA"), (0.05, "CCC")]
+    assert tuples(panels.ratios) == [(1, DECEMBER, 3, 4, 35), (3, DECEMBER, 1, 1, None)]
+    bad_prices, bad_ratios = (spark.read.parquet(f"{path}_rejected") for path in paths[2:])
+    expected = [("bad_date", "31feb2016", 2), ("no_permno", "30dec2016", 2)]
+    assert tuples(bad_prices, "reason", "date", "copies") == expected
+    assert tuples(bad_ratios, "reason", "f_a", "copies") == [("no_permno", 2, 1)]
 
 
 def test_a_stop_between_the_two_writes_is_refused_until_a_rerun(spark, paths, monkeypatch):
     store_panels_from_files(spark, *paths, max_missing=1)
-    write_panel = panel_jobs.write_panel
+    write_table = panel_jobs.write_table
 
     def stop_before_ratios(panel, path):
         if path == paths[3]:
             raise InterruptedError
-        return write_panel(panel, path)
+        return write_table(panel, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(panel_jobs, "write_panel", stop_before_ratios)
+        patch.setattr(panel_jobs, "write_table", stop_before_ratios)
         store_panels_from_files(spark, *paths, TRAINING, max_missing=1)
     with pytest.raises(ValueError, match="not one finished build"):
         load_panels(spark, *paths[2:])

@@ -6,7 +6,6 @@ import pytest
 
 from panelfolio import cli
 from panelfolio.sources.tables import read_table
-from panelfolio.sources.vendor_files import write_delivery
 from tests.support import sample_dir, tuples
 
 
@@ -28,7 +27,8 @@ def test_an_unknown_job_is_refused_before_spark_starts():
 
 def test_vendor_files_are_cleaned_and_backtested(spark, tmp_path, capsys):
     for name in ("prices", "ratios"):
-        write_delivery(read_table(spark, sample_dir("sf0.001"), f"raw_{name}"), f"{tmp_path}/{name}.tsv")
+        raw = read_table(spark, sample_dir("sf0.001"), f"raw_{name}")
+        raw.write.csv(f"{tmp_path}/{name}.tsv", sep="\t", header=True, escape='"')
     files = ["--prices", f"{tmp_path}/prices.tsv", "--ratios", f"{tmp_path}/ratios.tsv"]
     cli.main(["clean", *files, "--cutoff", "2017", "--output", f"{tmp_path}/panels"])
     folders = ["--panels", f"{tmp_path}/panels", "--output", f"{tmp_path}/run"]

@@ -1,22 +1,34 @@
 """What keeps the jobs workable on large and skewed data: plan shapes, and splitting hot groups."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from panelfolio import Schedule, backtest, entire_market
+from panelfolio import Panels, Schedule, backtest, entire_market
+from panelfolio.operators import allocations
 from panelfolio.operators.allocations import Book
+from panelfolio.operators.baskets import basket_statistics, basket_totals, block_pairs
 from panelfolio.operators.calendar import Calendar
-from panelfolio.operators.joins import BROADCAST_ROWS, join_lookup
+from panelfolio.operators.cleaning import first_sector
+from panelfolio.operators.joins import BROADCAST_ROWS, join_hot, join_lookup
 from panelfolio.operators.ranking import WINDOW_LIMIT, count_ahead, number_rows, top_rows
+from panelfolio.operators.screening import holdout_ranks
 from panelfolio.operators.snapshots import rebalance_snapshots
+from panelfolio.plans import panels as panel_jobs
 from panelfolio.plans.backtest import backtest_from_raw
 from panelfolio.queries import market
 from panelfolio.queries.inputs import raw_feeds
+from panelfolio.sources import scratch, storage
 from panelfolio.sources.scratch import materialize, shared_folder
+from panelfolio.sources.tables import small_table
+from tests import brute_force
 from tests.support import assert_same_rows, month, plan_of, sample_dir, settings, tuples
 
 
@@ -58,35 +70,111 @@ def test_short_lists_are_cut_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, many_tasks):
+@pytest.mark.parametrize("join", [partial(join_lookup, size=BROADCAST_ROWS + 1), join_hot])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, as_if_large, join):
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS label")
-    joined = join_lookup(skewed, lookup, ["key"], BROADCAST_ROWS + 1, spread_by="id", how="left")
+    joined = join(skewed, lookup, ["key"], spread_by="id", how="left")
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
     assert tasks.distinct().count() > 4
 
 
-def test_a_security_in_a_third_of_all_positions_is_split_over_tasks(spark):
-    allocations = spark.range(90_000).select(
-        F.col("id").alias("portfolio_id"),
-        F.explode(F.lit([month(1), month(2)])).alias("buy_date"),
-        F.expr("IF(id % 3 = 0, 0, id % 1000) AS permno"),
-        F.lit(2.0).alias("weight"),
-    )
-    prices = spark.range(1000).selectExpr("id AS permno", f"DATE '{month(2)}' AS date", "0.25D AS ret")
-    as_if_large = {
+@pytest.fixture
+def as_if_large(spark):
+    """Spark's default treatment of skew, at thresholds that small tables reach."""
+    values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.shuffle.partitions": "40",
     }
-    with settings(spark, as_if_large):
-        totals = Book.of(allocations).returns(prices, Calendar([month(2)])).groupBy("ret").count()
-        assert tuples(totals) == [(0.5, 90_000)]
-    assert "skew=true" in plan_of(totals)
+    with settings(spark, values):
+        yield
+
+
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Portfolio 0 has a third of all positions, and security 0 another third."""
+    allocations = spark.range(90_000).select(
+        F.expr("IF(id % 3 = 1, 0, id + 1) AS portfolio_id"),
+        F.explode(F.lit([month(2), month(3)])).alias("buy_date"),
+        F.expr("IF(id % 3 = 0, 0, id) AS permno"),
+        F.lit(2.0).alias("weight"),
+    )
+    months = Calendar([month(1), month(3)])
+    prices = spark.range(90_000).select(
+        F.col("id").alias("permno"), F.explode(F.lit(list(months.dates))).alias("date")
+    )
+    prices = prices.withColumns({"ret": F.lit(0.25), "sic2": F.lit(1)})
+    return allocations, Panels(prices, prices.drop("ret"), months, months)
+
+
+def split_joins(rows) -> list[str]:
+    """Compute rows, and give the first key of each join in which Spark split a hot partition."""
+    rows.toArrow()
+    return re.findall(r"Join\(skew=true\) \[(?:\w+\()*(\w+)#", plan_of(rows))
+
+
+def test_a_portfolio_with_a_third_of_all_positions_is_split_over_tasks(crowded, as_if_large, monkeypatch):
+    def all_but_holdings(rows, label):
+        return rows if label == "holdings" else materialize(rows, label)
+
+    monkeypatch.setattr(allocations, "materialize", all_but_holdings)
+    assert split_joins(Book.of(crowded[0]).holdings) == ["portfolio_id"]
+
+
+def test_a_security_in_a_third_of_all_positions_is_split_over_tasks(crowded, as_if_large):
+    book, panels = Book.of(crowded[0]), crowded[1]
+    totals = book.returns(panels.prices, panels.price_dates).groupBy("ret").count()
+    assert split_joins(totals) == ["permno"]
+    assert tuples(totals) == [(0.5, 60_000), (15_000, 1)]
+    sectors = first_sector(panels.prices)
+    by_sector = allocations.sector_attribution(book, panels.prices, panels.calendar, sectors)
+    assert split_joins(by_sector) == ["permno", "permno"]
+    assert split_joins(allocations.historical_sharpe(crowded[0], panels, 2)) == ["permno"]
+
+
+def test_the_missing_sharpe_ratio_of_a_third_of_all_portfolios_is_split_over_tasks(spark, as_if_large):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0D, id / 7) AS actual")
+    returns = rows.select("*", F.explode(F.lit([month(at) for at in range(1, 5)])).alias("date"))
+    returns = returns.withColumn("ret", F.expr("actual * (1 + month(date) * sin(id))"))
+    assert {"train_sharpe", "test_sharpe"} <= set(split_joins(holdout_ranks(returns, ["id"], month(2))))
+
+
+def test_a_wide_basket_with_a_long_lookback_is_summed_in_many_tasks(spark, many_tasks):
+    random = np.random.default_rng(0)
+    returns = np.where(random.random((401, 60)) < 0.1, np.nan, random.normal(0.01, 0.05, (401, 60)))
+    returns[400, 1:] = np.nan
+    rows = [(number // 399, np.where(np.isnan(row), None, row)) for number, row in enumerate(returns)]
+    totals = basket_totals(small_table(spark, rows, "basket int, returns array<double>"), ["basket"], 60)
+    totals = materialize(totals, "totals")
+    found = tuples(basket_statistics(totals, ["basket"], 60, block_patterns=50), "n_members", "sharpe")
+    expected = brute_force.basket_sharpe(pd.DataFrame(returns[:399].T))
+    assert found == [(2, None), (399, pytest.approx(expected))]
+    pairs = block_pairs(totals.where("basket = 0"), ["basket"], F.count("*").alias("series"), 50)
+    sizes, tasks = zip(*pairs.select("series", F.spark_partition_id()).collect(), strict=True)
+    assert len(sizes) == 64 and max(sizes) < 80 and len(set(tasks)) == 8
+
+
+def test_the_price_panel_is_parsed_and_sorted_once_into_files_of_few_dates(spark, tmp_path, monkeypatch):
+    plans, write_table = [], storage.write_table
+
+    def noting_the_plan(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    for module in (scratch, panel_jobs):
+        monkeypatch.setattr(module, "write_table", noting_the_plan)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        panel_jobs.store_price_panel(raw_feeds(spark, sample_dir("sf0.01"))[0], str(tmp_path / "prices"))
+    steps = "\n".join(plans)
+    assert (steps.count("raw_prices.parquet"), steps.count("Sort")) == (1, 1)
+    files = tmp_path.glob("prices/*.parquet")
+    ranges = [pq.read_metadata(file).row_group(0).column(1).statistics for file in files]
+    assert len(ranges) == 8 and sum(dates.min <= month(6) <= dates.max for dates in ranges) <= 2
 
 
 def test_the_benchmark_reads_four_columns_and_aggregates_before_shuffling(spark):

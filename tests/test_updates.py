@@ -1,17 +1,8 @@
 """Merging update files in any order, twice, or after a stop. The lines are made up for the tests."""
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from panelfolio.plans.updates import (
-    BOOKKEEPING,
-    PriceHistory,
-    RatioHistory,
-    column_name,
-    ingest_ratios,
-    ratio_name,
-)
+
+from panelfolio.plans.updates import PriceHistory, RatioHistory, ingest_ratios
 from panelfolio.sources.tables import small_table
 from panelfolio.sources.upserts import UpsertTable
 from tests.support import month, tuples
@@ -63,7 +54,7 @@ def test_price_files_merge_alike_in_any_order_and_touch_only_their_quarters(spar
 
 def test_a_stop_while_replacing_a_partition_loses_nothing(spark, prices, tmp_path, monkeypatch):
     def stop_halfway(table, staged):
-        table.replace_partitions(staged.where("permno = 1").drop("part"))
+        table._write(staged.where("permno = 1"), "dynamic")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -73,7 +64,7 @@ def test_a_stop_while_replacing_a_partition_loses_nothing(spark, prices, tmp_pat
     assert tuples(PriceHistory(spark, str(tmp_path / "prices")).read()) == MERGED_PRICES
 
 
-def test_the_ratio_history_gains_columns_and_an_older_file_undoes_nothing(spark, tmp_path):
+def test_the_ratio_history_gains_ratios_and_an_older_file_undoes_nothing(spark, tmp_path):
     rows = [(1, month(1), 0.5, 10.0), (1, month(7), 0.6, None)]
     history = RatioHistory(spark, str(tmp_path / "ratios"))
     history.create(small_table(spark, rows, "permno long, date date, bm double, pe double"))
@@ -84,21 +75,25 @@ def test_the_ratio_history_gains_columns_and_an_older_file_undoes_nothing(spark,
         (1, month(7), ["bm"], [0.6], "untouched"),
         (2, month(1), [], [], "inserted"),
     ]
-    assert "quick" in spark.read.parquet(str(tmp_path / "ratios"), mergeSchema=True).columns
+    stored = spark.read.parquet(str(tmp_path / "ratios"))
+    assert tuples(stored.where("ratios.quick.value > 0"), "permno", "ratios.quick.value") == [(1, 1.5)]
 
 
-def test_ingested_ratios_are_typed_columns_and_bad_files_are_set_aside(spark, tmp_path):
+def test_ingested_ratios_are_typed_and_bad_files_are_set_aside(spark, tmp_path):
     ingest_ratios(lines(spark, RATIO_FILES, 1, 2, 3), str(tmp_path))
     accepted = spark.read.parquet(str(tmp_path / "accepted"))
-    assert tuples(accepted.where("permno = 1"), "pe", "quick") == [(None, None), (11, 1.5)]
+    assert tuples(accepted.where("permno = 1"), "ratios.pe", "ratios.quick") == [(None, None), (11, 1.5)]
     assert tuples(spark.read.parquet(str(tmp_path / "rejected_files"))) == [
         (3, 2, "bad_header", ["permno", "public_date"])
     ]
 
 
-@settings(derandomize=True, database=None)
-@given(st.sets(st.text("aAß%4.` ", min_size=1, max_size=4) | st.sampled_from(sorted(BOOKKEEPING))))
-def test_any_header_names_get_distinct_columns_and_come_back(names):
-    columns = {column_name(name).lower() for name in names}
-    assert columns.isdisjoint(BOOKKEEPING)
-    assert {ratio_name(column) for column in columns} == names
+def test_a_file_with_very_many_names_is_taken_in_beside_the_others(spark, tmp_path):
+    names = [f"r{at:05d}" for at in range(10_001)]
+    files = {**RATIO_FILES, 4: ["|".join(["permno|public_date", *names]), "1|31jan2020" + "|2" * 10_001]}
+    assert ingest_ratios(lines(spark, files, 1, 4), str(tmp_path)).count() == 10_001 + 4
+    history = RatioHistory(spark, str(tmp_path / "ratios"))
+    for file_ids in ([1, 4], [4]):
+        history.merge(lines(spark, files, *file_ids), str(tmp_path))
+    merged = tuples(history.read(), "permno", "ratio_names", "ratio_values")
+    assert merged == [(1, ["pe", "quick", *names], [11, 1.5, *[2] * 10_001]), (2, [], [])]
