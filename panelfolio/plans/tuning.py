@@ -5,6 +5,7 @@ and one instalment of the store, so a stopped run goes on after its last finishe
 """
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -24,7 +25,7 @@ from panelfolio.operators.trials import (
 )
 from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.scratch import scratch_scope
-from panelfolio.sources.storage import write_table
+from panelfolio.sources.storage import Folder, write_table
 from panelfolio.sources.tables import require_columns, small_table
 from panelfolio.study import SEARCH_TRIALS, Parameters
 
@@ -37,7 +38,7 @@ WAVE_TRIALS = 125
 class TrialStore:
     """Runs trials on one pair of panels, and keeps ``holdings``, ``returns`` and ``results``.
 
-    Stored trials count as finished, so other panels need another ``path``.
+    Stored trials count as finished. So the store remembers a digest of its panels, and refuses others.
     """
 
     def __init__(self, panels: Panels, path: str):
@@ -46,6 +47,9 @@ class TrialStore:
         self._runner: TrialRunner | None = None
         self._path = path
         self._waves = Instalments(self._spark, path)
+        self._stamp = f"_panels_{panels.digest()}"
+        if self.n_waves and not self._wave_folder(self.n_waves).has(self._stamp):
+            raise ValueError(f"The trials in {path} ran on other panels; name a new folder for these")
 
     @property
     def n_waves(self) -> int:
@@ -59,9 +63,13 @@ class TrialStore:
         return self._waves.read("results").withColumnRenamed("instalment", "wave")
 
     def run_wave(self, trials: Sequence[Row]) -> None:
-        """Backtest some valid trials, and store them together."""
+        """Backtest some valid trials, and store them together. No ``run_id`` can be used twice."""
         panels = self._panels
         by_id = {run_id: Parameters(*settings) for run_id, *settings in trials}
+        stored = self.results().where(F.col("run_id").isin(list(by_id))).collect() if self.n_waves else []
+        uses = Counter(trial.run_id for trial in [*trials, *stored])
+        if reused := sorted(run_id for run_id, count in uses.items() if count > 1):
+            raise ValueError(f"The run ids {reused} are taken by other trials; give the changed ones new ids")
         self._runner = self._runner or TrialRunner(panels)
         with scratch_scope(self._spark):
             periods, holdings = self._runner.periods_and_holdings(by_id)
@@ -76,6 +84,7 @@ class TrialStore:
             .fillna(0, ["n_periods", "n_months"])
         )
         self._waves.write("results", results.repartition(1))
+        self._wave_folder(self.n_waves + 1).mark(self._stamp)
         self._waves.finish()
         log.info("Finished wave %d with %d trials", self.n_waves, len(trials))
 
@@ -86,6 +95,9 @@ class TrialStore:
         is_best = F.col("run_id").eqNullSafe(best.run_id) if best else F.lit(False)
         return results.withColumn("is_best", is_best)
 
+    def _wave_folder(self, wave: int) -> Folder:
+        return Folder(self._spark, f"{self._path}/results/instalment={wave}")
+
 
 def parameter_sweep(
     panels: Panels, trials: DataFrame, output_dir: str, wave_trials: int = WAVE_TRIALS

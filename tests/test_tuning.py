@@ -1,5 +1,7 @@
 """Sweeps, the adaptive search, and the whole study."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def test_a_resumed_sweep_neither_repeats_nor_doubles_trials(spark, sweep):
     assert tuples(months) == [(run_id, results[run_id].n_months) for run_id, *_ in VALID]
 
 
+def test_an_edited_trial_or_other_panels_leave_the_store_as_it_is(spark, training_panels, sweep):
+    folder, stored = str(sweep[1]), files_in(sweep[1])
+    with pytest.raises(ValueError, match=r"run ids \[1\] are taken"):
+        parameter_sweep(training_panels, small_table(spark, [(1, 4, 3, 0.8, 7)], TRIAL_SCHEMA), folder)
+    restated = replace(training_panels, prices=training_panels.prices.fillna(0, "ret"))
+    with pytest.raises(ValueError, match="ran on other panels"):
+        parameter_sweep(restated, small_table(spark, VALID, TRIAL_SCHEMA), folder)
+    assert files_in(sweep[1]) == stored
+
+
 def test_bad_trials_are_reported_and_the_best_one_is_stored(spark, sweep):
     results, folder, _ = sweep
     for run_id, *_ in INVALID:
@@ -100,7 +112,8 @@ def test_a_search_goes_on_from_its_stored_history(spark, training_panels, tmp_pa
 
 def test_a_stopped_study_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
     def study():
-        return ResearchRun(*inputs.raw_feeds(spark, sample_dir("sf0.001")), str(tmp_path), n_trials=6)
+        feeds = inputs.raw_feeds(spark, sample_dir("sf0.001"))
+        return ResearchRun.of_feeds(*feeds, str(tmp_path), n_trials=6)
 
     def stop(*_):
         raise InterruptedError
