@@ -5,17 +5,17 @@ returns their key columns with ``permno`` and ``weight``, and any further column
 with the holdings. Weights are taken unchecked, so short and leveraged positions pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelfolio.functions.numeric import finite
 from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.clustering import cluster_labels, fit_clusters, points_by_date
 from panelfolio.operators.features import feature_names, with_features
+from panelfolio.operators.ranking import top_rows
 from panelfolio.operators.selection import (
     leaders,
     leaders_and_laggards,
@@ -142,42 +142,28 @@ class ClusterMomentum:
         return select_by_sharpe(scored, snapshots.keys, "cluster", snapshots.n_prices)
 
 
-def pandas_strategy(
-    allocate: Callable[..., pd.Series], max_snapshot_rows: int = 2_000_000
-) -> Strategy:
-    """Run ``allocate(prices=..., ratios=...)``, written for one rebalance in pandas, on Spark.
+def pandas_strategy(score: Callable[[pd.DataFrame], pd.Series], top: int | None = None) -> Strategy:
+    """A strategy from a pandas function that scores each security by its own row.
 
-    It gets the two lookbacks, sorted by security and date, and returns weights indexed by
-    ``permno``. Rebalances run in parallel, but each needs its snapshot in one task. So snapshots are
-    counted first, and larger ones than ``max_snapshot_rows`` are refused.
+    ``score`` gets batches of ``Snapshots.securities``, of any rebalances, and returns a number per row,
+    or NaN to pass. Spark then forms the weights, so no task ever needs a whole snapshot. With ``top``,
+    so many of the highest scores are held equally, the lower id first on ties. Without it, weights follow
+    the scores, and their absolute values add up to 1.
     """
 
     def strategy(snapshots: Snapshots) -> DataFrame:
-        keys = list(snapshots.keys)
-        widest = snapshots.universe.groupBy(keys).count().agg(F.max("count")).first()[0] or 0
-        n_rows = widest * (snapshots.n_prices + snapshots.n_ratios)
-        if n_rows > max_snapshot_rows:
-            raise ValueError(
-                f"A snapshot of {n_rows} rows is too large for one task; "
-                "write this strategy with DataFrames"
-            )
-
-        def allocate_one(key: tuple, prices: pd.DataFrame, ratios: pd.DataFrame) -> pd.DataFrame:
-            prices, ratios = (
-                rows.drop(columns=keys)
-                .astype({"date": "datetime64[s]"})
-                .sort_values(["permno", "date"], ignore_index=True)
-                for rows in (prices, ratios)
-            )
-            weights = pd.Series(allocate(prices=prices, ratios=ratios), dtype=float)
-            held = pd.DataFrame({"permno": weights.index.astype("int64"), "weight": weights.array})
-            return held.assign(**dict(zip(keys, key, strict=True)))
-
-        # Both lookbacks stem from one table, and cogroup needs columns that it can tell apart.
-        prices, ratios = (
-            rows.toDF(*rows.columns).groupBy(keys) for rows in (snapshots.prices, snapshots.ratios)
-        )
-        schema = StructType(list(snapshots.universe.schema)).add("weight", "double")
-        return prices.cogroup(ratios).applyInPandas(allocate_one, schema)
+        security = [*snapshots.keys, "permno"]
+
+        def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                yield rows[security].assign(score=score(rows)).astype({"score": float})
+
+        schema = f"{snapshots.securities.select(security).schema.toDDL()}, score double"
+        scored = snapshots.securities.mapInPandas(score_batches, schema).where(finite("score").isNotNull())
+        if top is not None:
+            best = top_rows(scored, snapshots.keys, [F.desc("score"), "permno"], top)
+            return equal_weights(snapshots, materialize(best.drop("place"), "scores"))
+        scored = materialize(scored, "scores")
+        return weigh(snapshots, scored, "IF(gross > 0, score / gross, 0D)", gross="sum(abs(score))")
 
     return strategy

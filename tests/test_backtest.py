@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -140,15 +141,19 @@ def test_a_strategy_without_weights_is_refused(panels):
         backtest(panels, lambda snapshots: snapshots.securities)
 
 
-def test_a_pandas_strategy_runs_once_per_rebalance(panels):
-    def best_performer(*, prices, ratios):
-        winner = prices.groupby("permno")["ret"].sum().idxmax()
-        return pd.Series({winner: ratios.set_index("permno").loc[winner, "roa"]})
+def test_a_pandas_function_scores_and_spark_forms_the_weights(panels):
+    def summed_return(securities: pd.DataFrame) -> pd.Series:
+        return securities["returns"].map(np.nansum)
 
-    result = backtest(panels, pandas_strategy(best_performer), Schedule(n_prices=2, frequency=2))
-    assert tuples(result.holdings) == [(month(3), month(5), 1, 0.1), (month(5), month(7), 2, 0.2)]
-    with pytest.raises(ValueError, match="too large for one task"):
-        backtest(panels, pandas_strategy(best_performer, max_snapshot_rows=7))
+    def signed_roa(securities: pd.DataFrame) -> pd.Series:
+        return securities["roa"] * securities["permno"].map({1: 2, 2: -3})
+
+    schedule = Schedule(n_prices=2, frequency=2)
+    best = backtest(panels, pandas_strategy(summed_return, top=1), schedule).holdings
+    assert tuples(best, "buy_date", "permno", "weight") == [(month(3), 1, 1), (month(5), 2, 1)]
+    tilted = backtest(panels, pandas_strategy(signed_roa), schedule).holdings
+    weights = [weight for *_, weight in tuples(tilted, "buy_date", "permno", "weight")]
+    assert weights == pytest.approx([0.25, -0.75] * 2)
 
 
 def test_many_schedules_at_once_equal_single_runs(panels, monthly):
