@@ -10,12 +10,20 @@ from panelfolio.functions.statistics import total_growth
 from panelfolio.operators import selection
 from panelfolio.operators.baskets import covariance_matrix
 from panelfolio.operators.calendar import Schedule
+from panelfolio.operators.cleaning import dense_columns
 from panelfolio.operators.curves import drawdown
+from panelfolio.operators.hindsight import hindsight_gains, scores_as_known
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metric_columns, return_metrics
 from panelfolio.operators.portfolio import align_benchmark, holding_returns, market_returns
 from panelfolio.operators.snapshots import Snapshots, rebalance_snapshots
-from panelfolio.plans.backtest import backtest, backtest_schedules, choose_holdings, sleeve_returns
+from panelfolio.plans.backtest import (
+    backtest,
+    backtest_schedules,
+    choose_holdings,
+    periods_of,
+    sleeve_returns,
+)
 from panelfolio.queries import inputs
 from panelfolio.queries.market import TUNED_SCHEDULE
 from panelfolio.sources.scratch import materialize
@@ -37,6 +45,15 @@ def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("buy_date", "permno", "sic2", "place", "momentum", "weight")
 
 
+def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the sector leaders on the records known at each rebalance, to show what hindsight adds."""
+    winners = inputs.winners(spark, data_dir, ratio_values=[])
+    panels, kept = winners.panels(), dense_columns(winners.ratios.missing)
+    known = scores_as_known(*inputs.raw_feeds(spark, data_dir), panels.calendar, kept, INITIAL.n)
+    final = strategies.momentum_scores(rebalance_snapshots(panels, [INITIAL_SCHEDULE]))
+    return hindsight_gains(known, final, periods_of(panels, INITIAL_SCHEDULE), panels)
+
+
 def leader_covariances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance matrix of each rebalance's sector leaders over their lookback."""
     snapshots = _snapshots(spark, data_dir, TUNED_SCHEDULE)

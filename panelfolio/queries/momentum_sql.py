@@ -158,3 +158,40 @@ SELECT date, decile::INT AS decile, buy_date, count(*) AS n_positions, avg(momen
        coalesce(sum(ret), 0) / count(*) AS ret
 FROM months JOIN deciles USING (buy_date) LEFT JOIN prices USING (permno, date) GROUP BY ALL""",
 )
+
+LOOKAHEAD_AUDIT = statement(
+    panels(),
+    snapshots(schedule(3, 1, 1)),
+    """
+known_prices AS (
+    SELECT buy_date, buy_no, permno, date, ret, sic2
+    FROM periods JOIN price_records ON loaded_at::DATE <= buy_date
+    WHERE permno IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY buy_date, permno, date ORDER BY record_id DESC) = 1),
+known_ratios AS (
+    SELECT buy_date, permno, list_count(list_select(all_ratios, entries)) = len(entries) AS is_complete
+    FROM ratio_records JOIN calendar USING (date)
+    JOIN periods ON buy_no = date_no + 1 AND loaded_at::DATE <= buy_date, kept_list
+    QUALIFY row_number() OVER (PARTITION BY buy_date, permno ORDER BY record_id DESC) = 1),
+known AS (
+    SELECT buy_date, permno, first(sic2 ORDER BY date) FILTER (sic2 IS NOT NULL) AS sic2,
+           coalesce(product(1 + ret) FILTER (buy_no - date_no IN (1, 2, 3)), 1) AS momentum
+    FROM known_prices JOIN known_ratios USING (buy_date, permno) LEFT JOIN calendar USING (date)
+    WHERE is_complete GROUP BY ALL HAVING count(*) FILTER (buy_no - date_no IN (1, 2, 3)) = 3),
+picked AS (
+    SELECT *, sic2 IS NOT NULL AND 3 >= row_number() OVER (
+        PARTITION BY version, buy_date, sic2 ORDER BY round(momentum, 12) DESC, permno) AS is_picked
+    FROM (SELECT 'known' AS version, * FROM known
+          UNION ALL SELECT 'final', buy_date, permno, sic2, momentum FROM eligible)),
+weighted AS (
+    SELECT *, IF(is_picked, 1 / count_if(is_picked) OVER (PARTITION BY version, buy_date), 0) AS weight
+    FROM picked),
+earned AS (SELECT buy_date, permno, sum(ret) AS ret FROM months JOIN prices USING (date) GROUP BY ALL)""",
+    """
+SELECT buy_date, permno, k.momentum AS known_momentum, f.momentum AS final_momentum,
+       coalesce(k.weight, 0) AS known_weight, coalesce(f.weight, 0) AS final_weight,
+       (final_weight - known_weight) * coalesce(ret, 0) AS hindsight_gain
+FROM (FROM weighted WHERE version = 'known') k
+FULL JOIN (FROM weighted WHERE version = 'final') f USING (buy_date, permno)
+LEFT JOIN earned USING (buy_date, permno)""",
+)
