@@ -11,8 +11,8 @@ BATCH_ROWS = 64
 EPOCHS = 4
 # Few examples are gone through more often, until there have been so many steps.
 LEAST_STEPS = 200
-WEIGHT_RATE, FACTOR_RATE = 0.05, 0.01
-WEIGHT_DECAY, FACTOR_DECAY = 0.003, 0.02
+WEIGHT_RATE, FACTOR_RATE = 0.15, 0.025
+WEIGHT_DECAY, FACTOR_DECAY = 0.0005, 0.01
 # Keeps the first steps of a rare word small, so that it can't learn one document's label.
 INITIAL_SQUARES = 0.01
 

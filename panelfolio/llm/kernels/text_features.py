@@ -21,7 +21,8 @@ BYTE_KINDS = [
     b",;:",
     b"!?",
     b"\"'()-",
-    b"#$%&*+/<=>@[\\]^_`{|}~",
+    b"#$%&*^|~",
+    b"+/<=>@[\\]_`{}",
     bytes(range(128, 256)),
 ]
 KIND_OF_BYTE = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], np.float64)
