@@ -37,7 +37,8 @@ class ByteBpe:
         spellings = {number: spelled(token) for token, number in (ids | added).items()}
         self.merges = Merges({spellings[number]: number for number in ids.values()}, rules)
         self.added = {token.encode(): number for token, number in added.items()}
-        self.spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)], pa.large_binary())
+        by_id = [spellings.get(number, b"") for number in range(max(spellings) + 2)]
+        self.spellings = pa.array(by_id, pa.large_binary())
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":

@@ -1,27 +1,11 @@
-"""Joins of a corpus to lookup tables that grow with it."""
+"""Bringing decisions about some documents back to the whole corpus."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelfolio.operators.joins import BROADCAST_ROWS
 
-SALTS = 256
-
-
-def join_hot(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join on keys of which one may hold most of ``rows``, which are read twice.
-
-    Each key is split by a hash of ``spread_by``. A lookup row is copied only to the splits that occur,
-    so the many keys with a single row cost no copies.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
 
 def join_verdicts(
     rows: DataFrame, verdicts: DataFrame, on: Sequence[str], size: int, how: str

@@ -107,7 +107,9 @@ class Merges:
             at = ends[at[ends[at] < limits[at]]]
         return longest[chosen], np.flatnonzero(chosen)
 
-    def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = MISSING) -> np.ndarray:
+    def compatible(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = MISSING
+    ) -> np.ndarray:
         """Whether no merge of a rank under ``until`` would reach across from each left to its right token.
 
         The merges that made both are undone, the latest first. At each step, the two tokens that then

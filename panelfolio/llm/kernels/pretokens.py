@@ -56,7 +56,8 @@ def _class_of_newer(character: str) -> int:
     from tokenizers.pre_tokenizers import ByteLevel
 
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return LETTER if len(split("a" + character)) == 1 else NUMBER if len(split("1" + character)) == 1 else OTHER
+    joins = (kind for kind, known in [(LETTER, "a"), (NUMBER, "1")] if len(split(known + character)) == 1)
+    return next(joins, OTHER)
 
 
 def _byte_classes(padded: np.ndarray) -> np.ndarray:

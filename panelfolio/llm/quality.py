@@ -22,6 +22,7 @@ from panelfolio.operators.ranking import top_rows
 
 FOLDS = 5
 KEEP_FROM = 0.3
+EXAMPLE_SCHEMA = "draw bigint, label int, features array<int>, values array<float>"
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -90,7 +91,7 @@ def fit_quality_classifier(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text", _tags(metadata).alias("tags")).join(F.broadcast(drawn), "doc_id")
-    examples = texts.mapInArrow(examples_of, "draw bigint, label int, features array<int>, values array<float>")
+    examples = texts.mapInArrow(examples_of, EXAMPLE_SCHEMA)
     examples = top_rows(examples, ["draw"], [F.xxhash64("features", "values")], 1).toArrow().sort_by("draw")
     rows = SparseRows(
         pc.list_flatten(examples["features"]).to_numpy(),

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from panelfolio.functions.numeric import quoted
 from panelfolio.llm.batching import text_udf
 from panelfolio.llm.components import connected_components
-from panelfolio.llm.joins import join_hot, join_verdicts
+from panelfolio.llm.joins import join_verdicts
 from panelfolio.llm.kernels.batches import utf8
 from panelfolio.llm.kernels.fingerprints import close_pairs, fingerprint
 from panelfolio.llm.kernels.forests import LINK_SCHEMA, contract
-from panelfolio.operators.joins import join_lookup
+from panelfolio.operators.joins import join_hot, join_lookup
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 BITS = 64

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.llm.batching import limit_batch_bytes
-from panelfolio.llm.joins import join_hot, join_verdicts
+from panelfolio.llm.joins import join_verdicts
 from panelfolio.llm.kernels.warc_files import read_archive, write_archive
+from panelfolio.operators.joins import join_hot
 from panelfolio.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from panelfolio.sources.storage import Folder
 from panelfolio.sources.tables import arrow_schema

@@ -22,8 +22,8 @@ from panelfolio.llm.kernels.merges import Merges
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 from tests.support import sample_dir, tuples
 
-SCRAPS = ["'", "s", "t", "re", "ll", "'ve", " ", "  ", "\n", "\xa0", "　", "\x1c", "\x85", "\0", "a", "É"]
-SCRAPS += ["7", "½", "!", "=", "😀", "中", "́", "<|endoftext|>", "<|endof", "text|>", "ing", "the"]
+SCRAPS = ["'", "s", "t", "re", "ll", "'ve", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85", "\0", "a", "É"]
+SCRAPS += ["7", "½", "!", "=", "😀", "中", "\u0301", "<|endoftext|>", "<|endof", "text|>", "ing", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -92,13 +92,16 @@ def test_the_sample_documents(spark, library):
     assert tuples(queries.token_round_trip(spark, sample_dir("sf0.01"))) == sorted(expected)
 
 
-def test_odd_rows_and_no_rows(spark, ours):
+def test_odd_rows_and_no_rows(spark, ours, library):
     texts = [None, "", "twice", "twice", prose(0, 500_000), "after a long one"]
     docs = with_clashing_columns(documents(spark, [(None, text, None) for text in texts])).coalesce(1)
     round_trip = ours.decode(ours.encode("text"))
     assert [row[0] for row in docs.select(round_trip).collect()] == ["", *texts[1:]]
+    packed = np.array(library.encode("twice").ids, "<u4").tobytes()
+    assert docs.where("text = 'twice'").select(ours.encode("text", packed=True)).first() == (packed,)
     assert docs.limit(0).select(round_trip).collect() == []
-    assert decode(pa.array([None, [None, -4, 64]], pa.list_(pa.int32())), ours.spellings).to_pylist() == ["", "a"]
+    odd_ids = pa.array([None, [None, -4, 64]], pa.list_(pa.int32()))
+    assert decode(odd_ids, ours.spellings).to_pylist() == ["", "a"]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

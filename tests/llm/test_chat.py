@@ -28,7 +28,8 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
 
 
 def test_neighbours_of_one_role_share_a_message(spark):
-    rows = [(1, 3, "assistant", "😀!"), (1, 0, "user", "a</s>"), (1, 2, "assistant", "Yes"), (1, 1, "user", "b")]
+    rows = [(1, 3, "assistant", "😀!"), (1, 0, "user", "a</s>")]
+    rows += [(1, 2, "assistant", "Yes"), (1, 1, "user", "b")]
     (row,) = format_chats(small_table(spark, rows, TURNS)).collect()
     assert row.text == (
         "<|start|>user<|message|>a<\\/s><|more|>b</s><|start|>assistant<|message|>Yes<|more|>😀!</s>"
@@ -68,8 +69,8 @@ def test_one_endless_conversation_is_formatted_in_bounded_rows(spark):
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "x" * 1_000_000
-    rows = [(None, None, "user", "last"), (None, 0, None, None), (None, 1, "user", "b"), (None, 1, "user", "a")]
-    rows += [(None, 2, "assistant", long)] * 2
+    rows = [(None, None, "user", "last"), (None, 0, None, None), (None, 1, "user", "b")]
+    rows += [(None, 1, "user", "a"), (None, 2, "assistant", long), (None, 2, "assistant", long)]
     turns = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", long)] * 2, ("user", "last")]
     digests = digest_chats(format_chats(with_clashing_columns(small_table(spark, rows, TURNS))))
     assert tuples(digests, *DIGESTS) == plain_digests([(None, at, *turn) for at, turn in enumerate(turns)])

@@ -68,7 +68,7 @@ def test_many_shards_and_blocks_with_one_common_vector(spark):
 
 
 def test_odd_vectors_ties_and_repeated_rows(spark):
-    usable = [(0, [1, -0.0001]), (0, [1, -0.0001]), (4, [0, 0]), (2, []), (3, [0, 1]), (3, [0, 1]), (5, [3e38])]
+    usable = [(0, [1, -0.0001]), (3, [0, 1])] * 2 + [(4, [0, 0]), (2, []), (5, [3e38])]
     unusable = [(None, [1, 1]), (8, None), (11, [1, None]), (12, [math.nan, 1]), (13, [math.inf, 1])]
     rows = with_clashing_columns(small_table(spark, usable + unusable, EMBEDDINGS))
     found = build_impact_index(rows).search(rows.where("vec_id = 0 OR vec_id > 7"))

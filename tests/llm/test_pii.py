@@ -20,7 +20,7 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-SCRAPS = ["a", "@", ".", "-", "_", " ", "+", "(", "1", "00", "255", "256", "1.2", "b.c", "é", "😀", "​"]
+SCRAPS = ["a", "@", ".", "-", "_", " ", "+", "(", "1", "00", "255", "256", "1.2", "b.c", "é", "😀", "\u200b"]
 SCRAPS += ["4111", "4111 1111 1111 1111", "+1 555", " dot ", " at ", "[at]", "com", "one", "５", "о"]
 
 
@@ -55,7 +55,7 @@ def test_plain_spans_are_those_of_the_patterns_and_none_survives_redaction(text)
         ("email", "jo dot doe at mail dot example dot org"),
         ("email", "jo(AT)example.com"),
         ("email", "jо＠ехample。cоm"),
-        ("email", "j​o@exa­mple.com"),
+        ("email", "j\u200bo@exa\u00admple.com"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "１９２.٠.２.４"),
@@ -65,10 +65,11 @@ def test_plain_spans_are_those_of_the_patterns_and_none_survives_redaction(text)
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguised):
-    before = "😀 Seven​, eight [dot] then: "
-    text = f"{before}{disguised}​; nine"
-    assert [span for span in find_spans(text) if span[3]] == [(kind, len(before), len(before + disguised), True)]
-    assert redact(text) == f"{before}<{kind.upper()}>​; nine"
+    before = "😀 Seven\u200b, eight [dot] then: "
+    text = f"{before}{disguised}\u200b; nine"
+    added = [span[:3] for span in find_spans(text) if span[3]]
+    assert added == [(kind, len(before), len(before + disguised))]
+    assert redact(text) == f"{before}<{kind.upper()}>\u200b; nine"
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,8 @@ from tests.support import sample_dir, tuples
 
 def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
-    good, bad = ([texts[row["doc_id"]] for row in sample_rows("labels") if row["quality"] == q] for q in (1, 0))
+    labels = sample_rows("labels")
+    good, bad = ([texts[row["doc_id"]] for row in labels if row["quality"] == wanted] for wanted in (1, 0))
     good = sorted(set(good), key=lambda text: (abs(len(text.split()) - 400), text))
     rows = [(1, good[0], "a"), (2, good[0].replace("\n", " \n"), "a"), (3, bad[0], "a")]
     rows += [(4, good[1] + " Mail jo [at] example.com", "b")]

@@ -29,7 +29,8 @@ def test_the_linear_time_score_and_its_slope_are_those_of_all_pairs():
     rows = SparseRows(np.array([0, 2, 3, 7]), random.random(4), np.array([4]))
     entries = list(zip(rows.features, rows.values, strict=True))
     logit = 0.2 + sum(machine.weights[i] * x for i, x in entries)
-    logit += sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+    for (i, x), (j, y) in combinations(entries, 2):
+        logit += machine.factors[i] @ machine.factors[j] * x * y
     (score,) = machine.probabilities(rows)
     assert score == pytest.approx(1 / (1 + np.exp(-logit)))
 

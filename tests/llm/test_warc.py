@@ -90,8 +90,8 @@ def test_only_large_equal_payloads_are_revisits_of_the_largest_id(spark, tmp_pat
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_come_back(spark, tmp_path, compress):
     long, url = prose(0, 300_000), "http://example.org/é"
-    rows = [(None, url, long), (1, None, None), (2, url + " \r\nX: y", "\r\n\r\nWARC/1.1\r\n\0"), (3, url, "")]
-    rows += [(4, url, long), (4, url, long), (5, url, long), (5, url, long)]
+    rows = [(None, url, long), (1, None, None), (2, url + " \r\nX: y", "\r\n\r\nWARC/1.1\r\n\0")]
+    rows += [(3, url, ""), (4, url, long), (4, url, long), (5, url, long), (5, url, long)]
     folder = str(tmp_path / "my archives")
     assert write_warc(with_clashing_columns(small_table(spark, rows, PAGES)), folder, compress=compress) == 8
     read = salvage_warc(spark, folder)
