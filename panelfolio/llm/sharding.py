@@ -3,22 +3,20 @@
 After Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with Bounded Loads" (2018). A key belongs to
 the next virtual node clockwise from its hash, and goes on clockwise while that node's shard is full.
 
-All keys on the arc before a node take the same way round the ring. So the count of each arc is enough to
-work out how many of them stop where, and a key's rank on its arc tells which stop is its own.
+All keys on the arc before a node take the same way round the ring. So a table with one row per arc is
+enough to work out how many of them stop where, and a key's rank on its arc tells which stop is its own.
 """
 
-import heapq
-import json
-import math
-from collections.abc import Iterator, Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfolio.operators.joins import BROADCAST_ROWS
 from panelfolio.operators.ranking import number_rows
+from panelfolio.sources.scratch import materialize_and_measure
 
-# Bounds the ring, the arcs' counts and the table of stops, which all pass through the driver.
-MAX_RING_NODES = 1 << 19
+# The ring is sorted in one task, and broadcast with its stops, which are under twice as many.
+MAX_RING_NODES = BROADCAST_ROWS // 2
+STOPS = "array<struct<first_place bigint, taken bigint, shard int, first_slot bigint>>"
 
 
 def assign_shards(
@@ -30,27 +28,21 @@ def assign_shards(
     by that share, and fewer keys move when shards or rows are added.
 
     A null key hashes like any other. Rows that share a key get a slot each, and overflow like different
-    keys; which of them gets which follows their order in the input. Columns named ``shard`` or ``slot``
-    are replaced, all others pass through, and no rows give no rows.
+    keys, in no set order. Columns named ``shard`` or ``slot`` are replaced, all others pass through, and
+    no rows give no rows.
     """
     if min(n_shards, virtual_nodes) < 1 or n_shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring must have 1 to {MAX_RING_NODES} nodes, and slack can't be negative")
-    spark = rows.sparkSession
-    tokens, owners = _ring(spark, n_shards, virtual_nodes)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(key).alias("position"),
-        F.monotonically_increasing_id().alias("arrival"),
-    ).withColumn("arc", _next_node(tokens, F.col("position")))
-
-    counts = dict(placed.groupBy("arc").count().collect())
-    stops = list(overflow(counts, owners, capacities(sum(counts.values()), n_shards, slack)))
-    fields = "arc int, first_place bigint, last_place bigint, shard int, first_slot bigint"
-    stops = spark.range(1, numPartitions=1).select(F.inline(_constant(stops, f"array<struct<{fields}>>")))
+    ring = _ring(rows.sparkSession, n_shards, virtual_nodes)
+    # The input partition splits a hot key among tasks, and unlike a row number it survives a retry.
+    hashed = rows.select(F.struct("*"), F.xxhash64(key), F.spark_partition_id())
+    placed = hashed.toDF("row", "position", "origin").withColumn("arc", _arc_of(F.col("position"), ring))
+
+    stops = _stops(ring, placed.groupBy("arc").count(), n_shards, slack)
     settled = (
-        number_rows(placed, ["arc"], ["position", "arrival"])
+        number_rows(placed, ["arc"], ["position", "origin"])
         .join(F.broadcast(stops), "arc")
-        .where("place BETWEEN first_place AND last_place")
+        .where("place >= first_place AND place < first_place + taken")
     )
     slot = F.col("first_slot") + F.col("place") - F.col("first_place")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
@@ -63,55 +55,67 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def capacities(n_rows: int, n_shards: int, slack: float) -> list[int]:
-    """The most rows that each shard takes."""
-    if slack:
-        return [math.ceil((1 + slack) * n_rows / n_shards)] * n_shards
-    each, left_over = divmod(n_rows, n_shards)
-    return [each + (shard < left_over) for shard in range(n_shards)]
-
-
-def overflow(counts: Mapping[int, int], owners: Sequence[int], room: Sequence[int]) -> Iterator[dict]:
-    """Where each arc's keys stop. A shard serves first the keys that have come the fewest nodes."""
-    loads = [0] * len(room)
-    waiting = sorted((0, arc, 0) for arc in counts)
-    while waiting:
-        hops, arc, seated = heapq.heappop(waiting)
-        shard = owners[(arc + hops) % len(owners)]
-        taken = min(counts[arc] - seated, room[shard] - loads[shard])
-        if taken:
-            yield {
-                "arc": arc,
-                "first_place": seated + 1,
-                "last_place": seated + taken,
-                "shard": shard,
-                "first_slot": loads[shard],
-            }
-            loads[shard] += taken
-        if seated + taken < counts[arc]:
-            heapq.heappush(waiting, (hops + 1, arc, seated + taken))
-
-
-def _ring(spark: SparkSession, n_shards: int, virtual_nodes: int) -> tuple[list[int], list[int]]:
-    """The virtual nodes' tokens in ascending order, and their shards."""
+def _ring(spark: SparkSession, n_shards: int, virtual_nodes: int) -> DataFrame:
+    """Each virtual node's ``owner`` and ``token``, and the number of the ``arc`` that ends at it."""
     nodes = spark.range(n_shards * virtual_nodes, numPartitions=1).selectExpr(
-        f"xxhash64(id DIV {virtual_nodes}, id % {virtual_nodes})", f"id DIV {virtual_nodes}"
+        f"int(id DIV {virtual_nodes}) AS owner",
+        f"xxhash64(id DIV {virtual_nodes}, id % {virtual_nodes}) AS token",
     )
-    tokens, owners = zip(*sorted(nodes.collect()), strict=True)
-    return list(tokens), list(owners)
+    return nodes.withColumn("arc", F.expr("row_number() OVER (ORDER BY token, owner) - 1"))
+
 
+def _arc_of(position: Column, ring: DataFrame) -> Column:
+    """A binary search for the first token at or after a position; past the last comes the first.
 
-def _next_node(tokens: list[int], position: Column) -> Column:
-    """A binary search for the first token at or after a position; past the last comes the first."""
-    ring = _constant(tokens, "array<bigint>")
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(tokens).bit_length()))))
+    The tokens depend on no data, and enter the plan as one constant.
+    """
+    n_nodes, listed = ring.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("token")))).first()
+    tokens = F.from_json(F.lit(listed), "array<bigint>")
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(n_nodes.bit_length()))))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ring, passed + stride - 1) < position, passed + stride).otherwise(passed)
+        return F.when(F.get(tokens, passed + stride - 1) < position, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance) % len(tokens)
+    return F.aggregate(strides, F.lit(0), advance) % n_nodes
 
 
-def _constant(value: list, data_type: str) -> Column:
-    """A long list as one literal, where ``lit`` would build an expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _stops(ring: DataFrame, counts: DataFrame, n_shards: int, slack: float) -> DataFrame:
+    """Where each arc's keys stop. A round that leaves keys waiting has filled a shard, mostly many."""
+    total = "sum(waiting) OVER ()"
+    even = f"({total} + {n_shards - 1} - owner) DIV {n_shards}"
+    nodes = (
+        ring.join(F.broadcast(counts), "arc", "left")
+        .selectExpr("arc", "owner", "coalesce(count, 0) AS waiting", "0L AS seated")
+        .withColumn("room", F.expr(f"ceil({1 + slack}D * {total} / {n_shards})" if slack else even))
+        .withColumn("stops", F.array().cast(STOPS))
+    )
+    while True:
+        nodes, (waiting,) = materialize_and_measure(_go_clockwise(nodes), "ring", F.sum("waiting"))
+        if not waiting:
+            return nodes.select("arc", F.inline("stops"))
+        nodes = nodes.coalesce(1)
+
+
+def _go_clockwise(nodes: DataFrame) -> DataFrame:
+    """Send all waiting keys to the next node whose shard has room. Those from nearest get in first."""
+    loads = nodes.select(F.inline("stops")).groupBy("shard").agg(F.sum("taken")).toDF("owner", "load")
+    is_open = "IF(load < room, struct(arc, owner, load, room), NULL)"
+    next_open = f"coalesce(min({is_open}) OVER (ORDER BY arc DESC), min({is_open}) OVER ())"
+    ahead = "sum(waiting) OVER (PARTITION BY next.owner ORDER BY hops, arc) - waiting"
+    stop = "struct(seated + 1 AS first_place, taken, next.owner AS shard, first_slot)"
+    return (
+        nodes.join(F.broadcast(loads), "owner", "left")
+        .fillna(0, "load")
+        .withColumn("next", F.expr(next_open))
+        .withColumn("hops", F.expr("pmod(next.arc - arc, count(*) OVER ())"))
+        .withColumn("first_slot", F.expr(f"next.load + {ahead}"))
+        .withColumn("taken", F.expr("greatest(least(waiting, next.room - first_slot), 0)"))
+        .selectExpr(
+            "arc",
+            "owner",
+            "room",
+            "waiting - taken AS waiting",
+            "seated + taken AS seated",
+            f"IF(taken > 0, array_append(stops, {stop}), stops) AS stops",
+        )
+    )

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfolio.llm import queries
-from panelfolio.llm.sharding import assign_shards, capacities, write_shards
+from panelfolio.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, sample_rows, with_clashing_columns
 from tests.support import plan_of, sample_dir, settings, tuples
 
 
 def assert_even_and_gapless(seats: list[tuple[int, int]], n_shards: int) -> None:
-    rooms = enumerate(capacities(len(seats), n_shards, 0))
-    assert sorted(seats) == [(shard, slot) for shard, room in rooms for slot in range(room)]
+    assert sorted(seats) == sorted((row % n_shards, row // n_shards) for row in range(len(seats)))
 
 
 def test_the_sample_documents(spark):
@@ -32,12 +31,15 @@ def test_keys_go_clockwise_until_a_shard_has_room(spark):
     positions = tuples(keys.select(F.xxhash64("doc_id"), "doc_id"))
     waiting = sorted((bisect_left(ring, (position,)) % 20, position, key) for position, key in positions)
     loads, expected = Counter(), {}
-    for hops in range(20):
-        for node, _, key in waiting:
+    while waiting:
+        open_nodes = [node for node, (_, shard) in enumerate(ring) if loads[shard] < 120]
+        queue = sorted((min((node - row[0]) % 20 for node in open_nodes), *row) for row in waiting)
+        for hops, node, _, key in queue:
             shard = ring[(node + hops) % 20][1]
-            if key not in expected and loads[shard] < 120:
+            if loads[shard] < 120:
                 expected[key] = key, shard, loads[shard]
                 loads[shard] += 1
+        waiting = [row for row in waiting if row[2] not in expected]
     assert tuples(assign_shards(keys.repartition(3), 5, virtual_nodes=4)) == sorted(expected.values())
 
 
