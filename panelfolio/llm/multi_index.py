@@ -98,8 +98,8 @@ def build_multi_index(
 ) -> MultiIndex:
     """Index every row. Only the codebooks come from a sample, of ``sample_rows`` drawn by hash.
 
-    The first ``probes`` of the sample are searched against all rows, to measure the recall of their
-    ``probe_neighbours`` nearest.
+    Up to ``probes`` of the sample are held back from that, and searched against all rows to measure the
+    recall of their ``probe_neighbours`` nearest.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or hold a null or
     non-finite component. Shorter vectors count as filled up with zeros. A repeated row is found once;
@@ -108,8 +108,9 @@ def build_multi_index(
     vectors = _directions(rows, id_column, vector_column)
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    held_back = min(probes, len(sample) // 2)
     centroids = min(math.isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
-    quantiser = Quantiser.fit(sample["vector"], width or 0, centroids)
+    quantiser = Quantiser.fit(sample["vector"][held_back:], width or 0, centroids)
 
     @F.arrow_udf("bigint")
     def cell_of(batch: pa.Array) -> pa.Array:
@@ -120,7 +121,7 @@ def build_multi_index(
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     layout = Layout(sizes, shard_rows)
 
-    probed = sample.slice(0, min(probes, len(sample)))
+    probed = sample.take(np.arange(held_back))
     wanted = _true_neighbours_cells(entries, probed, probe_neighbours)
     walks = zip(probed["id"].to_pylist(), quantiser.walks(probed["vector"]), strict=True)
     depths = [depth for key, walk in walks for depth in layout.entries_before(walk, wanted.get(key, []))]
@@ -134,7 +135,6 @@ def _directions(rows: DataFrame, id_column: str, vector_column: str) -> DataFram
 
 def _true_neighbours_cells(entries: DataFrame, probes: pa.Table, k: int) -> dict[int, list[int]]:
     """Brute force for a few vectors. What is broadcast and collected has ``k`` rows for each."""
-    probes = probes.take(np.arange(len(probes)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
