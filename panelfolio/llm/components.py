@@ -1,8 +1,8 @@
-"""Connected components of a graph that no single task or driver could hold.
+"""Connected components of a graph that no single machine could hold.
 
-The rounds follow Kiveris and others, "Connected Components in MapReduce and Beyond" (2014). Each
+The passes follow Kiveris and others, "Connected Components in MapReduce and Beyond" (2014). Each
 moves every link up to its parent's least parent, and then merges the parents of each node. In the second
-step a task joins up whatever else its links connect, which saves rounds.
+step a task joins up whatever else its links connect, which saves passes.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from panelfolio.sources.scratch import materialize_and_measure
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` the least node of its component as ``parent``; that one itself gets no row.
 
-    ``links`` go from a ``node`` to a smaller ``parent``. A round can only remove links or lower their
+    ``links`` go from a ``node`` to a smaller ``parent``. A pass can only remove links or lower their
     ends, so nothing has changed once their count and their sum stay the same.
     """
     figures = F.count("*"), F.sum(F.col("node").cast("decimal(38, 0)") + F.col("parent"))

@@ -13,9 +13,9 @@ from panelfolio.llm.kernels.batches import even_runs, once_per_id, padded_matrix
 from panelfolio.llm.kernels.matches import best_of, match_table
 
 LEVELS_PER_DOUBLING = 8
-# How often a search stops to try for a proof, at most.
-ROUNDS = 8
-# Rescoring this share of the rows costs less than another round of postings.
+# How often a search pauses to try for a proof, at most.
+PAUSES = 8
+# Rescoring this share of the rows costs less than reading on to the next pause.
 RESCORED_SHARE = 1 / 16
 LONG = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -101,7 +101,7 @@ class Shard:
         totals = np.zeros(len(self.ids))
         unseen = np.full(len(self.ids), np.count_nonzero(query))
         rounding = impacts.max(initial=0) * (len(query) + 2) ** 2 * np.finfo(np.float64).eps
-        for run in even_runs(self.sizes[order], self.sizes[order].sum() // ROUNDS + 1):
+        for run in even_runs(self.sizes[order], self.sizes[order].sum() // PAUSES + 1):
             if len(rows) <= max(k, RESCORED_SHARE * len(self.ids)):
                 break
             segments = order[run]

@@ -68,8 +68,8 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn ``labels.quality`` from the ``text`` of the documents with the same ``doc_id``.
 
-    At most ``max_examples`` labelled documents are drawn, by a hash of their id. Each reaches the driver
-    as a few more features than ``word_buckets`` at most. ``metadata`` are expressions over ``docs``,
+    At most ``max_examples`` labelled documents are drawn, by a hash of their id. Each is collected as
+    a few more features than ``word_buckets`` at most. ``metadata`` are expressions over ``docs``,
     whose values count as categories.
 
     Labels other than 0 and 1 are ignored, as are null ids. An id with both labels is bad, and one with

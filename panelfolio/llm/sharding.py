@@ -80,7 +80,7 @@ def _arc_of(position: Column, ring: DataFrame) -> Column:
 
 
 def _stops(ring: DataFrame, counts: DataFrame, n_shards: int, slack: float) -> DataFrame:
-    """Where each arc's keys stop. A round that leaves keys waiting has filled a shard, mostly many."""
+    """Where each arc's keys stop. A pass that leaves keys waiting has filled a shard, mostly many."""
     total = "sum(waiting) OVER ()"
     even = f"({total} + {n_shards - 1} - owner) DIV {n_shards}"
     nodes = (
