@@ -152,6 +152,7 @@ def sharpe_by_depth(ranked: DataFrame, keys: Sequence[str], months: int, max_pla
         steps.selectExpr(
             *keys,
             "block",
+            "gaps",
             "place",
             f"""coalesce(lead(place) OVER ({by_place}) - 1,
                          max(place) OVER (PARTITION BY {block})) AS last_depth""",
