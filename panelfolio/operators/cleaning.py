@@ -110,9 +110,8 @@ class ParsedFeed:
     def of_prices(cls, raw_prices: DataFrame, cutoff: date | None, legacy_decimal: bool) -> "ParsedFeed":
         """Months after the cutoff only help to find sectors, so they shuffle nothing else."""
         records = price_records(raw_prices.select("*", _raw_row()), legacy_decimal).drop("loaded_at")
-        others = records.drop("record_id", *PANEL_KEY, "sic2", "_raw").columns if cutoff else []
-        wanted = {name: F.when(F.col("date") <= cutoff, F.col(quoted(name))) for name in others}
-        return cls.of(records.withColumns(wanted), F.count("*"))
+        others = records.drop("record_id", *PANEL_KEY, "sic2", "_raw").columns
+        return cls.of(records.withColumns({name: _until(cutoff, name) for name in others}), F.count("*"))
 
     def price_panel(self, cutoff: date | None) -> DataFrame:
         """The winners in panel order. The one sort for that also settles the contenders."""
@@ -126,6 +125,12 @@ class ParsedFeed:
         return first_sector(latest_records(self.contenders.select("record_id", *PANEL_KEY, "sic2")))
 
 
+def _until(cutoff: date | None, name: str) -> Column:
+    """A column, but null in the months after the cutoff."""
+    name = quoted(name)
+    return F.expr(f"IF(date <= DATE '{cutoff}', {name}, NULL) AS {name}" if cutoff else name)
+
+
 def _raw_row() -> Column:
     return F.struct("*").alias("_raw")
 
@@ -213,16 +218,20 @@ class MarkedRatios:
 
     @classmethod
     def of(
-        cls, raw_ratios: DataFrame, values: Collection[str] | None = None, keep_rejected: bool = False
+        cls,
+        raw_ratios: DataFrame,
+        values: Collection[str] | None = None,
+        values_until: date | None = None,
+        keep_rejected: bool = False,
     ) -> "MarkedRatios":
         """Store the winners, counting their gaps on the way.
 
-        All ratios decide which rows are complete, but only those in ``values``, if it is given, are
-        carried along.
+        All ratios and months decide which rows are complete. If they are given, only the ``values`` named
+        are carried along, and only for the months up to ``values_until``.
         """
         mask = GapMask(ratio_columns(raw_ratios))
-        carried = [quoted(name) for name in mask.names if values is None or name in values]
-        columns = ["record_id", *PANEL_KEY, *mask.marks(), *carried]
+        carried = [name for name in mask.names if values is None or name in values]
+        columns = ["record_id", *PANEL_KEY, *mask.marks(), *(_until(values_until, name) for name in carried)]
         records = ratio_records(raw_ratios, _raw_row())
         if keep_rejected:
             feed = ParsedFeed.of(records.select(*columns, "_raw"), mask.missing_counts("_raw IS NULL"))
@@ -286,10 +295,12 @@ def find_winners(
     raw_ratios: DataFrame,
     legacy_decimal: bool = False,
     ratio_values: Collection[str] | None = None,
+    values_until: date | None = None,
 ) -> Winners:
     """Parse and shuffle each raw feed once. All that follows reads the stored outcome.
 
-    A job that reads few ratios, or none, saves most of that work by naming them in ``ratio_values``.
+    A job that reads few ratios, or none, saves most of that work by naming them in ``ratio_values``. One
+    that reads none after some date says so in ``values_until``.
     """
     require_columns(raw_prices, ["sic2"], "the raw prices")
 
@@ -298,7 +309,7 @@ def find_winners(
         return prices, calendar, materialize(first_sector(prices), "sectors")
 
     prices, ratios = side_by_side(
-        raw_prices.sparkSession, price_side, lambda: MarkedRatios.of(raw_ratios, ratio_values)
+        raw_prices.sparkSession, price_side, lambda: MarkedRatios.of(raw_ratios, ratio_values, values_until)
     )
     return Winners(*prices, ratios)
 
@@ -311,4 +322,5 @@ def clean_panels(
     legacy_decimal: bool = False,
 ) -> Panels:
     """Clean both raw feeds into panels that last as long as the application."""
-    return find_winners(raw_prices, raw_ratios, legacy_decimal).panels(cutoff, max_missing)
+    winners = find_winners(raw_prices, raw_ratios, legacy_decimal, values_until=cutoff)
+    return winners.panels(cutoff, max_missing)

@@ -176,6 +176,6 @@ def header_name(column: str) -> str:
 
 
 def _in_order(columns: DataFrame, leaving_out: Collection[str]) -> list:
-    """These become a table's schema, which has to be on the driver."""
+    """What is collected here becomes a table's schema, and is no larger than that."""
     wanted = columns.where(~F.col("column_name").isin(list(leaving_out)))
     return sorted(wanted.collect(), key=lambda row: row.first_seen)

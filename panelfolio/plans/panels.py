@@ -64,7 +64,7 @@ def store_ratio_panel(
         sectors, ratios = side_by_side(
             raw_ratios.sparkSession,
             partial(materialize, first_sector(latest_prices(sector_feed)), "sectors"),
-            partial(MarkedRatios.of, raw_ratios, keep_rejected=True),
+            partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True),
         )
         panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
         return _publish(panel, ratios.rejected, path)
@@ -93,7 +93,7 @@ def store_panels(
 
     with scratch_scope(spark):
         (prices, sectors), ratios = side_by_side(
-            spark, price_side, partial(MarkedRatios.of, raw_ratios, keep_rejected=True)
+            spark, price_side, partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True)
         )
         ratio_panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
         side_by_side(

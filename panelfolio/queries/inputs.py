@@ -29,16 +29,17 @@ def winners(
     data_dir: str,
     price_columns: Sequence[str] = (),
     ratio_values: Collection[str] | None = None,
+    values_until: date | None = None,
 ) -> Winners:
     """Both feeds' winning records, with the named further price columns and ratio values."""
     raw_prices, raw_ratios = raw_feeds(spark, data_dir)
     raw_prices = returns_and_sectors(raw_prices, *price_columns)
-    return find_winners(raw_prices, raw_ratios, ratio_values=ratio_values)
+    return find_winners(raw_prices, raw_ratios, ratio_values=ratio_values, values_until=values_until)
 
 
 def panels(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> Panels:
     """Both cleaned panels."""
-    return winners(spark, data_dir).panels(cutoff)
+    return winners(spark, data_dir, values_until=cutoff).panels(cutoff)
 
 
 def lean_panels(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> Panels:
@@ -54,7 +55,7 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratios(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> DataFrame:
     """The cleaned ratio panel."""
-    return winners(spark, data_dir).ratio_panel(cutoff)
+    return winners(spark, data_dir, values_until=cutoff).ratio_panel(cutoff)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -186,8 +186,8 @@ def custom_strategy_backtest(
     strategy: strategies.Strategy = strategies.profit_tilt,
 ) -> DataFrame:
     """Backtest a strategy of your own quarterly, on six months of returns and three of ratios."""
-    panels = inputs.winners(spark, data_dir, ["comnam", "prc", "shrout"]).panels()
-    result = backtest(panels, strategy, Schedule(n_prices=6, n_ratios=3, frequency=3), output_dir)
+    schedule, folder = Schedule(n_prices=6, n_ratios=3, frequency=3), inputs.output_folder(spark, output_dir)
+    result = backtest_from_raw(*inputs.raw_feeds(spark, data_dir), strategy, schedule, folder)
     columns = ["date", "buy_date", "n_positions", "max_weight", "ret", "market_ret"]
     return _with_max_weight(result).select(columns)
 

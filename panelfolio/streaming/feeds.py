@@ -46,7 +46,8 @@ def replay(
         listing = listing.exceptAll(staged.read("files").drop("instalment"))
     paths = [file.path for file in staged.write("files", listing).collect()]
     if paths or not staged.n_finished:
-        rows = spark.read.schema(schema_text(columns)).parquet(*paths)
+        partitioned = {"basePath": table_path} if Folder(spark, table_path).names("*=*") else {}
+        rows = spark.read.schema(schema_text(columns)).options(**partitioned).parquet(*paths)
         batch_rows = rows.count() / n_batches
         files_per_batch = min(1 + batch_rows // FILE_ROWS, spark.sparkContext.defaultParallelism)
         staged.write("rows", rows, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
