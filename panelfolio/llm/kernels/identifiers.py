@@ -4,7 +4,10 @@ import re
 import string
 from collections.abc import Iterator
 
-from panelfolio.llm.kernels.transducers import DEOBFUSCATORS
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from panelfolio.llm.kernels.transducers import DEOBFUSCATORS, DISGUISE_CUES
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -20,6 +23,11 @@ LUHN_DOUBLES = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 Span = tuple[str, int, int, bool]
 
 
+def may_hold_spans(texts: pa.Array) -> pa.BooleanArray:
+    """One quick pass that clears the texts without a digit or an @, plain or in disguise."""
+    return pc.match_substring_regex(texts, f"[0-9@]|{DISGUISE_CUES}").fill_null(False)
+
+
 def find_spans(text: str) -> list[Span]:
     """The plain identifiers, and those that show once disguises are undone; by start, then kind."""
     found = dict.fromkeys(_plain_spans(text), False)

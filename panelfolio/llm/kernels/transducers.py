@@ -96,3 +96,6 @@ DEOBFUSCATORS = [
     Transducer(_ascii(_bracketed("at|@") + rf"| @ (?=[a-z])| at (?={_SPELLED_DOMAIN})"), lambda _: "@"),
     Transducer(_ascii(_DOT), lambda _: "."),
 ]
+
+# Without one of these, no transducer puts a digit or an @ into a text. The syntax is that of RE2.
+DISGUISE_CUES = rf"[^\x00-\x7f\xc0-\xff]|[\[({{<]|(?i:(?:^|[^a-z])(?:{_DIGIT}|dot)(?:$|[^a-z]))"

@@ -14,10 +14,11 @@ functions work row by row on texts of any length, so they need no shuffle and to
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from panelfolio.llm.batching import text_udf
-from panelfolio.llm.kernels.identifiers import find_spans, redact
+from panelfolio.llm.kernels.identifiers import find_spans, may_hold_spans, redact
 from panelfolio.sources.tables import arrow_schema
 
 SPAN_FIELDS = "kind string, start int, end int, disguised boolean"
@@ -33,7 +34,8 @@ def personal_data(text: Column | str) -> Column:
 
     @text_udf(f"array<struct<{SPAN_FIELDS}>>")
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(one.as_py() or "") for one in texts], spans_type)
+        checked = zip(texts, may_hold_spans(texts).to_pylist(), strict=True)
+        return pa.array([find_spans(one.as_py()) if suspect else [] for one, suspect in checked], spans_type)
 
     return spans(text)
 
@@ -46,7 +48,8 @@ def redacted(text: Column | str) -> Column:
 
     @text_udf("string")
     def without_personal_data(texts: pa.Array) -> pa.Array:
-        cleaned = (redact(one.as_py()) if one.is_valid else None for one in texts)
-        return pa.array(cleaned, pa.string(), size=len(texts))
+        suspect = may_hold_spans(texts)
+        cleaned = pa.array([redact(one.as_py()) for one in texts.filter(suspect)], texts.type)
+        return pc.replace_with_mask(texts, suspect, cleaned)
 
     return without_personal_data(text)

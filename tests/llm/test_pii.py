@@ -4,12 +4,13 @@ import hashlib
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelfolio.llm import queries
-from panelfolio.llm.kernels.identifiers import KINDS, find_spans, redact
+from panelfolio.llm.kernels.identifiers import KINDS, find_spans, may_hold_spans, redact
 from panelfolio.llm.pii import personal_data, redacted
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 from tests.support import sample_dir, tuples
@@ -48,6 +49,12 @@ def test_plain_spans_are_those_of_the_patterns_and_none_survives_redaction(text)
     assert plain_spans(redact(text)) == []
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from("a|é| at | DOT |(at)|{.}|.|com|One|＠".split("|"))).map("".join))
+def test_the_quick_pass_clears_no_text_with_a_span(text):
+    assert may_hold_spans(pa.array([text]))[0].as_py() or not find_spans(text)
+
+
 @pytest.mark.parametrize(
     ("kind", "disguised"),
     [
@@ -67,6 +74,7 @@ def test_plain_spans_are_those_of_the_patterns_and_none_survives_redaction(text)
 def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguised):
     before = "😀 Seven\u200b, eight [dot] then: "
     text = f"{before}{disguised}\u200b; nine"
+    assert may_hold_spans(pa.array([disguised]))[0].as_py()
     added = [span[:3] for span in find_spans(text) if span[3]]
     assert added == [(kind, len(before), len(before + disguised))]
     assert redact(text) == f"{before}<{kind.upper()}>\u200b; nine"
