@@ -65,8 +65,8 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
 
-    Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``continued_role``. Each span has the
-    ``start`` and exclusive ``end``, in code points, of one text of the trained role.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``text``, ``loss_spans`` and ``continued_role``. Each span
+    has the ``start`` and exclusive ``end``, in code points, of one text of the trained role.
 
     A row covers ``turns_per_part`` turn numbers, so that no task holds all of an endless conversation.
     Its parts in order make up the same text whatever their size. ``continued_role`` is set where a part
@@ -89,6 +89,7 @@ def format_chats(
         .select(
             "chat.conv_id",
             "part",
+            F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
             F.array_join("pieces.text", "").alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
             "continued_role",
@@ -125,28 +126,30 @@ def read_loss_text(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
 def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Counts and SHA-256 digests per conversation, of what can be read back from its formatted rows.
 
-    A digest can't be formed in pieces, so this check, unlike the formatting, needs each conversation in
-    one row.
+    A digest can't be formed in pieces. So this check, unlike the formatting, needs a conversation of
+    several parts in one row. All others are digested where they are.
     """
     lines = F.transform(read_turns(template), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = F.struct("part", lines.alias("lines"), read_loss_text(template).alias("loss"))
-    gathered = (
-        formatted.select("conv_id", read.alias("read"), F.length("text").alias("chars"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("chars").alias("formatted_chars"))
-    )
-    return gathered.selectExpr(
-        "conv_id",
-        "bigint(size(flatten(parts.lines))) AS n_turns",
-        "sha2(array_join(flatten(parts.lines), ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
+    read = formatted.withColumns({"lines": lines, "loss": read_loss_text(template)})
+    texts = {"turns": F.array_join("lines", ""), "loss": F.col("loss")}
+    counts = {"n_turns": F.size("lines"), "loss_chars": F.length("loss"), "formatted_chars": F.length("text")}
+    is_whole = F.col("n_parts") == 1
+    carried = [F.when(is_whole, F.sha2(one, 256)).otherwise(one).alias(name) for name, one in texts.items()]
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256)).alias(f"{name}_sha256")
+
+    return (
+        read.withColumns({**counts, "part": F.struct("part", *carried)})
+        .groupBy("conv_id", "n_parts")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"), *(F.sum(one).alias(one) for one in counts))
+        .select("conv_id", "n_turns", digest("turns"), "loss_chars", digest("loss"), "formatted_chars")
     )
 
 
 def _seams(rows: DataFrame) -> DataFrame:
-    """The few parts whose first or last message reaches into the neighbouring part."""
+    """For the few conversations of several parts: whether a part's messages reach into its neighbours."""
     ends = rows.groupBy("chat", "part").agg(
         F.min(F.struct("turn", "role"))["role"].alias("first"),
         F.max(F.struct("turn", "role"))["role"].alias("last"),
@@ -157,7 +160,8 @@ def _seams(rows: DataFrame) -> DataFrame:
         "part",
         F.when(F.lag("last").over(in_chat) == F.col("first"), F.col("first")).alias("continued_role"),
         (F.lead("first").over(in_chat) == F.col("last")).alias("goes_on"),
-    ).where("continued_role IS NOT NULL OR goes_on")
+        F.count("*").over(Window.partitionBy("chat")).alias("n_parts"),
+    ).where("n_parts > 1")
 
 
 def _merge_neighbours(turns: Column) -> Column:
