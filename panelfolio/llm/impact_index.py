@@ -55,9 +55,10 @@ class ImpactIndex:
             return Shard.from_row(shard).search(block, k)
 
         asked = _integer_vectors(queries, id_column, vector_column, self.scale)
-        blocks = parts_for(asked.count(), block_queries)
-        sent = asked.withColumn("shard", each_of(self.n_shards))
-        return best_matches(search_in_blocks(self.shards, sent, blocks, search_shard, "bigint"), k)
+        blocks = F.lit(parts_for(asked.count(), block_queries)).alias("blocks")
+        sent = asked.select("*", blocks, each_of(self.n_shards).alias("shard"))
+        matches = search_in_blocks(self.shards.select("*", blocks), sent, search_shard, "bigint")
+        return best_matches(matches, k)
 
 
 def build_impact_index(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelfolio.kernels.arrays import to_lists
 from panelfolio.llm.kernels.cells import Layout, Quantiser, rerank
 from panelfolio.llm.vectors import BLOCK_QUERIES, best_matches, finite_vectors, parts_for, search_in_blocks
+from panelfolio.operators.joins import join_lookup
 from panelfolio.sources.scratch import materialize
 
 ENTRIES_PER_CELL = 16
@@ -77,14 +78,15 @@ class MultiIndex:
             return pa.array(layout.shards(cells.to_numpy(), hashes.to_numpy()))
 
         asked = _directions(queries, id_column, vector_column)
-        matches = search_in_blocks(
-            self.entries.withColumn("shard", shard_of("cell", F.hash("id"))),
-            asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard bigint, cells array<bigint>"),
-            parts_for(asked.count(), block_queries),
-            lambda entries, block: rerank(entries, block, k),
-            "double",
+        routed = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard bigint, cells array<bigint>")
+        routed = materialize(routed, "routed-queries")
+        # A shard is copied only as often as its own visitors need.
+        blocks = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        sides = (
+            join_lookup(side, blocks, ["shard"], parts_for(layout.sizes.sum(), layout.shard_rows), "id")
+            for side in (self.entries.withColumn("shard", shard_of("cell", F.hash("id"))), routed)
         )
-        return best_matches(matches, k)
+        return best_matches(search_in_blocks(*sides, lambda held, block: rerank(held, block, k), "double"), k)
 
 
 def build_multi_index(

@@ -19,29 +19,28 @@ def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return named.where(F.col("id").isNotNull() & finite)
 
 
-def each_of(count: int) -> Column:
+def each_of(count: Column | int) -> Column:
     """Repeat a row once for each number from 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
-def one_of(count: int) -> Column:
+def one_of(count: Column | int) -> Column:
     """A number from 0 to ``count - 1`` that the row's ``id`` decides."""
     return F.pmod(F.xxhash64("id"), F.lit(count))
 
 
 def search_in_blocks(
-    index: DataFrame,
-    queries: DataFrame,
-    blocks: int,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    score_type: str,
+    index: DataFrame, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], score_type: str
 ) -> DataFrame:
     """Call ``search`` on each ``shard`` of the index and each block of the queries sent to it.
 
-    Both are of a bounded size, so neither side is broadcast or held whole by a task.
+    Rows of both say how many ``blocks`` their shard has. Shards and blocks are of a bounded size, so
+    neither side is broadcast or held whole by a task.
     """
-    shards = index.withColumn("block", each_of(blocks)).groupBy("shard", "block")
-    asked = queries.withColumn("block", one_of(blocks)).groupBy("shard", "block")
+    # The sides may stem from one table, and cogroup needs columns that it can tell apart.
+    index, queries = (side.toDF(*side.columns) for side in (index, queries))
+    shards = index.withColumn("block", each_of(F.col("blocks"))).groupBy("shard", "block")
+    asked = queries.withColumn("block", one_of(F.col("blocks"))).groupBy("shard", "block")
     return shards.cogroup(asked).applyInArrow(search, f"query_id bigint, vec_id bigint, score {score_type}")
 
 
