@@ -86,20 +86,17 @@ def store_panels(
     """
     require_columns(raw_prices, ["sic2"], "the raw prices")
     spark = raw_prices.sparkSession
-
-    def price_side() -> tuple[ParsedFeed, DataFrame]:
-        feed = ParsedFeed.of_prices(raw_prices, cutoff, legacy_decimal)
-        return feed, materialize(feed.sectors(), "sectors")
-
     with scratch_scope(spark):
-        (prices, sectors), ratios = side_by_side(
-            spark, price_side, partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True)
+        prices, ratios = side_by_side(
+            spark,
+            partial(ParsedFeed.of_prices, raw_prices, cutoff, legacy_decimal),
+            partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True),
         )
-        ratio_panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
+        complete = ratios.complete_rows(max_missing)
         side_by_side(
             spark,
-            partial(_publish, prices.price_panel(cutoff), prices.rejected, price_path),
-            partial(_publish, ratio_panel, ratios.rejected, ratio_path),
+            lambda: _publish(_ratio_panel(complete, prices.sectors(), cutoff), ratios.rejected, ratio_path),
+            lambda: _publish(prices.price_panel(cutoff), prices.rejected, price_path),
         )
     _mark_as_pair(spark, price_path, ratio_path)
 
@@ -125,21 +122,20 @@ def store_panels_from_files(
     this works like :func:`store_panels`.
     """
 
-    def price_side() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def price_side() -> tuple[DataFrame, DataFrame]:
         delivery = Delivery.of_prices(read_lines(spark, price_files), plain)
-        winners = delivery.prices(legacy_decimal)
-        return winners, materialize(first_sector(winners), "sectors"), delivery.rejected
+        return delivery.prices(legacy_decimal), delivery.rejected
 
     def ratio_side() -> tuple[DataFrame, DataFrame]:
         delivery = Delivery.of_ratios(read_lines(spark, ratio_files), plain)
         return delivery.ratios(max_missing, discarded, numbers), delivery.rejected
 
     with scratch_scope(spark):
-        (prices, sectors, bad_prices), (ratios, bad_ratios) = side_by_side(spark, price_side, ratio_side)
+        (prices, bad_prices), (ratios, bad_ratios) = side_by_side(spark, price_side, ratio_side)
         side_by_side(
             spark,
             partial(_publish, in_panel_order(price_panel(prices, cutoff)), bad_prices, price_path),
-            partial(_publish, _ratio_panel(ratios, sectors, cutoff), bad_ratios, ratio_path),
+            partial(_publish, _ratio_panel(ratios, first_sector(prices), cutoff), bad_ratios, ratio_path),
         )
     _mark_as_pair(spark, price_path, ratio_path)
     return load_panels(spark, price_path, ratio_path)
