@@ -4,15 +4,12 @@ A merged value remembers the file and line it came from, and only a later line r
 can be merged together, one by one, in any order or twice, with the same outcome.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.cleaning import PANEL_KEY, ratio_names
 from panelfolio.operators.update_files import LINE, parse_price_lines, parse_ratio_lines, rejected_files
-from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import materialize, scratch_scope
 from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.upserts import UpsertTable, by_quarter
@@ -23,9 +20,10 @@ HISTORY_KEY = "permno bigint, date date, in_original boolean"
 
 def ingest_prices(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``accepted`` and ``rejected_lines``, and return every line's verdict from them."""
-    parsed = parse_price_lines(lines)
-    accepted = parsed.where("status = 'ok'").drop("line_text", "status")
-    stored = write_tables({"accepted": accepted, "rejected_lines": _rejected(parsed)}, output_dir)
+    with scratch_scope(lines.sparkSession):
+        parsed = _stored(parse_price_lines(lines))
+        accepted = parsed.where("status = 'ok'").drop("line_text", "status")
+        stored = write_tables({"accepted": accepted, "rejected_lines": _rejected(parsed)}, output_dir)
     ok = stored["accepted"].selectExpr(*LINE, "'ok' AS status", *PANEL_KEY, "ret", "sic2")
     return ok.unionByName(stored["rejected_lines"].drop("line_text"), allowMissingColumns=True)
 
@@ -62,18 +60,6 @@ class PriceHistory:
 
     def merge(self, lines: DataFrame, quarantine_dir: str) -> None:
         """Upsert the accepted lines. A line replaces the stored return even with null."""
-        parsed = parse_price_lines(lines)
-        updates = (
-            parsed.where("status = 'ok'")
-            .withColumn("line", F.struct(LINE))
-            .groupBy(PANEL_KEY)
-            .agg(F.max("line").alias("line"), F.max_by("ret", "line").alias("new_ret"))
-        )
-        updates, _ = side_by_side(
-            lines.sparkSession,
-            partial(materialize, updates, "updates"),
-            partial(write_table, _rejected(parsed), f"{quarantine_dir}/rejected_lines"),
-        )
 
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, PANEL_KEY, "full").selectExpr(
@@ -84,7 +70,16 @@ class PriceHistory:
                 "greatest(line, source) AS source",
             )
 
-        self._table.upsert(updates, apply)
+        with scratch_scope(lines.sparkSession):
+            parsed = _stored(parse_price_lines(lines))
+            write_table(_rejected(parsed), f"{quarantine_dir}/rejected_lines")
+            updates = (
+                parsed.where("status = 'ok'")
+                .withColumn("line", F.struct(LINE))
+                .groupBy(PANEL_KEY)
+                .agg(F.max("line").alias("line"), F.max_by("ret", "line").alias("new_ret"))
+            )
+            self._table.upsert(updates, apply)
 
     def read(self) -> DataFrame:
         """Each ``ret`` with the ``old_ret`` it started as, and the ``action`` that lies between."""
@@ -143,13 +138,18 @@ class RatioHistory:
         )
 
 
+def _stored(parsed: DataFrame) -> DataFrame:
+    """Parse once for all readers. Only rejected lines keep their text."""
+    return materialize(parsed.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")), "lines")
+
+
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").select(*LINE, "line_text", "status")
 
 
 def _accept_ratio_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """Quarantine what is bad, and return the accepted lines."""
-    parsed = materialize(parse_ratio_lines(lines), "ratio_lines")
+    parsed = _stored(parse_ratio_lines(lines))
     rejects = {
         "rejected_lines": _rejected(parsed),
         "rejected_files": rejected_files(lines, ["permno", "public_date"]),
