@@ -50,7 +50,7 @@ class MultiIndex:
         self,
         queries: DataFrame,
         k: int = 5,
-        recall: float = 0.98,
+        recall: float = 0.99,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         block_queries: int = BLOCK_QUERIES,
