@@ -42,7 +42,7 @@ class ByteBpe:
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":
-        """Read a local file, which executors don't need; by default the standard one in ``$TOKENIZER_DIR``."""
+        """Read a local file; by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(json.loads(file.read_text(encoding="utf-8")))
 
