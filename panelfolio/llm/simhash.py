@@ -5,12 +5,14 @@ tiles are compared by exclusive-or and bit counts, unless their population count
 than the radius. Close pairs are shrunk to stars where they are found, and never written out.
 
 Tiling a whole corpus at once would take quadratic time, so tiles are laid within lanes. With the bits
-cut into ``radius + 1`` fields, two close fingerprints agree in one of them, and so share that field's
-lane. No link is lost by this, and a crowded lane just has more tiles, which go to different tasks.
+cut into ``radius + n`` fields, two close fingerprints agree in ``n`` of them, and so share the lane of
+those fields' values. ``n`` rises with the corpus, which keeps lanes short at any size. No link is lost by
+this, and a crowded lane just has more tiles, which go to different tasks.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +123,10 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, tile_rows: int = TILE_
 
 def tile_pairs(distinct: DataFrame, count: int, radius: int, tile_rows: int) -> DataFrame:
     """The ``left`` and ``right`` tiles to compare, as lists of ``node`` and ``fingerprint``."""
-    lanes = max(1, math.ceil(count / (tile_rows * TILES_PER_LANE)))
+    lane_rows = tile_rows * TILES_PER_LANE
+    lanes, masks = max(1, math.ceil(count / lane_rows)), lane_masks(count, radius, lane_rows)
     members = distinct.select(
-        "*", F.explode(_lanes(radius, lanes)).alias("lane"), F.bit_count("fingerprint").alias("population")
+        "*", F.explode(_lanes(masks, lanes)).alias("lane"), F.bit_count("fingerprint").alias("population")
     )
     in_lane = "sum(count) OVER (PARTITION BY lane ORDER BY population RANGE BETWEEN UNBOUNDED PRECEDING"
     populations = members.groupBy("lane", "population").count()
@@ -132,7 +135,7 @@ def tile_pairs(distinct: DataFrame, count: int, radius: int, tile_rows: int) ->
         f"{in_lane} AND CURRENT ROW) - count AS start",
         f"({in_lane} AND {radius} FOLLOWING) - 1) DIV {tile_rows} AS last_in_reach",
     )
-    most = lanes * (radius + 1) * (BITS + 1)
+    most = lanes * len(masks) * (BITS + 1)
     tiles = (
         join_lookup(members, populations, ["lane", "population"], most, "fingerprint")
         .withColumn("tile", F.expr(f"(start + pmod(xxhash64(fingerprint), count)) DIV {tile_rows}"))
@@ -148,10 +151,23 @@ def tile_pairs(distinct: DataFrame, count: int, radius: int, tile_rows: int) ->
     return left.join(right.hint("merge"), ["lane", "tile"]).select("left", "right")
 
 
-def _lanes(radius: int, lanes: int) -> Column:
-    width = BITS // (radius + 1)
-    fields = [
-        F.shiftrightunsigned(F.shiftleft("fingerprint", field * width), BITS - width)
-        for field in range(radius + 1)
-    ]
-    return F.array(*(F.pmod(F.hash(bits), F.lit(lanes)) + at * lanes for at, bits in enumerate(fields)))
+def lane_masks(count: int, radius: int, lane_rows: int) -> list[int]:
+    """Sets of bits, such that two fingerprints within ``radius`` agree in all of at least one set.
+
+    Wider sets part ``count`` fingerprints into shorter lanes, but it takes more of them. The choice is
+    the one with the fewest comparisons, where lanes under ``lane_rows`` are filled up with others.
+    """
+
+    def comparisons(n_fields: int) -> float:
+        lane = count / 2 ** (BITS * (n_fields - radius) // n_fields)
+        return math.comb(n_fields, radius) * max(lane, lane_rows)
+
+    n_fields = min(range(radius + 1, BITS + 1), key=comparisons)
+    fields = [sum(1 << bit for bit in range(first, BITS, n_fields)) for first in range(n_fields)]
+    return [sum(agreeing) for agreeing in combinations(fields, n_fields - radius)]
+
+
+def _lanes(masks: list[int], lanes: int) -> Column:
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    hashes = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in signed)
+    return F.array(*(F.pmod(one, F.lit(lanes)) + at * lanes for at, one in enumerate(hashes)))

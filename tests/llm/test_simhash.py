@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,13 @@ from panelfolio.llm import queries
 from panelfolio.llm.components import connected_components
 from panelfolio.llm.kernels.fingerprints import fingerprint
 from panelfolio.llm.kernels.forests import LINK_SCHEMA, contract
-from panelfolio.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, tile_pairs
+from panelfolio.llm.simhash import (
+    drop_near_duplicates,
+    lane_masks,
+    link_fingerprints,
+    near_duplicate_groups,
+    tile_pairs,
+)
 from panelfolio.sources.tables import small_table
 from tests import support
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
@@ -76,6 +83,26 @@ def test_small_tiles_lose_no_link_in_chains_or_crowds(spark, radius):
     assert dict(tuples(found, "doc_id", "component_id")) == plain_groups(prints, radius)
 
 
+@pytest.mark.parametrize(("count", "n_masks"), [(0, 4), (10**8, 4), (10**11, 10), (10**13, 20)])
+def test_lanes_stay_short_at_any_size_and_any_three_flips_spare_one(count, n_masks):
+    masks = lane_masks(count, 3, 8192)
+    assert len(masks) == n_masks
+    assert count >> min(mask.bit_count() for mask in masks) <= 8192
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert any(not mask & flipped for mask in masks)
+
+
+def test_the_lanes_of_a_huge_corpus_bring_every_close_pair_together(spark):
+    draw = random.Random(5)
+    prints = [draw.getrandbits(64) for _ in range(100)]
+    prints += [bits ^ sum(1 << bit for bit in draw.sample(range(64), 3)) for bits in prints]
+    rows = small_table(spark, enumerate(map(signed, prints)), "node bigint, fingerprint bigint")
+    pairs = tile_pairs(rows, 10**11, 3, 512).collect()
+    met = {frozenset((a.node, b.node)) for pair in pairs for a in pair.left for b in pair.right if a != b}
+    assert met >= {frozenset((key, key + 100)) for key in range(100)}
+    assert len(met) < 110
+
+
 def test_tiles_of_distant_population_counts_are_not_paired(spark):
     rows = [(bit, 1 << bit) for bit in range(8)] + [(8 + bit, ~(1 << bit)) for bit in range(8)]
     pairs = tile_pairs(small_table(spark, rows, "node bigint, fingerprint bigint"), 16, 3, 8).collect()
