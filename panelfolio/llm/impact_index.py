@@ -20,6 +20,7 @@ from panelfolio.llm.vectors import (
     each_of,
     finite_vectors,
     one_of,
+    one_per_id,
     parts_for,
     search_in_blocks,
 )
@@ -72,8 +73,8 @@ def build_impact_index(
 
     Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
     component. Shorter vectors count as filled up with zeros, so empty and zero ones score 0.
-    Components and scores beyond 64 bits stop at the nearest value that fits. A repeated row is found
-    once; otherwise ids must be unique. Other columns are ignored, and an empty index finds nothing.
+    Components and scores beyond 64 bits stop at the nearest value that fits. Rows that share an id count
+    once, with the least of their vectors. Other columns are ignored, and an empty index finds nothing.
     """
 
     def build(members: pa.Table) -> pa.Table:
@@ -89,4 +90,4 @@ def build_impact_index(
 
 def _integer_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
     scaled = F.transform("vector", lambda value: F.floor(value.cast("double") * scale))
-    return finite_vectors(rows, id_column, vector_column).withColumn("vector", scaled)
+    return one_per_id(finite_vectors(rows, id_column, vector_column)).withColumn("vector", scaled)

@@ -56,8 +56,3 @@ def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarr
     matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
-
-
-def once_per_id(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
-    """The first row of each ``id``, in order of id."""
-    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from panelfolio.llm.kernels.batches import once_per_id, padded_matrix, ranges
+from panelfolio.llm.kernels.batches import padded_matrix, ranges
 from panelfolio.llm.kernels.matches import best_of, match_table
 
 CODEBOOK_PASSES = 12
@@ -115,7 +115,7 @@ def rerank(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """
     if not len(entries) or not len(queries):
         return match_table([], [], np.float64)
-    entries, queries = once_per_id(entries).sort_by("cell"), once_per_id(queries)
+    entries = entries.sort_by("cell")
     ids, cells, query_ids = entries["id"].to_numpy(), entries["cell"].to_numpy(), queries["id"].to_numpy()
     vectors = _rescaled(padded_matrix(entries["vector"], padded_matrix(queries["vector"]).shape[1]))
     asked = _rescaled(padded_matrix(queries["vector"], vectors.shape[1]))

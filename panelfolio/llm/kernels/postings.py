@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from panelfolio.llm.kernels.batches import even_runs, once_per_id, padded_matrix, ranges
+from panelfolio.llm.kernels.batches import even_runs, padded_matrix, ranges
 from panelfolio.llm.kernels.matches import best_of, match_table
 
 LEVELS_PER_DOUBLING = 8
@@ -43,8 +43,7 @@ class Shard:
 
     @classmethod
     def build(cls, rows: pa.Table) -> "Shard":
-        """Index rows of ``id`` and an integer ``vector``."""
-        rows = once_per_id(rows)
+        """Index rows of a unique ``id`` and an integer ``vector``."""
         vectors = padded_matrix(rows["vector"])
         members, dimensions = np.nonzero(vectors)
         values = vectors[members, dimensions].astype(np.float64)
@@ -80,7 +79,7 @@ class Shard:
 
     def search(self, queries: pa.Table, k: int) -> pa.Table:
         """Each query's ``k`` highest inner products with the rows of other ids."""
-        queries, width = once_per_id(queries), self.vectors.shape[1]
+        width = self.vectors.shape[1]
         query_ids, found = queries["id"].to_numpy(), []
         for query_id, query in zip(query_ids, padded_matrix(queries["vector"], width), strict=True):
             rows = self.possible_members(query[:width], np.flatnonzero(self.ids != query_id), k)

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from panelfolio.kernels.arrays import to_lists
 from panelfolio.llm.kernels.cells import Layout, Quantiser, rerank
-from panelfolio.llm.vectors import BLOCK_QUERIES, best_matches, finite_vectors, parts_for, search_in_blocks
+from panelfolio.llm.vectors import (
+    BLOCK_QUERIES,
+    best_matches,
+    finite_vectors,
+    one_per_id,
+    parts_for,
+    search_in_blocks,
+)
 from panelfolio.operators.joins import join_lookup
 from panelfolio.sources.scratch import materialize
 
@@ -104,8 +111,8 @@ def build_multi_index(
     recall of their ``probe_neighbours`` nearest.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or hold a null or
-    non-finite component. Shorter vectors count as filled up with zeros. A repeated row is found once;
-    otherwise ids must be unique. Other columns are ignored, and an empty index finds nothing.
+    non-finite component. Shorter vectors count as filled up with zeros. Rows that share an id count
+    once, with the least of their vectors. Other columns are ignored, and an empty index finds nothing.
     """
     vectors = _directions(rows, id_column, vector_column)
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -132,7 +139,7 @@ def build_multi_index(
 
 def _directions(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = finite_vectors(rows, id_column, vector_column)
-    return vectors.where(F.exists("vector", lambda value: value != 0))
+    return one_per_id(vectors.where(F.exists("vector", lambda value: value != 0)))
 
 
 def _true_neighbours_cells(entries: DataFrame, probes: pa.Table, k: int) -> dict[int, list[int]]:
@@ -144,5 +151,5 @@ def _true_neighbours_cells(entries: DataFrame, probes: pa.Table, k: int) -> dict
 
     nearest = best_matches(entries.mapInArrow(scan, "query_id bigint, vec_id bigint, score double"), k)
     placed = entries.select(F.col("id").alias("vec_id"), "cell").join(F.broadcast(nearest), "vec_id")
-    cells = placed.distinct().groupBy("query_id").agg(F.collect_list("cell"))
+    cells = placed.groupBy("query_id").agg(F.collect_list("cell"))
     return dict(cells.collect())

@@ -19,6 +19,16 @@ def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return named.where(F.col("id").isNotNull() & finite)
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """The least ``vector`` of each ``id``, compared component by component.
+
+    Repeats collapse before the shuffle, so no id is hot. If no id is repeated, no vector is shuffled.
+    """
+    if vectors.groupBy("id").count().where("count > 1").isEmpty():
+        return vectors
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def each_of(count: Column | int) -> Column:
     """Repeat a row once for each number from 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))

@@ -75,6 +75,15 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
     assert tuples(found) == [(0, 1, 5, 2**63 - 1), (0, 2, 2, 0), (0, 3, 4, 0), (0, 4, 3, -1024)]
 
 
+def test_an_id_on_most_rows_is_indexed_once_with_its_least_vector(spark):
+    repeated = [(1, [9 - number % 7, 4]) for number in range(3000)]
+    rows = small_table(spark, [(0, [1, 0]), *repeated, (2, [0, 1])], EMBEDDINGS)
+    index = build_impact_index(rows, scale=1, shard_components=100)
+    assert index.n_shards == 1
+    found = tuples(index.search(rows.where("vec_id < 2")))
+    assert found == [(0, 1, 1, 3), (0, 2, 2, 0), (1, 1, 2, 4), (1, 2, 0, 3)]
+
+
 def test_an_empty_index_finds_nothing(spark):
     rows = small_table(spark, [(1, [1.0, 2.0])], EMBEDDINGS)
     assert tuples(build_impact_index(rows.limit(0)).search(rows)) == []

@@ -73,6 +73,15 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
     assert tuples(found) == [(0, 1, 3, 1.0), (0, 2, 7, 1.0), (0, 3, 5, 0.0)]
 
 
+def test_an_id_on_most_rows_is_indexed_once_with_its_least_vector(spark):
+    repeated = [(1, [float(3 + number % 7), 4.0]) for number in range(3000)]
+    rows = small_table(spark, [(0, [1.0, 0.0]), *repeated, (1, [0.0, 0.0]), (2, [0.0, 1.0])], EMBEDDINGS)
+    index = build_multi_index(rows)
+    assert index.layout.sizes.sum() == 3
+    found = tuples(index.search(rows.where("vec_id < 2")))
+    assert found == [(0, 1, 1, 0.6), (0, 2, 2, 0.0), (1, 1, 2, 0.8), (1, 2, 0, 0.6)]
+
+
 def test_an_empty_index_finds_nothing(spark):
     rows = small_table(spark, [(1, [1.0, 2.0])], EMBEDDINGS)
     assert tuples(build_multi_index(rows.limit(0)).search(rows)) == []
