@@ -7,9 +7,13 @@ the messages are strung together between the template's markers.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.operators.joins import join_lookup
+from panelfolio.operators.ranking import number_rows
+from panelfolio.sources.scratch import materialize_and_measure
+
 TURNS_PER_PART = 512
 
 
@@ -68,28 +72,27 @@ def format_chats(
     Returns ``conv_id``, ``part``, ``n_parts``, ``text``, ``loss_spans`` and ``continued_role``. Each span
     has the ``start`` and exclusive ``end``, in code points, of one text of the trained role.
 
-    A row covers ``turns_per_part`` turn numbers, so that no task holds all of an endless conversation.
-    Its parts in order make up the same text whatever their size. ``continued_role`` is set where a part
-    begins inside a message.
+    A row holds ``turns_per_part`` turns at most, however they are numbered, so that no task collects all
+    of an endless conversation. Its parts, counted from 0, make up the same text whatever their size.
+    ``continued_role`` is set where a part begins inside a message.
 
     Null texts and roles are empty. Null turn numbers come last, and ties go by role, then text. Every
     row is a turn, also a repeated one, and the null ``conv_id`` is one conversation. Other columns are
     ignored, and no rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("chat"), number.alias("turn"), role, text)
-    rows = rows.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    parts = rows.groupBy("chat", "part").agg(in_order.alias("turns"))
     return (
-        parts.join(_seams(rows).hint("shuffle_hash"), ["chat", "part"], "left")
+        _parts(rows, turns_per_part)
         .withColumn("messages", _merge_neighbours(F.col("turns")))
         .withColumn("pieces", _pieces(template))
         .select(
             "chat.conv_id",
             "part",
-            F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+            "n_parts",
             F.array_join("pieces.text", "").alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
             "continued_role",
@@ -148,20 +151,43 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
     )
 
 
-def _seams(rows: DataFrame) -> DataFrame:
-    """For the few conversations of several parts: whether a part's messages reach into its neighbours."""
-    ends = rows.groupBy("chat", "part").agg(
-        F.min(F.struct("turn", "role"))["role"].alias("first"),
-        F.max(F.struct("turn", "role"))["role"].alias("last"),
+def _parts(rows: DataFrame, size: int) -> DataFrame:
+    """The sorted ``turns`` of each part. Those of a conversation that fits one are shuffled only once."""
+    long = rows.groupBy("chat").count().where(F.col("count") > size)
+    long, (n_long,) = materialize_and_measure(long, "long-chats", F.count("*"))
+    if not n_long:
+        return _whole_chats(rows)
+    # The input partition splits equal rows among tasks, and unlike a row number it survives a retry.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    rows = join_lookup(rows, long, ["chat"], n_long, "origin", "left")
+    return _whole_chats(rows.where("count IS NULL")).unionByName(_cut_chats(rows.where("count > 0"), size))
+
+
+def _whole_chats(rows: DataFrame) -> DataFrame:
+    alone = "0L AS part", "1L AS n_parts", "string(NULL) AS continued_role", "false AS goes_on"
+    return rows.groupBy("chat").agg(_sorted_turns()).selectExpr("*", *alone)
+
+
+def _cut_chats(rows: DataFrame, size: int) -> DataFrame:
+    """Parts of ``size`` turns, with whether their first and last messages reach into their neighbours."""
+    placed = number_rows(rows, ["chat"], ["turn", "role", "text", "origin"]).selectExpr(
+        "*", f"(place - 1) DIV {size:d} AS part", f"(place - 1) % {size:d} AS seat"
     )
-    in_chat = Window.partitionBy("chat").orderBy("part")
-    return ends.select(
-        "chat",
-        "part",
-        F.when(F.lag("last").over(in_chat) == F.col("first"), F.col("first")).alias("continued_role"),
-        (F.lead("first").over(in_chat) == F.col("last")).alias("goes_on"),
-        F.count("*").over(Window.partitionBy("chat")).alias("n_parts"),
-    ).where("n_parts > 1")
+    before = placed.where(F.col("seat") == size - 1).selectExpr("chat", "part + 1 AS part", "role AS before")
+    after = placed.where("seat = 0").selectExpr("chat", "part - 1 AS part", "role AS after")
+    return (
+        placed.groupBy("chat", "part")
+        .agg(_sorted_turns(), F.ceil(F.max("group_size") / size).alias("n_parts"))
+        .join(before, ["chat", "part"], "left")
+        .join(after, ["chat", "part"], "left")
+        .withColumn("continued_role", F.expr("IF(before = turns[0].role, before, NULL)"))
+        .withColumn("goes_on", F.expr("after = element_at(turns, -1).role"))
+        .drop("before", "after")
+    )
+
+
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
 
 def _merge_neighbours(turns: Column) -> Column:

@@ -5,8 +5,9 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelfolio.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, digest_chats, format_chats
+from panelfolio.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, digest_chats, format_chats, read_turns
 from panelfolio.sources.tables import read_table, small_table
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import plan_of, sample_dir, tuples
@@ -67,6 +68,16 @@ def test_one_endless_conversation_is_formatted_in_bounded_rows(spark):
     assert tuples(digest_chats(formatted), *DIGESTS) == plain_digests(rows)
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark):
+    rows = [(1, 7, "assistant", "again")] * 250 + [(2, None, "user", f"{at:03d}") for at in range(101)]
+    rows += [(3, at * 10**9, "user", "far apart") for at in range(-50, 50)]
+    formatted = format_chats(small_table(spark, rows, TURNS), turns_per_part=100)
+    sizes = tuples(formatted.select("conv_id", "part", "n_parts", F.size(read_turns())))
+    assert sizes[:3] == [(1, 0, 3, 100), (1, 1, 3, 100), (1, 2, 3, 50)]
+    assert sizes[3:] == [(2, 0, 2, 100), (2, 1, 2, 1), (3, 0, 1, 100)]
+    assert tuples(digest_chats(formatted), *DIGESTS) == plain_digests(rows)
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "x" * 1_000_000
     rows = [(None, None, "user", "last"), (None, 0, None, None), (None, 1, "user", "b")]
