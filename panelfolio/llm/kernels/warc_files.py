@@ -34,11 +34,14 @@ def write_archive(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> int
     return count
 
 
-def read_archive(uri: str, schema: pa.Schema, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The records and gaps of one file, holding only a batch of them at a time."""
+def read_split(
+    uri: str, start: int, stop: int, schema: pa.Schema, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The records and gaps of one split of a file, holding only a batch of them at a time."""
     files, path = FileSystem.from_uri(uri)
     with files.open_input_file(path) as file:
-        rows = ({"file": uri, **_as_row(found)} for found in salvage(file, max_record_bytes))
+        findings = salvage(file, max_record_bytes, start, stop)
+        rows = ({"file": uri, "split": start, **_as_row(found)} for found in findings)
         for batch in _in_batches(rows):
             yield pa.RecordBatch.from_pylist(batch, schema)
 

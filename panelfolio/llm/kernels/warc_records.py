@@ -82,27 +82,35 @@ def as_member(record: bytes) -> bytes:
     return gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int, start: int = 0, stop: int | None = None, inflate: bool = True
+) -> Iterator[Record | Gap]:
     """Every intact record, and the gaps between them. Together they cover all bytes of the file.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks.
+    A split from ``start`` to ``stop`` gives the records that begin in it and the gaps after those, so the
+    bytes before its first record are left to the splits before it.
     """
-    position, size, gap_start, reason = 0, file.size(), None, ""
-    while position < size:
+    size = file.size()
+    stop = size if stop is None else min(stop, size)
+    position, gap_start, reason, has_begun = start, None, "", start == 0
+    while position < (horizon := size if has_begun else stop):
         try:
             if inflate and file.read_at(len(GZIP_MAGIC), position) == GZIP_MAGIC:
                 found = _member_at(file, position, max_record_bytes)
             else:
                 found = [_record_at(file, position, min(max_record_bytes, size - position))]
         except Damage as damage:
-            if gap_start is None:
+            if has_begun and gap_start is None:
                 gap_start, reason = position, str(damage)
-            position = _search(file, RECORD_START, position + 1, size)
+            position = _search(file, RECORD_START, position + 1, horizon)
             continue
         if gap_start is not None:
             yield Gap(gap_start, position, reason)
+        if position >= stop:
+            return
         yield from found
-        position, gap_start = found[-1].end, None
+        position, gap_start, has_begun = found[-1].end, None, True
     if gap_start is not None:
         yield Gap(gap_start, size, reason)
 
@@ -161,10 +169,10 @@ def _parse_headers(head: bytes) -> dict[str, str]:
 
 
 def _search(file: pa.NativeFile, pattern: re.Pattern, start: int, stop: int) -> int:
-    """Where a short pattern first stands between two offsets, or else ``stop``."""
+    """Where a short pattern first begins between two offsets, or else ``stop``."""
     for position in range(start, stop, CHUNK_BYTES):
-        if found := pattern.search(file.read_at(min(CHUNK_BYTES + 16, stop - position), position)):
-            return position + found.start()
+        if found := pattern.search(file.read_at(CHUNK_BYTES + 16, position)):
+            return min(position + found.start(), stop)
     return stop
 
 

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from panelfolio.llm.batching import limit_batch_bytes
 from panelfolio.llm.joins import join_verdicts
-from panelfolio.llm.kernels.warc_files import read_archive, write_archive
-from panelfolio.operators.joins import join_hot
+from panelfolio.llm.kernels.warc_files import read_split, write_archive
+from panelfolio.operators.joins import join_hot, join_lookup
 from panelfolio.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from panelfolio.sources.storage import Folder
 from panelfolio.sources.tables import arrow_schema
 
 FINDINGS = (
     "file string, offset bigint, length bigint, damage string, record_type string, record_id string, "
-    "url string, date string, refers_to string, payload binary"
+    "url string, date string, refers_to string, payload binary, split bigint"
 )
+SPLIT_BYTES = 128 << 20
 
 log = logging.getLogger(__name__)
 
@@ -81,22 +82,51 @@ def write_warc(
     return total or 0
 
 
-def scan_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """One row for each intact record and each gap of the archives in a folder, compressed or not.
+def scan_warc(
+    spark: SparkSession,
+    path: str,
+    extract: Callable[[Column], Column] | None = None,
+    max_record_bytes: int = 1 << 30,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """A stored row for each intact record and each gap of the archives in a folder, compressed or not.
 
     A record must pass its gzip member's CRC, its header's syntax, its length and its digest. Where one
     fails, or would unpack to more than ``max_record_bytes``, the bytes up to the next intact record are a
     gap, with the failed check in ``damage``. A revisit has no ``payload``. An empty file has no rows.
+    ``extract`` turns a payload into what is wanted of it, before it is stored.
+
+    Files are cut into splits of ``split_bytes``, and each finds its first record as it would after
+    damage. The rows are the same as if every file were read from its beginning.
     """
     schema = arrow_schema(FINDINGS)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["file_path"].to_pylist():
-                yield from read_archive(uri, schema, max_record_bytes)
+            for split in batch.to_pylist():
+                yield from read_split(split["file"], split["start"], split["stop"], schema, max_record_bytes)
+
+    def read(splits: DataFrame) -> DataFrame:
+        count, size = splits.agg(F.count("*"), F.expr("coalesce(sum(stop - start), 0)")).first()
+        tasks = max(size // split_bytes + 1, min(count, spark.sparkContext.defaultParallelism))
+        found = splits.repartition(tasks).mapInArrow(read_batches, FINDINGS)
+        if extract:
+            found = found.withColumn("payload", F.when(found.payload.isNotNull(), extract(found.payload)))
+        return materialize(found, "warc-findings")
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("_metadata.file_path").mapInArrow(read, FINDINGS)
+    files = files.selectExpr("_metadata.file_path AS file", "0L AS start", "length AS stop").where("stop > 0")
+    splits = files.withColumn("start", F.explode(F.sequence("start", files.stop - 1, F.lit(split_bytes))))
+    found = read(splits.withColumn("stop", F.least("stop", F.col("start") + split_bytes)))
+
+    overlaps, (n_overlaps,) = materialize_and_measure(_overlaps(found), "warc-overlaps", F.count("*"))
+    if n_overlaps:
+        found = join_lookup(found, overlaps, ["file", "split"], n_overlaps, "offset", "left")
+        # A record that begins in a payload and ends beyond it has hidden real ones from its split.
+        misread = found.where("offset < covered AND offset + length > covered").select("file").distinct()
+        sound = found.where("covered IS NULL OR offset >= covered").join(misread, "file", "left_anti")
+        found = sound.drop("covered").unionByName(read(files.join(misread, "file", "left_semi")))
+    return found.drop("split")
 
 
 def salvage_warc(
@@ -104,20 +134,15 @@ def salvage_warc(
 ) -> Salvage:
     """Read archives once with :func:`scan_warc`, log their gaps, and give revisits their payloads.
 
-    ``extract`` turns a payload into what is wanted of it, before it is stored. A revisit whose original
-    is lost keeps a null ``payload``.
+    A revisit whose original is lost keeps a null ``payload``.
     """
-    found = scan_warc(spark, path)
-    if extract:
-        found = found.withColumn("payload", F.when(F.col("payload").isNotNull(), extract(F.col("payload"))))
-    is_gap = F.col("damage").isNotNull()
-    found, (n_gaps, lost) = materialize_and_measure(
-        found, "warc-findings", F.count_if(is_gap), F.sum(F.when(is_gap, F.col("length")))
-    )
+    found = scan_warc(spark, path, extract)
+    gaps = found.where("damage IS NOT NULL").select("file", "offset", "length", "damage")
+    n_gaps, lost = gaps.agg(F.count("*"), F.sum("length")).first()
     if n_gaps:
         log.warning("Quarantined %d bytes in %d gaps of the archives in %s", lost, n_gaps, path)
 
-    records = found.where(~is_gap).drop("damage")
+    records = found.where("damage IS NULL").drop("damage")
     whole, revisits = records.where("record_type != 'revisit'"), records.where("record_type = 'revisit'")
     originals = (
         whole.select(F.col("record_id").alias("refers_to"), "payload")
@@ -126,7 +151,6 @@ def salvage_warc(
         .agg(F.max("payload").alias("payload"))
     )
     resolved = join_hot(revisits.drop("payload"), originals, ["refers_to"], "record_id", "left")
-    gaps = found.where(is_gap).select("file", "offset", "length", "damage")
     return Salvage(whole.unionByName(resolved), gaps)
 
 
@@ -140,6 +164,18 @@ def page_id_of(name: Column | str) -> Column:
     return F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
 
 
+def _overlaps(found: DataFrame) -> DataFrame:
+    """The splits that took part of a payload for a record, and how far earlier ones have ``covered``."""
+    earlier = "PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        found.groupBy("file", "split")
+        .agg(F.min("offset").alias("first"), F.expr("max(offset + length) AS reach"))
+        .withColumn("covered", F.expr(f"max(reach) OVER ({earlier})"))
+        .where("first < covered")
+        .select("file", "split", "covered")
+    )
+
+
 def _revisits(pages: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
     large = pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
     digests = materialize(large.select("page_id", "digest"), "payload-digests")

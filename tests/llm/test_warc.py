@@ -10,7 +10,7 @@ import pytest
 
 from panelfolio.llm import queries, queries_sql
 from panelfolio.llm.kernels.warc_records import Gap, Record, as_member, compose, salvage
-from panelfolio.llm.warc import page_id_of, salvage_warc, write_warc
+from panelfolio.llm.warc import page_id_of, salvage_warc, scan_warc, write_warc
 from panelfolio.sources.tables import small_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir, tuples
@@ -68,6 +68,34 @@ def test_a_payload_may_hold_records_and_a_member_may_hold_several():
     assert payloads(findings(gzip.compress(record(1, b"a") + record(2, b"b")))) == [b"a", b"b"]
 
 
+@pytest.mark.parametrize("pack", [bytes, as_member])
+def test_a_cut_at_any_byte_changes_no_record_and_no_gap(pack):
+    content = b"junk" + pack(record(0)) + pack(record(1))[:90] + pack(record(2)) + pack(record(3)) + b"WARC/"
+    whole = findings(content)
+    for cut in range(1, len(content)):
+        halves = [salvage(pa.BufferReader(content), 1 << 24, *split) for split in ((0, cut), (cut, None))]
+        assert [*halves[0], *halves[1]] == whole
+
+
+def test_splits_are_not_fooled_by_records_inside_payloads(spark, tmp_path):
+    padding, hidden = prose(0, 200).encode(), record(2)
+    # A header at a payload's end, whose length reaches to the end of the next real record.
+    decoy = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:decoy>\r\nContent-Length: %d\r\n\r\n"
+    archives = {
+        "damaged.warc.gz": b"".join(as_member(record(number))[number % 4 == 1 :] for number in range(12)),
+        "decoy.warc": record(1, padding + decoy % len(hidden)) + hidden + record(3),
+        "nested.warc": record(1, padding + record(7) + as_member(record(8)) + record(9)) + record(2),
+    }
+    expected = []
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+        for item in findings(content):
+            expected.append((name, item.start, item.end - item.start, getattr(item, "reason", None)))
+    found = scan_warc(spark, str(tmp_path), split_bytes=700)
+    found = found.selectExpr("substring_index(file, '/', -1) AS name", "offset", "length", "damage")
+    assert tuples(found) == expected and len(expected) == 17
+
+
 def test_the_sample_pages_match_the_sql(spark):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir('sf0.01')}/pages.parquet").create_view("pages")
