@@ -29,19 +29,17 @@ def may_hold_spans(texts: pa.Array) -> pa.BooleanArray:
 
 
 def find_spans(text: str) -> list[Span]:
-    """The plain identifiers, and those that show once disguises are undone; by start, then kind."""
-    found = dict.fromkeys(_plain_spans(text), False)
-    rewrites = []
-    for transducer in DEOBFUSCATORS:
-        rewrite = transducer.rewrite(text)
-        if rewrite.edits:
-            rewrites.append(rewrite)
-            text = rewrite.text
-    for kind, start, end in _plain_spans(text) if rewrites else []:
-        for rewrite in reversed(rewrites):
-            start, end = rewrite.source_span(start, end)
-        found.setdefault((kind, start, end), True)
-    spans = [(*span, disguised) for span, disguised in found.items()]
+    """The plain identifiers, and those that show once disguises are undone; by start, then kind.
+
+    A disguised one is left out if it lies within another of its kind.
+    """
+    found = dict.fromkeys(_disguised_spans(text), True) | dict.fromkeys(_plain_spans(text), False)
+    spans, covered = [], dict.fromkeys(KINDS, 0)
+    for kind, start, end in sorted(found, key=lambda span: (span[1], -span[2])):
+        disguised = found[kind, start, end]
+        if end > covered[kind] or not disguised:
+            spans.append((kind, start, end, disguised))
+        covered[kind] = max(covered[kind], end)
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -57,6 +55,21 @@ def redact(text: str) -> str:
     return text
 
 
+def _disguised_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """Search after each transducer: a later one may spoil a card number by reading the next word, "one"."""
+    rewrites = []
+    for transducer in DEOBFUSCATORS:
+        latest = transducer.rewrite(text)
+        if not latest.edits:
+            continue
+        rewrites.append(latest)
+        text = latest.text
+        for kind, start, end in _plain_spans(text):
+            for rewrite in reversed(rewrites):
+                start, end = rewrite.source_span(start, end)
+            yield kind, start, end
+
+
 def _plain_spans(text: str) -> Iterator[tuple[str, int, int]]:
     yield from _emails(text)
     for match in IP.finditer(text):

@@ -1,5 +1,6 @@
 """Undoing disguises in a text, while keeping track of where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -16,9 +17,11 @@ LOOKALIKES = {
     "·。｡": "...",
 }
 LOOKALIKE_TABLE = str.maketrans("".join(LOOKALIKES), "".join(LOOKALIKES.values()))
+# ASCII letters that pass for digits inside a number.
+LETTER_DIGITS = str.maketrans("OoIl", "0011")
 # The digits' names, from 0 to 9.
 DIGIT_NAMES = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
-# Common endings of domains. A plain "at" is a disguise only before a spelled domain with one of them.
+# Common endings of domains. Forms of "at" that prose has too are disguises only before one of them.
 DOMAIN_ENDINGS = "com org net edu gov info io co eu uk us ca au de fr es nl ch ru jp cn br".split()
 
 
@@ -73,6 +76,11 @@ def plain_character(character: str) -> str:
     return plain if len(plain) == 1 and plain.isascii() else character
 
 
+def _spelled_digits(match: re.Match) -> str:
+    times, name = (group.lower() for group in match.groups(""))
+    return str(DIGIT_NAMES.index(name)) * {"": 1, "double": 2, "triple": 3}[times]
+
+
 def _bracketed(words: str) -> str:
     return rf" ?[\[({{<] ?(?:{words}) ?[\])}}>] ?"
 
@@ -82,20 +90,42 @@ def _ascii(pattern: str) -> re.Pattern:
 
 
 _DIGIT = "|".join(DIGIT_NAMES)
-_DOT = _bracketed(r"dot|\.") + "| dot "
-_SPELLED_DOMAIN = rf"(?:[a-z0-9-]++(?:{_DOT})){{1,8}}(?:{'|'.join(DOMAIN_ENDINGS)})\b"
+_LABEL = r"(?:(?!-dot-)[a-z0-9-]){1,63}+"
+_ENDING = rf"(?:{'|'.join(DOMAIN_ENDINGS)})\b"
+_DOT = _bracketed(r"dot|\.") + rf"| dot |_dot_|-dot-| \. (?=(?:{_LABEL} \. ){{0,8}}{_ENDING})"
+_DOMAIN = rf"(?:{_LABEL}(?:{_DOT}|\.)){{1,8}}{_ENDING}"
+_SPELLED_DOMAIN = rf"(?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DOT})){_DOMAIN}"
+_AT = [
+    _bracketed("at|@"),
+    " @ (?=[a-z])",
+    rf"(?: at |-at-)(?={_SPELLED_DOMAIN})",
+    rf"(?:_at_|%40|(?-i: AT (?=[a-z])))(?={_DOMAIN})",
+]
 
 # In the order in which they are applied. Accented Latin letters disguise nothing, and are passed over.
 DEOBFUSCATORS = [
+    Transducer(
+        _ascii(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period);"), lambda match: html.unescape(match[0])
+    ),
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda match: plain_character(match[0])),
     Transducer(
-        _ascii(rf"(?<![a-z])({_DIGIT})(?![a-z])(?:[ ,-]{{1,2}}(?=(?:{_DIGIT})(?![a-z])))?"),
-        lambda match: str(DIGIT_NAMES.index(match[1].lower())),
+        re.compile(r"\b(?=[OoIl]*+[0-9])[0-9OoIl]++\b"), lambda match: match[0].translate(LETTER_DIGITS)
+    ),
+    Transducer(
+        _ascii(
+            rf"(?<![a-z])(?:(double|triple)[ -])?({_DIGIT})(?![a-z])"
+            rf"(?:[ ,-]{{1,2}}(?=(?:(?:double|triple)[ -])?(?:{_DIGIT})(?![a-z])))?"
+        ),
+        _spelled_digits,
     ),
+    Transducer(_ascii(r"(?<=[0-9])(?:[ -]oh\b)++"), lambda match: "0" * (len(match[0]) // len(" oh"))),
     Transducer(_ascii(r"\bplus ?(?=[0-9])"), lambda _: "+"),
-    Transducer(_ascii(_bracketed("at|@") + rf"| @ (?=[a-z])| at (?={_SPELLED_DOMAIN})"), lambda _: "@"),
+    Transducer(_ascii("|".join(_AT)), lambda _: "@"),
     Transducer(_ascii(_DOT), lambda _: "."),
 ]
 
-# Without one of these, no transducer puts a digit or an @ into a text. The syntax is that of RE2.
-DISGUISE_CUES = rf"[^\x00-\x7f\xc0-\xff]|[\[({{<]|(?i:(?:^|[^a-z])(?:{_DIGIT}|dot)(?:$|[^a-z]))"
+# Without one of these, no transducer puts a first digit or @ into a text. The syntax is that of RE2.
+DISGUISE_CUES = (
+    r"[^\x00-\x7f\xc0-\xff]|[\[({<]|&#|&commat;| AT | \. |"
+    rf"(?i:_at_|(?:^|[^a-z])(?:{_DIGIT}|dot)(?:$|[^a-z]))"
+)

@@ -1,8 +1,8 @@
 """Personal data in texts, found through its disguises and located in the source characters.
 
-Transducers turn lookalike and invisible characters, spelled digits and forms like ``[at]`` and ``dot``
-into plain ASCII, and record each edit. Identifiers are detected in the result, and their spans are mapped
-back through the edits. Whatever the untouched text shows is always reported too:
+Transducers turn character references, lookalike and invisible characters, spelled digits and forms like
+``[at]`` and ``dot`` into plain ASCII, and record each edit. Identifiers are detected after each of them,
+and their spans are mapped back through the edits. Whatever the untouched text shows is always reported too:
 
 * ``email``: letters, digits or ``._%+-``, then ``@`` and a domain with a dot;
 * ``ip``: four numbers of at most 255, with dots between them;

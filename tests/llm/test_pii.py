@@ -23,6 +23,8 @@ PATTERNS = {
 }
 SCRAPS = ["a", "@", ".", "-", "_", " ", "+", "(", "1", "00", "255", "256", "1.2", "b.c", "é", "😀", "\u200b"]
 SCRAPS += ["4111", "4111 1111 1111 1111", "+1 555", " dot ", " at ", "[at]", "com", "one", "５", "о"]
+SCRAPS += ["&#64;", "%40", "_at_", " . ", " oh", "double ", "O", "l"]
+CUE_SCRAPS = "a|é| at | AT |_at_|-at-|&commat;| DOT |-dot-| . |(at)|{.}|.|com|One|＠".split("|")
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -50,7 +52,7 @@ def test_plain_spans_are_those_of_the_patterns_and_none_survives_redaction(text)
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("a|é| at | DOT |(at)|{.}|.|com|One|＠".split("|"))).map("".join))
+@given(st.lists(st.sampled_from(CUE_SCRAPS)).map("".join))
 def test_the_quick_pass_clears_no_text_with_a_span(text):
     assert may_hold_spans(pa.array([text]))[0].as_py() or not find_spans(text)
 
@@ -63,6 +65,17 @@ def test_the_quick_pass_clears_no_text_with_a_span(text):
         ("email", "jo(AT)example.com"),
         ("email", "jо＠ехample。cоm"),
         ("email", "j\u200bo@exa\u00admple.com"),
+        ("email", "jo at mail.example dot com"),
+        ("email", "jo [at] mail.example [dot] com"),
+        ("email", "jo AT example.com"),
+        ("email", "jo_at_example_dot_com"),
+        ("email", "jo-at-my-example-dot-org"),
+        ("email", "jo @ mail . example . com"),
+        ("email", "&#106;o&#x40;example&period;com"),
+        ("email", "jo%40example.com"),
+        ("card", "4lll 1111 1I11 1111"),
+        ("phone", "plus one triple five, double five five oh one oh oh"),
+        ("phone", "+1 555 555 O1OO"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "１９２.٠.２.４"),
@@ -86,6 +99,7 @@ def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguised):
         "We met at noon. Then look at example.com, or stare at the dot on the wall.",
         "Someone phoned at one, two or three; the score was 4 plus 5.",
         "Version 1.2.3.400 of 4111 1111 1111 1112, see +1 555.",
+        "LOOK AT EXAMPLE.COM, or at stay-at-home.org . Oh, a double six, and 1l of oil &#38; salt.",
         "Это просто русский текст, και ελληνικά.",
     ],
 )
@@ -93,11 +107,15 @@ def test_clean_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_a_spelled_digit_after_a_disguised_card_does_not_hide_it():
+    assert redact("Use ４111 1111 1111 1111 one last time") == "Use <CARD> one last time"
+
+
 def test_removing_one_identifier_can_uncover_another():
     assert redact("192.0.2.1 4111111111111111") == "<IP> <CARD>"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", " ", "+1", " at a dot", "one "])
+@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", " ", "+1", " at a dot", "one ", "-at", "a . ", "l"])
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     find_spans(unit * 100_000)
