@@ -11,8 +11,10 @@ from panelfolio.llm.bpe import ByteBpe
 from panelfolio.llm.impact_index import build_impact_index
 from panelfolio.llm.kernels.identifiers import KINDS
 from panelfolio.llm.multi_index import build_multi_index
+from panelfolio.llm.packing import pack_documents, pieces_of, word_encoder
 from panelfolio.llm.pii import personal_data
 from panelfolio.llm.quality import KEEP_FROM, is_held_out
+from panelfolio.llm.resampling import fit_importance, resample
 from panelfolio.llm.sharding import assign_shards
 from panelfolio.llm.simhash import near_duplicate_groups
 from panelfolio.llm.warc import page_id_of, salvage_warc, write_warc
@@ -108,3 +110,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{listed('found')} AS spans",
         "bigint(size(found) - size(plain)) AS n_disguised",
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is among those drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = resample(docs, model, recipe.RESAMPLED_SHARE)
+    return drawn.ranked().select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Pack all documents into sequences, and report each piece's place and a checksum of the ids there."""
+    docs, encode = read_table(spark, data_dir, "documents"), word_encoder(vocabulary)
+    sequences = pack_documents(docs, encode, recipe.END_OF_DOCUMENT, recipe.SEQUENCE_TOKENS)
+    return pieces_of(sequences).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, at each step of every order."""
+    return recipe.standard_audit(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))

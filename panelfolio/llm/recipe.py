@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.llm.mixing import Mix, plan_mix
+from panelfolio.llm.filter_audit import audit_filters, with_later_copies
+from panelfolio.llm.mixing import WORD, Mix, plan_mix
 from panelfolio.llm.quality import QualityClassifier, fit_quality_classifier, is_held_out
 from panelfolio.sources.tables import read_table
 
@@ -13,6 +14,18 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_EPOCHS = 1.5
 MAX_EPOCHS = 2
 N_SHARDS = 16
+RESAMPLED_SHARE = 0.05
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
+
+# When a document fails each standard filter: too short, repetitive, shouting, cluttered, or a later copy.
+FILTERS = {
+    "A": "n_words < 200",
+    "B": "100L * n_distinct < 50L * n_words",
+    "C": "100L * n_capitals > 2L * n_code_points",
+    "D": "has_clutter",
+    "E": "is_copy",
+}
 
 
 def standard_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
@@ -25,3 +38,34 @@ def standard_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, from sources that weigh 5, 2 and 1 in turn, none over twice."""
     return plan_mix(docs, SOURCE_WEIGHTS, TOTAL_EPOCHS, MAX_EPOCHS)
+
+
+def standard_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Audit the standard filters by source, and count the good and the toxic documents that they remove.
+
+    Texts are measured whole, and a null text or source counts as an empty one. An id is good, or toxic, if
+    any of its labels says so.
+    """
+    measured = (
+        docs.selectExpr("doc_id", "coalesce(source, '') AS source", "coalesce(text, '') AS text")
+        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .selectExpr(
+            "doc_id",
+            "source",
+            "size(words) AS n_words",
+            "size(array_distinct(words)) AS n_distinct",
+            "regexp_count(text, '[A-Z]') AS n_capitals",
+            "length(text) AS n_code_points",
+            "text RLIKE '[#$%&*|]' AS has_clutter",
+            "unhex(sha2(text, 256)) AS digest",
+        )
+    )
+    marks = labels.groupBy("doc_id").agg(
+        F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")
+    )
+    return audit_filters(
+        with_later_copies(measured).join(marks.hint("merge"), "doc_id", "left"),
+        {letter: F.expr(fails) for letter, fails in FILTERS.items()},
+        F.col("source"),
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
