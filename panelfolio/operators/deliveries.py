@@ -2,21 +2,22 @@
 
 Of the lines for one security and month, the one with the greatest ``record_id`` wins, if the files have
 any. Otherwise the later file does, whatever its size, and then the later line. Every line that is not
-empty either takes part in that or is rejected with a reason.
+empty either takes part in that or is rejected with a reason. In files that are not plain, the lines
+between a pair of quotes count as one.
 """
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfolio.functions.numeric import quoted
 from panelfolio.functions.parsing import coerce_number, is_missing, legacy_number, parse_digits
 from panelfolio.operators.cleaning import PANEL_KEY
 from panelfolio.operators.joins import join_lookup
+from panelfolio.operators.quoted_records import Records, join_quoted_lines
 from panelfolio.operators.update_files import LINE, check_lines, field, headers, split_fields
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 from panelfolio.sources.tables import PRICE_FEED
@@ -29,7 +30,7 @@ BOOKKEEPING = ("record_id", "loaded_at")
 RESERVED = {
     *PANEL_KEY,
     *"ret sic2 buy_date calendar_no n_prices n_ratios run_start history ratio_history".split(),
-    *"returns momentum features norm".split(),
+    *"returns momentum features norm n_lines panel".split(),
 }
 FIRST_SEEN = "min(struct(file_id, place)) AS first_seen"
 
@@ -85,21 +86,35 @@ class Delivery:
             .withColumn("is_sparse", F.col("n_missing") > max_missing)
         )
 
-    def prices(self, legacy_decimal: bool = False) -> DataFrame:
-        """The winners' ``ret`` and ``sic2``, and their other columns. Those of no known type stay text."""
-        named = self._columns().groupBy("column_name").agg(F.expr(FIRST_SEEN))
-        others = _in_order(named, leaving_out=["year", "month", "ret", "sic2"])
-        names = [row.column_name for row in others]
-        columns = [
-            f"try_cast(nullif(get(fields, places[{at}]), '') AS {PRICE_FEED.get(name, 'string')}) AS {column}"
-            for at, (name, column) in enumerate(zip(names, map(quoted, column_names(names)), strict=True), 2)
-        ]
-        ret, sector = (field(F.col("places")[at]) for at in (0, 1))
-        return self._with_places(places=["ret", "sic2", *names]).select(
+    def prices(
+        self, legacy_decimal: bool = False, texts: Collection[str] = (), traced: bool = False
+    ) -> DataFrame:
+        """The winners' ``ret`` and ``sic2``, and their further columns, typed by :meth:`profile`.
+
+        In plain files a text is trimmed, and null if it marks a missing value. In an export it stays as it
+        is written, and the standard feed's columns have their declared types. Columns among ``texts`` hold
+        text even if it all looks like numbers. ``traced`` adds an export's ``record_id`` and ``n_lines``.
+        """
+
+        def given(place: Column) -> Column:
+            return F.when(~is_missing(field(place)), field(place))
+
+        def as_written(kind: str) -> Callable[[Column], Column]:
+            return lambda place: F.get("fields", place).try_cast(kind)
+
+        declared = ({} if self.plain else PRICE_FEED) | dict.fromkeys(texts, "text")
+        further = _in_order(self.profile(), leaving_out=["year", "month", "ret", "sic2"])
+        kinds = {row.column_name: declared.get(row.column_name, row.kind) for row in further}
+        readers = {kind: as_written(kind) for kind in kinds.values()}
+        readers |= {"number": _number, "text": given if self.plain else as_written("string")}
+        rows, columns = self._read(kinds, readers, standard=["ret", "sic2"])
+        ret, sector = (field(F.col("standard")[at]) for at in (0, 1))
+        return rows.select(
             *PANEL_KEY,
             (legacy_number if legacy_decimal else coerce_number)(ret).alias("ret"),
             (parse_digits(sector, 9) if self.plain else sector).try_cast("int").alias("sic2"),
-            *map(F.expr, columns),
+            *columns,
+            *(["record_id", "n_lines"] if traced and not self.plain else []),
         )
 
     def ratios(
@@ -110,24 +125,16 @@ class Delivery:
     ) -> DataFrame:
         """The columns that are neither sparse nor discarded, typed by :meth:`profile`, in complete rows."""
         kept = _in_order(self.profile(max_missing, numbers).where("NOT is_sparse"), leaving_out=discarded)
-        names, columns = {"number": [], "text": []}, []
-        for row, column in zip(kept, column_names([row.column_name for row in kept]), strict=True):
-            columns.append(f"{row.kind}[{len(names[row.kind])}] AS {quoted(column)}")
-            names[row.kind].append(row.column_name)
-        values = {
-            "number": F.transform("number", lambda place: coerce_number(field(place))),
-            "text": F.transform("text", field),
-        }
-        return (
-            self._with_places(**names)
-            .withColumns(values)
-            .where(~F.exists("number", F.isnull) & ~F.exists("text", is_missing))
-            .selectExpr(*PANEL_KEY, *columns)
-        )
+        kinds = {row.column_name: row.kind for row in kept}
+        rows, columns = self._read(kinds, {"number": _number, "text": field})
+        is_complete = ~F.exists("number", F.isnull) & ~F.exists("text", is_missing)
+        return rows.where(is_complete).select(*PANEL_KEY, *columns)
 
     @classmethod
     def _of(cls, lines: DataFrame, date_name: str, required: Sequence[str], plain: bool) -> "Delivery":
         """Winners are chosen among the lines' keys, so the lines themselves are never sorted."""
+        records = Records.of_single_lines(lines) if plain else join_quoted_lines(lines)
+        lines = records.whole
         sound = materialize(headers(lines, ["permno", date_name, *required], plain), "headers")
         reject = F.struct(*lines.columns, F.col("status").alias("reason"))
         verdicts = check_lines(lines, sound, date_name, plain).select(
@@ -138,9 +145,11 @@ class Delivery:
         verdicts = materialize(verdicts, "verdicts")
         latest = verdicts.where("reject IS NULL").groupBy(PANEL_KEY).agg(F.max("line").alias("line"))
         winners = lines.join(latest.select(*PANEL_KEY, "line.*").hint("shuffle_hash"), LINE)
-        winners = winners.select(*PANEL_KEY, "file_id", split_fields(plain).alias("fields"))
+        n_lines = (F.regexp_count("line_text", F.lit("\n")) + 1).cast("bigint")
+        described = {"fields": split_fields(plain), "n_lines": n_lines}
+        winners = winners.withColumns(described).select(*PANEL_KEY, "file_id", "record_id", *described)
         winners, (n_winners,) = materialize_and_measure(winners, "winners", F.count("*"))
-        rejected = verdicts.where("reject IS NOT NULL").select("reject.*")
+        rejected = verdicts.where("reject IS NOT NULL").select("reject.*").unionByName(records.broken)
         key_names = ["permno", date_name, *([] if plain else BOOKKEEPING)]
         return cls(winners, n_winners, sound, rejected, key_names, plain)
 
@@ -148,6 +157,23 @@ class Delivery:
         named = self.headers.selectExpr("file_id", "explode(places) AS (column_name, place)")
         return named.where(~F.col("column_name").isin(self.key_names))
 
+    def _read(
+        self,
+        kinds: Mapping[str, str],
+        readers: Mapping[str, Callable[[Column], Column]],
+        **further_places: Sequence[str],
+    ) -> tuple[DataFrame, list[Column]]:
+        """The winners with an array of values for each kind, and the columns to take from those arrays.
+
+        Header names never pass through SQL text, where Spark would expand ``${...}`` in them.
+        """
+        names, columns = {kind: [] for kind in readers}, []
+        for (name, kind), column in zip(kinds.items(), column_names(list(kinds)), strict=True):
+            columns.append(F.expr(f"`{kind}`[{len(names[kind])}]").alias(column))
+            names[kind].append(name)
+        values = {kind: F.transform(kind, read) for kind, read in readers.items()}
+        return self._with_places(**names, **further_places).withColumns(values), columns
+
     def _with_places(self, **names: Sequence[str]) -> DataFrame:
         """The winners, with an array for each list of names that tells where their file has them."""
         places = {
@@ -160,11 +186,18 @@ class Delivery:
 
 
 def column_names(names: Sequence[str]) -> list[str]:
-    """Header names as column names. Spark ignores case, so those that would clash are escaped."""
-    uses = Counter(name.lower() for name in [*names, *RESERVED])
+    """Header names as column names, escaped where they would clash or mean something to Spark.
+
+    Spark ignores case, and names that start with an underscore are left to the operators.
+    """
+
+    def folded(name: str) -> str:
+        return "".join(letter.upper()[0].casefold()[0] for letter in name)
+
+    uses = Counter(map(folded, [*names, *RESERVED]))
 
     def column(name: str) -> str:
-        unsafe = "^." if name in RESERVED else "%" if uses[name.lower()] == 1 else "[^a-z0-9_]"
+        unsafe = "^." if name in RESERVED else "^_|[%$]" if uses[folded(name)] == 1 else "^_|[^a-z0-9_]"
         return re.sub(unsafe, lambda match: f"%{ord(match[0]):x}%", name)
 
     return [column(name) for name in names]
@@ -175,6 +208,10 @@ def header_name(column: str) -> str:
     return re.sub("%([0-9a-f]+)%", lambda match: chr(int(match[1], 16)), column)
 
 
+def _number(place: Column) -> Column:
+    return coerce_number(field(place))
+
+
 def _in_order(columns: DataFrame, leaving_out: Collection[str]) -> list:
     """What is collected here becomes a table's schema, and is no larger than that."""
     wanted = columns.where(~F.col("column_name").isin(list(leaving_out)))

@@ -4,7 +4,8 @@ They are handled as a table of lines: ``file_id``, ``line_no`` (from 1) and ``li
 header is joined to its file's lines, so one huge file is spread over the cluster like many small.
 
 A *plain* file is split at every tab. Other files are exports of a table: a field may stand in double
-quotes, ids may have a sign, and a column ``record_id`` numbers the records.
+quotes, an empty one without them is null, ids may have a sign, and a column ``record_id`` numbers the
+records.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from panelfolio.operators.joins import join_lookup
 LINE = ["file_id", "line_no"]
 # Header names that are not ratios.
 NOT_RATIOS = ("permno", "adate", "qdate", "public_date")
+# A doubled quote ends one such run and starts the next.
+QUOTED_RUN = '(?:"[^"]*+")'
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def headers(lines: DataFrame, required: Sequence[str], plain: bool = True) -> Da
         """Empty names sort first, and all go."""
         return F.filter(ordered, lambda one, at: one.key != F.ifnull(F.get(ordered, at - 1).key, F.lit("")))
 
-    names = F.transform(split_fields(plain), lambda name: F.trim(name))
+    names = F.transform(split_fields(plain), lambda name: F.ifnull(F.trim(name), F.lit("")))
     numbered = F.transform("names", lambda name, at: F.struct(name.alias("key"), at.alias("value")))
     return (
         lines.where("line_no = 1")
@@ -118,10 +121,11 @@ def split_fields(plain: bool = True) -> Column:
 
     def unquoted(text: Column) -> Column:
         inside = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.like('"%"'), inside).otherwise(text)
+        is_quoted = text.startswith('"') & text.rlike(rf"^{QUOTED_RUN}++\z")
+        return F.when(is_quoted, inside).when(text != "", text)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(r'((?:"[^"]*+")++|[^\t]*)\t'))
-    return F.when(F.col("line_text").contains('"'), F.transform(fields, unquoted)).otherwise(split_fields())
+    fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({QUOTED_RUN}*+[^\t]*+)\t"))
+    return F.transform(F.when(F.col("line_text").contains('"'), fields).otherwise(split_fields()), unquoted)
 
 
 def field(place: Column | str) -> Column:

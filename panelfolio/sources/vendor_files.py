@@ -6,31 +6,46 @@ from pyspark.sql import functions as F
 from panelfolio.operators.joins import join_lookup
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 
+BYTE_ORDER_MARK = "\ufeff"
+# The endings of the files that Spark unpacks as it reads them.
+COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, keep_mark: bool = False) -> DataFrame:
     """``file``, ``file_id``, ``line_no`` and ``line_text`` of a file, or of all files under a folder.
 
     Files are numbered from 1 in order of name, and lines from 1 in each. A large file is read by many
     tasks, so a line's number is its place in its split plus the lines of the splits before it.
+
+    Spark drops a byte order mark at the start of a file. ``keep_mark`` puts it back, where the lines of an
+    uncompressed file fall short of its size.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
+        "_metadata.file_size AS file_size",
         "monotonically_increasing_id() AS read_as",
+        "octet_length(value) + 1 AS n_bytes",
         "value AS line_text",
     )
     # Another scan might split the files elsewhere.
     text = materialize(text, "lines")
     splits = (
-        text.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("read_as").alias("first"))
+        text.groupBy("file", "file_size", "split")
+        .agg(F.count("*").alias("n_lines"), F.min("read_as").alias("first"), F.sum("n_bytes").alias("read"))
         .selectExpr(
             "file",
             "split",
             "bigint(dense_rank() OVER (ORDER BY file)) AS file_id",
             "sum(n_lines) OVER (PARTITION BY file ORDER BY split) - n_lines - first + 1 AS shift",
+            "sum(read) OVER (PARTITION BY file) < file_size AS falls_short",
         )
     )
     splits, (n_splits,) = materialize_and_measure(splits, "splits", F.count("*"))
     numbered = join_lookup(text, splits, ["file", "split"], n_splits, spread_by="read_as")
-    return numbered.selectExpr("file", "file_id", "read_as + shift AS line_no", "line_text")
+    numbered = numbered.withColumn("line_no", F.expr("read_as + shift"))
+    if keep_mark:
+        had_mark = F.expr("line_no = 1 AND falls_short") & ~F.col("file").rlike(COMPRESSED)
+        restored = F.concat(F.when(had_mark, BYTE_ORDER_MARK).otherwise(""), "line_text")
+        numbered = numbered.withColumn("line_text", restored)
+    return numbered.select("file", "file_id", "line_no", "line_text")

@@ -35,6 +35,14 @@ def month(number: int, first_year: int = 2020) -> date:
     return date(year, index, calendar.monthrange(year, index)[1])
 
 
+def deliver(folder: Path, **files: list[str]) -> str:
+    """Write vendor files from their lines, in which a bar stands for a tab."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / f"{name}.tsv").write_bytes("\n".join(lines).replace("|", "\t").encode())
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -9,14 +9,7 @@ from panelfolio import ClusterMomentum, backtest, store_panels_from_files
 from panelfolio.operators.deliveries import RESERVED, Delivery, column_names, header_name
 from panelfolio.sources.vendor_files import read_lines
 from panelfolio.strategies import equal_weights
-from tests.support import month, settings, tuples
-
-
-def deliver(folder, **files: list[str]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, lines in files.items():
-        (folder / f"{name}.tsv").write_bytes("\n".join(lines).replace("|", "\t").encode())
-    return str(folder)
+from tests.support import deliver, month, settings, tuples
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
