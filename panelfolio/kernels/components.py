@@ -1,11 +1,15 @@
 """Principal components from a covariance matrix."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+# A number of rows, their mean, and the summed products of their deviations from it.
+Gram = tuple[int, np.ndarray, np.ndarray]
+
 
 def check_variance(variance: float) -> None:
     """Refuse a share of variance that isn't strictly between 0 and 1."""
@@ -32,6 +36,23 @@ class Projection(NamedTuple):
         return np.ascontiguousarray(scores.T)
 
 
+def centred_gram(features: np.ndarray) -> Gram:
+    """Measured from the first row, so that a constant column has its exact mean and products of 0."""
+    shifted = features - features[0]
+    offset = shifted.mean(axis=0)
+    centred = shifted - offset
+    return len(features), features[0] + offset, centred.T @ centred
+
+
+def merge_grams(grams: Sequence[Gram]) -> Gram:
+    """The Gram matrix of all their rows: their sum, plus the scatter of their means (Chan et al., 1983)."""
+    counts, means, products = zip(*grams, strict=True)
+    weights, shifted = np.array(counts)[:, None], np.array(means) - means[0]
+    offset = (weights * shifted).sum(axis=0) / sum(counts)
+    apart = np.sqrt(weights) * (shifted - offset)
+    return sum(counts), means[0] + offset, sum(products) + apart.T @ apart
+
+
 @dataclass(frozen=True)
 class Spread:
     """The mean and the covariance matrix of a set of vectors."""
@@ -41,11 +62,14 @@ class Spread:
 
     @classmethod
     def of(cls, features: np.ndarray) -> "Spread":
-        """Measured from the first row, so that equal rows have a covariance of exactly 0."""
-        shifted = features - features[0]
-        offset = shifted.mean(axis=0)
-        centred = shifted - offset
-        return cls(features[0] + offset, centred.T @ centred / len(features))
+        """The spread of a matrix's rows. Equal rows have a covariance of exactly 0."""
+        return cls.of_gram(centred_gram(features))
+
+    @classmethod
+    def of_gram(cls, gram: Gram) -> "Spread":
+        """The spread of the rows that a Gram matrix sums up."""
+        n_rows, mean, products = gram
+        return cls(mean, products / n_rows)
 
     def projection(self, variance: float | None) -> Projection:
         """The fewest components whose share exceeds ``variance``; ``None`` keeps the features.

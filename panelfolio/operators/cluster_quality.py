@@ -26,7 +26,7 @@ def cluster_count_curve(
     has one group per date. All counts are fitted and measured in the same passes.
     """
     fits = [Fit(k, variance) for k in dict.fromkeys([1, *counts])]
-    models = fit_clusters(points, width, lambda _: fits)
+    models = fit_clusters(points, lambda _: fits)
     projections = {group: slots[0].projection for group, slots in models.items()}
     n_axes = max((len(projection.axes) for projection in projections.values()), default=0)
     spread = " + ".join(

@@ -48,7 +48,6 @@ def points_by_date(vectors: DataFrame, date: str = "date") -> DataFrame:
 
 def fit_clusters(
     points: DataFrame,
-    width: int,
     fits_of: Callable[[int], Sequence[Fit]],
     task_points: int = TASK_POINTS,
 ) -> Models:
@@ -66,7 +65,7 @@ def fit_clusters(
     large = [task for task in tasks if task.n_points > task_points]
 
     models = defaultdict(dict)
-    for group, slot, model in [*_fit_in_tasks(points, small), *_fit_across_tasks(points, width, large)]:
+    for group, slot, model in [*_fit_in_tasks(points, small), *_fit_across_tasks(points, large)]:
         models[group][slot] = model
     return dict(models)
 
@@ -90,12 +89,12 @@ def cluster_labels(models: Models) -> Column:
     return nearest_clusters("group", "history", "features")
 
 
-def assign_clusters(points: DataFrame, width: int, fit: Fit) -> DataFrame:
+def assign_clusters(points: DataFrame, fit: Fit) -> DataFrame:
     """Make the same fit in every group, and add each point's ``cluster``.
 
     The column ``n_clusters`` is less than was asked for where a group has fewer distinct points.
     """
-    models = fit_clusters(points, width, lambda _: [fit])
+    models = fit_clusters(points, lambda _: [fit])
     formed = [(group, len(slots[0].centres)) for group, slots in models.items()]
     counts = small_table(points.sparkSession, formed, "group int, n_clusters int")
     counted = join_lookup(points, counts, ["group"], len(formed), spread_by="point_id")
@@ -181,13 +180,11 @@ def _fit_in_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple
         yield tasks[record["task"]].group, record["slot"], ClusterModel.from_record(record)
 
 
-def _fit_across_tasks(
-    points: DataFrame, width: int, tasks: Sequence[FitTask]
-) -> Iterator[tuple[int, int, ClusterModel]]:
+def _fit_across_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple[int, int, ClusterModel]]:
     """Answer the next pass of every unfinished fit with one Spark job, until none is left."""
     if not tasks:
         return
-    spreads = measure_spreads(_points_by_task(points, tasks), "task", width)
+    spreads = measure_spreads(_points_by_task(points, tasks), "task")
     fits = [
         (task.group, slot, fit, spreads[number].projection(fit.variance))
         for number, task in enumerate(tasks)

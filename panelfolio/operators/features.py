@@ -1,11 +1,9 @@
 """Financial ratios as vectors: scaling them, measuring their spread, and reducing them."""
 
 import sys
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +11,9 @@ from pyspark.sql import functions as F
 from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import entries
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
-from panelfolio.kernels.components import Projection, Spread, check_variance
+from panelfolio.kernels.components import Gram, Projection, Spread, centred_gram, check_variance, merge_grams
 from panelfolio.operators.joins import join_by_month
+from panelfolio.operators.reduction import reduce_batches
 from panelfolio.sources.tables import small_table
 
 
@@ -81,17 +80,19 @@ def covariance_rows(vectors: DataFrame, keys: Sequence[str], width: int) -> Data
     )
 
 
-def measure_spreads(vectors: DataFrame, key: str, width: int) -> dict[int, Spread]:
-    """Collect :func:`covariance_rows` for groups that are bounded in number, such as months."""
-    groups = defaultdict(list)
-    for row in sorted(covariance_rows(vectors, [key], width).collect()):
-        groups[row[key]].append(row)
-    spreads = {}
-    for group, rows in groups.items():
-        varies = np.array([row.varies for row in rows])
-        covariance = np.array([row.covariances for row in rows]) * np.outer(varies, varies)
-        spreads[group] = Spread(np.array([row.mean for row in rows]), covariance)
-    return spreads
+def measure_spreads(vectors: DataFrame, key: str) -> dict[int, Spread]:
+    """The spread of ``features`` in groups that are bounded in number, such as months.
+
+    Each batch takes one matrix product per group, however many features there are. Only those matrices are
+    shuffled, and they are merged in a tree.
+    """
+
+    def grams(batch: pa.RecordBatch) -> Iterator[tuple[int, Gram]]:
+        matrix = to_matrix(batch["features"])
+        return ((group, centred_gram(matrix[rows])) for group, rows in rows_by_key(batch[key].to_numpy()))
+
+    merged = reduce_batches(vectors.select(key, "features"), grams, lambda _, parts: merge_grams(parts))
+    return {group: Spread.of_gram(gram) for group, gram in merged.items()}
 
 
 def component_scores(projections: Mapping[int, Projection], key: str) -> Column:
@@ -105,7 +106,7 @@ def component_scores(projections: Mapping[int, Projection], key: str) -> Column:
     return project(key, "features")
 
 
-def reduce_features(vectors: DataFrame, width: int, variance: float) -> DataFrame:
+def reduce_features(vectors: DataFrame, variance: float) -> DataFrame:
     """Add each row's ``scores`` on the principal components of its ``date``.
 
     A date keeps the fewest components, ``n_components``, whose share of its variance, ``explained``,
@@ -113,7 +114,7 @@ def reduce_features(vectors: DataFrame, width: int, variance: float) -> DataFram
     """
     check_variance(variance)
     vectors = vectors.withColumn("_day", F.unix_date("date"))
-    spreads = measure_spreads(vectors, "_day", width)
+    spreads = measure_spreads(vectors, "_day")
     projections = {day: spread.projection(variance) for day, spread in spreads.items()}
     summary = small_table(
         vectors.sparkSession,

@@ -15,7 +15,7 @@ from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.calendar import Schedule
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.clustering import cluster_labels, fit_clusters
-from panelfolio.operators.features import feature_names, feature_vectors
+from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.selection import select_by_sharpe, with_momentum
 from panelfolio.operators.snapshots import matched_histories
@@ -110,8 +110,7 @@ class TrialRunner:
 
     def _scored(self, fits: Mapping[int, Sequence[Fit]]) -> DataFrame:
         """One row per fit and eligible security, with its cluster, returns and momentum."""
-        width = len(feature_names(self._panels.ratio_names))
-        models = fit_clusters(self._points, width, lambda group: fits.get(group, []))
+        models = fit_clusters(self._points, lambda group: fits.get(group, []))
         lookbacks = {group: [fit.min_history for fit in fits[group]] for group in fits}
         labelled = self._points.withColumn("labels", cluster_labels(models)).drop("features")
         labelled = materialize(labelled.withColumn("places", _batch_places(lookbacks)), "labels")

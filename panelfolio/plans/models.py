@@ -30,7 +30,7 @@ def fit_pooled_clusters(ratios: DataFrame, n_clusters: int, cutoff: date, path:
     fit = Fit(n_clusters, tolerance=POOL_TOLERANCE)
     with scratch_scope(ratios.sparkSession):
         points = _pooled(materialize(vectors, "points"))
-        fitted = fit_clusters(points, len(feature_names(names)), lambda _: [fit])
+        fitted = fit_clusters(points, lambda _: [fit])
     record = fitted[POOL][0].to_record() if fitted else None
     schema = f"feature_names array<string>, cutoff date, model struct<{MODEL_SCHEMA}>"
     row = feature_names(names), cutoff, record

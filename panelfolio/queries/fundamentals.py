@@ -55,16 +55,16 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each month's feature vectors to the components that keep 90% of their variance."""
-    vectors, width = _vectors(inputs.ratios(spark, data_dir))
+    vectors, _ = _vectors(inputs.ratios(spark, data_dir))
     length = "sqrt(aggregate(scores, 0D, (total, score) -> total + score * score)) AS score_norm"
-    reduced = features.reduce_features(vectors, width, INITIAL.v)
+    reduced = features.reduce_features(vectors, INITIAL.v)
     return reduced.selectExpr("date", "permno", "n_components", "explained", "scores", length)
 
 
 def fundamental_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each month's securities into 15 clusters with similar fundamentals."""
-    points, width = _monthly_points(inputs.ratios(spark, data_dir))
-    clustered = assign_clusters(points, width, Fit(INITIAL.k, INITIAL.v))
+    points, _ = _monthly_points(inputs.ratios(spark, data_dir))
+    clustered = assign_clusters(points, Fit(INITIAL.k, INITIAL.v))
     return clustered.select("date", "permno", "n_clusters", "cluster")
 
 
@@ -77,7 +77,7 @@ def cluster_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tuned strategy's clusters, found on few components, differ in all their features."""
     points, width = _monthly_points(inputs.ratios(spark, data_dir))
-    clustered = assign_clusters(points, width, Fit(TUNED.k, TUNED.v))
+    clustered = assign_clusters(points, Fit(TUNED.k, TUNED.v))
     return cluster_quality.with_silhouettes(clustered, width).select(
         "date", "permno", "n_clusters", "cluster", "own_distance", "other_distance", "silhouette"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelfolio.functions.numeric import finite
 from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.clustering import cluster_labels, fit_clusters, points_by_date
-from panelfolio.operators.features import feature_names, with_features
+from panelfolio.operators.features import with_features
 from panelfolio.operators.ranking import top_rows
 from panelfolio.operators.selection import (
     leaders,
@@ -95,6 +95,11 @@ def profit_tilt(snapshots: Snapshots) -> DataFrame:
         .groupBy(security)
         .agg(F.expr("avg(roa) + coalesce(avg(ret), 0D) AS score"))
     )
+    return tilt_weights(snapshots, scores)
+
+
+def tilt_weights(snapshots: Snapshots, scores: DataFrame) -> DataFrame:
+    """Weights by how far each ``score`` is from its snapshot's mean, whose absolute values add up to 1."""
     tilts = weigh(
         snapshots,
         materialize(scores, "scores"),
@@ -131,7 +136,7 @@ class ClusterMomentum:
         described = with_features(momentum_scores(snapshots), names)
         described = materialize(described.select(*columns, "features"), "points")
         points = points_by_date(described.where("features IS NOT NULL"), "buy_date")
-        models = fit_clusters(points, len(feature_names(names)), lambda _: [self._fit])
+        models = fit_clusters(points, lambda _: [self._fit])
         # Exploding the one label, in place of indexing it, keeps a filter from computing it again.
         clustered = points.select(*columns, F.explode(cluster_labels(models)).alias("cluster"))
         without_sector = described.where("features IS NULL").select(columns)

@@ -7,11 +7,11 @@ import pytest
 from panelfolio.kernels.arrays import to_matrix
 from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.clustering import TASK_POINTS, cluster_labels, fit_clusters, plan_fits
-from panelfolio.operators.features import feature_vectors, reduce_features
+from panelfolio.operators.features import feature_vectors, measure_spreads, reduce_features
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.tables import small_table
 from tests import brute_force
-from tests.support import month, records
+from tests.support import month, records, settings
 
 POINT_SCHEMA = "group int, point_id long, history int, features array<double>"
 FITS = [Fit(6, 0.9), Fit(4, 0.3, min_history=1), Fit(2, 0.5, min_history=99), Fit(3)]
@@ -38,7 +38,7 @@ def points(spark):
 
 
 def labelled(points, fits, task_points) -> pd.DataFrame:
-    models = fit_clusters(points, 4, lambda _: fits, task_points)
+    models = fit_clusters(points, lambda _: fits, task_points)
     table = brute_force.to_pandas(points.withColumn("labels", cluster_labels(models)))
     return table.sort_values(["group", "point_id"], ignore_index=True)
 
@@ -63,12 +63,12 @@ def test_components_are_centred_per_date(spark):
     rows = [(number, month(1), vector) for number, vector in enumerate(cross)]
     rows += [(number, month(2), [0.1, 0.7]) for number in range(4, 40)]
     vectors = small_table(spark, rows, "permno long, date date, features array<double>")
-    one = records(reduce_features(vectors, 2, variance=0.5), "permno")
+    one = records(reduce_features(vectors, variance=0.5), "permno")
     scores = [one[number].scores for number in range(4)]
     np.testing.assert_allclose(scores, [[3], [-3], [0], [0]], atol=1e-12)
     assert one[0].explained == pytest.approx(0.9)
     assert (one[4].n_components, one[4].scores, one[4].explained) == (0, [], None)
-    assert records(reduce_features(vectors, 2, variance=0.95), "permno")[0].n_components == 2
+    assert records(reduce_features(vectors, variance=0.95), "permno")[0].n_components == 2
 
 
 @pytest.mark.parametrize("group", [BLOBS, HOT_VECTOR, RARE_POINTS])
@@ -113,7 +113,7 @@ def test_a_few_extreme_securities_in_a_large_month_get_clusters_of_their_own(spa
     ratios = [f"IF(id = {1001 * at + 7}, 1e6, 1 + randn({at}) / 10) AS r{at}" for at in range(8)]
     keys = ["0 AS group", "id AS point_id", "0 AS history", "int(20 + id % 70) AS sic2"]
     points = materialize(feature_vectors(spark.range(size).selectExpr(*keys, *ratios), names), "points")
-    models = fit_clusters(points, 9, lambda _: [Fit(15, 0.9)])
+    models = fit_clusters(points, lambda _: [Fit(15, 0.9)])
     table = points.select("features", cluster_labels(models).alias("labels")).toArrow()
     scores, labels = brute_force.principal_scores(to_matrix(table["features"]), 0.9)[0], table["labels"]
     error, unsettled = brute_force.clustering_error(scores, to_matrix(labels)[:, 0])
@@ -135,3 +135,20 @@ def test_the_fits_of_a_large_month_are_spread_over_tasks_by_lookback():
 def test_impossible_fits_are_refused(settings):
     with pytest.raises(ValueError):
         Fit(*settings)
+
+
+def test_200_features_in_many_batches_match_an_svd_and_a_constant_one_has_no_covariance(spark):
+    draw = np.random.default_rng(0)
+    matrix = 1e4 + (draw.normal(size=(1500, 200)) * 0.97 ** np.arange(200)) @ draw.normal(size=(200, 200))
+    matrix[:, 7] = 0.1
+    rows = [(at, month(1), 0, features) for at, features in enumerate(matrix)]
+    vectors = small_table(spark, rows, "permno long, date date, group int, features array<double>")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        covariance = measure_spreads(vectors, "group")[0].covariance
+        reduced = reduce_features(vectors, 0.9).select("permno", "scores").toArrow().sort_by("permno")
+    assert not covariance[7].any() and not covariance[:, 7].any()
+
+    left, singular, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    kept = np.argmax(np.cumsum(singular**2) / np.sum(singular**2) > 0.9) + 1
+    scores, expected = to_matrix(reduced["scores"]), (left * singular)[:, :kept]
+    np.testing.assert_allclose(scores * np.sign(scores[0] * expected[0]), expected, atol=1e-8)
