@@ -19,6 +19,7 @@ from panelfolio.functions.numeric import finite, quoted
 from panelfolio.functions.parsing import coerce_number, legacy_number, month_end
 from panelfolio.operators.calendar import Calendar
 from panelfolio.session import side_by_side
+from panelfolio.sources.buckets import in_buckets
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 from panelfolio.sources.tables import ratio_columns, require_columns
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
@@ -113,16 +114,21 @@ class ParsedFeed:
         others = records.drop("record_id", *PANEL_KEY, "sic2", "_raw").columns
         return cls.of(records.withColumns({name: _until(cutoff, name) for name in others}), F.count("*"))
 
-    def price_panel(self, cutoff: date | None) -> DataFrame:
-        """The winners in panel order. The one sort for that also settles the contenders."""
+    def price_panel(self, cutoff: date | None, n_buckets: int | None = None) -> DataFrame:
+        """The winners in so many buckets, or else in panel order. That shuffle settles the contenders."""
         contenders = price_panel(self.contenders, cutoff)
+        if n_buckets:
+            dealt = in_buckets(contenders, n_buckets)
+        else:
+            dealt = in_panel_order(contenders, F.desc("record_id"))
         earlier = F.expr("lag(record_id) OVER (PARTITION BY date, permno ORDER BY record_id DESC)")
-        ordered = in_panel_order(contenders, F.desc("record_id")).withColumn("_beaten_by", earlier)
-        return ordered.where("_beaten_by IS NULL").drop("_beaten_by", "record_id")
+        ranked = dealt.withColumn("_beaten_by", earlier)
+        return ranked.where("_beaten_by IS NULL").drop("_beaten_by", "record_id")
 
-    def sectors(self) -> DataFrame:
-        """:func:`first_sector`, from four of the columns."""
-        return first_sector(latest_records(self.contenders.select("record_id", *PANEL_KEY, "sic2")))
+    def sectors(self, n_buckets: int) -> DataFrame:
+        """:func:`first_sector` in so many buckets, from one shuffle of four of the columns."""
+        contenders = self.contenders.select("record_id", *PANEL_KEY, "sic2")
+        return first_sector(latest_records(in_buckets(contenders, n_buckets)))
 
 
 def _until(cutoff: date | None, name: str) -> Column:
@@ -172,12 +178,13 @@ def dense_columns(missing: Mapping[str, int], max_missing: int = MAX_MISSING) ->
 
 @dataclass(frozen=True)
 class Panels:
-    """The two cleaned panels that every backtest reads."""
+    """The two cleaned panels that every backtest reads. A stored pair has the same buckets of securities."""
 
     prices: DataFrame
     ratios: DataFrame
     price_dates: Calendar
     calendar: Calendar
+    share_buckets: bool = False
 
     @cached_property
     def ratio_names(self) -> list[str]:

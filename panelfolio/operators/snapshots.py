@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.calendar import Calendar, Schedule, holding_periods, schedule_table
 from panelfolio.operators.cleaning import PANEL_KEY, Panels
@@ -62,7 +63,29 @@ def matched_histories(
     prices = price_histories(recent(panels.prices, n_prices), panels.calendar, n_prices)
     ratios = with_history(recent(panels.ratios, n_ratios), panels.calendar, n_ratios)
     ratios = recent(ratios, 1).withColumnRenamed("history", "ratio_history").drop("calendar_no")
-    return recent(prices, 1).drop(*panels.ratio_names, *panels.text_names).join(ratios, PANEL_KEY)
+    prices = recent(prices, 1).drop(*panels.ratio_names, *panels.text_names)
+    return match_in_buckets(prices, ratios) if panels.share_buckets else prices.join(ratios, PANEL_KEY)
+
+
+def match_in_buckets(prices: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The inner join of two tables on the panel key, which each has once, without leaving their buckets.
+
+    Spark would shuffle both for a join, because the date is no bucket column. A union keeps the buckets,
+    and in it each ratio row comes right after its match.
+    """
+    # Spark sees that the buckets agree only if the columns no longer carry their tables' names.
+    first, second = (
+        side.toDF(*side.columns).withColumn("_side", F.lit(at)) for at, side in enumerate([prices, ratios])
+    )
+    stacked = first.unionByName(second, allowMissingColumns=True)
+    before = "lag({}) OVER (PARTITION BY permno ORDER BY date, _side)".format
+    matched = stacked.selectExpr(
+        *PANEL_KEY,
+        *(f"{before(name)} AS {name}" for name in map(quoted, prices.drop(*PANEL_KEY).columns)),
+        *map(quoted, ratios.drop(*PANEL_KEY).columns),
+        f"{before('date')} = date AS _is_matched",
+    )
+    return matched.where("_is_matched").drop("_is_matched")
 
 
 @dataclass(frozen=True)
@@ -119,6 +142,13 @@ class Snapshots:
         """The eligible securities' ratio rows on each date of the ratio lookback."""
         return self._lookback_rows(self._panels.ratios, "n_ratios")
 
+    @cached_property
+    def lookbacks(self) -> DataFrame:
+        """The rows of both lookbacks in one table, where ``panel`` is prices or ratios."""
+        prices = self.prices.drop(*self._panels.ratio_names, *self._panels.text_names)
+        ratios = self.ratios.withColumn("panel", F.lit("ratios"))
+        return prices.withColumn("panel", F.lit("prices")).unionByName(ratios, allowMissingColumns=True)
+
     def join(
         self, rows: DataFrame, per_snapshot: DataFrame, on: Sequence[str] | None = None
     ) -> DataFrame:

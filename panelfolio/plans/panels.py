@@ -1,10 +1,12 @@
 """Build the stored price and ratio panels, and load them for a backtest.
 
-Rows and lines that can't be used are quarantined beside each panel, in ``<path>_rejected``.
+A pair of panels is published as one release, in buckets of securities. A panel on its own is a plain table
+in order of date. Rows and lines that can't be used are quarantined beside each panel, in
+``<path>_rejected``.
 """
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.operators.calendar import Calendar
+from panelfolio.operators.changes import changed_ratios, changed_rows
 from panelfolio.operators.cleaning import (
     PANEL_KEY,
     MarkedRatios,
@@ -24,9 +27,11 @@ from panelfolio.operators.cleaning import (
     time_cutoff,
 )
 from panelfolio.operators.deliveries import FISCAL_DATES, Delivery
+from panelfolio.plans.releases import Draft, PanelStore
 from panelfolio.session import side_by_side
+from panelfolio.sources.buckets import bucket_count, in_buckets
 from panelfolio.sources.scratch import materialize, scratch_scope
-from panelfolio.sources.storage import Folder, write_table
+from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.tables import require_columns
 from panelfolio.sources.vendor_files import read_lines
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
@@ -48,7 +53,7 @@ def store_price_panel(
     """Clean the raw returns into the panel at ``path``, and return the stored table."""
     with scratch_scope(raw_prices.sparkSession):
         prices = ParsedFeed.of_prices(raw_prices, cutoff, legacy_decimal)
-        return _publish(prices.price_panel(cutoff), prices.rejected, path)
+        return _overwrite(prices.price_panel(cutoff), prices.rejected, path)
 
 
 def store_ratio_panel(
@@ -66,8 +71,26 @@ def store_ratio_panel(
             partial(materialize, first_sector(latest_prices(sector_feed)), "sectors"),
             partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True),
         )
-        panel = _ratio_panel(ratios.complete_rows(max_missing), sectors, cutoff)
-        return _publish(panel, ratios.rejected, path)
+        panel = time_cutoff(ratios.complete_rows(max_missing), cutoff).join(sectors, "permno")
+        return _overwrite(in_panel_order(panel), ratios.rejected, path)
+
+
+def store_delivered_prices(
+    lines: DataFrame,
+    path: str,
+    cutoff: date | None = FULL_CUTOFF,
+    plain: bool = False,
+    texts: Collection[str] = (),
+) -> DataFrame:
+    """Clean the lines of return files into the panel at ``path``, with all their further columns.
+
+    Each of those holds numbers or text, as its winning lines do, unless it is among the known ``texts``. An
+    export's rows also keep their ``record_id``, and the ``n_lines`` that they took.
+    """
+    with scratch_scope(lines.sparkSession):
+        delivery = Delivery.of_prices(lines, plain)
+        panel = price_panel(delivery.prices(texts=texts, traced=True), cutoff)
+        return _overwrite(in_panel_order(panel), delivery.rejected, path)
 
 
 def store_panels(
@@ -79,10 +102,23 @@ def store_panels(
     max_missing: int = MAX_MISSING,
     legacy_decimal: bool = False,
 ) -> None:
-    """Clean both feeds and overwrite both panels. Each feed is parsed once, and its rows sorted once.
+    """Clean both feeds, and replace both published panels at once. After a stop, the old pair stays."""
+    draft = stage_panels(raw_prices, raw_ratios, price_path, ratio_path, cutoff, max_missing, legacy_decimal)
+    draft.publish()
 
-    Once both are written they get the same build marker. So :func:`load_panels` can refuse what a
-    stop between the two writes leaves, until a rerun makes a matching pair.
+
+def stage_panels(
+    raw_prices: DataFrame,
+    raw_ratios: DataFrame,
+    price_path: str,
+    ratio_path: str,
+    cutoff: date | None = FULL_CUTOFF,
+    max_missing: int = MAX_MISSING,
+    legacy_decimal: bool = False,
+) -> Draft:
+    """Write the next release of both panels without publishing it.
+
+    Each feed is parsed once. Winners, sectors and their join then share the shuffle into buckets.
     """
     require_columns(raw_prices, ["sic2"], "the raw prices")
     spark = raw_prices.sparkSession
@@ -92,13 +128,33 @@ def store_panels(
             partial(ParsedFeed.of_prices, raw_prices, cutoff, legacy_decimal),
             partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True),
         )
-        complete = ratios.complete_rows(max_missing)
-        side_by_side(
-            spark,
-            lambda: _publish(_ratio_panel(complete, prices.sectors(), cutoff), ratios.rejected, ratio_path),
-            lambda: _publish(prices.price_panel(cutoff), prices.rejected, price_path),
-        )
-    _mark_as_pair(spark, price_path, ratio_path)
+
+        def stage() -> Draft:
+            n_buckets = bucket_count(spark, prices.figure)
+            complete = time_cutoff(ratios.complete_rows(max_missing), cutoff)
+            with_sectors = _with_sectors(complete, prices.sectors(n_buckets), n_buckets)
+            store = PanelStore(spark, price_path, ratio_path)
+            return store.stage(prices.price_panel(cutoff, n_buckets), with_sectors, n_buckets)
+
+        return _quarantining(stage, {price_path: prices.rejected, ratio_path: ratios.rejected})
+
+
+def republish_panels(
+    raw_prices: DataFrame, raw_ratios: DataFrame, folder: str, cutoff: date | None = FULL_CUTOFF
+) -> DataFrame:
+    """Replace the pair that is published in a folder, and return the rows that this changes.
+
+    They are written to ``changed_rows``, and the ratios that only one release keeps to ``changed_ratios``.
+    Publishing comes last, so a rerun after a stop at any step finishes all of it.
+    """
+    paths = panel_paths(folder)
+    old = load_panels(raw_prices.sparkSession, *paths)
+    draft = stage_panels(raw_prices, raw_ratios, *paths, cutoff)
+    new = draft.panels()
+    changes = {"changed_rows": changed_rows(old, new), "changed_ratios": changed_ratios(old, new)}
+    changes = write_tables(changes, folder)
+    draft.publish()
+    return changes["changed_rows"]
 
 
 def store_panels_from_files(
@@ -116,28 +172,27 @@ def store_panels_from_files(
 ) -> Panels:
     """The cleaning entry point: from tab-separated vendor files to both panels, loaded back.
 
-    Each input is a file, or a folder of files whose headers may differ. A ratio column holds text if any
-    winning line has text in it, unless it is among the known ``numbers``. The ``discarded`` ones are left
-    out. In ``plain`` files, neither quotes nor a column ``record_id`` have a special meaning. Otherwise
-    this works like :func:`store_panels`.
+    Each input is a file, or a folder of files whose headers may differ. A further column holds text if any
+    winning line has text in it, unless it is among the ratios' known ``numbers``. The ``discarded`` ratios
+    are left out. In ``plain`` files, neither quotes, a byte order mark nor a column ``record_id`` have a
+    special meaning. Otherwise this works like :func:`store_panels`.
     """
 
-    def price_side() -> tuple[DataFrame, DataFrame]:
-        delivery = Delivery.of_prices(read_lines(spark, price_files), plain)
-        return delivery.prices(legacy_decimal), delivery.rejected
+    def price_side() -> tuple[Delivery, DataFrame]:
+        delivery = Delivery.of_prices(read_lines(spark, price_files, keep_mark=plain), plain)
+        return delivery, delivery.prices(legacy_decimal)
 
-    def ratio_side() -> tuple[DataFrame, DataFrame]:
-        delivery = Delivery.of_ratios(read_lines(spark, ratio_files), plain)
-        return delivery.ratios(max_missing, discarded, numbers), delivery.rejected
+    def ratio_side() -> tuple[Delivery, DataFrame]:
+        delivery = Delivery.of_ratios(read_lines(spark, ratio_files, keep_mark=plain), plain)
+        return delivery, time_cutoff(delivery.ratios(max_missing, discarded, numbers), cutoff)
 
     with scratch_scope(spark):
-        (prices, bad_prices), (ratios, bad_ratios) = side_by_side(spark, price_side, ratio_side)
-        side_by_side(
-            spark,
-            partial(_publish, in_panel_order(price_panel(prices, cutoff)), bad_prices, price_path),
-            partial(_publish, _ratio_panel(ratios, first_sector(prices), cutoff), bad_ratios, ratio_path),
-        )
-    _mark_as_pair(spark, price_path, ratio_path)
+        (of_prices, prices), (of_ratios, ratios) = side_by_side(spark, price_side, ratio_side)
+        n_buckets = bucket_count(spark, of_prices.n_winners)
+        prices = in_buckets(prices, n_buckets)
+        panels = price_panel(prices, cutoff), _with_sectors(ratios, first_sector(prices), n_buckets)
+        stage = partial(PanelStore(spark, price_path, ratio_path).stage, *panels, n_buckets)
+        _quarantining(stage, {price_path: of_prices.rejected, ratio_path: of_ratios.rejected}).publish()
     return load_panels(spark, price_path, ratio_path)
 
 
@@ -157,19 +212,16 @@ def rebuild_panels(
 def load_panels(
     spark: SparkSession, price_path: str, ratio_path: str, check_keys: bool = False
 ) -> Panels:
-    """Load a pair of panels that one run of :func:`store_panels` finished."""
-    builds = [Folder(spark, path).names("_build_*") for path in (price_path, ratio_path)]
-    if not builds[0] or builds[0] != builds[1]:
-        raise ValueError(f"{price_path} and {ratio_path} are not one finished build; clean again")
-
-    def load(path: str) -> tuple[DataFrame, Calendar]:
-        panel = spark.read.parquet(path)
-        return panel, checked_calendar(panel, path) if check_keys else Calendar.of(panel)
-
-    (prices, price_dates), (ratios, calendar) = side_by_side(
-        spark, partial(load, price_path), partial(load, ratio_path)
+    """Load the pair that was published last. Checking its keys reads them once, without a shuffle."""
+    panels = PanelStore(spark, price_path, ratio_path).load()
+    if not check_keys:
+        return panels
+    price_dates, calendar = side_by_side(
+        spark,
+        partial(checked_calendar, panels.prices, price_path),
+        partial(checked_calendar, panels.ratios, ratio_path),
     )
-    return Panels(prices, ratios, price_dates, calendar)
+    return replace(panels, price_dates=price_dates, calendar=calendar)
 
 
 def adopt_panels(prices: DataFrame, ratios: DataFrame) -> Panels:
@@ -196,16 +248,15 @@ def checked_calendar(panel: DataFrame, description: str) -> Calendar:
     return Calendar(row.month for row in months)
 
 
-def _ratio_panel(complete: DataFrame, sectors: DataFrame, cutoff: date | None) -> DataFrame:
-    return in_panel_order(time_cutoff(complete, cutoff).join(sectors, "permno"))
+def _with_sectors(complete: DataFrame, sectors: DataFrame, n_buckets: int) -> DataFrame:
+    return in_buckets(complete, n_buckets).join(sectors.hint("shuffle_hash"), "permno")
 
 
-def _publish(panel: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
-    quarantine = partial(write_table, rejected, f"{path.rstrip('/')}_rejected")
-    return side_by_side(panel.sparkSession, partial(write_table, panel, path), quarantine)[0]
+def _overwrite(panel: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    return _quarantining(partial(write_table, panel, path), {path: rejected})
 
 
-def _mark_as_pair(spark: SparkSession, *paths: str) -> None:
-    build = f"_build_{uuid.uuid4().hex}"
-    for path in paths:
-        Folder(spark, path).mark(build)
+def _quarantining[Stored](store: Callable[[], Stored], rejected: Mapping[str, DataFrame]) -> Stored:
+    """Write each panel's rejects while ``store`` runs."""
+    writes = [partial(write_table, rows, f"{path.rstrip('/')}_rejected") for path, rows in rejected.items()]
+    return side_by_side(next(iter(rejected.values())).sparkSession, store, *writes)[0]

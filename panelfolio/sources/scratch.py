@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from panelfolio.sources.storage import TemporaryFolder, write_table
+from panelfolio.sources.storage import TemporaryFolder, measuring, write_table
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,9 +58,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, list]:
     """Like :func:`materialize`, and also return aggregates taken while the rows are written."""
-    observation = Observation()
-    named = {f"figure_{number}": figure for number, figure in enumerate(figures)}
-    watched = rows.observe(observation, *[figure.alias(name) for name, figure in named.items()])
-    stored = materialize(watched, label)
-    measured = observation.get
-    return stored, [measured[name] for name in named]
+    return measuring(partial(materialize, label=label), rows, *figures)

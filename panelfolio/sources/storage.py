@@ -1,10 +1,11 @@
 """Parquet tables and marker files, on any file system that Hadoop can reach."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import closing
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelfolio.session import side_by_side
 
@@ -15,6 +16,22 @@ def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_and_measure(rows: DataFrame, path: str, *figures: Column) -> tuple[DataFrame, list]:
+    """Like :func:`write_table`, and also return aggregates taken while the rows are written."""
+    return measuring(partial(write_table, path=path), rows, *figures)
+
+
+def measuring[Stored](
+    write: Callable[[DataFrame], Stored], rows: DataFrame, *figures: Column
+) -> tuple[Stored, list]:
+    """What ``write`` returns for the rows, and aggregates taken on the way."""
+    observation = Observation()
+    named = {f"figure_{number}": figure for number, figure in enumerate(figures)}
+    stored = write(rows.observe(observation, *[figure.alias(name) for name, figure in named.items()]))
+    measured = observation.get
+    return stored, [measured[name] for name in named]
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
@@ -31,6 +48,11 @@ class Folder:
         self._child = partial(hadoop_path, self._path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The full path, which means the same to the catalogue as it does to readers and writers."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> str:
         """Make the folder if it isn't there, and return its full URI."""
         self._files.mkdirs(self._path)
@@ -59,11 +81,17 @@ class Folder:
 
     def set_flag(self, flag: str, raised: bool) -> None:
         """A marker that can be taken back: a file of one byte while it is raised, and else empty."""
-        stream = self._files.create(self._child(flag), True)
-        try:
-            stream.write(b"1" if raised else b"")
-        finally:
-            stream.close()
+        self.write_text(flag, "1" if raised else "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        with closing(self._files.create(self._child(name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
 
 
 class TemporaryFolder(Folder):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfolio import adopt_panels, clean_panels, load_panels, store_panels, store_panels_from_files
 from panelfolio.operators.cleaning import find_winners
-from panelfolio.plans import panels as panel_jobs
+from panelfolio.plans import releases
 from panelfolio.sources.tables import small_table
 from tests.support import assert_same_rows, month, tuples
 
@@ -80,20 +80,20 @@ def test_raw_tables_are_stored_with_their_rejects_from_one_pass(spark, feeds, pa
     assert tuples(bad_ratios, "reason", "f_a", "copies") == [("no_permno", 2, 1)]
 
 
-def test_a_stop_between_the_two_writes_is_refused_until_a_rerun(spark, paths, monkeypatch):
-    store_panels_from_files(spark, *paths, max_missing=1)
-    write_table = panel_jobs.write_table
+def test_a_stop_between_the_two_writes_leaves_the_old_pair_until_a_rerun(spark, paths, monkeypatch):
+    old = store_panels_from_files(spark, *paths, max_missing=1)
+    old_rows, write_buckets = (tuples(old.prices), tuples(old.ratios)), releases.write_buckets
 
-    def stop_before_ratios(panel, path):
-        if path == paths[3]:
+    def stop_before_ratios(panel, path, n_buckets):
+        if paths[3] in path:
             raise InterruptedError
-        return write_table(panel, path)
+        write_buckets(panel, path, n_buckets)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(panel_jobs, "write_table", stop_before_ratios)
+        patch.setattr(releases, "write_buckets", stop_before_ratios)
         store_panels_from_files(spark, *paths, TRAINING, max_missing=1)
-    with pytest.raises(ValueError, match="not one finished build"):
-        load_panels(spark, *paths[2:])
+    panels = load_panels(spark, *paths[2:])
+    assert (tuples(panels.prices), tuples(panels.ratios)) == old_rows
 
     panels = store_panels_from_files(spark, *paths, TRAINING, max_missing=1)
     assert panels.calendar.dates == panels.price_dates.dates == (DECEMBER,)
