@@ -1,13 +1,19 @@
 """The table of performance metrics, for any number of return series."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfolio.functions.dates import segment
 from panelfolio.functions.numeric import round_metric
 from panelfolio.functions.statistics import annual_sharpe, return_kurtosis, return_skew, return_std
 from panelfolio.operators.joins import join_by_month
+from panelfolio.sources.tables import small_table
+
+STRATEGY_BETA = "IF(series = 'market', NULL, beta)"
 
 
 def metric_columns(*names: str) -> list[Column]:
@@ -23,19 +29,23 @@ def metric_columns(*names: str) -> list[Column]:
 
 
 def return_metrics(
-    returns: DataFrame, market: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()
+    returns: DataFrame,
+    market: DataFrame,
+    keys: Sequence[str],
+    extra: Sequence[Column] = (),
+    spans: Sequence[str] = (),
 ) -> DataFrame:
     """Per series: ``n_months``, mean, deviation, Sharpe ratio, skew, kurtosis and beta.
 
     Beta takes the covariance over the dates that series and market share, but the market's variance
-    over all of its own dates. ``extra`` aggregates are computed in the same pass.
+    over all of its own dates. ``extra`` aggregates are computed in the same pass. ``spans`` are those of
+    the keys that cut the market into spans of time as well.
     """
-    benchmark = market.selectExpr(
-        "date", "market_ret", "var_samp(market_ret) OVER () AS market_variance"
-    )
+    variance = F.var_samp("market_ret").over(Window.partitionBy(*spans))
+    benchmark = market.select("date", *spans, "market_ret", variance.alias("market_variance"))
     beta = F.expr("try_divide(covar_samp(ret, market_ret), max(market_variance))")
     return (
-        join_by_month(returns.drop("market_ret"), benchmark, how="left")
+        join_by_month(returns.drop("market_ret"), benchmark, ["date", *spans], "left")
         .groupBy(*keys)
         .agg(
             F.count("ret").alias("n_months"),
@@ -62,4 +72,15 @@ def metrics_table(returns: DataFrame, market: DataFrame, keys: Sequence[str] = (
     blanks = returns.sparkSession.sql(f"SELECT explode(array({labels})) AS series")
     stacked = stack_series(returns, market, keys).unionByName(blanks, allowMissingColumns=True)
     metrics = return_metrics(stacked, market, ["series", *keys])
-    return metrics.withColumn("beta", F.expr("IF(series = 'market', NULL, beta)"))
+    return metrics.withColumn("beta", F.expr(STRATEGY_BETA))
+
+
+def segment_metrics(returns: DataFrame, market: DataFrame, cutoff: date) -> DataFrame:
+    """:func:`metrics_table` for each ``segment``, train, test and all, from one aggregate."""
+    labels, keys = F.explode(F.array(segment("date", cutoff), F.lit("all"))), ["segment", "series"]
+    blanks = product(["train", "test", "all"], ["strategy", "market"])
+    blanks = small_table(returns.sparkSession, blanks, "segment string, series string")
+    stacked = stack_series(returns, market).withColumn("segment", labels)
+    stacked = stacked.unionByName(blanks, allowMissingColumns=True)
+    metrics = return_metrics(stacked, market.withColumn("segment", labels), keys, spans=["segment"])
+    return metrics.withColumn("beta", F.expr(STRATEGY_BETA))

@@ -5,11 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelfolio.functions.dates import segment
 from panelfolio.operators.curves import performance_curves
-from panelfolio.operators.metrics import metrics_table, stack_series
+from panelfolio.operators.metrics import metrics_table, segment_metrics, stack_series
 from panelfolio.operators.portfolio import position_counts
 from panelfolio.plans.backtest import Backtest
 from panelfolio.sources.storage import write_table, write_tables
@@ -41,11 +39,5 @@ def performance_report(result: Backtest, output_dir: str, keys: Sequence[str] =
 
 def holdout_report(result: Backtest, cutoff: date, output_dir: str) -> DataFrame:
     """Write ``holdout_metrics``: strategy and market in the ``segment`` train, test and all."""
-
-    def metrics_of(name: str) -> DataFrame:
-        inside = F.lit(True) if name == "all" else segment("date", cutoff) == name
-        metrics = metrics_table(result.returns.where(inside), result.market.where(inside))
-        return metrics.select(F.lit(name).alias("segment"), "*")
-
-    table = metrics_of("train").union(metrics_of("test")).union(metrics_of("all"))
+    table = segment_metrics(result.returns, result.market, cutoff)
     return write_table(table, f"{output_dir}/holdout_metrics")
