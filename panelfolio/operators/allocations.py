@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import finite
 from panelfolio.functions.statistics import total_growth
+from panelfolio.operators.asof import lookback_rows
 from panelfolio.operators.baskets import basket_sharpe
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.joins import join_by_month, join_hot
-from panelfolio.operators.portfolio import holding_returns, portfolio_returns
+from panelfolio.operators.portfolio import held_prices, holding_returns, portfolio_returns
 from panelfolio.operators.snapshots import price_histories
 from panelfolio.sources.scratch import materialize
 
@@ -51,11 +52,57 @@ class Book:
         overlaps = (F.col("sell_date") >= first) & (F.col("buy_date") < last)
         return Book(self.periods.where(overlaps), self.holdings.where(overlaps))
 
+    def concentrated(self, max_positions: int) -> "Book":
+        """The periods that hold something, but no more than so many positions."""
+        counts = self.holdings.groupBy(*REBALANCE, "sell_date").count()
+        periods = counts.where(F.col("count") <= max_positions).drop("count")
+        return Book(periods, materialize(self.holdings.join(periods, REBALANCE, "left_semi"), "holdings"))
+
     def returns(self, prices: DataFrame, price_dates: Calendar) -> DataFrame:
         """Every portfolio's monthly returns."""
         return portfolio_returns(self.periods, self.holdings, prices, price_dates, PORTFOLIO)
 
 
+def position_outcomes(book: Book, prices: DataFrame, price_dates: Calendar) -> DataFrame:
+    """What each position of a selective book made while it was held, if that spans a price date.
+
+    ``growth`` compounds the security's returns, and ``contribution`` sums them times the weight. Months
+    without a return count in ``n_months`` only. Little more of the panel is shuffled than the book holds.
+    """
+    earned = held_prices(prices, book.holdings, price_dates)
+    return (
+        holding_returns(book.holdings, earned, price_dates, keep_unpriced=True)
+        .groupBy(*REBALANCE, "permno", "weight")
+        .agg(
+            F.expr("count(*) AS n_months"),
+            F.expr("count(ret) AS n_priced"),
+            F.coalesce(F.product(1 + F.col("ret")), F.lit(1.0)).alias("growth"),
+            F.expr("min(ret) AS worst_ret"),
+            F.expr("coalesce(sum(weight * ret), 0D) AS contribution"),
+        )
+    )
+
+
+def feed_ages(allocations: DataFrame, feed: DataFrame, n_days: int) -> DataFrame:
+    """For each rebalance, the last ``n_days`` days before it on which records of a feed arrived.
+
+    It has the first and last of those days, the last one's ``age_days``, and how many records they brought.
+    Rebalances from before the first delivery are left out.
+    """
+    days = feed.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count_distinct("record_id").alias("n"))
+    rebalances = materialize(allocations.select(REBALANCE).distinct(), "rebalances")
+    return (
+        lookback_rows(rebalances, days, "buy_date", "day", str(n_days), spread_by="portfolio_id")
+        .groupBy(REBALANCE)
+        .agg(
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+            F.expr("datediff(buy_date, max(day)) AS age_days"),
+            F.expr("sum(n) AS n_records"),
+        )
+    )
+
+
 def period_exposures(allocations: DataFrame) -> DataFrame:
     """Each period with its number of positions and its long and short weight."""
     exposures = (

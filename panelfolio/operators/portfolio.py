@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import difference
+from panelfolio.operators import bloom
 from panelfolio.operators.calendar import Calendar, earning_dates
 from panelfolio.operators.cleaning import PANEL_KEY
 from panelfolio.operators.joins import join_by_month
@@ -42,6 +43,21 @@ def holding_returns(
     return held.join(known, PANEL_KEY, "left" if keep_unpriced else "inner")
 
 
+def held_prices(prices: DataFrame, holdings: DataFrame, price_dates: Calendar) -> DataFrame:
+    """The price rows that some stored holdings may earn, so that a join with them shuffles few others.
+
+    They are picked by a Bloom filter of the months held. If those are too many, it is one of the securities
+    held, and if those are too many as well, all rows stay.
+    """
+    held = earning_dates(holdings, price_dates).selectExpr("try_cast(permno AS BIGINT) AS permno", "date")
+    choices = [PANEL_KEY, ["permno"]]
+    counts = held.agg(*(F.approx_count_distinct(F.xxhash64(*key)) for key in choices)).first()
+    for key, count in zip(choices, counts, strict=True):
+        if count <= bloom.CAPACITY:
+            return bloom.BloomFilter.of(held.select(key), count).admit(prices)
+    return prices
+
+
 def position_counts(periods: DataFrame, holdings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each period with its ``n_positions``, zero weights included; 0 for a period in cash."""
     period = [*keys, "buy_date", "sell_date"]

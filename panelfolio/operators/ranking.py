@@ -55,6 +55,20 @@ def count_ahead(
     )
 
 
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add ``so_far``: the greatest ``value`` up to this row in its group, or null while there is none."""
+    sliced = materialize(_slices(rows, keys, order), "sliced")
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("_slice", *keys).agg(F.max(value).alias("_carried"))
+    carried = slices.withColumn("_carried", F.max("_carried").over(earlier)).where("_carried IS NOT NULL")
+    within = F.max(value).over(Window.partitionBy("_slice", *keys).orderBy(*order))
+    return (
+        sliced.join(carried, ["_slice", *keys], "left")
+        .withColumn("so_far", F.greatest(within, "_carried"))
+        .drop("_slice", "_carried")
+    )
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

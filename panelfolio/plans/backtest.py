@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import finite
+from panelfolio.operators import joins
 from panelfolio.operators.calendar import Schedule, holding_periods, schedule_table
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.joins import join_by_month, join_lookup
-from panelfolio.operators.portfolio import align_benchmark, market_returns, portfolio_returns
+from panelfolio.operators.portfolio import align_benchmark, held_prices, market_returns, portfolio_returns
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.panels import rebuild_panels
 from panelfolio.session import side_by_side
 from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.scratch import materialize, scratch_path, scratch_scope
-from panelfolio.sources.storage import write_table
+from panelfolio.sources.storage import write_and_measure, write_table
 from panelfolio.sources.tables import require_columns
 from panelfolio.strategies import ClusterMomentum, Strategy
 from panelfolio.study import FULL_CUTOFF, Parameters
@@ -70,14 +71,18 @@ def backtest(
     spark = panels.prices.sparkSession
     output_dir = output_dir or scratch_path(spark, "backtest")
 
-    def store_holdings() -> DataFrame:
+    def store_holdings() -> tuple[DataFrame, list]:
         with scratch_scope(spark):
-            return write_table(choose_holdings(panels, strategy, schedule), f"{output_dir}/holdings")
+            chosen = choose_holdings(panels, strategy, schedule)
+            return write_and_measure(chosen, f"{output_dir}/holdings", F.count("*"))
 
     store_market = partial(write_table, market_returns(panels.prices), f"{output_dir}/market")
-    holdings, market = side_by_side(spark, store_holdings, store_market)
-    periods = periods_of(panels, schedule)
-    earned = portfolio_returns(periods, holdings, panels.prices, panels.price_dates)
+    (holdings, (n_holdings,)), market = side_by_side(spark, store_holdings, store_market)
+    periods, prices = periods_of(panels, schedule), panels.prices
+    # Spark broadcasts fewer holdings than this, and then shuffles no prices anyway.
+    if n_holdings * schedule.frequency > joins.BROADCAST_ROWS:
+        prices = held_prices(prices, holdings, panels.price_dates)
+    earned = portfolio_returns(periods, holdings, prices, panels.price_dates)
     returns = write_table(align_benchmark(earned, market), f"{output_dir}/returns")
     return Backtest(periods, holdings, returns, market)
 
