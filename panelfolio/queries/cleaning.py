@@ -17,8 +17,9 @@ from panelfolio.operators.cleaning import (
     ratio_names,
     ratio_records,
 )
-from panelfolio.operators.deliveries import Delivery
+from panelfolio.operators.deliveries import Delivery, header_name
 from panelfolio.plans import panels, updates
+from panelfolio.plans.releases import PanelStore
 from panelfolio.queries import inputs
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import ratio_columns, read_table
@@ -52,6 +53,19 @@ def clean_ratio_panel(
     return stored.withColumns(dropped).select(*PANEL_KEY, *map(quoted, names), "sic2")
 
 
+def republish_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the published panels by ones of the full history, and list the rows that this changes.
+
+    Where none are published yet, the first release is the one that the training cutoff day would have seen.
+    """
+    folder, feeds = inputs.output_folder(spark, output_dir), inputs.raw_feeds(spark, data_dir)
+    paths = panels.panel_paths(folder)
+    if not PanelStore(spark, *paths).current():
+        arrived = (feed.where(F.to_date("loaded_at") <= TRAINING_CUTOFF) for feed in feeds)
+        panels.store_panels(*arrived, *paths, TRAINING_CUTOFF)
+    return panels.republish_panels(*feeds, folder, FULL_CUTOFF)
+
+
 def leak_free_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +95,18 @@ def infer_ratio_columns(spark: SparkSession, data_dir: str, max_missing: int = M
     return profile.select("column_name", "n_files", "n_missing", "n_numbers", "n_texts", "kind", "is_sparse")
 
 
+def type_price_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the return files' panel with every further column as numbers or text, and list them by kind."""
+    path = f"{inputs.output_folder(spark, output_dir)}/prices"
+    stored = panels.store_delivered_prices(read_table(spark, data_dir, "price_lines"), path, plain=True)
+    further, lists = stored.drop(*PANEL_KEY, "ret").dtypes, []
+    for kind, stored_as in [("number", "double"), ("text", "string")]:
+        columns = sorted((name for name, held in further if held == stored_as), key=header_name)
+        lists.append(F.lit(list(map(header_name, columns))).cast("array<string>").alias(f"{kind}_names"))
+        lists.append(F.array(*map(quoted, columns)).cast(f"array<{stored_as}>").alias(f"{kind}s"))
+    return stored.select(*PANEL_KEY, "ret", *lists)
+
+
 def merge_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned returns, and upsert the update files into them."""
     folder = inputs.output_folder(spark, output_dir)

@@ -2,6 +2,7 @@
 
 from panelfolio.queries.shared_sql import (
     FULL,
+    NO_CUTOFF,
     RATIO_WINNERS,
     RATIOS,
     TRAINING,
@@ -49,15 +50,17 @@ updates AS (
     FROM (SELECT *, unnest(list_distinct(names)) AS ratio FROM checked WHERE status = 'ok')
     WHERE ratio NOT IN ('', 'permno', 'adate', 'qdate', 'public_date'))"""
 
-DELIVERED_RATIOS = f"""{_checked_lines("ratio_lines", "public_date", ["permno", "public_date"])},
+
+def _profiled_delivery(table: str, required: list[str], leaving_out: tuple[str, ...] = ()) -> str:
+    return f"""{_checked_lines(table, required[1], required)},
 winners AS (
     FROM checked WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY permno, date ORDER BY file_id DESC, line_no DESC) = 1),
 named AS (
     SELECT column_name, count(*) AS n_files
     FROM (SELECT unnest(list_distinct(fields)) AS column_name FROM split_lines
-          WHERE line_no = 1 AND list_has_all(fields, ['permno', 'public_date']))
-    WHERE column_name NOT IN ('', 'permno', 'public_date') GROUP BY ALL),
+          WHERE line_no = 1 AND list_has_all(fields, {required}))
+    WHERE column_name NOT IN {("", *required, *leaving_out)} GROUP BY ALL),
 cells AS (
     SELECT permno, date, column_name, {_field("column_name")} AS cell, {number("cell")} AS value,
            lower(coalesce(cell, '')) IN ('', '.', 'na', 'n/a', 'nan', 'null', 'inf', '-inf') AS is_missing
@@ -68,8 +71,58 @@ profile AS (
            n_missing > 20000 AS is_sparse
     FROM named LEFT JOIN cells USING (column_name) GROUP BY column_name, n_files)"""
 
+
+def _release(arrived_by: str, cutoff: str) -> str:
+    """The rows of both panels, each with the names of its compared columns and their values as text."""
+    feeds = (
+        f"{feed} AS (FROM main.{feed} WHERE loaded_at::DATE <= {arrived_by})"
+        for feed in ("raw_prices", "raw_ratios")
+    )
+    return statement(
+        *feeds,
+        panels(cutoff),
+        f"""
+SELECT 'prices' AS source, permno, date, ['ret', 'comnam', 'prc', 'shrout'] AS names,
+       [(ret + 0.0)::TEXT, comnam, IF(isnan(prc), 'NaN', (prc + 0.0)::TEXT), shrout::TEXT] AS cells
+FROM prices
+UNION ALL
+SELECT 'ratios', permno, date, ['sic2'] || list_select({RATIOS}, entries),
+       [sic2::TEXT] || [(x + 0.0)::TEXT FOR x IN r.ratios]
+FROM ratios r, kept_list""",
+    )
+
+
+DELIVERED_RATIOS = _profiled_delivery("ratio_lines", ["permno", "public_date"])
+
 INFER_RATIO_COLUMNS = statement(DELIVERED_RATIOS, "SELECT * FROM profile")
 
+TYPE_PRICE_COLUMNS = statement(
+    _profiled_delivery("price_lines", ["permno", "date", "ret"], ("year", "month", "sic2")),
+    f"""
+SELECT permno, date, {number(_field("'ret'"))} AS ret,
+       coalesce(list(column_name ORDER BY column_name) FILTER (kind = 'number'), []) AS number_names,
+       coalesce(list(value ORDER BY column_name) FILTER (kind = 'number'), []) AS numbers,
+       coalesce(list(column_name ORDER BY column_name) FILTER (kind = 'text'), []) AS text_names,
+       coalesce(list(IF(is_missing, NULL, cell) ORDER BY column_name) FILTER (kind = 'text'), []) AS texts
+FROM winners LEFT JOIN (cells JOIN profile USING (column_name)) USING (permno, date)
+WHERE date <= {FULL} GROUP BY ALL""",
+)
+
+REPUBLISH_PANELS = statement(
+    f"earlier AS ({_release(TRAINING, TRAINING)})",
+    f"later AS ({_release(NO_CUTOFF, FULL)})",
+    """
+compared AS (
+    SELECT source, permno, date,
+           IF(e.names IS NULL, 'added', IF(l.names IS NULL, 'removed', 'restated')) AS change,
+           coalesce(list_sort([
+               name FOR name IN list_intersect(e.names, l.names)
+               IF e.cells[list_position(e.names, name)] IS DISTINCT FROM l.cells[list_position(l.names, name)]
+           ]), []) AS changed_columns
+    FROM earlier e FULL JOIN later l USING (source, permno, date))""",
+    "SELECT * FROM compared WHERE change != 'restated' OR changed_columns != []",
+)
+
 CLEAN_PRICE_PANEL = statement(prices(), "SELECT permno, date, ret, comnam, prc, shrout FROM prices")
 
 _KEPT_COLUMNS = ", ".join(

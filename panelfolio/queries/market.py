@@ -13,7 +13,7 @@ from panelfolio.operators.cleaning import find_winners, latest_prices, price_pan
 from panelfolio.operators.curves import cumulative_returns
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metrics_table
-from panelfolio.operators.snapshots import combined_rows, with_refusals, requested_snapshots
+from panelfolio.operators.snapshots import combined_rows, requested_snapshots, with_refusals
 from panelfolio.plans.backtest import (
     Backtest,
     StoredBacktest,
@@ -26,6 +26,7 @@ from panelfolio.queries import inputs
 from panelfolio.session import side_by_side
 from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import read_table
+from panelfolio.sql_strategies import scored_profit_tilt
 from panelfolio.study import FULL_CUTOFF, TRAINING_CUTOFF, TUNED
 
 TUNED_SCHEDULE = Schedule(n_prices=TUNED.n, frequency=TUNED.f)
@@ -192,6 +193,11 @@ def custom_strategy_backtest(
     return _with_max_weight(result).select(columns)
 
 
+def table_function_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same backtest, with scores that SQL gets from a Python function of each security's lookbacks."""
+    return custom_strategy_backtest(spark, data_dir, output_dir, scored_profit_tilt)
+
+
 def extend_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a backtest of the training years, then bring it up to date with the later months."""
     folder = inputs.output_folder(spark, output_dir)

@@ -168,6 +168,8 @@ holdings AS (
     "SELECT date, buy_date, n_positions, max_weight, ret, market_ret FROM returns",
 )
 
+TABLE_FUNCTION_BACKTEST = CUSTOM_STRATEGY_BACKTEST
+
 EXTEND_BACKTEST = statement(
     *_SEVEN_MONTH_RUN,
     f"""

@@ -15,7 +15,7 @@ from panelfolio.operators.curves import drawdown
 from panelfolio.operators.hindsight import hindsight_gains, scores_as_known
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.metrics import metric_columns, return_metrics
-from panelfolio.operators.portfolio import align_benchmark, holding_returns, market_returns
+from panelfolio.operators.portfolio import align_benchmark, market_returns
 from panelfolio.operators.snapshots import Snapshots, rebalance_snapshots
 from panelfolio.plans.backtest import (
     backtest,
@@ -24,6 +24,7 @@ from panelfolio.plans.backtest import (
     periods_of,
     sleeve_returns,
 )
+from panelfolio.plans.factors import decile_returns
 from panelfolio.queries import inputs
 from panelfolio.queries.market import TUNED_SCHEDULE
 from panelfolio.sources.scratch import materialize
@@ -126,20 +127,7 @@ def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFram
 
 def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the market into ten portfolios by momentum each month, and follow their returns."""
-    panels = inputs.lean_panels(spark, data_dir)
-    scored = strategies.momentum_scores(rebalance_snapshots(panels, [Schedule(TUNED.n)]))
-    sell_date = panels.calendar.date_at("calendar_no + 1").alias("sell_date")
-    scored = scored.select("buy_date", sell_date, "permno", "momentum")
-    members = selection.momentum_deciles(scored, ["buy_date"])
-    return (
-        holding_returns(members, panels.prices, panels.price_dates, keep_unpriced=True)
-        .groupBy("date", "decile", "buy_date")
-        .agg(
-            F.expr("count(*) AS n_positions"),
-            F.expr("avg(momentum) AS mean_momentum"),
-            F.expr("avg(coalesce(ret, 0D)) AS ret"),
-        )
-    )
+    return decile_returns(inputs.lean_panels(spark, data_dir), TUNED.n)
 
 
 def _snapshots(spark: SparkSession, data_dir: str, schedule: Schedule) -> Snapshots:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelfolio.operators import allocations, screening
+from panelfolio.operators import allocations, exposures, screening
 from panelfolio.operators.allocations import PORTFOLIO, Book
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import first_sector, latest_prices, settle_prices
 from panelfolio.operators.joins import join_by_month
 from panelfolio.operators.portfolio import market_returns
 from panelfolio.plans.backtest import Backtest
+from panelfolio.plans.factors import store_factors
 from panelfolio.plans.reports import performance_report
 from panelfolio.queries import inputs
 from panelfolio.session import side_by_side
@@ -89,6 +90,39 @@ def approx_crowded_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.crowded_securities(read_table(spark, data_dir, "allocations"))
 
 
+def portfolio_factor_alpha(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write market, momentum and size factors; return what they explain of each portfolio, and the rest."""
+    book, panels = side_by_side(
+        spark,
+        lambda: Book.of(read_table(spark, data_dir, "allocations")),
+        lambda: inputs.winners(spark, data_dir, ["prc", "shrout"], ratio_values=[]).panels(),
+    )
+    factors = store_factors(panels, TUNED.n, f"{inputs.output_folder(spark, output_dir)}/factors")
+    return exposures.factor_loadings(book.returns(panels.prices, panels.price_dates), factors, PORTFOLIO)
+
+
+def portfolio_ratio_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fundamentals each portfolio leans toward at each rebalance, by the ratios known before it."""
+    book, ratios = side_by_side(
+        spark,
+        lambda: Book.of(read_table(spark, data_dir, "allocations")),
+        lambda: inputs.ratios(spark, data_dir),
+    )
+    return exposures.ratio_exposures(book, ratios)
+
+
+def concentrated_position_returns(spark: SparkSession, data_dir: str, max_positions: int = 10) -> DataFrame:
+    """What each position made in the periods with so few that a single one can decide the outcome."""
+    book, prices, dates = _book_and_prices(spark, data_dir, inputs.prices(spark, data_dir))
+    return allocations.position_outcomes(book.concentrated(max_positions), prices, dates)
+
+
+def rebalance_feed_age(spark: SparkSession, data_dir: str, n_days: int = 5) -> DataFrame:
+    """How fresh the returns were at each rebalance, from the vendor's last delivery days before it."""
+    tables = (read_table(spark, data_dir, name) for name in ("allocations", "raw_prices"))
+    return allocations.feed_ages(*tables, n_days)
+
+
 def _book_and_prices(
     spark: SparkSession, data_dir: str, prices: DataFrame
 ) -> tuple[Book, DataFrame, Calendar]:

@@ -1,8 +1,10 @@
 """The fixed results of :mod:`panelfolio.queries.portfolios` in DuckDB SQL."""
 
+from panelfolio.queries import fundamentals_sql, market_sql, momentum_sql
 from panelfolio.queries.shared_sql import (
     BOOK,
     BOOK_RETURNS,
+    RATIO_WINNERS,
     TRAINING,
     curves,
     panels,
@@ -152,3 +154,83 @@ net AS (
     FROM gross LEFT JOIN trades USING (portfolio_id, buy_date))""",
     "SELECT *, product(net_factor) OVER (PARTITION BY portfolio_id ORDER BY buy_date) AS net_growth FROM net",
 )
+
+PORTFOLIO_FACTOR_ALPHA = statement(
+    f"""
+spreads AS (
+    SELECT date, arg_max(ret, decile) - arg_min(ret, decile) AS momentum
+    FROM ({momentum_sql.MOMENTUM_DECILE_RETURNS}) GROUP BY date)""",
+    f"sizes AS (SELECT date, equal_ret - ret AS size FROM ({market_sql.CAP_WEIGHTED_BACKTEST}))",
+    f"""
+samples AS (
+    SELECT portfolio_id, ret, market_ret AS a, momentum AS b, size AS c
+    FROM ({ALLOCATION_BACKTEST}) JOIN ({market_sql.MARKET_RETURNS}) USING (date)
+    JOIN spreads USING (date) JOIN sizes USING (date) WHERE market_ret IS NOT NULL)""",
+    """
+moments AS (
+    SELECT portfolio_id, count(*) AS n_months, avg(ret) AS mean, var_samp(ret) AS variance,
+           [avg(a), avg(b), avg(c)] AS means,
+           [covar_samp(a, ret), covar_samp(b, ret), covar_samp(c, ret)] AS with_ret,
+           var_samp(a) AS aa, var_samp(b) AS bb, var_samp(c) AS cc,
+           covar_samp(a, b) AS ab, covar_samp(a, c) AS ac, covar_samp(b, c) AS bc
+    FROM samples GROUP BY ALL HAVING n_months >= 12)""",
+    """
+inverted AS (
+    SELECT *, [[bb * cc - bc * bc, ac * bc - ab * cc, ab * bc - ac * bb],
+               [ac * bc - ab * cc, aa * cc - ac * ac, ab * ac - aa * bc],
+               [ab * bc - ac * bb, ab * ac - aa * bc, aa * bb - ab * ab]] AS adjugate,
+           list_inner_product(adjugate[1], [aa, ab, ac]) AS determinant
+    FROM moments)""",
+    """
+fitted AS (
+    SELECT *, CASE WHEN least(aa, bb, cc) >= 1e-18 AND determinant / (aa * bb * cc) >= 1e-9
+                   THEN [list_inner_product(line, with_ret) / determinant FOR line IN adjugate] END AS betas
+    FROM inverted)""",
+    """
+SELECT portfolio_id, n_months, mean - list_inner_product(betas, means) AS alpha,
+       betas[1] AS market_beta, betas[2] AS momentum_beta, betas[3] AS size_beta,
+       CASE WHEN variance * (n_months - 1) >= 1e-18 THEN list_inner_product(betas, with_ret) / variance END
+           AS r_squared
+FROM fitted""",
+)
+
+PORTFOLIO_RATIO_EXPOSURES = statement(
+    f"scores AS ({fundamentals_sql.STANDARDISED_RATIOS})",
+    f"width AS ({statement(RATIO_WINNERS, 'SELECT count(*) AS n_kept FROM kept')})",
+    BOOK,
+    """
+taken AS (
+    SELECT positions.*, date, z_scores
+    FROM positions ASOF LEFT JOIN scores ON positions.permno = scores.permno AND buy_date > date)""",
+    """
+listed AS (
+    SELECT portfolio_id, buy_date, count(permno) AS n_positions, count(date) AS n_covered,
+           max(buy_date - date)::INT AS max_age_days, list([weight * z FOR z IN z_scores]) AS terms
+    FROM periods LEFT JOIN taken USING (portfolio_id, buy_date) GROUP BY ALL)""",
+    """
+SELECT listed.* EXCLUDE (terms),
+       [coalesce(list_sum([term[entry] FOR term IN terms]), 0) FOR entry IN range(1, n_kept + 1)] AS exposures
+FROM listed, width""",
+)
+
+CONCENTRATED_POSITION_RETURNS = statement(
+    *_BACKTEST,
+    """
+SELECT portfolio_id, buy_date, permno, weight, count(*) AS n_months, count(ret) AS n_priced,
+       coalesce(product(1 + ret), 1) AS growth, min(ret) AS worst_ret,
+       coalesce(sum(weight * ret), 0) AS contribution
+FROM held_months WHERE permno IS NOT NULL GROUP BY portfolio_id, buy_date, permno, weight
+QUALIFY count(*) OVER (PARTITION BY portfolio_id, buy_date) <= 10""",
+)
+
+REBALANCE_FEED_AGE = statement(
+    "days AS (SELECT loaded_at::DATE AS day, count(DISTINCT record_id) AS n FROM raw_prices GROUP BY ALL)",
+    """
+recent AS (
+    FROM (SELECT DISTINCT portfolio_id, buy_date FROM allocations) JOIN days ON day < buy_date
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id, buy_date ORDER BY day DESC) <= 5)""",
+    """
+SELECT portfolio_id, buy_date, min(day) AS first_day, max(day) AS last_day,
+       (buy_date - max(day))::INT AS age_days, sum(n)::BIGINT AS n_records
+FROM recent GROUP BY portfolio_id, buy_date""",
+)
