@@ -1,11 +1,12 @@
 """Token ids of batches of texts, for a BPE vocabulary that marks word ends and drops white space.
 
-No token of such a vocabulary reaches across white space, so each distinct word is encoded once.
-Letters with signs after them, which most words are, go through the merge rules side by side. All other words
-are left to the tokenizers library, which is also the one to normalise what is not ASCII.
+No token of such a vocabulary reaches across white space, so each distinct word of a batch is encoded once.
+Most are simple: a few letters, and perhaps signs after them. Those go through the merge rules in step. All
+other words are left to the tokenizers library, which also normalises the letters that need it.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from functools import cached_property
 from itertools import batched
@@ -15,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from panelfolio.llm.kernels.batches import cut_bytes, flat_bytes, utf8
 from panelfolio.llm.kernels.byte_codec import byte_alphabet
-from panelfolio.llm.kernels.merges import Merges
+from panelfolio.llm.kernels.word_merges import MAX_WORD_BYTES, WordMerges
 
 # The steps before the merges, as a vocabulary file of this kind states them.
 NORMALISERS = [
@@ -31,42 +33,31 @@ PRE_TOKENIZERS = [
 ]
 
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-SIMPLE_WORD = r"^\pL*[!-&(-/:-@\[-`{-~]*$"
-# No UTF-8 has this byte, so it can stand for the end of a word.
-WORD_END = b"\xff"
+SIMPLE_WORD = rf"^\pL*[{re.escape(SIGNS)}]*$"
+# The small letters of ASCII and Latin-1 are in normal form as they are.
+NORMAL_WORD = rf"^[a-zß-öø-ÿ]*[{re.escape(SIGNS)}]*$"
 WORDS_AT_ONCE = 4096
-# A task remembers the ids of the words that it meets first, which include the frequent ones.
-REMEMBERED_BYTES = 8 << 20
 
 
 class WordEncoder:
     """A function from texts to the ids that the tokenizers library gives them. A null text has none."""
 
     def __init__(self, description: str):
-        self._description = description
         parsed = json.loads(description)
         _require_word_level(parsed)
+        self._description = description
         model, alphabet = parsed["model"], byte_alphabet()
-        ids, suffix = model["vocab"], model["end_of_word_suffix"]
-
-        def spelled(token: str) -> bytes:
-            return bytes(map(alphabet.get, token.removesuffix(suffix))) + WORD_END * token.endswith(suffix)
-
-        tokens = {spelled(token): number for token, number in ids.items()}
-        endings = [(ids[letter], tokens[WORD_END], ids[letter + suffix]) for letter in alphabet]
+        ids, letters = model["vocab"], sorted(alphabet, key=alphabet.get)
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
-        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merges = Merges(tokens, endings + rules)
-        self._remembered = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._merges = WordMerges(
+            [ids[letter + end] for end in ("", model["end_of_word_suffix"]) for letter in letters],
+            [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
+        )
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        known, known_ids = self._remembered
-        distinct = pa.concat_arrays([known, words.values]).dictionary_encode()
-        ids = pa.concat_arrays([known_ids, self._encode_words(distinct.dictionary[len(known) :])])
-        if distinct.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._remembered = distinct.dictionary, ids
-        by_word = ids.take(distinct.indices[len(known) :])
+        distinct = words.values.dictionary_encode()
+        by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     @cached_property
@@ -79,12 +70,11 @@ class WordEncoder:
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         normal, is_simple = self._normalise_simple(words)
         simple = normal.filter(is_simple)
-        parts = [pc.ascii_rtrim(simple, SIGNS), pc.replace_substring_regex(simple, r"^\pL+", "")]
-        parts = pa.concat_arrays(parts).cast(pa.large_binary())
-        ended = pc.binary_join_element_wise(parts, *pa.array([WORD_END, b""], parts.type))
-        distinct = pc.if_else(pc.equal(parts, b""), None, ended).dictionary_encode()
-        in_pairs = np.arange(len(parts)).reshape(2, -1).T.ravel()
-        by_part = self._merges.encode(distinct.dictionary).take(distinct.indices.take(in_pairs))
+        data, offsets = flat_bytes(utf8(simple))
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.ascii_rtrim(simple, SIGNS)).to_numpy()
+        parts = cut_bytes(data, cuts).dictionary_encode()
+        by_part = self._merges.encode(parts.dictionary).take(parts.indices)
         encoded = [pa.ListArray.from_arrays(by_part.offsets[::2], by_part.values)]
 
         for others in batched(words.filter(pc.invert(is_simple)).to_pylist(), WORDS_AT_ONCE):
@@ -95,12 +85,15 @@ class WordEncoder:
 
     def _normalise_simple(self, words: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray]:
         """The words with the simple ones in normal form, and which are simple before and after."""
-        is_simple = pc.match_substring_regex(words, SIMPLE_WORD)
-        is_foreign = pc.and_not(is_simple, pc.string_is_ascii(words))
-        foreign = self._library.normalizer.normalize_str(" ".join(words.filter(is_foreign).to_pylist()))
-        foreign = pa.array(foreign.split(), words.type)
-        normal = pc.replace_with_mask(pc.ascii_lower(words), is_foreign, foreign)
-        return normal, pc.and_(is_simple, pc.match_substring_regex(normal, SIMPLE_WORD))
+        lower = pc.ascii_lower(words)
+        is_simple = pc.match_substring_regex(lower, SIMPLE_WORD)
+        may_change = pc.and_not(is_simple, pc.match_substring_regex(lower, NORMAL_WORD))
+        changed = self._library.normalizer.normalize_str(" ".join(words.filter(may_change).to_pylist()))
+        changed = pa.array(changed.split(), words.type)
+        stays_simple = pc.match_substring_regex(changed, SIMPLE_WORD)
+        is_simple = pc.replace_with_mask(is_simple, may_change, stays_simple)
+        normal = pc.replace_with_mask(lower, may_change, changed)
+        return normal, pc.and_(is_simple, pc.less_equal(pc.binary_length(normal), MAX_WORD_BYTES))
 
 
 def _require_word_level(description: Mapping) -> None:

@@ -22,7 +22,7 @@ from tests.support import plan_of, sample_dir, tuples
 
 # Contractions, special tokens, odd white space, and characters that normalising joins, splits or replaces.
 TRICKY = [*"aAsStdé'.,!<|>/ \n\t\x1c\x85\xa0\u2003İΣẞ1²\u0301\u1100\u1161\u212a\0"]
-TRICKY += ["'ll", "</w>", "<|endoftext|>"]
+TRICKY += ["'ll", "</w>", "<|endoftext|>", "ab" * 32, "!" * 63]
 
 
 @cache
