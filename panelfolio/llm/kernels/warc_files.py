@@ -1,5 +1,6 @@
 """Streaming a task's pages into one archive, and an archive into batches of rows."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -13,6 +14,11 @@ from panelfolio.llm.kernels.warc_records import Gap, Record, as_member, compose,
 ROWS_PER_BATCH = 4096
 
 
+def arrow_uri(uri: str) -> str:
+    """Hadoop's address of a file as PyArrow spells it, which has one scheme for all connectors to S3."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 def write_archive(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> int:
     """Write rows with the arguments of :func:`compose`, and return their number.
 
@@ -21,7 +27,7 @@ def write_archive(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> int
     first = next(batches, None)
     if first is None:
         return 0
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(arrow_uri(uri))
     folder, _, name = path.rpartition("/")
     hidden, count = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
     pack = as_member if name.endswith(".gz") else bytes
@@ -34,13 +40,11 @@ def write_archive(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> int
     return count
 
 
-def read_split(
-    uri: str, start: int, stop: int, schema: pa.Schema, max_record_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def read_split(uri: str, start: int, stop: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The records and gaps of one split of a file, holding only a batch of them at a time."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(arrow_uri(uri))
     with files.open_input_file(path) as file:
-        findings = salvage(file, max_record_bytes, start, stop)
+        findings = salvage(file, start, stop)
         rows = ({"file": uri, "split": start, **_as_row(found)} for found in findings)
         for batch in _in_batches(rows):
             yield pa.RecordBatch.from_pylist(batch, schema)
@@ -66,7 +70,7 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
     batch, size = [], 0
     for row in rows:
         batch.append(row)
-        size += len(row.get("payload") or b"")
+        size += len(row.get("payload") or b"") + len(row.get("url") or "")
         if size >= SLICE_BYTES or len(batch) >= ROWS_PER_BATCH:
             yield batch
             batch, size = [], 0

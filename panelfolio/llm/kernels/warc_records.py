@@ -6,20 +6,26 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 
+from panelfolio.llm.kernels.gzip_members import CHUNK_BYTES, Member
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 BLANK_LINE = b"\r\n\r\n"
+HEADER_END = re.compile(BLANK_LINE + b"|\r\n" + VERSION_LINE.pattern)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-CHUNK_BYTES = 16 << 10
-HEADER_BYTES = 16 << 20
 COMPRESSION_LEVEL = 4
+# No value of a Spark row can be longer.
+MAX_VALUE_BYTES = (1 << 31) - 1
+
+Readable = pa.NativeFile | Member
 
 
 class Damage(ValueError):
@@ -83,7 +89,7 @@ def as_member(record: bytes) -> bytes:
 
 
 def salvage(
-    file: pa.NativeFile, max_record_bytes: int, start: int = 0, stop: int | None = None, inflate: bool = True
+    file: Readable, start: int = 0, stop: int | None = None, inflate: bool = True
 ) -> Iterator[Record | Gap]:
     """Every intact record, and the gaps between them. Together they cover all bytes of the file.
 
@@ -97,9 +103,10 @@ def salvage(
     while position < (horizon := size if has_begun else stop):
         try:
             if inflate and file.read_at(len(GZIP_MAGIC), position) == GZIP_MAGIC:
-                found = _member_at(file, position, max_record_bytes)
+                found, end = _member_at(file, position)
             else:
-                found = [_record_at(file, position, min(max_record_bytes, size - position))]
+                found = [_record_at(file, position)]
+                end = found[0].end
         except Damage as damage:
             if has_begun and gap_start is None:
                 gap_start, reason = position, str(damage)
@@ -110,44 +117,45 @@ def salvage(
         if position >= stop:
             return
         yield from found
-        position, gap_start, has_begun = found[-1].end, None, True
+        position, gap_start, has_begun = end, None, True
     if gap_start is not None:
         yield Gap(gap_start, size, reason)
 
 
-def _member_at(file: pa.NativeFile, start: int, limit: int) -> list[Record | Gap]:
-    """A member may hold several records. Its own length and CRC are checked before any of them counts."""
-    inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        chunk = file.read_at(CHUNK_BYTES, position)
-        position += len(chunk)
-        if not chunk:
-            raise Damage("truncated")
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise Damage("bad_gzip") from error
-        if len(content) > limit:
-            raise Damage("too_large")
-    end = position - len(inflater.unused_data)
-    inside = list(salvage(pa.BufferReader(content), limit, inflate=False))
-    if not any(isinstance(item, Record) for item in inside):
-        raise Damage(inside[0].reason if inside else "no_record")
-    return [type(item)(**{**vars(item), "start": start, "end": end}) for item in inside]
-
-
-def _record_at(file: pa.NativeFile, start: int, limit: int) -> Record:
+def _member_at(file: pa.NativeFile, start: int) -> tuple[Iterator[Record | Gap], int]:
+    """What a member holds, one by one, and its end. Its own length and CRC are checked before any counts."""
+    try:
+        member = Member(file, start)
+    except EOFError as error:
+        raise Damage("truncated") from error
+    except zlib.error as error:
+        raise Damage("bad_gzip") from error
+    inside = salvage(member, inflate=False)
+    # No gap follows another, so if there is a record, it is one of the first two.
+    first = list(islice(inside, 2))
+    if not any(isinstance(item, Record) for item in first):
+        raise Damage(first[0].reason if first else "no_record")
+    return (replace(item, start=start, end=member.end) for item in chain(first, inside)), member.end
+
+
+def _record_at(file: Readable, start: int) -> Record:
     if not VERSION_LINE.match(file.read_at(16, start)):
         raise Damage("no_record")
-    stop = start + min(limit, HEADER_BYTES)
-    head_end = _search(file, re.compile(BLANK_LINE), start, stop)
-    if head_end == stop:
+    head_end = _search(file, HEADER_END, start, file.size())
+    if file.read_at(len(BLANK_LINE), head_end) != BLANK_LINE:
         raise Damage("truncated")
-    headers = _parse_headers(file.read_at(head_end - start, start))
+    head = file.read_at(head_end - start, start)
+    # A version line at the end of a value is the next record's if a whole header follows it.
+    *earlier, last = VERSION_LINE.split(head)
+    headers = _parse_headers(head.partition(b"\r\n")[2])
+    if headers is None or len(earlier) > 1 and _parse_headers(last):
+        raise Damage("bad_header")
     length, block_start = int(headers["content-length"]), head_end + len(BLANK_LINE)
     end = block_start + length + len(BLANK_LINE)
-    if end > start + limit or file.read_at(len(BLANK_LINE), block_start + length) != BLANK_LINE:
+    if end > file.size() or file.read_at(len(BLANK_LINE), block_start + length) != BLANK_LINE:
         raise Damage("bad_length")
+    if length > MAX_VALUE_BYTES:
+        raise Damage("too_large")
     record = Record(start, end, headers, file.read_at(length, block_start))
     _check_digest(headers.get("warc-block-digest", ""), record.block)
     if record.holds_whole_payload:
@@ -155,20 +163,16 @@ def _record_at(file: pa.NativeFile, start: int, limit: int) -> Record:
     return record
 
 
-def _parse_headers(head: bytes) -> dict[str, str]:
-    """A second version line means that this record was cut short, and the rest is the next one's."""
-    if VERSION_LINE.search(head, 1):
-        raise Damage("bad_header")
-    _, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    fields = [line.partition(":") for line in lines]
+def _parse_headers(lines: bytes) -> dict[str, str] | None:
+    """The fields after a version line, provided that they are a whole header."""
+    unfolded = re.sub(r"\r\n[ \t]+", " ", lines.decode(errors="replace"))
+    fields = [line.partition(":") for line in unfolded.split("\r\n")]
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     complete = all(colon for _, colon, _ in fields) and {"warc-type", "warc-record-id"} <= headers.keys()
-    if not complete or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-        raise Damage("bad_header")
-    return headers
+    return headers if complete and re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")) else None
 
 
-def _search(file: pa.NativeFile, pattern: re.Pattern, start: int, stop: int) -> int:
+def _search(file: Readable, pattern: re.Pattern, start: int, stop: int) -> int:
     """Where a short pattern first begins between two offsets, or else ``stop``."""
     for position in range(start, stop, CHUNK_BYTES):
         if found := pattern.search(file.read_at(CHUNK_BYTES + 16, position)):

@@ -1,7 +1,8 @@
 """Web archives: writing pages as WARC files, and salvaging what is intact from such files.
 
 Tasks stream the files through PyArrow, so the folder must be on a file system that it reaches from every
-executor: a shared mount, HDFS, S3 or GCS.
+executor: a shared mount, HDFS, S3 or GCS. For the last two it takes credentials from the executors'
+environment, not from Hadoop's settings.
 """
 
 import logging
@@ -53,7 +54,7 @@ def write_warc(
 
     A null html is an empty payload, and a null url is ``about:blank``; control characters and spaces in
     a url are percent-encoded. A page without an id is always a response. A repeated row is written as
-    often, other columns are ignored, and no rows give an empty folder.
+    often, long urls and payloads whole. Other columns are ignored, and no rows give an empty folder.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.names("*"):
@@ -86,15 +87,15 @@ def scan_warc(
     spark: SparkSession,
     path: str,
     extract: Callable[[Column], Column] | None = None,
-    max_record_bytes: int = 1 << 30,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """A stored row for each intact record and each gap of the archives in a folder, compressed or not.
 
     A record must pass its gzip member's CRC, its header's syntax, its length and its digest. Where one
-    fails, or would unpack to more than ``max_record_bytes``, the bytes up to the next intact record are a
-    gap, with the failed check in ``damage``. A revisit has no ``payload``. An empty file has no rows.
-    ``extract`` turns a payload into what is wanted of it, before it is stored.
+    fails, the bytes up to the next intact record are a gap, with the failed check in ``damage``. Members and
+    headers may be of any length; only a block of 2 GiB or more, which no Spark row can hold, is a gap too.
+    A revisit has no ``payload``. An empty file has no rows. ``extract`` turns a payload into what is wanted
+    of it, before it is stored.
 
     Files are cut into splits of ``split_bytes``, and each finds its first record as it would after
     damage. The rows are the same as if every file were read from its beginning.
@@ -104,7 +105,7 @@ def scan_warc(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for split in batch.to_pylist():
-                yield from read_split(split["file"], split["start"], split["stop"], schema, max_record_bytes)
+                yield from read_split(split["file"], split["start"], split["stop"], schema)
 
     def read(splits: DataFrame) -> DataFrame:
         count, size = splits.agg(F.count("*"), F.expr("coalesce(sum(stop - start), 0)")).first()
@@ -134,7 +135,8 @@ def salvage_warc(
 ) -> Salvage:
     """Read archives once with :func:`scan_warc`, log their gaps, and give revisits their payloads.
 
-    A revisit whose original is lost keeps a null ``payload``.
+    A revisit whose original is lost keeps a null ``payload``. Long and repeated records come back as they
+    are, and an empty folder gives no rows.
     """
     found = scan_warc(spark, path, extract)
     gaps = found.where("damage IS NOT NULL").select("file", "offset", "length", "damage")

@@ -2,17 +2,21 @@
 
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 
 import duckdb
 import pyarrow as pa
 import pytest
 
 from panelfolio.llm import queries, queries_sql
+from panelfolio.llm.kernels import gzip_members
+from panelfolio.llm.kernels.warc_files import arrow_uri
 from panelfolio.llm.kernels.warc_records import Gap, Record, as_member, compose, salvage
 from panelfolio.llm.warc import page_id_of, salvage_warc, scan_warc, write_warc
 from panelfolio.sources.tables import small_table
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir, tuples
 
 PAGES = "page_id bigint, url string, html string"
@@ -23,8 +27,8 @@ def record(number: int, payload: bytes | None = None) -> bytes:
     return compose(f"<urn:page:{number}>", "http://example.org/", "2020-01-01T00:00:00Z", payload, None)
 
 
-def findings(content: bytes, limit: int = 1 << 24) -> list[Record | Gap]:
-    return list(salvage(pa.BufferReader(content), limit))
+def findings(content: bytes) -> list[Record | Gap]:
+    return list(salvage(pa.BufferReader(content)))
 
 
 def payloads(found: list[Record | Gap]) -> list[bytes]:
@@ -52,13 +56,13 @@ def test_damage_at_any_byte_spares_the_other_records_and_is_accounted_for(pack):
         (record(1, b"abc").replace(b"abc\r\n", b"abcd\r\n"), "bad_length"),
         (record(1).replace(b"WARC-Type:", b"WARC-Type"), "bad_header"),
         (as_member(record(1))[:-8] + bytes(8), "bad_gzip"),
-        (as_member(bytes(1 << 20)), "too_large"),
+        (as_member(bytes(1 << 20)), "no_record"),
         (random.Random(0).randbytes(40_000), "no_record"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_gap_names_the_failed_check(damaged, reason):
-    gap, good = findings(damaged + record(2, b"good"), limit=100_000)
+    gap, good = findings(damaged + record(2, b"good"))
     assert gap == Gap(0, len(damaged), reason) and good.payload == b"good"
 
 
@@ -73,7 +77,7 @@ def test_a_cut_at_any_byte_changes_no_record_and_no_gap(pack):
     content = b"junk" + pack(record(0)) + pack(record(1))[:90] + pack(record(2)) + pack(record(3)) + b"WARC/"
     whole = findings(content)
     for cut in range(1, len(content)):
-        halves = [salvage(pa.BufferReader(content), 1 << 24, *split) for split in ((0, cut), (cut, None))]
+        halves = [salvage(pa.BufferReader(content), *split) for split in ((0, cut), (cut, None))]
         assert [*halves[0], *halves[1]] == whole
 
 
@@ -144,6 +148,60 @@ def test_gaps_are_quarantined_and_logged(spark, tmp_path, caplog):
     assert "Quarantined 150 bytes in 2 gaps" in caplog.text
 
 
+def test_a_member_of_over_a_gibibyte_gives_all_its_records_in_little_memory():
+    payload, packed = bytes(1 << 20), io.BytesIO()
+    with gzip.open(packed, "wb", compresslevel=1) as archive:
+        archive.writelines([record(1, payload)] * 1030)
+    content = pa.BufferReader(packed.getvalue())
+    tracemalloc.start()
+    n_intact = sum(item.payload == payload for item in salvage(content))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_intact == 1030 and peak < 40 << 20
+
+
+def test_a_member_can_be_read_at_any_place_in_any_order(monkeypatch):
+    monkeypatch.setattr(gzip_members, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(gzip_members, "RESUMABLE_BLOCKS", 7)
+    draw, content = random.Random(0), prose(0, 20_000).encode()[:90_000]
+    member = gzip_members.Member(pa.BufferReader(b"ab" + as_member(content) + b"cd"), 2)
+    assert (member.size(), member.end) == (len(content), 2 + len(as_member(content)))
+    for offset, length in [(draw.randrange(91_000), draw.randrange(900)) for _ in range(300)]:
+        assert member.read_at(length, offset) == content[offset : offset + length]
+
+
+def test_urls_that_are_very_long_or_end_like_a_version_line_come_back(spark, tmp_path, monkeypatch):
+    rows = [(1, "http://example.org/WARC/1.1", "a"), (2, "u" * (17 << 20), "bb"), (3, None, "")]
+    small_table(spark, rows, PAGES).coalesce(1).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_pages(spark, str(tmp_path))
+    assert tuples(found, "page_id", "payload_bytes") == [(1, 1), (2, 2), (3, 0)]
+
+    monkeypatch.setattr(queries, "write_warc", lambda *arguments: write_warc(*arguments) + 1)
+    with pytest.raises(OSError, match="4 records were written .* but 3 were read"):
+        queries.archived_pages(spark, str(tmp_path))
+
+
+def test_a_plain_reader_finds_every_page_in_the_archives(spark, tmp_path):
+    write_warc(spark.read.parquet(f"{sample_dir('sf0.001')}/pages.parquet"), str(tmp_path))
+    found = []
+    for file in tmp_path.glob("*.warc.gz"):
+        with gzip.open(file) as archive:
+            while archive.readline() == b"WARC/1.1\r\n":
+                lines = iter(archive.readline, b"\r\n")
+                headers = dict(line.decode().rstrip().split(": ", 1) for line in lines)
+                block = archive.read(int(headers["Content-Length"]))
+                assert archive.read(4) == b"\r\n\r\n"
+                found.append((headers["WARC-Record-ID"], block.split(b"\r\n\r\n", 1)[1].decode()))
+    pages = sample_rows("pages", "sf0.001")
+    assert sorted(found) == sorted((f"<urn:page:{page['page_id']}>", page["html"]) for page in pages)
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_every_scheme_of_s3_is_given_to_pyarrow_as_its_own(scheme):
+    assert arrow_uri(f"{scheme}://made-up/s3a://x") == "s3://made-up/s3a://x"
+    assert arrow_uri(f"hdfs://made-up/{scheme}://x") == f"hdfs://made-up/{scheme}://x"
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(small_table(spark, [], PAGES), str(tmp_path)) == 0
     assert salvage_warc(spark, str(tmp_path)).records.count() == 0
