@@ -6,15 +6,20 @@ After Babenko and Lempitsky, "The Inverted Multi-Index" (2012).
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from panelfolio.kernels.arrays import rows_by_key
 from panelfolio.llm.kernels.batches import padded_matrix, ranges
 from panelfolio.llm.kernels.matches import best_of, match_table
 
 CODEBOOK_PASSES = 12
 DISTANCE_ROWS = 2048
+# Two machines may round a summed distance differently.
+REACH_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: pa.ChunkedArray, width: int, centroids: int) -> "Quantiser":
         """Cluster the two halves of some vectors separately. The vectors must be in random order."""
-        units = _units(padded_matrix(sample, width))
+        units = _leading_units(sample, width)
         return cls(*(_codebook(half, centroids) for half in np.hsplit(units, [width // 2])))
 
     @property
@@ -40,14 +45,18 @@ class Quantiser:
         fronts, backs = self._halves(vectors)
         return _nearest(fronts, self.front) * len(self.back) + _nearest(backs, self.back)
 
+    def distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, the distances of its halves to all their centroids."""
+        for front, back in zip(*self._halves(vectors), strict=True):
+            yield _distances(front, self.front), _distances(back, self.back)
+
     def walks(self, vectors: pa.Array) -> Iterator[Iterator[int]]:
         """For each vector, all cells by the sum of its distances to their two centroids."""
-        for front, back in zip(*self._halves(vectors), strict=True):
-            yield pairs_by_sum(_distances(front, self.front), _distances(back, self.back))
+        return (pairs_by_sum(front, back) for front, back in self.distances(vectors))
 
     def _halves(self, vectors: pa.Array) -> list[np.ndarray]:
         middle, width = self.front.shape[1], self.front.shape[1] + self.back.shape[1]
-        return np.hsplit(_units(padded_matrix(vectors, width))[:, :width], [middle])
+        return np.hsplit(_leading_units(vectors, width), [middle])
 
 
 @dataclass(frozen=True)
@@ -62,10 +71,8 @@ class Layout:
         starts = np.cumsum(self.sizes) - self.sizes
         return (starts[cells] + hashes % self.sizes[cells]) // self.shard_rows
 
-    def visits(
-        self, walks: Iterator[Iterator[int]], budget: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each walk, the cells that hold its first ``budget`` entries, as sorted shards and cells."""
+    def visits(self, walks: Iterator[Iterator[int]], budget: int) -> Iterator[tuple[np.ndarray, int]]:
+        """For each walk, the shards that hold its first ``budget`` entries, and the cell where it stops."""
         sizes, ends = self.sizes.tolist(), np.cumsum(self.sizes)
         for walk in walks:
             cells, entries = [], 0
@@ -77,9 +84,7 @@ class Layout:
             cells = np.array(cells, np.int64)
             first = (ends[cells] - self.sizes[cells]) // self.shard_rows
             spanned = (ends[cells] - 1) // self.shard_rows - first + 1
-            shards = ranges(first, spanned)
-            order = np.argsort(shards, kind="stable")
-            yield shards[order], np.repeat(cells, spanned)[order]
+            yield np.unique(ranges(first, spanned)), cells[-1] if len(cells) else 0
 
     def entries_before(self, walk: Iterator[int], wanted: list[int]) -> list[int]:
         """How many entries a walk has passed when it comes to each of the wanted cells."""
@@ -107,37 +112,57 @@ def pairs_by_sum(front: np.ndarray, back: np.ndarray) -> Iterator[int]:
             heapq.heappush(heap, (front[i] + back[j + 1], i, j + 1))
 
 
-def rerank(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` largest cosines among the entries of its ``cells``, or all if it names none.
+def summed_distances(front: np.ndarray, back: np.ndarray, cells: np.ndarray | int) -> np.ndarray:
+    """The sums by which :func:`pairs_by_sum` orders these cells."""
+    return front.take(cells // len(back)).astype(np.float64) + back.take(cells % len(back))
+
+
+def rerank(entries: pa.Table, queries: pa.Table, k: int, quantiser: Quantiser | None = None) -> pa.Table:
+    """Matches that include each query's ``k`` largest cosines among the entries.
 
-    Single precision rules out what is clearly too far. The rest is scored row by row in double
-    precision, so that equal vectors tie exactly.
+    With a quantiser, only the entries count whose cells lie within a query's ``reach``. Vectors are taken
+    in groups of about one length, so that a very long one does not widen the others.
     """
-    if not len(entries) or not len(queries):
-        return match_table([], [], np.float64)
-    entries = entries.sort_by("cell")
-    ids, cells, query_ids = entries["id"].to_numpy(), entries["cell"].to_numpy(), queries["id"].to_numpy()
-    vectors = _rescaled(padded_matrix(entries["vector"], padded_matrix(queries["vector"]).shape[1]))
-    asked = _rescaled(padded_matrix(queries["vector"], vectors.shape[1]))
-    units, norms = _units(vectors), _norms(vectors)
-    rounding = 4 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
-    found = []
-    for number, (unit, norm) in enumerate(zip(_units(asked), _norms(asked), strict=True)):
-        if "cells" in queries.column_names:
-            visited = queries["cells"][number].values.to_numpy()
-            starts = cells.searchsorted(visited)
-            rows = ranges(starts, cells.searchsorted(visited, "right") - starts)
-        else:
-            rows = np.arange(len(ids))
-        rows = rows[ids[rows] != query_ids[number]]
+    pairs = product(_by_length(entries.sort_by("cell")), _by_length(queries))
+    found = [_rerank_alike(held, asking, k, quantiser) for held, asking in pairs]
+    return pa.concat_tables([match_table([], [], np.float64), *found])
+
+
+def _rerank_alike(entries: pa.Table, queries: pa.Table, k: int, quantiser: Quantiser | None) -> pa.Table:
+    """Single precision rules out what is clearly too far. Then equal vectors must tie exactly."""
+    ids, query_ids = entries["id"].to_numpy(), queries["id"].to_numpy()
+    cells, sizes = np.unique(entries["cell"].to_numpy(), return_counts=True)
+    vectors, asked = (_rescaled(padded_matrix(side["vector"])) for side in (entries, queries))
+    shared = min(vectors.shape[1], asked.shape[1])
+    units, norms = _units(vectors)[:, :shared], _norms(vectors)
+    rounding = 4 * (shared + 2) * np.finfo(np.float32).eps
+    distances, found = quantiser and quantiser.distances(queries["vector"]), []
+    for number, (unit, norm) in enumerate(zip(_units(asked)[:, :shared], _norms(asked), strict=True)):
+        wanted = ids != query_ids[number]
+        if quantiser:
+            reach = queries["reach"][number].as_py() + REACH_SLACK
+            wanted &= np.repeat(summed_distances(*next(distances), cells) <= reach, sizes)
+        rows = np.flatnonzero(wanted)
         if len(rows) > k:
             rough = units.take(rows, axis=0) @ unit
             rows = rows[rough >= np.partition(rough, -k)[-k] - rounding]
-        cosines = (vectors[rows] * asked[number]).sum(axis=1) / (norms[rows] * norm)
+        cosines = (vectors[rows, :shared] * asked[number, :shared]).sum(axis=1) / (norms[rows] * norm)
         found.append(best_of(ids[rows], cosines, k))
     return match_table(query_ids, found, np.float64)
 
 
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    _, magnitudes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy() - 1)
+    return [rows.take(alike) for _, alike in rows_by_key(magnitudes)]
+
+
+def _leading_units(vectors: pa.Array, width: int) -> np.ndarray:
+    """The directions of the vectors' first ``width`` components; zero where those are all zero."""
+    leading = padded_matrix(pc.list_slice(vectors, 0, max(width, 1)), width)[:, :width]
+    with np.errstate(invalid="ignore"):
+        return np.nan_to_num(_units(leading))
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Powers of two change no cosine, and keep the squares from overflowing or vanishing."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, initial=0, keepdims=True))

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through an inverted multi-index.
 
 The two halves of each unit vector are quantised separately, and the pair of centroids is its cell. A
-query walks the cells by summed distance until it has seen enough entries, travels to the shards that
-hold them, and has them reranked there on the original vectors.
+query walks the cells by summed distance until it has seen enough entries, and travels to the shards that
+hold them with just the distance at which it stopped. Each shard picks its cells by that, and reranks their
+entries on the original vectors.
 
 How many entries are enough depends on the data, so the index measures it: some of its own rows are
 searched by brute force, and their true neighbours tell the recall of every budget.
@@ -18,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfolio.kernels.arrays import to_lists
-from panelfolio.llm.kernels.cells import Layout, Quantiser, rerank
+from panelfolio.llm.kernels.cells import Layout, Quantiser, rerank, summed_distances
 from panelfolio.llm.vectors import (
     BLOCK_QUERIES,
     best_matches,
@@ -75,17 +75,18 @@ class MultiIndex:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 visits = layout.visits(quantiser.walks(batch["vector"]), budget)
-                for row, (shards, cells) in enumerate(visits):
-                    shards, counts = np.unique(shards, return_counts=True)
+                distances = quantiser.distances(batch["vector"])
+                for row, (shards, last_cell) in enumerate(visits):
+                    reach = np.full(len(shards), summed_distances(*next(distances), last_cell))
                     copies = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
-                    yield copies.append_column("cells", to_lists(cells, counts))
+                    yield copies.append_column("reach", pa.array(reach))
 
         @F.arrow_udf("bigint")
         def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
             return pa.array(layout.shards(cells.to_numpy(), hashes.to_numpy()))
 
         asked = _directions(queries, id_column, vector_column)
-        routed = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard bigint, cells array<bigint>")
+        routed = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard bigint, reach double")
         routed = materialize(routed, "routed-queries")
         # A shard is copied only as often as its own visitors need.
         blocks = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
@@ -93,7 +94,8 @@ class MultiIndex:
             join_lookup(side, blocks, ["shard"], parts_for(layout.sizes.sum(), layout.shard_rows), "id")
             for side in (self.entries.withColumn("shard", shard_of("cell", F.hash("id"))), routed)
         )
-        return best_matches(search_in_blocks(*sides, lambda held, block: rerank(held, block, k), "double"), k)
+        matches = search_in_blocks(*sides, lambda held, block: rerank(held, block, k, quantiser), "double")
+        return best_matches(matches, k)
 
 
 def build_multi_index(
@@ -111,11 +113,12 @@ def build_multi_index(
     recall of their ``probe_neighbours`` nearest.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or hold a null or
-    non-finite component. Shorter vectors count as filled up with zeros. Rows that share an id count
-    once, with the least of their vectors. Other columns are ignored, and an empty index finds nothing.
+    non-finite component. Shorter vectors count as filled up with zeros. Longer ones than the median are
+    placed by their leading components, and scored whole. Rows that share an id count once, with the least of
+    their vectors. Other columns are ignored, and an empty index finds nothing.
     """
     vectors = _directions(rows, id_column, vector_column)
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    count, width = vectors.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.5)).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     held_back = min(probes, len(sample) // 2)
     centroids = min(math.isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)

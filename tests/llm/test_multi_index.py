@@ -1,12 +1,14 @@
 """The inverted multi-index against brute force."""
 
 import math
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelfolio.llm import queries
-from panelfolio.llm.kernels.cells import Layout, pairs_by_sum
+from panelfolio.llm.kernels.cells import Layout, Quantiser, pairs_by_sum, rerank, summed_distances
 from panelfolio.llm.multi_index import build_multi_index
 from panelfolio.sources.tables import small_table
 from tests.llm.corpus import sample_rows, with_clashing_columns
@@ -40,9 +42,27 @@ def test_the_heap_gives_every_pair_in_order_of_its_sum():
 def test_a_crowded_cell_is_spread_over_shards_that_its_queries_all_visit():
     layout = Layout(np.array([10, 1000, 0, 10]), shard_rows=100)
     shards = layout.shards(np.ones(1000, int), np.arange(-500, 500))
-    ((visited, cells),) = layout.visits([iter([2, 1, 0, 3])], budget=5)
+    ((visited, last_cell),) = layout.visits([iter([2, 1, 0, 3])], budget=5)
     assert np.bincount(shards).max() == 100
-    assert visited.tolist() == sorted(set(shards)) and set(cells) == {1}
+    assert visited.tolist() == sorted(set(shards)) and last_cell == 1
+
+
+def test_a_shard_reranks_exactly_the_cells_that_the_heap_walked():
+    vectors = pa.array(np.random.default_rng(3).normal(size=(500, 8)).tolist())
+    quantiser = Quantiser.fit(vectors, 8, 6)
+    cells, walked = quantiser.cells(vectors), list(islice(next(quantiser.walks(vectors)), 9))
+    reach = summed_distances(*next(quantiser.distances(vectors)), walked[-1])
+    entries = pa.table({"id": range(500), "vector": vectors, "cell": cells})
+    found = rerank(entries, pa.table({"id": [-1], "vector": vectors[:1], "reach": [reach]}), 500, quantiser)
+    assert sorted(found["vec_id"].to_pylist()) == np.flatnonzero(np.isin(cells, walked)).tolist()
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    rows = [(0, [3.0] + [0.0] * 199_998 + [4.0]), *((key, [1.0, key - 1.0]) for key in range(1, 20_000))]
+    rows = small_table(spark, rows, EMBEDDINGS)
+    found = tuples(build_multi_index(rows).search(rows.where("vec_id < 2"), k=2))
+    assert [(row[0], row[2]) for row in found] == [(0, 1), (0, 2), (1, 2), (1, 0)]
+    assert found[0][3] == found[3][3] == 0.6
 
 
 def test_recall_on_the_sample_embeddings(spark):
