@@ -21,7 +21,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
 class ByteBpe:
-    """A tokenizer, from the contents of a ``tokenizer.json``. Its truncation and padding are not used."""
+    """A tokenizer, from the contents of a ``tokenizer.json``. Its truncation and padding are not used.
+
+    It works row by row, so repeated rows give equal results, an empty table none, and other columns stay.
+    """
 
     def __init__(self, description: Mapping):
         _require_plain_byte_level(description)

@@ -78,7 +78,7 @@ def format_chats(
 
     Null texts and roles are empty. Null turn numbers come last, and ties go by role, then text. Every
     row is a turn, also a repeated one, and the null ``conv_id`` is one conversation. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. A long text is never cut, so the turns of a part must fit in one row.
     """
     if turns_per_part < 1:
         raise ValueError("A part needs at least one turn")

@@ -21,8 +21,6 @@ from panelfolio.operators.ranking import count_ahead, number_rows
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Signs that prose has few of, and menus, tables and spam many.
-CLUTTER = r"[!#$%&*+<=>@^_|~]"
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
 
@@ -32,11 +30,6 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def prose_weight(text: Column | str) -> Column:
-    """A cheap quality weight: 1 without clutter, and a half at one sign in 50 bytes."""
-    return 1 / (1 + 50 * F.try_divide(F.regexp_count(text, F.lit(CLUTTER)), F.octet_length(text)))
-
-
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. ``sources`` has the ``target``, whole ``epochs`` and key ``cutoff`` of each."""
@@ -79,15 +72,16 @@ def plan_mix(
     weigh 0, or lists weights that the sources take in turn, by code point with null last. No source's
     target exceeds ``max_epochs`` times its size; the excess goes to the others by weight. What is taken
     misses a target by half a document at most. ``size`` defaults to :func:`word_count`, and ``quality``
-    to :func:`prose_weight`.
+    to equal weights; a classifier's score is a good one. It is computed again for the mixed documents.
 
     A null source is a source, and a null size is 0. A source of size 0 gives nothing. Documents whose
     quality is null, NaN or not positive come last. Keys depend on the id, the text and the seed alone,
-    so reruns agree, and repeated rows all count and share their fate. No rows give an empty mix.
+    so reruns agree. Repeated rows all count, and like any rows with equal keys share their fate. Texts of any
+    length count whole, other columns only pass through, and no rows give an empty mix.
     """
     if not (0 <= total_epochs < math.inf and max_epochs > 0):
         raise ValueError("total_epochs must be finite and not negative, and max_epochs positive")
-    quality = prose_weight("text") if quality is None else quality.cast("double")
+    quality = F.lit(1.0) if quality is None else quality.cast("double")
     size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     draw = -F.log(F.expr(hash_fraction(int(seed), "doc_id", "text")))
     key = draw / F.least(F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(1e-100)), F.lit(1e100))

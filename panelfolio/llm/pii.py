@@ -11,6 +11,7 @@ and their spans are mapped back through the edits. Whatever the untouched text s
 
 Matches of a kind are the leftmost and longest, and one that fails its check is not tried shorter. Both
 functions work row by row on texts of any length, so they need no shuffle and touch no other column.
+Repeated rows give equal results, and an empty table none.
 """
 
 import pyarrow as pa
@@ -22,6 +23,12 @@ from panelfolio.llm.kernels.identifiers import find_spans, may_hold_spans, redac
 from panelfolio.sources.tables import arrow_schema
 
 SPAN_FIELDS = "kind string, start int, end int, disguised boolean"
+# A long value that is assigned to a name for a secret, and the public formats of some keys.
+CREDENTIALS = (
+    r"""((?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? *[:=] *["']?|Bearer )"""
+    r"[\w+/=~-][\w+/=~.-]{14,}[\w+/=~-]|\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36,}"
+    r"|-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"
+)
 
 
 def personal_data(text: Column | str) -> Column:
@@ -40,14 +47,17 @@ def personal_data(text: Column | str) -> Column:
     return spans(text)
 
 
-def redacted(text: Column | str) -> Column:
+def redacted(text: Column | str, credentials: bool = False) -> Column:
     """The text with ``<EMAIL>``, ``<IP>``, ``<CARD>`` or ``<PHONE>`` for each span; null stays null.
 
-    Overlapping spans become one, of the first one's kind. All else stays as it is, disguised or not.
+    Overlapping spans become one, of the first one's kind. With ``credentials``, access tokens and keys
+    become ``<SECRET>`` as well. All else stays as it is, disguised or not.
     """
 
     @text_udf("string")
     def without_personal_data(texts: pa.Array) -> pa.Array:
+        if credentials:
+            texts = pc.replace_substring_regex(texts, CREDENTIALS, r"\1<SECRET>")
         suspect = may_hold_spans(texts)
         cleaned = pa.array([redact(one.as_py()) for one in texts.filter(suspect)], texts.type)
         return pc.replace_with_mask(texts, suspect, cleaned)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelfolio.llm import recipe
 from panelfolio.llm.bpe import ByteBpe
+from panelfolio.llm.chat import digest_chats, format_chats
 from panelfolio.llm.impact_index import build_impact_index
 from panelfolio.llm.kernels.identifiers import KINDS
 from panelfolio.llm.multi_index import build_multi_index
@@ -42,19 +43,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes of each document, beside its source's target."""
-    return recipe.standard_mix(read_table(spark, data_dir, "documents")).decisions()
+    """How many words the mix takes of each document, favouring good ones, beside its source's target."""
+    quality = recipe.standard_classifier(spark, data_dir).score()
+    return recipe.standard_mix(read_table(spark, data_dir, "documents"), quality).decisions()
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, then read the archives back and report what each page's record holds."""
     archives = output_dir or scratch_path(spark, "archives")
-    write_warc(read_table(spark, data_dir, "pages"), archives)
+    n_written = write_warc(read_table(spark, data_dir, "pages"), archives)
 
     def summary(payload: Column) -> Column:
         return F.struct(F.length(payload).cast("bigint").alias("bytes"), F.sha1(payload).alias("digest"))
 
-    return salvage_warc(spark, archives, summary).records.select(
+    records = salvage_warc(spark, archives, summary).records
+    if (n_read := records.count()) != n_written:
+        raise OSError(f"{n_written} records were written to {archives}, but {n_read} were read back")
+    return records.select(
         page_id_of("record_id").alias("page_id"),
         F.col("payload.bytes").alias("payload_bytes"),
         F.col("payload.digest").alias("payload_digest"),
@@ -84,6 +89,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations and any ``extra_turns``, and report what can be read back from each."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return digest_chats(format_chats(turns if extra_turns is None else turns.unionByName(extra_turns)))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
     trip = ByteBpe.load(vocabulary).round_trip("text", packed=True).alias("trip")

@@ -1,11 +1,12 @@
 """The standard choices for preparing a corpus, shared by the ready-made jobs and the pipeline."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.llm.filter_audit import audit_filters, with_later_copies
 from panelfolio.llm.mixing import WORD, Mix, plan_mix
 from panelfolio.llm.quality import QualityClassifier, fit_quality_classifier, is_held_out
+from panelfolio.sources.scratch import materialize
 from panelfolio.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -35,9 +36,16 @@ def standard_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier
     return fit_quality_classifier(read_table(spark, data_dir, "documents"), labels, [magnitude])
 
 
-def standard_mix(docs: DataFrame) -> Mix:
+def standard_mix(docs: DataFrame, quality: Column) -> Mix:
     """One and a half times the corpus, from sources that weigh 5, 2 and 1 in turn, none over twice."""
-    return plan_mix(docs, SOURCE_WEIGHTS, TOTAL_EPOCHS, MAX_EPOCHS)
+    return plan_mix(docs, SOURCE_WEIGHTS, TOTAL_EPOCHS, MAX_EPOCHS, quality)
+
+
+def mixed_documents(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
+    """The standard mix, weighted by a classifier. The rows are stored with their scores, which are dear."""
+    scored = materialize(docs.select(F.struct("*").alias("row"), classifier.score().alias("score")), "scored")
+    scored = scored.select("row.doc_id", "row.text", "row.source", "row", "score")
+    return standard_mix(scored, F.col("score")).documents().select("row.*")
 
 
 def standard_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Source targets and the documents chosen for them."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from panelfolio.llm import queries
 from panelfolio.llm.mixing import plan_mix
@@ -39,6 +41,23 @@ def test_the_sample_documents_meet_their_targets(spark):
         assert {row.copies for row in rows} <= {epochs, min(epochs + 1, 2)}
 
 
+def test_a_plain_sampler_with_the_classifier_s_scores_takes_the_same_documents(spark):
+    scores = dict(tuples(queries.quality_scores(spark, sample_dir("sf0.01")), "doc_id", "score"))
+    by_source, copies = defaultdict(list), {}
+    for row in sample_rows("documents"):
+        hashed = 42
+        for part in (bytes(4), row["doc_id"].to_bytes(8, "little"), row["text"].encode()):
+            hashed = xxh64_intdigest(part, hashed)
+        key = -math.log(((hashed >> 12) + 0.5) / 2**52) / scores[row["doc_id"]]
+        by_source[row["source"]].append((key, row["doc_id"], len(row["text"].encode().split())))
+    sizes = {source: sum(size for _, _, size in rows) for source, rows in by_source.items()}
+    for source, target in plain_targets(sizes, 1.5 * sum(sizes.values())).items():
+        epochs, rest = divmod(target, sizes[source])
+        for _, doc_id, size in sorted(by_source[source]):
+            copies[doc_id], rest = epochs + (size / 2 < rest), rest - size
+    assert dict(tuples(queries.source_mix(spark, sample_dir("sf0.01")), "doc_id", "copies")) == copies
+
+
 def test_the_fraction_is_the_prefix_of_the_keys_and_favours_quality(spark):
     docs = documents(spark, [(key, "one two", "hot" if key % 9 else "cold") for key in range(4500)])
     quality = F.when(F.col("doc_id") % 2 == 0, 4).otherwise(1)

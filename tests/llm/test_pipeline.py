@@ -28,6 +28,38 @@ def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     assert tuples(after["bpe"], "doc_id", "round_trips") == [(1, True), (1, True), (4, True)]
 
 
+def test_credentials_are_redacted_and_prose_about_them_is_not(spark):
+    # These keys are made up, and open nothing.
+    key, pem = "0123456789abcdef" * 2, "-----{} RSA PRIVATE KEY-----".format
+    texts = {
+        f'a TOKEN = "{key}"### b': 'a TOKEN = "<SECRET>"### b',
+        f"api_key: {key}. Bearer {key}.{key}": "api_key: <SECRET>. Bearer <SECRET>",
+        f"AKIA{'X' * 16}, ghp_{key}abcd": "<SECRET>, <SECRET>",
+        f"{pem('BEGIN')}\n{key}\n{pem('END')}": "<SECRET>",
+        "The secret: a token of thanks.": "The secret: a token of thanks.",
+        None: None,
+    }
+    docs = documents(spark, [(at, text, None) for at, text in enumerate(texts)])
+    scrubbed = corpus_pipeline.redact_personal_data(spark, docs, sample_dir("sf0.001"))
+    assert tuples(scrubbed, "doc_id", "text") == list(enumerate(texts.values()))
+
+
+def test_a_stopped_run_goes_on_after_its_last_stored_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(f"doc_id < {calls[-1] // 2}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path))
+    assert corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path)).count() == 50
+    assert calls == [200, 100, 100]
+
+
 def test_the_sample_documents(spark):
     rows = corpus_pipeline.run(spark, sample_dir("sf0.001")).collect()
     copies = Counter(row.doc_id for row in rows)

@@ -1,6 +1,8 @@
 """Every ready-made corpus job on stored tables that are empty, or hold nothing but nulls."""
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import ANY
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +25,7 @@ OF_NULLS = {
     queries.archived_pages: [(0, 0, EMPTY_SHA1, "response", None)],
     queries.document_shards: [(0, 1, 0, "rows", 0, 0, None)],
     queries.quality_scores: [(0, False, 0.5, 1)],
+    queries.formatted_chats: [(0, 1, hashlib.sha256(b"\n\n").hexdigest(), 0, EMPTY_SHA256, ANY)],
     queries.token_round_trip: [(0, 0, EMPTY_SHA256, EMPTY_SHA256)],
     queries.personal_data_spans: [(0, 0, 0, 0, 0, EMPTY_SHA256, "", 0)],
     corpus_pipeline.run: [],
@@ -31,7 +34,7 @@ OF_NULLS = {
 
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_empty_tables_and_rows_of_nulls(spark, tmp_path, n_rows):
-    for name in ("documents", "embeddings", "labels", "pages"):
+    for name in ("documents", "embeddings", "labels", "pages", "conversations"):
         fields = [*pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")]
         schema = pa.schema(fields + [pa.field(extra, pa.string()) for extra in CLASHING])
         table = pa.Table.from_pylist([{fields[0].name: 0}] * n_rows, schema)

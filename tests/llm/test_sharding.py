@@ -1,5 +1,6 @@
 """The ring against placing keys one by one."""
 
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -21,6 +22,8 @@ def test_the_sample_documents(spark):
     sizes = [(row["doc_id"], len(row["text"].encode()) + 1) for row in sample_rows("documents")]
     rows = tuples(found, "doc_id", "size", "shard", "slot")
     assert [row[:2] for row in rows] == sorted(sizes)
+    checksums = [(row["doc_id"], zlib.crc32(row["text"].encode())) for row in sample_rows("documents")]
+    assert tuples(found, "doc_id", "text_crc32") == sorted(checksums)
     assert_even_and_gapless([row[2:] for row in rows], 16)
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
