@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Every stage takes texts of any length whole, and gives no rows for
+none. Further columns, whatever their names, pass through all but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from panelfolio.llm import recipe
 from panelfolio.llm.bpe import ByteBpe
 from panelfolio.llm.pii import redacted
 from panelfolio.llm.simhash import drop_near_duplicates
-from panelfolio.sources.scratch import scratch_path, scratch_scope
-from panelfolio.sources.storage import write_table
+from panelfolio.sources.scratch import scratch_scope, shared_folder
+from panelfolio.sources.storage import Folder, TemporaryFolder, write_table
 from panelfolio.sources.tables import read_table
 
 
@@ -33,16 +34,21 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. All rows and nulls stay."""
-    return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data and credentials by placeholders, and count ``n_chars`` anew.
+
+    All rows stay, repeated ones too, and so do null and empty texts.
+    """
+    scrubbed = docs.withColumn("text", redacted("text", credentials=True))
+    return scrubbed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often as the mix takes it: not at all, once or twice, under its own id.
 
-    A null source is a source, a null text has no words, and repeated rows share their fate.
+    A row's chance of the fractional epoch follows its quality score. A null source is a source, a null text
+    has no words, and repeated rows share their fate.
     """
-    return recipe.standard_mix(docs).documents()
+    return recipe.mixed_documents(docs, recipe.standard_classifier(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +72,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored in the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result for the next.
+
+    With a ``work_dir`` the results stay there, and a run that was stopped goes on after the last stored one.
+    Otherwise they go to the shared folder, and each is freed once the next is stored.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        folder = Folder(spark, work_dir) if work_dir else TemporaryFolder(spark, shared_folder(spark))
+        path, finished = f"{folder.location}/{name}", f"_finished_{name}"
+        if folder.has(finished):
+            docs = spark.read.parquet(path)
+            continue
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), path)
+        folder.mark(finished)
+        if isinstance(previous, TemporaryFolder):
+            previous.remove()
+        previous = folder
     return docs
