@@ -129,8 +129,9 @@ class Snapshots:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """The keys and ``permno`` of each eligible security."""
-        return self._eligible.select(*self.keys, "permno")
+        """The keys and ``permno`` of each eligible security. They are stored if finding them shuffles."""
+        eligible = self.securities if self._panels.share_buckets else self._eligible
+        return eligible.select(*self.keys, "permno")
 
     @cached_property
     def prices(self) -> DataFrame:

@@ -19,7 +19,7 @@ from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.joins import join_by_month, join_lookup
 from panelfolio.operators.portfolio import align_benchmark, held_prices, market_returns, portfolio_returns
 from panelfolio.operators.snapshots import rebalance_snapshots
-from panelfolio.plans.panels import rebuild_panels
+from panelfolio.plans.panels import check_panel_keys, rebuild_panels
 from panelfolio.session import side_by_side
 from panelfolio.sources.instalments import Instalments
 from panelfolio.sources.scratch import materialize, scratch_path, scratch_scope
@@ -95,9 +95,10 @@ def backtest_from_raw(
     output_dir: str,
     cutoff: date | None = FULL_CUTOFF,
 ) -> Backtest:
-    """Clean, store, load and check both panels, then run :func:`backtest` on them."""
-    panels = rebuild_panels(raw_prices, raw_ratios, f"{output_dir}/panels", cutoff, check_keys=True)
-    return backtest(panels, strategy, schedule, output_dir)
+    """Clean, store and load both panels, then run :func:`backtest` on them while their keys are checked."""
+    panels = rebuild_panels(raw_prices, raw_ratios, f"{output_dir}/panels", cutoff)
+    run = partial(backtest, panels, strategy, schedule, output_dir)
+    return side_by_side(raw_prices.sparkSession, partial(check_panel_keys, panels), run)[1]
 
 
 def cluster_backtest(

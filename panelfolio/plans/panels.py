@@ -6,7 +6,6 @@ in order of date. Rows and lines that can't be used are quarantined beside each
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -197,16 +196,12 @@ def store_panels_from_files(
 
 
 def rebuild_panels(
-    raw_prices: DataFrame,
-    raw_ratios: DataFrame,
-    folder: str,
-    cutoff: date | None = FULL_CUTOFF,
-    check_keys: bool = False,
+    raw_prices: DataFrame, raw_ratios: DataFrame, folder: str, cutoff: date | None = FULL_CUTOFF
 ) -> Panels:
     """Store both panels in one folder, and load them."""
     paths = panel_paths(folder)
     store_panels(raw_prices, raw_ratios, *paths, cutoff)
-    return load_panels(raw_prices.sparkSession, *paths, check_keys)
+    return load_panels(raw_prices.sparkSession, *paths)
 
 
 def load_panels(
@@ -214,14 +209,18 @@ def load_panels(
 ) -> Panels:
     """Load the pair that was published last. Checking its keys reads them once, without a shuffle."""
     panels = PanelStore(spark, price_path, ratio_path).load()
-    if not check_keys:
-        return panels
-    price_dates, calendar = side_by_side(
-        spark,
-        partial(checked_calendar, panels.prices, price_path),
-        partial(checked_calendar, panels.ratios, ratio_path),
+    if check_keys:
+        check_panel_keys(panels)
+    return panels
+
+
+def check_panel_keys(panels: Panels) -> None:
+    """Fail unless each panel has each security once per month end."""
+    side_by_side(
+        panels.prices.sparkSession,
+        partial(checked_calendar, panels.prices, "the price panel"),
+        partial(checked_calendar, panels.ratios, "the ratio panel"),
     )
-    return replace(panels, price_dates=price_dates, calendar=calendar)
 
 
 def adopt_panels(prices: DataFrame, ratios: DataFrame) -> Panels:
