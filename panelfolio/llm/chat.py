@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.operators.joins import join_lookup
-from panelfolio.operators.ranking import number_rows
-from panelfolio.sources.scratch import materialize_and_measure
+from panelfolio.operators.ranking import count_ahead
+from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 TURNS_PER_PART = 512
+PART_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -65,28 +66,31 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    turns_per_part: int = TURNS_PER_PART,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
 
     Returns ``conv_id``, ``part``, ``n_parts``, ``text``, ``loss_spans`` and ``continued_role``. Each span
     has the ``start`` and exclusive ``end``, in code points, of one text of the trained role.
 
-    A row holds ``turns_per_part`` turns at most, however they are numbered, so that no task collects all
-    of an endless conversation. Its parts, counted from 0, make up the same text whatever their size.
-    ``continued_role`` is set where a part begins inside a message.
+    A row holds ``turns_per_part`` turns at most, however they are numbered, and all but its first have under
+    ``part_bytes`` together. So no task collects all of an endless conversation. Its parts, counted from 0,
+    make up the same text whatever their size. ``continued_role`` is set where a part begins inside a message.
 
     Null texts and roles are empty. Null turn numbers come last, and ties go by role, then text. Every
     row is a turn, also a repeated one, and the null ``conv_id`` is one conversation. Other columns are
-    ignored, and no rows give no rows. A long text is never cut, so the turns of a part must fit in one row.
+    ignored, and no rows give no rows. A long text is never cut, so each turn must fit in one row.
     """
-    if turns_per_part < 1:
-        raise ValueError("A part needs at least one turn")
+    if min(turns_per_part, part_bytes) < 1:
+        raise ValueError("A part needs room for at least one turn and one byte")
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("chat"), number.alias("turn"), role, text)
     return (
-        _parts(rows, turns_per_part)
+        _parts(rows.withColumn("seats", _seats(turns_per_part, part_bytes)), turns_per_part)
         .withColumn("messages", _merge_neighbours(F.col("turns")))
         .withColumn("pieces", _pieces(template))
         .select(
@@ -151,9 +155,15 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
     )
 
 
+def _seats(size: int, part_bytes: int) -> Column:
+    """How many of a part's ``size`` seats a turn takes: its share of the bytes, from one seat to all."""
+    n_bytes = "bigint(octet_length(role)) + octet_length(text)"
+    return F.expr(f"least(greatest(ceil(({n_bytes}) * {size:d} / {part_bytes:d}), 1), {size:d})")
+
+
 def _parts(rows: DataFrame, size: int) -> DataFrame:
     """The sorted ``turns`` of each part. Those of a conversation that fits one are shuffled only once."""
-    long = rows.groupBy("chat").count().where(F.col("count") > size)
+    long = rows.groupBy("chat").agg(F.sum("seats").alias("count")).where(F.col("count") > size)
     long, (n_long,) = materialize_and_measure(long, "long-chats", F.count("*"))
     if not n_long:
         return _whole_chats(rows)
@@ -169,16 +179,18 @@ def _whole_chats(rows: DataFrame) -> DataFrame:
 
 
 def _cut_chats(rows: DataFrame, size: int) -> DataFrame:
-    """Parts of ``size`` turns, with whether their first and last messages reach into their neighbours."""
-    placed = number_rows(rows, ["chat"], ["turn", "role", "text", "origin"]).selectExpr(
-        "*", f"(place - 1) DIV {size:d} AS part", f"(place - 1) % {size:d} AS seat"
-    )
-    before = placed.where(F.col("seat") == size - 1).selectExpr("chat", "part + 1 AS part", "role AS before")
-    after = placed.where("seat = 0").selectExpr("chat", "part - 1 AS part", "role AS after")
+    """Parts of ``size`` seats, with whether their first and last messages reach into their neighbours.
+
+    A turn goes to the part in which its last seat is.
+    """
+    placed = count_ahead(rows, ["chat"], ["turn", "role", "text", "origin"], "seats")
+    grouped = placed.groupBy("chat", F.expr(f"(ahead + seats - 1) DIV {size:d}").alias("part"))
+    parts = grouped.agg(_sorted_turns(), F.ceil(F.max("group_size") / size).alias("n_parts"))
+    parts = materialize(parts, "chat-parts")
+    before = parts.selectExpr("chat", "part + 1 AS part", "element_at(turns.role, -1) AS before")
+    after = parts.selectExpr("chat", "part - 1 AS part", "element_at(turns.role, 1) AS after")
     return (
-        placed.groupBy("chat", "part")
-        .agg(_sorted_turns(), F.ceil(F.max("group_size") / size).alias("n_parts"))
-        .join(before, ["chat", "part"], "left")
+        parts.join(before, ["chat", "part"], "left")
         .join(after, ["chat", "part"], "left")
         .withColumn("continued_role", F.expr("IF(before = turns[0].role, before, NULL)"))
         .withColumn("goes_on", F.expr("after = element_at(turns, -1).role"))

@@ -78,6 +78,20 @@ def test_parts_are_bounded_however_the_turns_are_numbered(spark):
     assert tuples(digest_chats(formatted), *DIGESTS) == plain_digests(rows)
 
 
+def test_a_few_long_turns_are_spread_over_parts_of_bounded_bytes(spark):
+    draw = random.Random(1)
+    lengths = [draw.choice([0, 3, 90, 400, 2600]) for _ in range(60)]
+    rows = [(1, at, draw.choice(["user", "assistant"]), "é" * length) for at, length in enumerate(lengths)]
+    turns = small_table(spark, rows, TURNS)
+    formatted = format_chats(turns, part_bytes=1000)
+    parts = formatted.withColumn("turns", read_turns()).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(at, len(parts)) for at in range(len(parts))]
+    assert all(sum(len((role + text).encode()) for role, text in row.turns[1:]) < 1000 for row in parts)
+    assert 1 < len(parts) < len(rows)
+    assert "".join(row.text for row in parts) == format_chats(turns).first().text
+    assert tuples(digest_chats(formatted), *DIGESTS) == plain_digests(rows)
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "x" * 1_000_000
     rows = [(None, None, "user", "last"), (None, 0, None, None), (None, 1, "user", "b")]
