@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.llm.kernels.matches import match_table
@@ -75,19 +75,33 @@ def build_impact_index(
     component. Shorter vectors count as filled up with zeros, so empty and zero ones score 0.
     Components and scores beyond 64 bits stop at the nearest value that fits. Rows that share an id count
     once, with the least of their vectors. Other columns are ignored, and an empty index finds nothing.
+
+    The vectors of a shard differ in length by less than a factor of two, so a very long one widens no others.
     """
 
     def build(members: pa.Table) -> pa.Table:
         return Shard.build(members).to_row().append_column("shard", members["shard"][:1])
 
     vectors = _integer_vectors(rows, id_column, vector_column, scale)
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_shards = parts_for(count * (width or 1), shard_components)
-    dealt = vectors.withColumn("shard", one_of(n_shards)).groupBy("shard")
+    shard, n_shards = _plan_shards(vectors, shard_components)
+    dealt = vectors.withColumn("shard", shard).groupBy("shard")
     shards = dealt.applyInArrow(build, f"{SHARD_SCHEMA}, shard bigint")
     return ImpactIndex(materialize(shards, "impact-index"), n_shards, scale)
 
 
+def _plan_shards(vectors: DataFrame, shard_components: int) -> tuple[Column, int]:
+    """Each row's shard, and their number. Each of the 31 doublings of length has shards of its own."""
+    width = F.greatest(F.size("vector"), F.lit(1))
+    doublings = F.length(F.bin(width))
+    classes = vectors.groupBy(doublings).agg(F.count("*"), F.max(width)).collect()
+    shard, n_shards = F.lit(0).cast("bigint"), 0
+    for doubling, count, widest in sorted(classes):
+        n_own = min(parts_for(count * widest, shard_components), count)
+        shard = F.when(doublings == doubling, n_shards + one_of(n_own)).otherwise(shard)
+        n_shards += n_own
+    return shard, max(n_shards, 1)
+
+
 def _integer_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
     scaled = F.transform("vector", lambda value: F.floor(value.cast("double") * scale))
     return one_per_id(finite_vectors(rows, id_column, vector_column)).withColumn("vector", scaled)

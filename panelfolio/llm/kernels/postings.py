@@ -81,9 +81,11 @@ class Shard:
         """Each query's ``k`` highest inner products with the rows of other ids."""
         width = self.vectors.shape[1]
         query_ids, found = queries["id"].to_numpy(), []
-        for query_id, query in zip(query_ids, padded_matrix(queries["vector"], width), strict=True):
-            rows = self.possible_members(query[:width], np.flatnonzero(self.ids != query_id), k)
-            found.append(best_of(self.ids[rows], self._exact(rows, query[:width]), k))
+        for query_id, vector in zip(query_ids, queries["vector"], strict=True):
+            query, given = np.zeros(width, np.int64), vector.values[:width].to_numpy()
+            query[: len(given)] = given
+            rows = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
+            found.append(best_of(self.ids[rows], self._exact(rows, query), k))
         return match_table(query_ids, found, np.int64)
 
     def possible_members(self, query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:

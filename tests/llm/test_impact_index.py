@@ -84,6 +84,17 @@ def test_an_id_on_most_rows_is_indexed_once_with_its_least_vector(spark):
     assert found == [(0, 1, 1, 3), (0, 2, 2, 0), (1, 1, 2, 4), (1, 2, 0, 3)]
 
 
+def test_one_very_long_vector_widens_no_others(spark):
+    random = np.random.default_rng(2)
+    vectors = [random.integers(-9, 10, 100_000).tolist(), *random.integers(-9, 10, (500, 6)).tolist()]
+    rows = small_table(spark, enumerate(vectors), EMBEDDINGS)
+    index = build_impact_index(rows, scale=1)
+    assert tuples(index.shards.selectExpr("size(components)")) == [(3000,), (100_000,)]
+    found = tuples(index.search(rows.where("vec_id % 100 = 0"), k=3))
+    expected = ((query, brute_force(vectors, query, 3)) for query in range(0, 501, 100))
+    assert found == [(query, rank, *match) for query, best in expected for rank, match in enumerate(best, 1)]
+
+
 def test_an_empty_index_finds_nothing(spark):
     rows = small_table(spark, [(1, [1.0, 2.0])], EMBEDDINGS)
     assert tuples(build_impact_index(rows.limit(0)).search(rows)) == []
