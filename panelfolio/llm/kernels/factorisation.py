@@ -1,6 +1,7 @@
 """A second-order factorisation machine for yes-or-no labels (Rendle, 2010)."""
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,9 @@ WEIGHT_DECAY, FACTOR_DECAY = 0.0005, 0.01
 # Keeps the first steps of a rare word small, so that it can't learn one document's label.
 INITIAL_SQUARES = 0.01
 
+# At least one row, and the label of each.
+Examples = tuple[SparseRows, np.ndarray]
+
 
 @dataclass(frozen=True)
 class FactorisationMachine:
@@ -28,20 +32,30 @@ class FactorisationMachine:
     @classmethod
     def fit(cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int) -> "FactorisationMachine":
         """Minimise the logistic loss with AdaGrad. Without examples, every score is one half."""
+        return cls.fit_in_parts(lambda: [(rows, labels)] if len(labels) else [], n_features, rank)
+
+    @classmethod
+    def fit_in_parts(
+        cls, read: Callable[[], Iterable[Examples]], n_features: int, rank: int
+    ) -> "FactorisationMachine":
+        """Like :meth:`fit`, holding one part of the examples at a time. Each epoch calls ``read`` anew."""
+        is_seen, n_rows, n_good, n_batches = np.zeros(n_features, bool), 0, 0, 0
+        for rows, labels in read():
+            is_seen[rows.features] = True
+            n_rows, n_good = n_rows + len(labels), n_good + labels.sum()
+            n_batches += math.ceil(len(labels) / BATCH_ROWS)
         random = np.random.default_rng(0)
         table = np.zeros((n_features, 1 + rank), np.float32)
-        odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-        model = cls(math.log(odds), table[:, 0], table[:, 1:])
-        if not len(labels):
+        model = cls(math.log((n_good + 1) / (n_rows - n_good + 1)), table[:, 0], table[:, 1:])
+        if not n_rows:
             return model
-        seen = np.flatnonzero(np.bincount(rows.features))
-        model.factors[seen] = random.normal(0, 0.01, (len(seen), rank))
+        model.factors[is_seen] = random.normal(0, 0.01, (is_seen.sum(), rank))
         squares = np.full_like(table, INITIAL_SQUARES)
         rates = np.array([WEIGHT_RATE] + [FACTOR_RATE] * rank)
         decays = np.array([WEIGHT_DECAY] + [FACTOR_DECAY] * rank)
-        n_batches = math.ceil(len(labels) / BATCH_ROWS)
-        for _ in range(max(EPOCHS, math.ceil(LEAST_STEPS / n_batches))):
-            for batch in np.array_split(random.permutation(len(labels)), n_batches):
+        n_epochs = max(EPOCHS, math.ceil(LEAST_STEPS / n_batches))
+        for rows, labels in (part for _ in range(n_epochs) for part in read()):
+            for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / BATCH_ROWS)):
                 touched, gradient = model.gradient(rows.take(batch), labels[batch])
                 gradient += decays * table[touched]
                 squares[touched] += gradient**2

@@ -4,8 +4,9 @@ It is fitted on a bounded sample of labelled documents. The model has a fixed si
 default, and scoring is one pass over the whole texts without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from panelfolio.kernels.arrays import to_lists
 from panelfolio.llm.batching import limit_batch_bytes, text_udf
-from panelfolio.llm.kernels.batches import text_runs
-from panelfolio.llm.kernels.factorisation import FactorisationMachine
+from panelfolio.llm.kernels.batches import even_runs, text_runs
+from panelfolio.llm.kernels.factorisation import Examples, FactorisationMachine
 from panelfolio.llm.kernels.text_features import SparseRows, feature_count, featurise
 from panelfolio.operators.ranking import top_rows
+from panelfolio.sources.scratch import materialize, scratch_scope
 
 FOLDS = 5
 KEEP_FROM = 0.3
@@ -65,12 +67,13 @@ def fit_quality_classifier(
     max_examples: int = 16_384,
     word_buckets: int = 1 << 14,
     rank: int = 8,
+    part_features: int = 1 << 23,
 ) -> QualityClassifier:
     """Learn ``labels.quality`` from the ``text`` of the documents with the same ``doc_id``.
 
-    At most ``max_examples`` labelled documents are drawn, by a hash of their id. Each is collected as
-    a few more features than ``word_buckets`` at most. ``metadata`` are expressions over ``docs``,
-    whose values count as categories.
+    At most ``max_examples`` labelled documents are drawn, by a hash of their id. However long its text,
+    each has a few more features than ``word_buckets`` at most, and the fit fetches about ``part_features``
+    of them at a time. ``metadata`` are expressions over ``docs``, whose values count as categories.
 
     Labels other than 0 and 1 are ignored, as are null ids. An id with both labels is bad, and one with
     several rows is one example. Without examples every score is 0.5. Other columns are ignored.
@@ -92,16 +95,28 @@ def fit_quality_classifier(
     )
     texts = docs.select("doc_id", "text", _tags(metadata).alias("tags")).join(F.broadcast(drawn), "doc_id")
     examples = texts.mapInArrow(examples_of, EXAMPLE_SCHEMA)
-    examples = top_rows(examples, ["draw"], [F.xxhash64("features", "values")], 1).toArrow().sort_by("draw")
-    rows = SparseRows(
-        pc.list_flatten(examples["features"]).to_numpy(),
-        pc.list_flatten(examples["values"]).to_numpy(),
-        pc.list_value_length(examples["features"]).to_numpy(),
-    )
-    machine = FactorisationMachine.fit(rows, examples["label"].to_numpy(), feature_count(word_buckets), rank)
+    with scratch_scope(docs.sparkSession):
+        examples = top_rows(examples, ["draw"], [F.xxhash64("features", "values")], 1)
+        read = _part_reader(examples, part_features)
+        machine = FactorisationMachine.fit_in_parts(read, feature_count(word_buckets), rank)
     return QualityClassifier(machine, word_buckets, metadata)
 
 
+def _part_reader(examples: DataFrame, part_features: int) -> Callable[[], Iterator[Examples]]:
+    """Store the examples, to be fetched part by part in the order of their draws. The last part is kept."""
+    stored = materialize(examples.withColumn("size", F.size("features")), "examples")
+    listing = stored.select("draw", "size").toArrow().sort_by("draw")
+    draws, runs = listing["draw"].to_pylist(), list(even_runs(listing["size"].to_numpy(), part_features))
+
+    @lru_cache(maxsize=1)
+    def fetch(first: int, last: int) -> Examples:
+        part = stored.where(F.col("draw").between(first, last)).toArrow().sort_by("draw")
+        features, values = (pc.list_flatten(part[name]).to_numpy() for name in ("features", "values"))
+        return SparseRows(features, values, part["size"].to_numpy()), part["label"].to_numpy()
+
+    return lambda: (fetch(draws[run.start], draws[run.stop - 1]) for run in runs)
+
+
 def _tags(metadata: Sequence[Column]) -> Column:
     hashes = [F.hash(F.lit(place), value) for place, value in enumerate(metadata)]
     return F.array(*hashes).cast("array<int>")

@@ -1,15 +1,17 @@
 """The factorisation machine's arithmetic, and its accuracy on held-out labels."""
 
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelfolio.llm import queries
+from panelfolio.llm import queries, recipe
 from panelfolio.llm.kernels.factorisation import FactorisationMachine
-from panelfolio.llm.kernels.text_features import SparseRows
+from panelfolio.llm.kernels.text_features import SparseRows, feature_count, featurise
 from panelfolio.llm.quality import fit_quality_classifier, is_held_out
 from panelfolio.sources.tables import read_table, small_table
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
@@ -54,6 +56,40 @@ def test_held_out_accuracy(sample_scores):
         assert verdicts.count(label) >= 0.9 * len(verdicts) > 0
 
 
+def test_the_job_scores_as_the_sum_over_all_pairs_of_features_does(spark, sample_scores):
+    classifier = recipe.standard_classifier(spark, sample_dir("sf0.01"))
+    machine, n_buckets, first_word = classifier.machine, classifier.word_buckets, feature_count(0)
+    docs = read_table(spark, sample_dir("sf0.01"), "documents")
+    for key, text, tag in docs.selectExpr("doc_id", "text", "hash(0, floor(log2(n_chars)))").collect():
+        row = featurise(pa.array([text], pa.string()), pa.array([[tag]]), n_buckets)
+        entries = {at: x for at, x in zip(row.features, row.values.tolist(), strict=True) if at < first_word}
+        words = Counter(zlib.crc32(word) % n_buckets for word in (text or "").encode().lower().split())
+        entries |= {first_word + bucket: (count / words.total()) ** 0.5 for bucket, count in words.items()}
+        factors, values = machine.factors[list(entries)].astype(float), np.array(list(entries.values()))
+        pairs = np.triu(factors @ factors.T * np.outer(values, values), 1)
+        logit = machine.bias + machine.weights[list(entries)] @ values + pairs.sum()
+        assert sample_scores[key].score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-6)
+        assert sample_scores[key].predicted == (sample_scores[key].score >= 0.3)
+
+
+def test_a_fit_in_small_parts_sees_every_example_and_is_as_accurate(spark, monkeypatch):
+    fit, sizes = FactorisationMachine.fit_in_parts, []
+
+    def measuring_fit(read, *shape):
+        parts = list(read())
+        sizes.extend((len(labels), len(rows.features) - rows.lengths[-1]) for rows, labels in parts)
+        return fit(lambda: parts, *shape)
+
+    monkeypatch.setattr(FactorisationMachine, "fit_in_parts", measuring_fit)
+    docs, labels = (read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
+    held_out = is_held_out(F.col("doc_id"))
+    classifier = fit_quality_classifier(docs, labels.where(~held_out), part_features=20_000)
+    assert len(sizes) > 2 and all(before_last < 20_000 for _, before_last in sizes)
+    assert sum(n_rows for n_rows, _ in sizes) == labels.where(~held_out).count()
+    is_right = (classifier.score() >= 0.3) == (F.col("quality") == 1)
+    assert np.mean(tuples(docs.join(labels.where(held_out), "doc_id").select(is_right))) >= 0.9
+
+
 def test_held_out_labels_language_source_and_row_order_change_no_score(spark, tmp_path, sample_scores):
     docs, labels = (read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
