@@ -10,6 +10,8 @@ from panelfolio.operators.joins import BROADCAST_ROWS
 def join_verdicts(
     rows: DataFrame, verdicts: DataFrame, on: Sequence[str], size: int, how: str
 ) -> DataFrame:
-    """Join wide rows by their ids to ``size`` narrow ones, without moving them if those are few."""
-    hint = "broadcast" if size <= BROADCAST_ROWS else "shuffle_hash"
-    return rows.join(verdicts.hint(hint), list(on), how)
+    """Join wide rows by their ids to ``size`` narrow ones, without moving them if those are few.
+
+    Beyond that, Spark chooses the join from the sizes that it measures, so a large side can spill.
+    """
+    return rows.join(verdicts.hint("broadcast") if size <= BROADCAST_ROWS else verdicts, list(on), how)
