@@ -140,7 +140,7 @@ def merge_cheapest(means: np.ndarray, sizes: np.ndarray, n_clusters: int) -> np.
     """
     means, sizes = means[sizes > 0], sizes[sizes > 0].astype(float)
     while (excess := len(means) - n_clusters) > 0:
-        costs = _squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
+        costs = squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
         np.fill_diagonal(costs, np.inf)
         partners = costs.argmin(axis=1)
         kept = costs.min(axis=1).argsort(kind="stable")[:excess]
@@ -160,7 +160,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     line = line[order]
     # The quick forms cannot tell centres apart that are very close.
     is_close = (line[1:] - line[:-1]).min(initial=1.0) < 1e-6
-    is_close = is_close and np.count_nonzero(_squared_distances(centres, centres) < 1e-12) > len(centres)
+    is_close = is_close and np.count_nonzero(squared_distances(centres, centres) < 1e-12) > len(centres)
     if points.shape[1] == 1 and not is_close:
         return order[((line[1:] + line[:-1]) / 2).searchsorted(points[:, 0])]
     weights, lengths = -2 * centres.T, squared_lengths(centres)
@@ -168,7 +168,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for start in range(0, len(points), BLOCK_POINTS):
         block = points[start : start + BLOCK_POINTS]
         if is_close:
-            gaps = _squared_distances(block, centres)
+            gaps = squared_distances(block, centres)
         else:
             gaps = block @ weights
             gaps += lengths
@@ -181,7 +181,8 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point to each of the others, without the cancellation of a matrix product."""
     distances = np.zeros((len(points), len(others)))
     for here, there in zip(points.T, others.T, strict=True):
         distances += np.subtract.outer(here, there) ** 2

@@ -5,8 +5,8 @@ its group), ``history`` (an int) and ``features``. A ``Fit`` clusters those poin
 have enough history, so trials with different lookbacks share one copy of the points.
 
 A fit is a series of passes over all its points, the same at every size. The points are counted first.
-Fits of at most ``task_points`` make their passes inside a task, all in one Spark job. For larger ones
-each pass is a Spark job, which they share, and which reads the points where they lie. Only models leave
+Fits of at most ``task_points`` make their passes inside a task, all in one Spark job. Larger ones
+share each pass over stored blocks of points, whose stored labels spare most distances. Only models leave
 the executors. They take a few kilobytes per month and fit, whatever the number of securities.
 """
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
 from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit
-from panelfolio.kernels.components import Projection, Spread
-from panelfolio.kernels.kmeans import Answer, Draw, Points, Tally
+from panelfolio.kernels.components import Spread
 from panelfolio.operators.features import measure_spreads
 from panelfolio.operators.joins import join_lookup
-from panelfolio.operators.reduction import reduce_batches
+from panelfolio.operators.point_blocks import PointBlocks, PointSet
+from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.tables import arrow_schema, small_table
 
 TASK_POINTS = 100_000
@@ -181,44 +181,17 @@ def _fit_in_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple
 
 
 def _fit_across_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple[int, int, ClusterModel]]:
-    """Answer the next pass of every unfinished fit with one Spark job, until none is left."""
+    """Project the points once per lookback, and make the fits' passes together over the stored scores."""
     if not tasks:
         return
-    spreads = measure_spreads(_points_by_task(points, tasks), "task")
-    fits = [
-        (task.group, slot, fit, spreads[number].projection(fit.variance))
-        for number, task in enumerate(tasks)
-        for slot, fit in task.fits.items()
-    ]
-    plans = [fit.passes(projection) for _, _, fit, projection in fits]
-    answers = dict.fromkeys(range(len(fits)))
-    while answers:
-        passes = {}
-        for number, answer in answers.items():
-            try:
-                passes[number] = plans[number].send(answer)
-            except StopIteration as end:
-                group, slot, fit, projection = fits[number]
-                yield group, slot, fit.model(projection, *end.value)
-        answers = _answer(points, fits, passes) if passes else {}
-
-
-def _answer(
-    points: DataFrame, fits: Sequence[tuple[int, int, Fit, Projection]], passes: Mapping[int, Draw | Tally]
-) -> dict[int, Answer]:
-    asking = defaultdict(list)
-    for number in passes:
-        group, _, fit, projection = fits[number]
-        asking[group].append((number, fit.min_history, projection))
-
-    def answer_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, Answer]]:
-        ids, history = batch["point_id"].to_numpy(), batch["history"].to_numpy()
-        matrix = to_matrix(batch["features"])
-        for group, rows in rows_by_key(batch["group"].to_numpy()):
-            for number, min_history, projection in asking[group]:
-                members = rows[history[rows] >= min_history]
-                yield number, passes[number].run(Points(projection.scores(matrix[members]), ids[members]))
-
-    wanted = points.where(F.col("group").isin(list(asking)))
-    wanted = wanted.selectExpr("group", "bigint(point_id) AS point_id", "history", "features")
-    return reduce_batches(wanted, answer_batch, lambda number, parts: passes[number].combine(parts))
+    members = _points_by_task(points, tasks)
+    spreads = measure_spreads(members, "task")
+    fits, sets = [], [PointSet(task.n_points, {}) for task in tasks]
+    for number, task in enumerate(tasks):
+        for slot, fit in task.fits.items():
+            projection = sets[number].projections[len(fits)] = spreads[number].projection(fit.variance)
+            fits.append((task.group, slot, fit, projection))
+    with scratch_scope(points.sparkSession):
+        ends = PointBlocks(members, sets).run([fit.passes(projection) for _, _, fit, projection in fits])
+    for (group, slot, fit, projection), end in zip(fits, ends, strict=True):
+        yield group, slot, fit.model(projection, *end)

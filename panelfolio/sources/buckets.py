@@ -1,4 +1,4 @@
-"""Parquet tables in buckets of securities, which windows and matches by security read without a shuffle.
+"""Parquet tables in buckets of a key, by default the security. Windows and joins on it need no shuffle.
 
 Spark takes the buckets of a table from its catalogue. So a table is entered there, as an external one with a
 name of its own, for just as long as it takes to write it or to open it.
@@ -8,6 +8,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,34 +23,44 @@ MAX_BUCKETS = 100_000
 FILE_ROWS = 1_000_000
 
 
+class Bucketing(NamedTuple):
+    """The column that decides a row's bucket, and the order within one."""
+
+    key: str
+    order: tuple[str, ...]
+
+
+# Each file of a bucket holds its own range of dates, so a date filter skips the others.
+BY_SECURITY = Bucketing("permno", ("date", "permno"))
+
+
 def bucket_count(spark: SparkSession, n_rows: int) -> int:
     """How many buckets suit a table of about this many rows."""
     to_use_all_cores = min(math.ceil(n_rows / LEAST_BUCKET_ROWS), spark.sparkContext.defaultParallelism)
     return min(max(math.ceil(n_rows / BUCKET_ROWS), to_use_all_cores, 1), MAX_BUCKETS)
 
 
-def in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """One task per bucket. Work by security on these rows shares the shuffle with writing them."""
-    return rows.repartition(n_buckets, "permno")
-
+def in_buckets(rows: DataFrame, n_buckets: int, by: Bucketing = BY_SECURITY) -> DataFrame:
+    """One task per bucket. Work by key on these rows shares the shuffle with writing them."""
+    return rows.repartition(n_buckets, by.key)
 
-def write_buckets(rows: DataFrame, path: str, n_buckets: int) -> None:
-    """Overwrite a table with rows that are :func:`in_buckets`.
 
-    Each file of a bucket holds its own range of dates, so a date filter skips the others.
-    """
-    writer = rows.write.bucketBy(n_buckets, "permno").sortBy("date", "permno")
+def write_buckets(rows: DataFrame, path: str, n_buckets: int, by: Bucketing = BY_SECURITY) -> None:
+    """Overwrite a table with rows that are :func:`in_buckets`."""
+    writer = rows.write.bucketBy(n_buckets, by.key).sortBy(*by.order)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=path, maxRecordsPerFile=FILE_ROWS)
 
 
-def read_buckets(spark: SparkSession, path: str, schema: StructType, n_buckets: int) -> DataFrame:
+def read_buckets(
+    spark: SparkSession, path: str, schema: StructType, n_buckets: int, by: Bucketing = BY_SECURITY
+) -> DataFrame:
     """A scan of the files that are at ``path`` now, which knows their buckets."""
     columns = schema_text({field.name: field.dataType.simpleString() for field in schema})
     with _passing_name(spark) as name:
         spark.sql(
-            f"""CREATE TABLE {name} ({columns}) USING parquet
-                CLUSTERED BY (permno) SORTED BY (date, permno) INTO {n_buckets} BUCKETS LOCATION :path""",
+            f"""CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by.key})
+                SORTED BY ({", ".join(by.order)}) INTO {n_buckets} BUCKETS LOCATION :path""",
             {"path": path},
         )
         return spark.table(name)
