@@ -6,6 +6,7 @@ is stepped over.
 
 import json
 from bisect import bisect_left
+from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 from datetime import date
@@ -45,11 +46,17 @@ class Calendar:
         return Calendar({day for end in numbers for day in self.dates[max(end - count, 0) : end]})
 
     def holds(self, day: str) -> Column:
-        """Whether a day is one of the dates. Naming their range lets a scan skip what is outside."""
+        """Whether a day is one of the dates, in terms that let a scan skip the others.
+
+        It names their range, and either the dates or the months that they lack, whichever are fewer.
+        """
         if not self.dates:
             return F.lit(False)
-        in_range = F.expr(f"{day} >= DATE '{self.dates[0]}' AND {day} <= DATE '{self.dates[-1]}'")
-        return in_range & (self.step(day, 0) == F.expr(day))
+        in_range = f"{day} >= DATE '{self.dates[0]}' AND {day} <= DATE '{self.dates[-1]}'"
+        if len(self.dates) <= len(self._gaps):
+            return F.expr(f"{in_range} AND {day} IN ({_literals(self.dates)})")
+        in_no_gap = f"{day} NOT IN ({_literals(self._gaps)})" if self._gaps else "true"
+        return F.expr(f"{in_range} AND {day} = last_day({day}) AND {in_no_gap}")
 
     def date_at(self, number: str) -> Column:
         """The date with this number; null if there is none."""
@@ -76,14 +83,29 @@ class Calendar:
     def _dates(self) -> str:
         return _constant_array([day.isoformat() for day in self.dates], "date")
 
+    @cached_property
+    def _months(self) -> list[int]:
+        return [month_end.year * 12 + month_end.month for month_end in self.dates]
+
+    @cached_property
+    def _gaps(self) -> list[date]:
+        """The month ends between the first date and the last that are no dates."""
+        lacking = sorted(set(range(self._months[0], self._months[-1])).difference(self._months))
+        months = (divmod(month - 1, 12) for month in lacking)
+        return [date(year, past + 1, monthrange(year, past + 1)[1]) for year, past in months]
+
     def _count_before(self, day: str) -> str:
         """A month end is before a day only if its month is, so there is one count per month."""
         if not self.dates:
             return "0"
-        months = [month_end.year * 12 + month_end.month for month_end in self.dates]
+        months = self._months
         counts = [bisect_left(months, month) for month in range(months[0], months[-1] + 2)]
-        offset = f"year({day}) * 12 + month({day}) - {months[0]}"
-        return f"get({_constant_array(counts, 'int')}, least(greatest({offset}, 0), {len(counts) - 1}))"
+        offset = f"least(greatest(year({day}) * 12 + month({day}) - {months[0]}, 0), {len(counts) - 1})"
+        return f"get({_constant_array(counts, 'int')}, {offset})" if self._gaps else offset
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)
 
 
 def _constant_array(values: list, kind: str) -> str:

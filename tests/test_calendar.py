@@ -1,30 +1,43 @@
 """Calendar lookups and rebalance schedules."""
 
+import re
 from datetime import date, timedelta
 from itertools import product
 
 import pytest
 
 from panelfolio.operators.calendar import Calendar, Schedule, holding_periods, schedule_table
+from panelfolio.sources.storage import write_table
 from panelfolio.sources.tables import small_table
 from tests.support import month, tuples
 
 WITH_GAPS = [month(number) for number in (1, 2, 3, 5, 6, 12, 13, 14)]
+UNBROKEN = [month(number) for number in range(2, 15)]
+SPARSE = [month(number) for number in (1, 8, 15)]
 
 
-@pytest.mark.parametrize("dates", [WITH_GAPS, WITH_GAPS[:1], []])
+@pytest.mark.parametrize("dates", [WITH_GAPS, UNBROKEN, SPARSE, WITH_GAPS[:1], []])
 def test_lookups_agree_with_a_scan_of_the_dates(spark, dates):
     days = [date(2019, 11, 1) + timedelta(days=offset) for offset in range(550)]
     spans = [(day, day + timedelta(days=length)) for day, length in product(days, (0, 16, 95))]
     calendar = Calendar(reversed(dates))
     found = small_table(spark, spans, "after date, through date").select(
-        "*", calendar.count_before("after"), calendar.between("after", "through")
+        "*", calendar.count_before("after"), calendar.between("after", "through"), calendar.holds("after")
     )
-    for after, through, count, between in found.collect():
+    for after, through, count, between, is_held in found.collect():
+        assert is_held == (after in dates)
         assert count == sum(day < after for day in dates)
         assert between == [day for day in dates if after < day <= through]
 
 
+def test_a_sparse_calendar_hands_its_dates_to_the_scan(spark, tmp_path, capsys):
+    days = small_table(spark, [(day,) for day in UNBROKEN], "d date")
+    chosen = write_table(days, str(tmp_path / "days")).where(Calendar(SPARSE).holds("d"))
+    chosen.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(d, ", capsys.readouterr().out)
+    assert tuples(chosen) == [(month(8),)]
+
+
 def test_periods_count_calendar_dates_and_the_last_rebalance_starts_none(spark):
     schedules = schedule_table(spark, [Schedule(n_prices=1, n_ratios=2, frequency=2)])
     periods = holding_periods(schedules, Calendar(WITH_GAPS))
