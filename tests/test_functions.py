@@ -1,6 +1,7 @@
 """Parsing and the other column expressions. The damaged text is made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelfolio.functions import statistics
 from panelfolio.functions.numeric import comparable, finite, round_metric
-from panelfolio.functions.parsing import coerce_number, legacy_number, month_end, parse_digits
+from panelfolio.functions.parsing import coerce_number, legacy_number, month_end, parse_date, parse_digits
 from panelfolio.functions.vectors import compounded
 from panelfolio.sources.tables import small_table
 from tests.support import records
@@ -35,6 +36,20 @@ def test_unreadable_days_are_null(spark):
     assert set(evaluate(spark, month_end("x"), [*texts, "", None])) == {None}
 
 
+def test_days_are_read_as_the_standard_library_reads_them(spark):
+    def read(text: str) -> date | None:
+        try:
+            return datetime.strptime(text, "%d%b%Y").date()
+        except ValueError:
+            return None
+
+    days = [*map(str, range(33)), "00", "01", "09", "99"]
+    months = "jan FEB Mar apr mAy jun jul aug sep oct nov dec anf xyz".split()
+    years = ["0001", "0999", "1900", "2000", "2015", "2016", "9999"]
+    texts = list(map("".join, product(days, months, years)))
+    assert evaluate(spark, parse_date("x"), texts) == list(map(read, texts))
+
+
 def test_numbers_need_no_leading_zero(spark):
     expected = {".05": 0.05, "-.02": -0.02, "1.25": 1.25, "5.": 5, " +0.5 ": 0.5, "9.5E-06": 9.5e-6}
     assert evaluate(spark, coerce_number("x"), expected) == list(expected.values())
