@@ -163,7 +163,8 @@ class Snapshots:
 
     def _lookback_rows(self, panel: DataFrame, count: str) -> DataFrame:
         dates = F.explode(self._panels.calendar.lookback("calendar_no", count)).alias("date")
-        return self._eligible.select(*self.keys, "permno", dates).join(panel, PANEL_KEY)
+        # Stored keys compress so well that Spark would broadcast them, once for every lookback date.
+        return self._eligible.select(*self.keys, "permno", dates).hint("merge").join(panel, PANEL_KEY)
 
 
 def rebalance_snapshots(
