@@ -21,6 +21,7 @@ from panelfolio.sources.scratch import materialize
 
 # A security has one panel row per month, so this window is bounded by the calendar.
 BY_SECURITY = "OVER (PARTITION BY permno ORDER BY calendar_no)"
+LANE_SIZE = 2048
 
 
 def with_history(panel: DataFrame, calendar: Calendar, months: int) -> DataFrame:
@@ -150,6 +151,12 @@ class Snapshots:
         ratios = self.ratios.withColumn("panel", F.lit("ratios"))
         return prices.withColumn("panel", F.lit("prices")).unionByName(ratios, allowMissingColumns=True)
 
+    @cached_property
+    def lanes(self) -> DataFrame:
+        """:attr:`lookbacks` with a ``_lane``, which about ``LANE_SIZE`` securities of a snapshot share."""
+        largest = self._eligible.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
+        return self.lookbacks.withColumn("_lane", F.pmod(F.xxhash64("permno"), 1 + largest // LANE_SIZE))
+
     def join(
         self, rows: DataFrame, per_snapshot: DataFrame, on: Sequence[str] | None = None
     ) -> DataFrame:

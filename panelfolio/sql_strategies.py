@@ -1,10 +1,11 @@
 """Strategies that are written in SQL, and table functions that let them score a security in Python.
 
-Such a function is partitioned by rebalance and security. So one call sees both lookbacks of one security,
-and no task needs a whole snapshot.
+Such a function is partitioned by rebalance, and by security or by lane of securities. So it sees both
+lookbacks of a security together, and no task needs a whole snapshot.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from string import Formatter
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from panelfolio.operators.snapshots import Snapshots
 from panelfolio.strategies import Strategy, tilt_weights
 
-TABLES = ("securities", "universe", "prices", "ratios", "lookbacks")
+TABLES = ("securities", "universe", "prices", "ratios", "lookbacks", "lanes")
 
 
 def sql_strategy(statement: str) -> Strategy:
@@ -41,9 +42,17 @@ def register_scorer(
 
     ``score`` gets a security's price rows and its ratio rows, oldest first, with the columns of both panels.
     It costs a Python call per rebalance and security, so it is for what SQL can't say.
+
+    Spark's own cost per partition is far higher than that call's. So with many securities, write
+    ``name(TABLE({lanes}) PARTITION BY (buy_date, _lane))``, which gives the same scores.
     """
     fields = pa.schema({"buy_date": pa.date32(), "permno": pa.int64(), "score": pa.float64()})
 
+    def of_each(permnos: pa.Array, rows: pa.Table, panel: str) -> Iterator[pa.Table]:
+        own = rows.filter(pc.equal(rows["panel"], panel))
+        starts = own["permno"].to_numpy().searchsorted(permnos.to_numpy()).tolist()
+        return (own.slice(start, end - start) for start, end in pairwise([*starts, len(own)]))
+
     @F.arrow_udtf(returnType="buy_date date, permno bigint, score double")
     class Scorer:
         def __init__(self):
@@ -56,23 +65,27 @@ def register_scorer(
         def terminate(self) -> Iterator[pa.Table]:
             if not self.batches:
                 return
-            rows = pa.Table.from_batches(self.batches).sort_by("date")
-            key = [rows[column].unique() for column in ("buy_date", "permno")]
-            if max(map(len, key)) > 1:
-                raise ValueError(f"The table of {name} must be partitioned by buy_date and permno")
-            lookbacks = (rows.filter(pc.equal(rows["panel"], panel)) for panel in ("prices", "ratios"))
-            yield pa.table([*key, [score(*lookbacks)]], schema=fields)
+            order = [("permno", "ascending"), ("date", "ascending")]
+            rows = pa.Table.from_batches(self.batches).sort_by(order)
+            part = "_lane" if "_lane" in rows.schema.names else "permno"
+            if any(len(rows[column].unique()) > 1 for column in ("buy_date", part)):
+                raise ValueError(f"The table of {name} must be partitioned by buy_date and {part}")
+            permnos = rows["permno"].unique()
+            scores = map(score, of_each(permnos, rows, "prices"), of_each(permnos, rows, "ratios"))
+            yield pa.table([rows["buy_date"][: len(permnos)], permnos, list(scores)], schema=fields)
 
     spark.udtf.register(name, Scorer)
 
 
 def scored_profit_tilt(snapshots: Snapshots) -> DataFrame:
     """:func:`~panelfolio.strategies.profit_tilt` through a table function, as a model for your own."""
+    has_roa = "roa" in snapshots.ratio_names
 
     def profit_and_trend(prices: pa.Table, ratios: pa.Table) -> float:
-        profit = pc.mean(ratios["roa"]).as_py() if "roa" in ratios.schema.names else 0.0
+        profit = pc.mean(ratios["roa"]).as_py() if has_roa else 0.0
         return profit + (pc.mean(prices["ret"]).as_py() or 0.0)
 
     register_scorer(snapshots.windows.sparkSession, "profit_and_trend", profit_and_trend)
-    scores = "SELECT * FROM profit_and_trend(TABLE({lookbacks}) PARTITION BY (buy_date, permno))"
+    rows = f"SELECT buy_date, _lane, permno, panel, date, ret{', roa' if has_roa else ''} FROM {{lanes}}"
+    scores = f"SELECT * FROM profit_and_trend(TABLE({rows}) PARTITION BY (buy_date, _lane))"
     return tilt_weights(snapshots, sql_strategy(scores)(snapshots))

@@ -4,12 +4,28 @@ import re
 
 import pytest
 
-from panelfolio import Schedule
+from panelfolio import Schedule, register_scorer, sql_strategy
+from panelfolio.operators import snapshots
 from panelfolio.operators.snapshots import rebalance_snapshots
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize("table", ["prices", "ratios"])
 def test_lookback_rows_are_found_without_a_broadcast_of_securities(training_panels, table):
     plan = plan_of(getattr(rebalance_snapshots(training_panels, [Schedule(6, 3, 3)]), table))
     assert re.findall(r"(\w+Join) \[permno#\w+, date#", plan) == ["SortMergeJoin"]
+
+
+def test_a_scorer_gives_the_same_scores_from_lanes_of_securities(spark, training_panels, monkeypatch):
+    def by_order(prices, ratios) -> float:
+        seen = prices["ret"].to_pylist() + ratios["bm"].to_pylist()
+        return sum(at * (value or 0.0) for at, value in enumerate(seen, 1))
+
+    monkeypatch.setattr(snapshots, "LANE_SIZE", 20)
+    register_scorer(spark, "by_order", by_order)
+    taken = rebalance_snapshots(training_panels, [Schedule(4, 2, 20)])
+    in_lanes = sql_strategy("SELECT * FROM by_order(TABLE({lanes}) PARTITION BY (buy_date, _lane))")
+    singly = sql_strategy("SELECT * FROM by_order(TABLE({lookbacks}) PARTITION BY (buy_date, permno))")
+    assert_same_rows(in_lanes(taken), singly(taken))
+    sizes = taken.lanes.select("buy_date", "_lane", "permno").distinct().groupBy("buy_date", "_lane").count()
+    assert 10 < max(row["count"] for row in sizes.collect()) < 40
