@@ -1,6 +1,6 @@
 """Between Arrow columns and NumPy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,25 @@ def places_by_key(keys: np.ndarray, merits: np.ndarray, ids: np.ndarray) -> np.n
     return places
 
 
+def first_of_each(labels: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the first ``count`` rows with each label. Labels are numbered from 0."""
+    sizes = np.bincount(labels)
+    order = labels.astype(np.min_scalar_type(len(sizes))).argsort(kind="stable")
+    return order[np.arange(len(labels)) < np.repeat(sizes.cumsum() - sizes + count, sizes)]
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Put batches together until each has at least ``n_rows``, or is the last."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            chunk, waiting = pa.concat_batches(waiting), []
+            yield chunk
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def scatter_rows(pieces: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
     """Put ``(positions, matrix)`` pieces back in order of position, as one list per row."""
     positions = np.concatenate([rows for rows, _ in pieces])

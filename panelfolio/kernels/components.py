@@ -9,6 +9,8 @@ import numpy as np
 
 # A number of rows, their mean, and the summed products of their deviations from it.
 Gram = tuple[int, np.ndarray, np.ndarray]
+# So many rows stay in the processor's cache while their features are gone through.
+CACHED_ROWS = 4096
 
 
 def check_variance(variance: float) -> None:
@@ -31,16 +33,18 @@ class Projection(NamedTuple):
         product does not promise.
         """
         scores = np.zeros((len(self.axes), len(features)))
-        for values, mean, loadings in zip(features.T, self.mean, self.axes.T, strict=True):
-            scores += loadings[:, None] * (values - mean)
+        for start in range(0, len(features), CACHED_ROWS):
+            rows = slice(start, start + CACHED_ROWS)
+            for values, mean, loadings in zip(features[rows].T, self.mean, self.axes.T, strict=True):
+                scores[:, rows] += loadings[:, None] * (values - mean)
         return np.ascontiguousarray(scores.T)
 
 
 def centred_gram(features: np.ndarray) -> Gram:
     """Measured from the first row, so that a constant column has its exact mean and products of 0."""
-    shifted = features - features[0]
-    offset = shifted.mean(axis=0)
-    centred = shifted - offset
+    centred = np.subtract(features, features[0], dtype=float)
+    offset = centred.mean(axis=0)
+    centred -= offset
     return len(features), features[0] + offset, centred.T @ centred
 
 

@@ -19,6 +19,8 @@ SEED_ROUNDS = 4
 SPARE_SEEDS = 4
 MAX_PASSES = 1000
 BLOCK_POINTS = 2048
+# So many distances stay in the processor's cache while the least are found.
+CACHED_GAPS = 1 << 16
 
 Answer = tuple[np.ndarray, ...]
 
@@ -59,7 +61,8 @@ class Draw(NamedTuple):
         gaps = squared_lengths(points.offsets(self.centres)) if len(self.centres) else np.ones(len(ids))
         away = np.flatnonzero(gaps)
         times = np.log(-np.log(_uniform(ids[away], self.salt))) - np.log(gaps[away])
-        first = times.argsort()[: self.size]
+        first = times.argpartition(self.size)[: self.size] if len(away) > self.size else np.arange(len(away))
+        first = first[times[first].argsort()]
         return times[first], points.values[away[first]]
 
     def combine(self, answers: Sequence[Answer]) -> Answer:
@@ -79,8 +82,8 @@ class Tally(NamedTuple):
         """Per centre: its points, those that had another centre ``before``, offsets, and lowest id."""
         earlier, labels, size = points.labels(self.before), points.labels(self.centres), len(self.centres)
         offsets = np.empty_like(self.centres)
-        for axis, values in enumerate(points.offsets(self.centres).T):
-            offsets[:, axis] = np.bincount(labels, values, size)
+        for axis, (values, places) in enumerate(zip(points.values.T, self.centres.T, strict=True)):
+            offsets[:, axis] = np.bincount(labels, values - places.take(labels), size)
         lowest_ids = np.full(size, np.iinfo(np.int64).max)
         np.minimum.at(lowest_ids, labels, points.ids)
         moved = np.bincount(labels[labels != earlier], minlength=size)
@@ -162,17 +165,18 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     is_close = (line[1:] - line[:-1]).min(initial=1.0) < 1e-6
     is_close = is_close and np.count_nonzero(squared_distances(centres, centres) < 1e-12) > len(centres)
     if points.shape[1] == 1 and not is_close:
-        return order[((line[1:] + line[:-1]) / 2).searchsorted(points[:, 0])]
-    weights, lengths = -2 * centres.T, squared_lengths(centres)
-    labels = np.empty(len(points), dtype=np.intp)
-    for start in range(0, len(points), BLOCK_POINTS):
-        block = points[start : start + BLOCK_POINTS]
+        return order.take(_count_below((line[1:] + line[:-1]) / 2, points[:, 0]))
+    weights = np.column_stack([-2 * centres, squared_lengths(centres)])
+    labels, step = np.empty(len(points), dtype=np.intp), max(1, CACHED_GAPS // len(centres))
+    for start in range(0, len(points), step):
+        block = points[start : start + step]
         if is_close:
-            gaps = squared_distances(block, centres)
+            gaps = squared_distances(centres, block)
         else:
-            gaps = block @ weights
-            gaps += lengths
-        labels[start : start + BLOCK_POINTS] = gaps.argmin(axis=1)
+            with_ones = np.ones((block.shape[1] + 1, len(block)))
+            with_ones[:-1] = block.T
+            gaps = weights @ with_ones
+        labels[start : start + step] = _least_rows(gaps)
     return labels
 
 
@@ -189,6 +193,23 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _count_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``cuts.searchsorted(values)``. Comparing with each of a few cuts is faster than bisecting them."""
+    if len(cuts) > np.iinfo(np.int8).max or len(values) < BLOCK_POINTS:
+        return cuts.searchsorted(values)
+    counts = np.full(len(values), len(cuts), np.int8)
+    for cut in cuts:
+        counts -= (values <= cut).view(np.int8)
+    return counts
+
+
+def _least_rows(gaps: np.ndarray) -> np.ndarray:
+    """``gaps.argmin(axis=0)`` from operations on whole rows, which is faster if those are few and long."""
+    ranks = np.arange(len(gaps), 0, -1, dtype=np.min_scalar_type(len(gaps)))
+    found = ((gaps == gaps.min(axis=0)).view(np.uint8) * ranks[:, None]).max(axis=0)
+    return len(gaps) - found if found.all() else gaps.argmin(axis=0)
+
+
 def _with_distinct(centres: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     return np.vstack([centres, list(dict.fromkeys(map(tuple, drawn.tolist()))) or centres[:0]])
 

@@ -5,7 +5,7 @@ its group), ``history`` (an int) and ``features``. A ``Fit`` clusters those poin
 have enough history, so trials with different lookbacks share one copy of the points.
 
 A fit is a series of passes over all its points, the same at every size. The points are counted first.
-Fits of at most ``task_points`` make their passes inside a task, all in one Spark job. Larger ones
+Fits whose points a task can hold make their passes inside one, all in one Spark job. Larger ones
 share each pass over stored blocks of points, whose stored labels spare most distances. Only models leave
 the executors. They take a few kilobytes per month and fit, whatever the number of securities.
 """
@@ -29,8 +29,14 @@ from panelfolio.sources.scratch import scratch_scope
 from panelfolio.sources.tables import arrow_schema, small_table
 
 TASK_POINTS = 100_000
-# About this many points are clustered per task, counting a point once for each of its fits.
+# So many groups keep the cores busy side by side. One is then split only if its features are too many
+# numbers for a task's memory.
+MANY_GROUPS = 4
+TASK_NUMBERS = 12 << 20
+# At least about this many points are clustered per task, counting a point once for each of its fits.
 TASK_WORK = 500_000
+# Each task gets its own copy of a group's points, so more fits make longer tasks rather than more.
+TASKS_PER_CORE = 4
 
 # By group, and by slot: the fit's position in the group's list. A fit without points has no model.
 Models = dict[int, dict[int, ClusterModel]]
@@ -49,17 +55,23 @@ def points_by_date(vectors: DataFrame, date: str = "date") -> DataFrame:
 def fit_clusters(
     points: DataFrame,
     fits_of: Callable[[int], Sequence[Fit]],
-    task_points: int = TASK_POINTS,
+    task_points: int | None = None,
 ) -> Models:
     """Make the fits that ``fits_of`` lists for each group. ``points`` is read several times.
 
     Clusters are numbered from 0 in order of their lowest ``point_id``. A model depends on nothing
-    but its own points and settings, so reruns and runs with other fits beside it agree.
+    but its own points and settings, so reruns and runs with other fits beside it agree. No task gets
+    more than ``task_points`` of a group; by default that follows from the groups and the features.
     """
     sizes = defaultdict(dict)
     for group, history, count in sorted(points.groupBy("group", "history").count().collect()):
         sizes[group][history] = count
-    tasks = [task for at in sizes for task in plan_fits(at, fits_of(at), sizes[at], task_points)]
+    if task_points is None:
+        task_points = _task_capacity(points) if len(sizes) >= MANY_GROUPS else TASK_POINTS
+    fits = {at: fits_of(at) for at in sizes}
+    total = sum(len(fits[at]) * sum(sizes[at].values()) for at in sizes)
+    work = max(TASK_WORK, total // (TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism))
+    tasks = [task for at in sizes for task in plan_fits(at, fits[at], sizes[at], task_points, work)]
     tasks.sort(key=lambda task: -task.work)
     small = [task for task in tasks if task.n_points <= task_points]
     large = [task for task in tasks if task.n_points > task_points]
@@ -120,8 +132,10 @@ class FitTask:
         return self.n_points * len(self.fits)
 
 
-def plan_fits(group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit: int) -> list[FitTask]:
-    """Cut a group's fits, in order of lookback, into tasks of bounded work.
+def plan_fits(
+    group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit: int, work: int = TASK_WORK
+) -> list[FitTask]:
+    """Cut a group's fits, in order of lookback, into tasks of bounded ``work``.
 
     ``sizes`` counts the points by history. Fits over ``limit`` stay together if they share their points.
     """
@@ -131,13 +145,17 @@ def plan_fits(group: int, fits: Sequence[Fit], sizes: Mapping[int, int], limit:
         last = tasks[-1] if tasks else None
         if not size:
             break
-        if last and (size == last.n_points if last.n_points > limit else last.work < TASK_WORK):
+        if last and (size == last.n_points if last.n_points > limit else last.work < work):
             last.fits[slot] = fit
         else:
             tasks.append(FitTask(group, {slot: fit}, size))
     return tasks
 
 
+def _task_capacity(points: DataFrame) -> int:
+    return TASK_NUMBERS // (points.select(F.size("features")).first()[0] + 1)
+
+
 def _points_by_task(points: DataFrame, tasks: Sequence[FitTask]) -> DataFrame:
     listing = small_table(
         points.sparkSession,
@@ -157,13 +175,14 @@ def _fit_in_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple
     fields = arrow_schema(schema)
 
     def fit_task(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        number, table = key[0].as_py(), table.sort_by("point_id")
-        matrix, ids = to_matrix(table["features"]), table["point_id"].to_numpy()
+        number, ids = key[0].as_py(), table["point_id"].to_numpy()
+        matrix, history, by_id = to_matrix(table["features"]), table["history"].to_numpy(), ids.argsort()
         records, lookback = [], None
         for slot, fit in fits[number].items():
             if fit.min_history != lookback:
-                lookback, members = fit.min_history, table["history"].to_numpy() >= fit.min_history
-                inputs = matrix[members], ids[members], Spread.of(matrix[members])
+                lookback, members = fit.min_history, by_id[history[by_id] >= fit.min_history]
+                inputs = [matrix.take(members, axis=0), ids[members]]
+                inputs.append(Spread.of(inputs[0]))
             records.append({"task": number, "slot": slot, **fit.run(*inputs).to_record()})
         return pa.Table.from_pylist(records, fields)
 

@@ -4,7 +4,7 @@
 the lookback's ``returns``. The basket at depth d holds the first d places of every group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import isqrt
 
@@ -85,10 +85,30 @@ def select_by_sharpe(
     """
     keys = list(keys)
     scored = scored.selectExpr(*keys, "permno", group, "momentum", "returns", f"{best_place} AS best")
-    baskets, searching, limit = [], scored, first_depth
+
+    def contenders(limit: int, unfinished: DataFrame | None) -> DataFrame:
+        searching = scored if unfinished is None else scored.join(unfinished, keys, "semi")
+        return searching.where(F.col("best") <= limit).drop("best")
+
+    return select_among(contenders, keys, group, months, first_depth)
+
+
+def select_among(
+    contenders: Callable[[int, DataFrame | None], DataFrame],
+    keys: list[str],
+    group: str,
+    months: int,
+    first_depth: int = FIRST_DEPTH,
+) -> DataFrame:
+    """:func:`select_by_sharpe` for scored securities that are too many to list in full.
+
+    ``contenders`` gets a number of places and the keys of the unfinished searches, at first ``None`` for
+    all. It returns at least those securities that have such a place in their group.
+    """
+    baskets, unfinished, limit = [], None, first_depth
     while True:
-        contenders = searching.where(F.col("best") <= limit).drop("best")
-        ranked = materialize(leaders(contenders, keys, group, limit).drop("momentum"), "leaders")
+        ranked = leaders(contenders(limit, unfinished), keys, group, limit)
+        ranked = materialize(ranked.drop("momentum"), "leaders")
         undecided = F.col("depth") == limit
         stops, (n_undecided,) = materialize_and_measure(
             first_local_maximum(sharpe_by_depth(ranked, keys, months, limit), keys),
@@ -98,7 +118,7 @@ def select_by_sharpe(
         baskets.append(ranked.join(stops.where(~undecided), keys).where("place <= depth"))
         if not n_undecided:
             break
-        searching = scored.join(stops.where(undecided), keys, "semi")
+        unfinished = stops.where(undecided).select(keys)
         limit *= DEEPENING
     return reduce(DataFrame.unionByName, baskets).selectExpr(
         *keys,

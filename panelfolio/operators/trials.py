@@ -1,23 +1,25 @@
 """Trials of the cluster momentum strategy: checking them, proposing them, and running many at once."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import comparable, hash_fraction
 from panelfolio.functions.vectors import compounded
-from panelfolio.kernels.arrays import places_by_key, rows_by_key, scatter_rows, to_matrix
+from panelfolio.kernels.arrays import first_of_each, in_chunks, rows_by_key, to_matrix
 from panelfolio.kernels.cluster_model import Fit
 from panelfolio.operators.calendar import Schedule
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.clustering import cluster_labels, fit_clusters
+from panelfolio.operators.clustering import Models, fit_clusters
 from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.joins import join_lookup
-from panelfolio.operators.selection import select_by_sharpe, with_momentum
+from panelfolio.operators.selection import select_among, with_momentum
 from panelfolio.operators.snapshots import matched_histories
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.tables import small_table
@@ -29,6 +31,9 @@ LONGEST_LOOKBACK = SEARCH_RANGES["n"][1]
 
 # A clustering is known by its calendar number and its position among that date's fits.
 FIT = ["group", "slot"]
+CONTENDER_SCHEMA = "group int, slot int, cluster int, permno bigint, returns array<double>"
+# A task ranks so many points at a time.
+CHUNK_POINTS = 100_000
 
 # Each later wave of a search varies the best trials so far, and draws a share of its own afresh.
 N_PARENTS = 15
@@ -103,25 +108,31 @@ class TrialRunner:
         schema = "run_id bigint, buy_date date, sell_date date, group int, slot int"
         periods = small_table(self._spark, rows, schema)
 
-        scored = self._scored({number: list(fits) for number, fits in slots.items()})
-        baskets = select_by_sharpe(scored, FIT, "cluster", LONGEST_LOOKBACK, best_place="batch_place")
+        models = fit_clusters(self._points, lambda number: list(slots.get(number, [])))
+        baskets = select_among(partial(self._contenders, models), FIT, "cluster", LONGEST_LOOKBACK)
         holdings = join_lookup(baskets, periods, FIT, len(rows), spread_by="permno")
         return periods.drop(*FIT), holdings.select("run_id", "buy_date", "sell_date", "permno", "weight")
 
-    def _scored(self, fits: Mapping[int, Sequence[Fit]]) -> DataFrame:
-        """One row per fit and eligible security, with its cluster, returns and momentum."""
-        models = fit_clusters(self._points, lambda group: fits.get(group, []))
-        lookbacks = {group: [fit.min_history for fit in fits[group]] for group in fits}
-        labelled = self._points.withColumn("labels", cluster_labels(models)).drop("features")
-        labelled = materialize(labelled.withColumn("places", _batch_places(lookbacks)), "labels")
-        members = labelled.selectExpr(
-            "group", "point_id AS permno", "returns", "places", "posexplode(labels) AS (slot, cluster)"
-        )
-        rows = [(group, slot, n) for group in fits for slot, n in enumerate(lookbacks[group])]
-        listing = small_table(self._spark, rows, "group int, slot int, n int")
-        eligible = join_lookup(members.where("cluster >= 0"), listing, FIT, len(rows), "permno")
-        own = {"returns": F.expr("slice(returns, 1, n)"), "batch_place": F.expr("get(places, slot)")}
-        return with_momentum(eligible.withColumns(own), LONGEST_LOOKBACK)
+    def _contenders(self, models: Models, limit: int, unfinished: DataFrame | None) -> DataFrame:
+        """Per fit, the securities that may have one of the first ``limit`` places of their cluster.
+
+        A point's place in its whole cluster can be no better than that within its chunk. So most rows of a
+        wave never leave their task, and how they fall into chunks changes no result.
+        """
+        wanted = models
+        if unfinished is not None:
+            wanted = {}
+            for group, slot in unfinished.collect():
+                wanted.setdefault(group, {})[slot] = models[group][slot]
+
+        def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in in_chunks(batches, CHUNK_POINTS):
+                yield from _chunk_leaders(chunk, wanted, limit)
+
+        momenta = F.array([comparable(compounded("returns", n + 1)) for n in range(LONGEST_LOOKBACK)])
+        points = self._points.where(F.col("group").isin(list(wanted)))
+        points = points.withColumns({"permno": F.expr("bigint(point_id)"), "momenta": momenta})
+        return with_momentum(points.mapInArrow(lead, CONTENDER_SCHEMA), LONGEST_LOOKBACK)
 
 
 def _all_points(panels: Panels) -> DataFrame:
@@ -133,24 +144,27 @@ def _all_points(panels: Panels) -> DataFrame:
     return points.hint("rebalance", "group").sortWithinPartitions("group")
 
 
-def _batch_places(lookbacks: Mapping[int, Sequence[int]]) -> Column:
-    """Per slot, a point's place by momentum among the members of its cluster in the same batch.
-
-    Its place in the whole cluster can be no better. So most rows of a wave need never be sorted, and
-    how the rows fall into batches changes no result.
-    """
-
-    @F.arrow_udf("array<int>")
-    def batch_places(groups: pa.Array, ids: pa.Array, labels: pa.Array, momenta: pa.Array) -> pa.Array:
-        merits, ids, pieces = to_matrix(momenta), ids.to_numpy(), []
-        for group, rows in rows_by_key(groups.to_numpy()):
-            clusters = to_matrix(labels.take(rows))
-            places = np.empty_like(clusters)
-            for slot, cluster in enumerate(clusters.T):
-                momentum = merits[rows, lookbacks[group][slot] - 1]
-                places[:, slot] = places_by_key(cluster, momentum, ids[rows])
-            pieces.append((rows, places))
-        return scatter_rows(pieces)
-
-    by_lookback = [comparable(compounded("returns", n + 1)) for n in range(LONGEST_LOOKBACK)]
-    return batch_places("group", "point_id", "labels", F.array(by_lookback))
+def _chunk_leaders(points: pa.RecordBatch, models: Models, limit: int) -> Iterator[pa.RecordBatch]:
+    """For each model, the first ``limit`` of these points in each cluster, by momentum and then by id."""
+    features, momenta = to_matrix(points["features"]), to_matrix(points["momenta"])
+    ids, history = points["permno"].to_numpy(), points["history"].to_numpy()
+    for group, rows in rows_by_key(points["group"].to_numpy()):
+        by_id, lookback = rows[ids[rows].argsort()], None
+        for slot, model in sorted(models[group].items(), key=lambda numbered: numbered[1].min_history):
+            if model.min_history != lookback:
+                lookback, members = model.min_history, by_id[history[by_id] >= model.min_history]
+                # Spark orders NaN above every number.
+                merits = np.nan_to_num(momenta[members, lookback - 1], nan=np.inf)
+                members = members[np.argsort(-merits, kind="stable")]
+                vectors = np.asfortranarray(features.take(members, axis=0))
+            clusters = model.label(vectors).astype(np.int32)
+            if len(first := first_of_each(clusters, limit)):
+                yield pa.record_batch(
+                    {
+                        "group": np.full(len(first), group, np.int32),
+                        "slot": np.full(len(first), slot, np.int32),
+                        "cluster": clusters[first],
+                        "permno": ids[members[first]],
+                        "returns": pc.list_slice(points["returns"].take(members[first]), 0, lookback),
+                    }
+                )
