@@ -4,13 +4,16 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelfolio import ClusterMomentum, Schedule
+from panelfolio import ClusterMomentum, Panels, Schedule
 from panelfolio.kernels.kmeans import nearest, squared_distances
-from panelfolio.operators import selection, trials
+from panelfolio.operators import clustering, selection, trials
+from panelfolio.operators.calendar import Calendar
+from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import choose_holdings
 from panelfolio.study import Parameters
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, month, tuples
 
 
 def test_a_wave_lists_only_the_leaders_of_its_clusters_and_deepens_where_it_must(
@@ -36,3 +39,20 @@ def test_many_points_get_the_first_of_their_nearest_centres(width, n_centres):
     points = random.integers(-200, 200, (5000, width)).astype(float)
     centres = np.unique(points[:n_centres], axis=0)
     np.testing.assert_array_equal(nearest(points, centres), squared_distances(points, centres).argmin(axis=1))
+
+
+@pytest.fixture
+def large_panels(spark, monkeypatch):
+    """Six months of 101,000 securities of three kinds. Passes over stored labels are refused."""
+    monkeypatch.setattr(clustering, "PointBlocks", None)
+    months = Calendar(map(month, range(1, 7)))
+    rows = spark.range(101_000).select(
+        F.col("id").alias("permno"), F.explode(F.lit(list(months.dates))).alias("date")
+    )
+    ratios = rows.selectExpr("*", "permno % 3 * 5D AS bm", "10 AS sic2")
+    return Panels(rows.withColumn("ret", F.sin("permno")), ratios, months, months)
+
+
+def test_the_strategy_clusters_large_months_without_a_job_per_pass(large_panels):
+    scored = ClusterMomentum(3, 0.9).score(rebalance_snapshots(large_panels, [Schedule()]))
+    assert tuples(scored.groupBy(F.expr("cluster = permno % 3")).count()) == [(True, 4 * 101_000)]
