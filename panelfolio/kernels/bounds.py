@@ -22,6 +22,16 @@ class Labelling(NamedTuple):
     labels: np.ndarray
     clearances: np.ndarray
 
+    def narrowed(self) -> "Labelling":
+        """In small types, for storing. Clearances are rounded down, which can only cost distances."""
+        labels = self.labels.astype(np.min_scalar_type(len(self.centres)))
+        clearances = self.clearances.clip(0, np.finfo(np.float16).max).astype(np.float16)
+        return Labelling(self.centres, labels, np.nextafter(clearances, np.float16(0)))
+
+    def widened(self) -> "Labelling":
+        """In the types to compute with."""
+        return Labelling(self.centres, self.labels.astype(np.int32), self.clearances.astype(float))
+
 
 class BoundedPoints(Points):
     """Points that start from a ``known`` labelling, keep their latest one, and count ``n_distances``."""

@@ -1,7 +1,7 @@
 """Passes of k-means over groups that are too large for a task, from stored scores and stored labels.
 
 The points are projected once, and stored in blocks of a bounded size. A pass reads the blocks with the
-labels that the pass before it left, and writes only the new labels, 12 bytes per point and fit. Both tables
+labels that the pass before it left, and writes only the new labels, 3 bytes per point and fit. Both tables
 have the same buckets, so no pass shuffles points, and a lost executor costs only its tasks of that pass.
 """
 
@@ -141,8 +141,10 @@ def _pass_over(
     known = pickle.loads(block["labellings"]) if block["labellings"] else {}
     labellings, answers = {}, {}
     for number, own in columns.items():
-        points = BoundedPoints(scores.take(own, axis=1), ids, known.get(number))
+        before = known[number].widened() if number in known else None
+        points = BoundedPoints(scores.take(own, axis=1), ids, before)
         answers[number] = passes[number].run(points), points.n_distances
-        labellings[number] = points.known
+        if points.known:
+            labellings[number] = points.known.narrowed()
     packed = {"labellings": [pickle.dumps(labellings)], "answers": [pickle.dumps(answers)]}
     return pa.record_batch({"block": [block["block"]], **packed})

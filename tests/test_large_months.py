@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfolio import ClusterMomentum, Panels, Schedule
+from panelfolio.kernels.bounds import BoundedPoints
+from panelfolio.kernels.cluster_model import Fit
 from panelfolio.kernels.kmeans import nearest, squared_distances
 from panelfolio.operators import clustering, selection, trials
 from panelfolio.operators.calendar import Calendar
+from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import choose_holdings
 from panelfolio.study import Parameters
@@ -56,3 +59,27 @@ def large_panels(spark, monkeypatch):
 def test_the_strategy_clusters_large_months_without_a_job_per_pass(large_panels):
     scored = ClusterMomentum(3, 0.9).score(rebalance_snapshots(large_panels, [Schedule()]))
     assert tuples(scored.groupBy(F.expr("cluster = permno % 3")).count()) == [(True, 4 * 101_000)]
+
+
+@pytest.fixture
+def large_points(large_panels):
+    return clustering.points_by_date(feature_vectors(large_panels.ratios, ["bm"]))
+
+
+def test_more_fits_shuffle_no_more_copies_of_the_points(large_points, monkeypatch):
+    copies = []
+    monkeypatch.setattr(clustering, "_fit_in_tasks", lambda _, tasks: copies.append(len(tasks)) or [])
+    for n_fits in (64, 640):
+        clustering.fit_clusters(large_points, lambda _, n=n_fits: [Fit(2, seed=seed) for seed in range(n)])
+    assert copies[0] == copies[1] < 64
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1.0, 1e9])
+def test_a_stored_labelling_takes_three_bytes_a_point_and_claims_no_more_room(scale):
+    values = np.random.default_rng(0).normal(size=(1000, 3)) * scale
+    points = BoundedPoints(values, np.arange(1000))
+    points.labels(values[:50])
+    stored = points.known.narrowed()
+    assert stored.labels.nbytes + stored.clearances.nbytes == 3000
+    np.testing.assert_array_equal(stored.widened().labels, points.known.labels)
+    assert (stored.widened().clearances <= points.known.clearances).all()
