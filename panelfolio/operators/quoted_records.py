@@ -4,15 +4,23 @@ Whether a line starts inside quotes depends on all lines before it. But what a l
 just two bits: where it ends if it starts outside, and where if it starts inside. Such effects compose, so
 they are scanned within blocks of lines, then over the blocks of a file, and no task needs a whole file.
 Only the lines that have an effect take part, without their text.
+
+Some lines end in the same state wherever they start, as the last one of a quoted field mostly does. The
+records after such a line are joined in the batch that holds them, so only the rest needs that scan.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.kernels.arrays import to_lists
 from panelfolio.operators.update_files import LINE, QUOTED_RUN
-from panelfolio.sources.scratch import materialize, materialize_and_measure
+from panelfolio.sources.scratch import materialize, materialize_text
 
 # A quote opens only at the start of a field, so a stray one further in is text.
 CLOSED_FIELD = rf'{QUOTED_RUN}*+(?!")[^\t]*+'
@@ -44,20 +52,57 @@ def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Recor
     the middle of a field, as when a stray quote meets the next proper one. It comes in parts of
     ``PART_LINES``. ``block_lines`` does not change the result.
     """
-    reopened = F.concat(F.lit('"'), "line_text")
-    effects = lines.where(F.col("line_text").contains('"')).select(
-        *LINE,
-        F.expr(f"line_no DIV {block_lines} AS block"),
-        (~F.col("line_text").rlike(ENDS_OUTSIDE)).alias("opens"),
-        (~reopened.rlike(ENDS_OUTSIDE)).alias("stays"),
-        reopened.rlike(CLOSES_ITS_FIELD).alias("is_clean"),
-    )
-    effects, (n_open,) = materialize_and_measure(
-        effects.where("opens OR NOT stays"), "quotes", F.count_if("opens")
-    )
-    if not n_open:
+    text = F.col("line_text")
+    has_quote, reopened = F.ifnull(text.contains('"'), F.lit(False)), F.concat(F.lit('"'), text)
+    effects = {
+        "opens": has_quote & ~text.rlike(ENDS_OUTSIDE),
+        "stays": ~(has_quote & reopened.rlike(ENDS_OUTSIDE)),
+        "is_clean": has_quote & reopened.rlike(CLOSES_ITS_FIELD),
+    }
+    if lines.where(effects["opens"]).isEmpty():
         return Records.of_single_lines(lines)
 
+    marked = lines.withColumns({**effects, "is_record": F.lit(False)})
+    rows = materialize_text(marked.mapInArrow(_join_in_batches, marked.schema), "records")
+    rest = rows.where("NOT is_record")
+    others = _join_across_batches(rest.select(lines.columns), rest.select(*LINE, *effects), block_lines)
+    whole = rows.where("is_record").select(lines.columns)
+    return Records(
+        whole.unionByName(others.where("reason IS NULL").drop("reason")), others.where("reason IS NOT NULL")
+    )
+
+
+def _join_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the sound records of which a batch shows both ends, and mark them with ``is_record``.
+
+    They start and end outside quotes, so the state of the other lines is the same without them.
+    """
+    for batch in filter(len, batches):
+        files, numbers, opens, stays, is_clean = (
+            batch[name].to_numpy(zero_copy_only=False) for name in [*LINE, "opens", "stays", "is_clean"]
+        )
+        at = np.arange(len(batch))
+        follows = np.append(False, (np.diff(files) == 0) & (np.diff(numbers) == 1))
+        flipped = np.logical_xor.accumulate(opens & ~stays)
+        last_set = np.maximum.accumulate(np.where(opens == stays, at, -1))
+        is_known = last_set >= np.maximum.accumulate(np.where(follows, 0, at))
+        ends = is_known & ((opens != flipped)[last_set] == flipped)
+        begins = follows & np.roll(ends, 1)
+
+        firsts = np.flatnonzero(begins | ~follows)
+        lasts = np.append(firsts[1:], len(batch)) - 1
+        is_sound = begins[firsts] & ends[lasts] & ((firsts == lasts) | is_clean[lasts])
+        in_record = np.repeat(is_sound, lasts + 1 - firsts)
+        kept = np.flatnonzero(begins | ~in_record)
+        texts = to_lists(batch["line_text"], np.diff(kept, append=len(batch)))
+        columns = dict(zip(batch.schema.names, batch.take(kept).columns, strict=True))
+        columns["line_text"] = pc.binary_join(texts, pa.scalar("\n", texts.type.value_type))
+        yield pa.record_batch(columns | {"is_record": in_record[kept]})
+
+
+def _join_across_batches(lines: DataFrame, effects: DataFrame, block_lines: int) -> DataFrame:
+    """The records of any lines, with the ``reason`` why they are broken, or null."""
+    effects = effects.where("opens OR NOT stays").withColumn("block", F.expr(f"line_no DIV {block_lines}"))
     lengths = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"))
     members = materialize(_members(_spans(effects), lengths), "members")
     in_order = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, chr(10))"
@@ -69,8 +114,7 @@ def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Recor
         .withColumnRenamed("first", "line_no")
     )
     single = lines.join(members, LINE, "left_anti").select(lines.columns)
-    records = materialize(single.unionByName(joined, allowMissingColumns=True), "records")
-    return Records(records.where("reason IS NULL").drop("reason"), records.where("reason IS NOT NULL"))
+    return materialize(single.unionByName(joined, allowMissingColumns=True), "records")
 
 
 def _spans(effects: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_text(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, with a stronger compression that pays for rows of text."""
+    return write_table(rows, scratch_path(rows.sparkSession, label), compression="zstd")
+
+
 def materialize_and_measure(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, list]:
     """Like :func:`materialize`, and also return aggregates taken while the rows are written."""
     return measuring(partial(materialize, label=label), rows, *figures)

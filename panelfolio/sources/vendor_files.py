@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.operators.joins import join_lookup
-from panelfolio.sources.scratch import materialize, materialize_and_measure
+from panelfolio.sources.scratch import materialize_and_measure, materialize_text
 
 BYTE_ORDER_MARK = "\ufeff"
 # The endings of the files that Spark unpacks as it reads them.
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str, keep_mark: bool = False) -> DataF
         "value AS line_text",
     )
     # Another scan might split the files elsewhere.
-    text = materialize(text, "lines")
+    text = materialize_text(text, "lines")
     splits = (
         text.groupBy("file", "file_size", "split")
         .agg(F.count("*").alias("n_lines"), F.min("read_as").alias("first"), F.sum("n_bytes").alias("read"))
