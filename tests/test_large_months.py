@@ -12,6 +12,7 @@ from panelfolio.kernels.cluster_model import Fit
 from panelfolio.kernels.kmeans import nearest, squared_distances
 from panelfolio.operators import clustering, selection, trials
 from panelfolio.operators.calendar import Calendar
+from panelfolio.operators.cluster_quality import cluster_count_curve
 from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import choose_holdings
@@ -83,3 +84,9 @@ def test_a_stored_labelling_takes_three_bytes_a_point_and_claims_no_more_room(sc
     assert stored.labels.nbytes + stored.clearances.nbytes == 3000
     np.testing.assert_array_equal(stored.widened().labels, points.known.labels)
     assert (stored.widened().clearances <= points.known.clearances).all()
+
+
+def test_the_curve_of_large_months_stores_no_labels_per_pass(large_points):
+    curve = cluster_count_curve(large_points, 2, [2, 5], 0.9)
+    found = tuples(curve.selectExpr("k", "n_securities", "n_clusters", "within_ss > 0"))
+    assert found == [(2, 101_000, 2, True)] * 6 + [(5, 101_000, 3, False)] * 6
