@@ -21,6 +21,8 @@ from panelfolio.operators.joins import join_hot, join_lookup
 from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 BLOCK_PATTERNS = 4096
+# A task unpacks about so many series of a batch at a time.
+WORKING_SERIES = 16_384
 
 
 def total_names(months: int) -> list[str]:
@@ -134,21 +136,23 @@ def covariance_matrix(members: DataFrame, keys: Sequence[str], months: int) -> D
     )
 
 
+def summed_within(baskets: pa.Array) -> pa.Array:
+    """The summed covariances within each list of series; NaN if one is undefined."""
+    sums = np.empty(len(baskets))
+    step = max(1, WORKING_SERIES // baskets.value_lengths().to_numpy().max(initial=1))
+    for start in range(0, len(baskets), step):
+        some = baskets[start : start + step]
+        for rows, stack in stacks_by_length(some, to_matrix(some.flatten())):
+            sums[start + rows] = summed_covariance(stack)
+    return pa.array(sums)
+
+
 def _month_names(months: int) -> list[str]:
     return [f"month_{back}" for back in range(months)]
 
 
 def _summed_within(series: str) -> Column:
-    """The summed covariances within a list of series; NaN if one is undefined."""
-
-    @F.arrow_udf("double")
-    def summed_within(baskets: pa.Array) -> pa.Array:
-        sums = np.empty(len(baskets))
-        for rows, stack in stacks_by_length(baskets, to_matrix(baskets.flatten())):
-            sums[rows] = summed_covariance(stack)
-        return pa.array(sums)
-
-    return summed_within(series)
+    return F.arrow_udf(summed_within, "double")(series)
 
 
 def _summed_between(series: str, others: str) -> Column:

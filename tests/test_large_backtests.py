@@ -1,11 +1,15 @@
 """Backtests of many securities: nothing that grows with them is broadcast, or left to few tasks."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from panelfolio import Schedule, register_scorer, sql_strategy
+from panelfolio.kernels.arrays import to_lists
 from panelfolio.operators import snapshots
+from panelfolio.operators.baskets import summed_within
 from panelfolio.operators.snapshots import rebalance_snapshots
 from tests.support import assert_same_rows, plan_of
 
@@ -29,3 +33,16 @@ def test_a_scorer_gives_the_same_scores_from_lanes_of_securities(spark, training
     assert_same_rows(in_lanes(taken), singly(taken))
     sizes = taken.lanes.select("buy_date", "_lane", "permno").distinct().groupBy("buy_date", "_lane").count()
     assert 10 < max(row["count"] for row in sizes.collect()) < 40
+
+
+def test_a_batch_of_deep_baskets_is_summed_in_less_memory_than_it_takes():
+    series = np.random.default_rng(0).normal(size=(40_000, 16, 9))
+    baskets = to_lists(to_lists(series.ravel(), np.full(40_000 * 16, 9)), np.full(40_000, 16))
+    tracemalloc.start()
+    try:
+        sums = summed_within(baskets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(sums, series.sum(axis=1).var(axis=1, ddof=1))
+    assert peak < series.nbytes / 2
