@@ -25,10 +25,10 @@ CELL_POINTS = 50_000
 TREE_DEPTH = 6
 TREE_SAMPLE = 16_384
 CELL = ["date", "cell"]
-FOUND_SCHEMA = (
-    "date date, permno bigint, features array<double>, jitter double, cell bigint, "
-    "peers array<struct<distance: double, peer_permno: bigint>>"
-)
+RESULT = ["date", "permno", "place", "peer.peer_permno", "peer.distance"]
+PEERS = "peers array<struct<distance: double, peer_permno: bigint>>"
+FOUND_SCHEMA = f"date date, permno bigint, features array<double>, jitter double, cell bigint, {PEERS}"
+OFFERS_SCHEMA = f"date date, permno bigint, worst double, {PEERS}"
 
 
 class _Level(NamedTuple):
@@ -44,36 +44,48 @@ def nearest_peers(
     """The ``count`` other securities of the same ``date`` with the nearest ``features``.
 
     Distances are true ones. ``reach`` trades recall for work: a cut is crossed if it is nearer than
-    that share of the worst distance so far, so 1 gives the exact neighbours.
+    that share of the worst distance so far, so 1 gives the exact neighbours. ``vectors`` is read several
+    times, so it should come straight from a stored table.
     """
-    fields = arrow_schema(FOUND_SCHEMA)
+    found_fields, offer_fields = arrow_schema(FOUND_SCHEMA), arrow_schema(OFFERS_SCHEMA)
 
-    def with_peers(seekers: pa.Table, members: pa.Table) -> pa.Table:
+    def with_peers(seekers: pa.Table, members: pa.Table, fields: pa.Schema) -> pa.Table:
         found = search(Points.of(seekers), Points.of(members.sort_by("permno")), count, reach)
         return seekers.append_column("peers", found).select(fields.names).cast(fields)
 
-    jitter = f"{hash_fraction('permno')} * 1e-9 AS jitter"
-    points = vectors.selectExpr("date", "permno", "features", jitter, "0L AS cell")
-    points, levels = _cut_into_cells(materialize(points, "points"), cell_points)
-    found = points.groupBy(CELL).applyInArrow(lambda cell: with_peers(cell, cell), FOUND_SCHEMA)
-
-    if levels:
-        at_home = materialize(found, "peers")
-        visits = materialize(_visits(at_home, levels, count, reach), "visits")
-        visitors, hosts = _in_parties(visits, at_home.drop("peers"), cell_points)
-        offers = (
-            visitors.cogroup(hosts)
-            .applyInArrow(with_peers, FOUND_SCHEMA)
-            .select(*PANEL_KEY, F.explode("peers").alias("peer"))
-        )
-        best_offers = top_rows(offers, PANEL_KEY, ["peer"], count)
-        away = best_offers.groupBy(PANEL_KEY).agg(F.collect_list("peer").alias("away"))
-        merged = F.expr(f"IF(away IS NULL, peers, slice(sort_array(concat(peers, away)), 1, {count}))")
-        found = at_home.join(away, PANEL_KEY, "left").withColumn("peers", merged)
-
-    return found.selectExpr("date", "permno", "posexplode(peers) AS (position, peer)").selectExpr(
-        "date", "permno", "position + 1 AS place", "peer.peer_permno", "peer.distance"
+    points = _with_jitter(vectors.selectExpr("date", "permno", "features", "0L AS cell"))
+    points, levels = _cut_into_cells(points, cell_points)
+    found = _gathered(points, CELL)
+    found = found.applyInArrow(lambda cell: with_peers(cell, cell, found_fields), FOUND_SCHEMA)
+    if not levels:
+        return _listed(found).select(RESULT)
+
+    routes = materialize(_routes(found, levels, count, reach), "routes")
+    at_home = routes.where("is_home")
+    visits = routes.where("NOT is_home").select(*CELL, "permno", "features", "worst")
+    visitors, hosts = _in_parties(visits, points, at_home.select(CELL).distinct(), cell_points)
+    offers = visitors.cogroup(hosts).applyInArrow(
+        lambda seekers, members: with_peers(seekers, members, offer_fields), OFFERS_SCHEMA
     )
+    offers = offers.withColumn("peers", F.expr("filter(peers, peer -> peer.distance <= worst)"))
+    rivals = _listed(at_home.where("crosses")).union(_listed(offers)).drop("place")
+    best = top_rows(rivals, PANEL_KEY, ["peer"], count).withColumn("place", F.expr("int(place)"))
+    listed = _listed(at_home.where("NOT crosses")).unionByName(best)
+    return listed.select(RESULT)
+
+
+def _with_jitter(points: DataFrame) -> DataFrame:
+    return points.withColumn("jitter", F.expr(f"{hash_fraction('permno')} * 1e-9"))
+
+
+def _gathered(points: DataFrame, keys: list[str]) -> GroupedData:
+    """The jitter follows from the id, so it is not shuffled."""
+    return _with_jitter(points.drop("jitter").repartition(*keys)).groupBy(keys)
+
+
+def _listed(found: DataFrame) -> DataFrame:
+    entries = found.selectExpr(*PANEL_KEY, "posexplode(peers) AS (position, peer)")
+    return entries.selectExpr(*PANEL_KEY, "position + 1 AS place", "peer")
 
 
 def _cut_into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[_Level]]:
@@ -99,11 +111,12 @@ def _cut_into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, lis
             .applyInArrow(grow_tree, "date date, cell bigint, axes array<int>, cuts array<double>")
         )
         levels.append(_Level(materialize(trees, "trees"), n_crowded))
-        points = _descend(points.withColumn("radius", F.lit(0.0)), levels[-1]).drop("radius")
+        staying = {"radius": F.lit(0.0), "crosses": F.lit(False)}
+        points = _descend(points.withColumns(staying), levels[-1]).drop(*staying)
 
 
 def _descend(points: DataFrame, level: _Level) -> DataFrame:
-    """Move each point one level down, to both sides of any cut that is within its ``radius``."""
+    """Move each point one level down, to both sides of any cut within its ``radius``; then it ``crosses``."""
     size = level.n_trees * 2**TREE_DEPTH
     walking = join_lookup(points, level.trees, CELL, size, spread_by="permno", how="left")
     walking = walking.withColumn("node", F.lit(1))
@@ -113,33 +126,51 @@ def _descend(points: DataFrame, level: _Level) -> DataFrame:
                         WHEN abs(gap) < radius THEN array(2 * node, 2 * node + 1)
                         ELSE array(2 * node + int(gap > 0)) END)"""
     )
+    crosses = F.expr("crosses OR (abs(gap) < radius) IS TRUE")
     for _ in range(TREE_DEPTH):
-        walking = walking.withColumn("gap", gap).withColumn("node", children)
+        walking = walking.withColumn("gap", gap).withColumn("crosses", crosses).withColumn("node", children)
     cell = F.expr(f"cell * {2 ** (TREE_DEPTH + 1)} + node")
     return walking.withColumn("cell", cell).select(*points.columns)
 
 
-def _visits(at_home: DataFrame, levels: list[_Level], count: int, reach: float) -> DataFrame:
-    """Each point once for every other cell that may hold a nearer peer than its worst."""
-    radius = F.expr(f"coalesce(get(peers, {count - 1}).distance * {reach}D, double('inf'))")
-    visits = at_home.withColumns({"home": F.col("cell"), "cell": F.expr("0L"), "radius": radius})
+def _routes(found: DataFrame, levels: list[_Level], count: int, reach: float) -> DataFrame:
+    """Each point with its peers at home, and with its features in every cell that may hold a nearer one."""
+    distance = f"get(peers, {count - 1}).distance"
+    routes = found.withColumns(
+        {
+            "home": F.col("cell"),
+            "cell": F.expr("0L"),
+            "radius": F.expr(f"coalesce({distance} * {reach}D, double('inf'))"),
+            "crosses": F.lit(False),
+        }
+    )
     for level in levels:
-        visits = _descend(visits, level)
-    return visits.where("cell != home").drop("home", "radius", "peers")
+        routes = _descend(routes, level)
+    return routes.withColumn("is_home", F.expr("cell = home")).selectExpr(
+        *CELL,
+        "permno",
+        "is_home",
+        "crosses",
+        "IF(is_home, peers, NULL) AS peers",
+        "IF(is_home, NULL, features) AS features",
+        f"IF(is_home, NULL, coalesce({distance}, double('inf'))) AS worst",
+    )
 
 
-def _in_parties(visits: DataFrame, points: DataFrame, size: int) -> tuple[GroupedData, GroupedData]:
+def _in_parties(
+    visits: DataFrame, points: DataFrame, inhabited: DataFrame, size: int
+) -> tuple[GroupedData, GroupedData]:
     """Split each cell's visitors into parties of about ``size``, each with a copy of the cell."""
     parties = (
         visits.groupBy(CELL)
         .agg(F.expr(f"ceil(count(*) / {size}) AS n_parties"))
-        .join(points.select(CELL).distinct(), CELL)
+        .join(inhabited, CELL)
     )
     parties, (n_cells,) = materialize_and_measure(parties, "parties", F.count("*"))
 
     def grouped(rows: DataFrame, party: str) -> GroupedData:
         counted = join_lookup(rows, parties, CELL, n_cells, spread_by="permno")
-        return counted.withColumn("party", F.expr(party)).drop("n_parties").groupBy(*CELL, "party")
+        return _gathered(counted.withColumn("party", F.expr(party)).drop("n_parties"), [*CELL, "party"])
 
     visitors = grouped(visits, "pmod(xxhash64(permno), n_parties)")
     return visitors, grouped(points, "explode(sequence(0L, n_parties - 1))")

@@ -103,7 +103,8 @@ def pooled_cluster_model(
 
 def approx_fundamental_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's five closest peers by fundamentals in every month."""
-    return nearest_peers(feature_vectors(spark, data_dir), count=5)
+    vectors, _ = _vectors(materialize(inputs.ratios(spark, data_dir), "ratios"))
+    return nearest_peers(vectors, count=5)
 
 
 def _vectors(ratios: DataFrame) -> tuple[DataFrame, int]:

@@ -10,12 +10,14 @@ from panelfolio import ClusterMomentum, Panels, Schedule
 from panelfolio.kernels.bounds import BoundedPoints
 from panelfolio.kernels.cluster_model import Fit
 from panelfolio.kernels.kmeans import nearest, squared_distances
-from panelfolio.operators import clustering, selection, trials
+from panelfolio.operators import clustering, peers, selection, trials
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cluster_quality import cluster_count_curve
 from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import choose_holdings
+from panelfolio.sources.scratch import materialize
+from panelfolio.sources.tables import small_table
 from panelfolio.study import Parameters
 from tests.support import assert_same_rows, month, tuples
 
@@ -90,3 +92,21 @@ def test_the_curve_of_large_months_stores_no_labels_per_pass(large_points):
     curve = cluster_count_curve(large_points, 2, [2, 5], 0.9)
     found = tuples(curve.selectExpr("k", "n_securities", "n_clusters", "within_ss > 0"))
     assert found == [(2, 101_000, 2, True)] * 6 + [(5, 101_000, 3, False)] * 6
+
+
+def test_the_peer_search_stores_only_the_features_of_points_that_visit_other_cells(spark, monkeypatch):
+    stored = []
+
+    def noting(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(peers, "materialize", noting)
+    features = np.random.default_rng(0).normal(size=(2000, 2))
+    rows = [(month(1), *numbered) for numbered in enumerate(features.tolist())]
+    vectors = small_table(spark, rows, "date date, permno bigint, features array<double>")
+    found = peers.nearest_peers(vectors, reach=1, cell_points=700)
+    expected = squared_distances(features, features).argsort(axis=1)[:, 1:6]
+    assert [row[2] for row in tuples(found, "permno", "place", "peer_permno")] == expected.ravel().tolist()
+    kept = [table.where("features IS NOT NULL").count() for table in stored if "features" in table.columns]
+    assert 0 < sum(kept) < 500
