@@ -1,15 +1,18 @@
-"""As-of joins and lookbacks on any dates or timestamps, of which nothing is collected or broadcast.
+"""As-of joins and lookbacks on any dates or timestamps, for which no table is collected or broadcast.
 
-The distinct moments that are asked for are sorted together with those of the history, in even slices, and
-each takes the latest one of the history before it. Only keys and moments go through that sort. So one key
-may hold most rows of either table, and there need not be a key at all.
+The rows that ask are sorted together with the keys and moments of the history, in even slices, and each
+takes the latest one of the history before it. So one key may hold most rows of either table, and there need
+not be a key at all.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import quoted
 from panelfolio.operators.joins import join_hot
 from panelfolio.operators.ranking import number_rows, running_max
 from panelfolio.sources.scratch import materialize
@@ -32,14 +35,18 @@ def asof_join(
     """
     if shared := set(rows.columns) & set(history.columns) - set(by):
         raise ValueError(f"Both tables of an as-of join have {', '.join(sorted(shared))}")
-    asked = rows.select(*by, F.col(at).alias("_moment")).distinct().dropna()
     known = history.select(*by, F.col(dated).alias("_moment"), F.col(dated).alias("_known")).dropna()
     on_ties = F.asc_nulls_last("_known") if inclusive else F.asc_nulls_first("_known")
-    moments = asked.withColumn(at, F.col("_moment")).unionByName(known, allowMissingColumns=True)
-    matches = running_max(moments, by, ["_moment", on_ties], "_known").where("_known IS NULL")
-    found = matches.select(*by, at, F.col("so_far").alias(dated)).join(history, [*by, dated])
+    moments = rows.withColumn("_moment", F.col(at)).unionByName(known, allowMissingColumns=True)
+    entry = F.when(F.isnotnull("_known"), F.struct(*by, "_known"))
+    matches = running_max(moments, [*by, "_moment", on_ties, spread_by], entry).where("_known IS NULL")
+    is_own = reduce(and_, [F.col("so_far")[name] == F.col(name) for name in by], F.isnotnull("_moment"))
+    own = [matches[quoted(one.name)].cast(one.dataType).alias(one.name) for one in rows.schema.toNullable()]
+    found = matches.select(*own, F.when(is_own, F.col("so_far._known")).alias(dated))
     added = [name for name in history.columns if name not in by]
-    return join_hot(rows, found, [*by, at], spread_by, "left").select(*rows.columns, *added)
+    if added == [dated]:
+        return found
+    return join_hot(found, history, [*by, dated], spread_by, "left").select(*rows.columns, *added)
 
 
 def lookback_rows(

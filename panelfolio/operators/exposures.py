@@ -13,7 +13,7 @@ from panelfolio.operators.allocations import REBALANCE, Book
 from panelfolio.operators.asof import asof_join
 from panelfolio.operators.cleaning import PANEL_KEY, ratio_names
 from panelfolio.operators.features import standardise
-from panelfolio.operators.joins import join_by_month
+from panelfolio.operators.joins import join_by_month, join_within_months
 from panelfolio.sources.scratch import materialize
 
 
@@ -55,9 +55,11 @@ def ratio_exposures(book: Book, ratios: DataFrame) -> DataFrame:
     A position takes its security's latest ratios before the day it was bought, however old, and is covered
     if there are any. ``max_age_days`` is the age of the oldest that were taken.
     """
-    names = ratio_names(ratios)
-    scores = materialize(standardise(ratios, names).select(*PANEL_KEY, "z_scores"), "z-scores")
-    positions = asof_join(book.holdings, scores, ["permno"], "buy_date", "date", spread_by="portfolio_id")
+    names, ratios = ratio_names(ratios), materialize(ratios, "ratios")
+    held, known = book.holdings.drop("sell_date"), ratios.select(PANEL_KEY)
+    dated = asof_join(held, known, ["permno"], "buy_date", "date", spread_by="portfolio_id")
+    covered = join_within_months(dated, standardise(ratios, names).select(*PANEL_KEY, "z_scores"), REBALANCE)
+    positions = covered.unionByName(dated.where("date IS NULL"), allowMissingColumns=True)
     sums = ", ".join(f"coalesce(sum(weight * {score}), 0D)" for score in entries("z_scores", len(names)))
     return (
         positions.unionByName(book.periods, allowMissingColumns=True)

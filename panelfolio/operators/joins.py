@@ -1,13 +1,20 @@
 """Joins of a large table to a lookup table, on keys that may be hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import quoted
+from panelfolio.sources.tables import small_table
+
 BROADCAST_ROWS = 500_000
 SALTS = 64
 HOT_SPLITS = 256
+# A part of a month has at most about so many securities, and so many rows that look them up.
+PART_SECURITIES = 500_000
+PART_ROWS = 2_000_000
 
 
 def join_by_month(
@@ -51,3 +58,39 @@ def join_hot(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(HOT_SPLITS)))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_within_months(rows: DataFrame, panel: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The inner join on ``permno`` and ``date`` to a panel, which has them once. Both are read twice.
+
+    A plain join scatters a portfolio's month over all tasks, so that adding it up shuffles every row again.
+    Here a month is cut into no more parts than its size needs: lanes of securities, and within a crowded
+    lane splits by ``spread_by``, each with a copy of the lane's panel rows. Neither table is broadcast.
+    """
+    spark, key = rows.sparkSession, ["permno", "date"]
+    widest = panel.groupBy("date").count().agg(F.max("count")).first()[0] or 0
+    n_lanes = 1 + widest // PART_SECURITIES
+    asking, known = rows.withColumn("_asks", F.lit(True)), panel.withColumn("_asks", F.lit(False))
+    stacked = asking.unionByName(known, allowMissingColumns=True).dropna(subset=key)
+    stacked = stacked.withColumn("_lane", F.pmod(F.xxhash64("permno"), n_lanes))
+
+    lanes, n_parts, n_rows = [], 0, 0
+    for day, lane, count in sorted(stacked.where("_asks").groupBy("date", "_lane").count().collect()):
+        splits = math.ceil(count / PART_ROWS)
+        lanes.append((day, lane, n_parts, splits))
+        n_parts, n_rows = n_parts + splits, n_rows + count + splits * widest // n_lanes
+    layout = small_table(spark, lanes, "date date, _lane bigint, _first int, _splits int")
+    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * n_rows // PART_ROWS)
+
+    own = f"array(_first + pmod(hash({', '.join(map(quoted, spread_by))}), _splits))"
+    parts = F.expr(f"explode(IF(_asks, {own}, sequence(_first, _first + _splits - 1)))")
+    of_security = "OVER (PARTITION BY _part, permno ORDER BY _asks ROWS UNBOUNDED PRECEDING)"
+    found = [f"first({name}) {of_security} AS {name}" for name in map(quoted, panel.drop(*key).columns)]
+    return (
+        join_lookup(stacked, layout, ["date", "_lane"], len(lanes), spread_by="permno")
+        .withColumn("_part", parts)
+        .repartitionById(max(min(n_tasks, n_parts), 1), "_part")
+        .selectExpr(*map(quoted, rows.columns), *found, f"_asks != first(_asks) {of_security} AS _is_match")
+        .where("_is_match")
+        .drop("_is_match")
+    )

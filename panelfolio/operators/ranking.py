@@ -5,8 +5,10 @@ the sorted rows into even slices, each slice is counted on its own, and the slic
 up in a table that has one row per slice and group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +57,31 @@ def count_ahead(
     )
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
-    """Add ``so_far``: the greatest ``value`` up to this row in its group, or null while there is none."""
-    sliced = materialize(_slices(rows, keys, order), "sliced")
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy("_slice", *keys).agg(F.max(value).alias("_carried"))
-    carried = slices.withColumn("_carried", F.max("_carried").over(earlier)).where("_carried IS NOT NULL")
-    within = F.max(value).over(Window.partitionBy("_slice", *keys).orderBy(*order))
+def running_max(rows: DataFrame, order: Sequence[Column | str], value: Column) -> DataFrame:
+    """Add ``so_far``: the greatest ``value`` up to this row, or null while there is none.
+
+    The values that aren't null must rise with the ``order``. So each slice just hands on its latest one, as
+    it is sorted, and the rows are shuffled once.
+    """
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = None
+        for batch in filter(len, batches):
+            own, at = batch["so_far"], np.arange(1, len(batch) + 1)
+            values = pa.concat_arrays([pa.nulls(1, own.type) if latest is None else latest[-1:], own])
+            latest = values.take(np.maximum.accumulate(at * own.is_valid().to_numpy(zero_copy_only=False)))
+            batch = batch.drop_columns("so_far").append_column("so_far", latest)
+            yield batch.append_column("_ends_batch", pa.array(at == len(batch)))
+
+    ordered = _slices(rows, [], order).sortWithinPartitions(*order).withColumn("so_far", value)
+    schema = ordered.withColumn("_ends_batch", F.lit(True)).schema.toNullable()
+    sliced = materialize(ordered.mapInArrow(hand_on, schema), "sliced")
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.where("_ends_batch").groupBy("_slice").agg(F.max("so_far").alias("_carried"))
     return (
-        sliced.join(carried, ["_slice", *keys], "left")
-        .withColumn("so_far", F.greatest(within, "_carried"))
-        .drop("_slice", "_carried")
+        sliced.join(F.broadcast(slices.withColumn("_carried", F.max("_carried").over(earlier))), "_slice")
+        .withColumn("so_far", F.coalesce("so_far", "_carried"))
+        .drop("_slice", "_carried", "_ends_batch")
     )
 
 
