@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.functions.numeric import difference
-from panelfolio.operators import bloom
+from panelfolio.operators import bloom, joins
 from panelfolio.operators.calendar import Calendar, earning_dates
 from panelfolio.operators.cleaning import PANEL_KEY
-from panelfolio.operators.joins import join_by_month
+from panelfolio.operators.joins import join_by_month, join_within_months
 
 
 def market_returns(prices: DataFrame) -> DataFrame:
@@ -31,7 +31,11 @@ def align_benchmark(returns: DataFrame, market: DataFrame) -> DataFrame:
 
 
 def holding_returns(
-    holdings: DataFrame, prices: DataFrame, price_dates: Calendar, keep_unpriced: bool = False
+    holdings: DataFrame,
+    prices: DataFrame,
+    price_dates: Calendar,
+    keep_unpriced: bool = False,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per position and month held, with the security's ``ret``.
 
@@ -39,8 +43,24 @@ def holding_returns(
     strategy's few holdings in place of shuffling the price panel.
     """
     known = prices.where("ret IS NOT NULL").select(*PANEL_KEY, "ret")
-    held = earning_dates(holdings, price_dates)
-    return held.join(known, PANEL_KEY, "left" if keep_unpriced else "inner")
+    if keep_unpriced:
+        return earning_dates(holdings, price_dates).join(known, PANEL_KEY, "left")
+    return join_months_held(holdings, known, price_dates, keys)
+
+
+def join_months_held(
+    holdings: DataFrame, panel: DataFrame, dates: Calendar, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each stored position with its security's panel row on each of the dates while it is held.
+
+    Spark judges holdings by the size of their files, which is tiny if weights repeat, and not by the months
+    that they spread over. So those are counted, and only few are left to a join that may broadcast them.
+    """
+    held = earning_dates(holdings, dates)
+    n_held = holdings.agg(F.sum(F.array_size(dates.between("buy_date", "sell_date")))).first()[0] or 0
+    if n_held <= joins.BROADCAST_ROWS:
+        return held.join(panel, PANEL_KEY)
+    return join_within_months(held, panel, [*keys, "buy_date"])
 
 
 def held_prices(prices: DataFrame, holdings: DataFrame, price_dates: Calendar) -> DataFrame:
@@ -79,7 +99,7 @@ def portfolio_returns(
     """
     month = [*keys, "date", "buy_date", "sell_date"]
     months = earning_dates(position_counts(periods, holdings, keys), price_dates)
-    gains = holding_returns(holdings, prices, price_dates).select(*month, "weight", "ret")
+    gains = holding_returns(holdings, prices, price_dates, keys=keys).select(*month, "weight", "ret")
     return (
         months.unionByName(gains, allowMissingColumns=True)
         .groupBy(*month)

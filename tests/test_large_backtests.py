@@ -6,11 +6,14 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from panelfolio import Schedule, register_scorer, sql_strategy
+from panelfolio import Schedule, entire_market, register_scorer, sql_strategy
 from panelfolio.kernels.arrays import to_lists
-from panelfolio.operators import snapshots
+from panelfolio.operators import joins, snapshots
 from panelfolio.operators.baskets import summed_within
+from panelfolio.operators.portfolio import holding_returns
 from panelfolio.operators.snapshots import rebalance_snapshots
+from panelfolio.plans.backtest import choose_holdings
+from panelfolio.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of
 
 
@@ -46,3 +49,12 @@ def test_a_batch_of_deep_baskets_is_summed_in_less_memory_than_it_takes():
         tracemalloc.stop()
     np.testing.assert_allclose(sums, series.sum(axis=1).var(axis=1, ddof=1))
     assert peak < series.nbytes / 2
+
+
+def test_few_holdings_that_spread_over_many_months_are_not_broadcast(training_panels, monkeypatch):
+    holdings = materialize(choose_holdings(training_panels, entire_market, Schedule(9, 1, 7)), "holdings")
+    expected = holding_returns(holdings, training_panels.prices, training_panels.price_dates)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2 * holdings.count())
+    found = holding_returns(holdings, training_panels.prices, training_panels.price_dates)
+    assert "BroadcastHashJoin [permno" not in plan_of(found)
+    assert_same_rows(found.select(expected.columns), expected)
