@@ -2,30 +2,31 @@
 
 A row with a null ``permno`` only marks a rebalance, such as one into cash. One portfolio or one
 security may hold much of the table, so positions are only ever grouped or joined with partial
-aggregates and skew-aware joins. The one window runs over a portfolio's distinct dates.
+aggregates and skew-aware joins, or counted and cut into lanes of a bounded size first.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfolio.functions.dates import year_and_all
 from panelfolio.functions.numeric import finite
-from panelfolio.functions.statistics import total_growth
 from panelfolio.operators.asof import lookback_rows
 from panelfolio.operators.baskets import basket_sharpe
 from panelfolio.operators.calendar import Calendar
 from panelfolio.operators.cleaning import Panels
-from panelfolio.operators.joins import join_by_month, join_hot
-from panelfolio.operators.portfolio import held_prices, holding_returns, portfolio_returns
+from panelfolio.operators.joins import join_by_month, join_hot, join_lookup
+from panelfolio.operators.portfolio import held_prices, holding_growth, holding_returns, portfolio_returns
 from panelfolio.operators.snapshots import price_histories
-from panelfolio.sources.scratch import materialize
+from panelfolio.sources.scratch import materialize, materialize_and_measure
 
 PORTFOLIO = ["portfolio_id"]
 REBALANCE = ["portfolio_id", "buy_date"]
 # A portfolio worth less than this is ruined, and so little trading is rounding noise.
 DUST = 1e-9
+# The rows of a rebalance or a portfolio are kept together up to so many.
+LANE_ROWS = 20_000
 
 
 def positions(allocations: DataFrame) -> DataFrame:
@@ -43,8 +44,16 @@ class Book:
     @classmethod
     def of(cls, allocations: DataFrame) -> "Book":
         """Lay out and store the periods and holdings, since every analysis reads them again."""
-        periods = materialize(_periods(allocations), "periods")
-        return cls(periods, materialize(positions(allocations).join(periods, REBALANCE), "holdings"))
+        is_wide = F.col("count") > LANE_ROWS
+        sized = allocations.groupBy(REBALANCE).count().withColumn("sell_date", _next_rebalance())
+        sized, (n_wide,) = materialize_and_measure(sized, "periods", F.count_if(is_wide))
+        periods = sized.where("sell_date IS NOT NULL").drop("count")
+        rows, wide = allocations.select(*REBALANCE, "permno", "weight"), sized.where(is_wide)
+        rows = join_lookup(rows, wide.drop("sell_date"), REBALANCE, n_wide, spread_by="permno", how="left")
+        # One shuffle serves a narrow rebalance both to drop its repeats and to meet its period.
+        narrow = positions(rows.where("count IS NULL").repartition(*REBALANCE)).join(periods, REBALANCE)
+        holdings = narrow.union(positions(rows.where(is_wide)).join(periods, REBALANCE)) if n_wide else narrow
+        return cls(periods, materialize(holdings, "holdings"))
 
     def during(self, months: Calendar) -> "Book":
         """The periods that reach into the span of some months."""
@@ -147,27 +156,19 @@ def drift_and_costs(book: Book, prices: DataFrame, price_dates: Calendar, cost:
     ``net_growth`` compounds it. The last period's positions are not sold.
     """
     period = [*REBALANCE, "sell_date"]
-    grown = (
-        holding_returns(book.holdings, prices, price_dates)
-        .unionByName(book.holdings, allowMissingColumns=True)
-        .groupBy(*period, "permno")
-        .agg(F.max("weight").alias("weight"), total_growth().alias("factor"))
-    )
-    grown = materialize(grown, "grown")
+    outcomes = materialize(_lane_outcomes(book, prices, price_dates), "outcomes")
     gross = (
-        grown.unionByName(book.periods, allowMissingColumns=True)
+        outcomes.unionByName(book.periods, allowMissingColumns=True)
         .groupBy(period)
-        .agg(F.expr("1 + coalesce(sum(weight * (factor - 1)), 0D) AS gross_factor"))
+        .agg(F.expr("1 + coalesce(sum(gain), 0D) AS gross_factor"))
     )
     gross = materialize(gross, "gross")
-    closing = f"IF(gross_factor < {DUST}, 0D, weight * factor / gross_factor)"
+    closing = f"IF(gross_factor < {DUST}, 0D, {{}} / gross_factor)".format
+    step = f"abs(one.next_weight - {closing('one.value')})"
+    at_the_end = f"aggregate(kept, {closing('dropped')}, (total, one) -> total + {step})"
     trades = (
-        join_hot(grown, gross, period, spread_by="permno")
-        .selectExpr(
-            *PORTFOLIO, "permno", f"stack(2, buy_date, weight, sell_date, -{closing}) AS (buy_date, step)"
-        )
-        .groupBy(*REBALANCE, "permno")
-        .agg(F.expr("abs(sum(step)) AS trade"))
+        join_hot(outcomes, gross, period, spread_by="lane")
+        .selectExpr(*PORTFOLIO, f"stack(2, buy_date, opened, sell_date, {at_the_end}) AS (buy_date, trade)")
         .groupBy(REBALANCE)
         .agg(F.sum("trade").alias("traded"))
     )
@@ -273,5 +274,38 @@ def _periods(allocations: DataFrame) -> DataFrame:
 
 def _with_sell_dates(rebalances: DataFrame) -> DataFrame:
     """A period ends at the portfolio's next rebalance, so the last one starts none."""
-    following = F.expr("lead(buy_date) OVER (PARTITION BY portfolio_id ORDER BY buy_date)")
-    return rebalances.withColumn("sell_date", following).where("sell_date IS NOT NULL")
+    return rebalances.withColumn("sell_date", _next_rebalance()).where("sell_date IS NOT NULL")
+
+
+def _next_rebalance() -> Column:
+    return F.expr("lead(buy_date) OVER (PARTITION BY portfolio_id ORDER BY buy_date)")
+
+
+def _lane_outcomes(book: Book, prices: DataFrame, price_dates: Calendar) -> DataFrame:
+    """Per period and ``lane`` of its portfolio's securities: the ``gain``, and what decides the trades.
+
+    That is the weight newly ``opened``, the closing value that is ``dropped`` at the end, and for each
+    position that is ``kept`` its closing value and its next weight.
+    """
+    lanes = book.holdings.groupBy(PORTFOLIO).agg(F.ceil(F.count("*") / LANE_ROWS).alias("n_lanes"))
+    lanes, (n_wide,) = materialize_and_measure(lanes.where("n_lanes > 1"), "lanes", F.count("*"))
+    grown = holding_growth(book.holdings, prices, price_dates)
+    in_turn = "OVER (PARTITION BY portfolio_id, lane, permno ORDER BY buy_date)"
+    return (
+        join_lookup(grown, lanes, PORTFOLIO, n_wide, spread_by="permno", how="left")
+        .withColumn("lane", F.expr("pmod(xxhash64(permno), coalesce(n_lanes, 1))"))
+        .repartition(*PORTFOLIO, "lane")
+        .selectExpr(
+            "*",
+            "weight * factor AS value",
+            f"lag(sell_date) {in_turn} <=> buy_date AS was_held",
+            f"IF(lead(buy_date) {in_turn} = sell_date, lead(weight) {in_turn}, NULL) AS next_weight",
+        )
+        .groupBy(*REBALANCE, "sell_date", "lane")
+        .agg(
+            F.expr("sum(weight * (factor - 1)) AS gain"),
+            F.expr("sum(IF(was_held, 0D, abs(weight))) AS opened"),
+            F.expr("sum(IF(next_weight IS NULL, abs(value), 0D)) AS dropped"),
+            F.expr("collect_list(IF(next_weight IS NULL, NULL, struct(value, next_weight))) AS kept"),
+        )
+    )

@@ -14,6 +14,7 @@ from panelfolio.operators import bloom, joins
 from panelfolio.operators.calendar import Calendar, earning_dates
 from panelfolio.operators.cleaning import PANEL_KEY
 from panelfolio.operators.joins import join_by_month, join_within_months
+from panelfolio.sources.scratch import materialize
 
 
 def market_returns(prices: DataFrame) -> DataFrame:
@@ -63,6 +64,31 @@ def join_months_held(
     return join_within_months(held, panel, [*keys, "buy_date"])
 
 
+def holding_growth(holdings: DataFrame, prices: DataFrame, price_dates: Calendar) -> DataFrame:
+    """Add each position's ``factor``: the product of ``1 + ret`` over the months held; 1 without returns.
+
+    A security's returns are one list, bounded by the calendar, so a position stays one row throughout.
+    """
+    month = F.struct(price_dates.count_before("date").alias("number"), "ret")
+    skipped = "coalesce(month.number - get(months, at - 1).number - 1, 0)"
+    factors = f"transform(months, (month, at) -> array_append(array_repeat(1D, {skipped}), 1 + month.ret))"
+    histories = (
+        prices.where(F.isnotnull("ret") & price_dates.holds("date"))
+        .repartition("permno")
+        .groupBy("permno")
+        .agg(F.sort_array(F.collect_list(month)).alias("months"))
+        .selectExpr("permno", "months[0].number AS _first", f"flatten({factors}) AS _factors")
+    )
+    start, end = (
+        F.greatest(price_dates.count_before(f"date_add({day}, 1)") - F.col("_first"), F.lit(0))
+        for day in ("buy_date", "sell_date")
+    )
+    product = F.aggregate(F.slice("_factors", start + 1, end - start), F.lit(1.0), lambda a, b: a * b)
+    # Spark splits a hot key only if both sides are shuffled for the join, as a stored table is.
+    joined = holdings.join(materialize(histories, "histories").hint("merge"), "permno", "left")
+    return joined.withColumn("factor", F.coalesce(product, F.lit(1.0))).drop("_first", "_factors")
+
+
 def held_prices(prices: DataFrame, holdings: DataFrame, price_dates: Calendar) -> DataFrame:
     """The price rows that some stored holdings may earn, so that a join with them shuffles few others.
 

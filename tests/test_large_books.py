@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfolio import asof_join
-from panelfolio.operators import joins
-from tests.support import assert_same_rows, month, plan_of, tuples
+from panelfolio.operators import allocations, joins
+from panelfolio.queries import portfolios, portfolios_sql
+from panelfolio.sources.scratch import materialize
+from tests.support import assert_same_rows, month, plan_of, run_sql, tuples
 
 
 @pytest.mark.parametrize(("n_securities", "n_rows", "most_tasks"), [(1000, 100_000, 1), (100, 500, 3)])
@@ -30,3 +32,18 @@ def test_an_asof_join_to_bare_moments_shuffles_nothing_after_its_sort(spark):
     joined = asof_join(rows, spark.sql("SELECT 1L AS key, 95L AS dated"), ["key"], "asked", "dated", "id")
     assert "hashpartitioning(key" not in plan_of(joined)
     assert tuples(joined.dropna(), "id", "dated") == [(97, 95), (99, 95)]
+
+
+@pytest.mark.parametrize("lane_rows", [3, 10_000])
+def test_trading_costs_store_no_second_table_of_positions(spark, awkward_dir, monkeypatch, lane_rows):
+    of_positions = []
+
+    def noting(rows, label):
+        of_positions.extend([label] if "permno" in rows.columns else [])
+        return materialize(rows, label)
+
+    monkeypatch.setattr(allocations, "materialize", noting)
+    monkeypatch.setattr(allocations, "LANE_ROWS", lane_rows)
+    expected = run_sql(awkward_dir, portfolios_sql.TRADING_COST_BACKTEST)
+    assert_same_rows(portfolios.trading_cost_backtest(spark, awkward_dir), expected)
+    assert of_positions == ["holdings"]
