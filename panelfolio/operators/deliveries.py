@@ -19,7 +19,7 @@ from panelfolio.operators.cleaning import PANEL_KEY
 from panelfolio.operators.joins import join_lookup
 from panelfolio.operators.quoted_records import Records, join_quoted_lines
 from panelfolio.operators.update_files import LINE, check_lines, field, headers, split_fields
-from panelfolio.sources.scratch import materialize, materialize_and_measure
+from panelfolio.sources.scratch import materialize, materialize_and_measure, materialize_text
 from panelfolio.sources.tables import PRICE_FEED
 from panelfolio.study import MAX_MISSING
 
@@ -33,6 +33,9 @@ RESERVED = {
     *"returns momentum features norm n_lines panel".split(),
 }
 FIRST_SEEN = "min(struct(file_id, place)) AS first_seen"
+# One of Spark's bitmaps has so many bits. Up to 64 MB of them are broadcast.
+BITMAP_LINES = 32_768
+BROADCAST_BITMAPS = 16_384
 
 
 @dataclass(frozen=True)
@@ -132,26 +135,26 @@ class Delivery:
 
     @classmethod
     def _of(cls, lines: DataFrame, date_name: str, required: Sequence[str], plain: bool) -> "Delivery":
-        """Winners are chosen among the lines' keys, so the lines themselves are never sorted."""
+        """Winners are chosen among the lines' keys, so the lines are split once and never sorted."""
         records = Records.of_single_lines(lines) if plain else join_quoted_lines(lines)
         lines = records.whole
         sound = materialize(headers(lines, ["permno", date_name, *required], plain), "headers")
         reject = F.struct(*lines.columns, F.col("status").alias("reason"))
         verdicts = check_lines(lines, sound, date_name, plain).select(
             *PANEL_KEY,
-            F.struct("record_id", *LINE).alias("line"),
+            *LINE,
+            "record_id",
+            "fields",
+            (F.regexp_count("line_text", F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
             F.when(F.col("status") != "ok", reject).alias("reject"),
         )
-        verdicts = materialize(verdicts, "verdicts")
-        latest = verdicts.where("reject IS NULL").groupBy(PANEL_KEY).agg(F.max("line").alias("line"))
-        winners = lines.join(latest.select(*PANEL_KEY, "line.*").hint("shuffle_hash"), LINE)
-        n_lines = (F.regexp_count("line_text", F.lit("\n")) + 1).cast("bigint")
-        described = {"fields": split_fields(plain), "n_lines": n_lines}
-        winners = winners.withColumns(described).select(*PANEL_KEY, "file_id", "record_id", *described)
-        winners, (n_winners,) = materialize_and_measure(winners, "winners", F.count("*"))
+        verdicts = materialize_text(verdicts, "verdicts")
+        contenders = verdicts.where("reject IS NULL").drop("reject")
+        latest = contenders.groupBy(PANEL_KEY).agg(F.max(F.struct("record_id", *LINE)).alias("line"))
+        winners = _chosen_lines(contenders, latest.select("line.*")).drop("line_no")
         rejected = verdicts.where("reject IS NOT NULL").select("reject.*").unionByName(records.broken)
         key_names = ["permno", date_name, *([] if plain else BOOKKEEPING)]
-        return cls(winners, n_winners, sound, rejected, key_names, plain)
+        return cls(winners, winners.count(), sound, rejected, key_names, plain)
 
     def _columns(self) -> DataFrame:
         named = self.headers.selectExpr("file_id", "explode(places) AS (column_name, place)")
@@ -208,6 +211,23 @@ def header_name(column: str) -> str:
     return re.sub("%([0-9a-f]+)%", lambda match: chr(int(match[1], 16)), column)
 
 
+def _chosen_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The stored lines whose keys are ``chosen``. A bit per line tells, so their text stays where it is."""
+    page, bit = F.expr(f"line_no DIV {BITMAP_LINES}"), f"int(line_no % {BITMAP_LINES})"
+    bitmaps = chosen.groupBy("file_id", page.alias("page"))
+    bitmaps = bitmaps.agg(F.expr(f"bitmap_construct_agg(bigint({bit})) AS bits"))
+    bitmaps, (n_bitmaps,) = materialize_and_measure(bitmaps, "bitmaps", F.count("*"))
+    is_small = n_bitmaps <= BROADCAST_BITMAPS
+    byte = f"int(conv(hex(substring(bits, shiftright({bit}, 3) + 1, 1)), 16, 10))"
+    found = (
+        lines.withColumn("page", page)
+        .join(bitmaps.hint("broadcast" if is_small else "shuffle_hash"), ["file_id", "page"])
+        .where(f"getbit({byte}, {bit} % 8) = 1")
+        .select(lines.columns)
+    )
+    return found if is_small else materialize_text(found, "winners")
+
+
 def _number(place: Column) -> Column:
     return coerce_number(field(place))
 

@@ -1,9 +1,12 @@
 """Large deliveries, whose text is stored and shuffled sparingly. All files are made up for the tests."""
 
-from panelfolio.operators import quoted_records
+import pytest
+
+from panelfolio.operators import deliveries, quoted_records
+from panelfolio.sources import scratch, storage
 from panelfolio.sources.scratch import materialize
 from panelfolio.sources.vendor_files import read_lines
-from tests.support import deliver, settings, tuples
+from tests.support import deliver, plan_of, settings, tuples
 
 
 def test_only_records_at_the_edges_of_batches_are_joined_through_a_shuffle(spark, tmp_path, monkeypatch):
@@ -20,3 +23,24 @@ def test_only_records_at_the_edges_of_batches_are_joined_through_a_shuffle(spark
     expected = [(3 * at + 1, text.replace("|", "\t")) for at, text in enumerate(written)]
     assert tuples(records.whole, "line_no", "line_text") == expected
     assert 0 < stored["members"].count() <= 6 * 6
+
+
+@pytest.mark.parametrize("n_bitmaps", [4, 3], ids=["broadcast", "shuffled"])
+def test_winning_lines_are_picked_where_they_lie(spark, monkeypatch, n_bitmaps):
+    plans = []
+
+    def noting_the_plan(rows, path, **options):
+        plans.append(plan_of(rows))
+        return storage.write_table(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "write_table", noting_the_plan)
+    monkeypatch.setattr(deliveries, "BROADCAST_BITMAPS", n_bitmaps)
+    text = "IF(id < 2, 'permno|date|ret', concat(id % 70001, '|31jan2020|', id))"
+    lines = spark.range(80_000).selectExpr(
+        "id % 2 AS file_id", "id DIV 2 + 1 AS line_no", f"replace({text}, '|', chr(9)) AS line_text"
+    )
+    delivery = deliveries.Delivery.of_prices(lines, plain=True)
+    latest = {number % 70_001: number for number in [*range(2, 80_000, 2), *range(3, 80_000, 2)]}
+    assert tuples(delivery.prices(), "permno", "ret") == sorted(latest.items())
+    assert delivery.n_winners == len(latest)
+    assert any("ShuffledHashJoin" in plan for plan in plans) == (n_bitmaps < 4)
