@@ -7,6 +7,7 @@ can be merged together, one by one, in any order or twice, with the same outcome
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfolio.functions.numeric import quoted
 from panelfolio.functions.vectors import pack
 from panelfolio.operators.cleaning import PANEL_KEY, ratio_names
 from panelfolio.operators.update_files import LINE, parse_price_lines, parse_ratio_lines, rejected_files
@@ -15,6 +16,7 @@ from panelfolio.sources.storage import write_table, write_tables
 from panelfolio.sources.upserts import UpsertTable, by_quarter
 
 SOURCE_TYPE = "struct<file_id: bigint, line_no: bigint>"
+UPDATES_TYPE = f"map<string, struct<source: {SOURCE_TYPE}, value: double>>"
 HISTORY_KEY = "permno bigint, date date, in_original boolean"
 
 
@@ -91,18 +93,30 @@ class PriceHistory:
 
 
 class RatioHistory:
-    """The stored ratios, as a map from name to value and source. So it takes any number of new ones."""
+    """The stored ratios: each row's original ones as two lists, and over them its updates.
+
+    Those are the map ``ratios`` from name to value and source, so it takes any number of new ones. It is
+    null in a row that no update names, which is therefore cheap to write and to read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{HISTORY_KEY}, ratios map<string, struct<source: {SOURCE_TYPE}, value: double>>"
+        originals = "original_names array<string>, original_values array<double>"
+        schema = f"{HISTORY_KEY}, {originals}, ratios {UPDATES_TYPE}"
         self._table = UpsertTable(spark, path, by_quarter(), schema)
 
     def create(self, ratios: DataFrame) -> None:
         """Start the history afresh from cleaned ratios."""
-        names, no_source = ratio_names(ratios), F.lit(None).cast(SOURCE_TYPE).alias("source")
-        values = F.transform(pack(names), lambda value: F.struct(no_source, value.alias("value")))
-        by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values).alias("ratios")
-        self._table.overwrite(ratios.select(*PANEL_KEY, F.lit(True).alias("in_original"), by_name))
+        names = sorted(ratio_names(ratios))
+        known = F.array([F.when(F.isnotnull(quoted(name)), name) for name in names]).cast("array<string>")
+        self._table.overwrite(
+            ratios.select(
+                *PANEL_KEY,
+                F.lit(True).alias("in_original"),
+                F.array_compact(known).alias("original_names"),
+                F.array_compact(pack(names)).alias("original_values"),
+                F.lit(None).cast(UPDATES_TYPE).alias("ratios"),
+            )
+        )
 
     def merge(self, lines: DataFrame, quarantine_dir: str) -> None:
         """Upsert the accepted lines. Ratios that a line's file doesn't have keep their value."""
@@ -112,6 +126,8 @@ class RatioHistory:
             return stored.join(changes, PANEL_KEY, "full").selectExpr(
                 *PANEL_KEY,
                 "coalesce(in_original, false) AS in_original",
+                "original_names",
+                "original_values",
                 f"coalesce({later}, ratios, offers) AS ratios",
             )
 
@@ -128,13 +144,19 @@ class RatioHistory:
 
     def read(self) -> DataFrame:
         """Each row's known ratios as two lists in order of name, and its ``action``."""
-        known = "sort_array(map_entries(map_filter(ratios, (name, ratio) -> ratio.value IS NOT NULL)))"
+        originals = "map_from_arrays(ifnull(original_names, array()), ifnull(original_values, array()))"
+        current = f"map_zip_with({originals}, ratios, (name, old, new) -> IF(new IS NULL, old, new.value))"
+        in_order = f"sort_array(filter(map_entries({current}), ratio -> ratio.value IS NOT NULL))"
+        known = f"IF(ratios IS NULL, NULL, {in_order})"
         action = """CASE WHEN NOT in_original THEN 'inserted'
                          WHEN exists(map_values(ratios), ratio -> ratio.source IS NOT NULL) THEN 'updated'
                          ELSE 'untouched' END AS action"""
-        rows = self._table.read().selectExpr(*PANEL_KEY, f"{known} AS known", action)
+        rows = self._table.read().selectExpr("*", f"{known} AS known", action)
         return rows.selectExpr(
-            *PANEL_KEY, "known.key AS ratio_names", "known.value.value AS ratio_values", "action"
+            *PANEL_KEY,
+            "coalesce(known.key, original_names) AS ratio_names",
+            "coalesce(known.value, original_values) AS ratio_values",
+            "action",
         )
 
 

@@ -3,10 +3,12 @@
 import pytest
 
 from panelfolio.operators import deliveries, quoted_records
+from panelfolio.plans.updates import RatioHistory
 from panelfolio.sources import scratch, storage
 from panelfolio.sources.scratch import materialize
+from panelfolio.sources.tables import small_table
 from panelfolio.sources.vendor_files import read_lines
-from tests.support import deliver, plan_of, settings, tuples
+from tests.support import deliver, month, plan_of, settings, tuples
 
 
 def test_only_records_at_the_edges_of_batches_are_joined_through_a_shuffle(spark, tmp_path, monkeypatch):
@@ -44,3 +46,17 @@ def test_winning_lines_are_picked_where_they_lie(spark, monkeypatch, n_bitmaps):
     assert tuples(delivery.prices(), "permno", "ret") == sorted(latest.items())
     assert delivery.n_winners == len(latest)
     assert any("ShuffledHashJoin" in plan for plan in plans) == (n_bitmaps < 4)
+
+
+def test_a_ratio_history_keeps_sources_only_for_the_values_that_updates_name(spark, tmp_path):
+    history = RatioHistory(spark, str(tmp_path / "ratios"))
+    rows = [(permno, month(1), 7.0, 0.5, None) for permno in (1, 2)]
+    history.create(small_table(spark, rows, "permno bigint, date date, pe double, bm double, roa double"))
+    lines = [(1, 1, "permno\tpublic_date\tbm\tcash"), (1, 2, "1\t31jan2020\t\t3")]
+    history.merge(small_table(spark, lines, "file_id long, line_no long, line_text string"), str(tmp_path))
+    assert tuples(history.read().drop("date")) == [
+        (1, ["cash", "pe"], [3, 7], "updated"),
+        (2, ["bm", "pe"], [0.5, 7], "untouched"),
+    ]
+    stored = spark.read.parquet(str(tmp_path / "ratios")).selectExpr("permno", "sort_array(map_keys(ratios))")
+    assert tuples(stored) == [(1, ["bm", "cash"]), (2, None)]
