@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.functions.statistics import total_growth
-from panelfolio.operators.allocations import Book
+from panelfolio.operators.allocations import PORTFOLIO, Book
 from panelfolio.operators.calendar import Calendar, earning_dates
 from panelfolio.operators.cleaning import (
     PANEL_KEY,
@@ -13,6 +13,7 @@ from panelfolio.operators.cleaning import (
     price_records,
     rejection_reason,
 )
+from panelfolio.operators.portfolio import join_months_held
 from panelfolio.session import side_by_side
 from panelfolio.sources.changelog import last_batch_wins
 from panelfolio.streaming.feeds import StreamJob
@@ -178,8 +179,7 @@ class PortfolioReturnsJob(StreamJob):
         )
         book = self._book.during(months)
         return (
-            earning_dates(book.holdings, months)
-            .join(self.for_this_batch(prices), PANEL_KEY)
+            join_months_held(book.holdings, self.for_this_batch(prices), months, PORTFOLIO)
             .unionByName(earning_dates(book.periods, months), allowMissingColumns=True)
             .groupBy("portfolio_id", "date")
             .agg(

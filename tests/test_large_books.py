@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfolio import asof_join
-from panelfolio.operators import allocations, joins
-from panelfolio.queries import portfolios, portfolios_sql
+from panelfolio.operators import allocations, joins, portfolio
+from panelfolio.queries import portfolios, portfolios_sql, streams, streams_sql
 from panelfolio.sources.scratch import materialize
 from tests.support import assert_same_rows, month, plan_of, run_sql, tuples
 
@@ -47,3 +47,17 @@ def test_trading_costs_store_no_second_table_of_positions(spark, awkward_dir, mo
     expected = run_sql(awkward_dir, portfolios_sql.TRADING_COST_BACKTEST)
     assert_same_rows(portfolios.trading_cost_backtest(spark, awkward_dir), expected)
     assert of_positions == ["holdings"]
+
+
+def test_a_stream_adds_up_a_large_book_within_its_months(spark, awkward_dir, monkeypatch):
+    spreads = []
+
+    def noting(rows, panel, spread_by):
+        spreads.append(spread_by[0])
+        return joins.join_within_months(rows, panel, spread_by)
+
+    monkeypatch.setattr(portfolio, "join_within_months", noting)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    expected = run_sql(awkward_dir, streams_sql.STREAM_PORTFOLIO_RETURNS)
+    assert_same_rows(streams.stream_portfolio_returns(spark, awkward_dir), expected)
+    assert set(spreads) == {"portfolio_id"}
