@@ -22,6 +22,8 @@ from panelfolio.sources.scratch import materialize
 # A security has one panel row per month, so this window is bounded by the calendar.
 BY_SECURITY = "OVER (PARTITION BY permno ORDER BY calendar_no)"
 LANE_SIZE = 2048
+# Where the snapshots of a date differ in their lookbacks, a task makes about so many of their rows.
+TASK_ROWS = 500_000
 
 
 def with_history(panel: DataFrame, calendar: Calendar, months: int) -> DataFrame:
@@ -95,7 +97,7 @@ class Snapshots:
 
     ``windows`` has one row per snapshot: its keys, the ``calendar_no`` before which it ends, and its
     ``n_prices`` and ``n_ratios``. The fields after it describe that table: a bound on its rows, the
-    calendar numbers in it, and its longest lookbacks.
+    calendar numbers in it, its longest lookbacks, and how many different ones its schedules have.
 
     A security is eligible if it has a row on every date of both lookbacks; a null return counts.
     """
@@ -107,6 +109,7 @@ class Snapshots:
     numbers: Collection[int]
     n_prices: int
     n_ratios: int
+    n_lookbacks: int = 1
 
     @property
     def ratio_names(self) -> list[str]:
@@ -121,6 +124,8 @@ class Snapshots:
         array ``returns``, newest first.
         """
         histories = matched_histories(self._panels, self.numbers, self.n_prices, self.n_ratios)
+        if self.n_lookbacks > 1:
+            histories = self._in_small_tasks(histories)
         return (
             self.join(histories, self.windows, ["calendar_no"])
             .where("history >= n_prices AND ratio_history >= n_ratios")
@@ -168,6 +173,16 @@ class Snapshots:
         columns = dict.fromkeys([*self.keys, "permno", "calendar_no", "n_prices", "n_ratios"])
         return materialize(self.securities.select(*columns), "eligible")
 
+    def _in_small_tasks(self, histories: DataFrame) -> DataFrame:
+        """Spark sizes tasks before each row is repeated per lookback. These also hold few dates each."""
+        prices, numbers = self._panels.prices, sorted(self.numbers)
+        per_date = self.n_lookbacks * (prices.groupBy("date").count().agg(F.max("count")).first()[0] or 0)
+        n_lanes = 1 + per_date // TASK_ROWS
+        cores = prices.sparkSession.sparkContext.defaultParallelism
+        place = F.array_position(F.lit(numbers), F.col("calendar_no"))
+        part = (place * n_lanes + F.pmod(F.xxhash64("permno"), n_lanes)).cast("int")
+        return histories.repartitionById(max(cores, per_date * len(numbers) // TASK_ROWS), part)
+
     def _lookback_rows(self, panel: DataFrame, count: str) -> DataFrame:
         dates = F.explode(self._panels.calendar.lookback("calendar_no", count)).alias("date")
         # Stored keys compress so well that Spark would broadcast them, once for every lookback date.
@@ -195,6 +210,7 @@ def rebalance_snapshots(
         numbers=set(numbers),
         n_prices=max((schedule.n_prices for schedule in trading), default=1),
         n_ratios=max(schedule.n_ratios for schedule in schedules),
+        n_lookbacks=len({(schedule.n_prices, schedule.n_ratios) for schedule in trading}),
     )
 
 

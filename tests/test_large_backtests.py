@@ -5,6 +5,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelfolio import Schedule, entire_market, register_scorer, sql_strategy
 from panelfolio.kernels.arrays import to_lists
@@ -58,3 +59,13 @@ def test_few_holdings_that_spread_over_many_months_are_not_broadcast(training_pa
     found = holding_returns(holdings, training_panels.prices, training_panels.price_dates)
     assert "BroadcastHashJoin [permno" not in plan_of(found)
     assert_same_rows(found.select(expected.columns), expected)
+
+
+def test_snapshots_with_many_lookbacks_are_made_in_tasks_of_bounded_size(training_panels, monkeypatch):
+    monkeypatch.setattr(snapshots, "TASK_ROWS", 2000)
+    schedules = [Schedule(n_prices) for n_prices in range(2, 13)]
+    securities = rebalance_snapshots(training_panels, schedules, ["n_prices", "buy_date"]).securities
+    sizes = [row["count"] for row in securities.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 4000
+    alone = rebalance_snapshots(training_panels, [Schedule(5)]).securities
+    assert_same_rows(securities.where("n_prices = 5"), alone)
