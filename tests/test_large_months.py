@@ -12,7 +12,7 @@ from panelfolio.kernels.cluster_model import Fit
 from panelfolio.kernels.kmeans import nearest, squared_distances
 from panelfolio.operators import clustering, peers, selection, trials
 from panelfolio.operators.calendar import Calendar
-from panelfolio.operators.cluster_quality import cluster_count_curve
+from panelfolio.operators.cluster_quality import cluster_count_curve, cluster_stability
 from panelfolio.operators.features import feature_vectors
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import choose_holdings
@@ -110,3 +110,9 @@ def test_the_peer_search_stores_only_the_features_of_points_that_visit_other_cel
     assert [row[2] for row in tuples(found, "permno", "place", "peer_permno")] == expected.ravel().tolist()
     kept = [table.where("features IS NOT NULL").count() for table in stored if "features" in table.columns]
     assert 0 < sum(kept) < 500
+
+
+def test_the_stability_of_large_months_stores_no_labels_per_pass(large_panels, large_points):
+    clusters = clustering.assign_clusters(large_points, Fit(15, 0.9))
+    stability = cluster_stability(clusters, large_panels.calendar)
+    assert tuples(stability, "n_common", "agreement") == [(101_000, 1.0)] * 5
