@@ -13,6 +13,7 @@ from panelfolio.operators.portfolio import holding_returns
 from panelfolio.operators.selection import momentum_deciles
 from panelfolio.operators.snapshots import rebalance_snapshots
 from panelfolio.plans.backtest import backtest
+from panelfolio.plans.panels import in_shared_buckets
 from panelfolio.session import side_by_side
 from panelfolio.sources.scratch import materialize, scratch_scope
 from panelfolio.sources.storage import write_table
@@ -47,6 +48,7 @@ def store_factors(panels: Panels, n_prices: int, path: str) -> DataFrame:
         return materialize(decile_returns(panels, n_prices).groupBy("date").agg(spread), "momentum")
 
     with scratch_scope(spark):
+        panels = in_shared_buckets(panels)
         spreads, equal, by_value = side_by_side(
             spark,
             momentum,

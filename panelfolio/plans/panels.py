@@ -6,6 +6,7 @@ in order of date. Rows and lines that can't be used are quarantined beside each
 """
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -28,9 +29,9 @@ from panelfolio.operators.cleaning import (
 from panelfolio.operators.deliveries import FISCAL_DATES, Delivery
 from panelfolio.plans.releases import Draft, PanelStore
 from panelfolio.session import side_by_side
-from panelfolio.sources.buckets import bucket_count, in_buckets
-from panelfolio.sources.scratch import materialize, scratch_scope
-from panelfolio.sources.storage import write_table, write_tables
+from panelfolio.sources.buckets import bucket_count, in_buckets, read_buckets, write_buckets
+from panelfolio.sources.scratch import materialize, scratch_path, scratch_scope
+from panelfolio.sources.storage import Folder, write_table, write_tables
 from panelfolio.sources.tables import require_columns
 from panelfolio.sources.vendor_files import read_lines
 from panelfolio.study import FULL_CUTOFF, MAX_MISSING
@@ -231,6 +232,22 @@ def adopt_panels(prices: DataFrame, ratios: DataFrame) -> Panels:
     return Panels(prices, ratios, price_dates, checked_calendar(ratios, "the ratio panel"))
 
 
+def in_shared_buckets(panels: Panels) -> Panels:
+    """The pair as intermediate tables in the same buckets, so that no strategy's snapshots shuffle it."""
+    if panels.share_buckets:
+        return panels
+    spark = panels.prices.sparkSession
+    n_buckets = bucket_count(spark, panels.prices.count())
+
+    def store(panel: DataFrame) -> DataFrame:
+        path = Folder(spark, scratch_path(spark, "panel")).location
+        write_buckets(in_buckets(panel, n_buckets), path, n_buckets)
+        return read_buckets(spark, path, panel.schema, n_buckets)
+
+    prices, ratios = side_by_side(spark, partial(store, panels.prices), partial(store, panels.ratios))
+    return replace(panels, prices=prices, ratios=ratios, share_buckets=True)
+
+
 def checked_calendar(panel: DataFrame, description: str) -> Calendar:
     """A panel's dates, provided that it has each security once per month end."""
     is_sound = "count = 1 AND permno IS NOT NULL AND date IS NOT NULL AND date = last_day(date)"

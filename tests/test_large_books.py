@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfolio import asof_join
-from panelfolio.operators import allocations, joins, portfolio
+from panelfolio.operators import allocations, joins, portfolio, snapshots
 from panelfolio.queries import portfolios, portfolios_sql, streams, streams_sql
 from panelfolio.sources.scratch import materialize
 from tests.support import assert_same_rows, month, plan_of, run_sql, tuples
@@ -61,3 +61,15 @@ def test_a_stream_adds_up_a_large_book_within_its_months(spark, awkward_dir, mon
     expected = run_sql(awkward_dir, streams_sql.STREAM_PORTFOLIO_RETURNS)
     assert_same_rows(streams.stream_portfolio_returns(spark, awkward_dir), expected)
     assert set(spreads) == {"portfolio_id"}
+
+
+def test_the_factor_portfolios_share_one_shuffle_of_the_panels(spark, awkward_dir, monkeypatch):
+    shuffles = []
+
+    def noting(*arguments, match=snapshots.matched_histories):
+        shuffles.append("Exchange" in plan_of(match(*arguments)))
+        return match(*arguments)
+
+    monkeypatch.setattr(snapshots, "matched_histories", noting)
+    portfolios.portfolio_factor_alpha(spark, awkward_dir)
+    assert shuffles == [False] * 3
