@@ -1,13 +1,18 @@
 """The settings of a clustering, and the model that it gives."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from panelfolio.kernels.components import Projection, Spread, check_variance
-from panelfolio.kernels.kmeans import Passes, Points, answer_here, nearest, plan_passes
+from panelfolio.kernels.components import Projection, SharedScores, Spread, check_variance
+from panelfolio.kernels.kmeans import SEED_ROUNDS, Passes, Points, answer_here, nearest, plan_passes
+from panelfolio.kernels.tracking import TrackedPoints
+
+# For fewer points, measuring all of them in each pass is quicker than keeping track.
+TRACKED_POINTS = 4096
 
 # A model as a table row. Matrices are laid out row after row.
 MODEL_SCHEMA = (
@@ -29,7 +34,16 @@ class ClusterModel(NamedTuple):
 
     def label(self, features: np.ndarray) -> np.ndarray:
         """The number of each row's nearest centre."""
-        return self.numbers[nearest(self.projection.scores(features), self.centres)]
+        return self.label_scores(self.projection.scores(features))
+
+    def label_scores(self, scores: np.ndarray) -> np.ndarray:
+        """:meth:`label` for rows that are projected already."""
+        return self.numbers.take(nearest(scores, self.centres))
+
+    def fingerprint(self) -> tuple:
+        """Models that agree in this give the same points the same labels."""
+        arrays = self.projection.mean, self.projection.axes, self.centres, self.numbers
+        return self.min_history, *(values.tobytes() for values in arrays)
 
     def to_record(self) -> dict:
         """The model as a row of ``MODEL_SCHEMA``."""
@@ -73,10 +87,29 @@ class Fit:
 
     def run(self, features: np.ndarray, ids: np.ndarray, spread: Spread) -> ClusterModel:
         """Cluster vectors that are all at hand."""
-        projection = spread.projection(self.variance)
-        points = Points(projection.scores(features), ids)
-        return self.model(projection, *answer_here(self.passes(projection), points))
+        return next(run_fits([self], features, ids, spread))
 
     def model(self, projection: Projection, centres: np.ndarray, lowest_ids: np.ndarray) -> ClusterModel:
         """The model of these centres, with clusters numbered in order of their lowest members."""
         return ClusterModel(projection, centres, lowest_ids.argsort().argsort(), self.min_history)
+
+
+def run_fits(
+    fits: Iterable[Fit], features: np.ndarray, ids: np.ndarray, spread: Spread
+) -> Iterator[ClusterModel]:
+    """The model of each fit on the same vectors, from shared scores and random numbers.
+
+    Shares of variance that keep the same components ask for the same clustering, which is made once.
+    """
+    scores, waits, ends = SharedScores(features), lru_cache(SEED_ROUNDS + 1)(Points(features, ids).waits), {}
+    for fit in fits:
+        projection = spread.projection(fit.variance)
+        key = fit.variance is None, len(projection.axes), fit.n_clusters, fit.seed, fit.tolerance
+        if key not in ends:
+            if len(ids) < TRACKED_POINTS:
+                points = Points(scores.under(projection), ids)
+            else:
+                points = TrackedPoints(scores.under(projection), ids, waits)
+            ends[key] = answer_here(fit.passes(projection), points)
+            del points
+        yield fit.model(projection, *ends[key])

@@ -40,6 +40,22 @@ class Projection(NamedTuple):
         return np.ascontiguousarray(scores.T)
 
 
+class SharedScores:
+    """The scores of some vectors under many projections. An axis that several have is computed once."""
+
+    def __init__(self, features: np.ndarray):
+        self._features = features
+        self._by_axis = {}
+
+    def under(self, projection: Projection) -> np.ndarray:
+        """What :meth:`Projection.scores` gives, laid out axis after axis."""
+        keys = [(projection.mean.tobytes(), axis.tobytes()) for axis in projection.axes]
+        if new := [at for at, key in enumerate(keys) if key not in self._by_axis]:
+            scores = projection._replace(axes=projection.axes[new]).scores(self._features)
+            self._by_axis |= {keys[at]: column.copy() for at, column in zip(new, scores.T, strict=True)}
+        return np.reshape([self._by_axis[key] for key in keys], (len(keys), len(self._features))).T
+
+
 def centred_gram(features: np.ndarray) -> Gram:
     """Measured from the first row, so that a constant column has its exact mean and products of 0."""
     centred = np.subtract(features, features[0], dtype=float)

@@ -39,9 +39,25 @@ class Points:
             self._centres, self._labels = centres, nearest(self.values, centres)
         return self._labels
 
-    def offsets(self, centres: np.ndarray) -> np.ndarray:
-        """Each point as seen from its nearest centre."""
-        return self.values - centres.take(self.labels(centres), axis=0)
+    def gaps(self, centres: np.ndarray) -> np.ndarray:
+        """Each point's squared distance from its nearest centre."""
+        labels, gaps = self.labels(centres), np.zeros(len(self.ids))
+        for values, places in zip(self.values.T, centres.T, strict=True):
+            offsets = places.take(labels)
+            offsets -= values
+            gaps += np.square(offsets, out=offsets)
+        return gaps
+
+    def waits(self, salt: int) -> np.ndarray:
+        """The logarithm of an exponential time for each point, which its id and the ``salt`` decide."""
+        return np.log(-np.log(_uniform(self.ids, salt)))
+
+    def tally(self, centres: np.ndarray, before: np.ndarray) -> Answer:
+        """The answer to a :class:`Tally`."""
+        earlier, labels, size = self.labels(before), self.labels(centres), len(centres)
+        moved = np.bincount(labels[labels != earlier], minlength=size)
+        offsets = summed_offsets(self.values, labels, centres)
+        return np.bincount(labels, minlength=size), moved, offsets, lowest_members(self.ids, labels, size)
 
 
 class Draw(NamedTuple):
@@ -57,13 +73,13 @@ class Draw(NamedTuple):
 
     def run(self, points: Points) -> Answer:
         """The times and values of these points' first."""
-        ids = points.ids
-        gaps = squared_lengths(points.offsets(self.centres)) if len(self.centres) else np.ones(len(ids))
-        away = np.flatnonzero(gaps)
-        times = np.log(-np.log(_uniform(ids[away], self.salt))) - np.log(gaps[away])
-        first = times.argpartition(self.size)[: self.size] if len(away) > self.size else np.arange(len(away))
-        first = first[times[first].argsort()]
-        return times[first], points.values[away[first]]
+        gaps = points.gaps(self.centres) if len(self.centres) else np.ones(len(points.ids))
+        with np.errstate(divide="ignore"):
+            times = points.waits(self.salt) - np.log(gaps)
+        last = np.partition(times, self.size)[self.size] if len(times) > self.size else np.inf
+        first = np.flatnonzero(~(times > last) & (gaps != 0))
+        first = first[times[first].argsort()[: self.size]]
+        return times[first], points.values[first]
 
     def combine(self, answers: Sequence[Answer]) -> Answer:
         """The answer for several parts together."""
@@ -80,14 +96,7 @@ class Tally(NamedTuple):
 
     def run(self, points: Points) -> Answer:
         """Per centre: its points, those that had another centre ``before``, offsets, and lowest id."""
-        earlier, labels, size = points.labels(self.before), points.labels(self.centres), len(self.centres)
-        offsets = np.empty_like(self.centres)
-        for axis, (values, places) in enumerate(zip(points.values.T, self.centres.T, strict=True)):
-            offsets[:, axis] = np.bincount(labels, values - places.take(labels), size)
-        lowest_ids = np.full(size, np.iinfo(np.int64).max)
-        np.minimum.at(lowest_ids, labels, points.ids)
-        moved = np.bincount(labels[labels != earlier], minlength=size)
-        return np.bincount(labels, minlength=size), moved, offsets, lowest_ids
+        return points.tally(self.centres, self.before)
 
     def combine(self, answers: Sequence[Answer]) -> Answer:
         """The answer for several parts together."""
@@ -158,13 +167,10 @@ def merge_cheapest(means: np.ndarray, sizes: np.ndarray, n_clusters: int) -> np.
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre."""
-    line = centres.sum(axis=1)
-    order = line.argsort()
-    line = line[order]
-    # The quick forms cannot tell centres apart that are very close.
-    is_close = (line[1:] - line[:-1]).min(initial=1.0) < 1e-6
-    is_close = is_close and np.count_nonzero(squared_distances(centres, centres) < 1e-12) > len(centres)
+    is_close = are_close(centres)
     if points.shape[1] == 1 and not is_close:
+        order = centres[:, 0].argsort()
+        line = centres[order, 0]
         return order.take(_count_below((line[1:] + line[:-1]) / 2, points[:, 0]))
     weights = np.column_stack([-2 * centres, squared_lengths(centres)])
     labels, step = np.empty(len(points), dtype=np.intp), max(1, CACHED_GAPS // len(centres))
@@ -176,10 +182,39 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
             with_ones = np.ones((block.shape[1] + 1, len(block)))
             with_ones[:-1] = block.T
             gaps = weights @ with_ones
-        labels[start : start + step] = _least_rows(gaps)
+        labels[start : start + step] = least_rows(gaps, gaps.min(axis=0))
     return labels
 
 
+def are_close(centres: np.ndarray) -> bool:
+    """Whether two centres are so close that only :func:`squared_distances` can tell them apart."""
+    line = np.sort(centres.sum(axis=1))
+    may_be = (line[1:] - line[:-1]).min(initial=1.0) < 1e-6
+    return may_be and np.count_nonzero(squared_distances(centres, centres) < 1e-12) > len(centres)
+
+
+def least_rows(gaps: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The first row with each column's ``least``. If rows are few and long, that beats ``argmin``."""
+    ranks = np.arange(len(gaps), 0, -1, dtype=np.min_scalar_type(len(gaps)))
+    found = ((gaps == least).view(np.uint8) * ranks[:, None]).max(axis=0)
+    return len(gaps) - found if found.all() else gaps.argmin(axis=0)
+
+
+def summed_offsets(values: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sum of the points with its label, as seen from it."""
+    offsets = np.empty_like(centres)
+    for axis, (column, places) in enumerate(zip(values.T, centres.T, strict=True)):
+        offsets[:, axis] = np.bincount(labels, column - places.take(labels), len(centres))
+    return offsets
+
+
+def lowest_members(ids: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """The lowest id with each of so many labels."""
+    lowest = np.full(size, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, labels, ids)
+    return lowest
+
+
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     """Each row's squared Euclidean length."""
     return np.einsum("ij,ij->i", vectors, vectors)
@@ -203,13 +238,6 @@ def _count_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _least_rows(gaps: np.ndarray) -> np.ndarray:
-    """``gaps.argmin(axis=0)`` from operations on whole rows, which is faster if those are few and long."""
-    ranks = np.arange(len(gaps), 0, -1, dtype=np.min_scalar_type(len(gaps)))
-    found = ((gaps == gaps.min(axis=0)).view(np.uint8) * ranks[:, None]).max(axis=0)
-    return len(gaps) - found if found.all() else gaps.argmin(axis=0)
-
-
 def _with_distinct(centres: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     return np.vstack([centres, list(dict.fromkeys(map(tuple, drawn.tolist()))) or centres[:0]])
 

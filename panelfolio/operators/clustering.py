@@ -13,6 +13,7 @@ the executors. They take a few kilobytes per month and fit, whatever the number
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfolio.kernels.arrays import rows_by_key, scatter_rows, to_matrix
-from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit
+from panelfolio.kernels.cluster_model import MODEL_SCHEMA, ClusterModel, Fit, run_fits
 from panelfolio.kernels.components import Spread
 from panelfolio.operators.features import measure_spreads
 from panelfolio.operators.joins import join_lookup
@@ -177,13 +178,13 @@ def _fit_in_tasks(points: DataFrame, tasks: Sequence[FitTask]) -> Iterator[tuple
     def fit_task(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number, ids = key[0].as_py(), table["point_id"].to_numpy()
         matrix, history, by_id = to_matrix(table["features"]), table["history"].to_numpy(), ids.argsort()
-        records, lookback = [], None
-        for slot, fit in fits[number].items():
-            if fit.min_history != lookback:
-                lookback, members = fit.min_history, by_id[history[by_id] >= fit.min_history]
-                inputs = [matrix.take(members, axis=0), ids[members]]
-                inputs.append(Spread.of(inputs[0]))
-            records.append({"task": number, "slot": slot, **fit.run(*inputs).to_record()})
+        records = []
+        for lookback, numbered in groupby(fits[number].items(), lambda one: one[1].min_history):
+            own, members = dict(numbered), by_id[history[by_id] >= lookback]
+            vectors = matrix.take(members, axis=0)
+            models = run_fits(own.values(), vectors, ids[members], Spread.of(vectors))
+            for slot, model in zip(own, models, strict=True):
+                records.append({"task": number, "slot": slot, **model.to_record()})
         return pa.Table.from_pylist(records, fields)
 
     cores = points.sparkSession.sparkContext.defaultParallelism

@@ -14,6 +14,7 @@ from panelfolio.functions.numeric import comparable, hash_fraction
 from panelfolio.functions.vectors import compounded
 from panelfolio.kernels.arrays import first_of_each, in_chunks, rows_by_key, to_matrix
 from panelfolio.kernels.cluster_model import Fit
+from panelfolio.kernels.components import SharedScores
 from panelfolio.operators.calendar import Schedule
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.clustering import Models, fit_clusters
@@ -105,10 +106,11 @@ class TrialRunner:
             for number in Schedule(n, frequency=f).buy_numbers(calendar):
                 slot = slots[number].setdefault(fit, len(slots[number]))
                 rows.append((run_id, calendar.dates[number], calendar.dates[number + f], number, slot))
+
+        models, stand_ins = _distinct(fit_clusters(self._points, lambda number: list(slots.get(number, []))))
+        rows = [(*period, group, stand_ins.get((group, slot), slot)) for *period, group, slot in rows]
         schema = "run_id bigint, buy_date date, sell_date date, group int, slot int"
         periods = small_table(self._spark, rows, schema)
-
-        models = fit_clusters(self._points, lambda number: list(slots.get(number, [])))
         baskets = select_among(partial(self._contenders, models), FIT, "cluster", LONGEST_LOOKBACK)
         holdings = join_lookup(baskets, periods, FIT, len(rows), spread_by="permno")
         return periods.drop(*FIT), holdings.select("run_id", "buy_date", "sell_date", "permno", "weight")
@@ -144,6 +146,17 @@ def _all_points(panels: Panels) -> DataFrame:
     return points.hint("rebalance", "group").sortWithinPartitions("group")
 
 
+def _distinct(models: Models) -> tuple[Models, dict[tuple[int, int], int]]:
+    """Each group's distinct models, and for every group and slot the slot that has its model now."""
+    distinct, stand_ins = {group: {} for group in models}, {}
+    for group, slots in models.items():
+        firsts = {}
+        for slot, model in sorted(slots.items()):
+            first = stand_ins[group, slot] = firsts.setdefault(model.fingerprint(), slot)
+            distinct[group].setdefault(first, model)
+    return distinct, stand_ins
+
+
 def _chunk_leaders(points: pa.RecordBatch, models: Models, limit: int) -> Iterator[pa.RecordBatch]:
     """For each model, the first ``limit`` of these points in each cluster, by momentum and then by id."""
     features, momenta = to_matrix(points["features"]), to_matrix(points["momenta"])
@@ -156,14 +169,14 @@ def _chunk_leaders(points: pa.RecordBatch, models: Models, limit: int) -> Iterat
                 # Spark orders NaN above every number.
                 merits = np.nan_to_num(momenta[members, lookback - 1], nan=np.inf)
                 members = members[np.argsort(-merits, kind="stable")]
-                vectors = np.asfortranarray(features.take(members, axis=0))
-            clusters = model.label(vectors).astype(np.int32)
+                scores = SharedScores(features.take(members, axis=0))
+            clusters = model.label_scores(scores.under(model.projection))
             if len(first := first_of_each(clusters, limit)):
                 yield pa.record_batch(
                     {
                         "group": np.full(len(first), group, np.int32),
                         "slot": np.full(len(first), slot, np.int32),
-                        "cluster": clusters[first],
+                        "cluster": clusters[first].astype(np.int32),
                         "permno": ids[members[first]],
                         "returns": pc.list_slice(points["returns"].take(members[first]), 0, lookback),
                     }

@@ -120,14 +120,42 @@ def stage_panels(
 
     Each feed is parsed once. Winners, sectors and their join then share the shuffle into buckets.
     """
-    require_columns(raw_prices, ["sic2"], "the raw prices")
-    spark = raw_prices.sparkSession
-    with scratch_scope(spark):
-        prices, ratios = side_by_side(
-            spark,
-            partial(ParsedFeed.of_prices, raw_prices, cutoff, legacy_decimal),
-            partial(MarkedRatios.of, raw_ratios, values_until=cutoff, keep_rejected=True),
-        )
+    with scratch_scope(raw_prices.sparkSession):
+        builder = PanelBuilder(raw_prices, raw_ratios, cutoff, legacy_decimal)
+        return builder.stage(price_path, ratio_path, cutoff, max_missing)
+
+
+class PanelBuilder:
+    """Builds pairs of panels with any cutoffs up to ``last_cutoff``, from one pass over each raw feed.
+
+    The parsed feeds are intermediate tables. Once their scratch scope has ended, they are parsed anew.
+    """
+
+    def __init__(
+        self,
+        raw_prices: DataFrame,
+        raw_ratios: DataFrame,
+        last_cutoff: date | None = FULL_CUTOFF,
+        legacy_decimal: bool = False,
+    ):
+        require_columns(raw_prices, ["sic2"], "the raw prices")
+        self._spark = raw_prices.sparkSession
+        self._last_cutoff = last_cutoff
+        self._parsers = [
+            partial(ParsedFeed.of_prices, raw_prices, last_cutoff, legacy_decimal),
+            partial(MarkedRatios.of, raw_ratios, values_until=last_cutoff, keep_rejected=True),
+        ]
+        self._feeds = self._scratch = None
+
+    def store(self, price_path: str, ratio_path: str, cutoff: date | None, max_missing: int) -> None:
+        """What :func:`store_panels` does."""
+        self.stage(price_path, ratio_path, cutoff, max_missing).publish()
+
+    def stage(self, price_path: str, ratio_path: str, cutoff: date | None, max_missing: int) -> Draft:
+        """What :func:`stage_panels` does."""
+        if (cutoff or date.max) > (self._last_cutoff or date.max):
+            raise ValueError(f"The feeds are read up to {self._last_cutoff}, so no cutoff can be later")
+        spark, (prices, ratios) = self._spark, self._parsed()
 
         def stage() -> Draft:
             n_buckets = bucket_count(spark, prices.figure)
@@ -138,6 +166,13 @@ def stage_panels(
 
         return _quarantining(stage, {price_path: prices.rejected, ratio_path: ratios.rejected})
 
+    def _parsed(self) -> tuple[ParsedFeed, MarkedRatios]:
+        if self._scratch is None or not self._scratch.has("_parsed"):
+            self._feeds = tuple(side_by_side(self._spark, *self._parsers))
+            self._scratch = Folder(self._spark, scratch_path(self._spark, "feeds"))
+            self._scratch.mark("_parsed")
+        return self._feeds
+
 
 def republish_panels(
     raw_prices: DataFrame, raw_ratios: DataFrame, folder: str, cutoff: date | None = FULL_CUTOFF

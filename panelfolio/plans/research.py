@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelfolio.operators.cleaning import Panels
 from panelfolio.operators.portfolio import market_gap
 from panelfolio.plans.backtest import backtest, cluster_backtest
-from panelfolio.plans.panels import load_panels, panel_paths, store_panels
+from panelfolio.plans.panels import PanelBuilder, load_panels, panel_paths
 from panelfolio.plans.reports import holdout_report, performance_report
 from panelfolio.plans.tuning import adaptive_search
 from panelfolio.session import side_by_side
@@ -58,8 +58,10 @@ class ResearchRun:
 
     @classmethod
     def of_feeds(cls, prices: DataFrame, ratios: DataFrame, output_dir: str, **settings) -> "ResearchRun":
-        """The study of two raw tables."""
-        return cls(prices.sparkSession, partial(store_panels, prices, ratios), output_dir, **settings)
+        """The study of two raw tables. They are parsed once for both pairs of panels."""
+        cutoffs = settings.get("training_cutoff", TRAINING_CUTOFF), settings.get("full_cutoff", FULL_CUTOFF)
+        builder = PanelBuilder(prices, ratios, max(cutoffs) if all(cutoffs) else None)
+        return cls(prices.sparkSession, builder.store, output_dir, **settings)
 
     def run(self) -> DataFrame:
         """Run what is left, and return the ``summary``: every backtest's metrics and parameters."""
