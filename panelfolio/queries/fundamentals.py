@@ -114,5 +114,6 @@ def _vectors(ratios: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _monthly_points(ratios: DataFrame) -> tuple[DataFrame, int]:
-    vectors, width = _vectors(ratios)
-    return points_by_date(materialize(vectors.drop("norm"), "points")), width
+    """Scaled vectors hardly compress, so the ratios are stored, and each reader scales them."""
+    vectors, width = _vectors(materialize(ratios, "ratios"))
+    return points_by_date(vectors.drop("norm")), width

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelfolio.operators.cleaning import Panels, Winners, find_winners, latest_prices, price_panel
 from panelfolio.session import side_by_side
@@ -54,8 +55,10 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratios(spark: SparkSession, data_dir: str, cutoff: date = FULL_CUTOFF) -> DataFrame:
-    """The cleaned ratio panel."""
-    return winners(spark, data_dir, values_until=cutoff).ratio_panel(cutoff)
+    """The cleaned ratio panel. The prices give only its sectors, so no return is parsed or shuffled."""
+    raw_prices, raw_ratios = raw_feeds(spark, data_dir)
+    sector_feed = returns_and_sectors(raw_prices).withColumn("ret", F.lit(None).cast("string"))
+    return find_winners(sector_feed, raw_ratios, values_until=cutoff).ratio_panel(cutoff)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
