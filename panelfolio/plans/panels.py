@@ -167,10 +167,10 @@ class PanelBuilder:
         return _quarantining(stage, {price_path: prices.rejected, ratio_path: ratios.rejected})
 
     def _parsed(self) -> tuple[ParsedFeed, MarkedRatios]:
-        if self._scratch is None or not self._scratch.has("_parsed"):
+        if self._scratch is None or not self._scratch.has("parsed"):
             self._feeds = tuple(side_by_side(self._spark, *self._parsers))
             self._scratch = Folder(self._spark, scratch_path(self._spark, "feeds"))
-            self._scratch.mark("_parsed")
+            Folder(self._spark, f"{self._scratch.location}/parsed").create()
         return self._feeds
 
 
