@@ -102,15 +102,17 @@ def with_silhouettes(clustered: DataFrame, width: int) -> DataFrame:
 def cluster_stability(clusters: DataFrame, dates: Calendar) -> DataFrame:
     """Per date, the pairs of securities that share a cluster now, on the date before, and on both.
 
-    ``clusters`` has ``date``, ``permno`` and ``cluster`` on the given dates. The pairs are counted
-    from the table of moves between clusters, and never formed.
+    ``clusters`` has one ``cluster`` per ``date`` and ``permno``, on the given dates. The pairs are counted
+    from the table of moves between clusters, and never formed. One shuffle by security finds the moves,
+    in windows that the calendar bounds.
     """
-    before = clusters.select(
-        dates.step("date", 1).alias("date"), "permno", F.col("cluster").alias("before")
-    )
+    earlier = "lag({}) OVER (PARTITION BY permno ORDER BY number)".format
+    before = f"IF({earlier('number')} = number - 1 AND permno IS NOT NULL, {earlier('cluster')}, NULL)"
     moves = (
-        clusters.where(dates.count_before("date") > 0)
-        .join(before, ["date", "permno"], "left")
+        clusters.select("permno", dates.count_before("date").alias("number"), "cluster")
+        .withColumn("before", F.expr(before))
+        .where("number > 0")
+        .withColumn("date", dates.date_at("number"))
         .groupBy("date", "before", "cluster")
         .agg(F.count("before").alias("n"))
         .repartition("date")
